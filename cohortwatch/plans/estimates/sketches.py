@@ -57,9 +57,12 @@ def frequent_wordings(records: DataFrame, one_in: int = 1000) -> DataFrame:
     """
     tracked = 12 * one_in
     wordings = records.select(folded("reported_term").alias("wording")).where("wording <> ''")
-    parts = wordings.groupBy(F.pmod(F.xxhash64("wording"), F.lit(_MERGE_TASKS))).agg(
+    parts = wordings.groupBy(F.spark_partition_id() % _MERGE_TASKS).agg(
         F.expr(f"approx_top_k_accumulate(wording, {tracked}) AS sketch"), F.expr("count(*) AS n_rows")
     )
-    whole = parts.agg(F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"), F.expr("sum(n_rows) AS n_rows"))
+    # Grouping by a constant gives no row for no input, where there would be no sketch to read.
+    whole = parts.groupBy(F.lit(True)).agg(
+        F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"), F.expr("sum(n_rows) AS n_rows")
+    )
     top = whole.selectExpr("n_rows", f"inline(approx_top_k_estimate(sketch, {2 * one_in})) AS (wording, approx_rows)")
     return top.where(F.col("approx_rows") >= 0.75 * F.col("n_rows") / one_in).drop("n_rows")

@@ -9,6 +9,7 @@ tables, and coding is two joins:
   dictionary, so a term that nobody has reported yet can still be proposed.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -29,7 +30,7 @@ _MIN_TERMS = 3
 # A word stands for a word of a term if this share of the terms it was used for have that word.
 _MIN_AGREEMENT = 0.4
 
-# Words of these lengths are also matched with a letter missing, added, changed or swapped.
+# Words of these lengths are also matched despite one slip: a letter or a space missing, added or changed.
 _SHORTEST_FUZZY, _LONGEST_FUZZY = 3, 40
 
 
@@ -52,7 +53,7 @@ class TermCoder:
 
     @classmethod
     def load(cls, store: Store) -> "TermCoder":
-        commits = store.live_commits()
+        commits = store.commits()
         return cls(store.read(LEXICON, commits), store.read(RULES, commits))
 
     def code(self, rows: DataFrame) -> DataFrame:
@@ -87,9 +88,12 @@ def _key(words: str) -> Column:
 
 def _spellings(word: Column) -> Column:
     """The word, then the word less each of its letters. Words one slip apart share one of these."""
-    shortened = F.transform(F.sequence(F.lit(1), F.length(word)), lambda at: F.overlay(word, F.lit(""), at, 1))
+    return F.concat(F.array(word), _at_each_letter(word, lambda at: F.overlay(word, F.lit(""), at, 1)))
+
+
+def _at_each_letter(word: Column, variant: Callable[[Column], Column]) -> Column:
     fuzzy = F.length(word).between(_SHORTEST_FUZZY, _LONGEST_FUZZY)
-    return F.concat(F.array(word), F.when(fuzzy, shortened).otherwise(F.array()))
+    return F.when(fuzzy, F.transform(F.sequence(F.lit(1), F.length(word)), variant)).otherwise(F.array())
 
 
 def _subsets(meanings: Column) -> Column:
@@ -117,10 +121,30 @@ def _learn_lexicon(examples: DataFrame, entries: DataFrame) -> DataFrame:
 def _meanings(wordings: DataFrame, lexicon: DataFrame) -> DataFrame:
     """The sorted ``meanings`` of each wording's ``key``. Each distinct word is looked up once."""
     words = wordings.select("key", "words").distinct().select("key", F.explode_outer("words").alias("word"))
-    tried = words.select("word").distinct().select("word", F.posexplode(_spellings(F.col("word"))).alias("at", "spelling"))
-    closest = F.expr("max(struct(int(at = 0) + int(is_word), n_terms, meaning)).meaning AS meaning")
-    senses = checkpoint(tried.join(lexicon, "spelling").groupBy("word").agg(closest).dropna())
-    return lookup(words, senses, "word", "left").groupBy("key").agg(F.sort_array(F.collect_set("meaning")).alias("meanings"))
+    senses = checkpoint(_senses(words.select("word").distinct(), lexicon))
+    meanings = F.sort_array(F.collect_set("meaning")).alias("meanings")
+    return lookup(words, senses, "word", "left").groupBy("key").agg(meanings)
+
+
+def _senses(words: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """The meanings of each word under its closest reading whose parts are all in the lexicon.
+
+    A reading is one of the word's spellings, or a cut into two words that were run together.
+    """
+    word = F.col("word")
+    spelt = F.transform(_spellings(word), lambda spelling: F.array(spelling))
+    cut = _at_each_letter(word, lambda at: F.array(F.left(word, at), F.substr(word, at + 1)))
+    readings = words.select("word", F.posexplode(F.concat(spelt, cut)).alias("at", "parts"))
+    found = readings.withColumn("spelling", F.explode("parts")).join(lexicon, "spelling").groupBy("word", "at", "parts")
+    found = found.agg(
+        F.expr("count(*) = size(parts) AS is_complete"),
+        F.expr("int(at > 0) + count_if(NOT is_word) AS n_slips"),
+        F.expr("min(n_terms) AS n_terms"),
+        F.expr("sort_array(collect_list(meaning)) AS meanings"),
+    )
+    plausible = found.where("is_complete AND n_slips + size(parts) <= 3").groupBy("word")
+    closest = plausible.agg(F.expr("max(struct(-n_slips, -size(parts), n_terms, meanings)).meanings AS meanings"))
+    return closest.select("word", F.explode("meanings").alias("meaning"))
 
 
 def _learn_rules(examples: DataFrame) -> DataFrame:

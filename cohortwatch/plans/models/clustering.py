@@ -26,5 +26,5 @@ def safety_clusters(records: DataFrame, n_clusters: int = 8, seed: int = 0) -> D
     profiles = checkpoint(Normalizer(inputCol="marks", outputCol="features").transform(marked).drop("terms", "marks"))
     if profiles.isEmpty():
         return profiles.select("subject_id", "n_terms", F.lit(1).alias("cluster_no"))
-    model = KMeans(k=n_clusters, seed=seed, maxIter=50, tol=1e-3).fit(profiles)
+    model = KMeans(k=n_clusters, seed=seed, maxIter=50, tol=1e-3, solver="row").fit(profiles)
     return model.transform(profiles).selectExpr("subject_id", "n_terms", "prediction + 1 AS cluster_no")

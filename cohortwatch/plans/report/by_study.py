@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from cohortwatch.operators.skew import lookup
 from cohortwatch.plans.report.summaries import Summaries
 from cohortwatch.sources.store import Store, Table
+from cohortwatch.sources.tables import REPORT_COLUMNS
 from cohortwatch.sources.workspace import stage
 
 STUDIES = Table("studies")
@@ -23,6 +24,7 @@ def report_studies(records: DataFrame, store: Store, records_per_commit: int = R
     Whole studies are committed in waves of about ``records_per_commit`` records, so a stop loses at
     most one wave, and a rerun does only what is missing.
     """
+    records = records.select("study_id", *REPORT_COLUMNS, *{"row_id"}.intersection(records.columns))
     resumed = not store.is_empty()
     pending = lookup(records, store.read(STUDIES), "study_id", "left_anti") if resumed else records
     n_records = pending.count()

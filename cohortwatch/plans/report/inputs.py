@@ -38,12 +38,11 @@ def clean_columns(frame: DataFrame) -> DataFrame:
 
 
 def records_from_table(frame: DataFrame, also: Sequence[str] = ()) -> DataFrame:
-    """The report columns, the columns ``also``, and ``row_id`` if there is one, under clean names."""
+    """The table under clean column names, checked to have the report columns and those in ``also``."""
     frame = clean_columns(frame)
     if missing := {*also, *REPORT_COLUMNS} - set(frame.columns):
         raise MissingColumnsError(missing)
-    kept = [name for name in ("row_id", *also, *REPORT_COLUMNS) if name in frame.columns]
-    return frame.selectExpr(*(f"string({name}) AS {name}" if name in _COMPARED_AS_TEXT else name for name in kept))
+    return frame.withColumns({name: F.expr(f"string({name})") for name in _COMPARED_AS_TEXT})
 
 
 def records_from_csv(spark: SparkSession, path: str | PathLike) -> tuple[DataFrame, DataFrame]:

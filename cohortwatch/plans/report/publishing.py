@@ -98,7 +98,7 @@ def create_report(
 def read_report(spark: SparkSession, folder: str | PathLike) -> dict[str, DataFrame]:
     """The four tables last published to ``folder``, with their rows and columns in order."""
     store = Store(spark, folder)
-    commits = store.live_commits()
+    commits = store.commits()
     return {name: store.read(Table(name), commits).orderBy("row_no").drop("row_no") for name in TABLE_NAMES}
 
 

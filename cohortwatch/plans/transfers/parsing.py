@@ -53,8 +53,8 @@ def parse_lines(lines: DataFrame, layouts: DataFrame, keep: bool = False) -> Dat
     split = lookup(lines, layouts.select("file_id", "n_fields", "positions"), "file_id", "left")
     split = split.withColumn("fields", computed_once(F.when(F.col("n_fields") > 0, csv_text.split_fields(text))))
     status = (
-        F.when(F.col("n_fields").isNull(), UNKNOWN_FILE)
-        .when(text == "", EMPTY)
+        F.when(text == "", EMPTY)
+        .when(F.col("n_fields").isNull(), UNKNOWN_FILE)
         .when(csv_text.ends_inside_quotes(F.element_at("fields", -1)), UNCLOSED_QUOTE)
         .when(n_found < F.col("n_fields"), TOO_FEW_FIELDS)
         .when(n_found > F.col("n_fields"), TOO_MANY_FIELDS)

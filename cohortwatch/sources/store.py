@@ -3,13 +3,14 @@
 Each write goes to a new numbered folder, and an empty marker file, created last, makes it visible::
 
     <path>/000001-<attempt>-<label>/<table>/part-*.parquet
-    <path>/000001-<attempt>-<label>/_COMMITTED
+    <path>/000001-<attempt>-<label>/_COMMITTED_<kind>
 
-Nothing is renamed, overwritten or removed, so this is safe on object stores, a stopped job leaves
-the earlier result readable, and a reader never loses files under its feet. One job writes to a
-store at a time.
+Nothing is overwritten or removed, so a stopped job leaves the earlier result readable, a reader
+never loses files under its feet, and no atomic folder rename is needed, which object stores lack.
+One job writes to a store at a time.
 """
 
+import re
 import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass
@@ -22,13 +23,15 @@ from pyspark.sql.types import StructType
 
 from cohortwatch.sources.workspace import new_folder
 
-_ADDS = "_COMMITTED"
-_REPLACES = "_COMMITTED_WHOLE"
+_MARKER = "_COMMITTED_"
+
+# A commit is the whole store, or a part on top of earlier commits, or the keyed tables' parts folded together.
+_WHOLE, _PART, _FOLDED = "WHOLE", "PART", "FOLDED"
 
 
 @dataclass(frozen=True)
 class Table:
-    """How the rows of successive commits combine.
+    """A table of a store, and how the rows of successive commits combine.
 
     Without a ``key`` they are appended. With one, a commit replaces all earlier rows under the keys
     that it writes. Where a key may have many rows, or be left with none, ``listed_in`` names a
@@ -47,73 +50,72 @@ class Commit:
     number: int
     folder: str
     label: str
-    is_whole: bool
+    kind: str
 
 
 class Store:
-    """A folder of tables that change together."""
+    """A folder of tables that change together.
+
+    Keyed tables are rewritten in one piece whenever they lie in ``max_parts`` commits, so reading
+    them stays quick however long a stream runs.
+    """
 
-    def __init__(self, spark: SparkSession, path: str | PathLike):
+    def __init__(self, spark: SparkSession, path: str | PathLike, max_parts: int = 32):
         self.spark = spark
         self.path = fspath(path).rstrip("/")
+        self._max_parts = max_parts
         self._schemas: dict[tuple[str, str], StructType] = {}
 
     def commits(self) -> list[Commit]:
-        """The finished commits, oldest first."""
-        files, pattern = self._locate(f"{self.path}/*/{_ADDS}*")
+        """The commits that make up the store, oldest first. Other numbered folders may be cleared away."""
+        files, pattern = self._locate(f"{_literally(self.path)}/*/{_MARKER}*")
         found = []
         for marker in files.globStatus(pattern) or ():
-            folder, kind = marker.getPath().toString().rsplit("/", 1)
-            number, _, label = folder.rsplit("/", 1)[1].split("-", 2)
-            found.append(Commit(int(number), folder, label, kind == _REPLACES))
-        return sorted(found)
-
-    def live_commits(self) -> list[Commit]:
-        """The commits that readers see. All other numbered folders may be archived or removed."""
-        commits = self.commits()
-        start = max((at for at, commit in enumerate(commits) if commit.is_whole), default=0)
-        return commits[start:]
+            _, name, kind = marker.getPath().toString().rsplit("/", 2)
+            number, _, label = name.split("-", 2)
+            found.append(Commit(int(number), f"{self.path}/{name}", label, kind.removeprefix(_MARKER)))
+        return _from_last(_WHOLE, sorted(found))
 
     def is_empty(self) -> bool:
         return not self.commits()
 
     def replace(self, tables: Mapping[Table, DataFrame], label: str = "whole") -> None:
         """Commit ``tables`` in place of everything stored so far."""
-        self._commit(tables, label, _REPLACES)
+        self._commit(tables, label, _WHOLE)
 
     def add(self, tables: Mapping[Table, DataFrame], label: str = "part") -> None:
         """Commit rows on top of the stored ones. Every commit must write the same tables."""
-        self._commit(tables, label, _ADDS)
-
-    def compact(self, *tables: Table) -> None:
-        """Rewrite the store's tables as one commit, so that reading them needs no join."""
-        self.replace({table: self.read(table) for table in tables}, "compacted")
+        self._commit(tables, label, _PART)
+        keyed = [table for table in tables if table.key]
+        if keyed and len(_from_last(_FOLDED, self.commits())) >= self._max_parts:
+            self._commit({table: self.read(table) for table in keyed}, "folded", _FOLDED)
 
     def read(self, table: Table, commits: list[Commit] | None = None) -> DataFrame:
-        """The current rows of ``table``, or its rows as of ``commits``, an earlier :meth:`live_commits`."""
-        commits = commits or self.live_commits()
+        """The current rows of ``table``. Pass the same ``commits`` to read several tables as of one moment."""
+        commits = commits or self.commits()
         if not commits:
             raise FileNotFoundError(f"Nothing has been committed to {self.path}.")
+        if not table.key:
+            return self._load(table, [commit for commit in commits if commit.kind != _FOLDED])
+        commits = _from_last(_FOLDED, commits)
         rows = self._stack(table, commits)
-        if table.key and len(commits) > 1:
-            later = self._stack(table.listed_in or table, commits[1:]).select(
-                F.struct(*table.key).alias("_key"), F.col("_commit").alias("_later")
-            )
-            replaced = (F.struct(*table.key) == F.col("_key")) & (F.col("_commit") < F.col("_later"))
-            rows = rows.join(later, replaced, "left_anti")
+        if len(commits) > 1:
+            key = F.struct(*table.key)
+            later = self._stack(table.listed_in or table, commits[1:]).select(key, "_commit").toDF("_key", "_later")
+            rows = rows.join(later, (key == F.col("_key")) & (F.col("_commit") < F.col("_later")), "left_anti")
         return rows.drop("_commit")
 
+    def _load(self, table: Table, commits: list[Commit], schema: StructType | None = None) -> DataFrame:
+        folders = [_literally(f"{commit.folder}/{table.name}") for commit in commits]
+        schema = schema or self._schemas.get((commits[-1].folder, table.name))
+        return self.spark.read.load(folders, table.format, schema)
+
     def _stack(self, table: Table, commits: list[Commit]) -> DataFrame:
-        reader = self.spark.read.format(table.format)
-        newest = commits[-1].folder
-        schema = self._schemas.get((newest, table.name)) or reader.load(f"{newest}/{table.name}").schema
-        parts = [
-            reader.load(f"{commit.folder}/{table.name}", schema=schema).withColumn("_commit", F.lit(commit.number))
-            for commit in commits
-        ]
+        schema = self._load(table, commits[-1:]).schema
+        parts = (self._load(table, [commit], schema).withColumn("_commit", F.lit(commit.number)) for commit in commits)
         return reduce(DataFrame.union, parts)
 
-    def _commit(self, tables: Mapping[Table, DataFrame], label: str, marker: str) -> None:
+    def _commit(self, tables: Mapping[Table, DataFrame], label: str, kind: str) -> None:
         earlier = self.commits()
         number = earlier[-1].number + 1 if earlier else 1
         folder = f"{self.path}/{number:06d}-{uuid.uuid4().hex[:12]}-{label}"
@@ -122,9 +124,8 @@ class Store:
             writer.save(f"{folder}/{table.name}", table.format)
         if self.commits() != earlier:
             raise RuntimeError(f"Another job wrote to {self.path} meanwhile; nothing was committed.")
-        files, path = self._locate(f"{folder}/{marker}")
-        files.create(path, False).close()
-        folder = files.makeQualified(path).getParent().toString()
+        files, marker = self._locate(f"{folder}/{_MARKER}{kind}")
+        files.create(marker, False).close()
         self._schemas = {(folder, table.name): rows.schema for table, rows in tables.items()}
 
     def _locate(self, path: str):
@@ -136,3 +137,12 @@ class Store:
 def output_store(spark: SparkSession, output_dir: str | PathLike | None, purpose: str) -> Store:
     """The store at ``output_dir``, or a new one in the shared folder if none is given."""
     return Store(spark, output_dir or new_folder(spark, purpose))
+
+
+def _from_last(kind: str, commits: list[Commit]) -> list[Commit]:
+    return commits[max((at for at, commit in enumerate(commits) if commit.kind == kind), default=0) :]
+
+
+def _literally(path: str) -> str:
+    """Readers take paths as glob patterns, so a path's own wildcard characters are escaped."""
+    return re.sub(r"[\\\[\]{}*?]", r"\\\g<0>", path)

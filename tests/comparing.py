@@ -20,8 +20,8 @@ def duck(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-def assert_matches_sql(result: DataFrame, sql: str, data_dir: str | Path) -> None:
-    """The same columns, types and rows, in any row order."""
+def assert_matches_sql(result: DataFrame, sql: str, data_dir: str | Path, at_least: int = 0) -> None:
+    """The same columns, types and rows, in any row order, and ``at_least`` so many rows."""
     with duck(data_dir) as connection:
         actual, expected = result.toArrow(), connection.sql(sql).to_arrow_table()
     assert actual.column_names == expected.column_names
@@ -29,7 +29,7 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str | Path) -> Non
     actual_rows, expected_rows = _sorted_rows(actual), _sorted_rows(expected)
     for found, wanted in zip(actual_rows, expected_rows):
         assert found == wanted or all(map(_same, found, wanted)), f"{found} != {wanted}"
-    assert len(actual_rows) == len(expected_rows)
+    assert len(actual_rows) == len(expected_rows) >= at_least
 
 
 def rows_of(frame: DataFrame) -> list[tuple]:
