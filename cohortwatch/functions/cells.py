@@ -3,10 +3,11 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The least widths of a cell's two parts, and the text shown for a share of nothing.
-COUNT_WIDTH = 2
-PERCENT_WIDTH = 8
-NO_PERCENT = "NA"
+# The count and the bracketed percentage are right-aligned to these least widths, and never cut.
+CELL_FORMAT = "%2d%8s"
+
+# What is shown for a share of nothing.
+NO_PERCENT = "(NA%)"
 
 
 def rounded_percent(n: Column | str, denom: Column | str) -> Column:
@@ -17,21 +18,14 @@ def rounded_percent(n: Column | str, denom: Column | str) -> Column:
     for 1/16 and 0.2 for 3/2000 where this gives 6.2 and 0.1.
     """
     share = F.try_divide(n, denom) * 100
-    below, above = F.floor(share * 10), F.ceil(share * 10)
-    lean = (share - below / 10) - (above / 10 - share)
-    goes_up = (lean > 0) | ((lean == 0) & (below % 2 != 0))
-    return F.when(goes_up, above).otherwise(below) / 10
+    below = F.floor(share * 10)
+    lean = F.signum((share - below / 10) - ((below + 1) / 10 - share))
+    goes_up = 2 * lean + below % 2 > 0
+    return (below + goes_up.cast("int")) / 10
 
 
 def count_percent_cell(n: Column | str, denom: Column | str) -> Column:
     """The count followed by its percentage, which has one decimal unless it is 100."""
-    percent = rounded_percent(n, denom)
-    text = F.when(percent == 100, "100").otherwise(percent.cast("string"))
-    bracketed = F.concat(F.lit("("), F.coalesce(text, F.lit(NO_PERCENT)), F.lit("%)"))
-    digits = (F.col(n) if isinstance(n, str) else n).cast("string")
-    return F.concat(_right_align(digits, COUNT_WIDTH), _right_align(bracketed, PERCENT_WIDTH))
-
-
-def _right_align(text: Column, width: int) -> Column:
-    """Pad on the left without ever cutting, as ``lpad`` alone would."""
-    return F.lpad(text, F.greatest(F.length(text), F.lit(width)), " ")
+    bracketed = F.concat(F.lit("("), rounded_percent(n, denom).cast("string"), F.lit("%)"))
+    shown = F.replace(bracketed, F.lit("(100.0%)"), F.lit("(100%)"))
+    return F.format_string(CELL_FORMAT, n, F.coalesce(shown, F.lit(NO_PERCENT)))

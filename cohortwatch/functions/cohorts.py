@@ -25,5 +25,5 @@ def cohort_label() -> Column:
 
 
 def count_subjects() -> Column:
-    """Aggregate: distinct ``subject_id``. The struct makes a missing id count as one subject."""
-    return F.expr("count(DISTINCT struct(subject_id))")
+    """Aggregate: distinct ``subject_id``, with all missing ids together counting as one subject."""
+    return F.expr("count(DISTINCT subject_id) + int(count_if(subject_id IS NULL) > 0)")

@@ -1,53 +1,68 @@
 """Reading comma-separated text whose layout differs from row to row.
 
 Spark's CSV reader and ``from_csv`` need one schema for all rows and cannot say how many fields a
-record really had, so records are split with regular expressions instead. All quantifiers are
-possessive: matching is linear and uses no stack, however long a field is.
+record really had, so records are split with regular expressions instead. Their groups repeat
+possessively, so matching is linear and uses no stack, however long a field is.
+
+A quote has meaning only at the start of a field. Backslashes are ordinary characters.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The padding that values lose, and the values that then mean "missing".
-BLANKS = " \t"
+# The values that mean "missing".
 NULL_VALUES = ("", "NA")
 
-_OPENING = r'[ \t]*+"'
-_QUOTED_TEXT = r'(?:[^"]++|"")*+'
-_CLOSED_FIELD = rf'(?:{_OPENING}{_QUOTED_TEXT}"|(?!{_OPENING}))[^,]*+'
-_OPEN_FIELD = rf"{_OPENING}{_QUOTED_TEXT}\z"
+_BLANKS = r"[ \t]*+"
+
+# The text of a field up to its last character that is not blank, without and within quotes.
+_PLAIN_TEXT = r"[^,]*[^, \t]"
+_QUOTED_TEXT = r'(?:[^"]*+"")*+(?:[^"]*[^" \t])?+'
+
+# A comma and the field after it. One of the two empty groups notes whether it opens with a quote, and
+# the third group is its text. Stray text after a closing quote is kept, together with that quote.
+_FIELD = (
+    rf',{_BLANKS}(?:"{_BLANKS}()|())'
+    rf'(\1{_QUOTED_TEXT}(?:{_BLANKS}"{_PLAIN_TEXT})?+|\2(?:{_PLAIN_TEXT})?+)[^,]*+'
+)
+
+_CLOSED_FIELD = rf'{_BLANKS}(?:"(?:[^"]++|"")*+"|(?!"))[^,]*+'
+_OPEN_FIELD = rf'{_BLANKS}"(?:[^"]++|"")*+\z'
 
 
 def split_fields(record: Column) -> Column:
-    """The fields of a record as written, with their quotes and padding.
+    """The text of each field without its quotes and outer spaces and tabs, then one empty element.
 
-    A quote has meaning only at the start of a field. A field that never closes takes all the rest.
+    A quoted field that never closes swallows that last element; see :func:`is_unclosed`.
     """
-    fields = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_CLOSED_FIELD}|{_OPEN_FIELD})"))
-    return F.when(record.contains('"'), fields).otherwise(F.split(record, ","))
+    framed = F.concat(F.lit(","), record, F.lit(","))
+    needs_care = record.contains('"') | record.contains("\t") | framed.contains(", ") | framed.contains(" ,")
+    plainly = F.split(F.concat(record, F.lit(",")), ",")
+    return F.when(needs_care, F.regexp_extract_all(framed, F.lit(_FIELD), 3)).otherwise(plainly)
 
 
-def ends_inside_quotes(text: Column) -> Column:
-    """Whether text that starts at the beginning of a field stops within a quoted field."""
-    return text.contains('"') & text.rlike(rf"\A(?:{_CLOSED_FIELD},)*+{_OPEN_FIELD}")
+def is_unclosed(fields: Column) -> Column:
+    return F.element_at(fields, -1) != ""
 
 
-def field_texts(fields: Column) -> Column:
-    """What an array of fields says: without quoting, and without padding outside or inside it."""
-    blanks = F.lit(BLANKS)
+def count_fields(fields: Column) -> Column:
+    return F.size(fields) - 1
 
-    def unquoted(field: Column) -> Column:
-        inner = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-        return F.when(field.like('"%"'), F.btrim(inner, blanks)).otherwise(field)
 
-    return F.transform(F.transform(fields, lambda field: F.btrim(field, blanks)), unquoted)
+def unescaped(field: Column) -> Column:
+    """An element of :func:`split_fields` with its doubled quotes undone."""
+    return F.replace(field, F.lit('""'), F.lit('"'))
 
 
-def field_values(fields: Column) -> Column:
-    """:func:`field_texts`, with missing values as null."""
-    return F.transform(field_texts(fields), lambda text: F.when(~text.isin(*NULL_VALUES), text))
+def null_if_missing(text: Column) -> Column:
+    return F.when(~text.isin(*NULL_VALUES), text)
 
 
 def headings(header: Column) -> Column:
-    """The headings in a header line, which may start with a byte-order mark."""
-    return field_texts(split_fields(F.regexp_replace(header, "^\N{BYTE ORDER MARK}", "")))
+    """The fields of a header line, which may start with a byte-order mark."""
+    return F.regexp_extract_all(F.regexp_replace(header, "^\N{BYTE ORDER MARK}?", ","), F.lit(_FIELD), 3)
+
+
+def ends_inside_quotes(text: Column) -> Column:
+    """Whether text that starts at the beginning of a field stops within a quoted field."""
+    return text.contains('"') & text.rlike(rf"\A(?:{_CLOSED_FIELD},)*+{_OPEN_FIELD}")

@@ -19,36 +19,36 @@ def follow_chains(links: DataFrame) -> DataFrame:
     is null. Two nodes are thus connected exactly if they have the same end, or one is the other's.
     """
     # ``between`` is the least node passed on the way from ``node`` to ``end``, without those two.
-    paths = checkpoint(
-        links.selectExpr(
-            "node", "target AS end", "1L AS steps", "IF(false, node, NULL) AS between", "false AS arrived"
-        )
-    )
-    under_way = None
+    start = ["node", "target AS end", "1L AS steps", "IF(false, node, NULL) AS between", "false AS arrived"]
+    under_way = checkpoint(links.selectExpr(*start))
+    finished, n_under_way = under_way.limit(0), None
     while True:
-        paths = checkpoint(_extend(paths))
-        before = under_way
-        under_way, unsettled = paths.where("NOT arrived").selectExpr("count(*)", "count_if(NOT settled)").first()
+        paths = checkpoint(_extend(under_way, under_way.union(finished)))
+        stuck = paths.where("NOT arrived")
+        under_way = stuck.select(*finished.columns)
+        finished = finished.union(paths.where("arrived").select(*finished.columns))
+        n_before = n_under_way
+        n_under_way, n_unsettled = stuck.selectExpr("count(*)", "count_if(NOT settled)").first()
         # While any chain with an end is under way, some node arrives in every pass.
-        if under_way == 0 or (under_way == before and unsettled == 0):
-            return paths.selectExpr("node", "IF(arrived, end, loop) AS end", "IF(arrived, steps, NULL) AS steps")
+        if n_under_way == 0 or (n_under_way == n_before and n_unsettled == 0):
+            return finished.select("node", "end", "steps").union(stuck.selectExpr("node", "loop", "NULL"))
 
 
-def _extend(paths: DataFrame) -> DataFrame:
-    """Continue each unfinished path with the path that starts at its end.
+def _extend(under_way: DataFrame, paths: DataFrame) -> DataFrame:
+    """Continue each path that is under way with the one that starts at its end.
 
     ``loop`` is the least node of the added stretch. It is ``settled`` when shifting the stretch by
     one link leaves it the same; once that holds for all, every node agrees with its target.
     """
-    onward = paths.selectExpr("node AS end", "struct(end, steps, between, arrived) AS onward")
-    return lookup(paths, onward, "end", "left").selectExpr(
+    onward = paths.toDF("end", "next_end", "next_steps", "next_between", "next_arrived")
+    return lookup(under_way, onward, "end", "left").selectExpr(
         "node",
-        "coalesce(onward.end, end) AS end",
-        "steps + coalesce(onward.steps, 0) AS steps",
-        "least(between, end, onward.between) AS between",
-        "coalesce(onward.arrived, true) AS arrived",
-        "least(end, onward.between) AS loop",
-        "least(end, onward.between) = least(onward.between, onward.end) AS settled",
+        "coalesce(next_end, end) AS end",
+        "steps + coalesce(next_steps, 0) AS steps",
+        "least(between, end, next_between) AS between",
+        "coalesce(next_arrived, true) AS arrived",
+        "least(end, next_between) AS loop",
+        "least(end, next_between) = least(next_between, next_end) AS settled",
     )
 
 

@@ -97,8 +97,9 @@ def across_blocks(blocks: DataFrame, by: Sequence[str], **columns: Running) -> D
     rows = blocks.withColumn("_group", F.struct(*by) if by else F.lit(0))
     carried = {f"_carried_{name}": running for name, running in columns.items()}
     summaries = rows.groupBy("_group", BLOCK).agg(*named({name: it.summary for name, it in carried.items()}))
+    # This window sees one row for each block, however many rows the group has.
     group = Window.partitionBy("_group").orderBy(BLOCK)
-    carries = checkpoint(summaries.withColumns({name: it.carry(name, group) for name, it in carried.items()}))
+    carries = checkpoint(summaries).withColumns({name: it.carry(name, group) for name, it in carried.items()})
     block = Window.partitionBy(*by, BLOCK).orderBy(POSITION)
     results = {name: it.merge(it.within.over(block), F.col(f"_carried_{name}")) for name, it in columns.items()}
     return rows.join(broadcast_if_small(carries), ["_group", BLOCK]).withColumns(results).drop("_group", *carried)

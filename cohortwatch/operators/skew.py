@@ -17,6 +17,12 @@ from cohortwatch.sources.workspace import checkpoint
 _ROW_OVERHEAD_BYTES = 32
 _FIELD_BYTES = 8
 
+# A group at the size limit is seen this many times, so one twice as large is all but never missed.
+_PROBES_PER_GROUP = 100
+
+# More salts than a cluster has tasks would only make more copies of the other side.
+_MAX_PARTS = 2**16
+
 
 def measured_bytes(frame: DataFrame) -> int:
     """About how much memory the rows take, from their real number and the real length of values."""
@@ -38,14 +44,24 @@ def broadcast_if_small(frame: DataFrame) -> DataFrame:
     return F.broadcast(frame) if fits_broadcast(frame) else frame
 
 
+def spread(frame: DataFrame, *by: str) -> DataFrame:
+    """Give every core a share before costly work on each row. Input with enough partitions is left alone."""
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    return frame.repartition(cores, *by) if frame.rdd.getNumPartitions() * 2 <= cores else frame
+
+
 def large_groups(frame: DataFrame, by: Sequence[str]) -> DataFrame | None:
     """The groups too large for one task, or ``None`` if there are none.
 
-    Each is a struct ``_large`` of its keys, with the number of ``_parts`` to cut it into.
+    Each is a struct ``_large`` of its keys, with the number of ``_parts`` to cut it into. As when
+    Spark picks range boundaries, sizes are estimated rather than counted, which saves shuffling every
+    key. They only choose a group's route, and all its rows are processed on either route.
     """
     limit = limits.GROUP_ROWS.of(frame.sparkSession)
-    sizes = frame.groupBy(*by).count().where(F.col("count") > limit)
-    large = checkpoint(sizes.select(F.struct(*by).alias("_large"), F.ceil(F.col("count") / limit).alias("_parts")))
+    probes = min(_PROBES_PER_GROUP, limit)
+    sizes = frame.select(*by).sample(fraction=probes / limit, seed=0).groupBy(F.struct(*by).alias("_large"))
+    parts = F.least(F.ceil(F.count("*") / probes), F.lit(_MAX_PARTS))
+    large = checkpoint(sizes.agg(parts.alias("_parts")).where("_parts > 1"))
     return None if large.isEmpty() else broadcast_if_small(large)
 
 

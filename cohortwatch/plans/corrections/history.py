@@ -7,6 +7,7 @@ from cohortwatch.operators.ordering import next_row, previous_row, running_total
 from cohortwatch.plans.corrections.merging import is_deletion
 from cohortwatch.sources.store import Table
 from cohortwatch.sources.tables import REPORT_COLUMNS
+from cohortwatch.sources.workspace import checkpoint
 
 HISTORY = Table("history")
 
@@ -19,11 +20,15 @@ def record_versions(records: DataFrame, changes: DataFrame) -> DataFrame:
     where there is nothing to compare, on a first version, a delete and the version after a delete.
     """
     entered = records.selectExpr(
-        "row_id", "CAST(NULL AS BIGINT) AS change_id", "entered_at AS valid_from", "false AS is_deleted", *REPORT_COLUMNS
+        "row_id",
+        "CAST(NULL AS BIGINT) AS change_id",
+        "entered_at AS valid_from",
+        "false AS is_deleted",
+        *REPORT_COLUMNS,
     )
     changed = changes.select("row_id", "change_id", "changed_at", is_deletion(), *REPORT_COLUMNS).distinct()
     versions = with_running(
-        entered.union(changed),
+        entered.union(checkpoint(changed)),
         [F.asc_nulls_first("change_id")],
         ["row_id"],
         version_no=running_total(F.lit(1)),

@@ -5,8 +5,10 @@ WITH merged AS (
 ), common AS (
     SELECT study_id, pt FROM merged GROUP BY ALL HAVING count(DISTINCT [subject_id]) >= 2
 ), sizes AS (
-    SELECT study_id, cohort, count(DISTINCT [subject_id]) AS cohort_subjects, count(pt) AS cohort_events FROM merged GROUP BY ALL
+    SELECT study_id, cohort, count(DISTINCT [subject_id]) AS cohort_subjects, count(pt) AS cohort_events
+    FROM merged GROUP BY ALL
 )
-SELECT study_id, pt, cohort, count(DISTINCT [subject_id]) AS n_subjects, count(*) AS n_events, cohort_subjects, cohort_events
+SELECT study_id, pt, cohort, count(DISTINCT [subject_id]) AS n_subjects, count(*) AS n_events, cohort_subjects,
+    cohort_events
 FROM merged JOIN common USING (study_id, pt) JOIN sizes USING (study_id, cohort)
 GROUP BY ALL

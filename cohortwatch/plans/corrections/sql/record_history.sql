@@ -10,7 +10,8 @@ WITH versions AS (
 ), texts AS (
     SELECT row_id, version_no, [COLUMNS([
         'subject_id', 'randomisation_id', 'group_number', 'group_label', 'treatment_assignment', 'pt', 'start_date',
-        'start_time', 'end_date', 'end_time', 'outcome', 'severity_label', 'causality_coded', 'aesi', 'sae', 'discontinuation'
+        'start_time', 'end_date', 'end_time', 'outcome', 'severity_label', 'causality_coded', 'aesi', 'sae',
+        'discontinuation'
     ])::VARCHAR] AS "\0"
     FROM versions
 ), differing AS (

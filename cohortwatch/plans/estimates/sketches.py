@@ -45,7 +45,8 @@ def entry_delays(records: DataFrame, studies: DataFrame) -> DataFrame:
     delays = delays.select("row_id", "study_id", is_serious().alias("is_serious"), delay.alias("delay"))
     groups = lookup(delays, studies.select("study_id", "compound"), "study_id").groupBy("compound", "is_serious")
     quantiles = F.percentile_approx("delay", list(DELAY_QUANTILES.values()), _QUANTILE_ACCURACY)
-    return groups.agg(F.count("*").alias("n_events"), *(quantiles[at].alias(name) for at, name in enumerate(DELAY_QUANTILES)))
+    estimates = [quantiles[at].alias(name) for at, name in enumerate(DELAY_QUANTILES)]
+    return groups.agg(F.count("*").alias("n_events"), *estimates)
 
 
 def frequent_wordings(records: DataFrame, one_in: int = 1000) -> DataFrame:

@@ -59,12 +59,14 @@ def by_organ_class(records: DataFrame, dictionary: DataFrame) -> DataFrame:
     A subject counts once in a class, however many of its terms they had.
     """
     pooled = in_cohorts(records)
-    classed = lookup(_per_subject(pooled), dictionary.select("pt", "organ_class"), "pt", "left")
+    found = events(pooled).select("row_id", "subject_id", "cohort", "pt")
+    classed = lookup(found, dictionary.select("pt", "organ_class"), "pt", "left")
     classed = classed.fillna(UNCLASSIFIED, ["organ_class"]).withColumn("pt", F.expr("explode(array(pt, NULL))"))
 
     def in_nested_order(rows: DataFrame) -> DataFrame:
         rows = with_group_totals(checkpoint(rows), ["organ_class"], class_subjects=F.max("n_subjects"))
-        return number_rows(rows, [F.desc("class_subjects"), "organ_class", F.desc("n_subjects"), F.asc_nulls_first("pt")])
+        order = [F.desc("class_subjects"), "organ_class", F.desc("n_subjects"), F.asc_nulls_first("pt")]
+        return number_rows(rows, order)
 
     table = _tabulate(classed, pooled, ["organ_class", "pt"]).transform(in_nested_order)
     return table.cells().select("organ_class", "pt", *_CELL, "row_no")
@@ -76,7 +78,10 @@ def by_basket(records: DataFrame, baskets: DataFrame) -> DataFrame:
     listed = baskets.selectExpr("basket_id AS node", "explode(terms) AS pt")
     members = checkpoint(listed.join(nesting, "node").selectExpr("ancestor AS basket_id", "pt").distinct())
     pooled = in_cohorts(records)
-    table = _tabulate(lookup(_per_subject(pooled), members, "pt"), pooled, ["basket_id"])
+    # A term may be in many baskets. With each subject's terms in one partition beforehand, counting
+    # distinct subjects needs no shuffle of the multiplied rows.
+    held = events(pooled).groupBy("subject_id", "cohort", "pt").count().repartition("subject_id", "cohort")
+    table = _tabulate(lookup(held, members, "pt"), pooled, ["basket_id"], n_events="sum(count)")
     return table.including(baskets.select("basket_id")).cells().select("basket_id", *_CELL)
 
 
@@ -94,14 +99,10 @@ def treatment_emergent(subjects: DataFrame, records: DataFrame, days_after_last_
     return table.cells().selectExpr("pt", *_CELL, _PERCENT)
 
 
-def _per_subject(pooled: DataFrame) -> DataFrame:
-    """Events reduced to one row, with their ``count``, for each subject, term and cohort."""
-    return events(pooled).groupBy("pt", "cohort", "subject_id").count()
-
-
-def _tabulate(found: DataFrame, population: DataFrame, items: Sequence[str]) -> Crosstab:
-    """Count the events ``found``, or their ``count`` if they have one, against the subjects of ``population``."""
-    n_events = F.sum("count") if "count" in found.columns else F.count("*")
-    counts = found.groupBy(*items, "cohort").agg(count_subjects().alias("n_subjects"), n_events.alias("n_events"))
+def _tabulate(found: DataFrame, population: DataFrame, items: Sequence[str], n_events: str = "count(*)") -> Crosstab:
+    """Count the events ``found`` and their subjects, against the subjects of ``population``."""
+    counts = found.groupBy(*items, "cohort").agg(
+        count_subjects().alias("n_subjects"), F.expr(n_events).alias("n_events")
+    )
     columns = CohortColumns(population.groupBy("cohort").agg(count_subjects().alias("denom")))
     return Crosstab.of(counts, columns, items, _MEASURES)

@@ -55,7 +55,8 @@ def top_terms(records: DataFrame, studies: DataFrame, n_terms: int = 10) -> Data
         subjects = rows.select(*keys, "placebo", "subject_id").distinct().groupBy(*keys)
         return subjects.agg(F.count_if(~F.col("placebo")).alias(active), F.count_if("placebo").alias(placebo))
 
-    terms = events(subjects_by_arm(["compound", "pt"], "n_active", "n_placebo")).where(F.col("n_active") >= MIN_SUBJECTS)
+    terms = subjects_by_arm(["compound", "pt"], "n_active", "n_placebo")
+    terms = terms.where(F.isnotnull("pt") & (F.col("n_active") >= MIN_SUBJECTS))
     # Spark applies a limit on the rank before the shuffle too, so no task gets all of a compound's terms.
     rank = F.row_number().over(Window.partitionBy("compound").orderBy(F.desc("n_active"), "pt"))
     top = terms.withColumn("term_rank", rank).where(F.col("term_rank") <= n_terms)

@@ -8,4 +8,5 @@ judged AS (
     FROM (UNPIVOT judged ON related, special_interest, serious, fatal, discontinued INTO NAME category VALUE belongs)
     WHERE belongs
 ), items AS (SELECT DISTINCT item FROM found)
-SELECT item[1] AS category, item[2] AS pt, * EXCLUDE (item), 100 * n_subjects / denom AS "percent" FROM {{incidence_grid}}
+SELECT item[1] AS category, item[2] AS pt, * EXCLUDE (item), 100 * n_subjects / denom AS "percent"
+FROM {{incidence_grid}}

@@ -1,6 +1,7 @@
 WITH worst AS (
     SELECT pt, cohort, subject_id,
-        max(CASE lower(trim(severity_label, ' ')) WHEN 'mild' THEN 1 WHEN 'moderate' THEN 2 WHEN 'severe' THEN 3 ELSE 0 END) AS grade
+        max(CASE lower(trim(severity_label, ' ')) WHEN 'mild' THEN 1 WHEN 'moderate' THEN 2
+            WHEN 'severe' THEN 3 ELSE 0 END) AS grade
     FROM {{cohort_records}} WHERE pt IS NOT NULL GROUP BY ALL
 )
 SELECT pt, coalesce(worst.cohort, 'All') AS cohort,

@@ -42,9 +42,10 @@ class TermCoder:
     @classmethod
     def train(cls, coded: DataFrame, dictionary: DataFrame) -> "TermCoder":
         """Learn from ``coded(reported_term, pt)``, whose terms are all in ``dictionary``."""
-        examples = coded.groupBy(_words("reported_term").alias("words"), "pt").agg(F.count("*").alias("n"))
+        examples = coded.groupBy("reported_term", "pt").count()
+        examples = examples.select(_words("reported_term").alias("words"), "pt", F.col("count").alias("n"))
         entries = dictionary.select(_words("pt").alias("words"), "pt", F.lit(1).alias("n"))
-        examples = checkpoint(examples.unionByName(entries).withColumn("key", _key("words")))
+        examples = checkpoint(examples.unionByName(entries).withColumn("key", F.md5(F.array_join("words", " "))))
         lexicon = checkpoint(_learn_lexicon(examples, entries))
         return cls(lexicon, _learn_rules(examples.join(_meanings(examples, lexicon), "key")))
 
@@ -62,11 +63,14 @@ class TermCoder:
         The rule for all of a wording's meanings is used if there is one; failing that the best rule
         for all but one of them, for a single one, or for none.
         """
-        keyed = rows.withColumn("words", _words("reported_term")).withColumn("key", _key("words"))
-        tried = _meanings(keyed, self.lexicon).select("key", F.explode(_subsets(F.col("meanings"))).alias("meanings"))
+        # A digest stands in for the wording, so that a long one is not repeated beside each of its words.
+        key = F.md5("reported_term")
+        wordings = rows.select("reported_term").distinct()
+        wordings = checkpoint(wordings.select(key.alias("key"), _words("reported_term").alias("words")))
+        tried = _meanings(wordings, self.lexicon).withColumn("meanings", F.explode(_subsets(F.col("meanings"))))
         best = F.max(F.struct(F.size("meanings"), "strength", "pt"))["pt"]
         proposals = lookup(tried, self.rules, "meanings").groupBy("key").agg(best.alias("predicted_pt"))
-        return lookup(keyed.drop("words"), checkpoint(proposals), "key", "left").drop("key")
+        return lookup(rows.withColumn("key", key), checkpoint(proposals), "key", "left").drop("key")
 
 
 def split_for_coding(records: DataFrame, dictionary: DataFrame) -> DataFrame:
@@ -81,11 +85,6 @@ def _words(text: str) -> Column:
     return F.sort_array(F.array_distinct(F.regexp_extract_all(folded(text), F.lit(r"[\p{L}\p{M}\p{N}'-]+"), 0)))
 
 
-def _key(words: str) -> Column:
-    """A short stand-in for a wording, so that a long one is not repeated beside each of its words."""
-    return F.md5(F.array_join(words, " "))
-
-
 def _spellings(word: Column) -> Column:
     """The word, then the word less each of its letters. Words one slip apart share one of these."""
     return F.concat(F.array(word), _at_each_letter(word, lambda at: F.overlay(word, F.lit(""), at, 1)))
@@ -111,8 +110,10 @@ def _learn_lexicon(examples: DataFrame, entries: DataFrame) -> DataFrame:
     likeness = -F.levenshtein("word", "meaning")
     best = votes.groupBy("word").agg(F.max(F.struct("count", likeness, "meaning")).alias("best")).join(spread, "word")
     agreed = F.col("best.count") >= F.greatest(F.lit(_MIN_TERMS), _MIN_AGREEMENT * F.col("n_terms"))
-    learned = best.select("word", F.when(agreed, F.col("best.meaning")).alias("meaning"), "n_terms", F.lit(False).alias("literal"))
-    literal = entries.select(F.explode("words").alias("word")).groupBy("word").count().selectExpr("word", "word", "count", "true")
+    learned = best.select("word", F.when(agreed, F.col("best.meaning")).alias("meaning"), "n_terms")
+    learned = learned.withColumn("literal", F.lit(False))
+    literal = entries.select(F.explode("words").alias("word")).groupBy("word").count()
+    literal = literal.selectExpr("word", "word AS meaning", "count AS n_terms", "true AS literal")
     spellings = learned.union(literal).select("*", F.posexplode(_spellings(F.col("word"))).alias("at", "spelling"))
     choice = F.max(F.expr("struct(at = 0 AS is_word, literal AND at = 0 AS is_literal, n_terms, meaning)"))
     return spellings.groupBy("spelling").agg(choice.alias("choice")).select("spelling", "choice.*").drop("is_literal")
@@ -120,7 +121,7 @@ def _learn_lexicon(examples: DataFrame, entries: DataFrame) -> DataFrame:
 
 def _meanings(wordings: DataFrame, lexicon: DataFrame) -> DataFrame:
     """The sorted ``meanings`` of each wording's ``key``. Each distinct word is looked up once."""
-    words = wordings.select("key", "words").distinct().select("key", F.explode_outer("words").alias("word"))
+    words = wordings.select("key", F.explode_outer("words").alias("word"))
     senses = checkpoint(_senses(words.select("word").distinct(), lexicon))
     meanings = F.sort_array(F.collect_set("meaning")).alias("meanings")
     return lookup(words, senses, "word", "left").groupBy("key").agg(meanings)

@@ -19,9 +19,10 @@ def safety_clusters(records: DataFrame, n_clusters: int = 8, seed: int = 0) -> D
     A subject's profile marks their distinct terms and has length 1, so subjects are grouped by which
     terms they had rather than by how many.
     """
-    coordinate = F.pmod(F.xxhash64("pt"), F.lit(COORDINATES * 16))
+    # Gathering codes from a fixed range, rather than the terms, bounds each subject's set.
+    code = F.pmod(F.xxhash64("pt"), F.lit(COORDINATES * 16))
     subjects = subject_terms(records).groupBy("subject_id")
-    subjects = subjects.agg(F.count("*").alias("n_terms"), F.collect_set(coordinate).alias("terms"))
+    subjects = subjects.agg(F.count("*").alias("n_terms"), F.collect_set(code).alias("terms"))
     marked = HashingTF(inputCol="terms", outputCol="marks", numFeatures=COORDINATES, binary=True).transform(subjects)
     profiles = checkpoint(Normalizer(inputCol="marks", outputCol="features").transform(marked).drop("terms", "marks"))
     if profiles.isEmpty():

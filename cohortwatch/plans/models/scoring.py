@@ -49,7 +49,8 @@ def seriousness_scores(records: DataFrame, subjects: DataFrame) -> DataFrame:
         *("row_id", "subject_id", split.alias("split"), is_serious().alias("serious")),
         *(folded("pt").alias("term"), folded("severity_label").alias("grade")),
     )
-    rows = stage(lookup(rows, subjects.select("subject_id", "age", "sex", "weight_kg", "dose_mg"), "subject_id", "left"))
+    facts = subjects.select("subject_id", "age", "sex", "weight_kg", "dose_mg")
+    rows = stage(lookup(rows, facts, "subject_id", "left"))
     train = rows.where("split = 'train'")
     features = [*(F.col("grade").eqNullSafe(grade) for grade in GRADES), *_subject_features()]
     general = fit_probability(train, F.col("serious"), features)
@@ -67,7 +68,8 @@ def fit_probability(train: DataFrame, outcome: Column, features: Sequence[Column
     """
     values = [finite(feature.cast("double")) for feature in features]
     names = [f"x{at}" for at in range(len(values))]
-    distinct = checkpoint(train.select(outcome.cast("double"), *values).toDF("label", *names).groupBy("label", *names).count())
+    rows = train.select(outcome.cast("double"), *values).toDF("label", *names)
+    distinct = checkpoint(rows.groupBy("label", *names).count())
     means = [f"sum({name} * count) / sum(IF({name} IS NULL, NULL, count))" for name in ("label", *names)]
     n_rows, share, *means = distinct.selectExpr("sum(count)", *means).first()
     if share in (None, 0, 1):

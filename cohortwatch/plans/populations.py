@@ -1,7 +1,6 @@
 """The sets of records and subjects that the analyses share."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from cohortwatch.functions.cohorts import cohort_key, cohort_label, is_placebo
 from cohortwatch.functions.expressions import days_through

@@ -53,12 +53,11 @@ def answer_spellings(records: DataFrame) -> DataFrame:
     differs only in case or outer spaces, and otherwise ``other``.
     """
     answers = records.unpivot(["study_id", "subject_id"], list(TESTED_ANSWERS), "column_name", "raw_value")
-    by_subject = answers.groupBy("column_name", "raw_value", "study_id", "subject_id").count()
-    spellings = by_subject.groupBy("column_name", "raw_value").agg(
-        F.sum("count").alias("n_rows"),
-        count_subjects().alias("n_subjects"),
-        F.count_distinct("study_id").alias("n_studies"),
-    )
+    answers = answers.withColumn("answer", F.struct("column_name", "raw_value")).groupBy("answer")
+    # Two distinct counts in one aggregation would triple the rows that go into it.
+    by_study = answers.agg(F.count("*").alias("n_rows"), F.count_distinct("study_id").alias("n_studies"))
+    spellings = by_study.join(answers.agg(count_subjects().alias("n_subjects")), "answer")
+    spellings = spellings.select("answer.*", "n_rows", "n_subjects", "n_studies")
     target = F.map_from_arrays(F.lit(list(TESTED_ANSWERS)), F.lit(list(TESTED_ANSWERS.values())))[F.col("column_name")]
     as_tested = F.expr("IF(column_name = 'treatment_assignment', lower(raw_value), raw_value)")
     verdict = F.when(as_tested == target, "counted").when(folded("raw_value") == F.lower(target), "near_miss")

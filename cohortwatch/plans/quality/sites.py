@@ -24,7 +24,8 @@ def reporting_rates(subjects: DataFrame, records: DataFrame) -> DataFrame:
     totals = {"study_days": F.sum("n_days"), "study_events": F.sum("n_events")}
     compared = with_group_totals(checkpoint(sites), ["study_id"], **totals)
     expected = F.expr("n_days * try_divide(study_events - n_events, study_days - n_days)")
-    return compared.withColumns({"expected_events": expected, "ratio": F.try_divide("n_events", expected)}).drop(*totals)
+    rates = {"expected_events": expected, "ratio": F.try_divide("n_events", expected)}
+    return compared.withColumns(rates).drop(*totals)
 
 
 def source_check_sample(subjects: DataFrame, records: DataFrame, one_in: int = 10, seed: int = 0) -> DataFrame:

@@ -27,11 +27,10 @@ def roster_problems(records: DataFrame, subjects: DataFrame) -> DataFrame:
     """
     place = F.struct("study_id", "cohort")
     recorded = pool_placebo(records).where("subject_id IS NOT NULL").groupBy("subject_id", place.alias("recorded"))
-    both = recorded.count().join(pool_placebo(subjects).select("subject_id", place.alias("enrolled")), "subject_id", "full")
-    compared = both.groupBy(
-        "subject_id",
-        F.when(F.isnull("enrolled"), "not_enrolled").when(F.isnull("count"), "no_records").otherwise("differs").alias("problem"),
-    ).agg(
+    enrolled = pool_placebo(subjects).select("subject_id", place.alias("enrolled"))
+    both = recorded.count().join(enrolled, "subject_id", "full")
+    one_sided = F.when(F.isnull("enrolled"), "not_enrolled").when(F.isnull("count"), "no_records")
+    compared = both.groupBy("subject_id", one_sided.otherwise("differs").alias("problem")).agg(
         F.expr("coalesce(sum(count), 0) AS n_rows"),
         F.expr("sum(IF(recorded <> enrolled, count, 0)) AS n_differing"),
     )

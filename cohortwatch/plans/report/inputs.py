@@ -59,5 +59,6 @@ def records_from_csv(spark: SparkSession, path: str | PathLike) -> tuple[DataFra
         raise MissingColumnsError(name for (name,) in missing)
     parsed = parsing.parse_lines(lines, layouts, keep=True)
     records = parsing.records(parsed)
-    typed = {row.column_name: F.col(row.column_name).try_cast(row.column_type) for row in column_types(records).collect()}
+    types = column_types(records).select("column_name", "column_type").collect()
+    typed = {name: F.col(name).try_cast(kind) for name, kind in types}
     return records.withColumns({**typed, "row_id": F.struct("file_id", "line_id")}), parsing.quarantine(parsed)

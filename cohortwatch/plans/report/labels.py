@@ -39,10 +39,11 @@ def label_faults(uses: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     found = checks.groupBy(*by, "fault", "name").agg(
         F.sum("n_records").alias("n_records"), F.min("partner").alias("one"), F.max("partner").alias("other")
     )
-    message = """CASE fault
-        WHEN 'unusable' THEN concat('cohort ', name, ' cannot head a column')
-        WHEN 'key_conflict' THEN printf('cohort key %s has several labels, such as %s and %s', quote(name), quote(one), quote(other))
-        ELSE printf('cohort label %s has several keys, such as %s and %s', quote(name), quote(one), quote(other))
+    examples = "', such as ', quote(one), ' and ', quote(other)"
+    message = f"""CASE fault
+        WHEN 'key_conflict' THEN concat('cohort key ', quote(name), ' has several labels', {examples})
+        WHEN 'label_conflict' THEN concat('cohort label ', quote(name), ' has several keys', {examples})
+        ELSE concat('cohort ', name, ' cannot head a column')
         END AS message"""
     return found.where("fault = 'unusable' OR one <> other").selectExpr(*by, "fault", "n_records", message)
 

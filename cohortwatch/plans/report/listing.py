@@ -35,7 +35,8 @@ def event_listing(records: DataFrame) -> DataFrame:
     pooled = in_cohorts(records)
     as_numbers = isinstance(records.schema["group_number"].dataType, NumericType) and pooled.where("pooled").isEmpty()
     ties = ["row_id"] if "row_id" in records.columns else list(HEADINGS)
-    return numbered_events(pooled, ["group_number" if as_numbers else "cohort", "randomisation_id", "start_date", *ties])
+    cohort = "group_number" if as_numbers else "cohort"
+    return numbered_events(pooled, [cohort, "randomisation_id", "start_date", *ties])
 
 
 def numbered_events(pooled: DataFrame, order: Sequence[str], by: Sequence[str] = ()) -> DataFrame:

@@ -5,7 +5,8 @@ WITH cohorts AS (
 ), common AS (
     SELECT report, pt FROM reported WHERE pt IS NOT NULL GROUP BY ALL HAVING count(DISTINCT [subject_id]) >= 2
 ), found AS (
-    SELECT report, pt, cohort, count(DISTINCT [subject_id]) AS n_subjects, count(*) AS n_events FROM reported GROUP BY ALL
+    SELECT report, pt, cohort, count(DISTINCT [subject_id]) AS n_subjects, count(*) AS n_events
+    FROM reported GROUP BY ALL
 ), terms AS (
     SELECT * FROM common JOIN cohorts USING (report) LEFT JOIN found USING (report, pt, cohort)
 ), flagged AS (

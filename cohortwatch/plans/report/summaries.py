@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from cohortwatch import limits
 from cohortwatch.functions.cells import count_percent_cell
 from cohortwatch.functions.cohorts import ALL
+from cohortwatch.functions.expressions import named
 from cohortwatch.functions.flags import DEFAULT_FLAGS, Flag
 from cohortwatch.operators.crosstab import CohortColumns, Crosstab
 from cohortwatch.operators.ordering import number_rows
@@ -88,7 +89,7 @@ class Summaries:
 
     def heading_rows(self, headings: dict[int, Column]) -> DataFrame:
         """Row 0 of each given table number, for every report that has a cohort."""
-        rows = [F.struct(F.lit(number).alias("table_no"), fields.alias("fields")) for number, fields in headings.items()]
+        rows = [F.struct(*named({"table_no": F.lit(number), "fields": fields})) for number, fields in headings.items()]
         return self._columns.arrays.select(*self._by, F.inline(F.array(*rows))).withColumn("row_no", F.expr("0L"))
 
     def wide(self, table: Summary) -> DataFrame:

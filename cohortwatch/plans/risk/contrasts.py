@@ -7,6 +7,7 @@ from cohortwatch.functions.cohorts import PLACEBO_KEY, count_subjects, is_placeb
 from cohortwatch.functions.statistics import hypergeometric_tail
 from cohortwatch.operators.crosstab import CohortColumns, Crosstab
 from cohortwatch.operators.ordering import number_rows, running_min, with_running
+from cohortwatch.operators.skew import spread
 from cohortwatch.plans.populations import dosed, in_cohorts, subject_terms
 from cohortwatch.plans.report.counts import MIN_SUBJECTS, common_term_counts
 from cohortwatch.sources.workspace import checkpoint
@@ -26,7 +27,8 @@ def versus_placebo(records: DataFrame) -> DataFrame:
     columns = CohortColumns(pooled.groupBy("cohort").agg(count_subjects().alias("denom")))
     counts = common_term_counts(pooled).withColumnRenamed("n_subjects", "n")
     table = Crosstab.of(counts, columns, ["pt"], ["n"], placebo_n=F.sum(F.when(on_placebo, F.col("n")).otherwise(0)))
-    cells = table.cells(margin=False).withColumn("placebo_denom", columns.cohorts.where(on_placebo).select("denom").scalar())
+    placebo_denom = columns.cohorts.where(on_placebo).select("denom").scalar()
+    cells = table.cells(margin=False).withColumn("placebo_denom", placebo_denom)
     risk, base = F.col("n") / F.col("denom"), F.col("placebo_n") / F.col("placebo_denom")
     variance = risk * (1 - risk) / F.col("denom") + base * (1 - base) / F.col("placebo_denom")
     return cells.where(~on_placebo & F.isnotnull("placebo_denom")).select(
@@ -72,7 +74,7 @@ def exact_tests(subjects: DataFrame, records: DataFrame) -> DataFrame:
     arms = _arms(subjects)
     all_active, all_placebo = arms.agg(*_by_arm("all")).first()
     terms = subject_terms(records).join(arms, "subject_id").groupBy("pt").agg(*_by_arm("n"))
-    terms = terms.where(F.col("n_active") + F.col("n_placebo") >= MIN_SUBJECTS)
+    terms = spread(checkpoint(terms.where(F.col("n_active") + F.col("n_placebo") >= MIN_SUBJECTS)), "pt")
     tail = hypergeometric_tail(F.col("n_active"), F.col("n_placebo"), F.lit(all_active), F.lit(all_placebo))
     return with_q_values(terms.withColumn("p_value", F.greatest(tail, F.lit(LEAST_P_VALUE))), "pt")
 

@@ -2,26 +2,29 @@
 
 The model is ``logit P(term) = a + b x`` with ``x = ln(1 + dose)``. Its likelihood needs only the
 number and mean ``x`` of the subjects with the term, and one histogram of ``x`` that all terms share.
-So the subjects are read once, and Newton's method then runs on one row for each term.
+So Spark reduces the subjects to those once, and Newton's method then runs on one row for each term.
 """
 
 import math
 
+import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortwatch import limits
-from cohortwatch.functions.expressions import computed_once, finite, named
+from cohortwatch.functions.expressions import finite
+from cohortwatch.operators.skew import spread
 from cohortwatch.plans.populations import dosed, subject_terms
+from cohortwatch.plans.risk import newton
+from cohortwatch.plans.risk.newton import Fit, Sums, Term
 from cohortwatch.sources.workspace import checkpoint
 
-MAX_STEPS = 200
-_TOLERANCE = 1e-10
+# The tasks get the module itself, so the executors need not have this package installed.
+cloudpickle.register_pickle_by_value(newton)
 
-# What one pass over the histogram adds up, with u the distance of x from the term's mean x and p the
-# fitted risk: the log of the normaliser, the moments of p and of p (1 - p) in u, and the subjects
-# dosed below the highest and above the lowest dose at which the term occurs.
-_SUMS = ("log_norm", "p0", "p1", "w0", "w1", "w2", "below", "above")
+# A Term, Fit or Sums is held in a column as an array of its fields.
+_FIELDS = "array<double>"
 
 
 def fit_dose_response(subjects: DataFrame, records: DataFrame, min_subjects: int = 10) -> DataFrame:
@@ -34,91 +37,60 @@ def fit_dose_response(subjects: DataFrame, records: DataFrame, min_subjects: int
     levels = checkpoint(exposed.groupBy("x").agg(F.count("*").alias("n")))
     n_levels, n_exposed = levels.agg(F.count("*"), F.zeroifnull(F.sum("n"))).first()
     affected = subject_terms(records).join(exposed, "subject_id").groupBy("pt", "x").agg(F.count("*").alias("n"))
+
+    n = F.sum("n")
+    term = Term(n, F.expr("sum(n * x)") / n, F.min("x"), F.min_by("n", "x"), F.max("x"), F.max_by("n", "x"))
+    flat = Fit(level=F.log(n / F.greatest(n_exposed - n, F.lit(1))))
     terms = affected.groupBy("pt").agg(
-        F.expr("sum(n) AS n_subjects"),
-        F.expr("sum(n * x) / sum(n) AS centre"),
-        F.expr("min(struct(x, n)) AS lowest"),
-        F.expr("max(struct(x, n)) AS highest"),
+        n.alias("n_subjects"), F.array(*term).alias("term"), F.array(*map(F.lit, flat)).alias("fit")
     )
-    terms = terms.where(F.col("n_subjects") >= min_subjects).withColumn("fit", _first_guess(n_exposed))
+    terms = checkpoint(terms.where(F.col("n_subjects") >= min_subjects))
+
     n_blocks = math.ceil(n_levels / limits.GROUP_ROWS.of(subjects.sparkSession))
     fitted = _fit_in_place(terms, levels) if n_blocks <= 1 else _fit_over_blocks(terms, levels, n_blocks)
-    return fitted.selectExpr(
-        "pt", "n_subjects", "exp(fit.level - fit.slope * centre) AS base_odds", "exp(fit.slope) AS odds_ratio"
-    )
+    slope = F.when(_of_fit("state") != newton.SEPARATED, _of_fit("slope"))
+    intercept = _of_fit("level") - slope * F.col("term")[Term._fields.index("centre")]
+    return fitted.select("pt", "n_subjects", F.exp(intercept).alias("base_odds"), F.exp(slope).alias("odds_ratio"))
 
 
 def _fit_in_place(terms: DataFrame, levels: DataFrame) -> DataFrame:
-    """The histogram is small: every term takes all its steps within its own row."""
+    """The histogram is known to be small: every task gets a copy, and takes all the steps for its terms."""
+    histogram = [column.to_numpy() for column in levels.toArrow().columns]
 
-    def step(fit: Column, _: Column) -> Column:
-        return F.when(fit["done"], fit).otherwise(_add_up(F.col("levels"), fit, lambda sums: _newton_step(fit, sums)))
+    @F.pandas_udf(_FIELDS)
+    def solve(term_rows: pd.Series, fits: pd.Series) -> pd.Series:
+        return pd.Series([newton.solve(Term(*term), Fit(*fit), *histogram) for term, fit in zip(term_rows, fits)])
 
-    with_levels = terms.withColumn("levels", computed_once(levels.agg(F.collect_list(F.struct("x", "n"))).scalar()))
-    return with_levels.withColumn("fit", computed_once(F.aggregate(F.array_repeat(F.lit(0), MAX_STEPS), "fit", step)))
+    return spread(terms, "pt").withColumn("fit", solve("term", "fit"))
 
 
 def _fit_over_blocks(terms: DataFrame, levels: DataFrame, n_blocks: int) -> DataFrame:
     """Doses vary from subject to subject: each step visits the blocks of the histogram where they lie."""
+
+    @F.pandas_udf(_FIELDS)
+    def add_up(term_rows: pd.Series, fits: pd.Series, xs: pd.Series, ns: pd.Series) -> pd.Series:
+        visits = zip(term_rows, fits, xs, ns)
+        return pd.Series([newton.add_up(Term(*term), Fit(*fit), x, n) for term, fit, x, n in visits])
+
+    @F.pandas_udf(_FIELDS)
+    def step(term_rows: pd.Series, fits: pd.Series, totals: pd.Series) -> pd.Series:
+        summed = zip(term_rows, fits, totals)
+        return pd.Series([newton.step(Term(*term), Fit(*fit), Sums(*sums)) for term, fit, sums in summed])
+
     blocks = levels.groupBy(F.pmod(F.xxhash64("x"), F.lit(n_blocks)).alias("block"))
     blocks = checkpoint(blocks.agg(F.collect_list(F.struct("x", "n")).alias("levels")))
-    totals = F.struct(*(F.sum(f"sums.{name}").alias(name) for name in _SUMS)).alias("sums")
-    terms = checkpoint(terms)
-    for _ in range(MAX_STEPS):
-        unfinished = terms.where("NOT fit.done")
-        if unfinished.isEmpty():
+    total = F.array(*(F.sum(F.col("sums")[at]) for at in range(len(Sums._fields)))).alias("sums")
+    searching = _of_fit("state") == newton.SEARCHING
+    for _ in range(newton.MAX_STEPS):
+        if terms.where(searching).isEmpty():
             break
-        visits = unfinished.withColumn("block", F.expr(f"explode(sequence(0L, {n_blocks - 1}))")).join(blocks, "block")
-        sums = visits.select("pt", computed_once(_add_up(F.col("levels"), F.col("fit"))).alias("sums"))
-        stepped = F.when(F.col("fit.done"), F.col("fit")).otherwise(_newton_step(F.col("fit"), F.col("sums")))
-        terms = checkpoint(terms.join(sums.groupBy("pt").agg(totals), "pt", "left").withColumn("fit", stepped).drop("sums"))
+        visits = terms.where(searching).withColumn("block", F.expr(f"explode(sequence(0L, {n_blocks - 1}))"))
+        visits = spread(visits, "pt", "block").join(blocks, "block")
+        summed = visits.withColumn("sums", add_up("term", "fit", "levels.x", "levels.n")).groupBy(*terms.columns)
+        stepped = summed.agg(total).withColumn("fit", step("term", "fit", "sums")).drop("sums")
+        terms = checkpoint(stepped.unionByName(terms.where(~searching)).hint("rebalance", "pt"))
     return terms
 
 
-def _fit(level: Column, slope: Column, d_level: Column, d_slope: Column, best: Column, done: Column) -> Column:
-    """The log odds at the term's mean x, the slope, the step that led there and the likelihood before it."""
-    values = {"level": level, "slope": slope, "d_level": d_level, "d_slope": d_slope, "best": best}
-    return F.struct(*named(values), done.alias("done"))
-
-
-def _first_guess(n_exposed: int) -> Column:
-    flat = F.log(F.col("n_subjects") / F.greatest(n_exposed - F.col("n_subjects"), F.lit(1)))
-    guess = _fit(flat, F.lit(0.0), F.lit(0.0), F.lit(0.0), F.lit(-math.inf), F.lit(False))
-    return guess.cast("struct<level:double, slope:double, d_level:double, d_slope:double, best:double, done:boolean>")
-
-
-def _add_up(levels: Column, fit: Column, finish=None) -> Column:
-    def add(sums: Column, level: Column) -> Column:
-        x, n = level["x"], level["n"]
-        u = x - F.col("centre")
-        log_odds = fit["level"] + fit["slope"] * u
-        tail = F.exp(-F.abs(log_odds))
-        p, w = 1 / (1 + F.exp(-log_odds)), tail / F.pow(1 + tail, 2)
-        log_norm = F.greatest(log_odds, F.lit(0.0)) + F.log1p(tail)
-        outside = [(x < F.col("highest.x")).cast("double"), (x > F.col("lowest.x")).cast("double")]
-        parts = [log_norm, p, p * u, w, w * u, w * u * u, *outside]
-        return F.struct(*((sums[name] + n * part).alias(name) for name, part in zip(_SUMS, parts)))
-
-    return F.aggregate(levels, F.expr(f"struct({', '.join(f'0D AS {name}' for name in _SUMS)})"), add, finish)
-
-
-def _newton_step(fit: Column, sums: Column) -> Column:
-    """Take a Newton step from ``fit``, or take back half of the last one if it lowered the likelihood."""
-    n, level, slope = F.col("n_subjects"), fit["level"], fit["slope"]
-    separated = (sums["below"] == n - F.col("highest.n")) | (sums["above"] == n - F.col("lowest.n"))
-    unknown = F.lit(None).cast("double")
-
-    likelihood = n * level - sums["log_norm"]
-    excess = n - sums["p0"]
-    curvature = sums["w0"] * sums["w2"] - sums["w1"] * sums["w1"]
-    d_level = F.try_divide(sums["w2"] * excess + sums["w1"] * sums["p1"], curvature)
-    d_slope = F.try_divide(-sums["w0"] * sums["p1"] - sums["w1"] * excess, curvature)
-    arrived = F.abs(d_level) + F.abs(d_slope) < _TOLERANCE * (1 + F.abs(level) + F.abs(slope))
-
-    overshot = (likelihood < fit["best"] * (1 + _TOLERANCE)) | (curvature <= 0)
-    back_level, back_slope = fit["d_level"] / 2, fit["d_slope"] / 2
-    return (
-        F.when(separated, _fit(unknown, unknown, unknown, unknown, unknown, F.lit(True)))
-        .when(overshot, _fit(level - back_level, slope - back_slope, back_level, back_slope, fit["best"], F.lit(False)))
-        .otherwise(_fit(level + d_level, slope + d_slope, d_level, d_slope, likelihood, arrived))
-    )
+def _of_fit(field: str) -> Column:
+    return F.col("fit")[Fit._fields.index(field)]

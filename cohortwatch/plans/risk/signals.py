@@ -64,7 +64,8 @@ def _term_evidence(strata: DataFrame) -> DataFrame:
     share = F.col("all_active") / size
     score = F.col("n_active") - affected * share
     information = affected * share * (1 - share) * (size - affected) / (size - 1)
-    strata = checkpoint(strata.select("pt", "n_active", "n_placebo", score.alias("score"), information.alias("information")))
+    strata = strata.withColumns({"score": score, "information": information})
+    strata = checkpoint(strata.select("pt", "n_active", "n_placebo", "score", "information"))
     evidence = _pooled_evidence(F.lit(_study_variance(strata)))
     return strata.groupBy("pt").agg(F.count("*").alias("n_studies"), *sums(["n_active", "n_placebo"]), *evidence)
 

@@ -1,28 +1,31 @@
 """Making the report's flat input from a roster and a table of events."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cohortwatch.operators.skew import lookup
 from cohortwatch.plans.populations import events
 from cohortwatch.sources.store import Table
 from cohortwatch.sources.tables import EVENT_FIELDS, REPORT_COLUMNS, SUBJECT_FIELDS
+from cohortwatch.sources.workspace import checkpoint
 
 FLAT_INPUT = Table("flat_input")
 UNENROLLED = Table("quarantine")
 
 
-def flat_input(subjects: DataFrame, records: DataFrame) -> DataFrame:
-    """One row for each event of an enrolled subject, and one without a term for each subject with none.
+def assemble(subjects: DataFrame, records: DataFrame) -> dict[Table, DataFrame]:
+    """The ``FLAT_INPUT``, and the ``UNENROLLED`` events, whose subject is missing or not on the roster.
 
-    Subject facts always come from the roster, so nobody is in two cohorts or missing from a denominator.
+    The flat input has one row for each event of an enrolled subject, and one without a term for each
+    subject with none. Subject facts always come from the roster, so nobody is in two cohorts or
+    missing from a denominator.
     """
     roster = subjects.select("study_id", *SUBJECT_FIELDS)
-    found = events(records).select("row_id", "subject_id", *EVENT_FIELDS)
-    event_free = roster.join(found.select("subject_id").distinct(), "subject_id", "left_anti")
-    rows = lookup(found, roster, "subject_id").unionByName(event_free, allowMissingColumns=True)
-    return rows.select("row_id", "study_id", *REPORT_COLUMNS)
-
-
-def unenrolled_events(subjects: DataFrame, records: DataFrame) -> DataFrame:
-    """The events that :func:`flat_input` leaves out, because their subject is missing or not on the roster."""
-    return lookup(events(records), subjects.select("subject_id"), "subject_id", "left_anti").select(*records.columns)
+    found = events(records)
+    affected = checkpoint(found.select("subject_id").distinct())
+    rows = lookup(found.select("row_id", "subject_id", *EVENT_FIELDS), roster, "subject_id")
+    rows = rows.unionByName(roster.join(affected, "subject_id", "left_anti"), allowMissingColumns=True)
+    # Strangers are few, so picking out their events spares a second shuffle of all events.
+    strangers = affected.join(roster, "subject_id", "left_anti").select(F.struct("subject_id").alias("_who"))
+    unenrolled = lookup(found.withColumn("_who", F.struct("subject_id")), checkpoint(strangers), "_who", "left_semi")
+    return {FLAT_INPUT: rows.select("row_id", "study_id", *REPORT_COLUMNS), UNENROLLED: unenrolled.drop("_who")}

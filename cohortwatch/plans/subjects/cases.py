@@ -24,7 +24,8 @@ def significant_events(records: DataFrame, subjects: DataFrame) -> DataFrame:
     """
     gravity = F.when(is_fatal(), 1).when(is_serious(), 2).when(led_to_discontinuation(), 3)
     listed = records.where(is_fatal() | is_serious() | led_to_discontinuation()).select(
-        "row_id", "study_id", "subject_id", "randomisation_id", "pt", "start_date", "narrative", gravity.alias("gravity")
+        *("row_id", "study_id", "subject_id", "randomisation_id", "pt", "start_date", "narrative"),
+        gravity.alias("gravity"),
     )
     order = [F.asc_nulls_last(name) for name in ("gravity", "randomisation_id", "start_date", "row_id")]
     facts = subjects.select("subject_id", "sex", "age", "first_dose_date")

@@ -9,11 +9,8 @@ from cohortwatch.sources.tables import read_tables
 
 def flat_input_assembly(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store a flat input for the report in which every enrolled subject reaches the denominators."""
-    tables = read_tables(spark, data_dir, "subjects", "ae_records")
     store = output_store(spark, output_dir, "flat-input")
-    store.replace(
-        {assembly.FLAT_INPUT: assembly.flat_input(*tables), assembly.UNENROLLED: assembly.unenrolled_events(*tables)}
-    )
+    store.replace(assembly.assemble(*read_tables(spark, data_dir, "subjects", "ae_records")))
     return store.read(assembly.FLAT_INPUT)
 
 

@@ -1,5 +1,6 @@
 WITH listed AS (
-    SELECT *, CASE WHEN outcome = 'Fatal' THEN 1 WHEN sae = 'Yes' THEN 2 WHEN discontinuation = 'yes' THEN 3 END AS gravity
+    SELECT *, CASE WHEN outcome = 'Fatal' THEN 1 WHEN sae = 'Yes' THEN 2
+        WHEN discontinuation = 'yes' THEN 3 END AS gravity
     FROM ae_records WHERE gravity IS NOT NULL
 )
 SELECT row_id, listed.study_id,

@@ -19,7 +19,7 @@ def resolve_dictionary(dictionary: DataFrame) -> DataFrame:
     loop or leave the dictionary.
     """
     current = dictionary.where("replaced_by IS NULL")
-    chains = follow_chains(dictionary.where("replaced_by IS NOT NULL").selectExpr("pt AS node", "replaced_by AS target"))
+    chains = follow_chains(dictionary.selectExpr("pt AS node", "replaced_by AS target").dropna())
     retired = chains.join(current.selectExpr("pt AS end", "true AS sound"), "end", "left").selectExpr(
         "node AS pt",
         "IF(sound, end, node) AS current_pt",

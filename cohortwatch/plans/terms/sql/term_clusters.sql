@@ -6,6 +6,7 @@ WITH RECURSIVE links AS (
     UNION
     SELECT reached.pt, links.other FROM reached JOIN links ON links.pt = reached.other
 )
-SELECT pt, min(other) AS cluster_pt, count(*) AS cluster_size, (SELECT count(*) FROM links WHERE pt = reached.pt) AS n_links
+SELECT pt, min(other) AS cluster_pt, count(*) AS cluster_size,
+    (SELECT count(*) FROM links WHERE pt = reached.pt) AS n_links
 FROM reached
 GROUP BY pt

@@ -1,7 +1,8 @@
 WITH RECURSIVE resolved AS (
     SELECT pt, pt AS current_pt, 0 AS n_steps FROM term_dictionary WHERE replaced_by IS NULL
     UNION ALL
-    SELECT retired.pt, current_pt, n_steps + 1 FROM resolved JOIN term_dictionary AS retired ON retired.replaced_by = resolved.pt
+    SELECT retired.pt, current_pt, n_steps + 1
+    FROM resolved JOIN term_dictionary AS retired ON retired.replaced_by = resolved.pt
 ), in_use AS (
     SELECT pt, count(*) AS n_events FROM ae_records WHERE pt IS NOT NULL GROUP BY pt
 )

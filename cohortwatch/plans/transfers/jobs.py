@@ -11,7 +11,8 @@ from cohortwatch.sources.tables import read_table, read_tables
 
 def clean_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the raw headings of every file into unique snake-case column names."""
-    names = parsing.with_clean_names(read_table(spark, data_dir, "csv_files")).selectExpr("file_id", "posexplode(names)")
+    files = parsing.with_clean_names(read_table(spark, data_dir, "csv_files"))
+    names = files.selectExpr("file_id", "posexplode(names)")
     return names.selectExpr("file_id", "pos + 1 AS col_no", "col AS clean_name")
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from cohortwatch.functions import csv_text
 from cohortwatch.functions.expressions import computed_once, constant
 from cohortwatch.functions.names import clean_names
-from cohortwatch.operators.skew import lookup
+from cohortwatch.operators.skew import lookup, spread
 from cohortwatch.sources.store import Store, Table
 from cohortwatch.sources.tables import REPORT_COLUMNS
 from cohortwatch.sources.workspace import checkpoint, stage
@@ -24,10 +24,15 @@ TOO_MANY_FIELDS = "too_many_fields"
 MALFORMED = (UNCLOSED_QUOTE, TOO_FEW_FIELDS, TOO_MANY_FIELDS)
 
 
+def header_names(files: DataFrame) -> DataFrame:
+    """The array of clean ``names`` for each distinct ``header_text``. Most files share theirs with many others."""
+    headers = files.select("header_text").distinct()
+    headers = headers.withColumn("names", computed_once(csv_text.headings(F.col("header_text"))))
+    return headers.withColumn("names", computed_once(clean_names(F.col("names"))))
+
+
 def with_clean_names(files: DataFrame) -> DataFrame:
-    """Add ``names``, the array of each file's unique snake-case column names."""
-    headings = files.withColumn("names", computed_once(csv_text.headings(F.col("header_text"))))
-    return headings.withColumn("names", computed_once(clean_names(F.col("names"))))
+    return lookup(files, checkpoint(header_names(files)), "header_text")
 
 
 def file_layouts(files: DataFrame) -> DataFrame:
@@ -49,26 +54,25 @@ def parse_lines(lines: DataFrame, layouts: DataFrame, keep: bool = False) -> Dat
     then empty or ``NA``. ``line_text`` stays only on lines that are not records. With ``keep`` the
     result is computed at once and stored, for callers that read it more than once.
     """
-    text, n_found = F.col("line_text"), F.size("fields")
-    split = lookup(lines, layouts.select("file_id", "n_fields", "positions"), "file_id", "left")
-    split = split.withColumn("fields", computed_once(F.when(F.col("n_fields") > 0, csv_text.split_fields(text))))
+    text, fields = F.col("line_text"), F.col("fields")
+    split = lookup(spread(lines, "file_id", "line_id"), layouts.drop("missing_columns"), "file_id", "left")
+    split = split.withColumn("fields", computed_once(F.when(F.isnotnull("n_fields"), csv_text.split_fields(text))))
     status = (
         F.when(text == "", EMPTY)
-        .when(F.col("n_fields").isNull(), UNKNOWN_FILE)
-        .when(csv_text.ends_inside_quotes(F.element_at("fields", -1)), UNCLOSED_QUOTE)
-        .when(n_found < F.col("n_fields"), TOO_FEW_FIELDS)
-        .when(n_found > F.col("n_fields"), TOO_MANY_FIELDS)
+        .when(F.isnull("n_fields"), UNKNOWN_FILE)
+        .when(csv_text.is_unclosed(fields), UNCLOSED_QUOTE)
+        .when(csv_text.count_fields(fields) < F.col("n_fields"), TOO_FEW_FIELDS)
+        .when(csv_text.count_fields(fields) > F.col("n_fields"), TOO_MANY_FIELDS)
         .otherwise(RECORD)
     )
-    values = csv_text.field_values(F.transform("positions", lambda position: F.get("fields", position)))
-    judged = split.withColumn("status", status).withColumn("values", computed_once(F.when(is_record(), values)))
-    parsed = judged.selectExpr(
-        "file_id",
-        "line_id",
-        "status",
-        f"IF(status = '{RECORD}', NULL, line_text) AS line_text",
-        *(f"`values`[{at}] AS {name}" for at, name in enumerate(REPORT_COLUMNS)),
+    judged = split.withColumn("status", computed_once(status))
+    judged = judged.withColumns(
+        {"positions": F.when(is_record(), F.col("positions")), "line_text": F.when(~is_record(), text)}
     )
+    line = ["file_id", "line_id", "status", "line_text"]
+    picked = {name: F.expr(f"get(fields, get(positions, {at}))") for at, name in enumerate(REPORT_COLUMNS)}
+    texts = judged.select(*line, *(csv_text.unescaped(field).alias(name) for name, field in picked.items()))
+    parsed = texts.withColumns({name: csv_text.null_if_missing(F.col(name)) for name in REPORT_COLUMNS})
     return stage(parsed) if keep else parsed
 
 

@@ -9,7 +9,8 @@ WITH reported AS (
         row_number() OVER (
             PARTITION BY report
             ORDER BY CASE WHEN 'group_number' IN numbers AND NOT any_placebo THEN cohort::BIGINT END, cohort,
-                CASE WHEN 'randomisation_id' IN numbers THEN randomisation_id::BIGINT END NULLS LAST, randomisation_id NULLS LAST,
+                CASE WHEN 'randomisation_id' IN numbers THEN randomisation_id::BIGINT END NULLS LAST,
+                    randomisation_id NULLS LAST,
                 CASE WHEN 'start_date' IN numbers THEN start_date::BIGINT END NULLS LAST, start_date NULLS LAST,
                 line_id
         ) AS row_no

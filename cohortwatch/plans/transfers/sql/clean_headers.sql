@@ -1,9 +1,11 @@
 WITH RECURSIVE headings AS (
-    SELECT file_id, regexp_extract_all(ltrim(header_text, chr(65279)) || ',', '([ \t]*"(?:[^"]|"")*"[^,]*|[^,]*),', 1) AS raw
+    SELECT file_id,
+        regexp_extract_all(ltrim(header_text, chr(65279)) || ',', '([ \t]*"(?:[^"]|"")*"[^,]*|[^,]*),', 1) AS raw
     FROM csv_files
 ), spelt AS (
     SELECT file_id, generate_subscripts(raw, 1) AS col_no,
-        unnest(raw).regexp_replace('["''‘’“”]', '', 'g').replace('%', ' percent ').replace('#', ' number ').strip_accents()
+        unnest(raw).regexp_replace('["''‘’“”]', '', 'g')
+            .replace('%', ' percent ').replace('#', ' number ').strip_accents()
             .regexp_replace('(\p{Ll})(\p{Lu})', '\1 \2', 'g').regexp_replace('(\p{Lu})(\p{Lu}\p{Ll})', '\1 \2', 'g')
             .lower().regexp_extract_all('[a-z0-9]+') AS words
     FROM headings

@@ -7,6 +7,7 @@ SELECT file_id, column_name,
     count(content) AS n_values,
     count(*) FILTER (try_cast(content AS BIGINT)::VARCHAR = content OR content = '-0') AS n_integers,
     count(*) FILTER (length(content) = 10 AND try_cast(content AS DATE)::VARCHAR = content) AS n_dates,
-    CASE n_values WHEN 0 THEN 'string' WHEN n_integers THEN 'bigint' WHEN n_dates THEN 'date' ELSE 'string' END AS column_type
+    CASE n_values WHEN 0 THEN 'string' WHEN n_integers THEN 'bigint'
+        WHEN n_dates THEN 'date' ELSE 'string' END AS column_type
 FROM wanted LEFT JOIN found USING (file_id, column_name)
 GROUP BY file_id, column_name

@@ -1,5 +1,6 @@
 WITH pairs AS (
-    SELECT trial_code, file_id, lag(file_id) OVER (PARTITION BY trial_code ORDER BY received_at, file_id) AS previous_file_id
+    SELECT trial_code, file_id,
+        lag(file_id) OVER (PARTITION BY trial_code ORDER BY received_at, file_id) AS previous_file_id
     FROM csv_files
     QUALIFY previous_file_id IS NOT NULL
 ), records AS {{csv_scan}},

@@ -13,10 +13,12 @@ One job writes to a store at a time.
 import re
 import uuid
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
 from os import PathLike, fspath
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -105,6 +107,10 @@ class Store:
             rows = rows.join(later, (key == F.col("_key")) & (F.col("_commit") < F.col("_later")), "left_anti")
         return rows.drop("_commit")
 
+    def newest_folder(self, table: Table) -> str:
+        """Where the last commit put ``table``. After :meth:`replace` any Parquet reader can take it from there."""
+        return f"{self.commits()[-1].folder}/{table.name}"
+
     def _load(self, table: Table, commits: list[Commit], schema: StructType | None = None) -> DataFrame:
         folders = [_literally(f"{commit.folder}/{table.name}") for commit in commits]
         schema = schema or self._schemas.get((commits[-1].folder, table.name))
@@ -119,9 +125,15 @@ class Store:
         earlier = self.commits()
         number = earlier[-1].number + 1 if earlier else 1
         folder = f"{self.path}/{number:06d}-{uuid.uuid4().hex[:12]}-{label}"
-        for table, rows in tables.items():
-            writer = rows.write.options(maxRecordsPerFile=table.rows_per_file, ignoreNullFields=False)
+
+        def write(table: Table) -> None:
+            writer = tables[table].write.options(maxRecordsPerFile=table.rows_per_file, ignoreNullFields=False)
             writer.save(f"{folder}/{table.name}", table.format)
+
+        # Written side by side, the small tables do not leave the cluster idle.
+        with ThreadPoolExecutor(len(tables)) as pool:
+            for writing in [pool.submit(inheritable_thread_target(self.spark)(write), table) for table in tables]:
+                writing.result()
         if self.commits() != earlier:
             raise RuntimeError(f"Another job wrote to {self.path} meanwhile; nothing was committed.")
         files, marker = self._locate(f"{folder}/{_MARKER}{kind}")

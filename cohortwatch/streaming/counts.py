@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from cohortwatch.functions.expressions import named, names_that_hold, sums
+from cohortwatch.functions.expressions import named, sums
 from cohortwatch.functions.flags import DEFAULT_FLAGS, Flag, is_serious
 from cohortwatch.operators.crosstab import with_all_margin
 from cohortwatch.plans.populations import events, in_cohorts
 from cohortwatch.plans.report.counts import with_second_subject
 from cohortwatch.sources.store import Store, Table
-from cohortwatch.streaming.sinks import first_arrivals, into_store, merged_with_stored
+from cohortwatch.streaming.sinks import first_arrivals, first_sightings, into_store, merged_with_stored
 
 OVERVIEW = Table("overview", key=("cohort",))
 TERM_COUNTS = Table("term_counts", key=("pt", "cohort"))
@@ -27,10 +27,10 @@ def keep_overview(records: DataFrame, store: Store, flags: Sequence[Flag] = DEFA
     by one, so a batch costs no more as subjects pile up.
     """
     known = {flag.name: ~flag.matches() if flag.every_row else flag.matches() for flag in flags}
-    fact = F.explode(names_that_hold({"n_subjects": F.lit(True), **known})).alias("fact")
-    new = {name: (F.col("fact") == name).cast("long") for name in ("n_subjects", *known)}
+    new = {name: F.col(name).cast("long") for name in ("n_subjects", *known)}
     steps = new | {flag.name: new["n_subjects"] - new[flag.name] for flag in flags if flag.every_row}
-    moves = first_arrivals(in_cohorts(records).select("cohort", "subject_id", fact)).select("cohort", *named(steps))
+    sightings = first_sightings(in_cohorts(records), ["cohort", "subject_id"], {"n_subjects": F.lit(True), **known})
+    moves = sightings.select("cohort", *named(steps))
     return into_store(
         moves, store, lambda batch: {OVERVIEW: merged_with_stored(with_all_margin(batch), store, OVERVIEW, sums(steps))}
     )
@@ -39,7 +39,8 @@ def keep_overview(records: DataFrame, store: Store, flags: Sequence[Flag] = DEFA
 def keep_term_counts(records: DataFrame, store: Store) -> DataStreamWriter:
     """Keep ``TERM_COUNTS`` for all terms, so that a term's earlier events count once it becomes common."""
     found = events(in_cohorts(records)).selectExpr("pt", "cohort", "subject_id AS least_subject")
-    moves = found.selectExpr("*", "0L AS n_subjects", "1L AS n_events").union(first_arrivals(found).selectExpr("*", "1L", "0L"))
+    new_subjects = first_arrivals(found).selectExpr("*", "1L AS n_subjects", "0L AS n_events")
+    moves = new_subjects.union(found.selectExpr("*", "0L AS n_subjects", "1L AS n_events"))
     combine = [*sums(["n_subjects", "n_events"]), F.min("least_subject").alias("least_subject")]
     return into_store(moves, store, lambda batch: {TERM_COUNTS: merged_with_stored(batch, store, TERM_COUNTS, combine)})
 

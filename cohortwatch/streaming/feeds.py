@@ -32,5 +32,5 @@ def replay(data_dir: str, table: str, store: Store, columns: Sequence[str] | Non
         pieces = Table(table, rows_per_file=math.ceil(rows.count() / REPLAY_BATCHES))
         if landing.is_empty():
             landing.replace({pieces: rows.select(*(columns or FEED_FIELDS[table]))})
-        rows, folder = landing.read(pieces), f"{landing.commits()[-1].folder}/{table}"
+        rows, folder = landing.read(pieces), landing.newest_folder(pieces)
     return read_feed(store.spark, folder, table, columns, max(round(len(rows.inputFiles()) / REPLAY_BATCHES), 1))

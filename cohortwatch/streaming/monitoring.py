@@ -25,7 +25,11 @@ def raise_alerts(records: DataFrame, studies: DataFrame, store: Store) -> DataSt
     """Append each serious or fatal case to ``ALERTS`` when it first arrives, with its study's compound."""
     cases = records.where(is_serious() | is_fatal()).select("study_id", "subject_id", "pt", "start_date")
     compounds = studies.select("study_id", "compound")
-    return into_store(first_arrivals(cases), store, lambda batch: {ALERTS: lookup(checkpoint(batch), compounds, "study_id", "left")})
+
+    def update(batch: DataFrame) -> dict[Table, DataFrame]:
+        return {ALERTS: lookup(checkpoint(batch), compounds, "study_id", "left")}
+
+    return into_store(first_arrivals(cases), store, update)
 
 
 def watch_stopping_rule(records: DataFrame, store: Store, n_subjects: int = 2) -> DataStreamWriter:
@@ -68,7 +72,9 @@ def track_follow_ups(records: DataFrame, changes: DataFrame, store: Store, withi
         matched = lookup(known.select("row_id", "change_id", "changed_at"), entered, "row_id")
         in_time = F.expr(f"changed_at BETWEEN entered_at AND entered_at + INTERVAL {within_hours:d} HOURS")
         counted = matched.where(F.isnull("change_id") | in_time).groupBy("row_id", "study_id")
-        counted = counted.agg(F.count_distinct("change_id").alias("n_follow_ups"), F.min("change_id").alias("first_change_id"))
+        counted = counted.agg(
+            F.count_distinct("change_id").alias("n_follow_ups"), F.min("change_id").alias("first_change_id")
+        )
         return {ARRIVALS: arrived, FOLLOW_UPS: counted}
 
     return into_store(both, store, update)

@@ -37,14 +37,25 @@ def drain(writer: DataStreamWriter) -> None:
     writer.trigger(availableNow=True).start().awaitTermination()
 
 
+def first_sightings(stream: DataFrame, keys: Sequence[str], facts: Mapping[str, Column]) -> DataFrame:
+    """For each group that a batch touches, whether this is the first batch in which a row showed each fact.
+
+    In a stream ``current_timestamp`` is that of the batch, and stays so when a batch is repeated. A
+    fact is new if it has been seen under this timestamp and no other.
+    """
+    stamp = F.current_timestamp()
+    stamped = stream.select(*keys, *(F.when(shown, stamp).alias(name) for name, shown in facts.items()))
+    spans = [F.expr(f"IF(min({name}) = max({name}), min({name}), NULL) AS {name}") for name in facts]
+    return stamped.groupBy(*keys).agg(*spans).withColumns({name: stamp.eqNullSafe(F.col(name)) for name in facts})
+
+
 def first_arrivals(stream: DataFrame) -> DataFrame:
     """Each distinct row once, in the batch in which it first arrives.
 
-    ``dropDuplicates`` on a stream would shuffle every copy of a row to one task. An aggregation
-    combines the copies first; a row is new if it has been seen under only one batch timestamp.
+    ``dropDuplicates`` on a stream would shuffle every copy of a row to one task, whereas an
+    aggregation combines the copies first.
     """
-    seen = stream.withColumn("_batch", F.current_timestamp()).groupBy(*stream.columns)
-    return seen.agg(F.expr("min(_batch) = max(_batch) AS _is_new")).where("_is_new").drop("_is_new")
+    return first_sightings(stream, stream.columns, {"_is_new": F.lit(True)}).where("_is_new").drop("_is_new")
 
 
 def merged_with_stored(rows: DataFrame, store: Store, table: Table, combine: Sequence[Column]) -> DataFrame:

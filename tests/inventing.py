@@ -91,7 +91,7 @@ def csv_line(values: Iterable, quoting: int = csv.QUOTE_MINIMAL) -> str:
 # or that look like something else in a report or a CSV file.
 TERMS = [
     *("Head pain", "head pain", "Head pain ", "", "Number of subjects", "Number of adverse events", "All"),
-    *("Élan", "Élan", "～ wave", "\U0001f912 fever", 'Said "ow", twice', "Two\nlines", "a|b", "back\\"),
+    *("Élan", "E\u0301lan", "～ wave", "\U0001f912 fever", 'Said "ow", twice', "Two\nlines", "a|b", "back\\"),
     *(f"Term {number}" for number in range(25)),
 ]
 LABELS = {1: "1.5 mg", 2: "5 mg, fed", 10: "50 µg", 99: "Not dosed"}
@@ -160,7 +160,7 @@ class AwkwardTrials:
         if subject["group_number"] == 99 or self.random.random() < 0.05:
             return facts | dict.fromkeys(EVENT_FIELDS)
         return facts | {
-            "pt": self.mostly(self.pick("Head pain", self.pick(*TERMS), self.pick(*TERMS)), f"Rare {self.random.random()}"),
+            "pt": self.mostly(self.pick("Head pain", *self.random.sample(TERMS, 2)), f"Rare {self.random.random()}"),
             "start_date": self.some_day(-10, 70),
             "start_time": self.mostly("08:30:00", "24:00:00", "UNK", "08:30", "08:30:00\n"),
             "end_date": self.some_day(-10, 50),
@@ -180,7 +180,8 @@ class AwkwardTrials:
         delays = [timedelta(days=self.random.randint(-5, 90), microseconds=self.pick(0, -1, 10**9)) for _ in contents]
         wordings = [self.mostly(self.pick("sore head", " Sore HEAD", "term 3"), "", " ", "?") for _ in contents]
         return [
-            {"row_id": 3 * at - 10, **content, "reported_term": wording, "narrative": wording, "entered_at": MIDNIGHT + delay}
+            {"row_id": 3 * at - 10, "reported_term": wording, "narrative": wording, "entered_at": MIDNIGHT + delay}
+            | content
             for at, (content, wording, delay) in enumerate(zip(contents, wordings, delays))
         ]
 
@@ -196,7 +197,8 @@ class AwkwardTrials:
             received = MIDNIGHT + timedelta(days=self.random.randint(0, 99))
             row_id = record["row_id"] + self.pick(0, 0, 0, 0, 1)
             changes.append(
-                {"change_id": change_id, "change_kind": kind, "changed_at": made, "received_at": received, "row_id": row_id}
+                {"change_id": change_id, "change_kind": kind, "row_id": row_id}
+                | {"changed_at": made, "received_at": received}
                 | content
             )
         changes += self.random.sample(changes, 15) + changes[:1] * 30
@@ -205,7 +207,8 @@ class AwkwardTrials:
     def _studies(self) -> list[dict]:
         compounds = {1: "A", 2: "A", 3: "A", 4: "B", 7: "C"}
         return [
-            {"study_id": study, "study_code": "code", "compound": compound, "cutoff_date": day(30) if study != 3 else None}
+            {"study_id": study, "study_code": "code", "compound": compound}
+            | ({} if study == 3 else {"cutoff_date": day(30)})
             for study, compound in compounds.items()
         ]
 
@@ -219,7 +222,8 @@ class AwkwardTrials:
         ]
 
     def _baskets(self) -> list[dict]:
-        parents = {1: None, 2: 1, 3: 2, 4: 3, 5: 4, 6: 5, 7: 2, 8: 10, 9: 8, 10: 9, 11: 9, 12: 12, 13: 404, 14: 404, 15: 1}
+        tree, loops = {1: None, 2: 1, 3: 2, 4: 3, 5: 4, 6: 5, 7: 2, 15: 1}, {8: 10, 9: 8, 10: 9, 11: 9, 12: 12}
+        parents = tree | loops | {13: 404, 14: 404}
         listed = {basket: [self.mostly(self.pick(*TERMS), "gone") for _ in range(4)] for basket in parents}
         listed |= {1: None, 13: [], 15: None, 6: ["Head pain", "Head pain"]}
         return [
@@ -230,9 +234,10 @@ class AwkwardTrials:
     def _transfers(self) -> dict[str, list[dict]]:
         """Files with one quirk each, most of them successive transfers of the same trial."""
         quirks = [
-            *({}, {}, {"randomisation_id": "007"}, {"randomisation_id": "9223372036854775808"}, {"start_date": "2020-03"}),
+            *({}, {}, {"randomisation_id": "007"}, {"randomisation_id": 2**63}, {"start_date": "2020-03"}),
             *({"end_date": "2021-02-30"}, {"group_number": "B", "group_label": "b"}, {"group_label": "All"}),
-            *({"group_number": None}, {"group_number": 0, "group_label": "none"}, {"group_number": 3, "group_label": "1.5 MG"}),
+            *({"group_number": None}, {"group_number": 0, "group_label": "none"}),
+            {"group_number": 3, "group_label": "1.5 MG"},
             *({}, {}, {}, {}),
         ]
         pool = [self._content() | {"group_number": self.pick(1, 2, 10)} for _ in range(40)]
@@ -251,7 +256,8 @@ class AwkwardTrials:
             trial = {11: "emptied", 13: "emptied", 14: "alone"}.get(file_id, "busy")
             received = MIDNIGHT + timedelta(days=9 if file_id == 11 else self.random.randint(0, 4))
             files.append(
-                {"file_id": file_id, "trial_code": trial, "received_at": received, "header_text": self.pick("", "﻿") + header}
+                {"file_id": file_id, "trial_code": trial, "received_at": received}
+                | {"header_text": self.pick("", "\N{BYTE ORDER MARK}") + header}
             )
             texts = [self._line([row[name] for name in names]) for row in rows]
             # Deliberately damaged lines: empty, blank, short, long, and with a quote that never closes.
@@ -261,5 +267,6 @@ class AwkwardTrials:
         return {"csv_files": files, "csv_lines": [{"line_id": at, **line} for at, line in enumerate(lines)]}
 
     def _line(self, values: list) -> str:
-        written = [self.pick("", "NA", " NA") if value is None else f"{value}{self.mostly('', ' ', chr(9)) or ''}" for value in values]
+        padding = self.pick("", "", "", " ", "\t")
+        written = [self.pick("", "NA", " NA") if value is None else f"{value}{padding}" for value in values]
         return csv_line([*written, 'a "b", c', "", "", "z"], self.pick(csv.QUOTE_MINIMAL, csv.QUOTE_ALL))

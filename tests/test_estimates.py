@@ -95,7 +95,8 @@ def test_the_bootstrap_depends_on_the_seed_and_not_on_storage(spark, sample_dir)
     assert first != rows_of(bootstrap.event_burden(records, seed=2))
 
 
-def test_the_audit_sample_has_all_serious_subjects_and_a_tenth_of_the_rest(spark, awkward_dir, awkward_tables, either_route):
+@pytest.mark.usefixtures("either_route")
+def test_the_audit_sample_has_all_serious_subjects_and_a_tenth_of_the_rest(spark, awkward_dir, awkward_tables):
     serious = {record["subject_id"] for record in awkward_tables["ae_records"] if record["sae"] == "Yes"}
     enrolled, chosen = defaultdict(set), defaultdict(list)
     for subject in awkward_tables["subjects"]:
@@ -120,5 +121,6 @@ def test_the_audit_sample_depends_on_the_seed_and_not_on_storage(spark, sample_d
 
 def test_the_audit_sample_favours_no_place_in_the_roster(spark):
     subjects = spark.range(40_000).selectExpr("string(id) AS subject_id", "1L AS study_id", "id DIV 20 AS site_id")
-    places = Counter(int(row.subject_id) % 20 for row in source_check_sample(subjects, records_frame(spark, [])).collect())
+    chosen = source_check_sample(subjects, records_frame(spark, [])).collect()
+    places = Counter(int(row.subject_id) % 20 for row in chosen)
     assert len(places) == 20 and all(150 < count < 250 for count in places.values())

@@ -86,12 +86,14 @@ def test_clean_names_are_unique_and_stay_as_they_are(spark, headers):
 
 
 def values_of(spark, lines) -> list[list[str | None]]:
-    return evaluate(spark, csv_text.field_values(csv_text.split_fields(F.col("line"))), "line string", zip(lines))
+    texts = F.transform(csv_text.split_fields(F.col("line")), csv_text.unescaped)
+    values = F.transform(texts, csv_text.null_if_missing)
+    return [fields[:-1] for fields in evaluate(spark, values, "line string", zip(lines))]
 
 
 @few_examples
 @given(
-    st.lists(st.lists(st.text('aé\U0001f912 \t,"\\\n\rNA', max_size=5), min_size=1, max_size=5), min_size=30, max_size=60),
+    st.lists(st.lists(st.text('aé\U0001f912 \t,"\\\n\rNA', max_size=5), min_size=1, max_size=5), min_size=30),
     st.sampled_from([csv.QUOTE_MINIMAL, csv.QUOTE_ALL]),
 )
 def test_fields_survive_being_written_and_read(spark, records, quoting):
@@ -101,9 +103,12 @@ def test_fields_survive_being_written_and_read(spark, records, quoting):
 
 
 def test_quotes_matter_only_at_the_start_of_a_field(spark):
-    assert values_of(spark, ['5" needle,b', ' "a,b" ,c']) == [['5" needle', "b"], ["a,b", "c"]]
+    strays = {'5" needle,b': ['5" needle', "b"], ' "a,b" ,c': ["a,b", "c"], '"a"b ,c': ['a"b', "c"]}
+    assert values_of(spark, strays) == list(strays.values())
     lines = {'a,"b': True, 'a,"b""': True, '"': True, '"a","b"': False, 'a,5" needle': False, '""': False}
-    assert evaluate(spark, csv_text.ends_inside_quotes(F.col("line")), "line string", zip(lines)) == list(lines.values())
+    line = F.col("line")
+    for unclosed in (csv_text.ends_inside_quotes(line), csv_text.is_unclosed(csv_text.split_fields(line))):
+        assert evaluate(spark, unclosed, "line string", zip(lines)) == list(lines.values())
 
 
 def test_a_very_long_field_is_read_whole(spark):

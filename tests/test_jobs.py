@@ -1,31 +1,65 @@
-"""Every job against the SQL that defines it."""
+"""Every job against the SQL that defines it, and against the plan shapes that do not scale."""
 
+import contextlib
 import inspect
+import io
+import re
 
 import pytest
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from cohortwatch.catalog import JOBS, defining_sql, has_sql
+from cohortwatch.plans.transfers import parsing
+from cohortwatch.sources.tables import read_tables
 from tests.comparing import assert_matches_sql
 
 DEFINED = [name for name in JOBS if has_sql(name)]
 
+UNSCALABLE = {
+    "cross join": r"CartesianProduct|BroadcastNestedLoopJoin",
+    "row-at-a-time Python": r"BatchEvalPython",
+    "window over a whole table": r"Window \[.*\n(.*Sort \[.*\n)?.*Exchange SinglePartition",
+}
 
-@pytest.mark.parametrize("name", DEFINED)
-def test_on_awkward_rows(spark, awkward_dir, name):
+
+def plan_of(frame: DataFrame, mode: str = "simple") -> str:
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        frame.explain(mode)
+    return printed.getvalue()
+
+
+@pytest.fixture
+def computed(spark, monkeypatch) -> list[DataFrame]:
+    """Every DataFrame that is checkpointed or written during the test."""
+    frames, kind = [], type(spark.range(0))
+    checkpoint = kind.checkpoint
+    monkeypatch.setattr(kind, "checkpoint", lambda frame: frames.append(frame) or checkpoint(frame))
+    monkeypatch.setattr(kind, "write", property(lambda frame: frames.append(frame) or DataFrameWriter(frame)))
+    return frames
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_on_awkward_rows(spark, awkward_dir, computed, name):
     result = JOBS[name](spark, awkward_dir)
-    assert_matches_sql(result, defining_sql(name), awkward_dir, at_least=1)
+    plans = "\n".join(map(plan_of, [*computed, result]))
+    assert [shape for shape, pattern in UNSCALABLE.items() if re.search(pattern, plans)] == []
+    if has_sql(name):
+        assert_matches_sql(result, defining_sql(name), awkward_dir, at_least=1)
 
 
 @pytest.mark.thorough
 @pytest.mark.parametrize("name", DEFINED)
-def test_on_sample_data(spark, sample_dir, name):
+def test_on_sample_data_in_another_time_zone_without_ansi_mode(spark, sample_dir, configure, name):
+    configure({"spark.sql.session.timeZone": "America/St_Johns", "spark.sql.ansi.enabled": "false"})
     assert_matches_sql(JOBS[name](spark, sample_dir), defining_sql(name), sample_dir, at_least=1)
 
 
 @pytest.mark.thorough
 @pytest.mark.parametrize("name", DEFINED)
-def test_on_the_routes_for_large_data(spark, awkward_dir, tight_limits, name):
-    assert_matches_sql(JOBS[name](spark, awkward_dir), defining_sql(name), awkward_dir)
+def test_on_the_routes_for_large_data(spark, awkward_dir, tight_limits, computed, name):
+    result = JOBS[name](spark, awkward_dir)
+    assert not any("Broadcast" in plan_of(frame) for frame in [*computed, result])
+    assert_matches_sql(result, defining_sql(name), awkward_dir)
 
 
 @pytest.mark.thorough
@@ -34,5 +68,27 @@ def test_empty_tables_give_no_rows(spark, empty_dir, name):
     assert JOBS[name](spark, empty_dir).collect() == []
 
 
+def test_the_unscalable_shapes_would_be_noticed(spark):
+    plan = plan_of(spark.sql("SELECT row_number() OVER (ORDER BY a.id + b.id) FROM range(9) AS a, range(9) AS b"))
+    assert re.search(UNSCALABLE["cross join"], plan) and re.search(UNSCALABLE["window over a whole table"], plan)
+
+
+def test_scans_read_only_what_they_need(spark, sample_dir):
+    plan = plan_of(JOBS["term_subject_counts"](spark, sample_dir), "formatted")
+    assert "PushedFilters: [IsNotNull(pt)]" in plan
+    assert "ReadSchema: struct<subject_id:string,group_number:bigint,treatment_assignment:string,pt:string>" in plan
+
+
+def test_top_terms_are_cut_before_the_shuffle(spark, sample_dir):
+    assert re.search(r"WindowGroupLimit .*Partial", plan_of(JOBS["top_terms_by_compound"](spark, sample_dir)))
+
+
+def test_the_code_generated_for_csv_lines_is_small_enough_for_the_jit_compiler(spark, sample_dir, configure):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    files, lines = read_tables(spark, sample_dir, "csv_files", "csv_lines")
+    code = plan_of(parsing.parse_lines(lines, parsing.file_layouts(files)), "codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < 8000
+
+
 def test_every_job_says_what_it_is_for():
     assert [name for name, job in JOBS.items() if not inspect.getdoc(job)] == []

@@ -66,7 +66,8 @@ def test_autocoding_accuracy_on_held_out_events(spark, data_root, size, accuracy
 
 
 def test_every_wording_gets_one_dictionary_term(spark, awkward_dir, awkward_tables):
-    wordings = {row["row_id"]: row["reported_term"] for row in awkward_tables["ae_records"] if row["reported_term"] is not None}
+    worded = [record for record in awkward_tables["ae_records"] if record["reported_term"] is not None]
+    wordings = {record["row_id"]: record["reported_term"] for record in worded}
     coded = jobs.term_autocoding(spark, awkward_dir).collect()
     assert sorted(row.row_id for row in coded) == sorted(wordings)
     proposals = {(wordings[row.row_id].strip(" ").lower(), row.predicted_pt) for row in coded}
@@ -79,7 +80,7 @@ def test_a_saved_coder_handles_synonyms_slips_and_terms_never_reported(spark, st
     dictionary = [{"pt": f"{part} {complaint}"} for part in parts for complaint in ("pain", "swelling", "rash")]
     # Made-up wordings, and below them deliberately misspelt ones. The shoulder is never reported.
     synonyms = {"pain": "sore", "swelling": "puffy", "rash": "spots"}
-    coded = [(f"left {part} {word}", f"{part} {complaint}") for part in parts[:5] for complaint, word in synonyms.items()]
+    coded = [(f"left {part} {word}", f"{part} {meant}") for part in parts[:5] for meant, word in synonyms.items()]
     coded += [("head sore", "Head pain")] * 9
     expected = {
         " PUFFY shoulder ": "Shoulder swelling",
@@ -115,7 +116,7 @@ def test_clusters_are_tight_and_stable(spark, data_root, size):
 
 def test_equal_profiles_share_a_cluster_even_with_fewer_profiles_than_clusters(spark):
     terms = {"a": ["x", "y"], "b": ["y", "x", "x"], "c": [""], "d": [None], None: ["x"]}
-    records = records_frame(spark, ({"subject_id": subject, "pt": term} for subject in terms for term in terms[subject]))
+    records = records_frame(spark, ({"subject_id": who, "pt": term} for who in terms for term in terms[who]))
     found = {row.subject_id: row for row in clustering.safety_clusters(records).collect()}
     assert {subject: row.n_terms for subject, row in found.items()} == {"a": 2, "b": 2, "c": 1}
     assert found["a"].cluster_no == found["b"].cluster_no != found["c"].cluster_no

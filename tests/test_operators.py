@@ -133,8 +133,9 @@ def test_components_equal_brute_force(spark):
 
 def test_ancestors_reach_any_depth_and_go_round_loops(spark):
     links = [*((node, node - 1 if node else None) for node in range(20)), (30, 31), (31, 30)]
-    expected = {(node, above) for node in range(20) for above in range(node + 1)} | set(itertools.product([30, 31], repeat=2))
-    assert rows_of(graphs.ancestors(spark.createDataFrame(links, "node long, parent long"))) == sorted(expected, key=repr)
+    chain = [(node, above) for node in range(20) for above in range(node + 1)]
+    found = graphs.ancestors(spark.createDataFrame(links, "node long, parent long"))
+    assert rows_of(found) == sorted([*chain, *itertools.product([30, 31], repeat=2)], key=repr)
 
 
 @pytest.mark.parametrize("min_shared", [1, 2, 3])

@@ -20,7 +20,8 @@ def test_recoding_keeps_every_record_and_needs_doing_only_once(spark, awkward_di
     current = {row.pt: row.current_pt for row in JOBS["term_recode"](spark, awkward_dir, store.path).collect()}
     recoded = store.read(recoding.RECODED)
     assert rows_of(recoded.drop("pt")) == rows_of(records.drop("pt"))
-    assert dict(recoded.select("row_id", "pt").collect()) == {row.row_id: current.get(row.pt) for row in records.collect()}
+    expected = {row.row_id: current.get(row.pt) for row in records.collect()}
+    assert dict(recoded.select("row_id", "pt").collect()) == expected
     assert rows_of(recoding.recode(recoded, recoding.resolve_dictionary(dictionary))) == rows_of(recoded)
 
 
@@ -34,8 +35,10 @@ def test_every_event_is_assembled_or_quarantined(spark, awkward_dir, awkward_tab
 
 def test_profiles_are_one_json_record_for_each_subject(spark, awkward_dir, awkward_tables, store):
     JOBS["subject_profiles"](spark, awkward_dir, store.path)
-    written = [json.loads(line) for file in Path(store.path).rglob("part-*.json") for line in file.read_bytes().splitlines()]
-    assert sorted(profile["subject_id"] for profile in written) == [row["subject_id"] for row in awkward_tables["subjects"]]
+    files = Path(store.path).rglob("part-*.json")
+    written = [json.loads(line) for file in files for line in file.read_bytes().splitlines()]
+    enrolled = [subject["subject_id"] for subject in awkward_tables["subjects"]]
+    assert sorted(profile["subject_id"] for profile in written) == enrolled
     assert all(len(profile["timeline"]) == profile["n_events"] and "age" in profile for profile in written)
 
 

@@ -161,7 +161,8 @@ def test_a_term_may_be_named_like_the_total_row(spark, rows):
 
 def test_without_common_terms_only_the_total_rows_remain(spark, rows):
     report = create_report(typed(spark, [rows[4], rows[5], rows[6]]))
-    assert totals(report["table_2"]) + totals(report["table_3"]) == [("Number of subjects", 2), ("Number of adverse events", 2)]
+    assert totals(report["table_2"]) == [("Number of subjects", 2)]
+    assert totals(report["table_3"]) == [("Number of adverse events", 2)]
 
 
 def test_no_rows_give_four_empty_tables(spark):

@@ -81,7 +81,8 @@ def test_dose_response_equals_bisection(spark, configure, levels_per_task):
         "too few": place % 41 == 0,
     }
     roster = [{"subject_id": str(at), "dose_mg": dose, "first_dose_date": day(0)} for at, dose in enumerate(doses)]
-    odd = [{"dose_mg": dose, "first_dose_date": day(0)} for dose in (None, -1.0, math.nan, math.inf)] + [{"dose_mg": 1.0}]
+    odd = [{"dose_mg": dose, "first_dose_date": day(0)} for dose in (None, -1.0, math.nan, math.inf)]
+    odd.append({"dose_mg": 1.0, "first_dose_date": None})
     roster += [{"subject_id": f"odd {at}", **facts} for at, facts in enumerate(odd)]
     events = [{"subject_id": str(at), "pt": term} for term, has in terms.items() for at in np.flatnonzero(has)]
     events += [{"subject_id": f"odd {at}", "pt": term} for term in terms for at in range(len(odd))] + events[:50]
@@ -122,13 +123,14 @@ def test_the_hierarchical_model_finds_planted_effects_and_no_others(spark):
         frail = study < 5
         active = chance.random() < (0.8 if frail else 0.3)
         treatment = "Active" if active else "Placebo"
-        roster.append({"subject_id": str(number), "study_id": study, "treatment_assignment": treatment, "first_dose_date": day(0)})
+        dosing = {"treatment_assignment": treatment, "first_dose_date": day(0)}
+        roster.append({"subject_id": str(number), "study_id": study, **dosing})
         for term in classes:
             if chance.random() < (0.06 if frail else 0.02) * (3 if active and term in raised else 1):
                 events.append({"subject_id": str(number), "pt": term})
     classes |= {"liver unseen": "liver", "heart unseen": "heart"}
-    events += [{"subject_id": None, "pt": term} for term in ("liver unseen", "heart unseen", "not in the dictionary", None)]
-    dictionary = frame(spark, "term_dictionary", ({"pt": term, "organ_class": organ} for term, organ in classes.items()))
+    events += [{"pt": term} for term in ("liver unseen", "heart unseen", "not in the dictionary", None)]
+    dictionary = frame(spark, "term_dictionary", ({"pt": pt, "organ_class": organ} for pt, organ in classes.items()))
 
     signals = treatment_signals(frame(spark, "subjects", roster), records_frame(spark, events), dictionary)
     found = {row.pt: row for row in signals.collect()}

@@ -95,6 +95,7 @@ def test_a_late_record_moves_the_trigger_earlier(inbox, store):
     records, deliver = inbox
     for row_id, subject, hour, signals in [(1, "a", 5, []), (2, "b", 9, [(2, 2)]), (3, "b", 1, [(2, 1)])]:
         entered = MIDNIGHT + timedelta(hours=hour)
-        deliver({"row_id": row_id, "subject_id": subject, "entered_at": entered, "sae": "Yes", "causality_coded": "Related"})
+        answers = {"sae": "Yes", "causality_coded": "Related"}
+        deliver({"row_id": row_id, "subject_id": subject, "entered_at": entered, **answers})
         drain(monitoring.watch_stopping_rule(records, store))
         assert rows_of(store.read(monitoring.SIGNALS).select("n_subjects", "trigger_row_id")) == signals

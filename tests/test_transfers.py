@@ -26,7 +26,7 @@ def test_records_are_whole_wherever_a_file_is_split(spark, tmp_path, configure,
     quotings = [csv.QUOTE_MINIMAL, csv.QUOTE_ALL]
     records = [csv_line(chance.choices(values, [9] * 8 + [1], k=3), chance.choice(quotings)) for _ in range(150)]
     records[10:10] = ['5" needle,b,c', "", 'a,5" needle,"x\ny"']
-    (tmp_path / "big.csv").write_bytes(ending.join(['﻿"a\nA",b,c', *records]).encode())
+    (tmp_path / "big.csv").write_bytes(ending.join(['\N{BYTE ORDER MARK}"a\nA",b,c', *records]).encode())
     configure({"spark.sql.files.maxPartitionBytes": "500", "spark.sql.files.openCostInBytes": "0"})
 
     files, lines = read_csv_files(spark, tmp_path / "big.csv")
@@ -68,7 +68,8 @@ def test_each_file_is_reported_or_refused_on_its_own(spark, tmp_path, store):
 def test_every_line_is_stored_quarantined_or_empty(spark, awkward_dir, awkward_tables, store):
     stored = {row.line_id for row in jobs.csv_scan(spark, awkward_dir, store.path).collect()}
     quarantine = store.read(parsing.QUARANTINE)
-    others = {line["line_id"]: line["line_text"] for line in awkward_tables["csv_lines"] if line["line_id"] not in stored}
+    lines = awkward_tables["csv_lines"]
+    others = {line["line_id"]: line["line_text"] for line in lines if line["line_id"] not in stored}
     assert texts_by_line(quarantine) == {line_id: text for line_id, text in others.items() if text}
     assert {row.reason for row in quarantine.collect()} == {parsing.UNKNOWN_FILE, *parsing.MALFORMED}
 
