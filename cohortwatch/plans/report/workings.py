@@ -40,7 +40,7 @@ def unpivot_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def transpose_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn the flag counts round, to one row for each flag and one column for each cohort key."""
+    """Transpose the flag counts, to one row for each flag and one column for each cohort key."""
     return reshape.transpose(checkpoint(flag_counts(spark, data_dir)), "cohort", "flag")
 
 

@@ -1,6 +1,6 @@
 """Results kept current while records, corrections and CSV lines arrive.
 
 Safety data can be months late and still counts, so there are no watermarks: no row is ever too late.
-Each function takes streaming DataFrames and a store, and returns a ``DataStreamWriter`` for the caller
-to give a trigger and start. Starting it again on the same store resumes where it stopped.
+Each function takes streaming DataFrames and a store, and returns a ``StoredStream`` for the caller to
+start. Starting it again on the same store resumes where it stopped.
 """

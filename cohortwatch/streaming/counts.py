@@ -4,7 +4,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from cohortwatch.functions.expressions import named, sums
 from cohortwatch.functions.flags import DEFAULT_FLAGS, Flag, is_serious
@@ -12,14 +11,14 @@ from cohortwatch.operators.crosstab import with_all_margin
 from cohortwatch.plans.populations import events, in_cohorts
 from cohortwatch.plans.report.counts import with_second_subject
 from cohortwatch.sources.store import Store, Table
-from cohortwatch.streaming.sinks import first_arrivals, first_sightings, into_store, merged_with_stored
+from cohortwatch.streaming.sinks import StoredStream, first_arrivals, first_sightings, merged_with_stored
 
 OVERVIEW = Table("overview", key=("cohort",))
 TERM_COUNTS = Table("term_counts", key=("pt", "cohort"))
 WEEKS = Table("weeks", key=("study_id", "week_start"))
 
 
-def keep_overview(records: DataFrame, store: Store, flags: Sequence[Flag] = DEFAULT_FLAGS) -> DataStreamWriter:
+def keep_overview(records: DataFrame, store: Store, flags: Sequence[Flag] = DEFAULT_FLAGS) -> StoredStream:
     """Keep ``OVERVIEW``: each cohort's subjects, and those with each flag.
 
     What is known about a subject only grows: that they exist, that some record sets a flag, or that
@@ -31,18 +30,24 @@ def keep_overview(records: DataFrame, store: Store, flags: Sequence[Flag] = DEFA
     steps = new | {flag.name: new["n_subjects"] - new[flag.name] for flag in flags if flag.every_row}
     sightings = first_sightings(in_cohorts(records), ["cohort", "subject_id"], {"n_subjects": F.lit(True), **known})
     moves = sightings.select("cohort", *named(steps))
-    return into_store(
-        moves, store, lambda batch: {OVERVIEW: merged_with_stored(with_all_margin(batch), store, OVERVIEW, sums(steps))}
-    )
+
+    def update(batch: DataFrame) -> dict[Table, DataFrame]:
+        return {OVERVIEW: merged_with_stored(with_all_margin(batch), store, OVERVIEW, sums(steps))}
+
+    return StoredStream(moves, store, update)
 
 
-def keep_term_counts(records: DataFrame, store: Store) -> DataStreamWriter:
+def keep_term_counts(records: DataFrame, store: Store) -> StoredStream:
     """Keep ``TERM_COUNTS`` for all terms, so that a term's earlier events count once it becomes common."""
     found = events(in_cohorts(records)).selectExpr("pt", "cohort", "subject_id AS least_subject")
     new_subjects = first_arrivals(found).selectExpr("*", "1L AS n_subjects", "0L AS n_events")
     moves = new_subjects.union(found.selectExpr("*", "0L AS n_subjects", "1L AS n_events"))
     combine = [*sums(["n_subjects", "n_events"]), F.min("least_subject").alias("least_subject")]
-    return into_store(moves, store, lambda batch: {TERM_COUNTS: merged_with_stored(batch, store, TERM_COUNTS, combine)})
+
+    def update(batch: DataFrame) -> dict[Table, DataFrame]:
+        return {TERM_COUNTS: merged_with_stored(batch, store, TERM_COUNTS, combine)}
+
+    return StoredStream(moves, store, update)
 
 
 def shown_term_counts(store: Store) -> DataFrame:
@@ -50,7 +55,7 @@ def shown_term_counts(store: Store) -> DataFrame:
     return with_second_subject(store.read(TERM_COUNTS))
 
 
-def keep_weekly_events(records: DataFrame, store: Store, late_after_days: int = 30) -> DataStreamWriter:
+def keep_weekly_events(records: DataFrame, store: Store, late_after_days: int = 30) -> StoredStream:
     """Keep ``WEEKS``: each study's events by the Monday of their week of onset, however late they come."""
     monday = F.date_sub("start_date", F.weekday("start_date")).alias("week_start")
     is_late = F.datediff(F.to_date("entered_at"), "start_date") > late_after_days
@@ -58,4 +63,4 @@ def keep_weekly_events(records: DataFrame, store: Store, late_after_days: int =
     weeks = weeks.agg(
         F.count("*").alias("n_events"), F.count_if(is_serious()).alias("n_serious"), F.count_if(is_late).alias("n_late")
     )
-    return into_store(weeks, store, lambda batch: {WEEKS: batch})
+    return StoredStream(weeks, store, lambda batch: {WEEKS: batch})

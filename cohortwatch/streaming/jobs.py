@@ -7,7 +7,6 @@ from cohortwatch.sources.store import output_store
 from cohortwatch.sources.tables import read_table
 from cohortwatch.streaming import counts, loading, monitoring
 from cohortwatch.streaming.feeds import replay
-from cohortwatch.streaming.sinks import drain
 
 _SUBJECT_IN_COHORT = ("subject_id", "group_number", "group_label", "treatment_assignment")
 _ENTRY = ("row_id", "study_id", "entered_at")
@@ -17,14 +16,14 @@ def stream_overview(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Keep the safety overview current while records arrive."""
     store = output_store(spark, output_dir, "live-overview")
     columns = [*_SUBJECT_IN_COHORT, "pt", "causality_coded", "aesi", "sae", "outcome", "discontinuation"]
-    drain(counts.keep_overview(replay(data_dir, "ae_records", store, columns), store))
+    counts.keep_overview(replay(data_dir, "ae_records", store, columns), store).catch_up()
     return store.read(counts.OVERVIEW)
 
 
 def stream_common_terms(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep the counts of tables 2 and 3 current, showing a term once a second subject reports it."""
     store = output_store(spark, output_dir, "live-terms")
-    drain(counts.keep_term_counts(replay(data_dir, "ae_records", store, [*_SUBJECT_IN_COHORT, "pt"]), store))
+    counts.keep_term_counts(replay(data_dir, "ae_records", store, [*_SUBJECT_IN_COHORT, "pt"]), store).catch_up()
     return counts.shown_term_counts(store)
 
 
@@ -32,7 +31,7 @@ def stream_weekly_events(spark: SparkSession, data_dir: str, output_dir: str | N
     """Count each study's events by week of onset, revising a week whenever a late record arrives."""
     store = output_store(spark, output_dir, "live-weeks")
     records = replay(data_dir, "ae_records", store, ["study_id", "pt", "start_date", "sae", "entered_at"])
-    drain(counts.keep_weekly_events(records, store))
+    counts.keep_weekly_events(records, store).catch_up()
     return store.read(counts.WEEKS)
 
 
@@ -40,7 +39,7 @@ def stream_serious_alerts(spark: SparkSession, data_dir: str, output_dir: str |
     """Raise one alert for each serious or fatal event as it arrives, however often it is entered."""
     store = output_store(spark, output_dir, "alerts")
     records = replay(data_dir, "ae_records", store, ["study_id", "subject_id", "pt", "start_date", "sae", "outcome"])
-    drain(monitoring.raise_alerts(records, read_table(spark, data_dir, "studies"), store))
+    monitoring.raise_alerts(records, read_table(spark, data_dir, "studies"), store).catch_up()
     return store.read(monitoring.ALERTS)
 
 
@@ -48,7 +47,7 @@ def stream_stopping_rule(spark: SparkSession, data_dir: str, output_dir: str | N
     """Signal when a dose cohort has a second subject with a related severe or serious event."""
     store = output_store(spark, output_dir, "stopping-rule")
     columns = [*_ENTRY, *_SUBJECT_IN_COHORT, "causality_coded", "sae", "severity_label"]
-    drain(monitoring.watch_stopping_rule(replay(data_dir, "ae_records", store, columns), store))
+    monitoring.watch_stopping_rule(replay(data_dir, "ae_records", store, columns), store).catch_up()
     return store.read(monitoring.SIGNALS)
 
 
@@ -57,7 +56,7 @@ def stream_serious_follow_up(spark: SparkSession, data_dir: str, output_dir: str
     store = output_store(spark, output_dir, "follow-ups")
     records = replay(data_dir, "ae_records", store, [*_ENTRY, "sae"])
     changes = replay(data_dir, "ae_changes", store, ["row_id", "change_id", "changed_at"])
-    drain(monitoring.track_follow_ups(records, changes, store))
+    monitoring.track_follow_ups(records, changes, store).catch_up()
     return store.read(monitoring.FOLLOW_UPS)
 
 
@@ -65,12 +64,12 @@ def stream_csv_arrivals(spark: SparkSession, data_dir: str, output_dir: str | No
     """Load raw CSV records as they arrive, with a quarantine and a load log for each file."""
     store = output_store(spark, output_dir, "live-transfers")
     files = read_table(spark, data_dir, "csv_files")
-    drain(loading.load_lines(replay(data_dir, "csv_lines", store), files, store))
+    loading.load_lines(replay(data_dir, "csv_lines", store), files, store).catch_up()
     return loading.load_totals(files, store)
 
 
 def stream_change_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep the latest state of every corrected record, from a feed that is late, out of order and repeated."""
     store = output_store(spark, output_dir, "live-versions")
-    drain(loading.keep_latest_versions(replay(data_dir, "ae_changes", store), store))
+    loading.keep_latest_versions(replay(data_dir, "ae_changes", store), store).catch_up()
     return store.read(VERSIONS)

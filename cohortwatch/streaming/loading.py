@@ -2,18 +2,17 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from cohortwatch.functions.expressions import named, sums
 from cohortwatch.plans.corrections.merging import VERSIONS, latest_changes
 from cohortwatch.plans.transfers import parsing
 from cohortwatch.sources.store import Store, Table
-from cohortwatch.streaming.sinks import into_store
+from cohortwatch.streaming.sinks import StoredStream
 
 LOAD_LOG = Table("load_log")
 
 
-def load_lines(lines: DataFrame, files: DataFrame, store: Store) -> DataStreamWriter:
+def load_lines(lines: DataFrame, files: DataFrame, store: Store) -> StoredStream:
     """Append each batch's records, its quarantined lines and its counts by file, all in one commit.
 
     Headers are taken from ``files`` when the stream is set up. Lines of other files are quarantined.
@@ -35,7 +34,7 @@ def load_lines(lines: DataFrame, files: DataFrame, store: Store) -> DataStreamWr
             LOAD_LOG: parsed.groupBy("file_id").agg(*named(counts)),
         }
 
-    return into_store(lines, store, update)
+    return StoredStream(lines, store, update)
 
 
 def load_totals(files: DataFrame, store: Store) -> DataFrame:
@@ -45,6 +44,6 @@ def load_totals(files: DataFrame, store: Store) -> DataFrame:
     return files.select("file_id", "trial_code").join(totals, "file_id")
 
 
-def keep_latest_versions(changes: DataFrame, store: Store) -> DataStreamWriter:
+def keep_latest_versions(changes: DataFrame, store: Store) -> StoredStream:
     """Keep ``VERSIONS``: each record's change with the highest ``change_id``, deletions included."""
-    return into_store(latest_changes(changes), store, lambda batch: {VERSIONS: batch})
+    return StoredStream(latest_changes(changes), store, lambda batch: {VERSIONS: batch})

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from cohortwatch.functions.cohorts import PLACEBO_KEY
 from cohortwatch.functions.flags import is_fatal, is_related, is_serious
@@ -10,7 +9,7 @@ from cohortwatch.operators.skew import lookup
 from cohortwatch.plans.populations import in_cohorts
 from cohortwatch.sources.store import Store, Table
 from cohortwatch.sources.workspace import checkpoint
-from cohortwatch.streaming.sinks import first_arrivals, into_store
+from cohortwatch.streaming.sinks import StoredStream, first_arrivals
 
 ALERTS = Table("alerts")
 
@@ -21,7 +20,7 @@ FOLLOW_UPS = Table("follow_ups", key=("row_id",))
 ARRIVALS = Table("arrivals")
 
 
-def raise_alerts(records: DataFrame, studies: DataFrame, store: Store) -> DataStreamWriter:
+def raise_alerts(records: DataFrame, studies: DataFrame, store: Store) -> StoredStream:
     """Append each serious or fatal case to ``ALERTS`` when it first arrives, with its study's compound."""
     cases = records.where(is_serious() | is_fatal()).select("study_id", "subject_id", "pt", "start_date")
     compounds = studies.select("study_id", "compound")
@@ -29,10 +28,10 @@ def raise_alerts(records: DataFrame, studies: DataFrame, store: Store) -> DataSt
     def update(batch: DataFrame) -> dict[Table, DataFrame]:
         return {ALERTS: lookup(checkpoint(batch), compounds, "study_id", "left")}
 
-    return into_store(first_arrivals(cases), store, update)
+    return StoredStream(first_arrivals(cases), store, update)
 
 
-def watch_stopping_rule(records: DataFrame, store: Store, n_subjects: int = 2) -> DataStreamWriter:
+def watch_stopping_rule(records: DataFrame, store: Store, n_subjects: int = 2) -> StoredStream:
     """Keep ``SIGNALS``: the dose cohorts in which ``n_subjects`` had a related event that is severe or serious.
 
     The trigger is the record, in order of entry, that brought the cohort to that number. A late
@@ -52,10 +51,10 @@ def watch_stopping_rule(records: DataFrame, store: Store, n_subjects: int = 2) -
         columns = ["count AS n_subjects", "first.row_id AS trigger_row_id", "first.entered_at AS triggered_at"]
         return {AFFECTED: changed, SIGNALS: signals.selectExpr(*cohort, *columns)}
 
-    return into_store(subjects, store, update)
+    return StoredStream(subjects, store, update)
 
 
-def track_follow_ups(records: DataFrame, changes: DataFrame, store: Store, within_hours: int = 360) -> DataStreamWriter:
+def track_follow_ups(records: DataFrame, changes: DataFrame, store: Store, within_hours: int = 360) -> StoredStream:
     """Keep ``FOLLOW_UPS``: for each serious record, the changes made within ``within_hours`` of its entry.
 
     Either side may arrive first, by any margin. A stream-stream outer join cannot do without a
@@ -77,7 +76,7 @@ def track_follow_ups(records: DataFrame, changes: DataFrame, store: Store, withi
         )
         return {ARRIVALS: arrived, FOLLOW_UPS: counted}
 
-    return into_store(both, store, update)
+    return StoredStream(both, store, update)
 
 
 def _with_earlier(rows: DataFrame, store: Store, table: Table, keys: list[str]) -> DataFrame:

@@ -1,40 +1,77 @@
 """Getting each batch of a stream into a store exactly once."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import StreamingQuery
 
 from cohortwatch.operators.skew import lookup
 from cohortwatch.sources.store import Store, Table
-from cohortwatch.sources.workspace import checkpoint
+from cohortwatch.sources.workspace import checkpoint, is_single_machine
 
 Update = Callable[[DataFrame], Mapping[Table, DataFrame]]
 
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
-def into_store(stream: DataFrame, store: Store, update: Update) -> DataStreamWriter:
-    """Commit ``update(batch)`` for each batch of new or changed rows.
+
+@dataclass(frozen=True)
+class StoredStream:
+    """A stream of new or changed ``rows``, each batch of which commits ``update(batch)`` to ``store``.
 
     After a stop Spark repeats the batch that was under way. Commits carry their batch's number, so
     one that had got through is not made twice.
     """
 
-    def commit(batch: DataFrame, batch_id: int) -> None:
+    rows: DataFrame
+    store: Store
+    update: Update
+
+    def start(self, **trigger) -> StreamingQuery:
+        """Start or resume, with the arguments of ``DataStreamWriter.trigger``, such as ``processingTime``."""
+        writer = self.rows.writeStream.outputMode("update").foreachBatch(self._commit)
+        if trigger:
+            writer = writer.trigger(**trigger)
+        with _state_defaults(self.rows.sparkSession):
+            return writer.start(checkpointLocation=f"{self.store.path}/progress")
+
+    def catch_up(self) -> None:
+        """Process everything that has arrived so far, batch by batch, and stop."""
+        self.start(availableNow=True).awaitTermination()
+
+    def _commit(self, batch: DataFrame, batch_id: int) -> None:
         label = f"batch{batch_id}"
-        if any(done.label == label for done in store.commits()):
+        if any(done.label == label for done in self.store.commits()):
             # The stream's own state only advances if the batch is read.
             batch.write.format("noop").mode("append").save()
         else:
-            store.add(update(batch), label)
+            self.store.add(self.update(batch), label)
 
-    writer = stream.writeStream.outputMode("update").foreachBatch(commit)
-    return writer.option("checkpointLocation", f"{store.path}/progress")
 
+@contextmanager
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """Fill in the state settings that the session leaves open. A stream keeps those it is started with.
 
-def drain(writer: DataStreamWriter) -> None:
-    """Process everything that has arrived so far, batch by batch, and stop."""
-    writer.trigger(availableNow=True).start().awaitTermination()
+    Without a watermark state only grows, so it belongs on disk rather than on the heap. Each of its
+    partitions is committed in every batch, so there is one for each core; a cluster, which may still
+    grow, gets no fewer than Spark's default.
+    """
+    least = 1 if is_single_machine(spark) else int(spark.conf.get("spark.sql.shuffle.partitions"))
+    defaults = {
+        "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+        "spark.sql.shuffle.partitions": str(max(spark.sparkContext.defaultParallelism, least)),
+    }
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, defaults[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
 
 
 def first_sightings(stream: DataFrame, keys: Sequence[str], facts: Mapping[str, Column]) -> DataFrame:

@@ -131,7 +131,7 @@ def test_components_equal_brute_force(spark):
     assert dict(found.collect()) == {node: min(group) for node, group in groups.items()}
 
 
-def test_ancestors_reach_any_depth_and_go_round_loops(spark):
+def test_ancestors_reach_any_depth_and_through_loops(spark):
     links = [*((node, node - 1 if node else None) for node in range(20)), (30, 31), (31, 30)]
     chain = [(node, above) for node in range(20) for above in range(node + 1)]
     found = graphs.ancestors(spark.createDataFrame(links, "node long, parent long"))

@@ -11,7 +11,6 @@ from cohortwatch.catalog import JOBS, defining_sql
 from cohortwatch.sources.store import Store
 from cohortwatch.streaming import counts, monitoring
 from cohortwatch.streaming.feeds import read_feed
-from cohortwatch.streaming.sinks import drain
 from tests.comparing import assert_matches_sql, rows_of
 from tests.inventing import FIELDS, MIDNIGHT, arrow_table, frame
 
@@ -70,7 +69,7 @@ def test_a_later_row_without_a_term_takes_a_subject_out_of_any_ae(inbox, store):
     records, deliver = inbox
     for term, any_ae in [("Rash", 1), (None, 0)]:
         deliver({"subject_id": "a", "pt": term})
-        drain(counts.keep_overview(records, store))
+        counts.keep_overview(records, store).catch_up()
         assert rows_of(store.read(counts.OVERVIEW).select("n_subjects", "any_ae")) == [(1, any_ae)] * 2
 
 
@@ -78,7 +77,7 @@ def test_a_term_appears_with_its_earlier_events_once_a_second_subject_has_it(inb
     records, deliver = inbox
     for subject, shown in [("a", []), (None, [("Rash", "1", 2, 4)])]:
         deliver(*[{"subject_id": subject, "pt": "Rash"}] * 2)
-        drain(counts.keep_term_counts(records, store))
+        counts.keep_term_counts(records, store).catch_up()
         assert rows_of(counts.shown_term_counts(store)) == shown
 
 
@@ -86,7 +85,7 @@ def test_an_alert_is_stored_in_the_batch_that_brings_its_case(spark, inbox, stor
     records, deliver = inbox
     for subjects in ("aa", "ab"):
         deliver(*({"subject_id": subject, "sae": "Yes"} for subject in subjects))
-        drain(monitoring.raise_alerts(records, frame(spark, "studies", []), store))
+        monitoring.raise_alerts(records, frame(spark, "studies", []), store).catch_up()
     by_batch = [rows_of(store.read(monitoring.ALERTS, [commit]).select("subject_id")) for commit in store.commits()]
     assert by_batch == [[("a",)], [("b",)]]
 
@@ -97,5 +96,5 @@ def test_a_late_record_moves_the_trigger_earlier(inbox, store):
         entered = MIDNIGHT + timedelta(hours=hour)
         answers = {"sae": "Yes", "causality_coded": "Related"}
         deliver({"row_id": row_id, "subject_id": subject, "entered_at": entered, **answers})
-        drain(monitoring.watch_stopping_rule(records, store))
+        monitoring.watch_stopping_rule(records, store).catch_up()
         assert rows_of(store.read(monitoring.SIGNALS).select("n_subjects", "trigger_row_id")) == signals
