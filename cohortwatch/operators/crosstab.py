@@ -75,7 +75,7 @@ class CohortColumns:
     def attach(self, rows: DataFrame) -> DataFrame:
         """Give each row the ``columns`` array of its table."""
         if self.by:
-            return lookup(rows, self.arrays, self.by)
+            return lookup(rows, self.arrays, self.by, costly=True)
         columns = [column.asDict() for column in self.listed]
         return rows.withColumn("columns", constant(columns, ArrayType(self.frame.schema)))
 

@@ -74,18 +74,23 @@ def split_large_groups(frame: DataFrame, by: Sequence[str]) -> tuple[DataFrame,
     return frame.join(large, in_large, "left_anti"), frame.join(large, in_large, "left_semi")
 
 
-def lookup(facts: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
+def lookup(
+    facts: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner", costly: bool = False
+) -> DataFrame:
     """Join ``facts``, whose keys may be very uneven, to a ``table`` with few rows for each key.
 
     A small table is broadcast. Otherwise the facts of each large key are salted, and only those
     keys' table rows are copied to every salt. The salt is a hash of the whole fact, so a retried
     task routes it the same way; facts should differ in some column, such as an id.
 
-    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. Facts that are ``costly`` to
+    compute are checkpointed if their keys have to be measured.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(table):
         return facts.join(F.broadcast(table), keys, how)
+    if costly:
+        facts = checkpoint(facts)
     large = large_groups(facts, keys)
     if large is None:
         return facts.join(table, keys, how)

@@ -23,7 +23,8 @@ def study_counts(versions: DataFrame) -> DataFrame:
     records = versions.where("NOT is_deleted AND cohort IS NOT NULL")
     sizes = cohort_sizes(records, by).toDF("study_id", "cohort", "cohort_subjects", "cohort_events")
     counts = common_term_counts(records, by)
-    return counts.join(sizes, ["study_id", "cohort"]).select(*counts.columns, "cohort_subjects", "cohort_events")
+    sized = lookup(counts, checkpoint(sizes), ["study_id", "cohort"], costly=True)
+    return sized.select(*counts.columns, "cohort_subjects", "cohort_events")
 
 
 def store_counts(records: DataFrame, store: Store) -> None:

@@ -78,10 +78,12 @@ def by_basket(records: DataFrame, baskets: DataFrame) -> DataFrame:
     listed = baskets.selectExpr("basket_id AS node", "explode(terms) AS pt")
     members = checkpoint(listed.join(nesting, "node").selectExpr("ancestor AS basket_id", "pt").distinct())
     pooled = in_cohorts(records)
+    found = pooled.select("row_id", "subject_id", "cohort", "pt")
+    watched = lookup(found, members.select("pt"), "pt", "left_semi")
     # A term may be in many baskets. With each subject's terms in one partition beforehand, counting
     # distinct subjects needs no shuffle of the multiplied rows.
-    held = events(pooled).groupBy("subject_id", "cohort", "pt").count().repartition("subject_id", "cohort")
-    table = _tabulate(lookup(held, members, "pt"), pooled, ["basket_id"], n_events="sum(count)")
+    held = watched.groupBy("subject_id", "cohort", "pt").count().repartition("subject_id", "cohort")
+    table = _tabulate(lookup(held, members, "pt", costly=True), pooled, ["basket_id"], n_events="sum(count)")
     return table.including(baskets.select("basket_id")).cells().select("basket_id", *_CELL)
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from cohortwatch.functions.cohorts import count_subjects, is_placebo
 from cohortwatch.functions.flags import is_serious
 from cohortwatch.operators.crosstab import CohortColumns, Crosstab
-from cohortwatch.operators.skew import broadcast_if_small, lookup
+from cohortwatch.operators.skew import lookup
 from cohortwatch.plans.populations import events, in_cohorts
 from cohortwatch.plans.report.counts import MIN_SUBJECTS, subjects_and_events
 
@@ -23,7 +23,7 @@ def registry_tables(records: DataFrame, threshold_percent: int = 5) -> DataFrame
     item = ["study_id", "kind", "pt"]
     kinds = events(pooled).withColumn("kind", F.when(is_serious(), "serious").otherwise("other"))
     counts = kinds.groupBy(*item, "cohort").agg(*subjects_and_events()).withColumnRenamed("n_subjects", "n_affected")
-    counts = counts.join(broadcast_if_small(columns.cohorts), ["study_id", "cohort"])
+    counts = lookup(counts, columns.cohorts, ["study_id", "cohort"], costly=True)
     frequent = F.bool_or(F.col("n_affected") * 100 > F.col("at_risk") * threshold_percent)
     table = Crosstab.of(counts, columns, ["kind", "pt"], ["n_affected", "n_events"], frequent=frequent)
     listed = table.transform(lambda rows: rows.where("kind = 'serious' OR frequent"))

@@ -69,7 +69,7 @@ class TermCoder:
         wordings = checkpoint(wordings.select(key.alias("key"), _words("reported_term").alias("words")))
         tried = _meanings(wordings, self.lexicon).withColumn("meanings", F.explode(_subsets(F.col("meanings"))))
         best = F.max(F.struct(F.size("meanings"), "strength", "pt"))["pt"]
-        proposals = lookup(tried, self.rules, "meanings").groupBy("key").agg(best.alias("predicted_pt"))
+        proposals = lookup(tried, self.rules, "meanings", costly=True).groupBy("key").agg(best.alias("predicted_pt"))
         return lookup(rows.withColumn("key", key), checkpoint(proposals), "key", "left").drop("key")
 
 

@@ -105,7 +105,7 @@ class Summaries:
 
     @cached_property
     def faults(self) -> list[str]:
-        """Why the cohort labels cannot head the columns of a wide table; empty if they can."""
+        """Why the cohort labels cannot head a wide table: the first hundred reasons, or none if they can."""
         found = labels.label_faults(self._label_uses, self._by).select("message").orderBy("message")
         faults = [message for (message,) in found.take(_FAULTS_NAMED)]
         if not self._columns.fit_one_row:

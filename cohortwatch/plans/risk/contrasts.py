@@ -7,7 +7,7 @@ from cohortwatch.functions.cohorts import PLACEBO_KEY, count_subjects, is_placeb
 from cohortwatch.functions.statistics import hypergeometric_tail
 from cohortwatch.operators.crosstab import CohortColumns, Crosstab
 from cohortwatch.operators.ordering import number_rows, running_min, with_running
-from cohortwatch.operators.skew import spread
+from cohortwatch.operators.skew import lookup, spread
 from cohortwatch.plans.populations import dosed, in_cohorts, subject_terms
 from cohortwatch.plans.report.counts import MIN_SUBJECTS, common_term_counts
 from cohortwatch.sources.workspace import checkpoint
@@ -48,7 +48,7 @@ def study_strata(subjects: DataFrame, records: DataFrame) -> DataFrame:
     arms = _arms(subjects)
     sizes = arms.groupBy("study_id").agg(*_by_arm("all")).where("all_active > 0 AND all_placebo > 0")
     affected = subject_terms(records).join(arms, "subject_id").groupBy("study_id", "pt").agg(*_by_arm("n"))
-    return affected.join(sizes, "study_id")
+    return lookup(affected, checkpoint(sizes), "study_id", costly=True)
 
 
 def adjusted_risk_ratios(subjects: DataFrame, records: DataFrame, studies: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from cohortwatch.functions.expressions import constant, sums
 from cohortwatch.functions.statistics import normal_cdf
+from cohortwatch.operators.skew import lookup
 from cohortwatch.plans.incidence.by_cohort import UNCLASSIFIED
 from cohortwatch.plans.populations import events
 from cohortwatch.plans.risk.contrasts import Z_95, study_strata
@@ -43,7 +44,7 @@ def treatment_signals(subjects: DataFrame, records: DataFrame, dictionary: DataF
     borrowed = 1 / (1 + term_variance * F.col("information"))
     mean = borrowed * (F.col("class_mean") + term_variance * F.col("score"))
     deviation = F.sqrt(borrowed * term_variance + borrowed * borrowed * F.col("class_spread"))
-    return terms.join(classes, "organ_class").select(
+    return lookup(terms, checkpoint(classes), "organ_class").select(
         *("pt", "organ_class", "n_studies", "n_active", "n_placebo"),
         F.exp("class_mean").alias("class_odds_ratio"),
         F.exp(mean).alias("odds_ratio"),

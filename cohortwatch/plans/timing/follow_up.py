@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from cohortwatch.functions.expressions import days_through
 from cohortwatch.operators.skew import lookup
 from cohortwatch.plans.populations import events, followed_up, in_cohorts
+from cohortwatch.sources.workspace import checkpoint
 
 DAYS_PER_YEAR = 365.25
 
@@ -20,7 +21,8 @@ def rates_per_100_years(subjects: DataFrame, records: DataFrame) -> DataFrame:
     first = _onsets_in_window(roster, records).groupBy("pt", "cohort", "subject_id")
     first = first.agg(F.max(F.col("days_observed") - F.col("start_day")).alias("days_left"))
     terms = first.groupBy("pt", "cohort").agg(F.count("*").alias("n_subjects"), F.sum("days_left").alias("days_left"))
-    rates = terms.join(roster.groupBy("cohort").agg(F.sum("days_observed").alias("days")), "cohort")
+    cohorts = checkpoint(roster.groupBy("cohort").agg(F.sum("days_observed").alias("days")))
+    rates = lookup(terms, cohorts, "cohort", costly=True)
     rates = rates.selectExpr("pt", "cohort", "n_subjects", "days - days_left AS days_at_risk")
     return rates.withColumn("rate", 100 * DAYS_PER_YEAR * F.col("n_subjects") / F.col("days_at_risk"))
 

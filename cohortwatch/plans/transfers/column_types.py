@@ -26,6 +26,13 @@ def column_types(records: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return long.select(*by, "column_name", "profile.*")
 
 
+def file_column_types(files: DataFrame, records: DataFrame) -> DataFrame:
+    """:func:`column_types` for each of ``files``. One without records has zero counts and text columns."""
+    wanted = files.select("file_id", F.explode(F.lit(list(TYPED_COLUMNS))).alias("column_name"))
+    found = wanted.join(column_types(records, ["file_id"]), ["file_id", "column_name"], "left")
+    return found.fillna(0).fillna("string", ["column_type"])
+
+
 def _profile(value: Column) -> Column:
     n_values = F.count(value)
     n_integers = F.count(F.when(value.rlike(_INTEGER), value.try_cast("bigint")))

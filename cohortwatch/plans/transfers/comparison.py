@@ -23,7 +23,7 @@ def changed_subjects(files: DataFrame, lines: DataFrame) -> DataFrame:
         "file_id AS compared", "stack(2, file_id, true, previous_file_id, false) AS (file_id, is_now)"
     )
     layouts = parsing.file_layouts(files.join(sides, "file_id", "left_semi"))
-    records = lookup(parsing.records(parsing.parse_lines(lines, layouts)), sides, "file_id")
+    records = lookup(parsing.records(parsing.parse_lines(lines, layouts)), sides, "file_id", costly=True)
     copies = records.groupBy(F.col("compared").alias("file_id"), *REPORT_COLUMNS).agg(
         F.expr("count_if(is_now) AS now"), F.expr("count_if(NOT is_now) AS before")
     )
@@ -32,5 +32,5 @@ def changed_subjects(files: DataFrame, lines: DataFrame) -> DataFrame:
         F.expr("sum(greatest(before - now, 0)) AS n_removed"),
         F.expr("sum(least(now, before)) AS n_kept"),
     )
-    changed = lookup(subjects.where("n_added + n_removed > 0"), pairs, "file_id")
+    changed = lookup(subjects.where("n_added + n_removed > 0"), pairs, "file_id", costly=True)
     return changed.select(*pairs.columns, "subject_id", "n_added", "n_removed", "n_kept")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortwatch.plans.report.publishing import as_lines
 from cohortwatch.plans.transfers import comparison, loading, parsing, reporting, validation
-from cohortwatch.plans.transfers.column_types import column_types
+from cohortwatch.plans.transfers.column_types import file_column_types
 from cohortwatch.sources.store import output_store
 from cohortwatch.sources.tables import read_table, read_tables
 
@@ -27,8 +27,7 @@ def csv_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decide for each file whether its id and date columns hold numbers, dates or text."""
     files, lines = _transfers(spark, data_dir)
     records = parsing.records(parsing.parse_lines(lines, parsing.file_layouts(files)))
-    # A row of nulls changes no count, and keeps the files that have no records in the result.
-    return column_types(records.unionByName(files.select("file_id"), allowMissingColumns=True), ["file_id"])
+    return file_column_types(files, records)
 
 
 def csv_file_validation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
