@@ -3,7 +3,7 @@
 Each write goes to a new numbered folder, and an empty marker file, created last, makes it visible::
 
     <path>/000001-<attempt>-<label>/<table>/part-*.parquet
-    <path>/000001-<attempt>-<label>/_COMMITTED_<kind>
+    <path>/commits/000001-<attempt>-<label>.<kind>
 
 Nothing is overwritten or removed, so a stopped job leaves the earlier result readable, a reader
 never loses files under its feet, and no atomic folder rename is needed, which object stores lack.
@@ -25,10 +25,10 @@ from pyspark.sql.types import StructType
 
 from cohortwatch.sources.workspace import new_folder
 
-_MARKER = "_COMMITTED_"
-
 # A commit is the whole store, or a part on top of earlier commits, or the keyed tables' parts folded together.
-_WHOLE, _PART, _FOLDED = "WHOLE", "PART", "FOLDED"
+_WHOLE, _PART, _FOLDED = "whole", "part", "folded"
+
+_MARKER = re.compile(r"/commits/(?P<name>(?P<number>\d+)-[0-9a-f]{12}-(?P<label>\w+))\.(?P<kind>\w+)")
 
 
 @dataclass(frozen=True)
@@ -70,12 +70,17 @@ class Store:
 
     def commits(self) -> list[Commit]:
         """The commits that make up the store, oldest first. Other numbered folders may be cleared away."""
-        files, pattern = self._locate(f"{_literally(self.path)}/*/{_MARKER}*")
-        found = []
-        for marker in files.globStatus(pattern) or ():
-            _, name, kind = marker.getPath().toString().rsplit("/", 2)
-            number, _, label = name.split("-", 2)
-            found.append(Commit(int(number), f"{self.path}/{name}", label, kind.removeprefix(_MARKER)))
+        files, markers = self._locate(f"{self.path}/commits")
+        if not files.exists(markers):
+            return []
+        # The listing crosses from the JVM as one string; a call for each marker would slow a long-lived stream.
+        apache = self.spark._jvm.org.apache
+        paths = apache.hadoop.fs.FileUtil.stat2Paths(files.listStatus(markers))
+        listing = apache.commons.lang3.ArrayUtils.toString(paths)
+        found = [
+            Commit(int(marker["number"]), f"{self.path}/{marker['name']}", marker["label"], marker["kind"])
+            for marker in _MARKER.finditer(listing)
+        ]
         return _from_last(_WHOLE, sorted(found))
 
     def is_empty(self) -> bool:
@@ -122,9 +127,12 @@ class Store:
         return reduce(DataFrame.union, parts)
 
     def _commit(self, tables: Mapping[Table, DataFrame], label: str, kind: str) -> None:
+        if not re.fullmatch(r"\w+", label):
+            raise ValueError(f"A commit's label may hold only letters, digits and underscores, not {label!r}.")
         earlier = self.commits()
         number = earlier[-1].number + 1 if earlier else 1
-        folder = f"{self.path}/{number:06d}-{uuid.uuid4().hex[:12]}-{label}"
+        name = f"{number:06d}-{uuid.uuid4().hex[:12]}-{label}"
+        folder = f"{self.path}/{name}"
 
         def write(table: Table) -> None:
             writer = tables[table].write.options(maxRecordsPerFile=table.rows_per_file, ignoreNullFields=False)
@@ -136,7 +144,7 @@ class Store:
                 writing.result()
         if self.commits() != earlier:
             raise RuntimeError(f"Another job wrote to {self.path} meanwhile; nothing was committed.")
-        files, marker = self._locate(f"{folder}/{_MARKER}{kind}")
+        files, marker = self._locate(f"{self.path}/commits/{name}.{kind}")
         files.create(marker, False).close()
         self._schemas = {(folder, table.name): rows.schema for table, rows in tables.items()}
 

@@ -12,7 +12,7 @@ from cohortwatch.plans.subjects.assembly import UNENROLLED
 from cohortwatch.plans.terms import recoding
 from cohortwatch.sources.tables import read_tables
 from tests.comparing import rows_of
-from tests.test_report import TRIAL
+from tests.small_trial import TRIAL
 
 
 def test_recoding_keeps_every_record_and_needs_doing_only_once(spark, awkward_dir, store):
@@ -58,3 +58,6 @@ def test_the_command_line_publishes_a_report_or_says_why_not(spark, tmp_path, ca
     assert "2 (66.7%)" in capsys.readouterr().out
     assert main(["report", str(tmp_path / "bad.csv"), str(tmp_path / "report")]) == 1
     assert "Missing required columns: sae" in capsys.readouterr().err
+    assert main(["report-each", str(tmp_path / "*.csv"), str(tmp_path / "reports")]) == 0
+    outcomes = capsys.readouterr().out
+    assert "bad.csv |missing required columns: sae" in outcomes and "good.csv|accepted" in outcomes

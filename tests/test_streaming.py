@@ -98,3 +98,16 @@ def test_a_late_record_moves_the_trigger_earlier(inbox, store):
         deliver({"row_id": row_id, "subject_id": subject, "entered_at": entered, **answers})
         monitoring.watch_stopping_rule(records, store).catch_up()
         assert rows_of(store.read(monitoring.SIGNALS).select("n_subjects", "trigger_row_id")) == signals
+
+
+def test_starting_a_stream_leaves_the_sessions_settings_as_they_were(spark, inbox, store):
+    records, deliver = inbox
+    deliver({"subject_id": "a", "pt": "Rash"})
+    before = spark.conf.getAll
+    query = counts.keep_overview(records, store).start()
+    try:
+        assert spark.conf.getAll == before
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert store.read(counts.OVERVIEW).count() == 2

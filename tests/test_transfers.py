@@ -12,7 +12,7 @@ from cohortwatch.sources.csv_files import read_csv_files
 from cohortwatch.sources.tables import REPORT_COLUMNS
 from tests.comparing import rows_of
 from tests.inventing import MIDNIGHT, csv_line, frame
-from tests.test_report import EXPECTED, TRIAL, printed
+from tests.small_trial import EXPECTED, TRIAL, printed
 
 
 def texts_by_line(lines) -> dict[int, str]:
