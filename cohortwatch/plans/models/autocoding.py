@@ -4,7 +4,7 @@ Most wordings are seen only once, so the coder learns words rather than whole wo
 tables, and coding is two joins:
 
 * The ``lexicon`` maps each word, and each near spelling of it, to the word of a term that it stands
-  for. Filler words stand for nothing.
+  for. Filler words stand for nothing, and a word that is not in it stands for itself.
 * The ``rules`` map a set of such meanings to a term. They come from coded events and from the
   dictionary, so a term that nobody has reported yet can still be proposed.
 """
@@ -33,6 +33,9 @@ _MIN_AGREEMENT = 0.4
 # Words of these lengths are also matched despite one slip: a letter or a space missing, added or changed.
 _SHORTEST_FUZZY, _LONGEST_FUZZY = 3, 40
 
+# With more meanings than this, leaving out just one of them will not turn a wording into a term.
+_MOST_NEAR_A_TERM = 32
+
 
 @dataclass(frozen=True)
 class TermCoder:
@@ -45,9 +48,9 @@ class TermCoder:
         examples = coded.groupBy("reported_term", "pt").count()
         examples = examples.select(_words("reported_term").alias("words"), "pt", F.col("count").alias("n"))
         entries = dictionary.select(_words("pt").alias("words"), "pt", F.lit(1).alias("n"))
-        examples = checkpoint(examples.unionByName(entries).withColumn("key", F.md5(F.array_join("words", " "))))
+        examples = checkpoint(examples.unionByName(entries).withColumn("_wording", F.md5(F.array_join("words", " "))))
         lexicon = checkpoint(_learn_lexicon(examples, entries))
-        return cls(lexicon, _learn_rules(examples.join(_meanings(examples, lexicon), "key")))
+        return cls(lexicon, _learn_rules(examples.join(_meanings(examples, lexicon), "_wording")))
 
     def save(self, store: Store) -> None:
         store.replace({LEXICON: self.lexicon, RULES: self.rules}, "coder")
@@ -66,11 +69,13 @@ class TermCoder:
         # A digest stands in for the wording, so that a long one is not repeated beside each of its words.
         key = F.md5("reported_term")
         wordings = rows.select("reported_term").distinct()
-        wordings = checkpoint(wordings.select(key.alias("key"), _words("reported_term").alias("words")))
-        tried = _meanings(wordings, self.lexicon).withColumn("meanings", F.explode(_subsets(F.col("meanings"))))
+        wordings = checkpoint(wordings.select(key.alias("_wording"), _words("reported_term").alias("words")))
+        understood = _meanings(wordings, self.lexicon, self.rules.select(F.explode("meanings").alias("meaning")))
+        tried = understood.withColumn("meanings", F.explode(_subsets(F.col("meanings"))))
         best = F.max(F.struct(F.size("meanings"), "strength", "pt"))["pt"]
-        proposals = lookup(tried, self.rules, "meanings", costly=True).groupBy("key").agg(best.alias("predicted_pt"))
-        return lookup(rows.withColumn("key", key), checkpoint(proposals), "key", "left").drop("key")
+        matched = lookup(tried, self.rules, "meanings", costly=True)
+        proposals = matched.groupBy("_wording").agg(best.alias("predicted_pt"))
+        return lookup(rows.withColumn("_wording", key), checkpoint(proposals), "_wording", "left").drop("_wording")
 
 
 def split_for_coding(records: DataFrame, dictionary: DataFrame) -> DataFrame:
@@ -97,7 +102,8 @@ def _at_each_letter(word: Column, variant: Callable[[Column], Column]) -> Column
 
 def _subsets(meanings: Column) -> Column:
     """All the meanings, all but each one, each one alone, and none."""
-    all_but_one = F.transform(meanings, lambda meaning: F.array_remove(meanings, meaning))
+    dispensable = F.when(F.size(meanings) <= _MOST_NEAR_A_TERM, meanings).otherwise(F.array())
+    all_but_one = F.transform(dispensable, lambda meaning: F.array_remove(meanings, meaning))
     alone = F.transform(meanings, lambda meaning: F.array(meaning))
     return F.array_distinct(F.concat(F.array(meanings, F.array()), all_but_one, alone))
 
@@ -105,10 +111,10 @@ def _subsets(meanings: Column) -> Column:
 def _learn_lexicon(examples: DataFrame, entries: DataFrame) -> DataFrame:
     """Count terms rather than events, or every filler word would seem to mean the commonest term."""
     uses = checkpoint(examples.select(F.explode("words").alias("word"), "pt").distinct())
-    spread = uses.groupBy("word").agg(F.count("*").alias("n_terms")).where(F.col("n_terms") >= _MIN_TERMS)
+    breadth = uses.groupBy("word").agg(F.count("*").alias("n_terms")).where(F.col("n_terms") >= _MIN_TERMS)
     votes = uses.select("word", F.explode(_words("pt")).alias("meaning")).groupBy("word", "meaning").count()
     likeness = -F.levenshtein("word", "meaning")
-    best = votes.groupBy("word").agg(F.max(F.struct("count", likeness, "meaning")).alias("best")).join(spread, "word")
+    best = votes.groupBy("word").agg(F.max(F.struct("count", likeness, "meaning")).alias("best")).join(breadth, "word")
     agreed = F.col("best.count") >= F.greatest(F.lit(_MIN_TERMS), _MIN_AGREEMENT * F.col("n_terms"))
     learned = best.select("word", F.when(agreed, F.col("best.meaning")).alias("meaning"), "n_terms")
     learned = learned.withColumn("literal", F.lit(False))
@@ -119,12 +125,13 @@ def _learn_lexicon(examples: DataFrame, entries: DataFrame) -> DataFrame:
     return spellings.groupBy("spelling").agg(choice.alias("choice")).select("spelling", "choice.*").drop("is_literal")
 
 
-def _meanings(wordings: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """The sorted ``meanings`` of each wording's ``key``. Each distinct word is looked up once."""
-    words = wordings.select("key", F.explode_outer("words").alias("word"))
-    senses = checkpoint(_senses(words.select("word").distinct(), lexicon))
+def _meanings(wordings: DataFrame, lexicon: DataFrame, known: DataFrame | None = None) -> DataFrame:
+    """The sorted ``meanings`` of each wording, or only the ``known`` ones. Each distinct word is read once."""
+    words = wordings.select("_wording", F.explode_outer("words").alias("word"))
+    senses = _senses(words.select("word").dropna().distinct(), lexicon)
+    senses = checkpoint(senses if known is None else senses.join(known.distinct(), "meaning", "left_semi"))
     meanings = F.sort_array(F.collect_set("meaning")).alias("meanings")
-    return lookup(words, senses, "word", "left").groupBy("key").agg(meanings)
+    return lookup(words, senses, "word", "left").groupBy("_wording").agg(meanings)
 
 
 def _senses(words: DataFrame, lexicon: DataFrame) -> DataFrame:
@@ -145,7 +152,7 @@ def _senses(words: DataFrame, lexicon: DataFrame) -> DataFrame:
     )
     plausible = found.where("is_complete AND n_slips + size(parts) <= 3").groupBy("word")
     closest = plausible.agg(F.expr("max(struct(-n_slips, -size(parts), n_terms, meanings)).meanings AS meanings"))
-    return closest.select("word", F.explode("meanings").alias("meaning"))
+    return words.join(closest, "word", "left").selectExpr("word", "explode(coalesce(meanings, array(word))) AS meaning")
 
 
 def _learn_rules(examples: DataFrame) -> DataFrame:

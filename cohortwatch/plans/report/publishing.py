@@ -1,6 +1,6 @@
 """The whole report: building its four tables from one input, and publishing them together."""
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from functools import cached_property
 from os import PathLike
 
@@ -12,6 +12,7 @@ from cohortwatch.plans.report import inputs, listing
 from cohortwatch.plans.report.counts import MIN_SUBJECTS
 from cohortwatch.plans.report.summaries import SUMMARIES, CohortFaultError, Summaries
 from cohortwatch.plans.transfers.parsing import QUARANTINE
+from cohortwatch.session import side_by_side
 from cohortwatch.sources.store import Store, Table
 
 TABLE_NAMES = ("table_1", "table_2", "table_3", "table_4")
@@ -33,7 +34,9 @@ class Report(Mapping[str, DataFrame]):
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self:
             raise KeyError(name)
-        return self._numbered(name).drop("row_no")
+        summary = dict(zip(TABLE_NAMES, SUMMARIES)).get(name)
+        numbered = self.summaries.wide(summary) if summary else listing.with_headings(self.listing)
+        return numbered.drop("row_no")
 
     def __contains__(self, name: object) -> bool:
         return name in TABLE_NAMES
@@ -54,20 +57,18 @@ class Report(Mapping[str, DataFrame]):
 
     def lines(self) -> DataFrame:
         """All four tables as ``(table_no, row_no, line)``. This works even while there are faults."""
-        return as_lines(printed_report(self.summaries, self.listing))
+        return as_lines(printed_report(self.summaries, lambda: self.listing))
 
     def publish(self, folder: str | PathLike) -> None:
         """Write the four tables, which replace an earlier report only once all are complete."""
         if self.faults:
             raise CohortFaultError(self.faults)
-        tables = {Table(name): self._numbered(name) for name in self}
+        spark = self.records.sparkSession
+        wide, events = side_by_side(spark, lambda: list(map(self.summaries.wide, SUMMARIES)), lambda: self.listing)
+        tables = dict(zip(map(Table, TABLE_NAMES), [*wide, listing.with_headings(events)]))
         if self.quarantine is not None:
             tables[QUARANTINE] = self.quarantine
-        Store(self.records.sparkSession, folder).replace(tables, "report")
-
-    def _numbered(self, name: str) -> DataFrame:
-        summary = dict(zip(TABLE_NAMES, SUMMARIES)).get(name)
-        return self.summaries.wide(summary) if summary else listing.with_headings(self.listing)
+        Store(spark, folder).replace(tables, "report")
 
 
 def create_report(
@@ -102,9 +103,10 @@ def read_report(spark: SparkSession, folder: str | PathLike) -> dict[str, DataFr
     return {name: store.read(Table(name), commits).orderBy("row_no").drop("row_no") for name in TABLE_NAMES}
 
 
-def printed_report(summaries: Summaries, events: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def printed_report(summaries: Summaries, make_listing: Callable[[], DataFrame], by: Sequence[str] = ()) -> DataFrame:
     """The summaries and the numbered listing as ``(table_no, row_no, fields)``, with headings in row 0."""
-    rows = summaries.rows().unionByName(summaries.heading_rows(listing.heading_fields()))
+    rows, events = side_by_side(summaries.spark, summaries.rows, make_listing)
+    rows = rows.unionByName(summaries.heading_rows(listing.heading_fields()))
     return rows.unionByName(listing.printed_rows(events, by)).select(*by, "table_no", "row_no", "fields")
 
 

@@ -61,6 +61,7 @@ class Summaries:
         flags: Sequence[Flag] = DEFAULT_FLAGS,
         min_subjects: int = counts.MIN_SUBJECTS,
     ):
+        self.spark = records.sparkSession
         self.tables = tuple(tables)
         self._records = records
         self._by = tuple(by)
@@ -83,7 +84,8 @@ class Summaries:
 
     def rows(self) -> DataFrame:
         """The printed form: one row for each table row, as an array of ``fields``. Headings have ``row_no`` 0."""
-        body = self._rendered.selectExpr(*self._by, "table_no", "row_no", "array_prepend(cells, item) AS fields")
+        body = self._crosstab.rendered(_cell)
+        body = body.selectExpr(*self._by, "table_no", "row_no", "array_prepend(cells, item) AS fields")
         headings = {table.number: F.array_prepend("columns.label", F.lit(table.heading)) for table in self.tables}
         return self.heading_rows(headings).unionByName(body)
 
@@ -99,8 +101,8 @@ class Summaries:
         if self.faults:
             raise CohortFaultError(self.faults)
         headings = [column.label for column in self._columns.listed] or [ALL]
-        rows = self._rendered.where(F.col("table_no") == table.number).orderBy("row_no")
-        wide = rows.selectExpr("row_no", "item", *(f"cells[{at}]" for at in range(len(headings))))
+        ordered = self._crosstab.transform(lambda rows: rows.where(F.col("table_no") == table.number).orderBy("row_no"))
+        wide = ordered.rendered(_cell).selectExpr("row_no", "item", *(f"cells[{at}]" for at in range(len(headings))))
         return wide.toDF("row_no", table.heading, *headings)
 
     @cached_property
@@ -140,12 +142,6 @@ class Summaries:
         crosstab = Crosstab.of(found, self._columns, ["table_no", "item", "is_total"], ["n"])
         return crosstab.transform(lambda rows: number_rows(checkpoint(rows), order, [*self._by, "table_no"]))
 
-    @cached_property
-    def _rendered(self) -> DataFrame:
-        return self._crosstab.rendered(
-            lambda cell: count_percent_cell(cell["n"], _denominator(cell["n_subjects"], cell["n_events"]))
-        )
-
 
 def _item(table: Summary, name: Column, count: str, is_total: bool = False) -> Column:
     """The total row is marked, since a term may have the same name."""
@@ -157,5 +153,9 @@ def _item(table: Summary, name: Column, count: str, is_total: bool = False) -> C
     )
 
 
+def _cell(counted: Column) -> Column:
+    return count_percent_cell(counted["n"], _denominator(counted["n_subjects"], counted["n_events"]))
+
+
 def _denominator(n_subjects: Column, n_events: Column) -> Column:
     return F.when(F.col("table_no") == EVENT_FREQUENCY.number, n_events).otherwise(n_subjects)

@@ -36,7 +36,7 @@ def report_transfers(files: DataFrame, lines: DataFrame, store: Store) -> None:
     records = validation.accepted(parsing.records(validation.parsed))
     tables = {
         FILES: files,
-        REPORTS: printed_report(Summaries(records, by=by), _listings(records), by),
+        REPORTS: printed_report(Summaries(records, by=by), lambda: _listings(records), by),
         REFUSALS: validation.refusals,
         parsing.QUARANTINE: parsing.quarantine(validation.parsed),
     }

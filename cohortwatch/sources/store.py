@@ -13,16 +13,15 @@ One job writes to a store at a time.
 import re
 import uuid
 from collections.abc import Mapping
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from os import PathLike, fspath
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cohortwatch.session import side_by_side
 from cohortwatch.sources.workspace import new_folder
 
 # A commit is the whole store, or a part on top of earlier commits, or the keyed tables' parts folded together.
@@ -44,7 +43,7 @@ class Table:
     key: tuple[str, ...] = ()
     listed_in: "Table | None" = None
     format: str = "parquet"
-    rows_per_file: int = 0
+    rows_per_file: int | None = None
 
 
 @dataclass(frozen=True, order=True)
@@ -135,13 +134,12 @@ class Store:
         folder = f"{self.path}/{name}"
 
         def write(table: Table) -> None:
-            writer = tables[table].write.options(maxRecordsPerFile=table.rows_per_file, ignoreNullFields=False)
+            writer = tables[table].write.option("ignoreNullFields", False)
+            if table.rows_per_file:
+                writer = writer.option("maxRecordsPerFile", table.rows_per_file)
             writer.save(f"{folder}/{table.name}", table.format)
 
-        # Written side by side, the small tables do not leave the cluster idle.
-        with ThreadPoolExecutor(len(tables)) as pool:
-            for writing in [pool.submit(inheritable_thread_target(self.spark)(write), table) for table in tables]:
-                writing.result()
+        side_by_side(self.spark, *(partial(write, table) for table in tables))
         if self.commits() != earlier:
             raise RuntimeError(f"Another job wrote to {self.path} meanwhile; nothing was committed.")
         files, marker = self._locate(f"{self.path}/commits/{name}.{kind}")

@@ -27,10 +27,10 @@ def replay(data_dir: str, table: str, store: Store, columns: Sequence[str] | Non
     folder of the store, where a resumed stream finds them again.
     """
     rows, folder = read_table(store.spark, data_dir, table), table_path(data_dir, table)
-    if len(rows.inputFiles()) < REPLAY_BATCHES:
-        landing = Store(store.spark, f"{store.path}/feeds/{table}")
+    landing = Store(store.spark, f"{store.path}/feeds/{table}")
+    if landing.is_empty() and len(rows.inputFiles()) < REPLAY_BATCHES:
         pieces = Table(table, rows_per_file=math.ceil(rows.count() / REPLAY_BATCHES))
-        if landing.is_empty():
-            landing.replace({pieces: rows.select(*(columns or FEED_FIELDS[table]))})
-        rows, folder = landing.read(pieces), landing.newest_folder(pieces)
+        landing.replace({pieces: rows.select(*(columns or FEED_FIELDS[table]))})
+    if not landing.is_empty():
+        rows, folder = landing.read(Table(table)), landing.newest_folder(Table(table))
     return read_feed(store.spark, folder, table, columns, max(round(len(rows.inputFiles()) / REPLAY_BATCHES), 1))

@@ -81,12 +81,13 @@ def test_a_saved_coder_handles_synonyms_slips_and_terms_never_reported(spark, st
     # Made-up wordings, and below them deliberately misspelt ones. The shoulder is never reported.
     synonyms = {"pain": "sore", "swelling": "puffy", "rash": "spots"}
     coded = [(f"left {part} {word}", f"{part} {meant}") for part in parts[:5] for meant, word in synonyms.items()]
-    coded += [("head sore", "Head pain")] * 9
+    coded += [("head sore", "Head pain")] * 9 + [("gonalgia", "Knee pain")]
     expected = {
         " PUFFY shoulder ": "Shoulder swelling",
         "left wirst, sore": "Wrist pain",
         "elbow sweling today": "Elbow swelling",
         "kneespots": "Knee rash",
+        "left gonalgia again today": "Knee pain",
         "knee " + "and so on " * 5000 + "puffy": "Knee swelling",
         "???": "Head pain",
         "": "Head pain",
