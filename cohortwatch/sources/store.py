@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cohortwatch.session import side_by_side
-from cohortwatch.sources.workspace import new_folder
+from cohortwatch.sources.workspace import literally, locate, new_folder
 
 # A commit is the whole store, or a part on top of earlier commits, or the keyed tables' parts folded together.
 _WHOLE, _PART, _FOLDED = "whole", "part", "folded"
@@ -69,7 +69,7 @@ class Store:
 
     def commits(self) -> list[Commit]:
         """The commits that make up the store, oldest first. Other numbered folders may be cleared away."""
-        files, markers = self._locate(f"{self.path}/commits")
+        files, markers = locate(self.spark, f"{self.path}/commits")
         if not files.exists(markers):
             return []
         # The listing crosses from the JVM as one string; a call for each marker would slow a long-lived stream.
@@ -116,7 +116,7 @@ class Store:
         return f"{self.commits()[-1].folder}/{table.name}"
 
     def _load(self, table: Table, commits: list[Commit], schema: StructType | None = None) -> DataFrame:
-        folders = [_literally(f"{commit.folder}/{table.name}") for commit in commits]
+        folders = [literally(f"{commit.folder}/{table.name}") for commit in commits]
         schema = schema or self._schemas.get((commits[-1].folder, table.name))
         return self.spark.read.load(folders, table.format, schema)
 
@@ -142,15 +142,10 @@ class Store:
         side_by_side(self.spark, *(partial(write, table) for table in tables))
         if self.commits() != earlier:
             raise RuntimeError(f"Another job wrote to {self.path} meanwhile; nothing was committed.")
-        files, marker = self._locate(f"{self.path}/commits/{name}.{kind}")
+        files, marker = locate(self.spark, f"{self.path}/commits/{name}.{kind}")
         files.create(marker, False).close()
         self._schemas = {(folder, table.name): rows.schema for table, rows in tables.items()}
 
-    def _locate(self, path: str):
-        """Hadoop's file system and path objects, which serve every scheme that Spark can write."""
-        located = self.spark._jvm.org.apache.hadoop.fs.Path(path)
-        return located.getFileSystem(self.spark._jsc.hadoopConfiguration()), located
-
 
 def output_store(spark: SparkSession, output_dir: str | PathLike | None, purpose: str) -> Store:
     """The store at ``output_dir``, or a new one in the shared folder if none is given."""
@@ -159,8 +154,3 @@ def output_store(spark: SparkSession, output_dir: str | PathLike | None, purpose
 
 def _from_last(kind: str, commits: list[Commit]) -> list[Commit]:
     return commits[max((at for at, commit in enumerate(commits) if commit.kind == kind), default=0) :]
-
-
-def _literally(path: str) -> str:
-    """Readers take paths as glob patterns, so a path's own wildcard characters are escaped."""
-    return re.sub(r"[\\\[\]{}*?]", r"\\\g<0>", path)

@@ -1,5 +1,6 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
+import re
 import tempfile
 import uuid
 
@@ -47,3 +48,14 @@ def stage(frame: DataFrame, *partition_by: str) -> DataFrame:
     folder = new_folder(spark, "stage")
     frame.write.partitionBy(list(partition_by)).parquet(folder)
     return spark.read.schema(frame.schema).parquet(folder)
+
+
+def locate(spark: SparkSession, path: str):
+    """Hadoop's file system and path objects, which serve every scheme that Spark can write."""
+    located = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
+
+
+def literally(path: str) -> str:
+    """Readers take paths as glob patterns, so a path's own wildcard characters are escaped."""
+    return re.sub(r"[\\\[\]{}*?]", r"\\\g<0>", path)
