@@ -69,11 +69,12 @@ class Parser:
         phrases = self.parse(excerpts)
         lengths = phrases.ends - phrases.starts
         spelt = windows(excerpts.data, self.span)[phrases.starts] * (np.arange(self.span) < lengths[:, None])
-        _, examples, parse = np.unique(_as_strings(spelt), return_index=True, return_inverse=True)
+        _, parse = np.unique(_as_strings(spelt), return_inverse=True)
         parse_ranks = _rank_parse_suffixes(parse, phrases.closed)
 
         heads = np.flatnonzero(changes(phrases.rows))
-        entries, entry = np.unique(examples[parse[heads]], return_inverse=True)
+        _, examples, entry = np.unique(parse[heads], return_index=True, return_inverse=True)
+        entries = heads[examples]
         dictionary_ranks, first_suffix = self._rank_dictionary_suffixes(spelt[entries], lengths[entries])
 
         counts = excerpts.lengths - self.span + 1
