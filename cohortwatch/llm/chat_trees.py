@@ -25,7 +25,7 @@ from tokenizers import Tokenizer
 from cohortwatch.llm.batches import Texts, slices_within
 from cohortwatch.llm.chat_template import ChatTemplate, escape, unescape
 from cohortwatch.llm.frames import SLICE_BYTES, SPANS
-from cohortwatch.llm.tokens import encode, read_vocabulary
+from cohortwatch.llm.tokens import Encoder, read_vocabulary
 from cohortwatch.operators.ordering import number_rows
 from cohortwatch.operators.skew import lookup
 from cohortwatch.sources.workspace import checkpoint
@@ -99,16 +99,17 @@ def _format_turns(
     batches: Iterator[pa.RecordBatch], template: ChatTemplate, tokenizer: Tokenizer
 ) -> Iterator[tuple[int, int | None, _Turn]]:
     opening, separator, closing = map(tokenizer.token_to_id, template.markers)
+    encoders = {"role": Encoder(tokenizer), "text": Encoder(tokenizer)}
 
-    def encoded(column: pa.Array) -> Iterator[list[int]]:
-        texts = Texts.of(column)
+    def encoded(batch: pa.RecordBatch, column: str) -> Iterator[list[int]]:
+        texts = Texts.of(batch[column])
         for rows in slices_within(texts.lengths, SLICE_BYTES):
-            ids, offsets = encode(tokenizer, texts[rows])
+            ids, offsets = encoders[column].encode(texts[rows])
             yield from (ids[start:end].tolist() for start, end in itertools.pairwise(offsets))
 
     for batch in batches:
         facts = (batch[name].to_pylist() for name in ("rank", "id", "learnt"))
-        for rank, conv_id, learnt, role, text in zip(*facts, encoded(batch["role"]), encoded(batch["text"])):
+        for rank, conv_id, learnt, role, text in zip(*facts, encoded(batch, "role"), encoded(batch, "text")):
             yield rank, conv_id, _Turn([opening, *role, separator, *text, closing], len(text) if learnt else 0)
 
 

@@ -20,7 +20,7 @@ from cohortwatch.functions.expressions import constant
 from cohortwatch.llm.batches import Texts, offsets_of, ranges, slices_within
 from cohortwatch.llm.bin_plans import Bins, plan_bins
 from cohortwatch.llm.frames import SLICE_BYTES, text_bytes
-from cohortwatch.llm.tokens import encode, load_tokenizer, read_vocabulary
+from cohortwatch.llm.tokens import Encoder, load_tokenizer, read_vocabulary
 from cohortwatch.sources.workspace import stage
 
 CAPACITY = 1024
@@ -28,9 +28,6 @@ END_OF_DOCUMENT = 2
 
 _ID = np.dtype("<u4")
 
-# The more text is encoded together, the more of its words are repeats.
-_ENCODE_BYTES = 24 * 1024 * 1024
-
 # Pieces are ranked in about this many buckets, each of at least so many rows.
 _RANK_BUCKETS, _LEAST_BUCKET_ROWS = 4096, 128
 
@@ -52,11 +49,11 @@ def cut_documents(
     vocabulary = read_vocabulary(tokenizer_file)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = load_tokenizer(vocabulary)
+        encoder = Encoder(load_tokenizer(vocabulary))
         for batch in batches:
             texts = Texts.of(batch["text"])
-            for rows in slices_within(texts.lengths, _ENCODE_BYTES):
-                ids, offsets = encode(tokenizer, texts[rows])
+            for rows in slices_within(texts.lengths, SLICE_BYTES):
+                ids, offsets = encoder.encode(texts[rows])
                 ids = np.insert(ids, offsets[1:], end_id).astype(_ID, copy=False)
                 yield from _pieces(batch["doc_id"][rows], ids, np.diff(offsets) + 1, capacity)
 

@@ -1,6 +1,7 @@
 """Token ids from a vocabulary file of the ``tokenizers`` library."""
 
 import os
+from collections.abc import Iterator
 from pathlib import Path
 
 import numpy as np
@@ -12,7 +13,9 @@ from cohortwatch.llm.batches import Texts, slices_within
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 
 # The library holds about a hundred bytes for each token of a call.
-_CALL_BYTES = 256 * 1024
+_CALL_BYTES = 64 * 1024
+_REMEMBERED_BYTES = 8 * 1024 * 1024
+_IDS = pa.list_(pa.uint32())
 
 # Bytes that end a word of ASCII letters, and the first bytes of white space beyond ASCII.
 _WORD_ENDS = b".,\n"
@@ -31,25 +34,32 @@ def load_tokenizer(vocabulary: str) -> Tokenizer:
     return tokenizer
 
 
-def encode(tokenizer: Tokenizer, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-    """The ids of all texts one after another, and the offsets of each text's ids. No special token is added.
+class Encoder:
+    """Encodes a task's texts. Where no token can span two words, it encodes a word once and remembers its ids."""
 
-    Where no token can span two words, each distinct word is encoded once, which is a few times faster.
-    """
-    cuts = _word_offsets(texts) if _keeps_words_apart(tokenizer) else texts.offsets
-    words = Texts(texts.data, cuts).to_arrow().dictionary_encode()
-    ids = _encode_each(tokenizer, Texts.of(words.dictionary)).take(words.indices)
-    return ids.values.to_numpy(), ids.offsets.to_numpy()[np.searchsorted(cuts, texts.offsets)].astype(np.int64)
+    def __init__(self, tokenizer: Tokenizer):
+        # A task has one core; further threads would only take memory.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        self._tokenizer, self._by_word = tokenizer, _keeps_words_apart(tokenizer)
+        self._words, self._ids = pa.array([], pa.binary()), pa.array([], _IDS)
 
+    def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts one after another, and the offsets of each text's ids. No special token is added."""
+        cuts = _word_offsets(texts) if self._by_word else texts.offsets
+        n_known = len(self._words)
+        words = pa.concat_arrays([self._words, Texts(texts.data, cuts).to_arrow()]).dictionary_encode()
+        ids = pa.concat_arrays([self._ids, *_encode_each(self._tokenizer, Texts.of(words.dictionary[n_known:]))])
+        if words.dictionary.nbytes <= _REMEMBERED_BYTES:
+            self._words, self._ids = words.dictionary, ids
+        ids = ids.take(words.indices[n_known:])
+        return ids.values.to_numpy(), ids.offsets.to_numpy()[np.searchsorted(cuts, texts.offsets)].astype(np.int64)
 
-def _encode_each(tokenizer: Tokenizer, texts: Texts) -> pa.Array:
-    kind = pa.list_(pa.uint32())
-    encoded = [pa.array([], kind)]
+
+def _encode_each(tokenizer: Tokenizer, texts: Texts) -> Iterator[pa.Array]:
     for rows in slices_within(texts.lengths, _CALL_BYTES):
-        strings = [text.decode(errors="replace") for text in texts[rows].to_arrow().to_pylist()]
+        strings = [text.decode(errors="replace") for text in texts[rows]]
         encodings = tokenizer.encode_batch_fast(strings, add_special_tokens=False)
-        encoded.append(pa.array([encoding.ids for encoding in encodings], kind))
-    return pa.concat_arrays(encoded)
+        yield pa.array([encoding.ids for encoding in encodings], _IDS)
 
 
 def _keeps_words_apart(tokenizer: Tokenizer) -> bool:

@@ -25,6 +25,11 @@ def tokenizer():
     return tokens.load_tokenizer(tokens.read_vocabulary())
 
 
+@pytest.fixture(scope="module")
+def encoder(tokenizer):
+    return tokens.Encoder(tokenizer)
+
+
 def fewest_bins(sizes: list[int], capacity: int) -> int:
     @functools.cache
     def needed(rest: tuple[int, ...], room: int) -> int:
@@ -76,8 +81,8 @@ def test_best_fit_on_the_histogram_equals_best_fit_item_by_item(sizes):
 
 @given(texts=st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=25).map("".join), min_size=1, max_size=6))
 @settings(deadline=None, max_examples=300)
-def test_encoding_word_by_word_gives_the_ids_of_the_whole_text(tokenizer, texts):
-    ids, offsets = tokens.encode(tokenizer, Texts.of(pa.array(texts)))
+def test_encoding_word_by_word_gives_the_ids_of_the_whole_text(tokenizer, encoder, texts):
+    ids, offsets = encoder.encode(Texts.of(pa.array(texts)))
     expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
     assert [own.tolist() for own in np.split(ids, offsets[1:-1])] == expected
 
