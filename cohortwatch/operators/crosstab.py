@@ -141,19 +141,22 @@ class Crosstab:
         fields = self._cell_fields(F.col("column"), F.col("_cell"))
         return grid.select(*self._item_columns, F.col("col_no").cast("int"), *fields)
 
-    def rendered(self, render: Callable[[Column], Column]) -> DataFrame:
+    def rendered(self, render: Callable[[Column], Column], order: Sequence[str] = ()) -> DataFrame:
         """One row for each item, with the array ``cells``: ``render`` of each cell, in column order.
 
-        ``render`` is given a struct of ``cohort``, the column's facts and the measures.
+        ``render`` is given a struct of ``cohort``, the column's facts and the measures. Items are sorted
+        by ``order``, where possible before they grow to their full width.
         """
         if not self.columns.fit_one_row:
             cell = render(F.struct("cohort", *self.columns.facts, *self.measures)).alias("cell")
             in_order = F.sort_array(F.collect_list(F.struct("col_no", cell)))
-            return self.cells().groupBy(*self._item_columns).agg(in_order["cell"].alias("cells"))
+            rows = self.cells().groupBy(*self._item_columns).agg(in_order["cell"].alias("cells"))
+            return rows.orderBy(*order) if order else rows
         cells = F.transform(
             "columns", lambda column: F.struct(*self._cell_fields(column, F.col("_cells")[column["cohort"]]))
         )
-        return self.columns.attach(self.rows).select(*self._item_columns, F.transform(cells, render).alias("cells"))
+        rows = self.rows.orderBy(*order) if order else self.rows
+        return self.columns.attach(rows).select(*self._item_columns, F.transform(cells, render).alias("cells"))
 
     @property
     def _item_columns(self) -> list[str]:

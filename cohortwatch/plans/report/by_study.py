@@ -15,7 +15,7 @@ from cohortwatch.sources.workspace import stage
 STUDIES = Table("studies")
 RESULTS = Table("results")
 
-RECORDS_PER_COMMIT = 20_000_000_000
+RECORDS_PER_COMMIT = 2_000_000_000
 
 
 def report_studies(records: DataFrame, store: Store, records_per_commit: int = RECORDS_PER_COMMIT) -> None:
@@ -31,9 +31,9 @@ def report_studies(records: DataFrame, store: Store, records_per_commit: int = R
     if resumed and n_records == 0:
         return
     for wave in _waves(pending, math.ceil(n_records / records_per_commit)):
-        cells = Summaries(wave, by=["study_id"]).cells(clustered=True)
-        results = cells.drop("label", "col_no").sortWithinPartitions("study_id")
-        store.add({STUDIES: wave.select("study_id").distinct(), RESULTS: results}, "wave")
+        summaries = Summaries(wave, by=["study_id"])
+        results = summaries.cells(clustered=True).drop("label", "col_no").sortWithinPartitions("study_id")
+        store.add({STUDIES: summaries.groups, RESULTS: results}, "wave")
 
 
 def read_study(store: Store, study_id: int) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortwatch.functions.cohorts import count_subjects
+from cohortwatch.functions.expressions import sums
 from cohortwatch.functions.flags import DEFAULT_FLAGS, Flag
 from cohortwatch.operators.skew import lookup
 from cohortwatch.plans.populations import events
@@ -42,6 +43,32 @@ def flag_counts(records: DataFrame, by: Sequence[str] = (), flags: Sequence[Flag
     return count_flagged(subject_flags(records, by, flags), [*by, "cohort"], flags)
 
 
+def report_tallies(records: DataFrame, by: Sequence[str], flags: Sequence[Flag], with_terms: bool) -> DataFrame:
+    """All that tables 1 to 3 count, from one scan of the records. Each row is of one ``kind``:
+
+    * ``label``: the ``n_records`` of a cohort and label, nulls included.
+    * ``cohort``: a cohort's :func:`flag_counts`.
+    * ``term``: the ``n_subjects``, ``n_events`` and ``least_subject`` of a term in a cohort, if ``with_terms``.
+    """
+    cohort, term = [*by, "cohort"], ["pt"] if with_terms else []
+    sets = [[*cohort, "label"], [*cohort, "subject_id"], *([*cohort, "subject_id", name] for name in term)]
+    kind = F.when(F.grouping("label") == 0, "label")
+    if with_terms:
+        kind = kind.when(F.grouping("pt") == 0, "term")
+    answers = [flag.holds().alias(flag.name) for flag in flags]
+    subjects = records.groupingSets(sets, *cohort, "label", "subject_id", *term).agg(
+        kind.otherwise("cohort").alias("kind"),
+        F.count("*").alias("n_records"),
+        F.count("pt").alias("n_events"),
+        *answers,
+    )
+    totals = [F.count("*").alias("n_subjects"), *sums(["n_records", "n_events"])]
+    totals += [F.count_if(flag.name).alias(flag.name) for flag in flags]
+    if with_terms:
+        totals.append(F.min("subject_id").alias("least_subject"))
+    return subjects.groupBy(*cohort, "label", *term, "kind").agg(*totals)
+
+
 def term_subject_counts(records: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The distinct subjects of each term. Unlike in "All", a subject in two cohorts counts once."""
     return events(records).groupBy(*by, "pt").agg(count_subjects().alias("n_subjects"))

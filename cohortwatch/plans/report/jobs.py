@@ -21,22 +21,25 @@ from cohortwatch.plans.report.summaries import (
     Summaries,
     Summary,
 )
-from cohortwatch.sources.store import Table, output_store
+from cohortwatch.sources.store import Store, Table, output_store
 from cohortwatch.sources.tables import read_table, read_tables
 
 log = logging.getLogger(__name__)
 
+FAULTS = Table("faults")
+
 
 def ae_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build the four report tables, publish them together, and return them as lines of text.
 
-    If cohort keys and labels are not one-to-one, the fault is logged and nothing is published.
+    If cohort keys and labels are not one-to-one, nothing is published; the faults are logged, and all
+    are stored as the table ``FAULTS`` in the output's folder ``faults``.
     """
-    report = create_report(_records(spark, data_dir))
+    report, store = create_report(_records(spark, data_dir)), output_store(spark, output_dir, "report")
     try:
-        report.publish(output_store(spark, output_dir, "report").path)
-    except CohortFaultError as fault:
-        log.warning("The report is not published. %s", fault)
+        report.publish(store.path)
+    except CohortFaultError as error:
+        _record_faults(error, store, "The report is not published")
     return report.lines()
 
 
@@ -62,10 +65,20 @@ def ae_listing(spark: SparkSession, data_dir: str, output_dir: str | None = None
     return events
 
 
-def ae_report_by_study(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store tables 1 to 3 of every study as one long table; a rerun adds only the missing studies."""
+def ae_report_by_study(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    records_per_commit: int = by_study.RECORDS_PER_COMMIT,
+) -> DataFrame:
+    """Store tables 1 to 3 of every study as one long table; a rerun adds only the missing studies.
+
+    A stop loses at most one wave of about ``records_per_commit`` records.
+    """
     store = output_store(spark, output_dir, "study-reports")
-    by_study.report_studies(records_from_table(_records(spark, data_dir), also=["study_id"]), store)
+    records = records_from_table(_records(spark, data_dir), also=["study_id"])
+    by_study.report_studies(records, store, records_per_commit)
     return store.read(by_study.RESULTS)
 
 
@@ -131,8 +144,15 @@ def _deliver(table: Summary, spark: SparkSession, data_dir: str, output_dir: str
     """Store the wide table, unless a cohort fault forbids it, and return the long one in any case."""
     summaries = Summaries(records_from_table(_records(spark, data_dir)), [table])
     name = f"table_{table.number}"
+    store = output_store(spark, output_dir, name)
     try:
-        output_store(spark, output_dir, name).replace({Table(name): summaries.wide(table)})
-    except CohortFaultError as fault:
-        log.warning("The wide form of %s is withheld. %s", name, fault)
+        store.replace({Table(name): summaries.wide(table)})
+    except CohortFaultError as error:
+        _record_faults(error, store, f"The wide form of {name} is withheld")
     return summaries.cells().drop("table_no")
+
+
+def _record_faults(error: CohortFaultError, store: Store, outcome: str) -> None:
+    """The faults get a store of their own, so that an earlier, valid report stays published."""
+    Store(store.spark, f"{store.path}/{FAULTS.name}").replace({FAULTS: error.table})
+    log.warning("%s. %s", outcome, error)

@@ -19,21 +19,22 @@ def cohort_labels(uses: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return uses.groupBy(*by, "cohort").agg(F.min("label").alias("label"))
 
 
-def label_faults(uses: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def label_faults(uses: DataFrame, by: Sequence[str] = (), ignore_case: bool = False) -> DataFrame:
     """From :func:`label_uses`, one row for each ``fault``, with its ``n_records`` and a ``message``.
 
     * ``unusable``: a key or label is null, or is "All", which is taken by the total.
     * ``key_conflict``: one key has several labels.
-    * ``label_conflict``: one label has several keys. Case is ignored, as it is in column names.
+    * ``label_conflict``: one label has several keys. Labels compare exactly, unless ``ignore_case``.
     """
     usable = f"cohort <> '{ALL}' AND label <> '{ALL}'"
     pair = "concat('key ', coalesce(quote(cohort), 'null'), ' with label ', coalesce(quote(label), 'null'))"
+    label = "lower(label)" if ignore_case else "label"
     checks = uses.selectExpr(
         *by,
         "n_records",
         f"""inline(IF({usable},
             array(struct('key_conflict' AS fault, cohort AS name, label AS partner),
-                  struct('label_conflict' AS fault, lower(label) AS name, cohort AS partner)),
+                  struct('label_conflict' AS fault, {label} AS name, cohort AS partner)),
             array(struct('unusable' AS fault, {pair} AS name, '' AS partner))))""",
     )
     found = checks.groupBy(*by, "fault", "name").agg(

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cohortwatch.functions.flags import DEFAULT_FLAGS, Flag
 from cohortwatch.plans.report import inputs, listing
 from cohortwatch.plans.report.counts import MIN_SUBJECTS
-from cohortwatch.plans.report.summaries import SUMMARIES, CohortFaultError, Summaries
+from cohortwatch.plans.report.summaries import SUMMARIES, Summaries, with_exact_headings
 from cohortwatch.plans.transfers.parsing import QUARANTINE
 from cohortwatch.session import side_by_side
 from cohortwatch.sources.store import Store, Table
@@ -36,7 +36,7 @@ class Report(Mapping[str, DataFrame]):
             raise KeyError(name)
         summary = dict(zip(TABLE_NAMES, SUMMARIES)).get(name)
         numbered = self.summaries.wide(summary) if summary else listing.with_headings(self.listing)
-        return numbered.drop("row_no")
+        return with_exact_headings(numbered)
 
     def __contains__(self, name: object) -> bool:
         return name in TABLE_NAMES
@@ -48,7 +48,7 @@ class Report(Mapping[str, DataFrame]):
         return len(TABLE_NAMES)
 
     @property
-    def faults(self) -> list[str]:
+    def faults(self) -> DataFrame:
         return self.summaries.faults
 
     @cached_property
@@ -61,8 +61,7 @@ class Report(Mapping[str, DataFrame]):
 
     def publish(self, folder: str | PathLike) -> None:
         """Write the four tables, which replace an earlier report only once all are complete."""
-        if self.faults:
-            raise CohortFaultError(self.faults)
+        self.summaries.check_cohorts()
         spark = self.records.sparkSession
         wide, events = side_by_side(spark, lambda: list(map(self.summaries.wide, SUMMARIES)), lambda: self.listing)
         tables = dict(zip(map(Table, TABLE_NAMES), [*wide, listing.with_headings(events)]))
@@ -100,7 +99,7 @@ def read_report(spark: SparkSession, folder: str | PathLike) -> dict[str, DataFr
     """The four tables last published to ``folder``, with their rows and columns in order."""
     store = Store(spark, folder)
     commits = store.commits()
-    return {name: store.read(Table(name), commits).orderBy("row_no").drop("row_no") for name in TABLE_NAMES}
+    return {name: with_exact_headings(store.read(Table(name), commits).orderBy("row_no")) for name in TABLE_NAMES}
 
 
 def printed_report(summaries: Summaries, make_listing: Callable[[], DataFrame], by: Sequence[str] = ()) -> DataFrame:

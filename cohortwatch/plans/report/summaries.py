@@ -7,7 +7,6 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortwatch import limits
 from cohortwatch.functions.cells import count_percent_cell
 from cohortwatch.functions.cohorts import ALL
 from cohortwatch.functions.expressions import named
@@ -16,9 +15,10 @@ from cohortwatch.operators.crosstab import CohortColumns, Crosstab
 from cohortwatch.operators.ordering import number_rows
 from cohortwatch.plans.populations import in_cohorts, pool_placebo
 from cohortwatch.plans.report import counts, labels
-from cohortwatch.sources.workspace import checkpoint
+from cohortwatch.sources.workspace import checkpoint, stage
 
 _FAULTS_NAMED = 100
+_HEADING = "heading"
 
 
 @dataclass(frozen=True)
@@ -38,11 +38,17 @@ SUMMARIES = (OVERVIEW, SUBJECT_INCIDENCE, EVENT_FREQUENCY)
 
 
 class CohortFaultError(ValueError):
-    """The cohorts cannot be turned into columns; ``faults`` says why."""
+    """The cohorts cannot be turned into columns.
 
-    def __init__(self, faults: Sequence[str]):
-        self.faults = list(faults)
-        super().__init__("Cohort keys and labels must be present and one-to-one: " + "; ".join(faults))
+    ``table`` has a row for each of the ``total`` faults, and ``faults`` has the messages of the first hundred.
+    """
+
+    def __init__(self, table: DataFrame):
+        self.table, self.total = table, table.count()
+        self.faults = [message for (message,) in table.select("message").orderBy("message").take(_FAULTS_NAMED)]
+        unnamed = f"; and {self.total - len(self.faults)} more" if self.total > len(self.faults) else ""
+        rule = "Cohort keys and labels must be present and one-to-one"
+        super().__init__(f"{rule}. Faults ({self.total}): {'; '.join(self.faults)}{unnamed}")
 
 
 class Summaries:
@@ -95,40 +101,68 @@ class Summaries:
         return self._columns.arrays.select(*self._by, F.inline(F.array(*rows))).withColumn("row_no", F.expr("0L"))
 
     def wide(self, table: Summary) -> DataFrame:
-        """One table in order: ``row_no``, the item, a column of cells for each cohort label, then "All"."""
+        """One table in order, ready to store: ``row_no``, the item, a column of cells for each cohort, then "All".
+
+        Columns are named by their labels. Parquet cannot hold names that differ only in case, so such a
+        column gets a number and keeps its label as metadata, for :func:`with_exact_headings`.
+        """
         if self._by:
             raise ValueError("Each group has cohorts of its own, so there is no single wide table.")
-        if self.faults:
+        self.check_cohorts()
+        ordered = self._crosstab.transform(lambda rows: rows.where(F.col("table_no") == table.number))
+        ordered = ordered.rendered(_cell, order=["row_no"])
+        wide = ordered.selectExpr("row_no", "item", *(f"cells[{at}]" for at in range(len(self._headings))))
+        return _with_unique_names(wide, ["row_no", table.heading, *self._headings])
+
+    @cached_property
+    def faults(self) -> DataFrame:
+        """Every reason why the labels cannot head a wide table; see :func:`labels.label_faults`."""
+        return labels.label_faults(self._tallied("label"), self._by)
+
+    def check_cohorts(self) -> None:
+        if self._has_faults:
             raise CohortFaultError(self.faults)
-        headings = [column.label for column in self._columns.listed] or [ALL]
-        ordered = self._crosstab.transform(lambda rows: rows.where(F.col("table_no") == table.number).orderBy("row_no"))
-        wide = ordered.rendered(_cell).selectExpr("row_no", "item", *(f"cells[{at}]" for at in range(len(headings))))
-        return wide.toDF("row_no", table.heading, *headings)
+
+    @property
+    def groups(self) -> DataFrame:
+        """The ``by`` groups that have records, even if none of those has a cohort."""
+        return self._tallied("label").select(*self._by).distinct()
 
     @cached_property
-    def faults(self) -> list[str]:
-        """Why the cohort labels cannot head a wide table: the first hundred reasons, or none if they can."""
-        found = labels.label_faults(self._label_uses, self._by).select("message").orderBy("message")
-        faults = [message for (message,) in found.take(_FAULTS_NAMED)]
-        if not self._columns.fit_one_row:
-            faults.append(f"there are more cohorts than {limits.COHORT_COLUMNS.setting} allows columns")
-        taken = {"row_no", ALL.lower(), *(table.heading for table in self.tables)}
-        for column in self._columns.listed or ():
-            if column.label not in (None, ALL) and column.label.lower() in taken:
-                faults.append(f"cohort label '{column.label}' is the name of another column")
-        return faults
+    def _has_faults(self) -> bool:
+        return not self.faults.isEmpty()
 
     @cached_property
-    def _label_uses(self) -> DataFrame:
-        return checkpoint(labels.label_uses(pool_placebo(self._records), self._by))
+    def _headings(self) -> list[str]:
+        """The labels in column order. They make up a schema, so they are fetched however many there are."""
+        columns = self._columns.listed or self._columns.frame.orderBy("_is_all", "cohort").select("label").collect()
+        return [column.label for column in columns] or [ALL]
+
+    @cached_property
+    def _tallies(self) -> DataFrame:
+        with_terms = self.tables != (OVERVIEW,)
+        tallies = counts.report_tallies(pool_placebo(self._records), self._by, self._flags, with_terms)
+        # The terms of many groups are numerous, and the readers of the other kinds should not pass over them.
+        return stage(tallies, "kind") if self._by else checkpoint(tallies)
+
+    def _tallied(self, kind: str) -> DataFrame:
+        return self._tallies.where(F.col("kind") == kind)
 
     @cached_property
     def _columns(self) -> CohortColumns:
-        totals = counts.flag_counts(in_cohorts(self._records), self._by, self._flags)
-        headings = labels.cohort_labels(self._label_uses, self._by)
-        cohorts = totals.join(headings, [*self._by, "cohort"])
+        numbers = ["n_subjects", "n_events", *(flag.name for flag in self._flags)]
+        totals = [F.expr(f"sum(IF(kind = 'cohort', `{name}`, 0)) AS `{name}`") for name in numbers]
+        cohorts = self._tallies.where("kind <> 'term' AND cohort IS NOT NULL").groupBy(*self._by, "cohort")
+        cohorts = cohorts.agg(F.min("label").alias("label"), *totals)
         return CohortColumns(cohorts, self._by, facts=["label", "n_subjects", "n_events"])
 
+    def _common_terms(self) -> DataFrame:
+        terms = self._tallied("term").where("pt IS NOT NULL AND cohort IS NOT NULL")
+        if self._min_subjects == 2:
+            return counts.with_second_subject(terms, self._by)
+        common = counts.common_terms(in_cohorts(self._records), self._by, self._min_subjects)
+        return terms.join(common, [*self._by, "pt"], "left_semi")
+
     @cached_property
     def _crosstab(self) -> Crosstab:
         """All tables' items in one crosstab, so that they share each pass over the records."""
@@ -136,13 +170,31 @@ class Summaries:
         items += [_item(OVERVIEW, F.lit(flag.label), flag.name) for flag in self._flags]
         found = self._columns.cohorts.select(*self._by, "cohort", F.inline(F.array(*items)))
         if terms := [_item(table, F.col("pt"), table.measure) for table in self.tables if table != OVERVIEW]:
-            common = counts.common_term_counts(in_cohorts(self._records), self._by, self._min_subjects)
-            found = found.unionByName(common.select(*self._by, "cohort", F.inline(F.array(*terms))))
+            found = found.unionByName(self._common_terms().select(*self._by, "cohort", F.inline(F.array(*terms))))
         order = [F.desc("n"), "item", F.desc("is_total")]
         crosstab = Crosstab.of(found, self._columns, ["table_no", "item", "is_total"], ["n"])
         return crosstab.transform(lambda rows: number_rows(checkpoint(rows), order, [*self._by, "table_no"]))
 
 
+def with_exact_headings(stored: DataFrame) -> DataFrame:
+    """A numbered table as it is shown: without ``row_no``, and with each cohort's label exactly as it was given."""
+    shown = stored.drop("row_no")
+    return shown.toDF(*(field.metadata.get(_HEADING, field.name) for field in shown.schema))
+
+
+def _with_unique_names(frame: DataFrame, headings: Sequence[str]) -> DataFrame:
+    names, taken = [], set()
+    for number, name in enumerate(headings):
+        while name.lower() in taken or name.upper() in taken:
+            name = f"{name} ({number})"
+        names.append(name)
+        taken |= {name.lower(), name.upper()}
+    if names == list(headings):
+        return frame.toDF(*names)
+    columns = (frame[at].alias(name, metadata={_HEADING: headings[at]}) for at, name in enumerate(names))
+    return frame.select(*columns)
+
+
 def _item(table: Summary, name: Column, count: str, is_total: bool = False) -> Column:
     """The total row is marked, since a term may have the same name."""
     return F.struct(

@@ -61,6 +61,22 @@ def either_route(request, configure) -> None:
     configure(TIGHT_LIMITS if request.param == "tight limits" else {})
 
 
+@pytest.fixture
+def rows_read(spark):
+    """A function that gives the rows read from files by each stage that ran since it was last called."""
+    context = spark.sparkContext._jsc.sc()
+    next_stage = context.dagScheduler().nextStageId()
+
+    def since_last_call() -> list[int]:
+        nonlocal next_stage
+        context.listenerBus().waitUntilEmpty()
+        first, next_stage = next_stage, context.dagScheduler().nextStageId()
+        stages = (at for at in range(first, next_stage) if context.statusTracker().getStageInfo(at).isDefined())
+        return [context.statusStore().lastStageAttempt(number).inputRecords() for number in stages]
+
+    return since_last_call
+
+
 @pytest.fixture
 def store(spark, tmp_path) -> Store:
     return Store(spark, tmp_path / "store")

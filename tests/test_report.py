@@ -137,12 +137,11 @@ def test_a_flag_may_use_a_column_of_the_callers_own(spark, rows):
     ("row", "change", "named"),
     [
         (1, {"group_label": "1.5mg"}, "key '1' has several labels"),
-        (12, {"group_label": "5 MG"}, "label '5 mg' has several keys"),
+        (12, {"group_label": "5 mg"}, "label '5 mg' has several keys"),
         (12, {"group_number": "0"}, "key '0' has several labels"),
         (12, {"group_number": None}, "key null with label '50 mg'"),
         (1, {"group_label": None}, "key '1' with label null"),
         (12, {"group_label": "All"}, "key '10' with label 'All'"),
-        (12, {"group_label": "PT"}, "label 'PT' is the name of another column"),
     ],
 )
 def test_cohort_faults_are_named_and_keep_the_report_unpublished(spark, rows, store, row, change, named):
@@ -155,6 +154,47 @@ def test_cohort_faults_are_named_and_keep_the_report_unpublished(spark, rows, st
     assert store.is_empty()
 
 
+def test_labels_need_only_differ_exactly(spark, rows, store):
+    labels = ["ALL", "PT", "pt", "Row_No", "5 mU", "5 MU", "5 mu (7)", "a.b `c`"]
+    cohorts = [rows[1] | {"group_number": str(at), "group_label": it, "subject_id": it} for at, it in enumerate(labels)]
+    report = create_report(typed(spark, cohorts))
+    report.publish(store.path)
+    tables = read_report(spark, store.path)
+    assert tables["table_2"].columns == report["table_2"].columns == ["pt", *labels, "All"]
+    assert sum(map(printed, tables.values()), []) == [row.line for row in sorted(report.lines().collect())]
+
+
+def test_more_than_a_thousand_cohorts_are_published(spark, rows, store):
+    keys = sorted(map(str, range(1, 1002)))
+    cohorts = [rows[1] | {"group_number": key, "group_label": f"{key} mg", "subject_id": key} for key in keys]
+    create_report(typed(spark, [*cohorts, cohorts[-1]])).publish(store.path)
+    tables = read_report(spark, store.path)
+    assert tables["table_1"].columns == ["item", *(f"{key} mg" for key in keys), "All"]
+    assert tables["table_3"].first()[-3:] == (" 1  (100%)", " 2  (100%)", "1002  (100%)")
+    assert tables["table_4"].count() == 1002
+
+
+def test_the_routes_for_large_data_publish_the_same_tables(spark, rows, store, tight_limits):
+    create_report(typed(spark, rows.values())).publish(store.path)
+    assert {name: printed(table) for name, table in read_report(spark, store.path).items()} == EXPECTED
+
+
+def test_the_error_counts_and_holds_the_faults_that_it_does_not_name(spark, rows):
+    unlabelled = [rows[1] | {"group_number": str(key), "group_label": None} for key in range(130)]
+    with pytest.raises(CohortFaultError, match=r"Faults \(130\): .*; and 30 more$") as raised:
+        create_report(typed(spark, unlabelled))["table_1"]
+    assert raised.value.table.count() == 130
+
+
+@pytest.mark.parametrize(("job", "n_scans"), [(jobs.ae_overview, 1), (jobs.ae_report, 3), (jobs.ae_report_by_study, 2)])
+def test_the_records_are_scanned_no_more_often_than_needed(spark, rows, tmp_path, rows_read, job, n_scans):
+    copies = typed(spark, rows.values()).selectExpr("*", "1L AS study_id", "explode(sequence(1, 500)) AS copy")
+    copies.coalesce(1).write.parquet(f"{tmp_path}/ae_records.parquet")
+    rows_read()
+    job(spark, str(tmp_path)).collect()
+    assert rows_read().count(500 * len(rows)) == n_scans
+
+
 def test_every_missing_column_is_named_at_once(spark, rows, tmp_path):
     with pytest.raises(MissingColumnsError, match="end_time, sae$"):
         create_report(typed(spark, rows.values()).drop("sae", "end_time"))
@@ -183,6 +223,8 @@ def test_a_single_table_job_stores_its_wide_table(spark, rows, tmp_path, store):
     data_dir = write_tables(tmp_path, {"ae_records": [row.asDict() for row in typed(spark, rows.values()).collect()]})
     jobs.ae_event_frequency(spark, data_dir, store.path)
     assert printed(store.read(Table("table_3")).drop("row_no")) == EXPECTED["table_3"]
+    jobs.ae_listing(spark, data_dir, store.path)
+    assert printed(store.read(Table("table_4")).orderBy("row_no").drop("row_no")) == EXPECTED["table_4"]
 
 
 def test_a_fault_withholds_only_the_wide_table(spark, awkward_dir, store, caplog):
@@ -190,6 +232,8 @@ def test_a_fault_withholds_only_the_wide_table(spark, awkward_dir, store, caplog
         assert jobs.ae_overview(spark, awkward_dir, store.path).count() > 0
     assert "cohort key null with label '1.5 mg'" in caplog.text
     assert store.is_empty()
+    stored = Store(spark, f"{store.path}/faults").read(jobs.FAULTS).collect()
+    assert f"Faults ({len(stored)})" in caplog.text and all(fault.message in caplog.text for fault in stored)
 
 
 def test_an_assembled_input_counts_every_enrolled_subject_once(spark, sample_dir):
@@ -216,20 +260,19 @@ def test_several_studies_have_no_single_wide_table(spark, awkward_dir):
 
 
 def test_a_stopped_run_by_study_is_completed_without_doubles(spark, awkward_dir, store, monkeypatch):
-    records = read_table(spark, awkward_dir, "ae_records")
     whole = rows_of(jobs.ae_report_by_study(spark, awkward_dir))
 
-    def stop_after_commit(tables, label):
-        Store.add(store, tables, label)
+    def stop_after_commit(self, tables, label, add=Store.add):
+        add(self, tables, label)
         raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(store, "add", stop_after_commit)
-        by_study.report_studies(records, store, records_per_commit=250)
+        patch.setattr(Store, "add", stop_after_commit)
+        jobs.ae_report_by_study(spark, awkward_dir, store.path, records_per_commit=250)
     assert 0 < store.read(by_study.RESULTS).count() < len(whole)
 
-    by_study.report_studies(records, store)
-    by_study.report_studies(records, store)
+    jobs.ae_report_by_study(spark, awkward_dir, store.path)
+    jobs.ae_report_by_study(spark, awkward_dir, store.path)
     assert len(store.commits()) == 2
     assert rows_of(store.read(by_study.RESULTS)) == whole
     assert rows_of(by_study.read_study(store, 3)) == [row for row in whole if row[0] == 3]
