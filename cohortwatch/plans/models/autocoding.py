@@ -30,11 +30,8 @@ _MIN_TERMS = 3
 # A word stands for a word of a term if this share of the terms it was used for have that word.
 _MIN_AGREEMENT = 0.4
 
-# Words of these lengths are also matched despite one slip: a letter or a space missing, added or changed.
-_SHORTEST_FUZZY, _LONGEST_FUZZY = 3, 40
-
-# With more meanings than this, leaving out just one of them will not turn a wording into a term.
-_MOST_NEAR_A_TERM = 32
+# From this length on, a word is also matched despite one slip: a letter or a space missing, added or changed.
+_SHORTEST_FUZZY = 3
 
 
 @dataclass(frozen=True)
@@ -71,9 +68,14 @@ class TermCoder:
         wordings = rows.select("reported_term").distinct()
         wordings = checkpoint(wordings.select(key.alias("_wording"), _words("reported_term").alias("words")))
         understood = _meanings(wordings, self.lexicon, self.rules.select(F.explode("meanings").alias("meaning")))
-        tried = understood.withColumn("meanings", F.explode(_subsets(F.col("meanings"))))
+        # Subsets are tried by their signatures, so the work is linear in the number of a wording's meanings.
+        signed = understood.withColumn("whole", computed_once(_signature("meanings")))
+        alone = F.transform("meanings", lambda meaning: F.xxhash64(meaning))
+        all_but_one = F.transform(alone, lambda one: one.bitwiseXOR(F.col("whole")))
+        subsets = F.concat(F.array("whole", F.lit(0)), all_but_one, alone)
+        tried = signed.select("_wording", F.explode(subsets).alias("signature"))
         best = F.max(F.struct(F.size("meanings"), "strength", "pt"))["pt"]
-        matched = lookup(tried, self.rules, "meanings", costly=True)
+        matched = lookup(tried, self.rules.withColumn("signature", _signature("meanings")), "signature", costly=True)
         proposals = matched.groupBy("_wording").agg(best.alias("predicted_pt"))
         return lookup(rows.withColumn("_wording", key), checkpoint(proposals), "_wording", "left").drop("_wording")
 
@@ -96,14 +98,18 @@ def _spellings(word: Column) -> Column:
 
 
 def _at_each_letter(word: Column, variant: Callable[[Column], Column]) -> Column:
-    fuzzy = F.length(word).between(_SHORTEST_FUZZY, _LONGEST_FUZZY)
+    fuzzy = F.length(word) >= _SHORTEST_FUZZY
     return F.when(fuzzy, F.transform(F.sequence(F.lit(1), F.length(word)), variant)).otherwise(F.array())
 
 
+def _signature(meanings: str) -> Column:
+    """A hash of a set of meanings, from which any one of them can be taken out again by XOR."""
+    return F.aggregate(meanings, F.lit(0).cast("long"), lambda whole, meaning: whole.bitwiseXOR(F.xxhash64(meaning)))
+
+
 def _subsets(meanings: Column) -> Column:
     """All the meanings, all but each one, each one alone, and none."""
-    dispensable = F.when(F.size(meanings) <= _MOST_NEAR_A_TERM, meanings).otherwise(F.array())
-    all_but_one = F.transform(dispensable, lambda meaning: F.array_remove(meanings, meaning))
+    all_but_one = F.transform(meanings, lambda meaning: F.array_remove(meanings, meaning))
     alone = F.transform(meanings, lambda meaning: F.array(meaning))
     return F.array_distinct(F.concat(F.array(meanings, F.array()), all_but_one, alone))
 
@@ -142,7 +148,10 @@ def _senses(words: DataFrame, lexicon: DataFrame) -> DataFrame:
     word = F.col("word")
     spelt = F.transform(_spellings(word), lambda spelling: F.array(spelling))
     cut = _at_each_letter(word, lambda at: F.array(F.left(word, at), F.substr(word, at + 1)))
-    readings = words.select("word", F.posexplode(F.concat(spelt, cut)).alias("at", "parts"))
+    # No reading of a word can be in the lexicon if it is longer than any two of its words together.
+    longest = lexicon.agg(F.max(F.length("spelling"))).first()[0] or 0
+    readable = words.where(F.length(word) <= 2 * longest)
+    readings = readable.select("word", F.posexplode(F.concat(spelt, cut)).alias("at", "parts"))
     found = readings.withColumn("spelling", F.explode("parts")).join(lexicon, "spelling").groupBy("word", "at", "parts")
     found = found.agg(
         F.expr("count(*) = size(parts) AS is_complete"),

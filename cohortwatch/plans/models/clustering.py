@@ -1,31 +1,48 @@
 """Grouping subjects by the terms that they reported."""
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import HashingTF, Normalizer
-from pyspark.sql import DataFrame
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from cohortwatch.errors import ConvergenceError
+from cohortwatch.functions.expressions import named
+from cohortwatch.operators.ordering import number_rows
+from cohortwatch.operators.skew import lookup
 from cohortwatch.plans.populations import subject_terms
-from cohortwatch.sources.workspace import checkpoint
+from cohortwatch.sources.workspace import checkpoint, stage
 
-# Terms are hashed into this many coordinates, many times the size of a coding dictionary. That bounds
-# both a profile and a cluster centre, however many free-text terms the records hold.
-COORDINATES = 2**16
 
+def safety_clusters(records: DataFrame, n_clusters: int = 8, seed: int = 0, max_steps: int = 1000) -> DataFrame:
+    """Assign each identified subject with an event a ``cluster_no`` from 1, by k-means on :func:`term_profiles`.
 
-def safety_clusters(records: DataFrame, n_clusters: int = 8, seed: int = 0) -> DataFrame:
-    """Assign each identified subject with an event a ``cluster_no`` from 1, by k-means.
-
-    A subject's profile marks their distinct terms and has length 1, so subjects are grouped by which
-    terms they had rather than by how many.
+    Raises ``ConvergenceError`` if the centres still move after ``max_steps``.
     """
-    # Gathering codes from a fixed range, rather than the terms, bounds each subject's set.
-    code = F.pmod(F.xxhash64("pt"), F.lit(COORDINATES * 16))
-    subjects = subject_terms(records).groupBy("subject_id")
-    subjects = subjects.agg(F.count("*").alias("n_terms"), F.collect_set(code).alias("terms"))
-    marked = HashingTF(inputCol="terms", outputCol="marks", numFeatures=COORDINATES, binary=True).transform(subjects)
-    profiles = checkpoint(Normalizer(inputCol="marks", outputCol="features").transform(marked).drop("terms", "marks"))
+    profiles = checkpoint(term_profiles(records))
     if profiles.isEmpty():
         return profiles.select("subject_id", "n_terms", F.lit(1).alias("cluster_no"))
-    model = KMeans(k=n_clusters, seed=seed, maxIter=50, tol=1e-3, solver="row").fit(profiles)
+    model = KMeans(k=n_clusters, seed=seed, maxIter=max_steps + 1, tol=1e-3, solver="row").fit(profiles)
+    if model.summary.numIter > max_steps:
+        raise ConvergenceError(f"The clusters did not settle within {max_steps} steps.")
     return model.transform(profiles).selectExpr("subject_id", "n_terms", "prediction + 1 AS cluster_no")
+
+
+def term_profiles(records: DataFrame) -> DataFrame:
+    """Each subject's ``n_terms`` and ``features``: a sparse vector with a coordinate of its own for every term.
+
+    It marks their distinct terms and has length 1, so it tells which terms they had rather than how many.
+    """
+    held = stage(subject_terms(records))
+    terms = number_rows(checkpoint(held.select("pt").distinct()), ["pt"]).selectExpr("pt", "int(row_no - 1) AS index")
+    subjects = lookup(held, terms, "pt").groupBy("subject_id")
+    subjects = subjects.agg(F.count("*").alias("n_terms"), F.sort_array(F.collect_list("index")).alias("indices"))
+    values = F.array_repeat(1 / F.sqrt("n_terms"), F.size("indices"))
+    features = _sparse_vector(terms.count(), F.col("indices"), values)
+    return subjects.select("subject_id", "n_terms", features.alias("features"))
+
+
+def _sparse_vector(size: int, indices: Column, values: Column) -> Column:
+    """Spark has no function that makes a sparse vector, but can read one from JSON, without leaving the JVM."""
+    fields = F.struct(*named({"type": F.lit(0), "size": F.lit(size), "indices": indices, "values": values}))
+    return F.from_json(F.to_json(F.struct(fields.alias("vector"))), StructType().add("vector", VectorUDT()))["vector"]

@@ -7,6 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cohortwatch.errors import ConvergenceError
 from cohortwatch.functions.cohorts import is_placebo
 from cohortwatch.functions.expressions import finite, folded
 from cohortwatch.functions.flags import is_serious, led_to_discontinuation
@@ -17,6 +18,8 @@ from cohortwatch.sources.workspace import checkpoint, stage
 
 HELD_OUT_ONE_IN = 5
 
+_MAX_STEPS = 1000
+
 # A term's own record counts for half once this many serious events are expected of it.
 _PRIOR_EVENTS = 2.0
 
@@ -79,12 +82,13 @@ def fit_probability(train: DataFrame, outcome: Column, features: Sequence[Column
         return [F.zeroifnull(column - (mean or 0.0)) for column, mean in zip(columns, means)]
 
     vectors = distinct.withColumn("features", array_to_vector(F.array(*centred([F.col(name) for name in names]))))
-    model = LogisticRegression(weightCol="count", regParam=1 / n_rows, tol=1e-5).fit(vectors)
+    model = LogisticRegression(weightCol="count", regParam=1 / n_rows, tol=1e-5, maxIter=_MAX_STEPS).fit(vectors)
+    if model.summary.totalIterations >= _MAX_STEPS:
+        raise ConvergenceError(f"The regression did not converge within {_MAX_STEPS} steps.")
     weights = model.coefficients.toArray().tolist()
     log_odds = sum((value * weight for value, weight in zip(centred(values), weights)), F.lit(model.intercept))
     return 1 / (1 + F.exp(-log_odds))
 
 
 def _subject_features() -> list[Column]:
-    """Weight is rounded to tens of kilograms, which keeps the number of distinct rows small."""
-    return [F.log1p("dose_mg"), F.col("age"), folded("sex") == "f", F.rint(F.col("weight_kg") / 10)]
+    return [F.log1p("dose_mg"), F.col("age"), folded("sex") == "f", F.col("weight_kg")]

@@ -6,15 +6,19 @@ So Spark reduces the subjects to those once, and Newton's method then runs on on
 """
 
 import math
+from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortwatch import limits
+from cohortwatch.errors import ConvergenceError
 from cohortwatch.functions.expressions import finite
-from cohortwatch.operators.skew import spread
+from cohortwatch.operators.skew import lookup, spread
 from cohortwatch.plans.populations import dosed, subject_terms
 from cohortwatch.plans.risk import newton
 from cohortwatch.plans.risk.newton import Fit, Sums, Term
@@ -27,16 +31,20 @@ cloudpickle.register_pickle_by_value(newton)
 _FIELDS = "array<double>"
 
 
-def fit_dose_response(subjects: DataFrame, records: DataFrame, min_subjects: int = 10) -> DataFrame:
+def fit_dose_response(
+    subjects: DataFrame, records: DataFrame, min_subjects: int = 10, max_steps: int = 200
+) -> DataFrame:
     """The maximum-likelihood ``base_odds`` exp(a) and ``odds_ratio`` exp(b) of each term with ``min_subjects``.
 
     Dosed subjects with a finite dose of 0 or more count. Both values are null where no finite
     maximum exists, because some dose separates the subjects with the term from those without.
+    Raises ``ConvergenceError`` if a maximum is not reached within ``max_steps``.
     """
     exposed = dosed(subjects).where(finite("dose_mg") >= 0).select("subject_id", F.log1p("dose_mg").alias("x"))
     levels = checkpoint(exposed.groupBy("x").agg(F.count("*").alias("n")))
     n_levels, n_exposed = levels.agg(F.count("*"), F.zeroifnull(F.sum("n"))).first()
-    affected = subject_terms(records).join(exposed, "subject_id").groupBy("pt", "x").agg(F.count("*").alias("n"))
+    affected = lookup(subject_terms(records), exposed, "subject_id", costly=True)
+    affected = affected.groupBy("pt", "x").agg(F.count("*").alias("n"))
 
     n = F.sum("n")
     term = Term(n, F.expr("sum(n * x)") / n, F.min("x"), F.min_by("n", "x"), F.max("x"), F.max_by("n", "x"))
@@ -47,30 +55,39 @@ def fit_dose_response(subjects: DataFrame, records: DataFrame, min_subjects: int
     terms = checkpoint(terms.where(F.col("n_subjects") >= min_subjects))
 
     n_blocks = math.ceil(n_levels / limits.GROUP_ROWS.of(subjects.sparkSession))
-    fitted = _fit_in_place(terms, levels) if n_blocks <= 1 else _fit_over_blocks(terms, levels, n_blocks)
+    if n_blocks <= 1:
+        fitted = _fit_in_place(terms, levels, max_steps)
+    else:
+        fitted = _fit_over_blocks(terms, levels, n_blocks, max_steps)
+    if unfinished := fitted.where(_of_fit("state") == newton.SEARCHING).first():
+        raise ConvergenceError(f"Some curves, such as that of {unfinished.pt!r}, need more than {max_steps} steps.")
     slope = F.when(_of_fit("state") != newton.SEPARATED, _of_fit("slope"))
     intercept = _of_fit("level") - slope * F.col("term")[Term._fields.index("centre")]
     return fitted.select("pt", "n_subjects", F.exp(intercept).alias("base_odds"), F.exp(slope).alias("odds_ratio"))
 
 
-def _fit_in_place(terms: DataFrame, levels: DataFrame) -> DataFrame:
+def _fit_in_place(terms: DataFrame, levels: DataFrame, max_steps: int) -> DataFrame:
     """The histogram is known to be small: every task gets a copy, and takes all the steps for its terms."""
     histogram = [column.to_numpy() for column in levels.toArrow().columns]
 
     @F.pandas_udf(_FIELDS)
     def solve(term_rows: pd.Series, fits: pd.Series) -> pd.Series:
-        return pd.Series([newton.solve(Term(*term), Fit(*fit), *histogram) for term, fit in zip(term_rows, fits)])
+        starts = zip(term_rows, fits)
+        return pd.Series([newton.solve(Term(*term), Fit(*fit), *histogram, max_steps) for term, fit in starts])
 
-    return spread(terms, "pt").withColumn("fit", solve("term", "fit"))
+    return checkpoint(spread(terms, "pt").withColumn("fit", solve("term", "fit")))
 
 
-def _fit_over_blocks(terms: DataFrame, levels: DataFrame, n_blocks: int) -> DataFrame:
-    """Doses vary from subject to subject: each step visits the blocks of the histogram where they lie."""
+def _fit_over_blocks(terms: DataFrame, levels: DataFrame, n_blocks: int, max_steps: int) -> DataFrame:
+    """Doses vary from subject to subject: in each step, whole batches of terms visit each block of the histogram."""
 
-    @F.pandas_udf(_FIELDS)
-    def add_up(term_rows: pd.Series, fits: pd.Series, xs: pd.Series, ns: pd.Series) -> pd.Series:
-        visits = zip(term_rows, fits, xs, ns)
-        return pd.Series([newton.add_up(Term(*term), Fit(*fit), x, n) for term, fit, x, n in visits])
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for visitors, block in (visit for batch in batches for visit in zip(batch["terms"], batch["levels"])):
+            names, *arrays = visitors.values.flatten()
+            matrices = (array.flatten().to_numpy().reshape(len(names), -1) for array in arrays)
+            sums = newton.add_up_batch(*matrices, *(column.to_numpy() for column in block.values.flatten()))
+            offsets = np.arange(len(names) + 1) * len(Sums._fields)
+            yield pa.record_batch({"pt": names, "sums": pa.ListArray.from_arrays(offsets, sums.ravel())})
 
     @F.pandas_udf(_FIELDS)
     def step(term_rows: pd.Series, fits: pd.Series, totals: pd.Series) -> pd.Series:
@@ -81,13 +98,18 @@ def _fit_over_blocks(terms: DataFrame, levels: DataFrame, n_blocks: int) -> Data
     blocks = checkpoint(blocks.agg(F.collect_list(F.struct("x", "n")).alias("levels")))
     total = F.array(*(F.sum(F.col("sums")[at]) for at in range(len(Sums._fields)))).alias("sums")
     searching = _of_fit("state") == newton.SEARCHING
-    for _ in range(newton.MAX_STEPS):
-        if terms.where(searching).isEmpty():
+    for _ in range(max_steps):
+        active = terms.where(searching)
+        n_batches = math.ceil(active.count() / limits.GROUP_ROWS.of(terms.sparkSession))
+        if n_batches == 0:
             break
-        visits = terms.where(searching).withColumn("block", F.expr(f"explode(sequence(0L, {n_blocks - 1}))"))
-        visits = spread(visits, "pt", "block").join(blocks, "block")
-        summed = visits.withColumn("sums", add_up("term", "fit", "levels.x", "levels.n")).groupBy(*terms.columns)
-        stepped = summed.agg(total).withColumn("fit", step("term", "fit", "sums")).drop("sums")
+        batches = active.groupBy(F.pmod(F.xxhash64("pt"), F.lit(n_batches)))
+        batches = batches.agg(F.collect_list(F.struct("pt", "term", "fit")).alias("terms"))
+        visits = batches.withColumn("block", F.expr(f"explode(sequence(0L, {n_blocks - 1}))"))
+        visits = visits.repartition(n_blocks, "block").join(blocks.repartition(n_blocks, "block"), "block")
+        sums = visits.select("terms", "levels").mapInArrow(add_up, f"pt string, sums {_FIELDS}")
+        sums = sums.groupBy("pt").agg(total)
+        stepped = active.join(sums, "pt").withColumn("fit", step("term", "fit", "sums")).drop("sums")
         terms = checkpoint(stepped.unionByName(terms.where(~searching)).hint("rebalance", "pt"))
     return terms
 

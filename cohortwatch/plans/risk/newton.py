@@ -9,8 +9,8 @@ from typing import NamedTuple
 
 import numpy as np
 
-MAX_STEPS = 200
 _TOLERANCE = 1e-10
+_CELLS_AT_ONCE = 1_000_000
 
 SEARCHING, CONVERGED, SEPARATED = 0.0, 1.0, 2.0
 
@@ -55,14 +55,24 @@ class Sums(NamedTuple):
 
 
 def add_up(term: Term, fit: Fit, x: np.ndarray, n: np.ndarray) -> Sums:
-    """The totals over a histogram, or a part of one, with ``n`` subjects at each ``x``."""
+    """The totals over a histogram, or a part of one, with ``n`` subjects at each ``x``.
+
+    The fields of ``term`` and ``fit`` may be columns of a matrix, which gives the totals of many terms at once.
+    """
     u = x - term.centre
     log_odds = fit.level + fit.slope * u
     log_norm = np.logaddexp(0, log_odds)
     p = n * np.exp(log_odds - log_norm)
     w = p * np.exp(-log_norm)
-    parts = (n * log_norm, p, p * u, w, w * u, w * u * u, n[x < term.highest], n[x > term.lowest])
-    return Sums(*(float(part.sum()) for part in parts))
+    parts = (n * log_norm, p, p * u, w, w * u, w * u * u, n * (x < term.highest), n * (x > term.lowest))
+    return Sums(*(part.sum(axis=-1) for part in parts))
+
+
+def add_up_batch(terms: np.ndarray, fits: np.ndarray, x: np.ndarray, n: np.ndarray) -> np.ndarray:
+    """:func:`add_up` for each row of ``terms`` and ``fits``, in matrices of bounded size."""
+    n_slices = math.ceil(len(terms) * len(x) / _CELLS_AT_ONCE)
+    slices = zip(np.array_split(terms, n_slices), np.array_split(fits, n_slices))
+    return np.hstack([add_up(Term(*term.T[..., None]), Fit(*fit.T[..., None]), x, n) for term, fit in slices]).T
 
 
 def step(term: Term, fit: Fit, sums: Sums) -> Fit:
@@ -82,9 +92,9 @@ def step(term: Term, fit: Fit, sums: Sums) -> Fit:
     return Fit(fit.level + d_level, fit.slope + d_slope, d_level, d_slope, likelihood, state)
 
 
-def solve(term: Term, fit: Fit, x: np.ndarray, n: np.ndarray) -> Fit:
-    """Take all the steps, given the whole histogram."""
-    for _ in range(MAX_STEPS):
+def solve(term: Term, fit: Fit, x: np.ndarray, n: np.ndarray, max_steps: int) -> Fit:
+    """Take all the steps, given the whole histogram. The fit is still ``SEARCHING`` if they were too few."""
+    for _ in range(max_steps):
         fit = step(term, fit, add_up(term, fit, x, n))
         if fit.state != SEARCHING:
             break

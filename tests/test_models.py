@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cohortwatch.catalog import defining_sql
+from cohortwatch.errors import ConvergenceError
 from cohortwatch.plans.models import clustering, jobs, scoring
 from cohortwatch.plans.models.autocoding import TermCoder
 from cohortwatch.sources.store import Store
@@ -98,6 +99,38 @@ def test_a_saved_coder_handles_synonyms_slips_and_terms_never_reported(spark, st
     assert dict(TermCoder.load(Store(spark, store.path)).code(later).collect()) == expected
 
 
+def test_long_words_and_long_wordings_are_coded_like_short_ones(spark):
+    # Made-up terms, and a deliberate misspelling.
+    long_word, many = "hypercholesterolaemicencephalomyelopathic", [f"w{at}x{at}y{at}" for at in range(32)]
+    terms = ["Head pain", f"{long_word}al", " ".join(many), *many]
+    expected = {f"{long_word}l": terms[1], f"{terms[2]} pain": terms[2]}
+    examples = spark.createDataFrame([("head pain", "Head pain")] * 9, "reported_term string, pt string")
+    coder = TermCoder.train(examples, frame(spark, "term_dictionary", ({"pt": term} for term in terms)))
+    assert len(long_word) > 40
+    assert dict(coder.code(spark.createDataFrame(zip(expected), "reported_term string")).collect()) == expected
+
+
+def test_the_risk_follows_small_differences_in_weight(spark):
+    usual = {"site_id": 1, "first_dose_date": day(0)}
+    roster = ({"subject_id": str(at), "weight_kg": 70 + at / 10, **usual} for at in range(20))
+    subjects = frame(spark, "subjects", roster)
+    stopped = records_frame(spark, ({"subject_id": str(at), "discontinuation": "yes"} for at in (9, 15, 17, 18, 19)))
+    risks = {int(row.subject_id): row.risk for row in scoring.discontinuation_risks(subjects, stopped).collect()}
+    assert risks[0] < risks[10] < risks[19]
+
+
+def test_every_term_has_a_coordinate_of_its_own(spark):
+    records = spark.range(70_000).selectExpr("string(id % 700) AS subject_id", "concat('term ', id) AS pt")
+    profiles = [row.features for row in clustering.term_profiles(records).collect()]
+    assert sorted(index for profile in profiles for index in profile.indices) == list(range(70_000))
+    assert all(profile.norm(2) == pytest.approx(1) for profile in profiles)
+
+
+def test_clusters_that_have_not_settled_are_an_error(spark, sample_dir):
+    with pytest.raises(ConvergenceError):
+        clustering.safety_clusters(read_table(spark, sample_dir, "ae_records"), max_steps=1)
+
+
 @pytest.mark.parametrize("size", ["sf0.001", "sf0.01"])
 def test_clusters_are_tight_and_stable(spark, data_root, size):
     data_dir = str(data_root / size)

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from cohortwatch import limits
+from cohortwatch.errors import ConvergenceError
 from cohortwatch.plans.risk import jobs
 from cohortwatch.plans.risk.dose_response import fit_dose_response
 from cohortwatch.plans.risk.signals import treatment_signals
@@ -97,6 +98,13 @@ def test_dose_response_equals_bisection(spark, configure, levels_per_task):
         assert row[2:] == (expected if None in expected else pytest.approx(expected, rel=1e-8, abs=0)), row.pt
 
 
+def test_a_fit_that_runs_out_of_steps_is_an_error(spark, either_route):
+    roster = ({"subject_id": str(at), "dose_mg": float(at), "first_dose_date": day(0)} for at in range(40))
+    events = ({"subject_id": str(at), "pt": "Rash"} for at in range(9, 40, 2))
+    with pytest.raises(ConvergenceError, match="Rash"):
+        fit_dose_response(frame(spark, "subjects", roster), records_frame(spark, events), max_steps=2)
+
+
 def test_dose_response_solves_the_score_equations_on_sample_data(spark, sample_dir):
     with duck(sample_dir) as connection:
         subjects = connection.sql(
