@@ -9,7 +9,7 @@ from cohortwatch.sources.tables import REPORT_COLUMNS
 from cohortwatch.sources.workspace import checkpoint
 
 # Deleted records stay in the table, marked, so that an older change that comes late cannot revive them.
-VERSIONS = Table("records", key=("row_id",))
+VERSIONS = Table("records", key=("row_id",), bucket_by="row_id")
 
 CONTENT = ("study_id", *REPORT_COLUMNS)
 
@@ -33,9 +33,10 @@ def latest_changes(changes: DataFrame) -> DataFrame:
     return changes.groupBy("row_id").agg(latest.alias("latest")).select("row_id", "latest.*")
 
 
-def effective_changes(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    """The :func:`latest_changes` that are newer than the stored version, with that one's ``old_study_id``."""
+def effective_changes(changes: DataFrame, store: Store, versions: Table) -> DataFrame:
+    """The :func:`latest_changes` that are newer than the stored ``versions``, with their ``old_study_id``."""
     latest = checkpoint(latest_changes(changes))
+    stored = store.read_buckets_of(versions, latest)
     old = stored.join(broadcast_if_small(latest.select("row_id")), "row_id", "left_semi")
     old = old.selectExpr("row_id", "change_id AS old_change_id", "study_id AS old_study_id")
     newer = latest.join(old, "row_id", "left").where("old_change_id IS NULL OR change_id > old_change_id")
@@ -53,7 +54,7 @@ def merge_changes(changes: DataFrame, store: Store) -> None:
 
     A feed may be merged in any number of parts, in any order and any number of times.
     """
-    store.add({VERSIONS: effective_changes(store.read(VERSIONS), changes).drop("old_study_id")}, "merge")
+    store.add({VERSIONS: effective_changes(changes, store, VERSIONS).drop("old_study_id")}, "merge")
 
 
 def current_records(store: Store) -> DataFrame:

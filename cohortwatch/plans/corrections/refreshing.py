@@ -8,49 +8,59 @@ from pyspark.sql import functions as F
 
 from cohortwatch.functions.cohorts import cohort_key
 from cohortwatch.operators.skew import broadcast_if_small, lookup
-from cohortwatch.plans.corrections.merging import VERSIONS, effective_changes, original_versions
-from cohortwatch.plans.report.counts import cohort_sizes, common_term_counts
+from cohortwatch.plans.corrections.merging import effective_changes, original_versions
+from cohortwatch.plans.report.counts import report_tallies, with_second_subject
 from cohortwatch.sources.store import Store, Table
-from cohortwatch.sources.workspace import checkpoint
+from cohortwatch.sources.workspace import checkpoint, stage
 
-STUDIES = Table("studies", key=("study_id",))
-COUNTS = Table("counts", key=("study_id",), listed_in=STUDIES)
+STUDIES = Table("studies", key=("study_id",), bucket_by="study_id")
+COUNTS = Table("counts", key=("study_id",), listed_in=STUDIES, bucket_by="study_id")
 
+# What the counts depend on, laid out by study; and each record's study and version, laid out by record.
+RECORDS = Table("records", key=("study_id", "row_id"), bucket_by="study_id")
+PLACES = Table("places", key=("row_id",), bucket_by="row_id")
 
-def study_counts(versions: DataFrame) -> DataFrame:
+_PLACE = ("row_id", "study_id", "change_id")
+
+
+def study_counts(records: DataFrame) -> DataFrame:
     """Subjects and events by study, common term and cohort, beside the cohort's two denominators."""
-    by = ["study_id"]
-    records = versions.where("NOT is_deleted AND cohort IS NOT NULL")
-    sizes = cohort_sizes(records, by).toDF("study_id", "cohort", "cohort_subjects", "cohort_events")
-    counts = common_term_counts(records, by)
-    sized = lookup(counts, checkpoint(sizes), ["study_id", "cohort"], costly=True)
-    return sized.select(*counts.columns, "cohort_subjects", "cohort_events")
+    by, cohort = ["study_id"], ["study_id", "cohort"]
+    counted = records.where("NOT is_deleted AND cohort IS NOT NULL").withColumn("label", F.lit(""))
+    tallies = stage(report_tallies(counted, by, flags=(), with_terms=True), "kind")
+    sizes = tallies.where("kind = 'cohort'").selectExpr(*cohort, "n_subjects cohort_subjects", "n_events cohort_events")
+    counts = with_second_subject(tallies.where("kind = 'term' AND pt IS NOT NULL"), by)
+    sized = lookup(counts, sizes, cohort, costly=True)
+    return sized.select("study_id", "pt", "cohort", "n_subjects", "n_events", "cohort_subjects", "cohort_events")
 
 
 def store_counts(records: DataFrame, store: Store) -> None:
     """Start the store with the counts of ``records``, unless it has been started already."""
     if store.is_empty():
-        versions = _counted_columns(original_versions(records))
-        studies = versions.select("study_id").distinct()
-        store.replace({VERSIONS: versions, STUDIES: studies, COUNTS: study_counts(versions)}, "counts")
+        versions = original_versions(records)
+        counted, studies = _counted_columns(versions), versions.select("study_id").distinct()
+        tables = {PLACES: versions.select(*_PLACE), RECORDS: counted, STUDIES: studies, COUNTS: study_counts(counted)}
+        store.replace(tables, "counts")
 
 
 def refresh_counts(changes: DataFrame, store: Store) -> None:
     """Apply a batch of changes and recount the studies that it touches, in one commit.
 
-    A record that moves touches both its studies. Changes that are already applied or overtaken touch
-    nothing, so a batch can be repeated after a stop.
+    Only the buckets of the changed records and of their studies are read, once each. A record that
+    moves touches both its studies. Changes that are already applied or overtaken touch nothing, so a
+    batch can be repeated after a stop.
     """
-    stored = store.read(VERSIONS)
-    effective = checkpoint(_counted_columns(effective_changes(stored, changes), "old_study_id"))
+    effective = checkpoint(_counted_columns(effective_changes(changes, store, PLACES), "change_id", "old_study_id"))
     if effective.isEmpty():
         return
-    touched = effective.selectExpr("explode(array(study_id, old_study_id)) AS study_id")
-    touched = checkpoint(touched.dropna().distinct())
-    changed = effective.drop("old_study_id")
-    kept = lookup(stored, touched, "study_id", "left_semi")
-    kept = kept.join(broadcast_if_small(changed.select("row_id")), "row_id", "left_anti")
-    store.add({VERSIONS: changed, STUDIES: touched, COUNTS: study_counts(kept.unionByName(changed))}, "refresh")
+    moved = effective.where("old_study_id <> study_id")
+    departures = moved.withColumns({"study_id": F.col("old_study_id"), "is_deleted": F.lit(True)})
+    changed = effective.union(departures).drop("change_id", "old_study_id")
+    touched = checkpoint(changed.select("study_id").distinct())
+    kept = lookup(store.read_buckets_of(RECORDS, touched), touched, "study_id", "left_semi", costly=True)
+    kept = kept.join(broadcast_if_small(effective.select("row_id")), "row_id", "left_anti")
+    counts = study_counts(kept.unionByName(changed))
+    store.add({PLACES: effective.select(*_PLACE), RECORDS: changed, STUDIES: touched, COUNTS: counts}, "refresh")
 
 
 def batches_by_arrival(changes: DataFrame, n_batches: int) -> Iterator[DataFrame]:
@@ -65,4 +75,4 @@ def batches_by_arrival(changes: DataFrame, n_batches: int) -> Iterator[DataFrame
 def _counted_columns(versions: DataFrame, *others: str) -> DataFrame:
     """Only what the counts depend on is stored, which is a small part of each record."""
     cohort = cohort_key().alias("cohort")
-    return versions.select("row_id", "change_id", "is_deleted", "study_id", "subject_id", cohort, "pt", *others)
+    return versions.select("row_id", "is_deleted", "study_id", "subject_id", cohort, "pt", *others)

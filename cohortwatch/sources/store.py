@@ -10,23 +10,28 @@ never loses files under its feet, and no atomic folder rename is needed, which o
 One job writes to a store at a time.
 """
 
+import json
 import re
 import uuid
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
+from contextlib import closing
 from dataclasses import dataclass
 from functools import partial, reduce
 from os import PathLike, fspath
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cohortwatch import limits
 from cohortwatch.session import side_by_side
 from cohortwatch.sources.workspace import literally, locate, new_folder
 
 # A commit is the whole store, or a part on top of earlier commits, or the keyed tables' parts folded together.
 _WHOLE, _PART, _FOLDED = "whole", "part", "folded"
 
+_BUCKET = "in_bucket"
+
 _MARKER = re.compile(r"/commits/(?P<name>(?P<number>\d+)-[0-9a-f]{12}-(?P<label>\w+))\.(?P<kind>\w+)")
 
 
@@ -37,6 +42,9 @@ class Table:
     Without a ``key`` they are appended. With one, a commit replaces all earlier rows under the keys
     that it writes. Where a key may have many rows, or be left with none, ``listed_in`` names a
     table of the same commit that holds each replaced key once.
+
+    With ``bucket_by``, a column of the key, rows lie in folders by its hash, so that a change to a few
+    keys reads and folds only their buckets. ``partition_by`` gives each value of a column a folder.
     """
 
     name: str
@@ -44,6 +52,8 @@ class Table:
     listed_in: "Table | None" = None
     format: str = "parquet"
     rows_per_file: int | None = None
+    bucket_by: str | None = None
+    partition_by: str | None = None
 
 
 @dataclass(frozen=True, order=True)
@@ -57,8 +67,8 @@ class Commit:
 class Store:
     """A folder of tables that change together.
 
-    Keyed tables are rewritten in one piece whenever they lie in ``max_parts`` commits, so reading
-    them stays quick however long a stream runs.
+    Keyed tables, or their changed buckets, are rewritten in one piece whenever they lie in ``max_parts``
+    commits, so reading them stays quick however long a stream runs.
     """
 
     def __init__(self, spark: SparkSession, path: str | PathLike, max_parts: int = 32):
@@ -66,16 +76,11 @@ class Store:
         self.path = fspath(path).rstrip("/")
         self._max_parts = max_parts
         self._schemas: dict[tuple[str, str], StructType] = {}
+        self._layouts: dict[str, dict] = {}
 
     def commits(self) -> list[Commit]:
         """The commits that make up the store, oldest first. Other numbered folders may be cleared away."""
-        files, markers = locate(self.spark, f"{self.path}/commits")
-        if not files.exists(markers):
-            return []
-        # The listing crosses from the JVM as one string; a call for each marker would slow a long-lived stream.
-        apache = self.spark._jvm.org.apache
-        paths = apache.hadoop.fs.FileUtil.stat2Paths(files.listStatus(markers))
-        listing = apache.commons.lang3.ArrayUtils.toString(paths)
+        listing = self._listing(f"{self.path}/commits")
         found = [
             Commit(int(marker["number"]), f"{self.path}/{marker['name']}", marker["label"], marker["kind"])
             for marker in _MARKER.finditer(listing)
@@ -94,23 +99,38 @@ class Store:
         self._commit(tables, label, _PART)
         keyed = [table for table in tables if table.key]
         if keyed and len(_from_last(_FOLDED, self.commits())) >= self._max_parts:
-            self._commit({table: self.read(table) for table in keyed}, "folded", _FOLDED)
-
-    def read(self, table: Table, commits: list[Commit] | None = None) -> DataFrame:
-        """The current rows of ``table``. Pass the same ``commits`` to read several tables as of one moment."""
+            commits = self.commits()
+            changed = {table: self._changed_buckets(table, commits) for table in keyed if table.bucket_by}
+            folded = {table: self.read(table, commits, changed.get(table)) for table in keyed}
+            self._commit(folded, "folded", _FOLDED)
+            self._layouts.clear()
+
+    def read(
+        self, table: Table, commits: list[Commit] | None = None, buckets: Collection[int] | None = None
+    ) -> DataFrame:
+        """The current rows of ``table``, or of some ``buckets``. The same ``commits`` give tables as of one moment."""
         commits = commits or self.commits()
         if not commits:
             raise FileNotFoundError(f"Nothing has been committed to {self.path}.")
+        if table.partition_by:
+            return self._stack(table, [commit for commit in commits if commit.kind != _FOLDED]).drop("_commit")
         if not table.key:
             return self._load(table, [commit for commit in commits if commit.kind != _FOLDED])
         commits = _from_last(_FOLDED, commits)
-        rows = self._stack(table, commits)
+        rows = self._stack(table, commits, buckets)
         if len(commits) > 1:
             key = F.struct(*table.key)
-            later = self._stack(table.listed_in or table, commits[1:]).select(key, "_commit").toDF("_key", "_later")
+            later = self._stack(table.listed_in or table, commits[1:], buckets)
+            later = later.select(key, "_commit").toDF("_key", "_later")
             rows = rows.join(later, (key == F.col("_key")) & (F.col("_commit") < F.col("_later")), "left_anti")
         return rows.drop("_commit")
 
+    def read_buckets_of(self, table: Table, keys: DataFrame) -> DataFrame:
+        """The current rows of just those buckets that the ``bucket_by`` column of ``keys`` falls into."""
+        commits = self.commits()
+        buckets = keys.select(_bucket(table, self._layout(table, commits[-1])["n_buckets"])).distinct().collect()
+        return self.read(table, commits, {bucket for (bucket,) in buckets})
+
     def newest_folder(self, table: Table) -> str:
         """Where the last commit put ``table``. After :meth:`replace` any Parquet reader can take it from there."""
         return f"{self.commits()[-1].folder}/{table.name}"
@@ -120,10 +140,66 @@ class Store:
         schema = schema or self._schemas.get((commits[-1].folder, table.name))
         return self.spark.read.load(folders, table.format, schema)
 
-    def _stack(self, table: Table, commits: list[Commit]) -> DataFrame:
-        schema = self._load(table, commits[-1:]).schema
-        parts = (self._load(table, [commit], schema).withColumn("_commit", F.lit(commit.number)) for commit in commits)
-        return reduce(DataFrame.union, parts)
+    def _stack(self, table: Table, commits: list[Commit], buckets: Collection[int] | None = None) -> DataFrame:
+        """The rows of all ``commits``, each with the number of the ``_commit`` that wrote it."""
+        if table.bucket_by or table.partition_by:
+            schema = StructType.fromJson(self._layout(table, commits[-1])["schema"])
+        else:
+            schema = self._load(table, commits[-1:]).schema
+        folders = [f"{commit.folder}/{table.name}" for commit in commits]
+        if table.bucket_by:
+            folders = [
+                f"{self.path}/{name}/{table.name}/{_BUCKET}={bucket}"
+                for commit in commits
+                for bucket, name in self._layout(table, commit)["buckets"]
+                if buckets is None or bucket in buckets
+            ]
+        if not folders:
+            return self.spark.createDataFrame([], schema).limit(0).withColumn("_commit", F.lit(0))
+        number = F.regexp_extract("_metadata.file_path", r".*/(\d+)-[0-9a-f]{12}-\w+/", 1).cast("int").alias("_commit")
+        # Spark discovers the partitions of one root folder at a time.
+        roots = [[folder] for folder in folders] if table.partition_by else [folders]
+        parts = (self.spark.read.load(list(map(literally, some)), table.format, schema) for some in roots)
+        return reduce(DataFrame.union, (part.select(*schema.names, number) for part in parts))
+
+    def _changed_buckets(self, table: Table, commits: list[Commit]) -> set[int]:
+        parts = _from_last(_FOLDED, commits)[1:]
+        return {bucket for commit in parts for bucket, _ in self._layout(table.listed_in or table, commit)["buckets"]}
+
+    def _layout(self, table: Table, commit: Commit) -> dict:
+        """What files cannot say where there are none: the schema, and which commit's folder holds which bucket."""
+        path = f"{commit.folder}/{table.name}/_layout.json"
+        if path not in self._layouts:
+            files, located = locate(self.spark, path)
+            with closing(files.open(located)) as stream:
+                self._layouts[path] = json.loads(stream.readAllBytes())
+        return self._layouts[path]
+
+    def _listing(self, folder: str) -> str:
+        """The paths in a folder as one string; a call to the JVM for each would slow a long-lived stream."""
+        files, located = locate(self.spark, folder)
+        if not files.exists(located):
+            return ""
+        apache = self.spark._jvm.org.apache
+        return apache.commons.lang3.ArrayUtils.toString(apache.hadoop.fs.FileUtil.stat2Paths(files.listStatus(located)))
+
+    def _write(self, table: Table, rows: DataFrame, name: str, kind: str, earlier: list[Commit]) -> None:
+        folder, layout = f"{self.path}/{name}/{table.name}", {"schema": rows.schema.jsonValue()}
+        if table.bucket_by:
+            inherited = earlier and kind != _WHOLE and self._layout(table, earlier[-1])["n_buckets"]
+            layout["n_buckets"] = inherited or limits.store_buckets(self.spark)
+            rows = rows.withColumn(_BUCKET, _bucket(table, layout["n_buckets"])).hint("rebalance", _BUCKET)
+        writer = rows.write.option("ignoreNullFields", False).option("maxRecordsPerFile", table.rows_per_file or 0)
+        writer.save(folder, table.format, partitionBy=_BUCKET if table.bucket_by else table.partition_by)
+        if table.bucket_by:
+            layout["buckets"] = [(int(it), name) for it in re.findall(rf"/{_BUCKET}=(\d+)[,}}]", self._listing(folder))]
+            if kind == _FOLDED:
+                base, changed = _from_last(_FOLDED, earlier)[0], self._changed_buckets(table, earlier)
+                layout["buckets"] += [it for it in self._layout(table, base)["buckets"] if it[0] not in changed]
+        if table.bucket_by or table.partition_by:
+            files, located = locate(self.spark, f"{folder}/_layout.json")
+            with closing(files.create(located, False)) as stream:
+                stream.write(json.dumps(layout).encode())
 
     def _commit(self, tables: Mapping[Table, DataFrame], label: str, kind: str) -> None:
         if not re.fullmatch(r"\w+", label):
@@ -131,20 +207,12 @@ class Store:
         earlier = self.commits()
         number = earlier[-1].number + 1 if earlier else 1
         name = f"{number:06d}-{uuid.uuid4().hex[:12]}-{label}"
-        folder = f"{self.path}/{name}"
-
-        def write(table: Table) -> None:
-            writer = tables[table].write.option("ignoreNullFields", False)
-            if table.rows_per_file:
-                writer = writer.option("maxRecordsPerFile", table.rows_per_file)
-            writer.save(f"{folder}/{table.name}", table.format)
-
-        side_by_side(self.spark, *(partial(write, table) for table in tables))
+        side_by_side(self.spark, *(partial(self._write, *entry, name, kind, earlier) for entry in tables.items()))
         if self.commits() != earlier:
             raise RuntimeError(f"Another job wrote to {self.path} meanwhile; nothing was committed.")
         files, marker = locate(self.spark, f"{self.path}/commits/{name}.{kind}")
         files.create(marker, False).close()
-        self._schemas = {(folder, table.name): rows.schema for table, rows in tables.items()}
+        self._schemas = {(f"{self.path}/{name}", table.name): rows.schema for table, rows in tables.items()}
 
 
 def output_store(spark: SparkSession, output_dir: str | PathLike | None, purpose: str) -> Store:
@@ -152,5 +220,9 @@ def output_store(spark: SparkSession, output_dir: str | PathLike | None, purpose
     return Store(spark, output_dir or new_folder(spark, purpose))
 
 
+def _bucket(table: Table, n_buckets: int) -> Column:
+    return F.pmod(F.xxhash64(table.bucket_by), F.lit(n_buckets))
+
+
 def _from_last(kind: str, commits: list[Commit]) -> list[Commit]:
     return commits[max((at for at, commit in enumerate(commits) if commit.kind == kind), default=0) :]

@@ -1,5 +1,7 @@
 """Merging and refreshing give one result, however the changes are batched."""
 
+from pathlib import Path
+
 from cohortwatch.catalog import defining_sql
 from cohortwatch.plans.corrections import merging, refreshing
 from cohortwatch.sources.tables import read_tables
@@ -36,3 +38,17 @@ def test_a_moved_record_recounts_its_two_studies_and_no_other(spark, store):
     assert rows_of(store.read(refreshing.COUNTS)) == [(2, "Rash", "1", 3, 3, 3, 3), (3, "Rash", "1", 2, 2, 2, 2)]
     _, refresh = store.commits()
     assert rows_of(store.read(refreshing.STUDIES, [refresh])) == [(1,), (2,)]
+
+
+def test_a_batch_for_one_study_reads_only_its_buckets(spark, store, configure, monkeypatch):
+    configure({"spark.cohortwatch.storeBuckets": "16"})
+    rashes = [{"study_id": at // 2, "subject_id": str(at), "pt": "Rash"} for at in range(80)]
+    refreshing.store_counts(records_frame(spark, rashes), store)
+    read, frames = store.read, []
+    monkeypatch.setattr(store, "read", lambda *arguments: frames.append(read(*arguments)) or frames[-1])
+    deletion = {"change_id": 1, "change_kind": "delete", "row_id": 1, "study_id": 0}
+
+    refreshing.refresh_counts(frame(spark, "ae_changes", [deletion]), store)
+
+    assert [Path(file).parents[1].name for each in frames for file in each.inputFiles()] == ["places", "records"]
+    assert sorted(row.study_id for row in read(refreshing.COUNTS).collect()) == list(range(1, 40))

@@ -40,6 +40,28 @@ def test_commits_append_or_replace_by_key_whenever_they_are_folded(spark, tmp_pa
     assert rows_of(reopened.read(MEMBERS)) == [("a", 2), ("a", 3), ("c", 1)]
 
 
+def test_folding_leaves_untouched_buckets_where_they_are(spark, tmp_path, pairs, configure):
+    groups = Table("groups", key=("key",), bucket_by="key")
+    members = Table("members", key=("key",), listed_in=groups, bucket_by="key")
+    store, expected = Store(spark, tmp_path, max_parts=2), {key: 0 for key in (*"abcdefghijklmnop", None)}
+    store.add({groups: pairs(*expected.items()), members: pairs(*expected.items())})
+    before = set(store.read(members).inputFiles())
+    configure({"spark.cohortwatch.storeBuckets": "3"})
+    store.add({groups: pairs(("a", 1)), members: pairs(("a", 1))})
+    emptied = rows_of(store.read_buckets_of(members, pairs((None, 0))))
+    store.add({groups: pairs(*emptied), members: pairs()})
+
+    after = Store(spark, tmp_path).read(members)
+    assert set(rows_of(after)) == (expected | {"a": 1}).items() - emptied
+    assert store.commits()[-1].label == "folded" and len(before - set(after.inputFiles())) == 2 < len(before)
+
+
+def test_a_partitioned_table_without_rows_keeps_its_columns(spark, store, pairs):
+    table = Table("parts", partition_by="key")
+    store.replace({table: pairs()})
+    assert Store(spark, store.path).read(table).dtypes == pairs().dtypes
+
+
 def test_replacing_hides_the_old_rows_but_removes_no_file(store, pairs):
     store.replace({LOG: pairs(("old", 1))})
     reader, files = store.read(LOG), files_under(store.path)
