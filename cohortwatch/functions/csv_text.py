@@ -66,3 +66,13 @@ def headings(header: Column) -> Column:
 def ends_inside_quotes(text: Column) -> Column:
     """Whether text that starts at the beginning of a field stops within a quoted field."""
     return text.contains('"') & text.rlike(rf"\A(?:{_CLOSED_FIELD},)*+{_OPEN_FIELD}")
+
+
+def can_continue_quotes(line: Column) -> Column:
+    """Whether a line could follow a break within quotes: it has no lone quote, or its first one ends a field."""
+    return ~line.contains('"') | line.rlike(rf'\A(?:[^"]++|"")*+(?:\z|"{_BLANKS}(?:,|\r?\z))')
+
+
+def count_separators(text: Column) -> Column:
+    """The commas outside quotes, in text that starts at the beginning of a field."""
+    return F.regexp_count(F.concat(F.lit(","), text), F.lit(_FIELD)) - 1

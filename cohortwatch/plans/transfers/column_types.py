@@ -33,9 +33,14 @@ def file_column_types(files: DataFrame, records: DataFrame) -> DataFrame:
     return found.fillna(0).fillna("string", ["column_type"])
 
 
+def as_integer(value: Column) -> Column:
+    """The number that a text stands for, or null unless it is written just as the number would be shown."""
+    return F.when(value.rlike(_INTEGER), value.try_cast("bigint"))
+
+
 def _profile(value: Column) -> Column:
     n_values = F.count(value)
-    n_integers = F.count(F.when(value.rlike(_INTEGER), value.try_cast("bigint")))
+    n_integers = F.count(as_integer(value))
     n_dates = F.count(F.when(value.rlike(_DATE), value.try_cast("date")))
     kind = F.when(n_values == 0, "string").when(n_integers == n_values, "bigint").when(n_dates == n_values, "date")
     return F.struct(

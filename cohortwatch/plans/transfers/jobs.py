@@ -20,7 +20,7 @@ def csv_scan(spark: SparkSession, data_dir: str, output_dir: str | None = None)
     """Load files of differing layouts into one table of the report columns, quarantining malformed lines."""
     store = output_store(spark, output_dir, "transfer-records")
     parsing.load_records(*_transfers(spark, data_dir), store)
-    return store.read(parsing.RECORDS)
+    return parsing.records(store.read(parsing.LINES))
 
 
 def csv_column_types(spark: SparkSession, data_dir: str) -> DataFrame:

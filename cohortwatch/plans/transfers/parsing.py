@@ -13,6 +13,7 @@ from cohortwatch.sources.workspace import checkpoint, stage
 
 RECORDS = Table("records")
 QUARANTINE = Table("quarantine")
+LINES = Table("lines", partition_by="status")
 
 # What a line can turn out to be.
 RECORD = "record"
@@ -73,7 +74,7 @@ def parse_lines(lines: DataFrame, layouts: DataFrame, keep: bool = False) -> Dat
     picked = {name: F.expr(f"get(fields, get(positions, {at}))") for at, name in enumerate(REPORT_COLUMNS)}
     texts = judged.select(*line, *(csv_text.unescaped(field).alias(name) for name, field in picked.items()))
     parsed = texts.withColumns({name: csv_text.null_if_missing(F.col(name)) for name in REPORT_COLUMNS})
-    return stage(parsed) if keep else parsed
+    return stage(parsed, "status") if keep else parsed
 
 
 def is_record() -> Column:
@@ -95,6 +96,8 @@ def quarantine(parsed: DataFrame) -> DataFrame:
 
 
 def load_records(files: DataFrame, lines: DataFrame, store: Store) -> None:
-    """Store the records of all files as one table, with the unreadable lines in quarantine beside it."""
-    parsed = parse_lines(lines, file_layouts(files))
-    store.replace({RECORDS: records(parsed), QUARANTINE: quarantine(parsed)}, "scan")
+    """Store ``LINES`` in one pass, with a folder for the records and one for each reason for quarantine.
+
+    :func:`records` and :func:`quarantine` of that table each read only their own folders.
+    """
+    store.replace({LINES: parse_lines(lines, file_layouts(files)).where(F.col("status") != EMPTY)}, "scan")

@@ -1,6 +1,6 @@
 """The four report tables for every accepted file, all computed in the same few passes."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortwatch.functions.cohorts import is_placebo
@@ -10,7 +10,7 @@ from cohortwatch.plans.report.listing import numbered_events
 from cohortwatch.plans.report.publishing import TABLE_NAMES, printed_report
 from cohortwatch.plans.report.summaries import Summaries
 from cohortwatch.plans.transfers import parsing
-from cohortwatch.plans.transfers.column_types import column_profiles
+from cohortwatch.plans.transfers.column_types import as_integer
 from cohortwatch.plans.transfers.validation import REFUSALS, validate
 from cohortwatch.sources.csv_files import Paths, read_csv_files
 from cohortwatch.sources.store import Store, Table
@@ -19,6 +19,9 @@ from cohortwatch.sources.workspace import checkpoint
 FILES = Table("files")
 REPORTS = Table("reports")
 
+# The columns that order a listing, and the input column that each comes from.
+_SORT_COLUMNS = {"cohort": "group_number", "randomisation_id": "randomisation_id", "start_date": "start_date"}
+
 
 def report_csv_files(spark: SparkSession, paths: Paths, store: Store) -> None:
     """:func:`report_transfers` for the CSV files, folders or glob patterns at ``paths``."""
@@ -32,11 +35,11 @@ def report_transfers(files: DataFrame, lines: DataFrame, store: Store) -> None:
     with their headings in row 0. :func:`read_file_report` turns one file's back into columns.
     """
     by = ["file_id"]
-    validation = validate(files, lines, keep=True)
+    validation = validate(files, lines, keep=True, **_numeric_facts())
     records = validation.accepted(parsing.records(validation.parsed))
     tables = {
         FILES: files,
-        REPORTS: printed_report(Summaries(records, by=by), lambda: _listings(records), by),
+        REPORTS: printed_report(Summaries(records, by=by), lambda: _listings(records, validation.tallies), by),
         REFUSALS: validation.refusals,
         parsing.QUARANTINE: parsing.quarantine(validation.parsed),
     }
@@ -54,21 +57,21 @@ def read_file_report(store: Store, file_id: int) -> dict[str, DataFrame]:
     return tables
 
 
-def _listings(records: DataFrame) -> DataFrame:
+def _numeric_facts() -> dict[str, Column]:
+    """Aggregates: whether each sort column holds only numbers. Pooling placebo turns cohort keys into text."""
+    facts = {name: F.count(source) == F.count(as_integer(F.col(source))) for name, source in _SORT_COLUMNS.items()}
+    facts["cohort"] &= ~F.bool_or(is_placebo())
+    return {f"numeric_{name}": fact for name, fact in facts.items()}
+
+
+def _listings(records: DataFrame, tallies: DataFrame) -> DataFrame:
     """Number each file's events by its own column types.
 
     Each sort column is preceded by its value as a number, which is null throughout a file where the
     column is not numeric. Whole dates sort the same as text and as dates.
     """
-    pooled = records.where(is_placebo()).select("file_id", F.lit(True).alias("has_placebo")).distinct()
-    numeric = column_profiles(records, ["file_id"]).join(pooled, "file_id", "left")
-    numeric = numeric.selectExpr(
-        "file_id",
-        "group_number.column_type = 'bigint' AND has_placebo IS NULL AS numeric_cohort",
-        "randomisation_id.column_type = 'bigint' AS numeric_randomisation_id",
-        "start_date.column_type = 'bigint' AS numeric_start_date",
-    )
-    names = ("cohort", "randomisation_id", "start_date")
+    names = list(_SORT_COLUMNS)
+    numeric = tallies.groupBy("file_id").agg(*(F.bool_and(f"numeric_{it}").alias(f"numeric_{it}") for it in names))
     numbers = {f"{name}_number": F.expr(f"IF(numeric_{name}, try_cast({name} AS BIGINT), NULL)") for name in names}
     order = [key for name in names for key in (f"{name}_number", name)]
     keyed = lookup(in_cohorts(records), checkpoint(numeric), "file_id").withColumns(numbers)

@@ -7,22 +7,27 @@ large file is read by many tasks.
 
 from collections.abc import Sequence
 from os import PathLike, fspath
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortwatch.functions.csv_text import ends_inside_quotes
+from cohortwatch.functions.csv_text import can_continue_quotes, count_separators, ends_inside_quotes
 from cohortwatch.operators.ordering import (
     BLOCK,
     POSITION,
     across_blocks,
+    next_row,
     number_rows,
     previous_row,
     running_max,
     running_total,
 )
 from cohortwatch.operators.skew import lookup, with_group_totals
-from cohortwatch.sources.workspace import checkpoint, stage
+from cohortwatch.sources.workspace import checkpoint, locate, stage
+
+# By default a trial's transfers lie in a folder that is named after it.
+FOLDER_NAME = r"([^/]+)/[^/]+$"
 
 Paths = str | PathLike | Sequence[str | PathLike]
 
@@ -32,57 +37,107 @@ def read_csv_files(spark: SparkSession, paths: Paths) -> tuple[DataFrame, DataFr
 
     Returns ``files(file_id, path, received_at, header_text)``, numbered in order of path and dated
     by their last change, and ``lines(file_id, line_id, line_text)`` with one record in each row.
-    ``line_id`` is the number of the line in its file on which the record starts.
+    ``line_id`` is the number of the line in its file on which the record starts. An empty file
+    is listed too, with an empty header.
     """
     paths = [paths] if isinstance(paths, (str, PathLike)) else paths
-    text = spark.read.text([fspath(path) for path in paths], lineSep="\n").select(
-        F.col("value").alias("text"),
-        F.col("_metadata.file_path").alias("path"),
+    source, line = spark.read.text([fspath(path) for path in paths], lineSep="\n"), F.col("value")
+    opens, continues = ends_inside_quotes(line), can_continue_quotes(line)
+    text = source.select(
+        line.alias("text"),
+        _canonical("_metadata.file_path").alias("path"),
         F.expr("convert_timezone('UTC', _metadata.file_modification_time)").alias("received_at"),
         F.col("_metadata.file_block_start").alias(BLOCK),
         F.monotonically_increasing_id().alias(POSITION),
-        ends_inside_quotes(F.col("value")).alias("opens"),
-        ends_inside_quotes(F.concat(F.lit('"'), "value")).alias("stays_open"),
+        opens.alias("opens"),
+        continues.alias("continues"),
+        F.when(continues, ends_inside_quotes(F.concat(F.lit('"'), line))).otherwise(opens).alias("stays_open"),
     )
     text = stage(text)
-    files = number_rows(text.select("path", "received_at").distinct(), ["path"], name="file_id")
+    files = _with_empty_files(text.select("path", "received_at").distinct(), source)
+    files = number_rows(files, ["path"], name="file_id")
+    has_open_quotes = not text.where("opens").isEmpty()
     text = lookup(text.drop("received_at"), files.select("path", "file_id"), "path").drop("path")
-    records = _join_records(_mark_records(text))
+    if has_open_quotes:
+        records = _join_records(_mark_records(text))
+    else:
+        records = stage(_as_records(across_blocks(text, ["file_id"], line_id=running_total(F.lit(1)))))
     headers = records.where("line_id = 1").selectExpr("file_id", "line_text AS header_text")
-    return checkpoint(files.join(headers, "file_id")), records.where("line_id > 1")
+    return checkpoint(files.join(headers, "file_id", "left").fillna("", ["header_text"])), records.where("line_id > 1")
+
+
+def read_transfers(spark: SparkSession, paths: Paths, trial_pattern: str = FOLDER_NAME) -> tuple[DataFrame, DataFrame]:
+    """:func:`read_csv_files` for files that are loaded or compared as transfers, perhaps over many calls.
+
+    A file's ``trial_code`` is the first group of ``trial_pattern`` in its path. Its ``file_id`` is a hash of
+    its path and time of change, so it does not depend on which other files are read with it.
+    """
+    files, lines = read_csv_files(spark, paths)
+    files = files.withColumn("stable_id", F.xxhash64("path", "received_at"))
+    lines = lookup(lines, files.select("file_id", "stable_id"), "file_id")
+    path = F.url_decode(F.replace("path", F.lit("+"), F.lit("%2B")))
+    files = files.withColumn("trial_code", F.regexp_extract(path, trial_pattern, 1))
+    return tuple(table.withColumn("file_id", F.col("stable_id")).drop("stable_id") for table in (files, lines))
+
+
+def _canonical(uri: str) -> Column:
+    return F.regexp_replace(uri, r"^(\w+):///", "$1:/")
+
+
+def _with_empty_files(files: DataFrame, source: DataFrame) -> DataFrame:
+    """Add the files without a byte. No reader gives a row for them, so they are taken from Spark's listing."""
+    spark, files = source.sparkSession, checkpoint(files)
+    # The names stay in the JVM unless some file is missing.
+    if files.count() == len(source._jdf.inputFiles()):
+        return files
+    listed = spark.createDataFrame(zip(source.inputFiles()), "uri string").select(_canonical("uri").alias("path"))
+    empty = []
+    for (uri,) in listed.join(files, "path", "left_anti").toLocalIterator():
+        system, located = locate(spark, unquote(uri))
+        empty.append((uri, system.getFileStatus(located).getModificationTime()))
+    found = spark.createDataFrame(empty, "path string, changed bigint")
+    return files.union(found.selectExpr("path", "convert_timezone('UTC', timestamp_millis(changed))"))
 
 
 def _mark_records(text: DataFrame) -> DataFrame:
-    """Number the lines and the records of each file, and find the lines that end within quotes.
+    """Number the lines and the records of each file, and find the lines that start or end within quotes.
 
     ``opens`` and ``stays_open`` say how a line ends if it starts outside or inside quotes. Where
     they agree the line fixes the state, whatever came before; otherwise it keeps or flips it. The
     state after a line is therefore that of the last fixing line, flipped once for each flip since.
+    A line that cannot continue a quoted field starts a new record even so.
     """
     by = ["file_id"]
     flips = F.expr("CAST(opens AND NOT stays_open AS INT)")
-    text = across_blocks(text, by, line_id=running_total(F.lit(1)), flips=running_total(flips))
+    counted = {"line_id": running_total(F.lit(1)), "flips": running_total(flips), "after": next_row("continues")}
     fixing = F.expr("IF(opens = stays_open, struct(line_id, CAST(opens AS INT) - flips AS offset), NULL)")
-    text = across_blocks(text, by, fixed=running_max(fixing))
+    text = across_blocks(across_blocks(text, by, **counted), by, fixed=running_max(fixing))
     text = text.withColumn("ends_open", F.expr("pmod(flips + coalesce(fixed.offset, 0), 2) = 1"))
-    closes = F.expr("CAST(NOT ends_open AS INT)")
-    text = across_blocks(text, by, closed=running_total(closes), before=previous_row("ends_open"))
-    is_part = F.expr("ends_open OR before.ends_open IS TRUE").alias("is_part")
+    text = text.withColumn("goes_on", F.expr("ends_open AND after.continues IS TRUE"))
+    closes = F.expr("CAST(NOT goes_on AS INT)")
+    text = across_blocks(text, by, closed=running_total(closes), before=previous_row("goes_on"))
+    starts_open = F.expr("before.goes_on IS TRUE").alias("starts_open")
     record_no = (F.col("closed") - closes).alias("record_no")
-    return stage(text.select("file_id", "line_id", "text", "ends_open", is_part, record_no))
+    return stage(text.select("file_id", "line_id", "text", starts_open, "ends_open", record_no))
 
 
 def _join_records(text: DataFrame) -> DataFrame:
-    """Put the lines of each record together.
+    """Put the lines of each record together, if its quotes close and it has as many fields as the header.
 
-    The lines after a quote that never closes stay apart, so that such a quote costs one line and
-    not the rest of the file.
+    Otherwise the opening quote was a stray one. That is seen from counts, before any text is gathered,
+    and the lines stay apart, so that such a quote costs one line.
     """
-    record = ["file_id", "record_no"]
-    parts = with_group_totals(text.where("is_part"), record, closes=F.expr("bool_or(NOT ends_open)"))
+    record, is_part = ["file_id", "record_no"], F.col("starts_open") | F.col("ends_open")
+    separators = F.sum(count_separators(F.concat(F.when(F.col("starts_open"), '"').otherwise(""), "text")))
+    expected = checkpoint(text.where("record_no = 0").groupBy("file_id").agg(separators.alias("expected")))
+    parts = with_group_totals(text.where(is_part), record, closes=F.expr("bool_or(NOT ends_open)"), found=separators)
+    parts = lookup(parts, expected, "file_id").withColumn("is_whole", F.expr("closes AND found = expected"))
     in_order = F.sort_array(F.collect_list(F.struct("line_id", "text")))["text"]
-    joined = parts.where("closes").groupBy(*record)
+    joined = parts.where("is_whole").groupBy(*record)
     joined = joined.agg(F.min("line_id").alias("line_id"), F.array_join(in_order, "\n").alias("text"))
-    columns = ["file_id", "line_id", F.regexp_replace("text", r"\r\z", "").alias("line_text")]
-    single = text.where("NOT is_part").select(*columns).union(parts.where("NOT closes").select(*columns))
-    return single.union(checkpoint(joined.select(*columns)))
+    mended = checkpoint(_as_records(joined).union(_as_records(parts.where("NOT is_whole"))))
+    return _as_records(text.where(~is_part)).union(mended)
+
+
+def _as_records(text: DataFrame) -> DataFrame:
+    return text.select("file_id", "line_id", F.regexp_replace("text", r"\r\z", "").alias("line_text"))

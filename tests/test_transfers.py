@@ -1,14 +1,15 @@
 """Reading CSV files by path, and loading and reporting transfers. All file contents are made up."""
 
 import csv
+import os
 import random
 from datetime import timedelta
 
 import pytest
 
-from cohortwatch.plans.transfers import jobs, loading, parsing, reporting
+from cohortwatch.plans.transfers import comparison, jobs, loading, parsing, reporting
 from cohortwatch.plans.transfers.validation import REFUSALS
-from cohortwatch.sources.csv_files import read_csv_files
+from cohortwatch.sources.csv_files import read_csv_files, read_transfers
 from cohortwatch.sources.tables import REPORT_COLUMNS
 from tests.comparing import rows_of
 from tests.inventing import MIDNIGHT, csv_line, frame
@@ -44,6 +45,36 @@ def test_a_quote_that_never_closes_costs_one_line(spark, tmp_path):
     assert texts_by_line(read_csv_files(spark, tmp_path)[1]) == {2: '1,"open', 3: "2,x", 4: "3,y"}
 
 
+def test_a_stray_quote_costs_one_line_even_if_quoted_fields_follow(spark, tmp_path):
+    good = [f"{at},plain" for at in range(50)]
+    records = ['1,"stray', *good, '2,"quoted"', '3,"stray', *good, '4,"two\nlines"', '5,"stray', *good, '",",6']
+    (tmp_path / "torn.csv").write_text("\n".join(["a,b", *records]))
+    assert [text for _, text in sorted(texts_by_line(read_csv_files(spark, tmp_path)[1]).items())] == records
+
+
+def test_files_read_by_path_can_be_loaded_one_by_one_and_compared(spark, tmp_path, store):
+    shorter = "\n".join(line for line in TRIAL.splitlines() if "Sepsis" not in line)
+    paths = [tmp_path / "inbox" / name for name in ("trial A+/old.csv", "trial A+/new.csv", "B/only.csv")]
+    for at, (path, text) in enumerate(zip(paths, (TRIAL, shorter, TRIAL))):
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_text(text)
+        os.utime(path, (at + 1, at + 1))
+    for some in (paths[1:], paths[0]):
+        loading.load_transfers(*read_transfers(spark, some), store)
+
+    files, lines = read_transfers(spark, paths)
+    old, new, only = (row.file_id for row in files.orderBy("received_at").collect())
+    stored = store.read(loading.TRIAL_RECORDS).groupBy("trial_code", "file_id").count()
+    assert rows_of(stored) == [("B", only, 12), ("trial A+", new, 11)]
+    changed = comparison.changed_subjects(files, lines).drop("subject_id", "n_kept")
+    assert rows_of(changed) == [("trial A+", new, old, 0, 1)]
+
+
+def test_a_scan_reads_the_raw_lines_once(spark, awkward_dir, awkward_tables, rows_read):
+    jobs.csv_scan(spark, awkward_dir)
+    assert rows_read().count(len(awkward_tables["csv_lines"])) == 1
+
+
 def test_each_file_is_reported_or_refused_on_its_own(spark, tmp_path, store):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
@@ -52,6 +83,7 @@ def test_each_file_is_reported_or_refused_on_its_own(spark, tmp_path, store):
     (inbox / "2 backwards.csv").write_text("\r\n".join([*backwards, "short"]))
     (inbox / "3 incomplete.csv").write_text(TRIAL.replace("AESI", "Special"))
     (inbox / "4 ambiguous.csv").write_text(TRIAL.replace("50 mg", "5 mg"))
+    (inbox / "5 failed upload.csv").touch()
 
     reporting.report_csv_files(spark, inbox, store)
 
@@ -61,13 +93,14 @@ def test_each_file_is_reported_or_refused_on_its_own(spark, tmp_path, store):
     assert rows_of(store.read(REFUSALS).select("file_id", "message")) == [
         (3, "missing required columns: aesi"),
         (4, "cohort label '5 mg' has several keys, such as '10' and '2'"),
+        (5, f"missing required columns: {', '.join(sorted(REPORT_COLUMNS))}"),
     ]
     assert rows_of(store.read(parsing.QUARANTINE)) == [(2, 14, "too_few_fields", "short")]
 
 
 def test_every_line_is_stored_quarantined_or_empty(spark, awkward_dir, awkward_tables, store):
     stored = {row.line_id for row in jobs.csv_scan(spark, awkward_dir, store.path).collect()}
-    quarantine = store.read(parsing.QUARANTINE)
+    quarantine = parsing.quarantine(store.read(parsing.LINES))
     lines = awkward_tables["csv_lines"]
     others = {line["line_id"]: line["line_text"] for line in lines if line["line_id"] not in stored}
     assert texts_by_line(quarantine) == {line_id: text for line_id, text in others.items() if text}
