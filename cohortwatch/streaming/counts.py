@@ -11,7 +11,7 @@ from cohortwatch.operators.crosstab import with_all_margin
 from cohortwatch.plans.populations import events, in_cohorts
 from cohortwatch.plans.report.counts import with_second_subject
 from cohortwatch.sources.store import Store, Table
-from cohortwatch.streaming.sinks import StoredStream, first_arrivals, first_sightings, merged_with_stored
+from cohortwatch.streaming.sinks import StoredStream, first_sightings, merged_with_stored, with_tallies
 
 OVERVIEW = Table("overview", key=("cohort",))
 TERM_COUNTS = Table("term_counts", key=("pt", "cohort"))
@@ -26,28 +26,27 @@ def keep_overview(records: DataFrame, store: Store, flags: Sequence[Flag] = DEFA
     by one, so a batch costs no more as subjects pile up.
     """
     known = {flag.name: ~flag.matches() if flag.every_row else flag.matches() for flag in flags}
-    new = {name: F.col(name).cast("long") for name in ("n_subjects", *known)}
+    new = {"n_subjects": F.col("is_new").cast("long"), **{name: F.col(name).cast("long") for name in known}}
     steps = new | {flag.name: new["n_subjects"] - new[flag.name] for flag in flags if flag.every_row}
-    sightings = first_sightings(in_cohorts(records), ["cohort", "subject_id"], {"n_subjects": F.lit(True), **known})
-    moves = sightings.select("cohort", *named(steps))
+    subject = ["cohort", "subject_id"]
 
     def update(batch: DataFrame) -> dict[Table, DataFrame]:
-        return {OVERVIEW: merged_with_stored(with_all_margin(batch), store, OVERVIEW, sums(steps))}
+        moves = first_sightings(batch, subject, known).select("cohort", *named(steps))
+        return {OVERVIEW: merged_with_stored(with_all_margin(moves), store, OVERVIEW, sums(steps))}
 
-    return StoredStream(moves, store, update)
+    return StoredStream(with_tallies(in_cohorts(records), subject, known), store, update)
 
 
 def keep_term_counts(records: DataFrame, store: Store) -> StoredStream:
     """Keep ``TERM_COUNTS`` for all terms, so that a term's earlier events count once it becomes common."""
     found = events(in_cohorts(records)).selectExpr("pt", "cohort", "subject_id AS least_subject")
-    new_subjects = first_arrivals(found).selectExpr("*", "1L AS n_subjects", "0L AS n_events")
-    moves = new_subjects.union(found.selectExpr("*", "0L AS n_subjects", "1L AS n_events"))
     combine = [*sums(["n_subjects", "n_events"]), F.min("least_subject").alias("least_subject")]
 
     def update(batch: DataFrame) -> dict[Table, DataFrame]:
-        return {TERM_COUNTS: merged_with_stored(batch, store, TERM_COUNTS, combine)}
+        moves = first_sightings(batch, found.columns).selectExpr("*", "bigint(is_new) n_subjects", "n_rows n_events")
+        return {TERM_COUNTS: merged_with_stored(moves, store, TERM_COUNTS, combine)}
 
-    return StoredStream(moves, store, update)
+    return StoredStream(with_tallies(found, found.columns), store, update)
 
 
 def shown_term_counts(store: Store) -> DataFrame:

@@ -8,16 +8,22 @@ from pyspark.sql import DataFrame, SparkSession
 from cohortwatch.sources.store import Store, Table
 from cohortwatch.sources.tables import FEED_FIELDS, read_table, table_path
 
+BATCH_BYTES = 64 * 2**30
+
+# A table smaller than a few batches is still replayed in about this many.
 REPLAY_BATCHES = 3
 
 
 def read_feed(
-    spark: SparkSession, folder: str, table: str, columns: Sequence[str] | None = None, files_per_batch: int = 1000
+    spark: SparkSession, folder: str, table: str, columns: Sequence[str] | None = None, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
-    """The files that are or will be in ``folder``, which have the layout of the input table named ``table``."""
+    """The files that are or will be in ``folder``, which have the layout of the input table named ``table``.
+
+    A batch takes files up to ``batch_bytes``, or one larger file.
+    """
     fields = FEED_FIELDS[table]
     schema = ", ".join(f"{name} {fields[name]}" for name in columns or fields)
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    return spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes).parquet(folder)
 
 
 def replay(data_dir: str, table: str, store: Store, columns: Sequence[str] | None = None) -> DataFrame:
@@ -26,11 +32,18 @@ def replay(data_dir: str, table: str, store: Store, columns: Sequence[str] | Non
     A table of many files is read where it lies. One with too few is first cut into more, once, in a
     folder of the store, where a resumed stream finds them again.
     """
-    rows, folder = read_table(store.spark, data_dir, table), table_path(data_dir, table)
-    landing = Store(store.spark, f"{store.path}/feeds/{table}")
-    if landing.is_empty() and len(rows.inputFiles()) < REPLAY_BATCHES:
+    spark, folder = store.spark, table_path(data_dir, table)
+    landing = Store(spark, f"{store.path}/feeds/{table}")
+    if landing.is_empty() and _files_and_bytes(spark, folder)[0] < REPLAY_BATCHES:
+        rows = read_table(spark, data_dir, table)
         pieces = Table(table, rows_per_file=math.ceil(rows.count() / REPLAY_BATCHES))
         landing.replace({pieces: rows.select(*(columns or FEED_FIELDS[table]))})
     if not landing.is_empty():
-        rows, folder = landing.read(Table(table)), landing.newest_folder(Table(table))
-    return read_feed(store.spark, folder, table, columns, max(round(len(rows.inputFiles()) / REPLAY_BATCHES), 1))
+        folder = landing.newest_folder(Table(table))
+    # Batches take whole files, so each is allowed a little more than its share.
+    share = int(1.2 * _files_and_bytes(spark, folder)[1] / REPLAY_BATCHES) + 1
+    return read_feed(spark, folder, table, columns, min(share, BATCH_BYTES))
+
+
+def _files_and_bytes(spark: SparkSession, folder: str) -> tuple[int, int]:
+    return spark.read.load(folder, "binaryFile").selectExpr("count(*)", "coalesce(sum(length), 0)").first()

@@ -57,7 +57,7 @@ def stream_serious_follow_up(spark: SparkSession, data_dir: str, output_dir: str
     records = replay(data_dir, "ae_records", store, [*_ENTRY, "sae"])
     changes = replay(data_dir, "ae_changes", store, ["row_id", "change_id", "changed_at"])
     monitoring.track_follow_ups(records, changes, store).catch_up()
-    return store.read(monitoring.FOLLOW_UPS)
+    return monitoring.follow_ups(store)
 
 
 def stream_csv_arrivals(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -9,15 +9,14 @@ from cohortwatch.operators.skew import lookup
 from cohortwatch.plans.populations import in_cohorts
 from cohortwatch.sources.store import Store, Table
 from cohortwatch.sources.workspace import checkpoint
-from cohortwatch.streaming.sinks import StoredStream, first_arrivals
+from cohortwatch.streaming.sinks import StoredStream, first_sightings, with_stored, with_tallies
 
 ALERTS = Table("alerts")
 
 SIGNALS = Table("signals", key=("study_id", "cohort"))
-AFFECTED = Table("affected_subjects")
+WATCHED = Table("watched_cohorts", key=SIGNALS.key, bucket_by="study_id")
 
-FOLLOW_UPS = Table("follow_ups", key=("row_id",))
-ARRIVALS = Table("arrivals")
+FOLLOW_UPS = Table("follow_ups", key=("row_id", "share"), bucket_by="row_id")
 
 
 def raise_alerts(records: DataFrame, studies: DataFrame, store: Store) -> StoredStream:
@@ -26,61 +25,69 @@ def raise_alerts(records: DataFrame, studies: DataFrame, store: Store) -> Stored
     compounds = studies.select("study_id", "compound")
 
     def update(batch: DataFrame) -> dict[Table, DataFrame]:
-        return {ALERTS: lookup(checkpoint(batch), compounds, "study_id", "left")}
+        new = first_sightings(batch, cases.columns).where("is_new").select(*cases.columns)
+        return {ALERTS: lookup(checkpoint(new), compounds, "study_id", "left")}
 
-    return StoredStream(first_arrivals(cases), store, update)
+    return StoredStream(with_tallies(cases, cases.columns), store, update)
 
 
 def watch_stopping_rule(records: DataFrame, store: Store, n_subjects: int = 2) -> StoredStream:
     """Keep ``SIGNALS``: the dose cohorts in which ``n_subjects`` had a related event that is severe or serious.
 
     The trigger is the record, in order of entry, that brought the cohort to that number. A late
-    record may move it earlier, so each affected subject's first record is kept too.
+    record may move it earlier, but only the earliest ``n_subjects`` subjects can matter. ``WATCHED`` keeps
+    those and the count in one row for each cohort, so a batch reads no more as records pile up.
     """
-    cohort = list(SIGNALS.key)
+    cohort, subject = list(SIGNALS.key), [*SIGNALS.key, "subject_id"]
     qualifies = is_related() & (is_serious() | (F.col("severity_label") == "Severe")) & F.isnotnull("subject_id")
-    subjects = in_cohorts(records).where(qualifies & (F.col("cohort") != PLACEBO_KEY)).groupBy(*cohort, "subject_id")
-    subjects = subjects.agg(F.min(F.struct("entered_at", "row_id")).alias("first"))
+    affected = in_cohorts(records).where(qualifies & (F.col("cohort") != PLACEBO_KEY))
+    affected = affected.select(*subject, F.struct("entered_at", "row_id", "subject_id").alias("entry"))
 
     def update(batch: DataFrame) -> dict[Table, DataFrame]:
-        changed = checkpoint(batch)
-        affected = _with_earlier(changed, store, AFFECTED, cohort).groupBy(*cohort, "subject_id")
-        affected = affected.agg(F.min("first").alias("first"))
-        ranked = affected.withColumn("rank", F.row_number().over(Window.partitionBy(*cohort).orderBy("first")))
-        signals = ranked.where(F.col("rank") == n_subjects).join(affected.groupBy(*cohort).count(), cohort)
-        columns = ["count AS n_subjects", "first.row_id AS trigger_row_id", "first.entered_at AS triggered_at"]
-        return {AFFECTED: changed, SIGNALS: signals.selectExpr(*cohort, *columns)}
+        seen = first_sightings(batch, subject, earliest=F.array(F.min("entry")))
+        seen = checkpoint(seen.selectExpr(*cohort, "bigint(is_new) AS n_subjects", "earliest"))
+        entries = with_stored(seen, store, WATCHED).selectExpr("*", "posexplode(earliest) AS (at, entry)")
+        subjects = entries.groupBy(*cohort, "entry.subject_id").agg(F.min("entry").alias("entry"))
+        ranked = subjects.withColumn("rank", F.row_number().over(Window.partitionBy(*cohort).orderBy("entry")))
+        earliest = ranked.where(F.col("rank") <= n_subjects).groupBy(*cohort)
+        earliest = earliest.agg(F.sort_array(F.collect_list("entry")).alias("earliest"))
+        counts = entries.where("at = 0").groupBy(*cohort).agg(F.sum("n_subjects").alias("n_subjects"))
+        watched = checkpoint(counts.join(earliest, cohort))
+        trigger = F.get("earliest", n_subjects - 1)
+        signals = watched.where(F.col("n_subjects") >= n_subjects).select(
+            *cohort, "n_subjects", trigger.row_id.alias("trigger_row_id"), trigger.entered_at.alias("triggered_at")
+        )
+        return {WATCHED: watched, SIGNALS: signals}
 
-    return StoredStream(subjects, store, update)
+    return StoredStream(with_tallies(affected, subject), store, update)
 
 
-def track_follow_ups(records: DataFrame, changes: DataFrame, store: Store, within_hours: int = 360) -> StoredStream:
+def track_follow_ups(
+    records: DataFrame, changes: DataFrame, store: Store, within_hours: int = 360, n_shares: int = 8
+) -> StoredStream:
     """Keep ``FOLLOW_UPS``: for each serious record, the changes made within ``within_hours`` of its entry.
 
     Either side may arrive first, by any margin. A stream-stream outer join cannot do without a
-    watermark, so both sides' ids and times are stored, and the records that a batch mentions are
-    matched again.
+    watermark, so both sides' ids and times are keyed state, and a batch touches only that of the records
+    it mentions. A record's changes are salted into ``n_shares``, which must stay the same when a stream
+    is resumed; :func:`follow_ups` adds the shares up.
     """
-    serious = records.where(is_serious()).select("row_id", "study_id", "entered_at")
-    both = serious.unionByName(changes.select("row_id", "change_id", "changed_at"), allowMissingColumns=True)
-
-    def update(batch: DataFrame) -> dict[Table, DataFrame]:
-        arrived = checkpoint(batch.distinct())
-        known = checkpoint(_with_earlier(arrived, store, ARRIVALS, ["row_id"]))
-        entered = known.where("change_id IS NULL").select("row_id", "study_id", "entered_at")
-        matched = lookup(known.select("row_id", "change_id", "changed_at"), entered, "row_id")
-        in_time = F.expr(f"changed_at BETWEEN entered_at AND entered_at + INTERVAL {within_hours:d} HOURS")
-        counted = matched.where(F.isnull("change_id") | in_time).groupBy("row_id", "study_id")
-        counted = counted.agg(
-            F.count_distinct("change_id").alias("n_follow_ups"), F.min("change_id").alias("first_change_id")
-        )
-        return {ARRIVALS: arrived, FOLLOW_UPS: counted}
-
-    return StoredStream(both, store, update)
-
-
-def _with_earlier(rows: DataFrame, store: Store, table: Table, keys: list[str]) -> DataFrame:
-    """``rows``, and the stored rows of ``table`` that share their ``keys``."""
-    if store.is_empty():
-        return rows
-    return lookup(store.read(table), rows.select(*keys).distinct(), keys, "left_semi").unionByName(rows)
+    entry = F.struct("study_id", "entered_at").alias("entry")
+    every_share = F.explode(F.sequence(F.lit(0), F.lit(n_shares - 1))).alias("share")
+    serious = records.where(is_serious()).select("row_id", every_share, entry)
+    change = F.struct("change_id", "changed_at").alias("change")
+    changes = changes.select("row_id", F.pmod(F.hash("change_id"), F.lit(n_shares)).alias("share"), change)
+    known = serious.unionByName(changes, allowMissingColumns=True).groupBy(*FOLLOW_UPS.key)
+    known = known.agg(F.max("entry").alias("entry"), F.collect_set("change").alias("changes"))
+
+    in_time = f"it.changed_at BETWEEN entry.entered_at AND entry.entered_at + INTERVAL {within_hours:d} HOURS"
+    ids = F.expr(f"array_distinct(filter(changes, it -> {in_time}).change_id)")
+    counts = [F.size(ids).cast("long").alias("n_follow_ups"), F.array_min(ids).alias("first_change_id")]
+    counted = known.where("entry IS NOT NULL").select(*FOLLOW_UPS.key, "entry.study_id", *counts)
+    return StoredStream(counted.where("share = 0 OR n_follow_ups > 0"), store, lambda batch: {FOLLOW_UPS: batch})
+
+
+def follow_ups(store: Store) -> DataFrame:
+    """Each serious record's ``n_follow_ups`` and ``first_change_id``, as stored by :func:`track_follow_ups`."""
+    shares = store.read(FOLLOW_UPS).groupBy("row_id", "study_id")
+    return shares.agg(F.sum("n_follow_ups").alias("n_follow_ups"), F.min("first_change_id").alias("first_change_id"))

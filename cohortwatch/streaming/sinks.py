@@ -1,6 +1,6 @@
 """Getting each batch of a stream into a store exactly once."""
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -8,12 +8,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cohortwatch.operators.skew import lookup
+from cohortwatch.functions.expressions import named, sums
+from cohortwatch.operators.skew import broadcast_if_small
 from cohortwatch.sources.store import Store, Table
 from cohortwatch.sources.workspace import checkpoint, is_single_machine
 
 Update = Callable[[DataFrame], Mapping[Table, DataFrame]]
 
+_ROWS, _IS_TALLY = "_rows", "_is_tally"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -74,25 +76,29 @@ def _state_defaults(spark: SparkSession) -> Iterator[None]:
             spark.conf.unset(name)
 
 
-def first_sightings(stream: DataFrame, keys: Sequence[str], facts: Mapping[str, Column]) -> DataFrame:
-    """For each group that a batch touches, whether this is the first batch in which a row showed each fact.
+def with_tallies(stream: DataFrame, keys: Sequence[str], facts: Mapping[str, Column] | None = None) -> DataFrame:
+    """The stream's rows, and beside them how often each group that they touch has shown each fact so far.
 
-    In a stream ``current_timestamp`` is that of the batch, and stays so when a batch is repeated. A
-    fact is new if it has been seen under this timestamp and no other.
+    The tallies are the stream's state, and :func:`first_sightings` reads a batch of this. Unlike
+    ``dropDuplicates``, neither sends all copies of a row to one task.
     """
-    stamp = F.current_timestamp()
-    stamped = stream.select(*keys, *(F.when(shown, stamp).alias(name) for name, shown in facts.items()))
-    spans = [F.expr(f"IF(min({name}) = max({name}), min({name}), NULL) AS {name}") for name in facts]
-    return stamped.groupBy(*keys).agg(*spans).withColumns({name: stamp.eqNullSafe(F.col(name)) for name in facts})
+    shown = {_ROWS: F.lit(True), **(facts or {})}
+    rows = stream.withColumns({name: fact.cast("long") for name, fact in shown.items()})
+    tallies = rows.groupBy(*keys).agg(*sums(shown)).withColumn(_IS_TALLY, F.lit(True))
+    return tallies.unionByName(rows.withColumn(_IS_TALLY, F.lit(False)), allowMissingColumns=True)
 
 
-def first_arrivals(stream: DataFrame) -> DataFrame:
-    """Each distinct row once, in the batch in which it first arrives.
+def first_sightings(batch: DataFrame, keys: Sequence[str], facts: Iterable[str] = (), **more: Column) -> DataFrame:
+    """For each group in a batch of :func:`with_tallies`: its ``n_rows``, whether it ``is_new``, and which facts are.
 
-    ``dropDuplicates`` on a stream would shuffle every copy of a row to one task, whereas an
-    aggregation combines the copies first.
+    Something is new if the batch's own rows account for its whole tally. ``more`` are further aggregates.
     """
-    return first_sightings(stream, stream.columns, {"_is_new": F.lit(True)}).where("_is_new").drop("_is_new")
+
+    def is_first(name: str) -> Column:
+        return F.expr(f"sum({name}) > 0 AND sum(IF({_IS_TALLY}, {name}, -{name})) = 0")
+
+    found = {"n_rows": F.count_if(~F.col(_IS_TALLY)), "is_new": is_first(_ROWS), **{it: is_first(it) for it in facts}}
+    return batch.groupBy(*keys).agg(*named(found | more))
 
 
 def merged_with_stored(rows: DataFrame, store: Store, table: Table, combine: Sequence[Column]) -> DataFrame:
@@ -100,6 +106,12 @@ def merged_with_stored(rows: DataFrame, store: Store, table: Table, combine: Seq
     rows = rows.groupBy(*table.key).agg(*combine)
     if store.is_empty():
         return rows
-    rows = checkpoint(rows)
-    stored = lookup(store.read(table), rows.select(*table.key), table.key, "left_semi")
-    return stored.unionByName(rows).groupBy(*table.key).agg(*combine)
+    return with_stored(checkpoint(rows), store, table).groupBy(*table.key).agg(*combine)
+
+
+def with_stored(rows: DataFrame, store: Store, table: Table) -> DataFrame:
+    """``rows``, and the stored rows of ``table`` that share their key. Only the buckets concerned are read."""
+    if store.is_empty():
+        return rows
+    stored = store.read_buckets_of(table, rows) if table.bucket_by else store.read(table)
+    return stored.join(broadcast_if_small(rows.select(*table.key)), list(table.key), "left_semi").unionByName(rows)

@@ -1,6 +1,7 @@
 """Streams give one result however rows arrive, and lose and double nothing across a stop."""
 
 import random
+from dataclasses import replace
 from datetime import timedelta
 
 import pyarrow.parquet as pq
@@ -11,6 +12,7 @@ from cohortwatch.catalog import JOBS, defining_sql
 from cohortwatch.sources.store import Store
 from cohortwatch.streaming import counts, monitoring
 from cohortwatch.streaming.feeds import read_feed
+from cohortwatch.streaming.sinks import StoredStream
 from tests.comparing import assert_matches_sql, rows_of
 from tests.inventing import FIELDS, MIDNIGHT, arrow_table, frame
 
@@ -100,6 +102,32 @@ def test_a_late_record_moves_the_trigger_earlier(inbox, store):
         assert rows_of(store.read(monitoring.SIGNALS).select("n_subjects", "trigger_row_id")) == signals
 
 
+@pytest.mark.parametrize("n_batches", [7, pytest.param(43, marks=pytest.mark.thorough)])
+def test_a_batch_reads_no_more_as_history_grows(spark, tmp_path, rows_read, n_batches):
+    """Every batch brings 40 new serious records of new subjects, and a change to each."""
+    usual = {"study_id": 1, "group_number": 1, "sae": "Yes", "causality_coded": "Related"}
+    usual |= {"entered_at": MIDNIGHT, "changed_at": MIDNIGHT}
+    feeds = []
+    for table in ("ae_records", "ae_changes"):
+        (tmp_path / table).mkdir()
+        for batch in range(n_batches):
+            rows = ({"row_id": at, "change_id": at, "subject_id": str(at), **usual} for at in range(batch, 4000, 100))
+            pq.write_table(arrow_table(table, rows), tmp_path / table / f"{batch}.parquet")
+        feeds.append(read_feed(spark, str(tmp_path / table), table, batch_bytes=1))
+
+    def reads_by_batch(stream: StoredStream) -> list[int]:
+        reads = []
+        replace(stream, update=lambda batch: reads.append(sum(rows_read())) or stream.update(batch)).catch_up()
+        return [*reads[1:], sum(rows_read())]
+
+    signals, follow_ups = Store(spark, tmp_path / "signals", 3), Store(spark, tmp_path / "follow-ups", n_batches + 1)
+    for stream in (monitoring.watch_stopping_rule(feeds[0], signals), monitoring.track_follow_ups(*feeds, follow_ups)):
+        reads = reads_by_batch(stream)
+        assert len(reads) == n_batches and 0 < max(reads[3:]) <= max(reads[:3])
+    assert signals.read(monitoring.SIGNALS).first().n_subjects == 40 * n_batches
+    assert monitoring.follow_ups(follow_ups).where("n_follow_ups = 1").count() == 40 * n_batches
+
+
 def test_starting_a_stream_leaves_the_sessions_settings_as_they_were(spark, inbox, store):
     records, deliver = inbox
     deliver({"subject_id": "a", "pt": "Rash"})
