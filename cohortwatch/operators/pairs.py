@@ -32,10 +32,10 @@ def shared_set_counts(memberships: DataFrame, min_shared: int) -> DataFrame:
     large = checkpoint(coded.groupBy("set_id").count().where(F.col("count") > tile_members))
     if large.isEmpty():
         counts = _count_pairs(_whole_sets(coded))
-        members = members.withColumn("probed_sets", F.array())
+        members, n_probed = members.withColumn("probed_sets", F.array()), 0
     else:
         probed = checkpoint(large.orderBy(F.desc("count"), "set_id").limit(min_shared - 1))
-        tiled = large.join(probed, "set_id", "left_anti")
+        tiled, n_probed = large.join(probed, "set_id", "left_anti"), probed.count()
         tiled = tiled.select("set_id", F.ceil(F.col("count") / tile_members).alias("n_tiles"))
         small = _whole_sets(lookup(coded, large, "set_id", "left_anti"))
         counts = _count_pairs(small.unionByName(_tile_pairs(lookup(coded, tiled, "set_id"))))
@@ -43,6 +43,7 @@ def shared_set_counts(memberships: DataFrame, min_shared: int) -> DataFrame:
         members = members.join(in_probed.agg(F.collect_list("set_id").alias("probed_sets")), "code", "left")
         members = checkpoint(members.withColumn("probed_sets", F.coalesce("probed_sets", F.array())))
 
+    counts = counts.where(F.col("n_sets") + n_probed >= min_shared)
     for side in ("x", "y"):
         facts = members.select(F.col("code").alias(f"{side}_code"), F.struct("member", "n", "probed_sets").alias(side))
         counts = counts.join(facts, f"{side}_code")

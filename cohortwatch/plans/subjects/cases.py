@@ -3,19 +3,25 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortwatch import limits
 from cohortwatch.functions.flags import is_fatal, is_serious, led_to_discontinuation
 from cohortwatch.operators.ordering import number_rows
-from cohortwatch.operators.skew import lookup
+from cohortwatch.operators.skew import lookup, split_large_groups
 from cohortwatch.plans.populations import events
-from cohortwatch.sources.store import Table
+from cohortwatch.sources.store import Store, Table
+from cohortwatch.sources.workspace import stage
 
 PROFILES = Table("profiles", format="json")
+LONG_PROFILES = Table("long_profiles", format="text", partition_by="subject")
 
 # The listing's categories, gravest first.
 CATEGORIES = ("death", "serious", "discontinuation")
 
 TIMELINE_FIELDS = ("row_id", "pt", "start_date", "end_date", "severity_label", "outcome")
 
+_FACTS = ("subject_id", "study_id", "sex", "age", "dose_mg")
+_WITH_NULLS = {"ignoreNullFields": "false"}
+
 
 def significant_events(records: DataFrame, subjects: DataFrame) -> DataFrame:
     """Each study's deaths, other serious events and discontinuations, numbered in that order.
@@ -39,20 +45,44 @@ def significant_events(records: DataFrame, subjects: DataFrame) -> DataFrame:
     )
 
 
-def profiles(subjects: DataFrame, records: DataFrame) -> DataFrame:
-    """One row for each subject, with a ``timeline`` of their events by start date, undated ones last.
+def store_profiles(subjects: DataFrame, records: DataFrame, store: Store) -> DataFrame:
+    """Store one JSON record for each subject, with a ``timeline`` of their events by start date, undated ones last.
 
-    A timeline is one value and must fit in memory. Events of missing or unknown subjects, which can
-    pile up under one id without limit, are therefore removed before any are gathered.
+    An ordinary subject is a line of ``PROFILES``. One with too many events to gather is range-sorted into
+    pieces, and these are streamed into a JSON document of its own under ``LONG_PROFILES``. Only the frame
+    that is returned, which has every profile, ever holds such a timeline as one value.
     """
-    enrolled = events(records).select("subject_id", *TIMELINE_FIELDS)
-    enrolled = lookup(enrolled, subjects.select("subject_id"), "subject_id", "left_semi")
-    entry = F.struct(F.isnull("start_date"), "start_date", F.struct(*TIMELINE_FIELDS).alias("event"))
-    timelines = enrolled.groupBy("subject_id").agg(F.sort_array(F.collect_list(entry))["event"].alias("timeline"))
-    everyone = subjects.join(timelines, "subject_id", "left").withColumn("timeline", F.coalesce("timeline", F.array()))
-    return everyone.selectExpr(
-        *("subject_id", "study_id", "sex", "age", "dose_mg"),
+    event = F.struct(*TIMELINE_FIELDS).alias("event")
+    entries = events(records).select("subject_id", F.struct(F.isnull("start_date"), "start_date", event).alias("entry"))
+    ordinary, large = split_large_groups(entries, ["subject_id"])
+    timeline = F.sort_array(F.collect_list("entry"))["event"].alias("timeline")
+    profiles = subjects.select(*_FACTS).join(ordinary.groupBy("subject_id").agg(timeline), "subject_id", "left")
+    profiles = profiles.withColumn("timeline", F.coalesce("timeline", F.array())).selectExpr(
+        *_FACTS,
         "bigint(size(timeline)) AS n_events",
         "bigint(size(array_distinct(timeline.pt))) AS n_terms",
         "timeline",
     )
+    if large is None:
+        store.replace({PROFILES: profiles})
+        return profiles
+
+    counts = large.groupBy("subject_id").agg(F.count("*"), F.count_distinct("entry.event.pt"))
+    heads = stage(subjects.select(*_FACTS).join(counts.toDF("subject_id", "n_events", "n_terms"), "subject_id"))
+    numbered = number_rows(lookup(large, heads, "subject_id", "left_semi"), ["entry"], ["subject_id"])
+    piece = F.expr(f"(row_no - 1) div {limits.GROUP_ROWS.of(store.spark)}").alias("piece")
+    pieces = stage(numbered.groupBy("subject_id", piece).agg(timeline, F.max("row_no").alias("reached")))
+    profiles = profiles.join(heads, "subject_id", "left_anti")
+    store.replace({PROFILES: profiles, LONG_PROFILES: _json_pieces(heads, pieces)})
+    whole = F.flatten(F.sort_array(F.collect_list(F.struct("piece", "timeline")))["timeline"]).alias("timeline")
+    return profiles.union(heads.join(pieces.groupBy("subject_id").agg(whole), "subject_id"))
+
+
+def _json_pieces(heads: DataFrame, pieces: DataFrame) -> DataFrame:
+    """Lines of text in order, which for each ``subject`` make up one JSON document."""
+    opening = F.regexp_replace(F.to_json(F.struct(*heads.columns), _WITH_NULLS), r"}\z", ',"timeline":[')
+    listed = F.array_join(F.transform("timeline", lambda event: F.to_json(event, _WITH_NULLS)), ",")
+    closing = F.when(F.col("reached") == F.col("n_events"), "]}").otherwise(",")
+    text = F.concat(F.when(F.col("piece") == 0, opening).otherwise(""), listed, closing)
+    lines = lookup(pieces, heads, "subject_id").select("subject_id", "piece", text).toDF("subject", "piece", "value")
+    return lines.repartition("subject").sortWithinPartitions("subject", "piece").drop("piece")

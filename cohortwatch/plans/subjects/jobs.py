@@ -22,8 +22,7 @@ def serious_event_listing(spark: SparkSession, data_dir: str) -> DataFrame:
 def subject_profiles(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write one JSON profile for each subject, with their events in order of time."""
     store = output_store(spark, output_dir, "profiles")
-    store.replace({cases.PROFILES: cases.profiles(*read_tables(spark, data_dir, "subjects", "ae_records"))})
-    return store.read(cases.PROFILES)
+    return cases.store_profiles(*read_tables(spark, data_dir, "subjects", "ae_records"), store)
 
 
 def repeat_participants(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ import contextlib
 import inspect
 import io
 import re
+from collections.abc import Iterable
 
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
@@ -22,6 +23,12 @@ UNSCALABLE = {
 }
 
 
+def one_by_default(names: Iterable[str]) -> list:
+    """The first job of each module, and the others only in a thorough run."""
+    first = {JOBS[name].__module__: name for name in reversed(list(names))}.values()
+    return [pytest.param(name, marks=() if name in first else pytest.mark.thorough) for name in names]
+
+
 def plan_of(frame: DataFrame, mode: str = "simple") -> str:
     with contextlib.redirect_stdout(io.StringIO()) as printed:
         frame.explain(mode)
@@ -54,16 +61,14 @@ def test_on_sample_data_in_another_time_zone_without_ansi_mode(spark, sample_dir
     assert_matches_sql(JOBS[name](spark, sample_dir), defining_sql(name), sample_dir, at_least=1)
 
 
-@pytest.mark.thorough
-@pytest.mark.parametrize("name", DEFINED)
+@pytest.mark.parametrize("name", one_by_default(DEFINED))
 def test_on_the_routes_for_large_data(spark, awkward_dir, tight_limits, computed, name):
     result = JOBS[name](spark, awkward_dir)
     assert not any("Broadcast" in plan_of(frame) for frame in [*computed, result])
     assert_matches_sql(result, defining_sql(name), awkward_dir)
 
 
-@pytest.mark.thorough
-@pytest.mark.parametrize("name", JOBS)
+@pytest.mark.parametrize("name", one_by_default(JOBS))
 def test_empty_tables_give_no_rows(spark, empty_dir, name):
     assert JOBS[name](spark, empty_dir).collect() == []
 

@@ -6,12 +6,13 @@ from pathlib import Path
 
 import pytest
 
-from cohortwatch.catalog import JOBS
+from cohortwatch.catalog import JOBS, defining_sql
 from cohortwatch.cli import main
 from cohortwatch.plans.subjects.assembly import UNENROLLED
 from cohortwatch.plans.terms import recoding
 from cohortwatch.sources.tables import read_tables
-from tests.comparing import rows_of
+from tests.comparing import assert_matches_sql, rows_of
+from tests.inventing import day, write_tables
 from tests.small_trial import TRIAL
 
 
@@ -42,6 +43,24 @@ def test_profiles_are_one_json_record_for_each_subject(spark, awkward_dir, awkwa
     assert all(len(profile["timeline"]) == profile["n_events"] and "age" in profile for profile in written)
 
 
+def test_a_subject_with_a_third_of_all_events_is_one_record_too(spark, tmp_path, store, tight_limits):
+    names = ["odd/id }", "", *map(str, range(20))]
+    who = (names[at % 3] if at % 3 < 2 else names[2 + at % 19] for at in range(300))
+    facts = ({"row_id": at, "pt": f"{at % 7}", "start_date": day(at % 11)} for at in range(300))
+    events = [{"subject_id": subject, **event} for subject, event in zip(who, facts)]
+    data_dir = write_tables(tmp_path, {"ae_records": events, "subjects": [{"subject_id": name} for name in names]})
+
+    profiles = JOBS["subject_profiles"](spark, data_dir, store.path)
+
+    assert_matches_sql(profiles, defining_sql("subject_profiles"), data_dir)
+    long = [json.loads(file.read_bytes()) for file in Path(store.path).rglob("part-*.txt")]
+    files = Path(store.path).rglob("part-*.json")
+    short = [json.loads(line) for file in files for line in file.read_bytes().splitlines()]
+    as_json = profiles.selectExpr("to_json(struct(*), map('ignoreNullFields', 'false'))").collect()
+    assert len(long) == 2
+    assert sorted(long + short, key=repr) == sorted((json.loads(row[0]) for row in as_json), key=repr)
+
+
 def test_the_command_line_lists_and_runs_jobs(spark, awkward_dir, tmp_path, capsys):
     assert main(["jobs"]) == 0
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(JOBS)
