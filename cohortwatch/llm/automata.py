@@ -54,7 +54,8 @@ class Anchored:
         automaton = compile_patterns([pattern])
         self._moves = automaton.moves[:, list(automaton.classes)].tolist()
         self._accepts = automaton.accepts[:, 0].tolist()
-        self._dead = {state for state, row in enumerate(self._moves) if set(row) == {state} and not self._accepts[state]}
+        traps = (state for state, row in enumerate(self._moves) if set(row) == {state})
+        self._dead = {state for state in traps if not self._accepts[state]}
 
     def ends(self, data: bytes, start: int, limit: int) -> Iterator[int]:
         """Every end, up to ``limit`` and in rising order, of a match from ``start``."""

@@ -118,7 +118,7 @@ def structs(**fields: np.ndarray | pa.Array) -> pa.Array:
 
 
 def cut_out(texts: Texts, marks: pa.Array) -> pa.Array:
-    """Remove from each text its list of byte spans. Gives its ``n_bytes``, the maximal runs ``removed``, and ``kept``."""
+    """Remove from each text its list of spans. Gives ``n_bytes``, the maximal runs ``removed``, and ``kept``."""
     spans, origins = marks.flatten(), marks.value_parent_indices().to_numpy() << 32
     starts, ends = merge_spans(*(origins | spans.field(edge).to_numpy() for edge in ("start", "end")))
     rows, lengths, starts = starts >> 32, ends - starts, starts & 0xFFFFFFFF

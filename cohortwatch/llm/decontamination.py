@@ -174,7 +174,8 @@ def _findings(
 ) -> pa.Array:
     text, spaces, first_space = _spaced_words(texts)
     source = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
-    found = [hits for each in tables for hits in wu_manber.search(text, wu_manber.Tables(*each), source, starts, lengths)]
+    searches = (wu_manber.search(text, wu_manber.Tables(*each), source, starts, lengths) for each in tables)
+    found = [hits for search in searches for hits in search]
     positions, patterns = np.concatenate([np.empty((2, 0), np.int64), *found], axis=1)
 
     def rows_of(words: np.ndarray) -> np.ndarray:

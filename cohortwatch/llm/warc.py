@@ -81,7 +81,8 @@ def write_archive(pages: DataFrame, folder: str | PathLike, layout: Layout = Lay
         raise FileExistsError(f"{folder} already holds an archive.")
     files.mkdirs(manifest.getParent())
 
-    payload, url = text_bytes("html"), F.coalesce(F.nullif(F.col("url").cast("string"), F.lit("")), F.lit("about:blank"))
+    payload = text_bytes("html")
+    url = F.coalesce(F.nullif(F.col("url").cast("string"), F.lit("")), F.lit("about:blank"))
     captures = pages.select(
         id_or_stand_in("page_id", url, payload).alias("place"),
         F.unhex(F.sha2(payload, 256)).alias("digest"),
@@ -176,7 +177,8 @@ def _members(rows: Iterator[dict], layout: Layout) -> Iterator[tuple[int | None,
                 original = Capture(digest=digest, repeat=0, **row["original"])
                 continue
             capture = Capture(place, digest, next(repeats), row["page_id"], row["url"])
-            yield capture.page_id, _gzip(warc_records.page_record(capture, row["payload"], layout.date, original), layout)
+            record = warc_records.page_record(capture, row["payload"], layout.date, original)
+            yield capture.page_id, _gzip(record, layout)
             if original is None and len(row["payload"]) >= layout.min_revisit_bytes:
                 original = capture
 

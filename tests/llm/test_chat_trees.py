@@ -45,7 +45,8 @@ def trees_of(spark, conversations: dict, **options) -> list[list[dict]]:
 def assert_each_conversation_sees_only_itself(trees: list[list[dict]], conversations: dict, tokenizer) -> None:
     seen = []
     for nodes in trees:
-        ids, positions, mask = (sum((node[name] for node in nodes), []) for name in ("token_ids", "position_ids", "loss_mask"))
+        names = ("token_ids", "position_ids", "loss_mask")
+        ids, positions, mask = ([value for node in nodes for value in node[name]] for name in names)
         for node in nodes:
             visible = [at for span in node["ancestors"] for at in range(span["start"], span["end"])]
             visible += range(node["start"], node["start"] + len(node["token_ids"]))
@@ -54,7 +55,8 @@ def assert_each_conversation_sees_only_itself(trees: list[list[dict]], conversat
                 turns = conversations[conv_id]
                 alone = "".join(f"<|im_start|>{role}<|im_sep|>{text}<|im_end|>" for role, text in turns)
                 assert [ids[at] for at in visible] == tokenizer.encode(alone).ids
-                assert tokenizer.decode([ids[at] for at in visible if mask[at]]) == "".join(text for _, text in turns[1::2])
+                learnt = tokenizer.decode([ids[at] for at in visible if mask[at]])
+                assert learnt == "".join(text for _, text in turns[1::2])
             seen += node["conv_ids"]
     assert sorted(seen) == sorted(conversations)
 
@@ -76,7 +78,7 @@ def test_trees_keep_to_their_budgets_and_long_conversations_stay_whole(spark, br
     trees = trees_of(spark, conversations, max_tokens=120, block_conversations=7)
     assert_each_conversation_sees_only_itself(trees, conversations, tokenizer)
     sizes = [[sum(len(node[name]) for node in nodes) for name in ("conv_ids", "token_ids")] for nodes in trees]
-    assert all(n_conversations == 1 or (n_conversations <= 7 and n_tokens <= 120) for n_conversations, n_tokens in sizes)
+    assert all(n_merged == 1 or (n_merged <= 7 and n_tokens <= 120) for n_merged, n_tokens in sizes)
 
 
 def test_no_text_can_imitate_a_marker_and_every_text_comes_back(spark, tokenizer):

@@ -46,14 +46,15 @@ def test_the_search_finds_every_occurrence(filler, patterns):
     places = octets(source.data), source.offsets[:-1], source.lengths
     searched = octets(np.frombuffer(text.encode(), np.uint8))
     hits = [hits for tables in wu_manber.build_tables(*places) for hits in wu_manber.search(searched, tables, *places)]
-    expected = [(at, n) for at in range(len(text)) for n, pattern in enumerate(patterns) if text.startswith(pattern, at)]
+    expected = [(at, n) for at in range(len(text)) for n, it in enumerate(patterns) if text.startswith(it, at)]
     assert sorted(pair for some in hits for pair in zip(*some)) == expected
 
 
 @pytest.mark.parametrize("shard_bytes", [SHARD_BYTES, 8000])
 def test_short_long_and_odd_items_in_one_shard_or_several(spark, shard_bytes):
     item, long = prose(1, 30), prose(2, 2500)
-    items = [(2, item), (10, item), (10, item), (3, long), (4, "Rare-Pair"), (5, "x"), (None, "no id"), (6, None), (7, "?!")]
+    items = [(2, item), (10, item), (10, item), (3, long), (4, "Rare-Pair"), (5, "x")]
+    items += [(None, "no id"), (6, None), (7, "?!")]
     rows = [(1, item), (2, item.replace(" ", " ,\n").replace("b", "B")), (3, prose(1, 12)), (4, long), (5, "xx x x X")]
     rows += [(6, "rare"), (7, "pair; no  id rare pair"), (8, item.replace("é", "É"))]
     rows += [(9 + more, f"{prose(1, 13)} {prose(3, 247 + more)}") for more in (0, 1)]

@@ -53,7 +53,8 @@ def test_a_hosts_record_decides_how_strictly_its_documents_are_judged(spark, eit
 
 
 def test_a_corpus_that_is_poor_throughout_keeps_its_good_documents(spark):
-    frame = documents(spark, odd_rows() + [(at, SHORT) for at in range(50)]).selectExpr("*", "'one' AS source", "0 AS kept")
+    rows = odd_rows() + [(at, SHORT) for at in range(50)]
+    frame = documents(spark, rows).selectExpr("*", "'one' AS source", "0 AS kept")
     kept = filter_by_quality(frame)
     assert kept.columns == frame.columns
     assert sorted((row["doc_id"] for row in collected(kept)), key=repr) == [-5, 9005, 9007, 9007, 9008, 9008, None]

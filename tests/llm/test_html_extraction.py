@@ -17,7 +17,8 @@ BODY, MENU = f"<p>{ONE}</p><p>{TWO}</p><p>{THREE}</p>", '<ul>' + '<li><a href="/
 CASES = {
     "declared furniture that outweighs the article": (
         f"<header><h1>Site</h1></header><nav>{MENU}</nav><div id='cookieNotice'><p>{ASIDE}</p></div><main><article>"
-        f"<header><h1><a href='/'>Title</a></h1></header><div class='text'><p>Brief.<span class='ad'>Buy!</span></p></div>"
+        "<header><h1><a href='/'>Title</a></h1></header>"
+        "<div class='text'><p>Brief.<span class='ad'>Buy!</span></p></div>"
         f"<section class='comments'>{BODY * 9}</section></article><aside>{BODY}</aside></main><form>{ASIDE}</form>",
         ["Title", "Brief."],
     ),

@@ -34,7 +34,8 @@ def fewest_bins(sizes: list[int], capacity: int) -> int:
     @functools.cache
     def needed(rest: tuple[int, ...], room: int) -> int:
         options = [(size, rest[:at] + rest[at + 1 :]) for at, size in enumerate(rest)]
-        counts = (needed(others, room - size) if size <= room else 1 + needed(others, capacity - size) for size, others in options)
+        opened = [1 + needed(others, capacity - size) for size, others in options if size > room]
+        counts = opened + [needed(others, room - size) for size, others in options if size <= room]
         return min(counts, default=0)
 
     return needed(tuple(sorted(sizes)), 0)
@@ -74,7 +75,8 @@ def test_best_fit_on_the_histogram_equals_best_fit_item_by_item(sizes):
         if room < 20:
             rooms.remove(room)
         rooms.append(room - size)
-    assert sorted(bins.room for bins in best_fit_decreasing(Counter(sizes), 20) for _ in range(bins.count)) == sorted(rooms)
+    fitted = best_fit_decreasing(Counter(sizes), 20)
+    assert sorted(bins.room for bins in fitted for _ in range(bins.count)) == sorted(rooms)
     plan = plan_bins(Counter(sizes), 20)
     assert sorted(size for bins in plan for size, n in bins.runs for _ in range(n * bins.count)) == sorted(sizes)
 
@@ -106,7 +108,8 @@ def test_sequences_hold_every_token_of_every_document_once(spark, tokenizer, eit
 
 
 def test_lengths_that_fit_no_sequence_get_no_place(spark):
-    pieces = spark.createDataFrame([(1, 0, None, 7), (2, 0, 9, 7), (3, 0, 8, 7)], "doc_id int, piece int, length int, offset int")
+    rows = [(1, 0, None, 7), (2, 0, 9, 7), (3, 0, 8, 7)]
+    pieces = spark.createDataFrame(rows, "doc_id int, piece int, length int, offset int")
     assert rows_of(pack_pieces(pieces, 8)) == [(1, 0, None, None, None), (2, 0, 9, None, None), (3, 0, 8, 0, 0)]
 
 

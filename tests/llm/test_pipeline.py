@@ -23,9 +23,11 @@ def run(spark, tmp_path, monkeypatch):
     """Run the pipeline over some rows, and return what each stage stored."""
 
     def stored_by_stage(rows: list[tuple]) -> list:
-        frame = documents(spark, rows).selectExpr("*", "string(doc_id % 2) AS source", "bigint(length(text)) AS n_chars")
+        facts = ["string(doc_id % 2) AS source", "bigint(length(text)) AS n_chars"]
+        frame = documents(spark, rows).selectExpr("*", *facts)
         frame.write.parquet(f"{tmp_path}/documents.parquet")
-        spark.createDataFrame([(1, prose(2, 20))], "item_id int, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+        benchmark = spark.createDataFrame([(1, prose(2, 20))], "item_id int, text string")
+        benchmark.write.parquet(f"{tmp_path}/benchmark.parquet")
         stored, stage = [], corpus_pipeline.stage
         monkeypatch.setattr(corpus_pipeline, "stage", lambda result: stored.append(stage(result)) or stored[-1])
         assert corpus_pipeline.run(spark, str(tmp_path)) is stored[-1]

@@ -22,10 +22,11 @@ PLAIN_RULES = [
     ("hex", r"([0-9a-f]+)", 16),
 ]
 FRAGMENTS = [*"=: \"'é語\n", *"token Secret PASSWD api_key apikey AKIA ABC1234 deadbeef 0123 = = ſecret".split()]
+COMBINATIONS = ["{}{}", "(?:{}|{})", "(?:{})*{}", "{}(?:{}){{1,2}}"]
 
 patterns = st.recursive(
     st.sampled_from(["a", "b", "[^a]", ".", "(?i:C)", r"\d"]),
-    lambda inner: st.builds(str.format, st.sampled_from(["{}{}", "(?:{}|{})", "(?:{})*{}", "{}(?:{}){{1,2}}"]), inner, inner),
+    lambda inner: st.builds(str.format, st.sampled_from(COMBINATIONS), inner, inner),
     max_leaves=5,
 )
 

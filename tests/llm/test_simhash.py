@@ -35,7 +35,8 @@ def test_a_search_finds_exactly_the_nodes_within_the_radius():
     trees = np.repeat(np.arange(3), np.diff(offsets))
     parents, distances = bk_trees.grow(values, offsets)
     assert len(set(zip(trees, parents, distances))) == len(values)
-    found = [pair for hits in bk_trees.search(values, parents, distances, offsets, values, trees, 3) for pair in zip(*hits)]
+    searched = bk_trees.search(values, parents, distances, offsets, values, trees, 3)
+    found = [pair for hits in searched for pair in zip(*hits)]
     near = (np.bitwise_count(values[:, None] ^ values) <= 3) & (trees[:, None] == trees)
     assert sorted(found) == list(zip(*np.nonzero(near)))
 

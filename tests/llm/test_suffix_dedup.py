@@ -66,7 +66,7 @@ def test_copies_passages_and_odd_rows(spark, either_route):
     rows = [(10, original), (3, original), (20, "x" * 5000), (21, "ab" * 300), (22, "short"), (23, "short")]
     rows += [(30 + at, edited(original, at, 3)) for at in range(25)]
     rows += [(100 + at, f"{prose(at + 10, at)} {passage} {prose(at + 50, 9)}") for at in range(30)]
-    rows += [(200 + size, f"<{size}>{prose(3, 40).encode()[:size].decode(errors='ignore')}!") for size in (99, 100, 101)]
+    rows += [(200 + size, f"{prose(3, 40).encode().hex()[:size]}!") for size in (99, 100, 101, 102)]
     assert_matches_brute_force(spark, [*rows, (9008, passage), (None, passage), *odd_rows()], 100)
 
 

@@ -20,7 +20,8 @@ PAGES = [(at, f"https://example.org/{at}", prose(at if at % 3 else 0, 80)) for a
 
 
 def pages(spark, rows: list[tuple], partitions: int = 3):
-    return with_bystanders(spark.createDataFrame(rows, "page_id bigint, url string, html string").repartition(partitions))
+    frame = spark.createDataFrame(rows, "page_id bigint, url string, html string")
+    return with_bystanders(frame.repartition(partitions))
 
 
 def files_in(folder: Path) -> dict[str, bytes]:
@@ -64,7 +65,8 @@ def test_files_are_sorted_rolled_and_the_same_however_the_input_lies(spark, tmp_
 
     files = files_in(tmp_path / "one")
     assert files == files_in(tmp_path / "two")
-    assert {it.file: it.sha256 for it in manifest} == {name: hashlib.sha256(it).hexdigest() for name, it in files.items()}
+    digests = {name: hashlib.sha256(data).hexdigest() for name, data in files.items()}
+    assert {entry.file: entry.sha256 for entry in manifest} == digests
     assert len(files) > len({name.split("-")[1] for name in files}) > 1 and max(map(len, files.values())) <= 4000
     assert [at for entry in manifest for at in range(entry.first_page_id, entry.last_page_id + 1)] == list(range(100))
     assert all(gzip.decompress(data).startswith(b"WARC/1.1\r\nWARC-Type: warcinfo\r\n") for data in files.values())
@@ -73,7 +75,8 @@ def test_files_are_sorted_rolled_and_the_same_however_the_input_lies(spark, tmp_
 def test_small_payloads_may_be_stored_every_time(spark, tmp_path):
     rows = [(1, "u", "ab"), (2, "u", "ab"), (3, "u", "abc"), (4, "u", "abc")]
     write_archive(pages(spark, rows), tmp_path, Layout(min_revisit_bytes=3))
-    assert dict(read_archive(spark, tmp_path).select("page_id", "refers_to").collect()) == {1: None, 2: None, 3: None, 4: 3}
+    references = dict(read_archive(spark, tmp_path).select("page_id", "refers_to").collect())
+    assert references == {1: None, 2: None, 3: None, 4: 3}
 
 
 def test_only_a_finished_run_is_visible_and_it_is_never_replaced(spark, tmp_path, monkeypatch):
