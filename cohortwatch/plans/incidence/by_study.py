@@ -35,8 +35,8 @@ def hidden_terms(records: DataFrame, studies: DataFrame, min_studies: int = 2) -
     in_study = events(records).groupBy("study_id", "pt")
     in_study = in_study.agg(*subjects_and_events(), F.count_if(is_serious()).alias("n_serious"))
     in_study = in_study.withColumn("hidden", F.col("n_subjects") < MIN_SUBJECTS)
-    terms = in_study.join(studies.select("study_id", "compound"), "study_id").groupBy("compound", "pt")
-    terms = terms.agg(
+    terms = lookup(in_study, studies.select("study_id", "compound"), "study_id", costly=True)
+    terms = terms.groupBy("compound", "pt").agg(
         F.expr("count_if(hidden) AS hiding_studies"),
         F.expr("count_if(NOT hidden) AS showing_studies"),
         F.expr("sum(n_subjects) AS n_subjects"),

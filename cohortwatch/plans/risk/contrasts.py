@@ -47,7 +47,8 @@ def study_strata(subjects: DataFrame, records: DataFrame) -> DataFrame:
     """
     arms = _arms(subjects)
     sizes = arms.groupBy("study_id").agg(*_by_arm("all")).where("all_active > 0 AND all_placebo > 0")
-    affected = subject_terms(records).join(arms, "subject_id").groupBy("study_id", "pt").agg(*_by_arm("n"))
+    affected = lookup(subject_terms(records), arms, "subject_id", costly=True)
+    affected = affected.groupBy("study_id", "pt").agg(*_by_arm("n"))
     return lookup(affected, checkpoint(sizes), "study_id", costly=True)
 
 
@@ -56,7 +57,7 @@ def adjusted_risk_ratios(subjects: DataFrame, records: DataFrame, studies: DataF
 
     Comparing within studies keeps differences between them from passing for an effect of treatment.
     """
-    strata = study_strata(subjects, records).join(studies.select("study_id", "compound"), "study_id")
+    strata = lookup(study_strata(subjects, records), studies.select("study_id", "compound"), "study_id", costly=True)
     size = F.col("all_active") + F.col("all_placebo")
     active = F.sum(F.col("n_active") * (F.col("all_placebo") / size))
     placebo = F.sum(F.col("n_placebo") * (F.col("all_active") / size))
@@ -73,7 +74,7 @@ def exact_tests(subjects: DataFrame, records: DataFrame) -> DataFrame:
     """Fisher's one-sided test of each common term for an excess among the actively dosed subjects."""
     arms = _arms(subjects)
     all_active, all_placebo = arms.agg(*_by_arm("all")).first()
-    terms = subject_terms(records).join(arms, "subject_id").groupBy("pt").agg(*_by_arm("n"))
+    terms = lookup(subject_terms(records), arms, "subject_id", costly=True).groupBy("pt").agg(*_by_arm("n"))
     terms = spread(checkpoint(terms.where(F.col("n_active") + F.col("n_placebo") >= MIN_SUBJECTS)), "pt")
     tail = hypergeometric_tail(F.col("n_active"), F.col("n_placebo"), F.lit(all_active), F.lit(all_placebo))
     return with_q_values(terms.withColumn("p_value", F.greatest(tail, F.lit(LEAST_P_VALUE))), "pt")

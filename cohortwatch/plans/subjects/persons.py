@@ -24,6 +24,6 @@ def link_enrolments(subjects: DataFrame, records: DataFrame) -> DataFrame:
         F.count("*").alias("n_enrolments"),
         F.count_distinct("study_id").alias("n_studies"),
     )
-    terms = subject_terms(records).join(members, "subject_id").groupBy("origin")
+    terms = lookup(subject_terms(records), members, "subject_id", costly=True).groupBy("origin")
     persons = persons.join(terms.agg(F.count_distinct("pt").alias("n_terms")), "origin", "left").fillna(0)
     return lookup(members.drop("study_id"), checkpoint(persons), "origin").drop("origin")

@@ -12,6 +12,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A stream checkpoints in every batch; Spark may drop those files once nothing refers to them.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Sketches and per-row cell maps are small; the default of 128 groups falls back to sorting.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
     # One report compiles more classes than the default of 100, and the next one needs most of them again.
