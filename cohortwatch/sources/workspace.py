@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_COMPRESSION = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
+
 
 def is_single_machine(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
@@ -46,7 +48,7 @@ def stage(frame: DataFrame, *partition_by: str) -> DataFrame:
     """Compute ``frame`` now into Parquet, for readers that each need only some columns or rows."""
     spark = frame.sparkSession
     folder = new_folder(spark, "stage")
-    frame.write.partitionBy(list(partition_by)).parquet(folder)
+    frame.write.options(**_COMPRESSION).partitionBy(list(partition_by)).parquet(folder)
     return spark.read.schema(frame.schema).parquet(folder)
 
 
