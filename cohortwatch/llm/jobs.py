@@ -21,9 +21,11 @@ def audit_chat_trees(conversations: DataFrame) -> DataFrame:
     return digest_conversations(read_turns(stage(build_chat_trees(conversations))))
 
 
-def place_documents(documents: DataFrame) -> DataFrame:
-    """Where each piece of each document goes, with a checksum in place of its token ids."""
-    return pack_pieces(cut_documents(documents).withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+def place_documents(documents: DataFrame, keep_ids: bool = False) -> DataFrame:
+    """Where each piece of each document goes, and a checksum of its token ids; with ``keep_ids`` the ids too."""
+    pieces = cut_documents(documents).withColumn("ids_crc32", F.crc32("ids"))
+    columns, ids = ["doc_id", "piece", "start", "length", "ids_crc32"], ["ids"] if keep_ids else []
+    return pack_pieces(pieces.select(*columns, *ids)).select(*columns, "sequence_id", "offset", *ids)
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:

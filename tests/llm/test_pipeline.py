@@ -49,7 +49,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(run):
     before, after = ({row["text"] for row in rows} for rows in kept[2:])
     assert (before - after, after - before) == ({LEAK}, {LEAK.replace("k9" * 10, "[REDACTED]")})
     assert all(row["n_chars"] == len(row["text"]) for row in kept[3])
-    assert rows_of(packed) == rows_of(place_documents(filtered[3]))
+    assert rows_of(packed) == rows_of(place_documents(filtered[3], keep_ids=True))
 
 
 def test_no_documents(run):
