@@ -41,8 +41,8 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each piece of each document its place in a sequence of 1024 tokens."""
-    return place_documents(docs)
+    """Tokenise and cut the documents, and give each piece its place in a sequence of 1024 tokens."""
+    return place_documents(docs, keep_ids=True)
 
 
 STAGES = [
