@@ -56,7 +56,7 @@ _EXCERPTS_AT_ONCE = 200_000
 
 # A trigger that is just crowded turns up about this often in the sample that looks for such triggers.
 _PROBES = 32
-_LEAST_CROWD = 1000
+_LEAST_CROWD, _MOST_CROWD = 1000, 30_000
 _MOST_CROWDED_TRIGGERS = 1_000_000
 
 # One phrase: part of its trigger's hash, its document, and its start. Hash 0 means that it is known to repeat.
@@ -96,12 +96,16 @@ def remove_repeats(documents: DataFrame, min_bytes: int = MIN_BYTES) -> DataFram
     corpus = corpus.withColumn(is_copy, ~F.array_contains(joined, F.col(digest)).eqNullSafe(True)).drop(joined)
     # Different texts that share an id are told apart by ``variant``.
     variant, text = F.hash(digest), F.when(~F.col(is_copy), text_bytes()).alias("text")
-    columns = [F.col(place).alias("id"), variant.alias("variant"), text, "doc_id"]
+
+    def in_order(frame: DataFrame, *more: Column) -> DataFrame:
+        """What a task settles depends on which texts it sees together, so a retry must see them in the same order."""
+        rows = frame.select(F.col(place).alias("id"), variant.alias("variant"), text, "doc_id", *more)
+        return rows.sortWithinPartitions("id", "variant")
 
     sight = partial(_sight_triggers, parser, n_partitions * _BUCKETS_PER_PARTITION)
-    sightings = corpus.select(*columns).mapInArrow(sight, "bucket bigint, sightings binary")
+    sightings = in_order(corpus).mapInArrow(sight, "bucket bigint, sightings binary")
     repeating = sightings.groupBy("bucket").applyInArrow(_repeating_phrases, "id bigint, start bigint")
-    wanted = with_list(corpus, repeating, "start").select(*columns, F.col(joined).alias("starts"))
+    wanted = in_order(with_list(corpus, repeating, "start"), F.col(joined).alias("starts"))
     excerpts = wanted.mapInArrow(partial(_cut_excerpts, parser, crowded), f"{_EXCERPTS}, end bigint")
     shards = excerpts.repartition(n_partitions, "shard").sortWithinPartitions("shard")
     marks = shards.mapInArrow(partial(_mark_shards, parser), _MARKS)
@@ -133,11 +137,12 @@ def _leading_phrases(parser: Parser, texts: Texts) -> tuple[np.ndarray, np.ndarr
 def _crowded_triggers(documents: DataFrame, parser: Parser, total_bytes: int, n_partitions: int) -> np.ndarray:
     """The hashes of triggers so frequent that their shard would be too large for a task.
 
-    They are estimated from a sample, since they only decide how finely a shard is split.
+    They are estimated from a sample, and only the most frequent are fetched, since they merely decide how
+    finely a shard is split.
     """
     n_phrases = 2 * total_bytes // parser.gap
     fair_share = max(_LEAST_CROWD, n_phrases // (n_partitions * _BUCKETS_PER_PARTITION))
-    crowd = max(min(fair_share, limits.GROUP_ROWS.of(documents.sparkSession)), n_phrases // _MOST_CROWDED_TRIGGERS)
+    crowd = min(fair_share, _MOST_CROWD, limits.GROUP_ROWS.of(documents.sparkSession))
     probes = min(_PROBES, crowd)
 
     def triggers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -156,7 +161,7 @@ def _sight_triggers(parser: Parser, n_buckets: int, batches: Iterator[pa.RecordB
         sightings["trigger"], sightings["start"], sightings["id"] = hashes, starts, batch["id"].to_numpy()[rows]
         buckets = (hashes >> 32) % n_buckets
         # Two sightings tell a bucket that a trigger repeats. Further ones may go anywhere, which evens out the load.
-        order = np.argsort(hashes)
+        order = np.argsort(hashes, kind="stable")
         surplus = order[2:][hashes[order[2:]] == hashes[order[:-2]]]
         sightings["trigger"][surplus] = 0
         buckets[surplus] = (sightings["id"][surplus] + starts[surplus]) % n_buckets
