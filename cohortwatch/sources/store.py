@@ -136,7 +136,7 @@ class Store:
         return f"{self.commits()[-1].folder}/{table.name}"
 
     def _load(self, table: Table, commits: list[Commit], schema: StructType | None = None) -> DataFrame:
-        folders = [literally(f"{commit.folder}/{table.name}") for commit in commits]
+        folders = [folder for commit in commits for folder in self._folders(table, commit)]
         schema = schema or self._schemas.get((commits[-1].folder, table.name))
         return self.spark.read.load(folders, table.format, schema)
 
@@ -146,21 +146,20 @@ class Store:
             schema = StructType.fromJson(self._layout(table, commits[-1])["schema"])
         else:
             schema = self._load(table, commits[-1:]).schema
-        folders = [f"{commit.folder}/{table.name}" for commit in commits]
-        if table.bucket_by:
-            folders = [
-                f"{self.path}/{name}/{table.name}/{_BUCKET}={bucket}"
-                for commit in commits
-                for bucket, name in self._layout(table, commit)["buckets"]
-                if buckets is None or bucket in buckets
-            ]
-        if not folders:
+        parts = [
+            self.spark.read.load(folders, table.format, schema).select(*schema.names, F.lit(commit.number))
+            for commit in commits
+            if (folders := self._folders(table, commit, buckets))
+        ]
+        if not parts:
             return self.spark.createDataFrame([], schema).limit(0).withColumn("_commit", F.lit(0))
-        number = F.regexp_extract("_metadata.file_path", r".*/(\d+)-[0-9a-f]{12}-\w+/", 1).cast("int").alias("_commit")
-        # Spark discovers the partitions of one root folder at a time.
-        roots = [[folder] for folder in folders] if table.partition_by else [folders]
-        parts = (self.spark.read.load(list(map(literally, some)), table.format, schema) for some in roots)
-        return reduce(DataFrame.union, (part.select(*schema.names, number) for part in parts))
+        return reduce(DataFrame.union, parts).toDF(*schema.names, "_commit")
+
+    def _folders(self, table: Table, commit: Commit, buckets: Collection[int] | None = None) -> list[str]:
+        if not table.bucket_by:
+            return [literally(f"{commit.folder}/{table.name}")]
+        wanted = (entry for entry in self._layout(table, commit)["buckets"] if buckets is None or entry[0] in buckets)
+        return [literally(f"{self.path}/{name}/{table.name}/{_BUCKET}={bucket}") for bucket, name in wanted]
 
     def _changed_buckets(self, table: Table, commits: list[Commit]) -> set[int]:
         parts = _from_last(_FOLDED, commits)[1:]
@@ -221,7 +220,8 @@ def output_store(spark: SparkSession, output_dir: str | PathLike | None, purpose
 
 
 def _bucket(table: Table, n_buckets: int) -> Column:
-    return F.pmod(F.xxhash64(table.bucket_by), F.lit(n_buckets))
+    """Keys are hashed as text, so that an int finds the bucket of the equal bigint."""
+    return F.pmod(F.xxhash64(F.col(table.bucket_by).cast("string")), F.lit(n_buckets))
 
 
 def _from_last(kind: str, commits: list[Commit]) -> list[Commit]:
