@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage takes ``(spark, docs, sf_dir)``: the documents that the stage before it kept, and the data folder.
-All but the last return the columns that they were given. Null texts count as empty, so the first stage
-rejects them; null and repeated ids are documents like any other; and no documents give no rows.
+All but the last return the columns that they were given, whatever further ones there are and however those
+are named. Every stage takes texts whole, however long, and gives no rows for no documents.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,22 +18,35 @@ from cohortwatch.sources.workspace import stage
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality rules reject, given the record of their source."""
+    """Drop the documents that the quality rules reject, given the record of their source.
+
+    Null and empty texts are too short, and go. A document without a source is judged by its own text.
+    Repeated rows each count, and share their fate.
+    """
     return filter_by_quality(docs, host="source")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, that with the least id, of each group of near duplicates."""
+    """Keep one row, that with the least id, of each group of near duplicates.
+
+    A null id comes last, and ties and repeated rows leave exactly one row. Null and empty texts are one group.
+    """
     return drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents with a twentieth or more of their words in passages of the benchmark."""
+    """Drop the documents with a twentieth or more of their words in passages of the benchmark.
+
+    Each row is judged alone. Null and empty texts stay, and an empty benchmark drops nothing.
+    """
     return decontaminate(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace credentials by a mask and bring ``n_chars`` up to date. Every document stays."""
+    """Replace credentials by a mask and bring ``n_chars`` up to date. Every row stays.
+
+    Overlapping secrets get one mask. A null text stays null, and so is its ``n_chars``.
+    """
     masked = redact_secrets(docs)
     if "n_chars" not in docs.columns:
         return masked
@@ -41,7 +54,10 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise and cut the documents, and give each piece its place in a sequence of 1024 tokens."""
+    """Tokenise and cut the documents, and give each piece its place in a sequence of 1024 tokens.
+
+    A null or empty text is one closing token. Rows with null or repeated ids each get their own places.
+    """
     return place_documents(docs, keep_ids=True)
 
 
