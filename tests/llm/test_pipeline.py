@@ -52,5 +52,15 @@ def test_each_stage_acts_on_what_the_one_before_kept(run):
     assert rows_of(packed) == rows_of(place_documents(filtered[3], keep_ids=True))
 
 
+@pytest.mark.parametrize(("stage_no", "n_rows"), [(0, 7), (1, 8), (2, 12), (3, 12), (4, 12)])
+def test_each_stage_takes_odd_rows_itself(spark, small_dir, stage_no, n_rows):
+    nulls = ["string(NULL) AS source", "bigint(NULL) AS n_chars"]
+    clashing = ["'mine' AS kept", "'mine' AS fingerprint", "'mine' AS n_hit", "'mine' AS secrets", "0 AS piece"]
+    frame = documents(spark, odd_rows()).selectExpr("*", *nulls, *clashing)
+    result = corpus_pipeline.STAGES[stage_no][1](spark, frame, small_dir)
+    assert len(result.where("piece = 0").collect()) == n_rows
+    assert stage_no == 4 or result.dtypes == frame.dtypes
+
+
 def test_no_documents(run):
     assert [result.count() for result in run([])] == [0] * 5
