@@ -62,8 +62,9 @@ _MOST_CROWDED_TRIGGERS = 1_000_000
 # One phrase: part of its trigger's hash, its document, and its start. Hash 0 means that it is known to repeat.
 _SIGHTING = np.dtype([("trigger", "<u4"), ("start", "<u4"), ("id", "<i8")])
 
-_EXCERPTS = "shard bigint, id bigint, variant int, start bigint, excerpt binary"
+# Marks that are settled before the shuffle travel with the excerpts: they have an ``end`` instead of a text.
 _MARKS = "id bigint, variant int, start bigint, end bigint"
+_EXCERPTS = f"{_MARKS}, shard bigint, excerpt binary"
 
 
 def remove_repeats(documents: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
@@ -106,7 +107,7 @@ def remove_repeats(documents: DataFrame, min_bytes: int = MIN_BYTES) -> DataFram
     sightings = in_order(corpus).mapInArrow(sight, "bucket bigint, sightings binary")
     repeating = sightings.groupBy("bucket").applyInArrow(_repeating_phrases, "id bigint, start bigint")
     wanted = in_order(with_list(corpus, repeating, "start"), F.col(joined).alias("starts"))
-    excerpts = wanted.mapInArrow(partial(_cut_excerpts, parser, crowded), f"{_EXCERPTS}, end bigint")
+    excerpts = wanted.mapInArrow(partial(_cut_excerpts, parser, crowded), _EXCERPTS)
     shards = excerpts.repartition(n_partitions, "shard").sortWithinPartitions("shard")
     marks = shards.mapInArrow(partial(_mark_shards, parser), _MARKS)
 
@@ -189,9 +190,9 @@ def _cut_excerpts(parser: Parser, crowded: np.ndarray, batches: Iterator[pa.Reco
         wanted = np.flatnonzero(np.isin(rows << 32 | starts, listed, assume_unique=True))
         for some in np.array_split(wanted, len(wanted) // _EXCERPTS_AT_ONCE + 1):
             content = _gather(texts.data, texts.offsets[rows[some]] + starts[some], lengths[some])
-            excerpts = _without_copies(_excerpts(batch, rows[some], starts[some], content, hashes[some]))
-            in_crowd = np.isin(excerpts["shard"], crowded) & np.asarray(excerpts["excerpt"].is_valid())
-            yield excerpts.filter(~in_crowd)
+            excerpts, marks = _settle_copies(_excerpts(batch, rows[some], starts[some], content, hashes[some]))
+            in_crowd = np.isin(excerpts["shard"], crowded)
+            yield from (excerpts.filter(~in_crowd), _for_any_shard(marks))
             yield from _suffix_by_suffix(excerpts.filter(in_crowd), parser.span)
 
 
@@ -202,7 +203,9 @@ def _suffix_by_suffix(excerpts: pa.RecordBatch, span: int) -> Iterator[pa.Record
         rows, skipped = np.repeat(np.arange(some.start, some.stop), counts[some]), ranges(0, counts[some])
         content = _gather(texts.data, texts.offsets[rows] + skipped, np.full(len(rows), span))
         shards = hash_at(octets(content.data), content.offsets[:-1], span).view(np.int64)
-        yield _without_copies(_excerpts(excerpts, rows, excerpts["start"].to_numpy()[rows] + skipped, content, shards))
+        starts = excerpts["start"].to_numpy()[rows] + skipped
+        suffixes, marks = _settle_copies(_excerpts(excerpts, rows, starts, content, shards))
+        yield from (suffixes, _for_any_shard(marks))
 
 
 def _gather(data: np.ndarray, positions: np.ndarray, lengths: np.ndarray) -> Texts:
@@ -214,18 +217,29 @@ def _excerpts(
     owners: pa.RecordBatch, rows: np.ndarray, starts: np.ndarray, content: Texts, shards: np.ndarray
 ) -> pa.RecordBatch:
     origin = {"id": owners["id"].take(rows), "variant": owners["variant"].take(rows), "start": starts}
-    return pa.record_batch({"shard": shards, **origin, "excerpt": content.to_arrow(), "end": starts + content.lengths})
+    no_end = pa.nulls(len(rows), pa.int64())
+    return pa.record_batch({**origin, "end": no_end, "shard": shards, "excerpt": content.to_arrow()})
 
 
-def _without_copies(excerpts: pa.RecordBatch) -> pa.RecordBatch:
-    """Settle the excerpts that equal an earlier one: they repeat as a whole, so they need no text and suit any shard."""
-    groups = excerpts["excerpt"].dictionary_encode().indices.to_numpy()
-    is_copy = _is_later(groups, _corpus_positions(excerpts))
-    anywhere = excerpts["id"].to_numpy() + excerpts["start"].to_numpy()
-    columns = dict(zip(excerpts.schema.names, excerpts.columns))
-    columns["shard"] = np.where(is_copy, anywhere, excerpts["shard"].to_numpy())
-    columns["excerpt"] = excerpts["excerpt"].take(pa.array(np.arange(len(excerpts)), mask=is_copy))
-    return pa.record_batch(columns)
+def _settle_copies(excerpts: pa.RecordBatch) -> tuple[pa.RecordBatch, pa.RecordBatch]:
+    """The excerpts that equal no earlier one, and marks for the others, which repeat as a whole."""
+    is_copy = _is_later(excerpts["excerpt"].dictionary_encode().indices.to_numpy(), _corpus_positions(excerpts))
+    starts, lengths = excerpts["start"].to_numpy()[is_copy], Texts.of(excerpts["excerpt"]).lengths[is_copy]
+    return excerpts.filter(~is_copy), _marks(excerpts, np.flatnonzero(is_copy), starts, starts + lengths)
+
+
+def _marks(excerpts: pa.RecordBatch, rows: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.RecordBatch:
+    """Spans of the documents that the excerpts in ``rows`` come from, merged across neighbours of one document."""
+    opens_document = changes(excerpts["id"].to_numpy()) | changes(excerpts["variant"].to_numpy())
+    origins = np.maximum.accumulate(opens_document * np.arange(len(excerpts)))[rows] << 32
+    starts, ends = merge_spans(origins + starts, origins + ends)
+    origin = {name: excerpts[name].take(starts >> 32) for name in ("id", "variant")}
+    return pa.record_batch({**origin, "start": starts % 2**32, "end": ends % 2**32})
+
+
+def _for_any_shard(marks: pa.RecordBatch) -> pa.RecordBatch:
+    shards = pa.array(marks["id"].to_numpy() + marks["start"].to_numpy())
+    return marks.append_column("shard", shards).append_column("excerpt", pa.nulls(len(marks), pa.binary()))
 
 
 def _corpus_positions(excerpts: pa.RecordBatch) -> np.ndarray:
@@ -243,12 +257,9 @@ def _mark_shards(parser: Parser, batches: Iterator[pa.RecordBatch]) -> Iterator[
     """Mark the repeats in excerpts that are sorted by shard, holding back only the shard that may go on."""
     held = []
     for batch in batches:
-        unsettled = batch.filter(batch["excerpt"].is_valid())
-        excerpts = _without_copies(pa.concat_batches([*held, pa.record_batch(unsettled.columns, batch.schema.names)]))
-        for some in (batch, excerpts):
-            settled = some.filter(some["excerpt"].is_null())
-            yield pa.record_batch({name: settled[name] for name in ("id", "variant", "start", "end")})
-        excerpts = excerpts.filter(excerpts["excerpt"].is_valid())
+        yield batch.filter(batch["end"].is_valid()).drop_columns(["shard", "excerpt"])
+        excerpts, marks = _settle_copies(pa.concat_batches([*held, batch.filter(batch["end"].is_null())]))
+        yield marks
         unfinished = excerpts["shard"].to_numpy() == batch["shard"][-1].as_py()
         held = [excerpts.filter(unfinished)]
         yield from _mark_repeats(parser, excerpts.filter(~unfinished))
@@ -263,8 +274,5 @@ def _mark_repeats(parser: Parser, excerpts: pa.RecordBatch) -> Iterator[pa.Recor
         return
     rows, skipped, differs = parser.sort_suffixes(Texts.of(excerpts["excerpt"]))
     later = _is_later(np.cumsum(differs) - 1, _corpus_positions(excerpts)[rows] + skipped)
-    starts = rows[later] << 32 | excerpts["start"].to_numpy()[rows[later]] + skipped[later]
-    starts, ends = merge_spans(starts, starts + parser.span)
-    rows = starts >> 32
-    origin = {name: excerpts[name].take(rows) for name in ("id", "variant")}
-    yield pa.record_batch({**origin, "start": starts - (rows << 32), "end": ends - (rows << 32)})
+    starts = excerpts["start"].to_numpy()[rows[later]] + skipped[later]
+    yield _marks(excerpts, rows[later], starts, starts + parser.span)
