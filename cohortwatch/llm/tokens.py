@@ -1,6 +1,7 @@
 """Token ids from a vocabulary file of the ``tokenizers`` library."""
 
 import os
+import re
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -12,8 +13,7 @@ from cohortwatch.llm.batches import Texts, slices_within
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 
-# The library holds about a hundred bytes for each token of a call.
-_CALL_BYTES = 64 * 1024
+_LISTED_BYTES = 64 * 1024
 _REMEMBERED_BYTES = 8 * 1024 * 1024
 _IDS = pa.list_(pa.uint32())
 
@@ -21,6 +21,13 @@ _IDS = pa.list_(pa.uint32())
 _WORD_ENDS = b".,\n"
 _WIDE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
 
+# Latin, Greek and Cyrillic letters, on which all versions of Unicode agree.
+_LETTERS = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏΑ-ΡΣ-ωЀ-ҁ]+")
+
+# A byte-level vocabulary spells a visible byte as itself, and the others as the characters from U+0100 on.
+_INVISIBLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_STAND_INS = [256 + _INVISIBLE.index(byte) if byte in _INVISIBLE else byte for byte in range(256)]
+
 
 def read_vocabulary(path: str | os.PathLike | None = None) -> str:
     """The tokenizer's definition, by default from the folder ``TOKENIZER_DIR``. Executors need no copy of the file."""
@@ -38,8 +45,6 @@ class Encoder:
     """Encodes a task's texts. Where no token can span two words, it encodes a word once and remembers its ids."""
 
     def __init__(self, tokenizer: Tokenizer):
-        # A task has one core; further threads would only take memory.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer, self._by_word = tokenizer, _keeps_words_apart(tokenizer)
         self._words, self._ids = pa.array([], pa.binary()), pa.array([], _IDS)
 
@@ -48,18 +53,24 @@ class Encoder:
         cuts = _word_offsets(texts) if self._by_word else texts.offsets
         n_known = len(self._words)
         words = pa.concat_arrays([self._words, Texts(texts.data, cuts).to_arrow()]).dictionary_encode()
-        ids = pa.concat_arrays([self._ids, *_encode_each(self._tokenizer, Texts.of(words.dictionary[n_known:]))])
+        ids = pa.concat_arrays([self._ids, *self._encode_each(words.dictionary[n_known:])])
         if words.dictionary.nbytes <= _REMEMBERED_BYTES:
             self._words, self._ids = words.dictionary, ids
         ids = ids.take(words.indices[n_known:])
         return ids.values.to_numpy(), ids.offsets.to_numpy()[np.searchsorted(cuts, texts.offsets)].astype(np.int64)
 
-
-def _encode_each(tokenizer: Tokenizer, texts: Texts) -> Iterator[pa.Array]:
-    for rows in slices_within(texts.lengths, _CALL_BYTES):
-        strings = [text.decode(errors="replace") for text in texts[rows]]
-        encodings = tokenizer.encode_batch_fast(strings, add_special_tokens=False)
-        yield pa.array([encoding.ids for encoding in encodings], _IDS)
+    def _encode_each(self, words: pa.Array) -> Iterator[pa.Array]:
+        """A run of letters needs no further splitting, so it goes straight to the tokenizer's model."""
+        merge, encode = self._tokenizer.model.tokenize, self._tokenizer.encode
+        for rows in slices_within(Texts.of(words).lengths, _LISTED_BYTES):
+            encoded = []
+            for word in words[rows].to_numpy(zero_copy_only=False):
+                text = word.decode(errors="replace")
+                if self._by_word and _LETTERS.fullmatch(text):
+                    encoded.append([token.id for token in merge(word.decode("latin-1").translate(_STAND_INS))])
+                else:
+                    encoded.append(encode(text, add_special_tokens=False).ids)
+            yield pa.array(encoded, _IDS)
 
 
 def _keeps_words_apart(tokenizer: Tokenizer) -> bool:
@@ -77,13 +88,12 @@ def _keeps_words_apart(tokenizer: Tokenizer) -> bool:
 
 def _word_offsets(texts: Texts) -> np.ndarray:
     """Cuts between texts, before the space that leads a word, and between a word and its closing mark."""
-    byte = np.arange(256)
-    is_visible = (byte > ord(" ")) & ~np.isin(byte, list(_WIDE_SPACE_LEADS))
-    is_letter = np.array([bytes([value]).isalpha() for value in byte])
-    is_word_end = np.isin(byte, list(_WORD_ENDS))
-    data = texts.data
-    cut = np.zeros(len(data) + 1, bool)
-    cut[:-2] = (data[:-1] == ord(" ")) & is_visible[data[1:]]
-    cut[1:-1] |= is_letter[data[:-1]] & is_word_end[data[1:]]
+    before, after = texts.data[:-1], texts.data[1:]
+    is_visible = (after > ord(" ")) & ~np.isin(after, np.frombuffer(_WIDE_SPACE_LEADS, np.uint8), kind="sort")
+    is_word_end = np.isin(after, np.frombuffer(_WORD_ENDS, np.uint8), kind="sort")
+    follows_letter = (before | np.uint8(0x20)) - np.uint8(ord("a")) < 26
+    cut = np.zeros(len(texts.data) + 1, bool)
+    cut[:-2] = (before == ord(" ")) & is_visible
+    cut[1:-1] |= follows_letter & is_word_end
     cut[texts.offsets] = True
     return np.flatnonzero(cut)

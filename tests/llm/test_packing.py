@@ -17,7 +17,7 @@ from cohortwatch.llm.packing import assemble_sequences, cut_documents, pack_piec
 from tests.comparing import rows_of
 from tests.llm.samples import collected, documents, odd_rows, prose, with_bystanders
 
-FRAGMENTS = [*"ab Z.,\n\t'9é語  　\x85\0\x1f", "'s", " the", "  ", "<|endoftext|>"]
+FRAGMENTS = [*"ab Z.,\n\t'9éàí×ßЖλ語  　\x85\0\x1f", "'s", " the", "  ", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")
