@@ -6,12 +6,14 @@ what the other blocks need to know.
 """
 
 import itertools
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from cohortwatch import limits
 from cohortwatch.functions.expressions import constant, named
 from cohortwatch.operators.skew import broadcast_if_small, lookup, split_large_groups
 from cohortwatch.sources.workspace import checkpoint
@@ -65,14 +67,18 @@ def _over_earlier(aggregate: Callable[[str], Column]) -> Callable[[str, WindowSp
     return lambda name, blocks: aggregate(name).over(blocks.rowsBetween(Window.unboundedPreceding, -1))
 
 
-def number_rows(frame: DataFrame, order: Order, by: Sequence[str] = (), name: str = "row_no") -> DataFrame:
+def number_rows(
+    frame: DataFrame, order: Order, by: Sequence[str] = (), name: str = "row_no", largest_group: float = math.inf
+) -> DataFrame:
     """Number the rows of each ``by`` group from 1, as bigint. ``order`` should leave no ties.
 
     Without ``by`` the whole table is numbered with a single shuffle, and comes back in order.
+    A caller who knows the size of the ``largest_group`` may save the pass that looks for large ones.
     """
     if not by:
         return _number_table(_sorted_blocks(frame, order), name)
-    ordinary, large = split_large_groups(frame, by)
+    all_ordinary = largest_group <= limits.GROUP_ROWS.of(frame.sparkSession)
+    ordinary, large = (frame, None) if all_ordinary else split_large_groups(frame, by)
     numbered = ordinary.withColumn(name, F.row_number().over(Window.partitionBy(*by).orderBy(*order)).cast("long"))
     if large is None:
         return numbered

@@ -33,7 +33,7 @@ def report_studies(records: DataFrame, store: Store, records_per_commit: int = R
     for wave in _waves(pending, math.ceil(n_records / records_per_commit)):
         summaries = Summaries(wave, by=["study_id"])
         results = summaries.cells(clustered=True).drop("label", "col_no").sortWithinPartitions("study_id")
-        store.add({STUDIES: summaries.groups, RESULTS: results}, "wave")
+        store.add({STUDIES: summaries.groups.select("study_id"), RESULTS: results}, "wave")
 
 
 def read_study(store: Store, study_id: int) -> DataFrame:

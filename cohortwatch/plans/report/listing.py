@@ -1,5 +1,6 @@
 """Table 4: every event, rare and repeated ones included."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -39,12 +40,15 @@ def event_listing(records: DataFrame) -> DataFrame:
     return numbered_events(pooled, [cohort, "randomisation_id", "start_date", *ties])
 
 
-def numbered_events(pooled: DataFrame, order: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+def numbered_events(
+    pooled: DataFrame, order: Sequence[str], by: Sequence[str] = (), largest_group: float = math.inf
+) -> DataFrame:
     """The listing's columns, numbered within each ``by`` group in ascending ``order`` with nulls last."""
     order = list(dict.fromkeys(order))
     needed = dict.fromkeys([*by, *order, *HEADINGS])
     rows = events(pooled).withColumn("group_label", F.col("label")).select(*needed)
-    return number_rows(rows, [F.asc_nulls_last(name) for name in order], by).select(*by, "row_no", *HEADINGS)
+    numbered = number_rows(rows, [F.asc_nulls_last(name) for name in order], by, largest_group=largest_group)
+    return numbered.select(*by, "row_no", *HEADINGS)
 
 
 def with_headings(listing: DataFrame) -> DataFrame:

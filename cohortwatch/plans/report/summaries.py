@@ -57,6 +57,7 @@ class Summaries:
     The overview counts the subjects with each of ``flags``. The other two count the subjects and
     the events of each term that at least ``min_subjects`` had. Denominators are taken before rare
     terms are left out. Rows are ordered by their count under "All", highest first, then by name.
+    ``checks`` are further questions to answer in the same pass; they show only in ``groups``.
     """
 
     def __init__(
@@ -66,6 +67,7 @@ class Summaries:
         by: Sequence[str] = (),
         flags: Sequence[Flag] = DEFAULT_FLAGS,
         min_subjects: int = counts.MIN_SUBJECTS,
+        checks: Sequence[Flag] = (),
     ):
         self.spark = records.sparkSession
         self.tables = tuple(tables)
@@ -73,6 +75,7 @@ class Summaries:
         self._by = tuple(by)
         self._flags = tuple(flags) if OVERVIEW in tables else ()
         self._min_subjects = min_subjects
+        self._checks = tuple(checks)
 
     def cells(self, clustered: bool = False) -> DataFrame:
         """The long form: one row for each table, item and cohort.
@@ -117,16 +120,21 @@ class Summaries:
     @cached_property
     def faults(self) -> DataFrame:
         """Every reason why the labels cannot head a wide table; see :func:`labels.label_faults`."""
-        return labels.label_faults(self._tallied("label"), self._by)
+        return labels.label_faults(self.label_uses, self._by)
 
     def check_cohorts(self) -> None:
         if self._has_faults:
             raise CohortFaultError(self.faults)
 
+    @property
+    def label_uses(self) -> DataFrame:
+        return self._tallied("label").select(*self._by, "cohort", "label", "n_records")
+
     @property
     def groups(self) -> DataFrame:
-        """The ``by`` groups that have records, even if none of those has a cohort."""
-        return self._tallied("label").select(*self._by).distinct()
+        """Each ``by`` group that has records, with their number and whether all its subjects pass each check."""
+        passed = [F.bool_and(F.col(check.name) == F.col("n_subjects")).alias(check.name) for check in self._checks]
+        return self._tallied("cohort").groupBy(*self._by).agg(F.sum("n_records").alias("n_records"), *passed)
 
     @cached_property
     def _has_faults(self) -> bool:
@@ -141,7 +149,7 @@ class Summaries:
     @cached_property
     def _tallies(self) -> DataFrame:
         with_terms = self.tables != (OVERVIEW,)
-        tallies = counts.report_tallies(pool_placebo(self._records), self._by, self._flags, with_terms)
+        tallies = counts.report_tallies(pool_placebo(self._records), self._by, self._flags + self._checks, with_terms)
         # The terms of many groups are numerous, and the readers of the other kinds should not pass over them.
         return stage(tallies, "kind") if self._by else checkpoint(tallies)
 

@@ -17,7 +17,7 @@ _DATE = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 def column_profiles(records: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """One row for each group, with a struct for each typed column: its three counts and ``column_type``."""
-    return records.groupBy(*by).agg(*(_profile(F.col(name)).alias(name) for name in TYPED_COLUMNS))
+    return records.groupBy(*by).agg(*(_profile(name).alias(name) for name in TYPED_COLUMNS))
 
 
 def column_types(records: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -33,14 +33,15 @@ def file_column_types(files: DataFrame, records: DataFrame) -> DataFrame:
     return found.fillna(0).fillna("string", ["column_type"])
 
 
-def as_integer(value: Column) -> Column:
-    """The number that a text stands for, or null unless it is written just as the number would be shown."""
-    return F.when(value.rlike(_INTEGER), value.try_cast("bigint"))
+def is_integer(column: str) -> str:
+    """A SQL condition: the column's text is a bigint, written just as that number would be shown."""
+    return f"{column} RLIKE r'{_INTEGER}' AND try_cast({column} AS BIGINT) IS NOT NULL"
 
 
-def _profile(value: Column) -> Column:
+def _profile(name: str) -> Column:
+    value = F.col(name)
     n_values = F.count(value)
-    n_integers = F.count(as_integer(value))
+    n_integers = F.count_if(F.expr(is_integer(name)))
     n_dates = F.count(F.when(value.rlike(_DATE), value.try_cast("date")))
     kind = F.when(n_values == 0, "string").when(n_integers == n_values, "bigint").when(n_dates == n_values, "date")
     return F.struct(

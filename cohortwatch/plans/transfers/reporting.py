@@ -1,17 +1,17 @@
 """The four report tables for every accepted file, all computed in the same few passes."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortwatch.functions.cohorts import is_placebo
+from cohortwatch.functions.flags import Flag
 from cohortwatch.operators.skew import lookup
 from cohortwatch.plans.populations import in_cohorts
 from cohortwatch.plans.report.listing import numbered_events
 from cohortwatch.plans.report.publishing import TABLE_NAMES, printed_report
 from cohortwatch.plans.report.summaries import Summaries
 from cohortwatch.plans.transfers import parsing
-from cohortwatch.plans.transfers.column_types import as_integer
-from cohortwatch.plans.transfers.validation import REFUSALS, validate
+from cohortwatch.plans.transfers.column_types import is_integer
+from cohortwatch.plans.transfers.validation import REFUSALS, find_refusals
 from cohortwatch.sources.csv_files import Paths, read_csv_files
 from cohortwatch.sources.store import Store, Table
 from cohortwatch.sources.workspace import checkpoint
@@ -19,8 +19,11 @@ from cohortwatch.sources.workspace import checkpoint
 FILES = Table("files")
 REPORTS = Table("reports")
 
-# The columns that order a listing, and the input column that each comes from.
-_SORT_COLUMNS = {"cohort": "group_number", "randomisation_id": "randomisation_id", "start_date": "start_date"}
+# Whether each column that orders a listing holds only numbers. Pooling placebo turns cohort keys into text.
+_NUMERIC = {
+    "cohort": f"NOT pooled AND (cohort IS NULL OR {is_integer('cohort')})",
+    **{name: f"{name} IS NULL OR {is_integer(name)}" for name in ("randomisation_id", "start_date")},
+}
 
 
 def report_csv_files(spark: SparkSession, paths: Paths, store: Store) -> None:
@@ -34,14 +37,19 @@ def report_transfers(files: DataFrame, lines: DataFrame, store: Store) -> None:
     Files differ in their cohorts, so the tables are stored as ``(file_id, table_no, row_no, fields)``
     with their headings in row 0. :func:`read_file_report` turns one file's back into columns.
     """
-    by = ["file_id"]
-    validation = validate(files, lines, keep=True, **_numeric_facts())
-    records = validation.accepted(parsing.records(validation.parsed))
+    by, layouts = ["file_id"], parsing.file_layouts(files)
+    parsed = parsing.parse_lines(lines, layouts, keep=True)
+    records = parsing.records(parsed)
+    checks = [Flag(f"numeric_{name}", name, condition, every_row=True) for name, condition in _NUMERIC.items()]
+    summaries = Summaries(records, by=by, checks=checks)
+    refusals = find_refusals(layouts, summaries.label_uses)
+    accepted = checkpoint(summaries.groups.join(refusals, by, "left_anti"))
+    printed = printed_report(summaries, lambda: _listings(records, accepted), by)
     tables = {
         FILES: files,
-        REPORTS: printed_report(Summaries(records, by=by), lambda: _listings(records, validation.tallies), by),
-        REFUSALS: validation.refusals,
-        parsing.QUARANTINE: parsing.quarantine(validation.parsed),
+        REPORTS: lookup(printed, refusals.select(*by).distinct(), by, "left_anti", costly=True),
+        REFUSALS: refusals,
+        parsing.QUARANTINE: parsing.quarantine(parsed),
     }
     store.replace(tables, "reports")
 
@@ -57,22 +65,15 @@ def read_file_report(store: Store, file_id: int) -> dict[str, DataFrame]:
     return tables
 
 
-def _numeric_facts() -> dict[str, Column]:
-    """Aggregates: whether each sort column holds only numbers. Pooling placebo turns cohort keys into text."""
-    facts = {name: F.count(source) == F.count(as_integer(F.col(source))) for name, source in _SORT_COLUMNS.items()}
-    facts["cohort"] &= ~F.bool_or(is_placebo())
-    return {f"numeric_{name}": fact for name, fact in facts.items()}
-
-
-def _listings(records: DataFrame, tallies: DataFrame) -> DataFrame:
+def _listings(records: DataFrame, files: DataFrame) -> DataFrame:
     """Number each file's events by its own column types.
 
     Each sort column is preceded by its value as a number, which is null throughout a file where the
     column is not numeric. Whole dates sort the same as text and as dates.
     """
-    names = list(_SORT_COLUMNS)
-    numeric = tallies.groupBy("file_id").agg(*(F.bool_and(f"numeric_{it}").alias(f"numeric_{it}") for it in names))
+    names = list(_NUMERIC)
     numbers = {f"{name}_number": F.expr(f"IF(numeric_{name}, try_cast({name} AS BIGINT), NULL)") for name in names}
     order = [key for name in names for key in (f"{name}_number", name)]
-    keyed = lookup(in_cohorts(records), checkpoint(numeric), "file_id").withColumns(numbers)
-    return numbered_events(keyed, [*order, "line_id"], ["file_id"])
+    keyed = lookup(in_cohorts(records), files, "file_id").withColumns(numbers)
+    largest = files.agg(F.max("n_records")).first()[0] or 0
+    return numbered_events(keyed, [*order, "line_id"], ["file_id"], largest)

@@ -2,13 +2,12 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortwatch.functions.expressions import named
 from cohortwatch.operators.skew import lookup
 from cohortwatch.plans.populations import pool_placebo
-from cohortwatch.plans.report.labels import label_faults
+from cohortwatch.plans.report.labels import label_faults, label_uses
 from cohortwatch.plans.transfers import parsing
 from cohortwatch.sources.store import Table
 from cohortwatch.sources.workspace import checkpoint
@@ -58,20 +57,24 @@ class Validation:
         ).fillna(0)
 
 
-def validate(files: DataFrame, lines: DataFrame, keep: bool = False, **facts: Column) -> Validation:
+def validate(files: DataFrame, lines: DataFrame, keep: bool = False) -> Validation:
     """Refuse the files that lack a report column, or whose cohort keys and labels are not one-to-one.
 
     Malformed lines, or having no records, are no reason to refuse a file. Pass ``keep`` if the
-    parsed lines will be read afterwards. ``facts`` are further aggregates to take in the same pass.
+    parsed lines will be read afterwards.
     """
     layouts = parsing.file_layouts(files)
     parsed = parsing.parse_lines(lines, layouts, keep)
-    tallies = pool_placebo(parsed).groupBy("file_id", "status", "cohort", "label")
-    tallies = checkpoint(tallies.agg(F.count("*").alias("n_records"), *named(facts)))
+    tallies = checkpoint(label_uses(pool_placebo(parsed), ["file_id", "status"]))
+    return Validation(layouts, parsed, tallies, find_refusals(layouts, tallies.where(parsing.is_record())))
+
+
+def find_refusals(layouts: DataFrame, uses: DataFrame) -> DataFrame:
+    """One row for each fault of a file, given the files' layouts and the :func:`label_uses` of their records."""
     incomplete = layouts.where("size(missing_columns) > 0").selectExpr(
         "file_id",
         "'missing_columns' AS fault",
         "concat('missing required columns: ', array_join(missing_columns, ', ')) AS message",
     )
-    faults = label_faults(tallies.where(parsing.is_record()), ["file_id"], ignore_case=True)
-    return Validation(layouts, parsed, tallies, checkpoint(faults.unionByName(incomplete, allowMissingColumns=True)))
+    faults = label_faults(uses, ["file_id"], ignore_case=True)
+    return checkpoint(faults.unionByName(incomplete, allowMissingColumns=True))
