@@ -12,7 +12,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
@@ -29,7 +29,7 @@ from cohortwatch.llm.frames import (
 )
 from cohortwatch.llm.minhash import Banding, Words, jaccard_matrix, tune_bands
 from cohortwatch.operators.graphs import connected_components
-from cohortwatch.operators.skew import lookup
+from cohortwatch.operators.skew import lookup, split_large_groups, with_group_totals
 from cohortwatch.sources.workspace import checkpoint
 
 _DOCUMENT, _DIGEST = ["id", "variant"], ["high", "low"]
@@ -38,7 +38,7 @@ _UNITS = "id bigint, variant int, start int, end int, high bigint, low int, is_p
 _SIGNING_BYTES = 512 * 1024
 
 # A block of a tile holds about so much text, where a paragraph counts as at least so long.
-_BLOCK_BYTES, _LEAST_PARAGRAPH_BYTES = 1024 * 1024, 2048
+_BLOCK_BYTES, _LEAST_PARAGRAPH_BYTES = 256 * 1024, 2048
 
 
 @dataclass(frozen=True)
@@ -95,7 +95,8 @@ def remove_repeated_paragraphs(documents: DataFrame, matching: Matching = Matchi
     )
     by_document = stage_and_release(removals.groupBy(F.struct(*_DOCUMENT).alias(key)).agg(summary.alias(cuts)))
 
-    marked = lookup(documents.withColumn(key, identity), by_document, key, "left")
+    # A large share of all documents has cuts, so that table is no candidate for a broadcast.
+    marked = documents.withColumn(key, identity).join(by_document, key, "left")
     marked = marked.withColumn(key, F.explode(F.array(text_function(cut_out, CUT)(text_bytes(), f"{cuts}.spans"))))
     outcome = F.struct(
         F.when(F.col("text").isNotNull(), F.col(key)["kept"].cast("string")).alias("kept_text"),
@@ -154,9 +155,12 @@ def _later_paragraphs(paragraphs: DataFrame, corpus: DataFrame, matching: Matchi
 
 
 def _later_anchors(anchors: DataFrame) -> DataFrame:
-    owners = anchors.groupBy(*_DIGEST).agg(F.min("id").alias("source"), F.max("id").alias("last"))
-    shared = stage_and_release(owners.where("source < last").drop("last"))
-    return lookup(anchors.drop("bands"), shared, _DIGEST).where("id > source").drop(*_DIGEST)
+    """Anchors meet their equals in one shuffle, except the very frequent ones, whose first owner is looked up."""
+    ordinary, frequent = split_large_groups(anchors.drop("bands"), _DIGEST)
+    owned = ordinary.withColumn("source", F.min("id").over(Window.partitionBy(*_DIGEST)))
+    if frequent is not None:
+        owned = owned.unionByName(with_group_totals(frequent, _DIGEST, source=F.min("id")))
+    return owned.where("id > source").drop(*_DIGEST)
 
 
 def _similar_links(distinct: DataFrame, corpus: DataFrame, matching: Matching) -> DataFrame:

@@ -92,5 +92,11 @@ def test_the_job_cuts_a_pasted_passage_and_leaves_other_text(spark, tmp_path):
         assert found[at].text.startswith(prose(at, 100)) and found[at].text.endswith(prose(at + 50, 100))
 
 
+def test_a_passage_in_every_document_stays_only_in_the_first(spark, tight_limits):
+    rows = [(at, f"{prose(at, 70)} {prose(100, 55)} {prose(at + 200, 70)}") for at in range(60)]
+    found = collected(remove_repeated_paragraphs(documents(spark, rows)))
+    assert {row["doc_id"]: row["repeats_of"] for row in found} == {at: [0] if at else [] for at in range(60)}
+
+
 def test_no_documents(spark):
     assert collected(remove_repeated_paragraphs(documents(spark, []))) == []
