@@ -38,6 +38,9 @@ def load_tokenizer(vocabulary: str) -> Tokenizer:
     tokenizer = Tokenizer.from_str(vocabulary)
     tokenizer.no_truncation()
     tokenizer.no_padding()
+    # The model's own word cache outlives it, so a long-lived worker would grow by one cache with every task.
+    if hasattr(tokenizer.model, "_resize_cache"):
+        tokenizer.model._resize_cache(0)
     return tokenizer
 
 
