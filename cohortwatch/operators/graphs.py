@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortwatch.operators.skew import lookup
-from cohortwatch.sources.workspace import checkpoint
+from cohortwatch.sources.workspace import compact
 
 
 def follow_chains(links: DataFrame) -> DataFrame:
@@ -20,10 +20,10 @@ def follow_chains(links: DataFrame) -> DataFrame:
     """
     # ``between`` is the least node passed on the way from ``node`` to ``end``, without those two.
     start = ["node", "target AS end", "1L AS steps", "IF(false, node, NULL) AS between", "false AS arrived"]
-    under_way = checkpoint(links.selectExpr(*start))
+    under_way = compact(links.selectExpr(*start))
     finished, n_under_way = under_way.limit(0), None
     while True:
-        paths = checkpoint(_extend(under_way, under_way.union(finished)))
+        paths = compact(_extend(under_way, under_way.union(finished)))
         stuck = paths.where("NOT arrived")
         under_way = stuck.select(*finished.columns)
         finished = finished.union(paths.where("arrived").select(*finished.columns))
@@ -58,7 +58,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Returns ``(node, component)``. Each pass points every node at its least neighbour, if that is
     smaller, and shrinks the resulting trees to their roots, until no edge is left.
     """
-    edges = checkpoint(edges.selectExpr("least(a, b) AS a", "greatest(a, b) AS b"))
+    edges = compact(edges.selectExpr("least(a, b) AS a", "greatest(a, b) AS b"))
     nodes = edges.selectExpr("explode(array(a, b)) AS node").distinct()
     edges = edges.where("a < b")
     merges = edges.selectExpr("b AS node", "a AS end").limit(0)
@@ -67,7 +67,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         merges = merges.unionByName(roots)
         for side in ("a", "b"):
             edges = _relabel(edges, side, roots)
-        edges = checkpoint(edges.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
+        edges = compact(edges.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
     roots = follow_chains(merges.toDF("node", "target"))
     return _relabel(nodes.withColumn("component", F.col("node")), "component", roots).select("node", "component")
 
@@ -83,10 +83,10 @@ def ancestors(links: DataFrame) -> DataFrame:
     A null parent is no parent. Nodes in a loop are all ancestors of each other.
     """
     pairs = links.selectExpr("node", "explode(array_distinct(array(node, parent))) AS ancestor")
-    pairs = checkpoint(pairs.where("ancestor IS NOT NULL"))
+    pairs = compact(pairs.where("ancestor IS NOT NULL"))
     size, before = pairs.count(), None
     while size != before:
         further = lookup(pairs.toDF("node", "via"), pairs.toDF("via", "ancestor"), "via").drop("via")
-        pairs = checkpoint(further.distinct())
+        pairs = compact(further.distinct())
         size, before = pairs.count(), size
     return pairs

@@ -6,6 +6,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cohortwatch import limits
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _COMPRESSION = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
@@ -44,6 +46,14 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def compact(frame: DataFrame) -> DataFrame:
+    """:func:`checkpoint` for what may be far smaller than its source: it is read by no more tasks than it needs."""
+    stored = checkpoint(frame)
+    if stored.rdd.getNumPartitions() <= frame.sparkSession.sparkContext.defaultParallelism:
+        return stored
+    return stored.coalesce(stored.count() // limits.TASK_ROWS.of(frame.sparkSession) + 1)
+
+
 def stage(frame: DataFrame, *partition_by: str) -> DataFrame:
     """Compute ``frame`` now into Parquet, for readers that each need only some columns or rows."""
     spark = frame.sparkSession
