@@ -5,37 +5,42 @@ turn's ancestors and to its own turn so far, and has the position it would have
 
 Sorting conversations by their turns puts those with a common beginning side by side, in depth-first order.
 That order is cut into blocks of equal size, so a system prompt that most conversations share is spread over
-many tasks. Turns stay separate rows throughout; no conversation's text is gathered beyond a tree's budget.
+many tasks. A conversation that is too long to share a tree is itself spread: its turns are tokenised in
+range-sorted blocks, and running totals give them their places.
 """
 
 import hashlib
 import itertools
 from collections.abc import Iterable, Iterator
+from functools import partial
 from operator import itemgetter
 from os import PathLike
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType
-from tokenizers import Tokenizer
 
-from cohortwatch.llm.batches import Texts, slices_within
+from cohortwatch.llm.batches import Texts, offsets_of, ranges
 from cohortwatch.llm.chat_template import ChatTemplate, escape, unescape
-from cohortwatch.llm.frames import SLICE_BYTES, SPANS
+from cohortwatch.llm.frames import SPANS, sliced
 from cohortwatch.llm.tokens import Encoder, read_vocabulary
-from cohortwatch.operators.ordering import number_rows
+from cohortwatch.operators.ordering import BLOCK, POSITION, across_blocks, next_row, number_rows, running_total
 from cohortwatch.operators.skew import lookup
-from cohortwatch.sources.workspace import checkpoint
+from cohortwatch.sources.workspace import checkpoint, stage
 
 MAX_TOKENS = 32_768
 BLOCK_CONVERSATIONS = 128
 
+# No token of the usual vocabularies spells more bytes than this.
+_LONGEST_TOKEN = 128
+
+_TOKENS = "token_ids array<int>, n_learnt int"
 _NODES = (
-    "tree_id bigint, start bigint, depth bigint, token_ids array<int>, position_ids array<int>, "
-    f"loss_mask array<boolean>, ancestors {SPANS}, conv_ids array<bigint>"
+    f"tree_id bigint, start bigint, depth bigint, position bigint, ancestors {SPANS}, conv_ids array<bigint>, {_TOKENS}"
 )
 _DIGESTS = (
     "conv_id bigint, n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string, formatted_chars bigint"
@@ -46,7 +51,7 @@ _ROWS_PER_BATCH = 512
 class _Turn(NamedTuple):
     """A formatted turn. The loss mask covers the ``n_learnt`` tokens before the closing marker."""
 
-    token_ids: list[int]
+    token_ids: np.ndarray
     n_learnt: int
 
 
@@ -71,46 +76,71 @@ def build_chat_trees(
     role, text = (F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in ("role", "text"))
     conversation = F.struct(F.col("conv_id").cast("long").alias("id")).alias("conversation")
     order = [F.asc_nulls_last("turn"), "role", "text"]
-    turns = conversations.select(conversation, "turn", role, text)
+    turns, long_turns = _split_off_long(conversations.select(conversation, "turn", role, text), template, max_tokens)
 
-    ranked = lookup(turns, _rank_conversations(turns, order, max_tokens), "conversation")
-    blocks = ranked.repartition(F.expr(f"rank div {block_conversations}")).sortWithinPartitions("rank", *order)
-    controls = template.control_strings(vocabulary)
+    controls, tokenise = template.control_strings(vocabulary), partial(_format_turns, template, vocabulary)
     escaped = [escape(F.col(name), controls).alias(name) for name in ("role", "text")]
-    blocks = blocks.select("rank", "conversation.id", (F.col("role") == template.learnt_role).alias("learnt"), *escaped)
+    said = ["conversation.id", (F.col("role") == template.learnt_role).alias("learnt"), *escaped]
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        formatted = _format_turns(batches, template, template.tokenizer(vocabulary))
-        return _batched(_merge(formatted, max_tokens, block_conversations), schema)
-
-    return blocks.mapInArrow(merge, _NODES)
-
+        return _batched(_merge(_each_turn(tokenise(batches)), max_tokens, block_conversations), schema)
 
-def _rank_conversations(turns: DataFrame, order: list, max_tokens: int) -> DataFrame:
-    """Number the conversations from 0, in the order of the hashes of their turns."""
-    # A conversation with more turns than a tree has tokens is merged with none, so its rank does not matter.
-    steps = number_rows(turns, order, ["conversation"], "depth").where(F.col("depth") <= max_tokens)
-    step = F.struct("depth", F.xxhash64("role", "text").alias("hash"))
-    paths = checkpoint(steps.groupBy("conversation").agg(F.sort_array(F.collect_list(step))["hash"].alias("path")))
+    ranked = lookup(turns, _rank_conversations(turns), "conversation")
+    blocks = ranked.repartition(F.expr(f"rank div {block_conversations}")).sortWithinPartitions("rank", *order)
+    nodes = blocks.select("rank", *said).mapInArrow(merge, _NODES)
+    if long_turns is not None:
+        numbered = number_rows(long_turns, ["tree_id", *order]).withColumnRenamed("row_no", POSITION)
+        blocks = numbered.select("tree_id", F.spark_partition_id().alias(BLOCK), POSITION, *said)
+        tokenised = blocks.mapInArrow(tokenise, f"tree_id bigint, {BLOCK} int, {POSITION} bigint, id bigint, {_TOKENS}")
+        nodes = nodes.unionByName(_chains(stage(tokenised)))
+    return _with_positions_and_masks(nodes)
+
+
+def _split_off_long(turns: DataFrame, template: ChatTemplate, max_tokens: int) -> tuple[DataFrame, DataFrame | None]:
+    """The turns of conversations that might fit a tree, and those of any others, each with a negative ``tree_id``."""
+    least_tokens = sum(F.ceil(F.octet_length(name) / _LONGEST_TOKEN) for name in ("role", "text"))
+    sizes = turns.groupBy("conversation").agg(F.sum(least_tokens + len(template.markers)).alias("least_tokens"))
+    long = checkpoint(sizes.where(F.col("least_tokens") > max_tokens).select("conversation"))
+    if long.isEmpty():
+        return turns, None
+    trees = number_rows(long, ["conversation"]).selectExpr("conversation", "-row_no AS tree_id")
+    return lookup(turns, long, "conversation", "left_anti"), lookup(turns, trees, "conversation")
+
+
+def _rank_conversations(turns: DataFrame) -> DataFrame:
+    """Number conversations of bounded length from 0, in the order of the hashes of their turns. No text is shuffled."""
+    step = F.struct(F.isnull("turn"), "turn", F.xxhash64("role", "text").alias("hash"))
+    paths = checkpoint(turns.groupBy("conversation").agg(F.sort_array(F.collect_list(step))["hash"].alias("path")))
     return number_rows(paths, ["path", "conversation"]).selectExpr("conversation", "row_no - 1 AS rank")
 
 
 def _format_turns(
-    batches: Iterator[pa.RecordBatch], template: ChatTemplate, tokenizer: Tokenizer
-) -> Iterator[tuple[int, int | None, _Turn]]:
-    opening, separator, closing = map(tokenizer.token_to_id, template.markers)
-    encoders = {"role": Encoder(tokenizer), "text": Encoder(tokenizer)}
-
-    def encoded(batch: pa.RecordBatch, column: str) -> Iterator[list[int]]:
-        texts = Texts.of(batch[column])
-        for rows in slices_within(texts.lengths, SLICE_BYTES):
-            ids, offsets = encoders[column].encode(texts[rows])
-            yield from (ids[start:end].tolist() for start, end in itertools.pairwise(offsets))
-
+    template: ChatTemplate, vocabulary: str, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Replace the columns ``learnt``, ``role`` and ``text`` by those of a :class:`_Turn`."""
+    tokenizer = template.tokenizer(vocabulary)
+    markers = [tokenizer.token_to_id(marker) for marker in template.markers]
+    role_encoder, text_encoder = Encoder(tokenizer), Encoder(tokenizer)
+    for batch, texts in sliced(batches):
+        role_ids, role_offsets = role_encoder.encode(Texts.of(batch["role"]))
+        text_ids, text_offsets = text_encoder.encode(texts)
+        n_role, n_text = np.diff(role_offsets), np.diff(text_offsets)
+        offsets = offsets_of(n_role + n_text + len(markers))
+        openings, separators, ids = offsets[:-1], offsets[:-1] + 1 + n_role, np.empty(offsets[-1], np.int32)
+        ids[openings], ids[separators], ids[offsets[1:] - 1] = markers
+        ids[ranges(openings + 1, n_role)], ids[ranges(separators + 1, n_text)] = role_ids, text_ids
+        n_learnt = pa.array(n_text * batch["learnt"].to_numpy(zero_copy_only=False), pa.int32())
+        batch = batch.drop_columns(["learnt", "role", "text"])
+        batch = batch.append_column("token_ids", pa.ListArray.from_arrays(offsets.astype(np.int32), ids))
+        yield batch.append_column("n_learnt", n_learnt)
+
+
+def _each_turn(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int | None, _Turn]]:
     for batch in batches:
-        facts = (batch[name].to_pylist() for name in ("rank", "id", "learnt"))
-        for rank, conv_id, learnt, role, text in zip(*facts, encoded(batch, "role"), encoded(batch, "text")):
-            yield rank, conv_id, _Turn([opening, *role, separator, *text, closing], len(text) if learnt else 0)
+        ids, offsets = batch["token_ids"].values.to_numpy(), batch["token_ids"].offsets.to_pylist()
+        own_ids = (ids[start:end] for start, end in itertools.pairwise(offsets))
+        turns = map(_Turn, own_ids, batch["n_learnt"].to_pylist())
+        yield from zip(batch["rank"].to_pylist(), batch["id"].to_pylist(), turns)
 
 
 def _merge(turns: Iterator[tuple[int, int | None, _Turn]], max_tokens: int, block_conversations: int) -> Iterator[dict]:
@@ -118,43 +148,35 @@ def _merge(turns: Iterator[tuple[int, int | None, _Turn]], max_tokens: int, bloc
     tree: list[dict] = []
     path: list[dict] = []
     for (rank, conv_id), rows in itertools.groupby(turns, itemgetter(0, 1)):
-        rest, head, n_tokens = map(itemgetter(2), rows), [], 0
-        while n_tokens <= max_tokens and (turn := next(rest, None)):
-            head.append(turn)
-            n_tokens += len(turn.token_ids)
-        agreeing = itertools.takewhile(lambda pair: pair[0]["token_ids"] == pair[1].token_ids, zip(path, head))
-        path = [node for node, _ in agreeing]
-        n_new = n_tokens - sum(len(node["token_ids"]) for node in path)
+        own = [turn for *_, turn in rows]
+        agreements = (np.array_equal(node["token_ids"], turn.token_ids) for node, turn in zip(path, own))
+        path = path[: sum(itertools.takewhile(bool, agreements))]
+        n_new = sum(len(turn.token_ids) for turn in own[len(path) :])
         if not path or rank % block_conversations == 0 or _end(tree[-1]) + n_new > max_tokens:
             yield from tree
             tree, path = [], []
-        for turn in head[len(path) :]:
+        for turn in own[len(path) :]:
             tree.append(_node(turn, path[-1] if path else None, _end(tree[-1]) if tree else 0, rank))
             path.append(tree[-1])
-        # Only a conversation beyond the budget has turns left. Nothing will branch off it, so they are passed on.
-        for turn in rest:
-            yield from tree
-            tree = [_node(turn, path[-1], _end(path[-1]), rank)]
-            path = tree.copy()
         path[-1]["conv_ids"].append(conv_id)
     yield from tree
 
 
 def _node(turn: _Turn, parent: dict | None, start: int, rank: int) -> dict:
-    length, position, ancestors = len(turn.token_ids), 0, []
+    position, ancestors = 0, []
     if parent:
-        position, ancestors = parent["position_ids"].stop, [*parent["ancestors"], (parent["start"], _end(parent))]
+        position = parent["position"] + len(parent["token_ids"])
+        ancestors = [*parent["ancestors"], (parent["start"], _end(parent))]
         if len(ancestors) > 1 and ancestors[-2][1] == parent["start"]:
             ancestors[-2:] = [(ancestors[-2][0], _end(parent))]
     return {
         "tree_id": parent["tree_id"] if parent else rank,
         "start": start,
         "depth": parent["depth"] + 1 if parent else 0,
-        "token_ids": turn.token_ids,
-        "position_ids": range(position, position + length),
-        "loss_mask": [False] * (length - turn.n_learnt - 1) + [True] * turn.n_learnt + [False],
+        "position": position,
         "ancestors": ancestors,
         "conv_ids": [],
+        **turn._asdict(),
     }
 
 
@@ -162,6 +184,35 @@ def _end(node: dict) -> int:
     return node["start"] + len(node["token_ids"])
 
 
+def _chains(blocks: DataFrame) -> DataFrame:
+    """The nodes of trees without branches, where each turn follows and attends to all before it."""
+    n_tokens = F.size("token_ids")
+    running = {"end": running_total(n_tokens), "n_turns": running_total(F.lit(1)), "following": next_row(POSITION)}
+    placed = across_blocks(blocks, ["tree_id"], **running).withColumn("start", F.col("end") - n_tokens)
+    return placed.selectExpr(
+        "tree_id",
+        "start",
+        "n_turns - 1 AS depth",
+        "start AS position",
+        "IF(start = 0, array(), array(named_struct('start', 0L, 'end', start))) AS ancestors",
+        "IF(following IS NULL, array(id), array()) AS conv_ids",
+        *_Turn._fields,
+    )
+
+
+def _with_positions_and_masks(nodes: DataFrame) -> DataFrame:
+    return nodes.selectExpr(
+        "tree_id",
+        "start",
+        "depth",
+        "token_ids",
+        "sequence(int(position), int(position) + size(token_ids) - 1) AS position_ids",
+        "array_repeat(false, size(token_ids) - n_learnt - 1) || array_repeat(true, n_learnt) || array(false) loss_mask",
+        "ancestors",
+        "conv_ids",
+    )
+
+
 def _batched(rows: Iterable[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     rows = iter(rows)
     while some := list(itertools.islice(rows, _ROWS_PER_BATCH)):

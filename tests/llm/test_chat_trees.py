@@ -2,12 +2,13 @@
 
 import hashlib
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from cohortwatch.llm.chat_template import ChatTemplate
-from cohortwatch.llm.chat_trees import build_chat_trees, read_turns
+from cohortwatch.llm.chat_trees import build_chat_trees, digest_conversations, read_turns
 from cohortwatch.llm.jobs import audit_chat_trees
 from cohortwatch.llm.tokens import read_vocabulary
 from cohortwatch.sources.workspace import stage
@@ -81,6 +82,18 @@ def test_trees_keep_to_their_budgets_and_long_conversations_stay_whole(spark, br
     assert all(n_merged == 1 or (n_merged <= 7 and n_tokens <= 120) for n_merged, n_tokens in sizes)
 
 
+def test_a_conversation_with_most_of_the_rows_is_shared_among_tasks(spark, branching, tokenizer, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    long = {at: [(ROLES[turn % 2], f"turn {turn}") for turn in range(n)] for at, n in ((100, 900), (101, 40))}
+    rows = [(at, turn, *said) for at, turns in (branching | long).items() for turn, said in enumerate(turns)]
+    nodes = build_chat_trees(table(spark, rows), max_tokens=150).withColumn("task", F.spark_partition_id())
+    trees = defaultdict(list)
+    for node in nodes.toArrow().sort_by("start").to_pylist():
+        trees[node["tree_id"]].append(node)
+    assert_each_conversation_sees_only_itself(list(trees.values()), branching | long, tokenizer)
+    assert max(Counter(node["task"] for node in max(trees.values(), key=len)).values()) < 600
+
+
 def test_no_text_can_imitate_a_marker_and_every_text_comes_back(spark, tokenizer):
     chance = random.Random(2)
     fragments = [*ChatTemplate().markers, "<|endoftext|>", "</s>", "[INST]", "<|im_", "end|>", *"\\\\<[$ \n\0é😀"]
@@ -108,6 +121,8 @@ def test_digests_of_odd_conversations(spark):
         expected.append((conv_id, len(turns), digests[0], len(learnt), digests[1], len(spoken) + 30 * len(turns)))
     rows = [(conv_id, *turn) for conv_id, turns in in_order.items() for turn in turns]
     assert rows_of(audit_chat_trees(table(spark, rows[::-1]))) == expected
+    all_too_long = stage(build_chat_trees(table(spark, rows[::-1]), max_tokens=1))
+    assert rows_of(digest_conversations(read_turns(all_too_long))) == expected
 
 
 def test_no_conversations(spark):
