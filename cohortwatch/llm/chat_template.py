@@ -2,6 +2,8 @@
 
 import re
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -44,8 +46,10 @@ def escape(text: Column, control_strings: list[str]) -> Column:
     if any(len(control) < 2 or "\\" in control for control in control_strings):
         raise ValueError("A control string needs at least two characters, and no backslash.")
     ahead = "|".join(map(re.escape, ["\\", *control_strings]))
-    return F.regexp_replace(text, f"(?s)(?={ahead}).", r"$0\\")
+    # Few texts hold any first character, and looking for those is far cheaper than the pattern.
+    suspect = reduce(or_, map(text.contains, sorted({control[0] for control in ["\\", *control_strings]})))
+    return F.when(suspect, F.regexp_replace(text, f"(?s)(?={ahead}).", r"$0\\")).otherwise(text)
 
 
 def unescape(text: Column) -> Column:
-    return F.regexp_replace(text, r"(?s)\\(.)", "$1")
+    return F.when(text.contains("\\"), F.regexp_replace(text, r"(?s)\\(.)", "$1")).otherwise(text)

@@ -24,10 +24,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType
 
-from cohortwatch.llm.batches import Texts, offsets_of, ranges
+from cohortwatch.llm.batches import Texts, offsets_of, ranges, structs
 from cohortwatch.llm.chat_template import ChatTemplate, escape, unescape
 from cohortwatch.llm.frames import SPANS, sliced
-from cohortwatch.llm.tokens import Encoder, read_vocabulary
+from cohortwatch.llm.tokens import Decoder, Encoder, read_vocabulary
 from cohortwatch.operators.ordering import BLOCK, POSITION, across_blocks, next_row, number_rows, running_total
 from cohortwatch.operators.skew import lookup
 from cohortwatch.sources.workspace import checkpoint, stage
@@ -229,18 +229,15 @@ def read_turns(
     vocabulary = read_vocabulary(tokenizer_file)
 
     def decode(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        tokenizer = template.tokenizer(vocabulary)
-        kind = pa.struct({"formatted": pa.string(), "learnt": pa.string()})
-
-        def decoded(ids: pa.Array, mask: pa.Array) -> tuple[str, ...]:
-            parts = (ids, ids.filter(mask))
-            return tuple(tokenizer.decode(part.to_numpy().tolist(), skip_special_tokens=False) for part in parts)
-
+        decoder = Decoder(template.tokenizer(vocabulary))
         for token_ids, masks in batches:
-            yield pa.array([decoded(ids.values, mask.values) for ids, mask in zip(token_ids, masks)], kind)
+            ids, mask = token_ids.flatten().to_numpy(), masks.flatten().to_numpy(zero_copy_only=False)
+            offsets = offsets_of(token_ids.value_lengths().to_numpy())
+            learnt = decoder.decode(ids[mask], np.searchsorted(np.flatnonzero(mask), offsets))
+            yield structs(formatted=decoder.decode(ids, offsets), learnt=learnt)
 
     decoded = F.arrow_udf(decode, "formatted string, learnt string")("token_ids", "loss_mask")
-    turns = nodes.select("tree_id", "start", "depth", F.inline(F.array(decoded)))
+    turns = nodes.select("tree_id", "start", "depth", decoded.alias("decoded"))
     ends = nodes.select("tree_id", "ancestors", F.col("start").alias("last"), F.explode("conv_ids").alias("conv_id"))
     start = F.col("start")
     seen = (start == F.col("last")) | F.exists("ancestors", lambda span: (span.start <= start) & (start < span.end))
@@ -248,7 +245,7 @@ def read_turns(
         F.lit(len(template.opening) + 1), F.length("formatted") - len(template.opening + template.closing)
     )
     role, text = (unescape(F.substring_index(inside, template.separator, side)) for side in (1, -1))
-    recovered = turns.join(ends, "tree_id").where(seen)
+    recovered = lookup(turns, ends, "tree_id").where(seen).select("conv_id", "depth", "decoded.*")
     recovered = recovered.select("conv_id", "depth", role, text, unescape(F.col("learnt")), "formatted")
     return recovered.toDF("conv_id", "turn", "role", "text", "learnt_text", "formatted")
 

@@ -3,11 +3,12 @@
 import os
 import re
 from collections.abc import Iterator
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from tokenizers import Tokenizer, pre_tokenizers
+from tokenizers import Tokenizer, decoders, pre_tokenizers
 
 from cohortwatch.llm.batches import Texts, slices_within
 
@@ -76,6 +77,32 @@ class Encoder:
             yield pa.array(encoded, _IDS)
 
 
+class Decoder:
+    """Turns ids back into texts. Each token of a byte-level vocabulary is fixed bytes, so those are just looked up."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        self._tokenizer = tokenizer
+        self._spellings = _spellings(tokenizer) if isinstance(tokenizer.decoder, decoders.ByteLevel) else None
+
+    def decode(self, ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
+        """The text of each ``ids[offsets[i]:offsets[i + 1]]``, with its special tokens."""
+        if self._spellings is None:
+            parts = (ids[start:end].tolist() for start, end in pairwise(offsets))
+            return pa.array([self._tokenizer.decode(part, skip_special_tokens=False) for part in parts], pa.string())
+        spelt = Texts.of(self._spellings.take(ids))
+        return Texts(spelt.data, spelt.offsets[offsets]).to_arrow().cast(pa.string())
+
+
+def _spellings(tokenizer: Tokenizer) -> pa.Array:
+    """The bytes of each id. A token with a character that stands for no byte is spelt as it is written."""
+    vocabulary, alphabet = tokenizer.get_vocab(), set(map(chr, _STAND_INS))
+    byte_of = {stand_in: byte for byte, stand_in in enumerate(_STAND_INS)}
+    spellings = [b""] * (max(vocabulary.values()) + 1)
+    for token, number in vocabulary.items():
+        spellings[number] = token.translate(byte_of).encode("latin-1") if alphabet.issuperset(token) else token.encode()
+    return pa.array(spellings, pa.large_binary())
+
+
 def _keeps_words_apart(tokenizer: Tokenizer) -> bool:
     """Whether the tokenizer itself splits its input at all :func:`_word_offsets`."""
     splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()

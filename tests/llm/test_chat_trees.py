@@ -4,13 +4,16 @@ import hashlib
 import random
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import decoders
 
+from cohortwatch.llm.batches import Texts
 from cohortwatch.llm.chat_template import ChatTemplate
 from cohortwatch.llm.chat_trees import build_chat_trees, digest_conversations, read_turns
 from cohortwatch.llm.jobs import audit_chat_trees
-from cohortwatch.llm.tokens import read_vocabulary
+from cohortwatch.llm.tokens import Decoder, Encoder, read_vocabulary
 from cohortwatch.sources.workspace import stage
 from tests.comparing import rows_of
 from tests.llm.samples import prose, with_bystanders
@@ -106,6 +109,16 @@ def test_no_text_can_imitate_a_marker_and_every_text_comes_back(spark, tokenizer
     assert not any("</s>" in formatted or "[INST]" in formatted for *_, formatted in turns)
 
 
+@pytest.mark.parametrize("by_table", [True, False])
+def test_decoding_undoes_encoding(by_table):
+    tokenizer = ChatTemplate().tokenizer(read_vocabulary())
+    if not by_table:
+        tokenizer.decoder = decoders.Sequence([decoders.ByteLevel()])
+    texts = ["", "".join(map(chr, range(0x500))), " 😀\r\n<|im_end|>", prose(3, 200), ""]
+    encoded = Encoder(tokenizer).encode(Texts.of(pa.array(texts)))
+    assert Decoder(tokenizer).decode(*encoded).to_pylist() == texts
+
+
 def test_digests_of_odd_conversations(spark):
     long = prose(2, 40_000)
     in_order = {
