@@ -28,12 +28,14 @@ _ENDS_IMPLIED = {
 }
 
 # Elements, and words in a class, id or role, by which a page declares what surrounds its article.
-_FURNITURE_TAGS = frozenset("aside dialog footer form menu nav".split())
+_FURNITURE_TAGS = frozenset("aside dialog footer menu nav".split())
 _FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary consent "
-    "contentinfo cookie cookies copyright footer masthead menu modal nav navbar navigation newsletter notice "
-    "pagination popup promo related replies reply share sidebar social sponsor sponsored subscribe toolbar".split()
+    "advert advertisement adverts alert banner breadcrumb breadcrumbs complementary consent contentinfo cookie "
+    "cookies copyright footer masthead menu nav navbar navigation newsletter notice pagination popup promo related "
+    "replies reply subscribe toolbar".split()
 )
+# These words, and forms, usually do so too. But ``content-sidebar-wrap`` or ``comments-open`` may frame the article.
+_DOUBTFUL_WORDS = frozenset("ad ads comment comments modal share sidebar social sponsor sponsored".split())
 # A class such as ``has-sidebar`` or ``tag-cookies`` describes its element without making it furniture.
 _QUALIFIERS = frozenset("category has no tag with without".split())
 
@@ -45,7 +47,10 @@ _MAX_DEPTH = 512
 
 
 class _Element(NamedTuple):
-    """``region`` is the path of the article around the element, or else of the nearest container."""
+    """``region`` is the path of the article around the element, or else of the nearest container.
+
+    ``doubt`` is the path of the nearest element around it that is furniture unless it frames the article.
+    """
 
     tag: str
     path: str = "/"
@@ -53,6 +58,7 @@ class _Element(NamedTuple):
     outer_region: str = "/"
     in_article: bool = False
     furniture: bool = False
+    doubt: str = ""
     unread: bool = False
 
 
@@ -62,12 +68,13 @@ def read_blocks(html: str) -> dict:
     reader.feed(html)
     reader.close()
     reader.end_block()
+    frame = _frame_of_article(reader.nodes, reader.blocks)
     paths = [
         {
             "path": element.path,
             # Containers that come as a series of texts are the paragraphs of the region around them.
             "region": element.outer_region if len(nodes) > 1 else element.region,
-            "furniture": element.furniture,
+            "furniture": element.furniture or not frame.startswith(element.doubt),
             "link_chars": reader.link_chars[element],
             "nodes": nodes,
         }
@@ -76,6 +83,18 @@ def read_blocks(html: str) -> dict:
     return {"blocks": reader.blocks, "paths": paths}
 
 
+def _frame_of_article(nodes: dict[_Element, list[int]], blocks: list[str]) -> str:
+    """The doubtful element, if any, that has the headline and more text than the undoubted parts of the page."""
+    headlined = [element.doubt for element in nodes if element.tag == "h1" and not element.furniture]
+    if not headlined or "" in headlined:
+        return ""
+    chars = Counter()
+    for element, numbers in nodes.items():
+        if not element.furniture and element.tag not in _HEADINGS:
+            chars[element.doubt] += sum(len(blocks[number]) for number in numbers)
+    return max(["", *headlined], key=lambda doubt: chars[doubt])
+
+
 class _BlockReader(HTMLParser):
     def __init__(self):
         super().__init__()
@@ -139,14 +158,18 @@ def _nested(parent: _Element, tag: str, attributes: dict, depth: int) -> _Elemen
     words = {word for name in names if _QUALIFIERS.isdisjoint(name) for word in name}
     is_page_header = (tag == "header" or ["header"] in names) and not parent.in_article
     declared = tag in _FURNITURE_TAGS or is_page_header or not words.isdisjoint(_FURNITURE_WORDS)
+    doubtful = tag == "form" or not words.isdisjoint(_DOUBTFUL_WORDS)
     invisible = "hidden" in attributes or _INVISIBLE.search(attributes.get("style") or "")
     if parent.unread or tag in _UNREAD or invisible or tag not in _BLOCKS:
-        return _Element(tag, unread=bool(parent.unread or tag in _UNREAD or invisible or declared))
+        return _Element(tag, unread=bool(parent.unread or tag in _UNREAD or invisible or declared or doubtful))
 
     step = ".".join([tag, *sorted("-".join(name) for name in names)])
     path = f"{parent.path}{step}/" if depth <= _MAX_DEPTH else parent.path
     in_article = parent.in_article or tag == "article"
     is_container = tag in _CONTAINERS or (tag == "section" and parent.tag == "body")
     region = path if is_container and not parent.in_article else parent.region
-    furniture = (parent.furniture or declared) and tag not in ("body", "main")
-    return _Element(tag, path, region, region if in_article else parent.region, in_article, furniture)
+    outer_region = region if in_article else parent.region
+    if tag in ("body", "main"):
+        return _Element(tag, path, region, outer_region, in_article)
+    doubt = path if doubtful else parent.doubt
+    return _Element(tag, path, region, outer_region, in_article, parent.furniture or declared, doubt)

@@ -29,6 +29,20 @@ CASES = {
         "<div class='d'><p>Nice, thanks.</p><p>I disagree.</p></div><div>All rights kept.</div></body>",
         ["Title", ONE, TWO, THREE, "one", "two", "Said"],
     ),
+    "a form around the whole page": (
+        f"<body><form><nav>{MENU}</nav><div><h1>Title</h1>{BODY}</div><div class='comments'>{BODY * 3}</div></form>",
+        ["Title", ONE, TWO, THREE],
+    ),
+    "frames named after the furniture beside them": (
+        f"<div class='content-sidebar-wrap'><article class='comments-open'><h1>Title</h1>{BODY}</article>"
+        f"<div class='sidebar'><h1>About</h1><p>{ASIDE}</p></div></div><div>All rights kept.</div>",
+        ["Title", ONE, TWO, THREE],
+    ),
+    "the only headline is the site's, in a sidebar": (
+        f"<div class='sidebar'><h1>Site</h1><p>{ASIDE}</p></div><div><h2>Title</h2>{BODY}</div>",
+        ["Title", ONE, TWO, THREE],
+    ),
+    "a form with a headline and nothing else": ("<form><h1>Sign in</h1><label>Name</label></form>", []),
     "a table as layout": (
         f"<table><tr><td class='l'>{MENU}Since 1999<td class='r'>{BODY}<tr><td>Write to us</table>",
         [ONE, TWO, THREE],
