@@ -179,9 +179,14 @@ class Summaries:
         found = self._columns.cohorts.select(*self._by, "cohort", F.inline(F.array(*items)))
         if terms := [_item(table, F.col("pt"), table.measure) for table in self.tables if table != OVERVIEW]:
             found = found.unionByName(self._common_terms().select(*self._by, "cohort", F.inline(F.array(*terms))))
-        order = [F.desc("n"), "item", F.desc("is_total")]
-        crosstab = Crosstab.of(found, self._columns, ["table_no", "item", "is_total"], ["n"])
-        return crosstab.transform(lambda rows: number_rows(checkpoint(rows), order, [*self._by, "table_no"]))
+        return Crosstab.of(found, self._columns, ["table_no", "item", "is_total"], ["n"]).transform(self._numbered)
+
+    def _numbered(self, items: DataFrame) -> DataFrame:
+        order, table = [F.desc("n"), "item", F.desc("is_total")], [*self._by, "table_no"]
+        if self.tables == (OVERVIEW,):
+            return checkpoint(number_rows(items, order, table, largest_group=len(self._flags) + 1))
+        items = checkpoint(items)
+        return number_rows(items, order, table, largest_group=items.count())
 
 
 def with_exact_headings(stored: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from cohortwatch.plans.report.summaries import Summaries
 from cohortwatch.plans.transfers import parsing
 from cohortwatch.plans.transfers.column_types import is_integer
 from cohortwatch.plans.transfers.validation import REFUSALS, find_refusals
+from cohortwatch.session import side_by_side
 from cohortwatch.sources.csv_files import Paths, read_csv_files
 from cohortwatch.sources.store import Store, Table
 from cohortwatch.sources.workspace import checkpoint
@@ -42,9 +43,12 @@ def report_transfers(files: DataFrame, lines: DataFrame, store: Store) -> None:
     records = parsing.records(parsed)
     checks = [Flag(f"numeric_{name}", name, condition, every_row=True) for name, condition in _NUMERIC.items()]
     summaries = Summaries(records, by=by, checks=checks)
-    refusals = find_refusals(layouts, summaries.label_uses)
-    accepted = checkpoint(summaries.groups.join(refusals, by, "left_anti"))
-    printed = printed_report(summaries, lambda: _listings(records, accepted), by)
+    uses = summaries.label_uses
+    refusals, printed = side_by_side(
+        store.spark,
+        lambda: find_refusals(layouts, uses),
+        lambda: printed_report(summaries, lambda: _listings(records, checkpoint(summaries.groups)), by),
+    )
     tables = {
         FILES: files,
         REPORTS: lookup(printed, refusals.select(*by).distinct(), by, "left_anti", costly=True),

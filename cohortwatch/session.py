@@ -12,6 +12,12 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Narrow rows of counts compress so well that the default of 1 MB leaves most cores idle while they are expanded.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # With a class loader for each session, generated code is compiled again for tasks and for every stream.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Every re-planning describes the whole plan for a web page that is off.
+    "spark.sql.ui.explainMode": "simple",
     # A stream checkpoints in every batch; Spark may drop those files once nothing refers to them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Sketches and per-row cell maps are small; the default of 128 groups falls back to sorting.
