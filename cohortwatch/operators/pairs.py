@@ -46,7 +46,7 @@ def shared_set_counts(memberships: DataFrame, min_shared: int) -> DataFrame:
     counts = counts.where(F.col("n_sets") + n_probed >= min_shared)
     for side in ("x", "y"):
         facts = members.select(F.col("code").alias(f"{side}_code"), F.struct("member", "n", "probed_sets").alias(side))
-        counts = counts.join(facts, f"{side}_code")
+        counts = lookup(counts, facts, f"{side}_code", costly=True)
     pairs = counts.selectExpr(
         "IF(x.member < y.member, x, y) AS a",
         "IF(x.member < y.member, y, x) AS b",
