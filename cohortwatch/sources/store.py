@@ -96,10 +96,9 @@ class Store:
 
     def add(self, tables: Mapping[Table, DataFrame], label: str = "part") -> None:
         """Commit rows on top of the stored ones. Every commit must write the same tables."""
-        self._commit(tables, label, _PART)
+        commits = self._commit(tables, label, _PART)
         keyed = [table for table in tables if table.key]
-        if keyed and len(_from_last(_FOLDED, self.commits())) >= self._max_parts:
-            commits = self.commits()
+        if keyed and len(_from_last(_FOLDED, commits)) >= self._max_parts:
             changed = {table: self._changed_buckets(table, commits) for table in keyed if table.bucket_by}
             folded = {table: self.read(table, commits, changed.get(table)) for table in keyed}
             self._commit(folded, "folded", _FOLDED)
@@ -200,7 +199,8 @@ class Store:
             with closing(files.create(located, False)) as stream:
                 stream.write(json.dumps(layout).encode())
 
-    def _commit(self, tables: Mapping[Table, DataFrame], label: str, kind: str) -> None:
+    def _commit(self, tables: Mapping[Table, DataFrame], label: str, kind: str) -> list[Commit]:
+        """Write and commit ``tables``. Returns the earlier commits and this one."""
         if not re.fullmatch(r"\w+", label):
             raise ValueError(f"A commit's label may hold only letters, digits and underscores, not {label!r}.")
         earlier = self.commits()
@@ -212,6 +212,7 @@ class Store:
         files, marker = locate(self.spark, f"{self.path}/commits/{name}.{kind}")
         files.create(marker, False).close()
         self._schemas = {(f"{self.path}/{name}", table.name): rows.schema for table, rows in tables.items()}
+        return [*earlier, Commit(number, f"{self.path}/{name}", label, kind)]
 
 
 def output_store(spark: SparkSession, output_dir: str | PathLike | None, purpose: str) -> Store:

@@ -7,6 +7,7 @@ from cohortwatch.functions.expressions import named, sums
 from cohortwatch.plans.corrections.merging import VERSIONS, latest_changes
 from cohortwatch.plans.transfers import parsing
 from cohortwatch.sources.store import Store, Table
+from cohortwatch.sources.workspace import checkpoint
 from cohortwatch.streaming.sinks import StoredStream
 
 LOAD_LOG = Table("load_log")
@@ -27,7 +28,8 @@ def load_lines(lines: DataFrame, files: DataFrame, store: Store) -> StoredStream
     }
 
     def update(batch: DataFrame) -> dict[Table, DataFrame]:
-        parsed = parsing.parse_lines(batch, layouts, keep=True)
+        # Unlike a staged table, a checkpoint is one that Spark can drop once the batch is over.
+        parsed = checkpoint(parsing.parse_lines(batch, layouts))
         return {
             parsing.RECORDS: parsing.records(parsed),
             parsing.QUARANTINE: parsing.quarantine(parsed),
