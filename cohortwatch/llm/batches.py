@@ -1,8 +1,8 @@
 """A batch of texts as one byte array, and the NumPy idioms that tasks use on it."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import islice, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -11,6 +11,8 @@ from numpy.lib.stride_tricks import sliding_window_view
 # 2**64 divided by the golden ratio: multiplying by it mixes all bits of a number into the high ones.
 MIXER = np.uint64(0x9E3779B97F4A7C15)
 
+_ROWS_PER_BATCH = 512
+
 
 @dataclass(frozen=True)
 class Texts:
@@ -65,6 +67,12 @@ def ranges(starts: np.ndarray | int, lengths: np.ndarray) -> np.ndarray:
     return np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], lengths)
 
 
+def in_batches(rows: Iterable[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    rows = iter(rows)
+    while some := list(islice(rows, _ROWS_PER_BATCH)):
+        yield pa.RecordBatch.from_pylist(some, schema)
+
+
 def slices_within(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Cut rows into consecutive slices whose sizes add up to at most ``limit``. A larger row is a slice alone."""
     offsets, start = offsets_of(sizes), 0

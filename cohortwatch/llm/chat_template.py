@@ -5,6 +5,8 @@ from dataclasses import dataclass
 from functools import reduce
 from operator import or_
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -40,6 +42,12 @@ class ChatTemplate:
         added = self.tokenizer(vocabulary).get_added_tokens_decoder().values()
         return sorted({*self.reserved, *(token.content for token in added if token.special)})
 
+    def parse(self, formatted: pa.Array) -> tuple[pa.Array, pa.Array]:
+        """The roles and texts of formatted turns, as they were before escaping."""
+        inside = pc.utf8_slice_codeunits(formatted, len(self.opening), -len(self.closing))
+        parts = pc.split_pattern(inside, self.separator, max_splits=1)
+        return unescape(pc.list_element(parts, 0)), unescape(pc.list_element(parts, 1))
+
 
 def escape(text: Column, control_strings: list[str]) -> Column:
     """Double each backslash, and put one after the first character of each control string."""
@@ -51,5 +59,6 @@ def escape(text: Column, control_strings: list[str]) -> Column:
     return F.when(suspect, F.regexp_replace(text, f"(?s)(?={ahead}).", r"$0\\")).otherwise(text)
 
 
-def unescape(text: Column) -> Column:
-    return F.when(text.contains("\\"), F.regexp_replace(text, r"(?s)\\(.)", "$1")).otherwise(text)
+def unescape(texts: pa.Array) -> pa.Array:
+    """Undo :func:`escape` on decoded texts."""
+    return pc.replace_substring_regex(texts, r"(?s)\\(.)", r"\1")

@@ -9,9 +9,8 @@ many tasks. A conversation that is too long to share a tree is itself spread: it
 range-sorted blocks, and running totals give them their places.
 """
 
-import hashlib
 import itertools
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from functools import partial
 from operator import itemgetter
 from os import PathLike
@@ -24,10 +23,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType
 
-from cohortwatch.llm.batches import Texts, offsets_of, ranges, structs
-from cohortwatch.llm.chat_template import ChatTemplate, escape, unescape
+from cohortwatch.llm.batches import Texts, in_batches, offsets_of, ranges
+from cohortwatch.llm.chat_template import ChatTemplate, escape
 from cohortwatch.llm.frames import SPANS, sliced
-from cohortwatch.llm.tokens import Decoder, Encoder, read_vocabulary
+from cohortwatch.llm.tokens import Encoder, read_vocabulary
 from cohortwatch.operators.ordering import BLOCK, POSITION, across_blocks, next_row, number_rows, running_total
 from cohortwatch.operators.skew import lookup
 from cohortwatch.sources.workspace import checkpoint, stage
@@ -42,10 +41,6 @@ _TOKENS = "token_ids array<int>, n_learnt int"
 _NODES = (
     f"tree_id bigint, start bigint, depth bigint, position bigint, ancestors {SPANS}, conv_ids array<bigint>, {_TOKENS}"
 )
-_DIGESTS = (
-    "conv_id bigint, n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string, formatted_chars bigint"
-)
-_ROWS_PER_BATCH = 512
 
 
 class _Turn(NamedTuple):
@@ -61,13 +56,16 @@ def build_chat_trees(
     tokenizer_file: str | PathLike | None = None,
     max_tokens: int = MAX_TOKENS,
     block_conversations: int = BLOCK_CONVERSATIONS,
+    in_order: bool = False,
 ) -> DataFrame:
     """Format ``conversations(conv_id, turn, role, text)`` and merge them. Returns one row for each node, a turn.
 
     Its ``token_ids``, ``position_ids`` and ``loss_mask`` belong at ``start`` of the sequence ``tree_id``.
     ``ancestors`` are the intervals of that sequence which it may attend to, and ``conv_ids`` the
     conversations that end with it. A tree has one first turn, at most ``block_conversations`` conversations
-    and at most ``max_tokens`` tokens. A longer conversation is a tree of its own, and is not cut.
+    and at most ``max_tokens`` tokens. A longer conversation is a tree of its own, and is not cut. The nodes of
+    a tree come together and depth-first, except that those of a very long conversation, whose ``tree_id`` is
+    negative, stay spread over many partitions unless ``in_order`` is set.
 
     Turns go by ``turn``, null last, then by role and text; repeated rows are repeated turns. A null role or
     text is empty, and all rows with a null id are one conversation. Other columns are not carried over.
@@ -83,7 +81,7 @@ def build_chat_trees(
     said = ["conversation.id", (F.col("role") == template.learnt_role).alias("learnt"), *escaped]
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _batched(_merge(_each_turn(tokenise(batches)), max_tokens, block_conversations), schema)
+        return in_batches(_merge(_each_turn(tokenise(batches)), max_tokens, block_conversations), schema)
 
     ranked = lookup(turns, _rank_conversations(turns), "conversation")
     blocks = ranked.repartition(F.expr(f"rank div {block_conversations}")).sortWithinPartitions("rank", *order)
@@ -92,10 +90,16 @@ def build_chat_trees(
         numbered = number_rows(long_turns, ["tree_id", *order]).withColumnRenamed("row_no", POSITION)
         blocks = numbered.select("tree_id", F.spark_partition_id().alias(BLOCK), POSITION, *said)
         tokenised = blocks.mapInArrow(tokenise, f"tree_id bigint, {BLOCK} int, {POSITION} bigint, id bigint, {_TOKENS}")
-        nodes = nodes.unionByName(_chains(stage(tokenised)))
+        chains = _chains(stage(tokenised))
+        nodes = nodes.unionByName(in_tree_order(chains) if in_order else chains)
     return _with_positions_and_masks(nodes)
 
 
+def in_tree_order(nodes: DataFrame) -> DataFrame:
+    """Bring each tree's nodes together, depth-first, for a reader that streams whole sequences."""
+    return nodes.repartition("tree_id").sortWithinPartitions("tree_id", "start")
+
+
 def _split_off_long(turns: DataFrame, template: ChatTemplate, max_tokens: int) -> tuple[DataFrame, DataFrame | None]:
     """The turns of conversations that might fit a tree, and those of any others, each with a negative ``tree_id``."""
     least_tokens = sum(F.ceil(F.octet_length(name) / _LONGEST_TOKEN) for name in ("role", "text"))
@@ -211,67 +215,3 @@ def _with_positions_and_masks(nodes: DataFrame) -> DataFrame:
         "ancestors",
         "conv_ids",
     )
-
-
-def _batched(rows: Iterable[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    rows = iter(rows)
-    while some := list(itertools.islice(rows, _ROWS_PER_BATCH)):
-        yield pa.RecordBatch.from_pylist(some, schema)
-
-
-def read_turns(
-    nodes: DataFrame, template: ChatTemplate = ChatTemplate(), tokenizer_file: str | PathLike | None = None
-) -> DataFrame:
-    """Recover conversations from stored trees, by decoding the tokens that their last turns attend to.
-
-    Returns ``(conv_id, turn, role, text, learnt_text, formatted)``, with turns numbered from 0.
-    """
-    vocabulary = read_vocabulary(tokenizer_file)
-
-    def decode(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        decoder = Decoder(template.tokenizer(vocabulary))
-        for token_ids, masks in batches:
-            ids, mask = token_ids.flatten().to_numpy(), masks.flatten().to_numpy(zero_copy_only=False)
-            offsets = offsets_of(token_ids.value_lengths().to_numpy())
-            learnt = decoder.decode(ids[mask], np.searchsorted(np.flatnonzero(mask), offsets))
-            yield structs(formatted=decoder.decode(ids, offsets), learnt=learnt)
-
-    decoded = F.arrow_udf(decode, "formatted string, learnt string")("token_ids", "loss_mask")
-    turns = nodes.select("tree_id", "start", "depth", decoded.alias("decoded"))
-    ends = nodes.select("tree_id", "ancestors", F.col("start").alias("last"), F.explode("conv_ids").alias("conv_id"))
-    start = F.col("start")
-    seen = (start == F.col("last")) | F.exists("ancestors", lambda span: (span.start <= start) & (start < span.end))
-    inside = F.col("formatted").substr(
-        F.lit(len(template.opening) + 1), F.length("formatted") - len(template.opening + template.closing)
-    )
-    role, text = (unescape(F.substring_index(inside, template.separator, side)) for side in (1, -1))
-    recovered = lookup(turns, ends, "tree_id").where(seen).select("conv_id", "depth", "decoded.*")
-    recovered = recovered.select("conv_id", "depth", role, text, unescape(F.col("learnt")), "formatted")
-    return recovered.toDF("conv_id", "turn", "role", "text", "learnt_text", "formatted")
-
-
-def digest_conversations(turns: DataFrame) -> DataFrame:
-    """Sizes and SHA-256 digests of each conversation of :func:`read_turns`, to audit trees against their source.
-
-    ``turns_sha256`` covers each turn's role and text, both followed by a line feed, and ``loss_sha256`` the
-    text under the loss mask. Turns are streamed through the digests, so a conversation may be of any length.
-    """
-    schema = to_arrow_schema(DataType.fromDDL(_DIGESTS))
-
-    def digests(rows: Iterator[dict]) -> Iterator[dict]:
-        for conv_id, own in itertools.groupby(rows, itemgetter("conv_id")):
-            spoken, learnt = hashlib.sha256(), hashlib.sha256()
-            totals = dict.fromkeys(("n_turns", "loss_chars", "formatted_chars"), 0)
-            for row in own:
-                spoken.update(f"{row['role']}\n{row['text']}\n".encode())
-                learnt.update(row["learnt_text"].encode())
-                totals["n_turns"] += 1
-                totals["loss_chars"] += len(row["learnt_text"])
-                totals["formatted_chars"] += row["formatted"]
-            yield {"conv_id": conv_id, "turns_sha256": spoken.hexdigest(), "loss_sha256": learnt.hexdigest(), **totals}
-
-    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _batched(digests(row for batch in batches for row in batch.to_pylist()), schema)
-
-    ordered = turns.withColumn("formatted", F.length("formatted")).repartition("conv_id")
-    return ordered.sortWithinPartitions("conv_id", "turn").mapInArrow(digest, _DIGESTS)

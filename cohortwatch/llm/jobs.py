@@ -4,9 +4,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortwatch.llm import host_quality, secret_scan
-from cohortwatch.llm.chat_trees import build_chat_trees, digest_conversations, read_turns
+from cohortwatch.llm.chat_reading import digest_conversations
+from cohortwatch.llm.chat_trees import build_chat_trees
 from cohortwatch.llm.decontamination import find_contamination
-from cohortwatch.llm.frames import stage_and_release
 from cohortwatch.llm.html_extraction import extract_main_text
 from cohortwatch.llm.packing import cut_documents, pack_pieces
 from cohortwatch.llm.paragraph_dedup import remove_repeated_paragraphs
@@ -18,8 +18,8 @@ from cohortwatch.sources.workspace import new_folder
 
 
 def audit_chat_trees(conversations: DataFrame) -> DataFrame:
-    """Store the conversations as prefix trees, and digest each one as it is read back from them."""
-    return digest_conversations(read_turns(stage_and_release(build_chat_trees(conversations))))
+    """Merge the conversations into prefix trees, and digest each one as it is read back from them."""
+    return digest_conversations(build_chat_trees(conversations, in_order=True))
 
 
 def place_documents(documents: DataFrame, keep_ids: bool = False) -> DataFrame:

@@ -6,12 +6,14 @@ from collections import Counter, defaultdict
 
 import pyarrow as pa
 import pytest
+from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 from tokenizers import decoders
 
 from cohortwatch.llm.batches import Texts
+from cohortwatch.llm.chat_reading import digest_conversations, read_turns
 from cohortwatch.llm.chat_template import ChatTemplate
-from cohortwatch.llm.chat_trees import build_chat_trees, digest_conversations, read_turns
+from cohortwatch.llm.chat_trees import build_chat_trees, in_tree_order
 from cohortwatch.llm.jobs import audit_chat_trees
 from cohortwatch.llm.tokens import Decoder, Encoder, read_vocabulary
 from cohortwatch.sources.workspace import stage
@@ -135,7 +137,29 @@ def test_digests_of_odd_conversations(spark):
     rows = [(conv_id, *turn) for conv_id, turns in in_order.items() for turn in turns]
     assert rows_of(audit_chat_trees(table(spark, rows[::-1]))) == expected
     all_too_long = stage(build_chat_trees(table(spark, rows[::-1]), max_tokens=1))
-    assert rows_of(digest_conversations(read_turns(all_too_long))) == expected
+    assert rows_of(digest_conversations(in_tree_order(all_too_long))) == expected
+    said = [(at, n, role or "", text or "") for at, own in in_order.items() for n, (_, role, text) in enumerate(own)]
+    assert [turn[:4] for turn in rows_of(read_turns(all_too_long))] == said
+
+
+def test_digests_follow_every_branch_and_long_conversation(spark, branching, either_route):
+    conversations = branching | {100: [(ROLES[turn % 2], f"<s>\\ {turn}") for turn in range(300)]}
+    rows = [(at, turn, *said) for at, turns in conversations.items() for turn, said in enumerate(turns)]
+    nodes = build_chat_trees(table(spark, rows), max_tokens=120, block_conversations=7, in_order=True)
+    expected = []
+    for at, turns in conversations.items():
+        texts = "".join(f"{role}\n{text}\n" for role, text in turns), "".join(text for _, text in turns[1::2])
+        expected.append((at, len(turns), *(hashlib.sha256(text.encode()).hexdigest() for text in texts)))
+    found = digest_conversations(nodes).select("conv_id", "n_turns", "turns_sha256", "loss_sha256")
+    assert sorted(map(tuple, found.collect())) == expected
+
+
+def test_the_audit_refuses_a_tree_with_a_missing_turn_or_interval(spark, branching):
+    rows = [(at, turn, *said) for at, turns in branching.items() for turn, said in enumerate(turns)]
+    nodes = build_chat_trees(table(spark, rows), in_order=True)
+    for damaged in (nodes.where("depth <> 1"), nodes.withColumn("ancestors", F.slice("ancestors", -1, 1))):
+        with pytest.raises(PythonException, match="does not come after its ancestors"):
+            digest_conversations(damaged).collect()
 
 
 def test_no_conversations(spark):
