@@ -42,8 +42,14 @@ _QUALIFIERS = frozenset("category has no tag with without".split())
 _WORD = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
-# As in browsers, elements nested more deeply than this count as siblings.
-_MAX_DEPTH = 512
+_COMMENT = re.compile(r"<!--(-?>|.*?--!?\s*>)", re.DOTALL)
+_MARKUP = re.compile(r"<[A-Za-z/!?]")
+# Eight digits already lie beyond Unicode, and Python refuses to read numbers of thousands.
+_DECIMAL_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
+
+_ROOT = 0
+# A path is shown by so many of its last characters. Its identity is its number.
+_SHOWN_CHARS = 200
 
 
 class _Element(NamedTuple):
@@ -53,52 +59,84 @@ class _Element(NamedTuple):
     """
 
     tag: str
-    path: str = "/"
-    region: str = "/"
-    outer_region: str = "/"
+    path: int = _ROOT
+    region: int = _ROOT
+    outer_region: int = _ROOT
     in_article: bool = False
     furniture: bool = False
-    doubt: str = ""
+    doubt: int = _ROOT
     unread: bool = False
 
 
+class _PathTree:
+    """A page's distinct paths, numbered. Spelt out, they could take room that is quadratic in the page."""
+
+    def __init__(self):
+        self.names = ["/"]
+        self._numbers: dict[tuple[int, str], int] = {}
+
+    def below(self, parent: int, step: str) -> int:
+        number = self._numbers.setdefault((parent, step), len(self.names))
+        if number == len(self.names):
+            self.names.append(f"{self.names[parent]}{step}/"[-_SHOWN_CHARS:])
+        return number
+
+    def extents(self) -> list[range]:
+        """For each path, the places in depth-first order of itself and of all paths that continue it."""
+        sizes = [1] * len(self.names)
+        for (parent, _), number in reversed(self._numbers.items()):
+            sizes[parent] += sizes[number]
+        extents, next_place = [range(sizes[_ROOT])], [1]
+        for (parent, _), number in self._numbers.items():
+            extents.append(range(next_place[parent], next_place[parent] + sizes[number]))
+            next_place.append(extents[number].start + 1)
+            next_place[parent] = extents[number].stop
+        return extents
+
+
 def read_blocks(html: str) -> dict:
-    """The ``blocks`` of a page in order, and its ``paths`` with the numbers of their blocks, by first appearance."""
+    """The ``blocks`` of a page in order, and its ``paths`` with the numbers of their blocks, by first appearance.
+
+    A path lies in the ``region`` of another if its ``place`` is in that interval, whose end is exclusive.
+    """
     reader = _BlockReader()
-    reader.feed(html)
+    reader.feed(_DECIMAL_REFERENCE.sub(r"&#\1", html))
     reader.close()
-    reader.end_block()
-    frame = _frame_of_article(reader.nodes, reader.blocks)
-    paths = [
-        {
-            "path": element.path,
-            # Containers that come as a series of texts are the paragraphs of the region around them.
-            "region": element.outer_region if len(nodes) > 1 else element.region,
-            "furniture": element.furniture or not frame.startswith(element.doubt),
+    extents = reader.paths.extents()
+    frame = extents[_frame_of_article(reader.nodes, reader.blocks)].start
+
+    def described(element: _Element, nodes: list[int]) -> dict:
+        # Containers that come as a series of texts are the paragraphs of the region around them.
+        region = extents[element.outer_region if len(nodes) > 1 else element.region]
+        return {
+            "path": reader.paths.names[element.path],
+            "place": extents[element.path].start,
+            "region": (region.start, region.stop),
+            "furniture": element.furniture or frame not in extents[element.doubt],
             "link_chars": reader.link_chars[element],
             "nodes": nodes,
         }
-        for element, nodes in reader.nodes.items()
-    ]
-    return {"blocks": reader.blocks, "paths": paths}
+
+    return {"blocks": reader.blocks, "paths": [described(*entry) for entry in reader.nodes.items()]}
 
 
-def _frame_of_article(nodes: dict[_Element, list[int]], blocks: list[str]) -> str:
+def _frame_of_article(nodes: dict[_Element, list[int]], blocks: list[str]) -> int:
     """The doubtful element, if any, that has the headline and more text than the undoubted parts of the page."""
     headlined = [element.doubt for element in nodes if element.tag == "h1" and not element.furniture]
-    if not headlined or "" in headlined:
-        return ""
+    if not headlined or _ROOT in headlined:
+        return _ROOT
     chars = Counter()
     for element, numbers in nodes.items():
         if not element.furniture and element.tag not in _HEADINGS:
             chars[element.doubt] += sum(len(blocks[number]) for number in numbers)
-    return max(["", *headlined], key=lambda doubt: chars[doubt])
+    return max([_ROOT, *headlined], key=lambda doubt: chars[doubt])
 
 
 class _BlockReader(HTMLParser):
     def __init__(self):
         super().__init__()
         self.blocks: list[str] = []
+        self.paths = _PathTree()
         self.nodes: dict[_Element, list[int]] = {}
         self.link_chars: Counter = Counter()
         self._open, self._open_tags = [_Element("")], Counter()
@@ -114,7 +152,7 @@ class _BlockReader(HTMLParser):
             while self._open[-1].tag == "p" or self._open[-1].tag in _ENDS_IMPLIED.get(tag, ()):
                 self._close_innermost()
         if tag not in _VOID and tag != "html":
-            element = _nested(self._open[-1], tag, dict(attrs), len(self._open))
+            element = _nested(self._open[-1], tag, dict(attrs), self.paths)
             if tag in _BLOCKS or element.unread:
                 self._open.append(element)
                 self._open_tags[tag] += 1
@@ -139,6 +177,17 @@ class _BlockReader(HTMLParser):
         """Read ``<![...>`` as a comment, as browsers do; the inherited method rejects unknown keywords."""
         return self.parse_bogus_comment(i, report)
 
+    def parse_comment(self, i: int, report: int = 1) -> int:
+        """Also end a comment where only browsers do, as in ``<!-->``."""
+        comment = _COMMENT.match(self.rawdata, i)
+        return comment.end() if comment else -1
+
+    def close(self) -> None:
+        """As in browsers, a tag or comment that never ends takes the rest; retrying from each ``<`` is quadratic."""
+        if not _MARKUP.match(self.rawdata):
+            super().close()
+        self.end_block()
+
     def end_block(self) -> None:
         if text := " ".join("".join(self._pieces).split()):
             self.nodes.setdefault(next(it for it in reversed(self._open) if not it.unread), []).append(len(self.blocks))
@@ -152,7 +201,7 @@ class _BlockReader(HTMLParser):
         self._open_tags[self._open.pop().tag] -= 1
 
 
-def _nested(parent: _Element, tag: str, attributes: dict, depth: int) -> _Element:
+def _nested(parent: _Element, tag: str, attributes: dict, paths: _PathTree) -> _Element:
     names = [_WORD.findall(name) for key in ("class", "id", "role") for name in (attributes.get(key) or "").split()]
     names = [[word.lower() for word in name] for name in names]
     words = {word for name in names if _QUALIFIERS.isdisjoint(name) for word in name}
@@ -163,8 +212,7 @@ def _nested(parent: _Element, tag: str, attributes: dict, depth: int) -> _Elemen
     if parent.unread or tag in _UNREAD or invisible or tag not in _BLOCKS:
         return _Element(tag, unread=bool(parent.unread or tag in _UNREAD or invisible or declared or doubtful))
 
-    step = ".".join([tag, *sorted("-".join(name) for name in names)])
-    path = f"{parent.path}{step}/" if depth <= _MAX_DEPTH else parent.path
+    path = paths.below(parent.path, ".".join([tag, *sorted("-".join(name) for name in names)]))
     in_article = parent.in_article or tag == "article"
     is_container = tag in _CONTAINERS or (tag == "section" and parent.tag == "body")
     region = path if is_container and not parent.in_article else parent.region

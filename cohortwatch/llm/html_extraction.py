@@ -28,8 +28,8 @@ _PUNCTUATION = "[.,;:!?。，、；：！？।،؟]"
 _FOREIGN_WEIGHT = 0.05
 
 _PAGE = (
-    "blocks array<string>, "
-    "paths array<struct<path: string, region: string, furniture: boolean, link_chars: bigint, nodes: array<int>>>"
+    "blocks array<string>, paths array<struct<path: string, place: int, region: struct<start: int, end: int>, "
+    "furniture: boolean, link_chars: bigint, nodes: array<int>>>"
 )
 _RATIOS = ("text_ratio", "punctuation_ratio")
 
@@ -49,7 +49,8 @@ def extract_main_text(
 
     Blocks come in page order, parted by an empty line, with character references decoded and white space
     and ``<br>`` reduced to one space. Null, empty or textless html gives an empty text, and broken markup
-    is read as far as it makes sense. Each row is handled alone, whatever its other columns hold.
+    is read as far as it makes sense: up to any tag or comment that never ends. Each row is handled alone,
+    whatever its other columns hold.
     """
     kind = to_arrow_type(DataType.fromDDL(_PAGE))
 
@@ -106,7 +107,8 @@ def _smoothed_and_fused(paths: Column, radius: int) -> Column:
     def scored(path: Column, at: Column) -> Column:
         def lent(other_at: Column) -> Column:
             other = paths[other_at]
-            kinship = F.when(path.path.startswith(other.region), 1.0).otherwise(_FOREIGN_WEIGHT)
+            in_region = (other.region.start <= path.place) & (path.place < other.region.end)
+            kinship = F.when(in_region, 1.0).otherwise(_FOREIGN_WEIGHT)
             weight = kinship * F.exp(-0.5 * ((other_at - at) / max(radius, 1)) ** 2)
             return F.struct(*((weight * other[ratio]).alias(ratio) for ratio in _RATIOS))
 

@@ -1,12 +1,14 @@
 """Articles recovered from made-up pages of several layouts."""
 
 import html
+import itertools
 import re
 
 import pyarrow.parquet as pq
 import pytest
 
 from cohortwatch.llm import jobs
+from cohortwatch.llm.html_blocks import read_blocks
 from cohortwatch.llm.html_extraction import extract_main_text
 from tests.comparing import rows_of
 from tests.llm.samples import collected, prose, with_bystanders
@@ -55,6 +57,9 @@ CASES = {
     ),
     "tags left open or closed twice": ("<div><p><b>one<br><p>two</p></p></span><![x]><p>one", ["one", "two", "one"]),
     "two equally good regions": (f"<div class='a'>{ONE}</div><div class='b'>{ONE}</div>", [ONE, ONE]),
+    "references of thousands of digits": (f"<p>&#{'9' * 5000}; &#{'0' * 5000}233; &#00;", ["\ufffd é \ufffd"]),
+    "oddly ended comments": ("<p>one<!--><p>two<!-- no --!><p>1 < 2 &amp", ["one", "two", "1 < 2 &"]),
+    **{f"cut off in many {start}": (BODY + start * 100_000, [ONE, TWO, THREE]) for start in ("<!--", "<a ", "</")},
     "very deep": ("<div>" * 20_000 + ONE, [ONE]),
     "very long": (f"<article>{BODY * 4000}</article>", [ONE, TWO, THREE] * 4000),
     "no markup": ("just text", ["just text"]),
@@ -76,6 +81,13 @@ def test_layouts(extracted, name):
     assert [row["text"] for row in extracted if row["url"] == name] == ["\n\n".join(CASES[name][1])] * 2
 
 
+def test_many_paths_below_a_long_one_take_room_in_proportion_to_the_page():
+    leaves = "".join(f"<p class='{''.join(name)}'>x</p>" for name in itertools.product("bcfgjkqvwx", repeat=3))
+    page = f"<div class='{'wide-' * 20}'>" * 600 + leaves
+    found = read_blocks(page)
+    assert len({path["place"] for path in found["paths"]}) == 1000 and len(repr(found)) < 10 * len(page)
+
+
 def test_no_pages(spark):
     assert extract_main_text(spark.createDataFrame([], "html string")).collect() == []
 
