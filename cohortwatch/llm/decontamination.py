@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from cohortwatch.functions.expressions import computed_once
 from cohortwatch.llm import wu_manber
-from cohortwatch.llm.batches import Texts, lists_by_row, merge_spans, octets, ranges, structs
+from cohortwatch.llm.batches import Texts, lists_by_row, merge_spans, octets, ranges, slices_within, structs
 from cohortwatch.llm.frames import SPANS, text_bytes, text_function, unused_name, with_fields
 from cohortwatch.operators.ordering import running_total, with_running
 from cohortwatch.operators.skew import lookup
@@ -32,6 +32,7 @@ _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _FOLDED_BYTES = re.sub(f"[{_SEPARATORS}]".encode(), b" ", bytes(range(256)).lower())
 
 _WINDOWS_PER_PASSAGE = 1024
+_OWNERS_AT_ONCE = 1_000_000
 _FINDINGS = f"n_words bigint, hit_spans {SPANS}, item_ids array<string>"
 
 
@@ -66,7 +67,9 @@ def find_contamination(
 def decontaminate(documents: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
     """The documents that :func:`find_contamination` does not call contaminated, with their columns unchanged."""
     rows = documents.select("text", F.struct("*").alias("row"))
-    return find_contamination(rows, benchmark, **options).where("NOT contaminated").select("row.*")
+    # It does not matter which items occur, and one window may belong to thousands of them.
+    unnamed = benchmark.select(F.lit("").alias("item_id"), "text")
+    return find_contamination(rows, unnamed, **options).where("NOT contaminated").select("row.*")
 
 
 def _passages(benchmark: DataFrame, window_words: int) -> DataFrame:
@@ -186,9 +189,7 @@ def _findings(
     span_rows = rows_of(opening)
     spans = structs(start=opening - first_space[span_rows], end=closing - first_space[span_rows])
 
-    rows, patterns = _distinct_pairs(rows_of(first_words), patterns)
-    owning = owners.take(patterns)
-    item_rows, items = _distinct_pairs(np.repeat(rows, owning.value_lengths()), owning.values.to_numpy())
+    item_rows, items = _owning_items(*_distinct_pairs(rows_of(first_words), patterns), owners)
     return structs(
         n_words=np.diff(first_space) - 1,
         hit_spans=lists_by_row(span_rows, len(texts), spans),
@@ -196,5 +197,14 @@ def _findings(
     )
 
 
+def _owning_items(rows: np.ndarray, patterns: np.ndarray, owners: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct pairs of text and item. A shared passage names its items once for each window, so go in steps."""
+    offsets, pairs = owners.offsets.to_numpy(), [np.empty((2, 0), np.int64)]
+    sizes = offsets[patterns + 1] - offsets[patterns]
+    for some in slices_within(sizes, _OWNERS_AT_ONCE):
+        pairs.append(_distinct_pairs(np.repeat(rows[some], sizes[some]), owners.take(patterns[some]).values.to_numpy()))
+    return _distinct_pairs(*np.concatenate(pairs, axis=1))
+
+
 def _distinct_pairs(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.divmod(np.unique(first << 32 | second), 1 << 32)

@@ -19,12 +19,18 @@ _LENGTH_CLASSES = (8, 16, 32)
 _LONGEST_HEAD = 128
 _LEAST_TABLE_BITS, _MOST_TABLE_BITS = 12, 26
 
+# A bucket with more patterns than this is divided by hashing each of them to its own end, or to so many bytes.
+_CROWD, _LONGEST_KEY = 64, 512
+
 
 class Tables(NamedTuple):
     """Tables over the first ``head`` bytes of some patterns, read in blocks of ``block`` bytes.
 
     ``shifts`` tells, by the hash of a window's last block, how far off the next possible match is.
     ``buckets`` holds the sorted suffix and prefix hashes of the heads, and ``patterns`` their numbers.
+
+    Patterns made from one template share their head. The hashes of such heads are listed as ``crowded``
+    instead, and ``finer`` has ``(length, buckets, patterns)`` for each length among their patterns.
     """
 
     head: int
@@ -32,6 +38,8 @@ class Tables(NamedTuple):
     shifts: np.ndarray
     buckets: np.ndarray
     patterns: np.ndarray
+    crowded: np.ndarray
+    finer: list[tuple[int, np.ndarray, np.ndarray]]
 
 
 def build_tables(source: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> list[Tables]:
@@ -46,29 +54,63 @@ def build_tables(source: np.ndarray, starts: np.ndarray, lengths: np.ndarray) ->
         # Later blocks allow smaller shifts, and overwrite what earlier ones wrote.
         for at in range(head - block + 1):
             shifts[_slots(source, starts[patterns] + at, block, shifts)] = head - block - at
-        buckets = _bucket_keys(source, starts[patterns], head, block)
-        order = np.argsort(buckets)
-        all_tables.append(Tables(head, block, shifts, buckets[order], patterns[order].astype(np.int32)))
+        buckets, patterns = _sorted_buckets(source, starts, patterns, head, block)
+        keys, sizes = np.unique(buckets, return_counts=True)
+        ordinary = np.repeat(sizes <= _CROWD, sizes)
+        crowd = patterns[~ordinary]
+        reaches = np.minimum(lengths[crowd], _LONGEST_KEY)
+        finer = [
+            (reach, *_sorted_buckets(source, starts, crowd[reaches == reach], reach, block))
+            for reach in np.unique(reaches).tolist()
+        ]
+        crowded = keys[sizes > _CROWD]
+        all_tables.append(Tables(head, block, shifts, buckets[ordinary], patterns[ordinary], crowded, finer))
     return all_tables
 
 
+def _sorted_buckets(
+    source: np.ndarray, starts: np.ndarray, patterns: np.ndarray, head: int, block: int
+) -> tuple[np.ndarray, np.ndarray]:
+    buckets = _bucket_keys(source, starts[patterns], head, block)
+    order = np.argsort(buckets)
+    return buckets[order], patterns[order].astype(np.int32)
+
+
 def search(
     text: np.ndarray, tables: Tables, source: np.ndarray, starts: np.ndarray, lengths: np.ndarray
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Positions and pattern numbers of all occurrences, overlapping ones too. Both texts are given as ``octets``."""
     n_bytes = len(text) - 1
-    positions = _unskipped(text, n_bytes, tables)
-    keys = _bucket_keys(text, positions, tables.head, tables.block)
-    first = np.searchsorted(tables.buckets, keys)
-    sizes = np.searchsorted(tables.buckets, keys, "right") - first
-    for some in slices_within(sizes, _COMPARISONS_AT_ONCE):
-        at, pattern = np.repeat(positions[some], sizes[some]), tables.patterns[ranges(first[some], sizes[some])]
+    for at, pattern in candidates(text, tables):
         inside = at + lengths[pattern] <= n_bytes
         at, pattern = at[inside], pattern[inside]
         equal = _are_equal(text, at, source, starts[pattern], lengths[pattern])
         yield at[equal], pattern[equal]
 
 
+def candidates(text: np.ndarray, tables: Tables) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The positions and pattern numbers that neither the shifts nor the buckets rule out."""
+    n_bytes = len(text) - 1
+    positions = _unskipped(text, n_bytes, tables)
+    keys = _bucket_keys(text, positions, tables.head, tables.block)
+    yield from _bucket_members(positions, keys, tables.buckets, tables.patterns)
+    positions = positions[np.isin(keys, tables.crowded)]
+    for reach, buckets, patterns in tables.finer:
+        positions = positions[positions + reach <= n_bytes]
+        if len(positions):
+            keys = _bucket_keys(text, positions, reach, tables.block)
+            yield from _bucket_members(positions, keys, buckets, patterns)
+
+
+def _bucket_members(
+    positions: np.ndarray, keys: np.ndarray, buckets: np.ndarray, patterns: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    first = np.searchsorted(buckets, keys)
+    sizes = np.searchsorted(buckets, keys, "right") - first
+    for some in slices_within(sizes, _COMPARISONS_AT_ONCE):
+        yield np.repeat(positions[some], sizes[some]), patterns[ranges(first[some], sizes[some])]
+
+
 def _unskipped(text: np.ndarray, n_bytes: int, tables: Tables) -> np.ndarray:
     """The starts of the windows whose shift is zero."""
     n_windows = n_bytes - tables.head + 1

@@ -50,6 +50,25 @@ def test_the_search_finds_every_occurrence(filler, patterns):
     assert sorted(pair for some in hits for pair in zip(*some)) == expected
 
 
+def test_patterns_from_one_template_are_not_all_compared_wherever_it_occurs():
+    lead = "answer the following question about the number "
+    patterns = [lead[:32], lead + "9" * 600, lead + "9" * 599 + "8", *(f"{lead}{n}" for n in range(3000))]
+    text, source = "".join(patterns[:3] + patterns[::97]) + lead, Texts.of(pa.array(patterns))
+    places = octets(source.data), source.offsets[:-1], source.lengths
+    searched, [tables] = octets(np.frombuffer(text.encode(), np.uint8)), wu_manber.build_tables(*places)
+    expected = sorted((found.start(), n) for n, pattern in enumerate(patterns) for found in re.finditer(pattern, text))
+    assert sorted(pair for some in wu_manber.search(searched, tables, *places) for pair in zip(*some)) == expected
+    assert sum(len(at) for at, _ in wu_manber.candidates(searched, tables)) < 2 * len(expected)
+
+
+def test_an_instruction_that_many_items_share(spark):
+    items = [(at, f"{prose(1, 20)} {prose(100 + at, 5)}") for at in range(300)]
+    rows = [(1, prose(1, 20)), (2, items[7][1]), (3, " ".join(items[9][1].split()[10:])), (4, prose(1, 12))]
+    found = collected(find_contamination(documents(spark, rows), benchmark(spark, items)))
+    assert all(row | brute_force(row["text"], items) == row for row in found)
+    assert {row["doc_id"]: len(row["item_ids"]) for row in found} == {1: 300, 2: 300, 3: 1, 4: 0}
+
+
 @pytest.mark.parametrize("shard_bytes", [SHARD_BYTES, 8000])
 def test_short_long_and_odd_items_in_one_shard_or_several(spark, shard_bytes):
     item, long = prose(1, 30), prose(2, 2500)
