@@ -138,8 +138,10 @@ def near_links(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE, tree_n
     trees = checkpoint(shards.select("cell", "shard", grow("members").alias("tree")))
 
     crowded = trees.where("shard IS NOT NULL")
-    visitors = crowded.selectExpr("cell", "shard AS home", "tree.value AS queries")
-    visits = visitors.join(broadcast_if_small(crowded), "cell").where("shard < home").select("tree", "queries")
+    # Visits are addressed to a shard, so a cell whose trees are too many to broadcast is still shared among tasks.
+    earlier = F.explode(F.sequence(F.lit(0), F.col("shard") - 1)).alias("shard")
+    visitors = crowded.where("shard > 0").select("cell", F.col("tree.value").alias("queries"), earlier)
+    visits = visitors.join(broadcast_if_small(crowded), ["cell", "shard"]).select("tree", "queries")
     searches = trees.selectExpr("tree", "tree.value AS queries").union(visits)
     return searches.mapInArrow(lambda batches: _search_trees(batches, max_distance), "a bigint, b bigint")
 
