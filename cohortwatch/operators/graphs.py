@@ -61,14 +61,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = compact(edges.selectExpr("least(a, b) AS a", "greatest(a, b) AS b"))
     nodes = edges.selectExpr("explode(array(a, b)) AS node").distinct()
     edges = edges.where("a < b")
-    merges = edges.selectExpr("b AS node", "a AS end").limit(0)
+    merges, n_passes = edges.selectExpr("b AS node", "a AS end").limit(0), 0
     while not edges.isEmpty():
         roots = follow_chains(edges.groupBy(F.col("b").alias("node")).agg(F.min("a").alias("target"))).drop("steps")
-        merges = merges.unionByName(roots)
+        merges, n_passes = merges.unionByName(roots), n_passes + 1
         for side in ("a", "b"):
             edges = _relabel(edges, side, roots)
         edges = compact(edges.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
-    roots = follow_chains(merges.toDF("node", "target"))
+    # A root can only have been merged further by a later pass.
+    roots = follow_chains(merges.toDF("node", "target")) if n_passes > 1 else merges
     return _relabel(nodes.withColumn("component", F.col("node")), "component", roots).select("node", "component")
 
 
