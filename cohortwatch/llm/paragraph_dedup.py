@@ -45,10 +45,10 @@ _BLOCK_BYTES, _LEAST_PARAGRAPH_BYTES = 256 * 1024, 2048
 class Matching:
     """When text counts as repeated.
 
-    A paragraph is a line of at least ``min_words`` words, parted by ASCII white space, with A to Z as a to z.
-    Two are linked if their sets of ``shingle_words``-word shingles have a Jaccard similarity of ``threshold``
-    or more. Bands of at most ``max_hashes`` hashes find a pair at the threshold with probability ``recall``,
-    and more similar pairs more surely.
+    A paragraph is any line that holds a shingle of ``shingle_words`` words, unless ``min_words`` asks for more.
+    Words are parted by ASCII white space, with A to Z as a to z. Two paragraphs are linked if their sets of
+    shingles have a Jaccard similarity of ``threshold`` or more. Bands of at most ``max_hashes`` hashes find a
+    pair at the threshold with probability ``recall``, and more similar pairs more surely.
 
     A passage pasted into the middle of other text makes no paragraph similar. An exact check therefore
     follows, which is sure to notice ``passage_words`` words that an earlier document has too. It removes
@@ -57,15 +57,19 @@ class Matching:
 
     threshold: float = 0.8
     shingle_words: int = 5
-    min_words: int = 10
+    min_words: int | None = None
     recall: float = 0.99
     max_hashes: int = 128
     passage_words: int | None = 50
 
     def __post_init__(self):
-        if not 1 <= self.shingle_words <= self.min_words or (self.passage_words or 5) < 5:
+        if not 1 <= self.shingle_words <= self.paragraph_words or (self.passage_words or 5) < 5:
             raise ValueError("A paragraph must hold at least one shingle, and a passage at least five words.")
 
+    @property
+    def paragraph_words(self) -> int:
+        return self.shingle_words if self.min_words is None else self.min_words
+
     @property
     def banding(self) -> Banding:
         return tune_bands(self.threshold, self.recall, self.max_hashes)
@@ -111,7 +115,7 @@ def _sign(matching: Matching, banding: Banding, batches: Iterator[pa.RecordBatch
     """Each paragraph and anchor, with a 96-bit digest of its words; paragraphs also have their band keys."""
     for batch, texts in sliced(batches, _SIGNING_BYTES):
         words = Words.of(texts)
-        first, sizes = words.paragraphs(matching.min_words)
+        first, sizes = words.paragraphs(matching.paragraph_words)
         keys = words.band_keys(first, sizes, matching.shingle_words, banding).ravel().view(np.int64)
         yield _units(batch, words, first, sizes, keys)
         if matching.passage_words:

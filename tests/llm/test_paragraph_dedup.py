@@ -29,12 +29,12 @@ def brute_force(rows: list[tuple]) -> dict[tuple, str | None]:
         return [((doc_id is None, doc_id or 0, start), line) for start, line in zip(starts, own)]
 
     earliest = {}
-    for place, line in sorted(pair for row in rows for pair in lines(*row) if len(pair[1].split()) >= 10):
+    for place, line in sorted(pair for row in rows for pair in lines(*row) if len(pair[1].split()) >= 5):
         earliest.setdefault(shingles(line), place)
     groups = components(earliest, lambda one, other: similarity(one, other) >= 0.8)
 
     def stays(place: tuple, line: str) -> bool:
-        return len(line.split()) < 10 or place == min(earliest[member] for member in groups[shingles(line)])
+        return len(line.split()) < 5 or place == min(earliest[member] for member in groups[shingles(line)])
 
     return {row: row[1] and "".join(line for place, line in lines(*row) if stays(place, line)) for row in rows}
 
@@ -82,6 +82,16 @@ def test_groups_chains_and_odd_rows(spark, monkeypatch):
     assert [outcomes[doc_id] for doc_id in (200, 300, 303, 305)] == [(1, [188]), (2, [300]), (1, [302]), (0, [])]
 
 
+def test_short_lines_that_hold_a_shingle_stay_only_where_they_come_first(spark):
+    notices = "".join(f"{prose(100 + size, size)}\n" for size in range(5, 10))
+    rows = [(at, notices + prose(at, 12)) for at in range(40)]
+    # Eight words of the longest notice hold four of its five shingles, and seven words only three.
+    rows += [(40, prose(109, 8)), (41, prose(109, 7))]
+    found = collected(remove_repeated_paragraphs(documents(spark, rows)))
+    expected = {at: (prose(at, 12), 5) for at in range(1, 40)} | {0: (rows[0][1], 0), 40: ("", 1), 41: (rows[41][1], 0)}
+    assert {row["doc_id"]: (row["kept_text"], row["n_removed_paragraphs"]) for row in found} == expected
+
+
 def test_the_job_cuts_a_pasted_passage_and_leaves_other_text(spark, tmp_path):
     rows = [(at, f"{prose(at, 100)} {prose(100 + at % 20, 50)} {prose(at + 50, 100)}") for at in range(40)]
     documents(spark, [*rows, (40, None)]).select("doc_id", "text").write.parquet(f"{tmp_path}/documents.parquet")
