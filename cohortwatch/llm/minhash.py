@@ -8,7 +8,7 @@ from typing import NamedTuple
 import numpy as np
 from xxhash import xxh64_intdigest
 
-from cohortwatch.llm.batches import MIXER, Texts, changes, closed_syncmers
+from cohortwatch.llm.batches import MIXER, Texts, changes, closed_syncmers, ranges
 
 _SHINGLES_AT_ONCE = 4096
 _ANCHOR_GRAM = 3
@@ -70,6 +70,23 @@ class Words(NamedTuple):
         first = first[self.rows[first] == self.rows[first + size - 1]]
         return first, np.full(len(first), size)
 
+    def extensions(
+        self, passage_words: int, rows: np.ndarray, starts: np.ndarray, leftward: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Likewise for the anchors at ``starts`` of ``rows``, each lengthened on one side by one word, two, and so on.
+
+        They stop at the edge of the text, or just short of holding the next anchor, which stands for longer runs.
+        """
+        anchors, sizes = self.anchors(passage_words)
+        at = np.searchsorted(self.rows[anchors] << 32 | self.starts[anchors], rows << 32 | starts)
+        first, sizes = anchors[at], sizes[at]
+        before, after = np.append(-1, anchors)[at], np.append(anchors, len(self.rows))[at + 1]
+        lowest = np.maximum(before + 1, np.searchsorted(self.rows, rows))
+        highest = np.minimum(after - 1, np.searchsorted(self.rows, rows, "right") - sizes)
+        reach = np.where(leftward, first - lowest, highest - first)
+        added = ranges(1, reach)
+        return np.repeat(first, reach) - added * np.repeat(leftward, reach), np.repeat(sizes, reach) + added
+
     def shingles(self, size: int) -> np.ndarray:
         """A hash of the ``size`` words from each word on."""
         hashes = np.zeros(max(0, len(self.hashes) - size + 1), np.uint64)

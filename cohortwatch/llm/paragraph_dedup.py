@@ -12,10 +12,11 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
+from cohortwatch.functions.expressions import named
 from cohortwatch.llm.batches import Texts, cut_out, lists_by_row, offsets_of, ranges, unite
 from cohortwatch.llm.frames import (
     CUT,
@@ -51,8 +52,9 @@ class Matching:
     pair at the threshold with probability ``recall``, and more similar pairs more surely.
 
     A passage pasted into the middle of other text makes no paragraph similar. An exact check therefore
-    follows, which is sure to notice ``passage_words`` words that an earlier document has too. It removes
-    whole anchors of about half that length, so some words at either end may stay. ``None`` turns it off.
+    follows, which is sure to notice ``passage_words`` words that an earlier document has too. It finds them
+    by anchors of about half that length and removes the whole shared run around each, so a shorter run goes
+    too if it holds an anchor. ``None`` turns it off.
     """
 
     threshold: float = 0.8
@@ -79,7 +81,8 @@ def remove_repeated_paragraphs(documents: DataFrame, matching: Matching = Matchi
     """Keep only the earliest paragraph, by ``doc_id`` and then place, of each component of linked paragraphs.
 
     Adds ``kept_text``, ``removed`` (maximal runs of bytes, end exclusive), ``n_removed_paragraphs`` and
-    ``repeats_of``, the ids of the documents with the earlier text. A paragraph goes with its line feed.
+    ``repeats_of``, the ids of the documents where the removed paragraphs, and the anchors of removed passages,
+    come first. A paragraph goes with its line feed.
 
     A null text stays null. Paragraphs at the same place of rows that share an id are equally early, so
     repeated rows get the same result. Rows with a null id come last, under a stand-in id above 2**62.
@@ -91,7 +94,7 @@ def remove_repeated_paragraphs(documents: DataFrame, matching: Matching = Matchi
     units = stage_and_release(corpus.mapInArrow(partial(_sign, matching, matching.banding), _UNITS))
 
     removals = _later_paragraphs(units.where("is_paragraph"), corpus, matching)
-    removals = removals.unionByName(_later_anchors(units.where("NOT is_paragraph")))
+    removals = removals.unionByName(_later_passages(units.where("NOT is_paragraph"), corpus, matching))
     summary = F.struct(
         F.collect_set(F.struct("start", "end")).alias("spans"),
         F.size(F.collect_set(F.when(F.col("is_paragraph"), F.col("start")))).cast("long").alias("n_paragraphs"),
@@ -158,13 +161,53 @@ def _later_paragraphs(paragraphs: DataFrame, corpus: DataFrame, matching: Matchi
     return later.select(*_DOCUMENT, "start", "end", "is_paragraph", F.col("keeper.id").alias("source"))
 
 
-def _later_anchors(anchors: DataFrame) -> DataFrame:
-    """Anchors meet their equals in one shuffle, except the very frequent ones, whose first owner is looked up."""
+def _later_passages(anchors: DataFrame, corpus: DataFrame, matching: Matching) -> DataFrame:
+    """Spans that cover every run of words which holds an anchor and which an earlier document has too.
+
+    Overlapping anchors cover all of a run but its ends. The outermost ones are therefore extended wherever they
+    occur, since the first document to have an anchor need not be the one that shares the most around it.
+    """
+    shared = stage_and_release(_shared_anchors(anchors))
+    later = shared.where("id > source")
+    seeds = lookup(shared, stage_and_release(_outermost(later)), _DIGEST).groupBy(*_DOCUMENT)
+    seeds = stage_and_release(seeds.agg(F.collect_set(F.struct("start", "leftward")).alias("seeds")))
+    extended = lookup(corpus, seeds, _DOCUMENT).mapInArrow(partial(_extend, matching), _UNITS)
+    extended = stage_and_release(extended.drop("bands"))
+    owners = stage_and_release(extended.groupBy(*_DIGEST).agg(*named(_owners())).where("source < last"))
+    # A passage is credited to the first owners of its anchors, not to whoever else has a word next to it.
+    ends = lookup(extended, owners, _DIGEST).where("id > source").drop("source", "last")
+    return later.unionByName(ends, allowMissingColumns=True).drop(*_DIGEST)
+
+
+def _owners() -> dict[str, Column]:
+    return {"source": F.min("id"), "last": F.max("id")}
+
+
+def _shared_anchors(anchors: DataFrame) -> DataFrame:
+    """Anchors meet their equals in one shuffle, except the very frequent ones, whose owners are looked up."""
     ordinary, frequent = split_large_groups(anchors.drop("bands"), _DIGEST)
-    owned = ordinary.withColumn("source", F.min("id").over(Window.partitionBy(*_DIGEST)))
+    owned = ordinary.withColumns({name: it.over(Window.partitionBy(*_DIGEST)) for name, it in _owners().items()})
     if frequent is not None:
-        owned = owned.unionByName(with_group_totals(frequent, _DIGEST, source=F.min("id")))
-    return owned.where("id > source").drop(*_DIGEST)
+        owned = owned.unionByName(with_group_totals(frequent, _DIGEST, **_owners()))
+    return owned.where("source < last").drop("last")
+
+
+def _outermost(anchors: DataFrame) -> DataFrame:
+    """The digests that begin (``leftward``) or end a chain of overlapping anchors in some document."""
+    in_order = Window.partitionBy(*_DOCUMENT).orderBy("start")
+    begins = F.lag("end", default=0).over(in_order) <= F.col("start")
+    ends = F.coalesce(F.lead("start").over(in_order), "end") >= F.col("end")
+    sides = anchors.withColumn("sides", F.array(F.when(begins, True), F.when(ends, False)))
+    return sides.select(*_DIGEST, F.explode("sides").alias("leftward")).where("leftward IS NOT NULL").distinct()
+
+
+def _extend(matching: Matching, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The extensions of each document's ``seeds``, with digests like those of anchors."""
+    for batch, texts in sliced(batches, _SIGNING_BYTES):
+        words, seeds = Words.of(texts), batch["seeds"]
+        starts, leftward = (field.to_numpy(zero_copy_only=False) for field in seeds.flatten().flatten())
+        rows = seeds.value_parent_indices().to_numpy()
+        yield _units(batch, words, *words.extensions(matching.passage_words, rows, starts, leftward), None)
 
 
 def _similar_links(distinct: DataFrame, corpus: DataFrame, matching: Matching) -> DataFrame:
