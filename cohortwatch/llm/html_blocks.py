@@ -120,6 +120,25 @@ def read_blocks(html: str) -> dict:
     return {"blocks": reader.blocks, "paths": [described(*entry) for entry in reader.nodes.items()]}
 
 
+def path_distances(nodes: list[list[int]], radius: int) -> list[dict[int, int]]:
+    """Given the blocks of each path, its distance to every path within ``radius``, by their places in ``nodes``.
+
+    It is taken where two paths come nearest: one for adjacent blocks, and one more for each distinct path between.
+    So a long list or table parts its neighbours no more than a short one.
+    """
+    distances, recent = [{path: 0} for path in range(len(nodes))], []
+    for _, path in sorted((node, path) for path, own in enumerate(nodes) for node in own):
+        for distance, other in enumerate(recent, 1):
+            if other == path:
+                # Whatever lies further back was nearer to that earlier block.
+                recent.remove(path)
+                break
+            if distance < distances[path].get(other, radius + 1):
+                distances[path][other] = distances[other][path] = distance
+        recent = [path, *recent][:radius]
+    return distances
+
+
 def _frame_of_article(nodes: dict[_Element, list[int]], blocks: list[str]) -> int:
     """The doubtful element, if any, that has the headline and more text than the undoubted parts of the page."""
     headlined = [element.doubt for element in nodes if element.tag == "h1" and not element.furniture]

@@ -2,8 +2,9 @@
 
 The paragraphs of an article share a path from the root, and that path carries long, punctuated texts;
 menus and notices have many short ones, or few. See Wu, Li, Hu and Wu, "Web news extraction via path
-ratios" (CIKM 2013). Python only splits a page into blocks. The choice is made by array expressions within
-the page's row, so nothing is shuffled and no host or page can hold up the others.
+ratios" (CIKM 2013). Python splits a page into blocks and finds which paths compete and how near they come.
+The choice is made by array expressions within the page's row, so nothing is shuffled and no host or page can
+hold up the others.
 """
 
 import pyarrow as pa
@@ -15,7 +16,7 @@ from pyspark.sql.types import DataType
 from cohortwatch.functions.expressions import computed_once
 from cohortwatch.llm.batches import Texts
 from cohortwatch.llm.frames import text_bytes, text_function, unused_name
-from cohortwatch.llm.html_blocks import read_blocks
+from cohortwatch.llm.html_blocks import path_distances, read_blocks
 
 THRESHOLD = 0.35
 SMOOTHING_RADIUS = 24
@@ -29,7 +30,7 @@ _FOREIGN_WEIGHT = 0.05
 
 _PAGE = (
     "blocks array<string>, paths array<struct<path: string, place: int, region: struct<start: int, end: int>, "
-    "furniture: boolean, link_chars: bigint, nodes: array<int>>>"
+    "furniture: boolean, link_chars: bigint, nodes: array<int>, distances: map<int, int>>>"
 )
 _RATIOS = ("text_ratio", "punctuation_ratio")
 
@@ -43,7 +44,9 @@ def extract_main_text(
     """Add ``text``, the article in each page's ``html``, and ``tag_paths``, which shows how it was chosen.
 
     Each path gets a text ratio and a punctuation ratio. Both are smoothed over the ``smoothing_radius`` paths
-    on either side, which lifts the headings, lists and quotes of an article, and are fused by multiplying.
+    on either side of each of its blocks, which lifts the headings, lists and quotes anywhere in an article, and
+    are fused by multiplying.
+
     Paths that reach ``threshold`` times the best score are content, ties included. A path that the page
     declares as furniture, or whose text is more than ``max_link_share`` links, neither scores nor lends.
 
@@ -55,14 +58,15 @@ def extract_main_text(
     kind = to_arrow_type(DataType.fromDDL(_PAGE))
 
     def split(texts: Texts) -> pa.Array:
-        return pa.array([read_blocks(html.decode("utf-8-sig", "replace")) for html in texts], kind)
+        read = (read_blocks(html.decode("utf-8-sig", "replace")) for html in texts)
+        return pa.array([_competing(page, max_link_share, smoothing_radius) for page in read], kind)
 
     page, paths = unused_name(pages, "_page"), F.col("tag_paths")
     blocks = F.col(page)["blocks"]
     scored = pages.withColumn(page, computed_once(text_function(split, _PAGE)(text_bytes("html"))))
     steps = [
         _aggregated(F.col(page)["paths"], blocks),
-        _with_ratios(paths, max_link_share),
+        _with_ratios(paths),
         _smoothed_and_fused(paths, smoothing_radius),
     ]
     for step in steps:
@@ -76,6 +80,18 @@ def extract_main_text(
     return scored.withColumn("text", F.array_join(F.transform(nodes, lambda node: blocks[node]), "\n\n")).drop(page)
 
 
+def _competing(page: dict, max_link_share: float, radius: int) -> dict:
+    """``page`` with only the paths that may be content, each with its ``distances`` to those near it."""
+
+    def competes(path: dict) -> bool:
+        chars = sum(len(page["blocks"][node]) for node in path["nodes"])
+        return not path["furniture"] and path["link_chars"] <= max_link_share * chars
+
+    paths = list(filter(competes, page["paths"]))
+    distances = path_distances([path["nodes"] for path in paths], radius)
+    return page | {"paths": [path | {"distances": near} for path, near in zip(paths, distances)]}
+
+
 def _given(value: Column, use) -> Column:
     """``use(value)``, computing ``value`` once however often it is needed."""
     return F.transform(F.array(value), use)[0]
@@ -89,33 +105,33 @@ def _aggregated(paths: Column, blocks: Column) -> Column:
 
         return _given(F.array_join(F.transform(path.nodes, lambda node: blocks[node]), ""), with_totals)
 
-    return F.transform(F.filter(paths, lambda path: ~path.furniture), measured)
+    return F.transform(paths, measured)
 
 
-def _with_ratios(paths: Column, max_link_share: float) -> Column:
+def _with_ratios(paths: Column) -> Column:
     def rated(path: Column) -> Column:
         # Dividing by the root of the nodes takes the geometric mean of a path's total and its average.
         share = (1 - path.link_chars / path.chars) / F.sqrt(F.size(path.nodes))
         return path.withField("text_ratio", path.chars * share).withField("punctuation_ratio", (path.marks + 1) * share)
 
-    return F.transform(F.filter(paths, lambda path: path.link_chars <= max_link_share * path.chars), rated)
+    return F.transform(paths, rated)
 
 
 def _smoothed_and_fused(paths: Column, radius: int) -> Column:
-    """Raise each ratio to the most that a neighbour lends, under a Gaussian of the distance in page order."""
+    """Raise each ratio to the most that a neighbour lends, under a Gaussian of the distance to its nearest block."""
 
-    def scored(path: Column, at: Column) -> Column:
-        def lent(other_at: Column) -> Column:
-            other = paths[other_at]
+    def scored(path: Column) -> Column:
+        def lent(neighbour: Column) -> Column:
+            other, distance = paths[neighbour.key], neighbour.value
             in_region = (other.region.start <= path.place) & (path.place < other.region.end)
             kinship = F.when(in_region, 1.0).otherwise(_FOREIGN_WEIGHT)
-            weight = kinship * F.exp(-0.5 * ((other_at - at) / max(radius, 1)) ** 2)
+            weight = kinship * F.exp(-0.5 * (distance / max(radius, 1)) ** 2)
             return F.struct(*((weight * other[ratio]).alias(ratio) for ratio in _RATIOS))
 
         def fused(loans: Column) -> Column:
             return F.array_max(loans["text_ratio"]) * F.array_max(loans["punctuation_ratio"])
 
-        around = F.sequence(F.greatest(at - radius, F.lit(0)), F.least(at + radius, F.size(paths) - 1))
-        return path.withField("score", _given(F.transform(around, lent), fused))
+        score = _given(F.transform(F.map_entries(path.distances), lent), fused)
+        return path.withField("score", score).dropFields("distances")
 
     return F.transform(paths, scored)

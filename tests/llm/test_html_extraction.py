@@ -15,6 +15,9 @@ from tests.llm.samples import collected, prose, with_bystanders
 
 ONE, TWO, THREE, ASIDE = (f"{prose(at, 15)}, {prose(at + 5, 15)}. {prose(at + 9, 15)}." for at in range(4))
 BODY, MENU = f"<p>{ONE}</p><p>{TWO}</p><p>{THREE}</p>", '<ul>' + '<li><a href="/">Some section</a></li>' * 9 + "</ul>"
+TOPICS = ["".join(letters) for letters in itertools.product("bcfgjk", "bcfgjkqvwx")]
+CHAPTERS = "".join(f"<h2 id='{topic}'>On {topic}</h2><p>{ONE}</p>" for topic in TOPICS)
+CHAPTER_BLOCKS = [block for topic in TOPICS for block in (f"On {topic}", ONE)]
 
 CASES = {
     "declared furniture that outweighs the article": (
@@ -31,6 +34,14 @@ CASES = {
         "<div class='d'><p>Nice, thanks.</p><p>I disagree.</p></div><div>All rights kept.</div></body>",
         ["Title", ONE, TWO, THREE, "one", "two", "Said"],
     ),
+    "sixty headings with their own ids, then a list and a quote": (
+        f"<article>{CHAPTERS}<ul><li>one<li>two</ul><blockquote>Said</blockquote><p>{TWO}</p></article><div>Bye</div>",
+        [*CHAPTER_BLOCKS, "one", "two", "Said", TWO],
+    ),
+    "a late heading beyond a long glossary": (
+        f"<article>{CHAPTERS}<dl>{'<dt>term<dd>sense' * 40}</dl><h3>Thanks</h3></article>",
+        [*CHAPTER_BLOCKS, *["term", "sense"] * 40, "Thanks"],
+    ),
     "a form around the whole page": (
         f"<body><form><nav>{MENU}</nav><div><h1>Title</h1>{BODY}</div><div class='comments'>{BODY * 3}</div></form>",
         ["Title", ONE, TWO, THREE],
