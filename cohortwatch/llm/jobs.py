@@ -6,12 +6,16 @@ from pyspark.sql import functions as F
 from cohortwatch.llm import host_quality, secret_scan
 from cohortwatch.llm.chat_reading import digest_conversations
 from cohortwatch.llm.chat_trees import build_chat_trees
+from cohortwatch.llm.collocations import mine_collocations
 from cohortwatch.llm.decontamination import find_contamination
 from cohortwatch.llm.html_extraction import extract_main_text
 from cohortwatch.llm.packing import cut_documents, pack_pieces
 from cohortwatch.llm.paragraph_dedup import remove_repeated_paragraphs
 from cohortwatch.llm.simhash import with_components, with_fingerprints
 from cohortwatch.llm.suffix_dedup import remove_repeats
+from cohortwatch.llm.token_alignment import align_tokens
+from cohortwatch.llm.token_counts import with_token_counts
+from cohortwatch.llm.token_links import TokenLinks
 from cohortwatch.llm.warc import read_archive, write_archive
 from cohortwatch.sources.tables import read_table
 from cohortwatch.sources.workspace import new_folder
@@ -108,6 +112,22 @@ def archived_pages(spark: SparkSession, data_dir: str, output_dir: str | None =
     return read_archive(spark, folder).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
+def tokenizer_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Align each document's tokens under two vocabularies, and weigh its links by how many documents have them."""
+    return TokenLinks(align_tokens(_texts(spark, data_dir)).drop("text")).scores()
+
+
+def top_collocations(spark: SparkSession, data_dir: str, *, top: int = 2000) -> DataFrame:
+    """List each language's most cohesive phrases of two or three words."""
+    return mine_collocations(_texts(spark, data_dir, "lang"), top)
+
+
+def document_lengths(spark: SparkSession, data_dir: str, *, max_tokens: int = 512) -> DataFrame:
+    """Count each document's bytes and tokens, and mark those that exceed a context of ``max_tokens``."""
+    counted = with_token_counts(_texts(spark, data_dir))
+    return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > max_tokens).alias("over_limit"))
+
+
 def _texts(spark: SparkSession, data_dir: str, *more: str) -> DataFrame:
     return read_table(spark, data_dir, "documents").select("doc_id", "text", *more)
 

@@ -2,7 +2,8 @@
 
 import os
 import re
-from collections.abc import Iterator
+from abc import ABC, abstractmethod
+from collections.abc import Iterable
 from itertools import pairwise
 from pathlib import Path
 
@@ -30,9 +31,14 @@ _INVISIBLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
 _STAND_INS = [256 + _INVISIBLE.index(byte) if byte in _INVISIBLE else byte for byte in range(256)]
 
 
+def vocabulary_path(path: str | os.PathLike | None, default: str = DEFAULT_VOCABULARY) -> Path:
+    """``path``, or else the file ``default`` in the folder that ``TOKENIZER_DIR`` names."""
+    return Path(path or Path(os.environ["TOKENIZER_DIR"], default))
+
+
 def read_vocabulary(path: str | os.PathLike | None = None) -> str:
-    """The tokenizer's definition, by default from the folder ``TOKENIZER_DIR``. Executors need no copy of the file."""
-    return Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)).read_text(encoding="utf-8")
+    """The tokenizer's definition. It travels with the job, so executors need no copy of the file."""
+    return vocabulary_path(path).read_text(encoding="utf-8")
 
 
 def load_tokenizer(vocabulary: str) -> Tokenizer:
@@ -45,36 +51,54 @@ def load_tokenizer(vocabulary: str) -> Tokenizer:
     return tokenizer
 
 
-class Encoder:
+class WordEncoder(ABC):
     """Encodes a task's texts. Where no token can span two words, it encodes a word once and remembers its ids."""
 
-    def __init__(self, tokenizer: Tokenizer):
-        self._tokenizer, self._by_word = tokenizer, _keeps_words_apart(tokenizer)
+    def __init__(self):
         self._words, self._ids = pa.array([], pa.binary()), pa.array([], _IDS)
 
     def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts one after another, and the offsets of each text's ids. No special token is added."""
-        cuts = _word_offsets(texts) if self._by_word else texts.offsets
-        n_known = len(self._words)
+        cuts, n_known = self._cuts(texts), len(self._words)
         words = pa.concat_arrays([self._words, Texts(texts.data, cuts).to_arrow()]).dictionary_encode()
-        ids = pa.concat_arrays([self._ids, *self._encode_each(words.dictionary[n_known:])])
+        new = words.dictionary[n_known:]
+        slices = slices_within(Texts.of(new).lengths, _LISTED_BYTES)
+        encoded = (self._encode_each(new[rows].to_numpy(zero_copy_only=False)) for rows in slices)
+        ids = pa.concat_arrays([self._ids, *(pa.array(some, _IDS) for some in encoded)])
         if words.dictionary.nbytes <= _REMEMBERED_BYTES:
             self._words, self._ids = words.dictionary, ids
         ids = ids.take(words.indices[n_known:])
         return ids.values.to_numpy(), ids.offsets.to_numpy()[np.searchsorted(cuts, texts.offsets)].astype(np.int64)
 
-    def _encode_each(self, words: pa.Array) -> Iterator[pa.Array]:
+    @abstractmethod
+    def _cuts(self, texts: Texts) -> np.ndarray:
+        """Rising positions that no token spans, among them all the offsets of ``texts``."""
+
+    @abstractmethod
+    def _encode_each(self, words: Iterable[bytes]) -> list[list[int]]:
+        """The ids of each stretch between two cuts."""
+
+
+class Encoder(WordEncoder):
+    """The :class:`WordEncoder` for the ``tokenizers`` library."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        super().__init__()
+        self._tokenizer, self._by_word = tokenizer, keeps_words_apart(tokenizer)
+
+    def _cuts(self, texts: Texts) -> np.ndarray:
+        return _word_offsets(texts) if self._by_word else texts.offsets
+
+    def _encode_each(self, words: Iterable[bytes]) -> list[list[int]]:
         """A run of letters needs no further splitting, so it goes straight to the tokenizer's model."""
-        merge, encode = self._tokenizer.model.tokenize, self._tokenizer.encode
-        for rows in slices_within(Texts.of(words).lengths, _LISTED_BYTES):
-            encoded = []
-            for word in words[rows].to_numpy(zero_copy_only=False):
-                text = word.decode(errors="replace")
-                if self._by_word and _LETTERS.fullmatch(text):
-                    encoded.append([token.id for token in merge(word.decode("latin-1").translate(_STAND_INS))])
-                else:
-                    encoded.append(encode(text, add_special_tokens=False).ids)
-            yield pa.array(encoded, _IDS)
+        merge, encode, encoded = self._tokenizer.model.tokenize, self._tokenizer.encode, []
+        for word in words:
+            text = word.decode(errors="replace")
+            if self._by_word and _LETTERS.fullmatch(text):
+                encoded.append([token.id for token in merge(word.decode("latin-1").translate(_STAND_INS))])
+            else:
+                encoded.append(encode(text, add_special_tokens=False).ids)
+        return encoded
 
 
 class Decoder:
@@ -82,7 +106,7 @@ class Decoder:
 
     def __init__(self, tokenizer: Tokenizer):
         self._tokenizer = tokenizer
-        self._spellings = _spellings(tokenizer) if isinstance(tokenizer.decoder, decoders.ByteLevel) else None
+        self._spellings = token_spellings(tokenizer) if isinstance(tokenizer.decoder, decoders.ByteLevel) else None
 
     def decode(self, ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
         """The text of each ``ids[offsets[i]:offsets[i + 1]]``, with its special tokens."""
@@ -93,7 +117,7 @@ class Decoder:
         return Texts(spelt.data, spelt.offsets[offsets]).to_arrow().cast(pa.string())
 
 
-def _spellings(tokenizer: Tokenizer) -> pa.Array:
+def token_spellings(tokenizer: Tokenizer) -> pa.Array:
     """The bytes of each id. A token with a character that stands for no byte is spelt as it is written."""
     vocabulary, alphabet = tokenizer.get_vocab(), set(map(chr, _STAND_INS))
     byte_of = {stand_in: byte for byte, stand_in in enumerate(_STAND_INS)}
@@ -103,7 +127,7 @@ def _spellings(tokenizer: Tokenizer) -> pa.Array:
     return pa.array(spellings, pa.large_binary())
 
 
-def _keeps_words_apart(tokenizer: Tokenizer) -> bool:
+def keeps_words_apart(tokenizer: Tokenizer) -> bool:
     """Whether the tokenizer itself splits its input at all :func:`_word_offsets`."""
     splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
     return (
