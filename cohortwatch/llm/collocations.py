@@ -60,9 +60,8 @@ def _with_parts(counts: NgramCounts, nested_percent: int) -> DataFrame:
     known = known.unionByName(counts.phrases.toDF("part", "n"), allowMissingColumns=True)
     found = lookup(places.withColumn("part", F.slice("ids", "start", "n_words")), known, "part")
     # A phrase learns of each part, and a part that it accounts for is told so by a row without one.
-    told = found.selectExpr(
-        "*", f"explode(IF(n_words > 1 AND 100 * a >= {nested_percent:d} * n, array(false, true), array(false))) AS nested"
-    )
+    accounts_for = f"n_words > 1 AND 100 * a >= {nested_percent:d} * n"
+    told = found.selectExpr("*", f"explode(IF({accounts_for}, array(false, true), array(false))) AS nested")
     part = F.when(~F.col("nested"), F.struct("n_words", "start", "n", "word"))
     phrases = told.groupBy(F.expr("IF(nested, part, ids) AS ids")).agg(
         F.expr("max(lang) AS lang"),

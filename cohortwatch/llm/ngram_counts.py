@@ -19,7 +19,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from cohortwatch.llm.batches import Texts, offsets_of
 from cohortwatch.llm.frames import partitions_for, sliced, stage_and_release, text_bytes
-from cohortwatch.llm.quotient_filters import Counts, Filter, KeySpace
+from cohortwatch.llm.quotient_filters import Filter, KeySpace
 from cohortwatch.operators.ordering import number_rows
 from cohortwatch.sources.workspace import checkpoint, stage
 
@@ -53,7 +53,7 @@ _PHRASES = pa.schema({"ids": pa.list_(pa.int64()), "n": pa.int64()})
 
 @dataclass(frozen=True)
 class NgramCounts:
-    """``totals(lang, n)`` counts all words. ``words(id, lang, word, n)`` and ``phrases(ids, n)`` are the frequent ones."""
+    """The frequent ``words(id, lang, word, n)`` and ``phrases(ids, n)``, and the ``totals(lang, n)`` of all words."""
 
     totals: DataFrame
     words: DataFrame

@@ -19,7 +19,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from cohortwatch.llm.batches import Texts, slices_within
-from cohortwatch.llm.frames import SLICE_BYTES, partitions_for, text_bytes
+from cohortwatch.llm.frames import SLICE_BYTES, text_bytes
 from cohortwatch.llm.pieces import SPACE_MARK, load_processor, read_model, spaces_lead_pieces
 from cohortwatch.llm.tokens import Encoder, keeps_words_apart, load_tokenizer, read_vocabulary, vocabulary_path
 from cohortwatch.sources.workspace import checkpoint, stage
@@ -28,7 +28,7 @@ CHUNK_BYTES = 32 * 1024
 OVERLAP_BYTES = 256
 
 _WIDENING = 16
-_TASK_BYTES = 4 * 1024 * 1024
+_TASK_BYTES = 32 * 1024 * 1024
 
 # No rule of these tokenizers, special tokens apart, looks further than so many characters from a boundary.
 _CONTEXT_CHARS = 4
@@ -37,6 +37,9 @@ _CONTEXT_CHARS = 4
 # of these seams to ``leaves`` characters after the second; each is null until that seam is spliced.
 _CHUNK = ("row_key", "start", "stop", "enters", "leaves")
 
+# This stands for the very start or end of a text, where nothing needs splicing.
+_EDGE = -1
+
 # ``head`` and ``tail`` give the tokens before each stable boundary, by its characters after the seam.
 _ENCODED = "head map<int, int>, tail map<int, int>"
 
@@ -103,9 +106,8 @@ def with_token_counts(
     A null text is empty and has zeros. Each row is counted alone, whatever its id, and repeated rows all stay.
     """
     path = vocabulary_path(tokenizer_file)
-    is_model = path.suffix == ".model"
-    new_reader = partial(_PieceReader, read_model(path)) if is_model else partial(_ByteLevelReader, read_vocabulary(path))
-    reader = new_reader()
+    kind, read = (_PieceReader, read_model) if path.suffix == ".model" else (_ByteLevelReader, read_vocabulary)
+    new_reader = partial(kind, read(path))
     if not 0 < overlap_bytes <= chunk_bytes:
         raise ValueError("The overlap must be at least one byte, and at most a chunk.")
 
@@ -115,14 +117,14 @@ def with_token_counts(
             yield from (pa.array(own.count(texts[rows])) for rows in slices_within(texts.lengths, SLICE_BYTES))
 
     sized = documents.drop("n_bytes", "n_tokens").withColumn("n_bytes", F.length(text_bytes()).cast("long"))
-    is_long = (F.col("n_bytes") > chunk_bytes) & reader.can_splice
+    is_long = (F.col("n_bytes") > chunk_bytes) & new_reader().can_splice
     counted = sized.where(~is_long).withColumn("n_tokens", F.arrow_udf(count, "bigint")(text_bytes()))
 
-    long = stage(sized.where(is_long).select(F.monotonically_increasing_id().alias("row_key"), F.struct("*").alias("row")))
+    long = stage(sized.where(is_long).selectExpr("monotonically_increasing_id() AS row_key", "struct(*) AS row"))
     if (n_long_bytes := long.agg(F.sum("row.n_bytes")).first()[0]) is None:
         return counted
     texts = long.selectExpr("row_key", "binary(make_valid_utf8(string(row.text))) AS text")
-    n_tasks = min(partitions_for(long.sparkSession, n_long_bytes, 16 * _TASK_BYTES), n_long_bytes // _TASK_BYTES + 1)
+    n_tasks = max(long.sparkSession.sparkContext.defaultParallelism, n_long_bytes // _TASK_BYTES)
     chunks = _spliced_chunks(texts, new_reader, chunk_bytes, overlap_bytes, n_tasks)
     totals = chunks.groupBy("row_key").agg(F.sum("n_tokens").alias("n_tokens"))
     return counted.union(long.join(totals, "row_key").select("row.*", "n_tokens"))
@@ -132,10 +134,10 @@ def _spliced_chunks(
     texts: DataFrame, new_reader: Callable[[], _Reader], chunk_bytes: int, overlap: int, n_tasks: int
 ) -> DataFrame:
     """The ``n_tokens`` of stretches that together make up each of ``texts(row_key, text)``."""
-    n_tasks = max(n_tasks, texts.sparkSession.sparkContext.defaultParallelism)
     stop = f"least(start + {chunk_bytes}, length(text))"
-    chunk = f"struct(row_key, start, {stop} stop, IF(start = 0, 0, NULL) enters, IF({stop} = length(text), 0, NULL) leaves)"
-    wanted = texts.selectExpr("text", f"transform(sequence(0L, length(text) - 1, {chunk_bytes}), start -> {chunk}) chunks")
+    edges = f"IF(start = 0, {_EDGE}, NULL) AS enters, IF({stop} = length(text), {_EDGE}, NULL) AS leaves"
+    starts, chunk = f"sequence(0L, length(text) - 1, {chunk_bytes})", f"struct(row_key, start, {stop} AS stop, {edges})"
+    wanted = texts.selectExpr("text", f"transform({starts}, start -> {chunk}) AS chunks")
     done = None
     while True:
         chunks = checkpoint(_splice(_encode(wanted, new_reader, overlap, n_tasks)))
@@ -147,7 +149,8 @@ def _spliced_chunks(
             pending = _joined_up(pending)
         overlap = min(overlap * _WIDENING, chunk_bytes)
         # A text is one value of at most 2 GB, which bounds the number of its chunks.
-        wanted = texts.join(pending.groupBy("row_key").agg(F.collect_list(F.struct(*_CHUNK)).alias("chunks")), "row_key")
+        listed = pending.groupBy("row_key").agg(F.collect_list(F.struct(*_CHUNK)).alias("chunks"))
+        wanted = texts.join(listed, "row_key")
 
 
 def _encode(wanted: DataFrame, new_reader: Callable[[], _Reader], overlap: int, n_tasks: int) -> DataFrame:
@@ -183,8 +186,8 @@ def _boundaries(reader: _Reader, content: bytes, own_bytes: int, overlap: int) -
     starts, afresh = reader.read(text)
     tokens = np.flatnonzero(afresh & (starts >= reader.margin) & (starts <= len(text) - reader.margin))
     head, tail = tokens[starts[tokens] < overlap], tokens[starts[tokens] >= seam]
-    at_end = [(0, len(starts))] if own_bytes == len(content) else []
-    return {"head": [(0, 0), *zip(starts[head], head)], "tail": [*zip(starts[tail] - seam, tail), *at_end]}
+    at_end = [(_EDGE, len(starts))] if own_bytes == len(content) else []
+    return {"head": [(_EDGE, 0), *zip(starts[head], head)], "tail": [*zip(starts[tail] - seam, tail), *at_end]}
 
 
 def _splice(chunks: DataFrame) -> DataFrame:

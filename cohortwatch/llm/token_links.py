@@ -175,5 +175,6 @@ def _with_rare_pairs(rows: DataFrame, counts: DataFrame) -> DataFrame:
     rows = stage(rows.withColumn("row_key", F.monotonically_increasing_id()))
     links = rows.select("row_key", F.inline("rare")).join(counts, "pair").groupBy("row_key")
     more = links.agg(F.expr("sum(IF(is_best, times, 0)) AS more_best"), F.expr("sum(times * n_documents) AS more_sum"))
-    totals = {"n_best": F.expr("n_best + zeroifnull(more_best)"), "count_sum": F.expr("count_sum + zeroifnull(more_sum)")}
-    return rows.join(more, "row_key", "left").withColumns(totals)
+    return rows.join(more, "row_key", "left").withColumns(
+        {"n_best": F.expr("n_best + zeroifnull(more_best)"), "count_sum": F.expr("count_sum + zeroifnull(more_sum)")}
+    )

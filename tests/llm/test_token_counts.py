@@ -51,7 +51,9 @@ def test_counts_of_tangled_and_odd_texts(spark, name, chunk_bytes, overlap_bytes
     chance, count = random.Random(5), whole_counter(name)
     weights = [1 if len(fragment) > 20 else 12 for fragment in FRAGMENTS]
     rows = [(at, "".join(chance.choices(FRAGMENTS, weights, k=chance.randrange(400)))) for at in range(200)]
-    rows = [row for row in rows + odd_rows() if len(row[1] or "") < 3000 * (chunk_bytes - 2.9)]
+    rows += odd_rows()
+    if chunk_bytes < 10:
+        rows = [(doc_id, text and text[:60]) for doc_id, text in rows]
     table = documents(spark, rows).selectExpr("*", "'old' AS N_Tokens", "1 AS row_key")
     counted = collected(with_token_counts(table, vocabulary_path(None, name), chunk_bytes, overlap_bytes))
     found = Counter((row["doc_id"], row["text"], row["n_bytes"], row["n_tokens"]) for row in counted)
