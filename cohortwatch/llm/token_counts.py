@@ -22,13 +22,14 @@ from cohortwatch.llm.batches import Texts, slices_within
 from cohortwatch.llm.frames import SLICE_BYTES, text_bytes
 from cohortwatch.llm.pieces import SPACE_MARK, load_processor, read_model, spaces_lead_pieces
 from cohortwatch.llm.tokens import Encoder, keeps_words_apart, load_tokenizer, read_vocabulary, vocabulary_path
+from cohortwatch.operators.skew import broadcast_if_small
 from cohortwatch.sources.workspace import checkpoint, stage
 
 CHUNK_BYTES = 32 * 1024
 OVERLAP_BYTES = 256
 
 _WIDENING = 16
-_TASK_BYTES = 32 * 1024 * 1024
+_TASK_BYTES = 8 * 1024 * 1024
 
 # No rule of these tokenizers, special tokens apart, looks further than so many characters from a boundary.
 _CONTEXT_CHARS = 4
@@ -150,7 +151,7 @@ def _spliced_chunks(
         overlap = min(overlap * _WIDENING, chunk_bytes)
         # A text is one value of at most 2 GB, which bounds the number of its chunks.
         listed = pending.groupBy("row_key").agg(F.collect_list(F.struct(*_CHUNK)).alias("chunks"))
-        wanted = texts.join(listed, "row_key")
+        wanted = texts.join(broadcast_if_small(listed), "row_key")
 
 
 def _encode(wanted: DataFrame, new_reader: Callable[[], _Reader], overlap: int, n_tasks: int) -> DataFrame:
