@@ -1,14 +1,15 @@
-"""The text blocks of an HTML page, each with the path of elements that leads to it."""
+"""The text blocks of an HTML page, each with the element that it stands in."""
 
 import re
 from collections import Counter
+from enum import IntEnum
 from html.parser import HTMLParser
 from typing import NamedTuple
 
 # Elements that hold a region of the page, and all elements that start a new block of text.
-_CONTAINERS = frozenset("article body div main td".split())
-_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-_BLOCKS = (_CONTAINERS | _HEADINGS).union(
+CONTAINERS = frozenset("article body div main td".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_BLOCKS = (CONTAINERS | HEADINGS).union(
     "address aside blockquote caption center dd details dialog dl dt fieldset figcaption figure footer form header "
     "hgroup li menu nav ol p pre section summary table th tr ul".split()
 )
@@ -30,167 +31,100 @@ _ENDS_IMPLIED = {
 # Elements, and words in a class, id or role, by which a page declares what surrounds its article.
 _FURNITURE_TAGS = frozenset("aside dialog footer menu nav".split())
 _FURNITURE_WORDS = frozenset(
-    "advert advertisement adverts alert banner breadcrumb breadcrumbs complementary consent contentinfo cookie "
-    "cookies copyright footer masthead menu nav navbar navigation newsletter notice pagination popup promo related "
-    "replies reply subscribe toolbar".split()
+    "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary consent "
+    "contentinfo cookie cookies copyright footer masthead menu modal nav navbar navigation newsletter notice "
+    "pagination popup promo related replies reply share sidebar social sponsor sponsored subscribe toolbar".split()
+)
+# These name a thread of comments, unless they name a section.
+_THREAD_WORDS = frozenset("discussion responses".split())
+# Words that only say where or in what a thing stands: ``related-posts`` is furniture, ``related-work`` may not be.
+_LAYOUT_WORDS = frozenset(
+    "area articles bar block body bottom box buttons container content form inner item items left links list main "
+    "page panel post posts primary reader right section site slot stories text top user widget wrap wrapper".split()
 )
-# These words, and forms, usually do so too. But ``content-sidebar-wrap`` or ``comments-open`` may frame the article.
-_DOUBTFUL_WORDS = frozenset("ad ads comment comments modal share sidebar social sponsor sponsored".split())
-# A class such as ``has-sidebar`` or ``tag-cookies`` describes its element without making it furniture.
-_QUALIFIERS = frozenset("category has no tag with without".split())
 
 _WORD = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_PLACE_IN_PAGE = re.compile(r"#\w")
 
 _COMMENT = re.compile(r"<!--(-?>|.*?--!?\s*>)", re.DOTALL)
 _MARKUP = re.compile(r"<[A-Za-z/!?]")
 # Eight digits already lie beyond Unicode, and Python refuses to read numbers of thousands.
 _DECIMAL_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 
-_ROOT = 0
-# A path is shown by so many of its last characters. Its identity is its number.
-_SHOWN_CHARS = 200
 
+class Hint(IntEnum):
+    """How plainly an element calls itself furniture."""
+
+    NONE, PART_OF_NAME, NAME, TAG = range(4)
 
-class _Element(NamedTuple):
-    """``region`` is the path of the article around the element, or else of the nearest container.
 
-    ``doubt`` is the path of the nearest element around it that is furniture unless it frames the article.
-    """
+class Element(NamedTuple):
+    """``parent`` is a place in the page's elements, and ``step`` is the tag and names that it adds to a path."""
 
     tag: str
-    path: int = _ROOT
-    region: int = _ROOT
-    outer_region: int = _ROOT
-    in_article: bool = False
-    furniture: bool = False
-    doubt: int = _ROOT
-    unread: bool = False
+    parent: int = 0
+    step: str = ""
+    hint: Hint = Hint.NONE
 
 
-class _PathTree:
-    """A page's distinct paths, numbered. Spelt out, they could take room that is quadratic in the page."""
+class Block(NamedTuple):
+    element: int
+    text: str
+    link_chars: int
 
-    def __init__(self):
-        self.names = ["/"]
-        self._numbers: dict[tuple[int, str], int] = {}
-
-    def below(self, parent: int, step: str) -> int:
-        number = self._numbers.setdefault((parent, step), len(self.names))
-        if number == len(self.names):
-            self.names.append(f"{self.names[parent]}{step}/"[-_SHOWN_CHARS:])
-        return number
-
-    def extents(self) -> list[range]:
-        """For each path, the places in depth-first order of itself and of all paths that continue it."""
-        sizes = [1] * len(self.names)
-        for (parent, _), number in reversed(self._numbers.items()):
-            sizes[parent] += sizes[number]
-        extents, next_place = [range(sizes[_ROOT])], [1]
-        for (parent, _), number in self._numbers.items():
-            extents.append(range(next_place[parent], next_place[parent] + sizes[number]))
-            next_place.append(extents[number].start + 1)
-            next_place[parent] = extents[number].stop
-        return extents
-
-
-def read_blocks(html: str) -> dict:
-    """The ``blocks`` of a page in order, and its ``paths`` with the numbers of their blocks, by first appearance.
-
-    A path lies in the ``region`` of another if its ``place`` is in that interval, whose end is exclusive.
-    """
+
+class _Open(NamedTuple):
+    """An element that has not ended yet, and the block element that its text belongs to."""
+
+    tag: str
+    element: int
+    unread: bool = False
+
+
+def read_blocks(html: str) -> tuple[list[Element], list[Block]]:
+    """The block elements and the texts of a page, both in page order. Element 0 is the page itself."""
     reader = _BlockReader()
     reader.feed(_DECIMAL_REFERENCE.sub(r"&#\1", html))
     reader.close()
-    extents = reader.paths.extents()
-    frame = extents[_frame_of_article(reader.nodes, reader.blocks)].start
-
-    def described(element: _Element, nodes: list[int]) -> dict:
-        # Containers that come as a series of texts are the paragraphs of the region around them.
-        region = extents[element.outer_region if len(nodes) > 1 else element.region]
-        return {
-            "path": reader.paths.names[element.path],
-            "place": extents[element.path].start,
-            "region": (region.start, region.stop),
-            "furniture": element.furniture or frame not in extents[element.doubt],
-            "link_chars": reader.link_chars[element],
-            "nodes": nodes,
-        }
-
-    return {"blocks": reader.blocks, "paths": [described(*entry) for entry in reader.nodes.items()]}
-
-
-def path_distances(nodes: list[list[int]], radius: int) -> list[dict[int, int]]:
-    """Given the blocks of each path, its distance to every path within ``radius``, by their places in ``nodes``.
-
-    It is taken where two paths come nearest: one for adjacent blocks, and one more for each distinct path between.
-    So a long list or table parts its neighbours no more than a short one.
-    """
-    distances, recent = [{path: 0} for path in range(len(nodes))], []
-    for _, path in sorted((node, path) for path, own in enumerate(nodes) for node in own):
-        for distance, other in enumerate(recent, 1):
-            if other == path:
-                # Whatever lies further back was nearer to that earlier block.
-                recent.remove(path)
-                break
-            if distance < distances[path].get(other, radius + 1):
-                distances[path][other] = distances[other][path] = distance
-        recent = [path, *recent][:radius]
-    return distances
-
-
-def _frame_of_article(nodes: dict[_Element, list[int]], blocks: list[str]) -> int:
-    """The doubtful element, if any, that has the headline and more text than the undoubted parts of the page."""
-    headlined = [element.doubt for element in nodes if element.tag == "h1" and not element.furniture]
-    if not headlined or _ROOT in headlined:
-        return _ROOT
-    chars = Counter()
-    for element, numbers in nodes.items():
-        if not element.furniture and element.tag not in _HEADINGS:
-            chars[element.doubt] += sum(len(blocks[number]) for number in numbers)
-    return max([_ROOT, *headlined], key=lambda doubt: chars[doubt])
+    return reader.elements, reader.blocks
 
 
 class _BlockReader(HTMLParser):
     def __init__(self):
         super().__init__()
-        self.blocks: list[str] = []
-        self.paths = _PathTree()
-        self.nodes: dict[_Element, list[int]] = {}
-        self.link_chars: Counter = Counter()
-        self._open, self._open_tags = [_Element("")], Counter()
-        self._pieces, self._in_link = [], False
+        self.elements, self.blocks = [Element("")], []
+        self._open, self._open_tags = [_Open("", 0)], Counter()
+        self._pieces, self._link_chars, self._in_link, self._in_code = [], 0, False, False
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
+        attributes = dict(attrs)
         if tag == "br":
             self._pieces.append(" ")
         elif tag == "a":
-            self._in_link = "href" in dict(attrs)
+            self._in_link = "href" in attributes and not _PLACE_IN_PAGE.match(attributes["href"] or "")
+        elif tag == "code":
+            self._in_code = True
         elif (tag in _BLOCKS or tag == "hr") and not self._open[-1].unread:
-            self.end_block()
+            self._end_block()
             while self._open[-1].tag == "p" or self._open[-1].tag in _ENDS_IMPLIED.get(tag, ()):
                 self._close_innermost()
         if tag not in _VOID and tag != "html":
-            element = _nested(self._open[-1], tag, dict(attrs), self.paths)
-            if tag in _BLOCKS or element.unread:
-                self._open.append(element)
-                self._open_tags[tag] += 1
+            self._enter(tag, attributes)
 
     def handle_endtag(self, tag: str) -> None:
-        if tag == "a":
-            self._in_link = False
-        if tag in _HEADINGS and self._open[-1].tag in _HEADINGS:
+        self._in_link, self._in_code = self._in_link and tag != "a", self._in_code and tag != "code"
+        if tag in HEADINGS and self._open[-1].tag in HEADINGS:
             tag = self._open[-1].tag
         remaining = self._open_tags[tag] - 1
         while 0 <= remaining < self._open_tags[tag]:
             self._close_innermost()
 
     def handle_data(self, data: str) -> None:
-        element = self._open[-1]
-        if not element.unread:
+        if not self._open[-1].unread:
             self._pieces.append(data)
-            if self._in_link and element.tag != "h1":
-                self.link_chars[element] += len(" ".join(data.split()))
+            if self._in_link and self._open[-1].tag != "h1":
+                self._link_chars += len(" ".join(data.split()))
 
     def parse_marked_section(self, i: int, report: int = 1) -> int:
         """Read ``<![...>`` as a comment, as browsers do; the inherited method rejects unknown keywords."""
@@ -205,38 +139,51 @@ class _BlockReader(HTMLParser):
         """As in browsers, a tag or comment that never ends takes the rest; retrying from each ``<`` is quadratic."""
         if not _MARKUP.match(self.rawdata):
             super().close()
-        self.end_block()
-
-    def end_block(self) -> None:
+        self._end_block()
+
+    def _enter(self, tag: str, attributes: dict) -> None:
+        around, names = self._open[-1], {key: _names(attributes.get(key)) for key in ("class", "role", "id")}
+        in_content = bool(self._open_tags["article"] or self._open_tags["main"])
+        hint = _hint(tag, [name for own in names.values() for name in own], in_content)
+        invisible = "hidden" in attributes or _INVISIBLE.search(attributes.get("style") or "")
+        # In a listing, names such as ``comment`` only colour the code.
+        inline_furniture = tag not in _BLOCKS and hint >= Hint.NAME and not (self._in_code or self._open_tags["pre"])
+        if around.unread or tag in _UNREAD or invisible or inline_furniture:
+            self._open.append(_Open(tag, around.element, unread=True))
+        elif tag in _BLOCKS:
+            # An id tells regions apart, but on a heading or an item it is only a link's target.
+            telling = names["class"] + names["role"] + (names["id"] if tag in CONTAINERS or hint else [])
+            self._open.append(_Open(tag, len(self.elements)))
+            self.elements.append(Element(tag, around.element, ".".join([tag, *sorted(map("-".join, telling))]), hint))
+        else:
+            return
+        self._open_tags[tag] += 1
+
+    def _end_block(self) -> None:
         if text := " ".join("".join(self._pieces).split()):
-            self.nodes.setdefault(next(it for it in reversed(self._open) if not it.unread), []).append(len(self.blocks))
-            self.blocks.append(text)
-        self._pieces.clear()
+            self.blocks.append(Block(self._open[-1].element, text, self._link_chars))
+        self._pieces, self._link_chars = [], 0
 
     def _close_innermost(self) -> None:
         if not self._open[-1].unread:
-            self.end_block()
-            self._in_link = False
+            self._end_block()
+            self._in_link = self._in_code = False
         self._open_tags[self._open.pop().tag] -= 1
 
 
-def _nested(parent: _Element, tag: str, attributes: dict, paths: _PathTree) -> _Element:
-    names = [_WORD.findall(name) for key in ("class", "id", "role") for name in (attributes.get(key) or "").split()]
-    names = [[word.lower() for word in name] for name in names]
-    words = {word for name in names if _QUALIFIERS.isdisjoint(name) for word in name}
-    is_page_header = (tag == "header" or ["header"] in names) and not parent.in_article
-    declared = tag in _FURNITURE_TAGS or is_page_header or not words.isdisjoint(_FURNITURE_WORDS)
-    doubtful = tag == "form" or not words.isdisjoint(_DOUBTFUL_WORDS)
-    invisible = "hidden" in attributes or _INVISIBLE.search(attributes.get("style") or "")
-    if parent.unread or tag in _UNREAD or invisible or tag not in _BLOCKS:
-        return _Element(tag, unread=bool(parent.unread or tag in _UNREAD or invisible or declared or doubtful))
-
-    path = paths.below(parent.path, ".".join([tag, *sorted("-".join(name) for name in names)]))
-    in_article = parent.in_article or tag == "article"
-    is_container = tag in _CONTAINERS or (tag == "section" and parent.tag == "body")
-    region = path if is_container and not parent.in_article else parent.region
-    outer_region = region if in_article else parent.region
+def _names(attribute: str | None) -> list[list[str]]:
+    """The words of each name in a class, role or id."""
+    return [[word.lower() for word in _WORD.findall(name)] for name in attribute.split()] if attribute else []
+
+
+def _hint(tag: str, names: list[list[str]], in_content: bool) -> Hint:
     if tag in ("body", "main"):
-        return _Element(tag, path, region, outer_region, in_article)
-    doubt = path if doubtful else parent.doubt
-    return _Element(tag, path, region, outer_region, in_article, parent.furniture or declared, doubt)
+        return Hint.NONE
+    if tag in _FURNITURE_TAGS or ((tag == "header" or ["header"] in names) and not in_content):
+        return Hint.TAG
+    hint = Hint.NAME if tag == "form" else Hint.NONE
+    for words in map(set, names):
+        telling = words & _FURNITURE_WORDS | (set() if tag == "section" else words & _THREAD_WORDS)
+        if telling:
+            hint = max(hint, Hint.NAME if words - telling <= _LAYOUT_WORDS else Hint.PART_OF_NAME)
+    return hint

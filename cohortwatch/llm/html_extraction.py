@@ -2,11 +2,12 @@
 
 The paragraphs of an article share a path from the root, and that path carries long, punctuated texts;
 menus and notices have many short ones, or few. See Wu, Li, Hu and Wu, "Web news extraction via path
-ratios" (CIKM 2013). Python splits a page into blocks and finds which paths compete and how near they come.
-The choice is made by array expressions within the page's row, so nothing is shuffled and no host or page can
-hold up the others.
+ratios" (CIKM 2013). Python splits a page into blocks and paths. Every path then competes, by array
+expressions within the page's row, so nothing is shuffled and no host or page can hold up the others.
 """
 
+from collections.abc import Callable
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,39 +17,35 @@ from pyspark.sql.types import DataType
 from cohortwatch.functions.expressions import computed_once
 from cohortwatch.llm.batches import Texts
 from cohortwatch.llm.frames import text_bytes, text_function, unused_name
-from cohortwatch.llm.html_blocks import path_distances, read_blocks
+from cohortwatch.llm.html_paths import BESIDE, BESIDE_ARTICLE, HEADLINE, read_paths
 
-THRESHOLD = 0.35
-SMOOTHING_RADIUS = 24
-MAX_LINK_SHARE = 0.5
+THRESHOLD = 0.6
 
-# Marks that part sentences and clauses, in Latin, Chinese and Japanese, Devanagari and Arabic writing.
-_PUNCTUATION = "[.,;:!?。，、；：！？।،؟]"
+# What is left of a path's score, by how plainly it is called furniture and by where it stands.
+HINT_WEIGHTS = {"part_of_name": 0.7, "name": 0.02, "tag": 0.02}
+STANDING_WEIGHTS = {BESIDE: 0.35, BESIDE_ARTICLE: 0.02}
 
-# How much of its ratios a path lends to a neighbour outside its own region.
-_FOREIGN_WEIGHT = 0.05
+# A page is judged as if some path had at least this score, so that one of only furniture has no text.
+LEAST_BEST_SCORE = 0.75
+
+# Marks that part sentences and clauses, in Latin, Chinese and Japanese, Devanagari and Arabic writing.
+PUNCTUATION = "[.,;:!?。，、；：！？।،؟]"
 
 _PAGE = (
-    "blocks array<string>, paths array<struct<path: string, place: int, region: struct<start: int, end: int>, "
-    "furniture: boolean, link_chars: bigint, nodes: array<int>, distances: map<int, int>>>"
+    "blocks array<string>, regions array<struct<start: int, end: int, paths: array<int>>>, paths array<struct<"
+    "path: string, place: int, region: int, hint: string, standing: string, link_chars: bigint, nodes: array<int>>>"
 )
 _RATIOS = ("text_ratio", "punctuation_ratio")
 
 
-def extract_main_text(
-    pages: DataFrame,
-    threshold: float = THRESHOLD,
-    smoothing_radius: int = SMOOTHING_RADIUS,
-    max_link_share: float = MAX_LINK_SHARE,
-) -> DataFrame:
+def extract_main_text(pages: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """Add ``text``, the article in each page's ``html``, and ``tag_paths``, which shows how it was chosen.
 
-    Each path gets a text ratio and a punctuation ratio. Both are smoothed over the ``smoothing_radius`` paths
-    on either side of each of its blocks, which lifts the headings, lists and quotes anywhere in an article, and
-    are fused by multiplying.
-
-    Paths that reach ``threshold`` times the best score are content, ties included. A path that the page
-    declares as furniture, or whose text is more than ``max_link_share`` links, neither scores nor lends.
+    Each path gets a text ratio and a punctuation ratio. Smoothing raises them to the highest of the path's region,
+    and the region of the leading path lends its own to the headline and to everything inside it, at any distance.
+    That lifts an article's headings, lists and quotes. The logarithms of the two ratios are fused by multiplying, and
+    weighted down for links, for names of furniture and for standing apart from the headline. Paths that reach
+    ``threshold`` times the best score are content, ties included.
 
     Blocks come in page order, parted by an empty line, with character references decoded and white space
     and ``<br>`` reduced to one space. Null, empty or textless html gives an empty text, and broken markup
@@ -58,8 +55,7 @@ def extract_main_text(
     kind = to_arrow_type(DataType.fromDDL(_PAGE))
 
     def split(texts: Texts) -> pa.Array:
-        read = (read_blocks(html.decode("utf-8-sig", "replace")) for html in texts)
-        return pa.array([_competing(page, max_link_share, smoothing_radius) for page in read], kind)
+        return pa.array([read_paths(html.decode("utf-8-sig", "replace")) for html in texts], kind)
 
     page, paths = unused_name(pages, "_page"), F.col("tag_paths")
     blocks = F.col(page)["blocks"]
@@ -67,32 +63,16 @@ def extract_main_text(
     steps = [
         _aggregated(F.col(page)["paths"], blocks),
         _with_ratios(paths),
-        _smoothed_and_fused(paths, smoothing_radius),
+        _smoothed_and_fused(paths, F.col(page)["regions"]),
+        _thresholded(paths, threshold),
     ]
     for step in steps:
         scored = scored.withColumn("tag_paths", computed_once(step))
-
-    def thresholded(best: Column) -> Column:
-        return F.transform(paths, lambda path: path.withField("content", path.score >= threshold * best))
-
-    scored = scored.withColumn("tag_paths", _given(F.array_max(paths["score"]), thresholded))
     nodes = F.sort_array(F.flatten(F.filter(paths, lambda path: path.content)["nodes"]))
     return scored.withColumn("text", F.array_join(F.transform(nodes, lambda node: blocks[node]), "\n\n")).drop(page)
 
 
-def _competing(page: dict, max_link_share: float, radius: int) -> dict:
-    """``page`` with only the paths that may be content, each with its ``distances`` to those near it."""
-
-    def competes(path: dict) -> bool:
-        chars = sum(len(page["blocks"][node]) for node in path["nodes"])
-        return not path["furniture"] and path["link_chars"] <= max_link_share * chars
-
-    paths = list(filter(competes, page["paths"]))
-    distances = path_distances([path["nodes"] for path in paths], radius)
-    return page | {"paths": [path | {"distances": near} for path, near in zip(paths, distances)]}
-
-
-def _given(value: Column, use) -> Column:
+def _given(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)``, computing ``value`` once however often it is needed."""
     return F.transform(F.array(value), use)[0]
 
@@ -100,7 +80,7 @@ def _given(value: Column, use) -> Column:
 def _aggregated(paths: Column, blocks: Column) -> Column:
     def measured(path: Column) -> Column:
         def with_totals(text: Column) -> Column:
-            marks = F.regexp_count(text, F.lit(_PUNCTUATION))
+            marks = F.regexp_count(text, F.lit(PUNCTUATION))
             return path.withField("chars", F.length(text)).withField("marks", marks)
 
         return _given(F.array_join(F.transform(path.nodes, lambda node: blocks[node]), ""), with_totals)
@@ -109,29 +89,47 @@ def _aggregated(paths: Column, blocks: Column) -> Column:
 
 
 def _with_ratios(paths: Column) -> Column:
+    def weight_of(value: Column, weights: dict[str, float]) -> Column:
+        return F.coalesce(*(F.when(value == name, weight) for name, weight in weights.items()), F.lit(1.0))
+
     def rated(path: Column) -> Column:
+        linked = path.link_chars / path.chars
         # Dividing by the root of the nodes takes the geometric mean of a path's total and its average.
-        share = (1 - path.link_chars / path.chars) / F.sqrt(F.size(path.nodes))
-        return path.withField("text_ratio", path.chars * share).withField("punctuation_ratio", (path.marks + 1) * share)
+        share = (1 - linked) / F.sqrt(F.size(path.nodes))
+        weight = weight_of(path.hint, HINT_WEIGHTS) * weight_of(path.standing, STANDING_WEIGHTS)
+        path = path.withField("text_ratio", path.chars * share).withField("punctuation_ratio", (path.marks + 1) * share)
+        return path.withField("weight", weight * (1 - linked * linked))
 
     return F.transform(paths, rated)
 
 
-def _smoothed_and_fused(paths: Column, radius: int) -> Column:
-    """Raise each ratio to the most that a neighbour lends, under a Gaussian of the distance to its nearest block."""
+def _smoothed_and_fused(paths: Column, regions: Column) -> Column:
+    def fused(weight: Column, *ratios: Column) -> Column:
+        return weight * F.log1p(ratios[0]) * F.log1p(ratios[1])
+
+    def with_highest(region: Column) -> Column:
+        own = F.transform(region.paths, lambda number: paths[number])
+        highest = (F.array_max(own[ratio]).alias(ratio) for ratio in _RATIOS)
+        return F.struct(region.start.alias("start"), region.end.alias("end"), *highest)
 
-    def scored(path: Column) -> Column:
-        def lent(neighbour: Column) -> Column:
-            other, distance = paths[neighbour.key], neighbour.value
-            in_region = (other.region.start <= path.place) & (path.place < other.region.end)
-            kinship = F.when(in_region, 1.0).otherwise(_FOREIGN_WEIGHT)
-            weight = kinship * F.exp(-0.5 * (distance / max(radius, 1)) ** 2)
-            return F.struct(*((weight * other[ratio]).alias(ratio) for ratio in _RATIOS))
+    def scored(known: Column) -> Column:
+        def with_score(path: Column) -> Column:
+            own, leading = known.regions[path.region], known.regions[known.leader]
+            is_lent = (path.standing == HEADLINE) | ((leading.start <= path.place) & (path.place < leading.end))
+            smoothed = (F.greatest(own[ratio], F.when(is_lent, leading[ratio])) for ratio in _RATIOS)
+            return path.withField("score", fused(path.weight, *smoothed))
 
-        def fused(loans: Column) -> Column:
-            return F.array_max(loans["text_ratio"]) * F.array_max(loans["punctuation_ratio"])
+        return F.transform(paths, with_score)
 
-        score = _given(F.transform(F.map_entries(path.distances), lent), fused)
-        return path.withField("score", score).dropFields("distances")
+    def bid(path: Column) -> Column:
+        return F.struct(-fused(path.weight, *(path[ratio] for ratio in _RATIOS)), path.region.alias("region"))
+
+    leader = F.array_min(F.transform(paths, bid))["region"]
+    return _given(F.struct(F.transform(regions, with_highest).alias("regions"), leader.alias("leader")), scored)
+
+
+def _thresholded(paths: Column, threshold: float) -> Column:
+    def judged(best: Column) -> Column:
+        return F.transform(paths, lambda path: path.withField("content", path.score >= threshold * best))
 
-    return F.transform(paths, scored)
+    return _given(F.greatest(F.array_max(paths["score"]), F.lit(LEAST_BEST_SCORE)), judged)

@@ -2,14 +2,15 @@
 
 import html
 import itertools
+import math
 import re
 
 import pyarrow.parquet as pq
 import pytest
 
-from cohortwatch.llm import jobs
-from cohortwatch.llm.html_blocks import read_blocks
+from cohortwatch.llm import html_extraction, jobs
 from cohortwatch.llm.html_extraction import extract_main_text
+from cohortwatch.llm.html_paths import read_paths
 from tests.comparing import rows_of
 from tests.llm.samples import collected, prose, with_bystanders
 
@@ -18,8 +19,50 @@ BODY, MENU = f"<p>{ONE}</p><p>{TWO}</p><p>{THREE}</p>", '<ul>' + '<li><a href="/
 TOPICS = ["".join(letters) for letters in itertools.product("bcfgjk", "bcfgjkqvwx")]
 CHAPTERS = "".join(f"<h2 id='{topic}'>On {topic}</h2><p>{ONE}</p>" for topic in TOPICS)
 CHAPTER_BLOCKS = [block for topic in TOPICS for block in (f"On {topic}", ONE)]
+ITEMS = ["".join(letters) for letters in itertools.product("bcfgjkqvwx", repeat=2)]
+THREAD = f"<p>{ASIDE}</p>" * 12
 
 CASES = {
+    **{
+        f"a hundred items, each with its own {key}": (
+            f"<article>{BODY}<ul>" + "".join(f"<li {key}='{item}'>{item}</li>" for item in ITEMS) + "</ul></article>",
+            [ONE, TWO, THREE, *ITEMS],
+        )
+        for key in ("id", "class")
+    },
+    **{
+        f"an article in a wrapper named {name}": (
+            f"<div class='{name}'><article>{BODY}</article></div><div>Bye</div>",
+            [ONE, TWO, THREE],
+        )
+        for name in ("page nav-closed", "menu-wrapper")
+    },
+    "sections whose topics sound like furniture": (
+        f"<article><h1>Title</h1>{BODY}<section id='related-work'><h2>Related work</h2><p>Little.</p></section>"
+        "<section id='social-history'><p>None.</p></section><section id='discussion'><p>So.</p></section>"
+        f"<div class='related-posts'><p>{ASIDE}</p></div></article>",
+        ["Title", ONE, TWO, THREE, "Related work", "Little.", "None.", "So."],
+    ),
+    "a heading that links to itself": (f"<h2><a href='#m'>Methods</a></h2>{BODY}", ["Methods", ONE, TWO, THREE]),
+    "comments in a listing": (
+        f"<article>{BODY}<pre>x <span class='hljs-comment'># one</span> <i class='comment'># two</i></pre></article>",
+        [ONE, TWO, THREE, "x # one # two"],
+    ),
+    **{
+        f"a long thread named {name} after a short {tag}": (
+            f"<{tag}><h1>Title</h1>{BODY}</{tag}><div id='{name}'>{THREAD}</div>",
+            ["Title", ONE, TWO, THREE],
+        )
+        for tag, name in itertools.product(("article", "div"), ("discussion", "", "zone"))
+    },
+    "comments that are articles": (
+        f"<article><h1>Title</h1>{BODY}</article><div id='comments'>{f'<article>{THREAD}</article>' * 2}</div>",
+        ["Title", ONE, TWO, THREE],
+    ),
+    "a headline apart from its text": (
+        f"<div><div class='a'><h1>Title</h1></div><div class='b'>{BODY}<div><div><h3>End</h3></div></div></div></div>",
+        ["Title", ONE, TWO, THREE, "End"],
+    ),
     "declared furniture that outweighs the article": (
         f"<header><h1>Site</h1></header><nav>{MENU}</nav><div id='cookieNotice'><p>{ASIDE}</p></div><main><article>"
         "<header><h1><a href='/'>Title</a></h1></header>"
@@ -92,10 +135,41 @@ def test_layouts(extracted, name):
     assert [row["text"] for row in extracted if row["url"] == name] == ["\n\n".join(CASES[name][1])] * 2
 
 
+def plain_scores(page: str) -> list[float]:
+    found, ratios, weights = read_paths(page), [], []
+    for path in found["paths"]:
+        text = "".join(found["blocks"][node] for node in path["nodes"])
+        linked, marks = path["link_chars"] / len(text), len(re.findall(html_extraction.PUNCTUATION, text))
+        ratios.append([total * (1 - linked) / math.sqrt(len(path["nodes"])) for total in (len(text), marks + 1)])
+        by_name = html_extraction.HINT_WEIGHTS.get(path["hint"], 1)
+        weights.append(by_name * html_extraction.STANDING_WEIGHTS.get(path["standing"], 1) * (1 - linked**2))
+
+    def score(number: int, lenders: list[int]) -> float:
+        return weights[number] * math.prod(math.log1p(max(ratios[it][kind] for it in lenders)) for kind in (0, 1))
+
+    leading = max(found["regions"], key=lambda region: max(score(it, [it]) for it in region["paths"]), default=None)
+    scores = []
+    for number, path in enumerate(found["paths"]):
+        is_lent = path["standing"] == "headline" or leading["start"] <= path["place"] < leading["end"]
+        scores.append(score(number, found["regions"][path["region"]]["paths"] + leading["paths"] * is_lent))
+    return scores
+
+
+def test_scores_equal_those_of_plain_loops(extracted):
+    for row in extracted:
+        assert [path["score"] for path in row["tag_paths"]] == pytest.approx(plain_scores(row["html"] or ""))
+
+
+def test_without_a_threshold_every_block_stays(spark):
+    page = CASES["declared furniture that outweighs the article"][0]
+    found = extract_main_text(spark.createDataFrame([(page,)], "html string"), threshold=0).first()
+    assert found.text == "\n\n".join(read_paths(page)["blocks"]) and ASIDE in found.text
+
+
 def test_many_paths_below_a_long_one_take_room_in_proportion_to_the_page():
     leaves = "".join(f"<p class='{''.join(name)}'>x</p>" for name in itertools.product("bcfgjkqvwx", repeat=3))
     page = f"<div class='{'wide-' * 20}'>" * 600 + leaves
-    found = read_blocks(page)
+    found = read_paths(page)
     assert len({path["place"] for path in found["paths"]}) == 1000 and len(repr(found)) < 10 * len(page)
 
 
@@ -110,3 +184,7 @@ def test_the_job_on_sample_data(spark, sample_dir):
         text = "\n\n".join(" ".join(html.unescape(block).split()) for block in blocks if block.strip())
         expected.append((page["page_id"], page["url"], text, len(text)))
     assert rows_of(jobs.main_texts(spark, sample_dir)) == sorted(expected, key=repr)
+
+    unnamed = r"""regexp_replace(regexp_replace(html, ' class="[^"]*"', ''), '<(/?)(nav|footer)>', '<$1div>') AS html"""
+    neutral = extract_main_text(spark.read.parquet(f"{sample_dir}/pages.parquet").selectExpr("page_id", unnamed))
+    assert dict(neutral.select("page_id", "text").collect()) == {page_id: text for page_id, _, text, _ in expected}
