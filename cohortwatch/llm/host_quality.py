@@ -97,18 +97,27 @@ def judge_by_host(
     fails no base rule. Documents without a host are screened, and have no rate. A rule that gives null
     is not failed. Repeated rows each count towards their host.
     """
+    rows = stage(_outcomes(measured, host, soft_rules))
+    return _judged(rows, list({**BASE_RULES, **soft_rules}), screen_rate, block_rate)
+
+
+def _outcomes(measured: DataFrame, host: Column | str, soft_rules: Mapping[str, str]) -> DataFrame:
     rules = {name: F.expr(condition) for name, condition in {**BASE_RULES, **soft_rules}.items()}
     host = F.col(host) if isinstance(host, str) else host
     columns = [host.cast("string").alias("host"), names_that_hold(rules).alias("failed_rules")]
-    rows = stage(measured.select(*columns, F.struct("*").alias("row")))
-    verdicts = host_verdicts(rows, list(rules), screen_rate, block_rate).select("host", "host_rate", "host_verdict")
+    return measured.select(*columns, F.struct("*").alias("row"))
+
+
+def _judged(rows: DataFrame, rules: list[str], screen_rate: float, block_rate: float) -> DataFrame:
+    """``rows`` are read twice: for the verdicts on the hosts, and to apply them."""
+    verdicts = host_verdicts(rows, rules, screen_rate, block_rate).select("host", "host_rate", "host_verdict")
 
     base_failed = F.arrays_overlap("failed_rules", F.lit(list(BASE_RULES)))
     verdict = F.coalesce("host_verdict", F.lit("screened"))
     kept = F.when(verdict == "trusted", ~base_failed).otherwise((verdict == "screened") & (F.size("failed_rules") == 0))
     added = {"failed_rules": F.col("failed_rules"), "base_failed": base_failed, "host_rate": F.col("host_rate")}
     added |= {"host_verdict": verdict, "kept": kept}
-    own = [F.col("row")[name].alias(name) for name in measured.columns if name.lower() not in added]
+    own = [F.col("row")[name].alias(name) for name in rows.schema["row"].dataType.names if name.lower() not in added]
     return lookup(rows, verdicts, "host", "left").select(*own, *(value.alias(name) for name, value in added.items()))
 
 
@@ -154,9 +163,19 @@ def fit_beta_prior(hosts: DataFrame) -> BetaPrior:
     return BetaPrior(mean, min(max(strength, _LEAST_STRENGTH), _MOST_STRENGTH))
 
 
-def filter_by_quality(documents: DataFrame, host: Column | str = "source", **options) -> DataFrame:
-    """The documents that :func:`judge_by_host` keeps, with their columns unchanged."""
+def filter_by_quality(
+    documents: DataFrame,
+    host: Column | str = "source",
+    soft_rules: Mapping[str, str] = SOFT_RULES,
+    screen_rate: float = SCREEN_RATE,
+    block_rate: float = BLOCK_RATE,
+) -> DataFrame:
+    """The documents that :func:`judge_by_host` keeps, with their columns unchanged.
+
+    The texts are measured twice rather than copied: only the counts of the hosts are stored.
+    """
     others = F.struct("*").withField("text", F.lit(False))
     rows = documents.select(host, "text", others).toDF("host", "text", "others")
-    kept = judge_by_host(with_text_statistics(rows), "host", **options).where("kept")
+    outcomes = _outcomes(with_text_statistics(rows), "host", soft_rules)
+    kept = _judged(outcomes, list({**BASE_RULES, **soft_rules}), screen_rate, block_rate).where("kept")
     return kept.select(F.col("others").withField("text", F.col("text")).alias("row")).select("row.*")

@@ -52,6 +52,37 @@ def test_a_hosts_record_decides_how_strictly_its_documents_are_judged(spark, eit
     assert outcome("mixed") == outcome("unlucky") == outcome(None) == ({"screened"}, {GOOD})
 
 
+def plain_verdicts(hosts: dict[str, list[str]]) -> dict[str, tuple[float, set]]:
+    """Each host's shrunk rate and the texts that it keeps, from the weighted spread of the hosts' own rates."""
+    sizes = np.array([len(texts) for texts in hosts.values()])
+    rates = np.array([np.mean([text != GOOD for text in texts]) for texts in hosts.values()])
+    mean = np.average(rates, weights=sizes)
+    by_chance, spread = mean * (1 - mean) * (len(hosts) - 1), sizes @ (rates - mean) ** 2
+    correlation = (spread - by_chance) / (mean * (1 - mean) * (sizes @ (1 - sizes / sizes.sum())) - by_chance)
+    verdicts = {}
+    for host, size, rate in zip(hosts, sizes, rates):
+        alpha, beta = (size * own + (1 / correlation - 1) * usual for own, usual in ((rate, mean), (1 - rate, 1 - mean)))
+        shrunk, variance = alpha / (alpha + beta), alpha * beta / (alpha + beta) ** 2 / (alpha + beta + 1)
+        is_blocked = shrunk > 0.5 and shrunk - mean > 2 * variance**0.5
+        verdicts[host] = shrunk, set() if is_blocked else {GOOD} if shrunk > 0.1 else {GOOD, SYMBOLS}
+    return verdicts
+
+
+def test_rates_and_verdicts_equal_a_plain_computation(spark):
+    chance, hosts = np.random.default_rng(2), {}
+    for number, bad in enumerate(chance.beta(0.7, 2, 80)):
+        picks = chance.choice(3, chance.integers(1, 60), p=[1 - bad, bad / 2, bad / 2])
+        hosts[f"host{number}"] = [(GOOD, SYMBOLS, SHORT)[pick] for pick in picks]
+    rows, expected = [(host, text) for host, texts in hosts.items() for text in texts], plain_verdicts(hosts)
+    frame = spark.createDataFrame(rows, "source string, text string")
+
+    for row in judge_by_host(with_text_statistics(frame)).collect():
+        assert row.host_rate == pytest.approx(expected[row.source][0])
+        assert row.kept == (row.text in expected[row.source][1])
+    assert rows_of(filter_by_quality(frame)) == sorted((row for row in rows if row[1] in expected[row[0]][1]), key=repr)
+    assert {len(kept) for _, kept in expected.values()} == {0, 1, 2}
+
+
 def test_a_corpus_that_is_poor_throughout_keeps_its_good_documents(spark):
     rows = odd_rows() + [(at, SHORT) for at in range(50)]
     frame = documents(spark, rows).selectExpr("*", "'one' AS source", "0 AS kept")
