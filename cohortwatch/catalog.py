@@ -12,6 +12,7 @@ from cohortwatch.plans.estimates import jobs as estimates
 from cohortwatch.plans.incidence import jobs as incidence
 from cohortwatch.plans.models import jobs as models
 from cohortwatch.plans.quality import jobs as quality
+from cohortwatch.plans.regulatory import jobs as regulatory
 from cohortwatch.plans.report import jobs as report
 from cohortwatch.plans.report import workings
 from cohortwatch.plans.risk import jobs as risk
@@ -23,7 +24,7 @@ from cohortwatch.streaming import jobs as streaming
 
 _MODULES = (
     *(report, workings, transfers, corrections, quality, incidence, risk),
-    *(timing, terms, subjects, estimates, models, streaming),
+    *(timing, terms, subjects, regulatory, estimates, models, streaming),
 )
 
 # A job takes a session and a data folder, and returns a DataFrame. Those that store something also

@@ -70,3 +70,8 @@ def is_fatal() -> Column:
 
 def led_to_discontinuation() -> Column:
     return _BY_NAME["any_discontinuation"].matches()
+
+
+def is_dose_limiting() -> Column:
+    """Whether a record tells of a reaction that is serious or severe."""
+    return is_related() & (is_serious() | F.expr("severity_label <=> 'Severe'"))

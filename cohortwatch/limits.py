@@ -32,8 +32,3 @@ COHORT_COLUMNS = Limit("spark.cohortwatch.maxCohortColumns", 1000)
 
 # A set with more members than this is cut into tiles before its members are paired.
 TILE_MEMBERS = Limit("spark.cohortwatch.maxTileMembers", 128)
-
-
-def store_buckets(spark: SparkSession) -> int:
-    """The number of buckets that a new bucketed table gets for good; by default one for each shuffle partition."""
-    return int(spark.conf.get("spark.cohortwatch.storeBuckets", spark.conf.get("spark.sql.shuffle.partitions")))

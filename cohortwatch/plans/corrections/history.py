@@ -1,10 +1,10 @@
 """The audit trail: every version of every record."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortwatch.operators.ordering import next_row, previous_row, running_total, with_running
-from cohortwatch.plans.corrections.merging import is_deletion
+from cohortwatch.plans.corrections.merging import CONTENT, is_deletion
 from cohortwatch.sources.store import Table
 from cohortwatch.sources.tables import REPORT_COLUMNS
 from cohortwatch.sources.workspace import checkpoint
@@ -19,29 +19,27 @@ def record_versions(records: DataFrame, changes: DataFrame) -> DataFrame:
     ``changed_columns`` lists the report columns that differ from the version before; it is null
     where there is nothing to compare, on a first version, a delete and the version after a delete.
     """
+    versions = versions_with_content(records, changes)
+    return versions.select("row_id", "version_no", "change_id", "valid_from", "valid_to", "is_deleted", "changed_columns")
+
+
+def versions_with_content(records: DataFrame, changes: DataFrame, **derived: Column) -> DataFrame:
+    """:func:`record_versions` with each one's content and ``derived`` columns, and the same of the one ``before``."""
     entered = records.selectExpr(
-        "row_id",
-        "CAST(NULL AS BIGINT) AS change_id",
-        "entered_at AS valid_from",
-        "false AS is_deleted",
-        *REPORT_COLUMNS,
+        "row_id", "CAST(NULL AS BIGINT) AS change_id", "entered_at AS valid_from", "false AS is_deleted", *CONTENT
     )
-    changed = changes.select("row_id", "change_id", "changed_at", is_deletion(), *REPORT_COLUMNS).distinct()
+    changed = changes.select("row_id", "change_id", "changed_at", is_deletion(), *CONTENT).distinct()
     versions = with_running(
-        entered.union(checkpoint(changed)),
+        entered.union(checkpoint(changed)).withColumns(derived),
         [F.asc_nulls_first("change_id")],
         ["row_id"],
         version_no=running_total(F.lit(1)),
-        before=previous_row("is_deleted", *REPORT_COLUMNS),
+        before=previous_row("is_deleted", *CONTENT, *derived),
         after=next_row("valid_from"),
     )
     differing = ", ".join(f"IF({name} <=> before.{name}, NULL, '{name}')" for name in sorted(REPORT_COLUMNS))
     return versions.selectExpr(
-        "row_id",
-        "version_no",
-        "change_id",
-        "valid_from",
+        "*",
         "after.valid_from AS valid_to",
-        "is_deleted",
         f"IF(NOT is_deleted AND NOT before.is_deleted, concat_ws(',', {differing}), NULL) AS changed_columns",
-    )
+    ).drop("after")

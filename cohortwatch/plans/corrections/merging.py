@@ -3,13 +3,12 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortwatch.operators.skew import broadcast_if_small
 from cohortwatch.sources.store import Store, Table
 from cohortwatch.sources.tables import REPORT_COLUMNS
-from cohortwatch.sources.workspace import checkpoint
 
-# Deleted records stay in the table, marked, so that an older change that comes late cannot revive them.
-VERSIONS = Table("records", key=("row_id",), bucket_by="row_id")
+# The records as they were entered, and then each batch's deciding changes. Deletions stay in it too, so that an
+# older change that comes late cannot revive a record.
+VERSION_LOG = Table("versions")
 
 CONTENT = ("study_id", *REPORT_COLUMNS)
 
@@ -29,34 +28,41 @@ def latest_changes(changes: DataFrame) -> DataFrame:
     This is an aggregation and not a window, so it works on streams, and a record with very many
     changes is reduced before the shuffle.
     """
-    latest = F.max_by(F.struct("change_id", is_deletion(), *CONTENT), "change_id")
-    return changes.groupBy("row_id").agg(latest.alias("latest")).select("row_id", "latest.*")
+    return _latest(changes.withColumn("is_deleted", is_deletion()))
 
 
-def effective_changes(changes: DataFrame, store: Store, versions: Table) -> DataFrame:
-    """The :func:`latest_changes` that are newer than the stored ``versions``, with their ``old_study_id``."""
-    latest = checkpoint(latest_changes(changes))
-    stored = store.read_buckets_of(versions, latest)
-    old = stored.join(broadcast_if_small(latest.select("row_id")), "row_id", "left_semi")
-    old = old.selectExpr("row_id", "change_id AS old_change_id", "study_id AS old_study_id")
-    newer = latest.join(old, "row_id", "left").where("old_change_id IS NULL OR change_id > old_change_id")
-    return newer.drop("old_change_id")
+def corrected_records(records: DataFrame, changes: DataFrame) -> DataFrame:
+    """The records that are left after all ``changes``, each with the ``last_change_id`` applied to it, if any."""
+    return _surviving(original_versions(records), latest_changes(changes))
 
 
 def store_records(records: DataFrame, store: Store) -> None:
     """Start the table from ``records``, unless it has been started already."""
     if store.is_empty():
-        store.replace({VERSIONS: original_versions(records)}, "records")
+        store.replace({VERSION_LOG: original_versions(records)}, "records")
 
 
 def merge_changes(changes: DataFrame, store: Store) -> None:
-    """Commit the new versions of the changed records; the others are not rewritten.
+    """Commit the new versions of the changed records. No stored row is read or rewritten.
 
     A feed may be merged in any number of parts, in any order and any number of times.
     """
-    store.add({VERSIONS: effective_changes(changes, store, VERSIONS).drop("old_study_id")}, "merge")
+    store.add({VERSION_LOG: latest_changes(changes)}, "merge")
 
 
 def current_records(store: Store) -> DataFrame:
-    """The records that are not deleted, each with the ``last_change_id`` applied to it, if any."""
-    return store.read(VERSIONS).where("NOT is_deleted").selectExpr("row_id", *CONTENT, "change_id AS last_change_id")
+    """The :func:`corrected_records` after everything that has been merged."""
+    first, *merges = store.commits()
+    entered = store.read(VERSION_LOG, [first])
+    changed = store.read(VERSION_LOG, merges) if merges else entered.limit(0)
+    return _surviving(entered, _latest(changed) if len(merges) > 1 else changed)
+
+
+def _latest(versions: DataFrame) -> DataFrame:
+    latest = F.max_by(F.struct("change_id", "is_deleted", *CONTENT), "change_id")
+    return versions.groupBy("row_id").agg(latest.alias("latest")).select("row_id", "latest.*")
+
+
+def _surviving(entered: DataFrame, latest: DataFrame) -> DataFrame:
+    versions = entered.join(latest, "row_id", "left_anti").union(latest.where("NOT is_deleted"))
+    return versions.selectExpr("row_id", *CONTENT, "change_id AS last_change_id")

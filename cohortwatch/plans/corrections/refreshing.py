@@ -8,17 +8,17 @@ from pyspark.sql import functions as F
 
 from cohortwatch.functions.cohorts import cohort_key
 from cohortwatch.operators.skew import broadcast_if_small, lookup
-from cohortwatch.plans.corrections.merging import effective_changes, original_versions
+from cohortwatch.plans.corrections.merging import latest_changes, original_versions
 from cohortwatch.plans.report.counts import report_tallies, with_second_subject
-from cohortwatch.sources.store import Store, Table
+from cohortwatch.sources.store import Store, Table, narrowed_to
 from cohortwatch.sources.workspace import checkpoint, stage
 
-STUDIES = Table("studies", key=("study_id",), bucket_by="study_id")
-COUNTS = Table("counts", key=("study_id",), listed_in=STUDIES, bucket_by="study_id")
+STUDIES = Table("studies", key=("study_id",))
+COUNTS = Table("counts", key=("study_id",), listed_in=STUDIES)
 
-# What the counts depend on, laid out by study; and each record's study and version, laid out by record.
-RECORDS = Table("records", key=("study_id", "row_id"), bucket_by="study_id")
-PLACES = Table("places", key=("row_id",), bucket_by="row_id")
+# What the counts depend on, in order of study; and each record's study and version, in order of record.
+RECORDS = Table("records", key=("study_id", "row_id"), sorted_by=("study_id", "row_id"))
+PLACES = Table("places", key=("row_id",), sorted_by=("row_id",))
 
 _PLACE = ("row_id", "study_id", "change_id")
 
@@ -46,18 +46,18 @@ def store_counts(records: DataFrame, store: Store) -> None:
 def refresh_counts(changes: DataFrame, store: Store) -> None:
     """Apply a batch of changes and recount the studies that it touches, in one commit.
 
-    Only the buckets of the changed records and of their studies are read, once each. A record that
+    Filters on the changed records and on their studies let the scans skip the others. A record that
     moves touches both its studies. Changes that are already applied or overtaken touch nothing, so a
     batch can be repeated after a stop.
     """
-    effective = checkpoint(_counted_columns(effective_changes(changes, store, PLACES), "change_id", "old_study_id"))
+    effective = checkpoint(_counted_columns(_effective_changes(changes, store), "change_id", "old_study_id"))
     if effective.isEmpty():
         return
     moved = effective.where("old_study_id <> study_id")
     departures = moved.withColumns({"study_id": F.col("old_study_id"), "is_deleted": F.lit(True)})
     changed = effective.union(departures).drop("change_id", "old_study_id")
     touched = checkpoint(changed.select("study_id").distinct())
-    kept = lookup(store.read_buckets_of(RECORDS, touched), touched, "study_id", "left_semi", costly=True)
+    kept = lookup(narrowed_to(store.read(RECORDS), touched, "study_id"), touched, "study_id", "left_semi", costly=True)
     kept = kept.join(broadcast_if_small(effective.select("row_id")), "row_id", "left_anti")
     counts = study_counts(kept.unionByName(changed))
     store.add({PLACES: effective.select(*_PLACE), RECORDS: changed, STUDIES: touched, COUNTS: counts}, "refresh")
@@ -65,11 +65,20 @@ def refresh_counts(changes: DataFrame, store: Store) -> None:
 
 def batches_by_arrival(changes: DataFrame, n_batches: int) -> Iterator[DataFrame]:
     """Cut a backlog into batches of about equal size, in order of ``received_at``."""
-    second = F.expr("timestampdiff(SECOND, TIMESTAMP_NTZ '1970-01-01', received_at)")
-    shares = [batch / n_batches for batch in range(1, n_batches)]
-    cuts = changes.select(second.alias("second")).approxQuantile("second", shares, 0.01)
-    for after, through in pairwise([float("-inf"), *cuts, float("inf")]):
-        yield changes.where((second > after) & (second <= through))
+    received, shares = F.col("received_at"), [batch / n_batches for batch in range(1, n_batches + 1)]
+    cuts = changes.agg(F.percentile_approx(received, shares, 100).cast("array<string>")).first()[0] or []
+    reached = [received <= F.lit(cut).cast("timestamp_ntz") for cut in cuts[:-1]]
+    for before, through in pairwise([F.lit(False), *reached, F.lit(True)]):
+        yield changes.where(~before & through)
+
+
+def _effective_changes(changes: DataFrame, store: Store) -> DataFrame:
+    """The deciding changes that are newer than the stored versions, with their records' ``old_study_id``."""
+    latest = checkpoint(latest_changes(changes))
+    stored = narrowed_to(store.read(PLACES), latest, "row_id")
+    old = stored.join(broadcast_if_small(latest.select("row_id")), "row_id", "left_semi")
+    old = old.selectExpr("row_id", "change_id AS old_change_id", "study_id AS old_study_id")
+    return latest.join(old, "row_id", "left").where("old_change_id IS NULL OR change_id > old_change_id")
 
 
 def _counted_columns(versions: DataFrame, *others: str) -> DataFrame:

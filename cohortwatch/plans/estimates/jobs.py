@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortwatch.plans.estimates import bootstrap, sketches
+from cohortwatch.plans.estimates import bootstrap, overlaps, sketches
 from cohortwatch.sources.store import output_store
 from cohortwatch.sources.tables import read_table, read_tables
 
@@ -28,3 +28,11 @@ def approx_frequent_wordings(spark: SparkSession, data_dir: str) -> DataFrame:
 def bootstrap_event_burden(spark: SparkSession, data_dir: str, *, seed: int = 0) -> DataFrame:
     """Put a resampling interval around each cohort's mean number of events per subject."""
     return bootstrap.event_burden(read_table(spark, data_dir, "ae_records"), seed=seed)
+
+
+def approx_basket_overlap(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store a sketch of each watch list's subjects, and estimate from those how every two lists overlap."""
+    sketched = overlaps.basket_sketches(*read_tables(spark, data_dir, "ae_records", "term_baskets"))
+    store = output_store(spark, output_dir, "basket-sketches")
+    store.replace({overlaps.BASKET_SKETCHES: sketched})
+    return overlaps.basket_overlaps(store.read(overlaps.BASKET_SKETCHES))

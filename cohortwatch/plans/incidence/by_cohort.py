@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from cohortwatch.functions import flags
 from cohortwatch.functions.cohorts import count_subjects
 from cohortwatch.functions.expressions import folded, names_that_hold
+from cohortwatch.functions.subjects import DAYS_AFTER_LAST_DOSE, is_emergent
 from cohortwatch.operators.crosstab import CohortColumns, Crosstab, with_all_margin
-from cohortwatch.operators.graphs import ancestors
 from cohortwatch.operators.ordering import number_rows
 from cohortwatch.operators.skew import lookup, with_group_totals
 from cohortwatch.plans.populations import dosed, events, in_cohorts
 from cohortwatch.plans.report.counts import MIN_SUBJECTS
+from cohortwatch.plans.terms.baskets import basket_terms
 from cohortwatch.sources.workspace import checkpoint
 
 # Severity grades from lowest to highest.
@@ -74,10 +75,7 @@ def by_organ_class(records: DataFrame, dictionary: DataFrame) -> DataFrame:
 
 def by_basket(records: DataFrame, baskets: DataFrame) -> DataFrame:
     """Subjects and events for each watch list, which includes the terms of all lists nested beneath it."""
-    nesting = ancestors(baskets.selectExpr("basket_id AS node", "parent_basket_id AS parent"))
-    listed = baskets.selectExpr("basket_id AS node", "explode(terms) AS pt")
-    members = checkpoint(listed.join(nesting, "node").selectExpr("ancestor AS basket_id", "pt").distinct())
-    pooled = in_cohorts(records)
+    members, pooled = basket_terms(baskets), in_cohorts(records)
     found = pooled.select("row_id", "subject_id", "cohort", "pt")
     watched = lookup(found, members.select("pt"), "pt", "left_semi")
     # A term may be in many baskets. With each subject's terms in one partition beforehand, counting
@@ -87,7 +85,9 @@ def by_basket(records: DataFrame, baskets: DataFrame) -> DataFrame:
     return table.including(baskets.select("basket_id")).cells().select("basket_id", *_CELL)
 
 
-def treatment_emergent(subjects: DataFrame, records: DataFrame, days_after_last_dose: int = 30) -> DataFrame:
+def treatment_emergent(
+    subjects: DataFrame, records: DataFrame, days_after_last_dose: int = DAYS_AFTER_LAST_DOSE
+) -> DataFrame:
     """Common terms among the events that began under treatment, as shares of the roster's dosed subjects.
 
     An event is emergent from the first dose through ``days_after_last_dose`` after the last. In
@@ -95,8 +95,7 @@ def treatment_emergent(subjects: DataFrame, records: DataFrame, days_after_last_
     """
     roster = dosed(in_cohorts(subjects)).select("subject_id", "cohort", "first_dose_date", "last_dose_date")
     onsets = lookup(events(records).select("row_id", "subject_id", "pt", "start_date"), roster, "subject_id")
-    too_late = F.datediff("start_date", "last_dose_date") > days_after_last_dose
-    emergent = onsets.where(~((F.col("start_date") < F.col("first_dose_date")) | too_late).eqNullSafe(True))
+    emergent = onsets.where(is_emergent(days_after_last_dose))
     table = _tabulate(emergent, roster, ["pt"]).transform(lambda rows: rows.where(F.col("n_subjects") >= MIN_SUBJECTS))
     return table.cells().selectExpr("pt", *_CELL, _PERCENT)
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 from cohortwatch.functions.cohorts import cohort_key, cohort_label, is_placebo
 from cohortwatch.functions.expressions import days_through
+from cohortwatch.operators.skew import lookup
 
 
 def pool_placebo(rows: DataFrame) -> DataFrame:
@@ -37,3 +38,8 @@ def followed_up(subjects: DataFrame) -> DataFrame:
     """The subjects observed from first dose through last contact, with that many ``days_observed``."""
     observed = subjects.where("first_dose_date <= last_contact_date")
     return observed.withColumn("days_observed", days_through("first_dose_date", "last_contact_date"))
+
+
+def with_compound(rows: DataFrame, studies: DataFrame) -> DataFrame:
+    """The records or subjects of known ``studies``, each with its study's ``compound``."""
+    return lookup(rows, studies.select("study_id", "compound"), "study_id")

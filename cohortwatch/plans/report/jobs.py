@@ -11,6 +11,7 @@ from cohortwatch.operators.crosstab import with_all_margin
 from cohortwatch.plans import populations
 from cohortwatch.plans.populations import in_cohorts
 from cohortwatch.plans.report import by_study, counts, flag_views, labels, listing
+from cohortwatch.plans.report.documents import DOCUMENTS, Documents
 from cohortwatch.plans.report.inputs import records_from_table
 from cohortwatch.plans.report.publishing import create_report
 from cohortwatch.plans.report.summaries import (
@@ -82,6 +83,13 @@ def ae_report_by_study(
     return store.read(by_study.RESULTS)
 
 
+def paged_study_documents(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Publish each study's four tables as one paged document for print, and say where each row is in it."""
+    documents = Documents.of(records_from_table(_records(spark, data_dir), also=["study_id", "row_id"]))
+    output_store(spark, output_dir, "documents").replace({DOCUMENTS: documents.text()})
+    return documents.index()
+
+
 def ae_overview_custom_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how many subjects the overview's exact rules miss, compared with forgiving ones."""
     return flag_views.compare_rules(_records(spark, data_dir), LENIENT_FLAGS)

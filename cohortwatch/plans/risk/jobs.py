@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortwatch.plans.risk import contrasts, dose_response, signals
+from cohortwatch.plans.risk import contrasts, controls, dose_response, hazards, signals, tolerability
+from cohortwatch.sources.store import output_store
 from cohortwatch.sources.tables import read_table, read_tables
 
 
@@ -29,3 +30,21 @@ def dose_response_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 def hierarchical_signal_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how probable it is that treatment raises each term's risk, pooling studies and organ classes."""
     return signals.treatment_signals(*read_tables(spark, data_dir, "subjects", "ae_records", "term_dictionary"))
+
+
+def serious_event_hazards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate for each compound how dose, age and sex together change the hazard of a first serious event."""
+    return hazards.hazard_ratios(*read_tables(spark, data_dir, "subjects", "studies", "ae_records"))
+
+
+def borrowed_placebo_controls(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Pair the subjects of studies without placebo with similar placebo subjects of others, and compare their terms."""
+    store = output_store(spark, output_dir, "borrowed-controls")
+    store.replace(controls.match_controls(*read_tables(spark, data_dir, "subjects", "studies")))
+    return controls.compare_terms(store.read(controls.PAIRS), read_table(spark, data_dir, "ae_records"))
+
+
+def tolerated_dose_selection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Choose each study's highest tolerated dose, assuming that toxicity never falls as the dose rises."""
+    doses = tolerability.toxicity_by_dose(*read_tables(spark, data_dir, "subjects", "ae_records"))
+    return tolerability.select_doses(doses)

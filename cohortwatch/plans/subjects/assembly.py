@@ -20,12 +20,20 @@ def assemble(subjects: DataFrame, records: DataFrame) -> dict[Table, DataFrame]:
     subject with none. Subject facts always come from the roster, so nobody is in two cohorts or
     missing from a denominator.
     """
-    roster = subjects.select("study_id", *SUBJECT_FIELDS)
-    found = events(records)
-    affected = checkpoint(found.select("subject_id").distinct())
-    rows = lookup(found.select("row_id", "subject_id", *EVENT_FIELDS), roster, "subject_id")
-    rows = rows.unionByName(roster.join(affected, "subject_id", "left_anti"), allowMissingColumns=True)
-    # Strangers are few, so picking out their events spares a second shuffle of all events.
-    strangers = affected.join(roster, "subject_id", "left_anti").select(F.struct("subject_id").alias("_who"))
-    unenrolled = lookup(found.withColumn("_who", F.struct("subject_id")), checkpoint(strangers), "_who", "left_semi")
-    return {FLAT_INPUT: rows.select("row_id", "study_id", *REPORT_COLUMNS), UNENROLLED: unenrolled.drop("_who")}
+    rows = with_events(subjects.select("study_id", *SUBJECT_FIELDS), records)
+    flat = rows.select("row_id", "study_id", *REPORT_COLUMNS)
+    return {FLAT_INPUT: flat, UNENROLLED: unenrolled_events(subjects, records)}
+
+
+def with_events(roster: DataFrame, records: DataFrame) -> DataFrame:
+    """Each row of ``roster`` once for each of its subject's events, or once with nulls if there are none."""
+    found = events(records).select("row_id", "subject_id", *EVENT_FIELDS)
+    event_free = roster.join(found.select("subject_id").distinct(), "subject_id", "left_anti")
+    return lookup(found, roster, "subject_id").unionByName(event_free, allowMissingColumns=True)
+
+
+def unenrolled_events(subjects: DataFrame, records: DataFrame) -> DataFrame:
+    """The events whose subject is missing or not on the roster. Strangers are few, so no event need be shuffled."""
+    found, who = events(records), F.struct("subject_id").alias("_who")
+    strangers = found.select("subject_id").distinct().join(subjects, "subject_id", "left_anti")
+    return lookup(found.select("*", who), checkpoint(strangers.select(who)), "_who", "left_semi").drop("_who")

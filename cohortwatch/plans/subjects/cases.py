@@ -5,14 +5,15 @@ from pyspark.sql import functions as F
 
 from cohortwatch import limits
 from cohortwatch.functions.flags import is_fatal, is_serious, led_to_discontinuation
+from cohortwatch.functions.subjects import study_day
 from cohortwatch.operators.ordering import number_rows
 from cohortwatch.operators.skew import lookup, split_large_groups
 from cohortwatch.plans.populations import events
 from cohortwatch.sources.store import Store, Table
 from cohortwatch.sources.workspace import stage
 
-PROFILES = Table("profiles", format="json")
-LONG_PROFILES = Table("long_profiles", format="text", partition_by="subject")
+# JSON Lines. Rows are parted by a space and bring their own line breaks, so that one record can take many rows.
+PROFILES = Table("profiles", format="text", options=(("lineSep", " "),))
 
 # The listing's categories, gravest first.
 CATEGORIES = ("death", "serious", "discontinuation")
@@ -35,12 +36,11 @@ def significant_events(records: DataFrame, subjects: DataFrame) -> DataFrame:
     )
     order = [F.asc_nulls_last(name) for name in ("gravity", "randomisation_id", "start_date", "row_id")]
     facts = subjects.select("subject_id", "sex", "age", "first_dose_date")
-    days = F.datediff("start_date", "first_dose_date")
     return lookup(number_rows(listed, order, ["study_id"]), facts, "subject_id", "left").select(
         *("row_id", "study_id", "row_no"),
         F.element_at(F.lit(list(CATEGORIES)), F.col("gravity")).alias("category"),
         *("randomisation_id", "sex", "age", "pt", "start_date"),
-        F.when(days >= 0, days + 1).otherwise(days).alias("study_day"),
+        study_day("start_date").alias("study_day"),
         "narrative",
     )
 
@@ -48,9 +48,9 @@ def significant_events(records: DataFrame, subjects: DataFrame) -> DataFrame:
 def store_profiles(subjects: DataFrame, records: DataFrame, store: Store) -> DataFrame:
     """Store one JSON record for each subject, with a ``timeline`` of their events by start date, undated ones last.
 
-    An ordinary subject is a line of ``PROFILES``. One with too many events to gather is range-sorted into
-    pieces, and these are streamed into a JSON document of its own under ``LONG_PROFILES``. Only the frame
-    that is returned, which has every profile, ever holds such a timeline as one value.
+    Every subject is one line of ``PROFILES``, which ``spark.read.json`` or any reader of JSON Lines can take. A subject
+    with too many events to gather is range-sorted into pieces, and these are streamed into that line. Only the frame
+    that is returned ever holds such a timeline as one value.
     """
     event = F.struct(*TIMELINE_FIELDS).alias("event")
     entries = events(records).select("subject_id", F.struct(F.isnull("start_date"), "start_date", event).alias("entry"))
@@ -64,7 +64,7 @@ def store_profiles(subjects: DataFrame, records: DataFrame, store: Store) -> Dat
         "timeline",
     )
     if large is None:
-        store.replace({PROFILES: profiles})
+        store.replace({PROFILES: _as_lines(_json_records(profiles))})
         return profiles
 
     counts = large.groupBy("subject_id").agg(F.count("*"), F.count_distinct("entry.event.pt"))
@@ -73,16 +73,26 @@ def store_profiles(subjects: DataFrame, records: DataFrame, store: Store) -> Dat
     piece = F.expr(f"(row_no - 1) div {limits.GROUP_ROWS.of(store.spark)}").alias("piece")
     pieces = stage(numbered.groupBy("subject_id", piece).agg(timeline, F.max("row_no").alias("reached")))
     profiles = profiles.join(heads, "subject_id", "left_anti")
-    store.replace({PROFILES: profiles, LONG_PROFILES: _json_pieces(heads, pieces)})
+    store.replace({PROFILES: _as_lines(_json_records(profiles).union(_json_pieces(heads, pieces)))})
     whole = F.flatten(F.sort_array(F.collect_list(F.struct("piece", "timeline")))["timeline"]).alias("timeline")
     return profiles.union(heads.join(pieces.groupBy("subject_id").agg(whole), "subject_id"))
 
 
+def _as_lines(texts: DataFrame) -> DataFrame:
+    """Put a line break before each text that ``opens`` a record, but for the first of a file."""
+    is_first = F.monotonically_increasing_id() % 2**33 == 0
+    return texts.select(F.concat(F.when(~is_first & F.col("opens"), "\n").otherwise(""), "text").alias("value"))
+
+
+def _json_records(profiles: DataFrame) -> DataFrame:
+    return profiles.select(F.lit(True).alias("opens"), F.to_json(F.struct("*"), _WITH_NULLS).alias("text"))
+
+
 def _json_pieces(heads: DataFrame, pieces: DataFrame) -> DataFrame:
-    """Lines of text in order, which for each ``subject`` make up one JSON document."""
+    """Texts in order, which for each subject make up one JSON record."""
     opening = F.regexp_replace(F.to_json(F.struct(*heads.columns), _WITH_NULLS), r"}\z", ',"timeline":[')
     listed = F.array_join(F.transform("timeline", lambda event: F.to_json(event, _WITH_NULLS)), ",")
     closing = F.when(F.col("reached") == F.col("n_events"), "]}").otherwise(",")
     text = F.concat(F.when(F.col("piece") == 0, opening).otherwise(""), listed, closing)
-    lines = lookup(pieces, heads, "subject_id").select("subject_id", "piece", text).toDF("subject", "piece", "value")
-    return lines.repartition("subject").sortWithinPartitions("subject", "piece").drop("piece")
+    texts = lookup(pieces, heads, "subject_id").select("subject_id", "piece", text.alias("text"))
+    return texts.repartition("subject_id").sortWithinPartitions("subject_id", "piece").selectExpr("piece = 0", "text")

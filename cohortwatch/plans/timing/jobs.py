@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortwatch.plans.timing import durations, follow_up
+from cohortwatch.plans.timing import durations, follow_up, sequences
 from cohortwatch.sources.tables import read_table, read_tables
 
 
@@ -29,3 +29,13 @@ def event_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 def event_duration_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise how long the events of each term last in each cohort."""
     return durations.duration_summary(read_table(spark, data_dir, "ae_records"))
+
+
+def serious_event_precursors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Attach to each serious event the subject's latest earlier event, and say how long before it began."""
+    return sequences.precursors(read_table(spark, data_dir, "ae_records"))
+
+
+def concurrent_term_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find which terms are in progress at the same time, in how many subjects and for how many days."""
+    return sequences.concurrent_terms(*read_tables(spark, data_dir, "subjects", "ae_records"))

@@ -7,7 +7,7 @@ from cohortwatch.functions.cohorts import count_subjects
 from cohortwatch.operators.skew import lookup
 from cohortwatch.plans.populations import pool_placebo
 from cohortwatch.plans.transfers import parsing
-from cohortwatch.plans.transfers.validation import validate
+from cohortwatch.plans.transfers.validation import Validation, validate
 from cohortwatch.sources.store import Store, Table
 from cohortwatch.sources.workspace import checkpoint
 
@@ -23,14 +23,25 @@ def load_transfers(files: DataFrame, lines: DataFrame, store: Store) -> None:
     nor rewritten, and files may be loaded in any order and any number of times.
     """
     validation = validate(files, lines, keep=True)
-    newest = validation.accepted(files).groupBy("trial_code")
-    newest = newest.agg(F.max(F.struct("received_at", "file_id")).alias("transfer"))
+    newest = newest_transfers(files, validation)
     if not store.is_empty():
         stored = store.read(TRANSFERS).select("trial_code", F.struct("received_at", "file_id").alias("stored"))
-        newest = newest.join(stored, "trial_code", "left").where("stored IS NULL OR transfer > stored")
-    winners = checkpoint(newest.select("trial_code", "transfer.*"))
-    records = lookup(parsing.records(validation.parsed), winners.drop("received_at"), "file_id")
-    store.add({TRANSFERS: winners, TRIAL_RECORDS: records, REFUSALS: validation.refusals}, "load")
+        newer = newest.join(stored, "trial_code", "left").where("stored IS NULL OR (received_at, file_id) > stored")
+        newest = checkpoint(newer.drop("stored"))
+    records = transferred_records(validation, newest)
+    store.add({TRANSFERS: newest, TRIAL_RECORDS: records, REFUSALS: validation.refusals}, "load")
+
+
+def newest_transfers(files: DataFrame, validation: Validation) -> DataFrame:
+    """The ``received_at`` and ``file_id`` of each trial's latest accepted file; of tied ones, the highest id."""
+    trials = validation.accepted(files).groupBy("trial_code")
+    newest = trials.agg(F.max(F.struct("received_at", "file_id")).alias("transfer"))
+    return checkpoint(newest.select("trial_code", "transfer.*"))
+
+
+def transferred_records(validation: Validation, transfers: DataFrame) -> DataFrame:
+    """The records of the files in ``transfers``, each with its ``trial_code``."""
+    return lookup(parsing.records(validation.parsed), transfers.drop("received_at"), "file_id")
 
 
 def stored_cohorts(store: Store) -> DataFrame:

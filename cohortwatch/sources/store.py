@@ -7,33 +7,30 @@ Each write goes to a new numbered folder, and an empty marker file, created last
 
 Nothing is overwritten or removed, so a stopped job leaves the earlier result readable, a reader
 never loses files under its feet, and no atomic folder rename is needed, which object stores lack.
-One job writes to a store at a time.
+One job writes to a store at a time. Which files a filter can skip is left to Spark and Parquet.
 """
 
-import json
 import re
 import uuid
-from collections.abc import Collection, Mapping
-from contextlib import closing
+from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial, reduce
 from os import PathLike, fspath
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cohortwatch import limits
 from cohortwatch.session import side_by_side
 from cohortwatch.sources.workspace import literally, locate, new_folder
 
 # A commit is the whole store, or a part on top of earlier commits, or the keyed tables' parts folded together.
 _WHOLE, _PART, _FOLDED = "whole", "part", "folded"
 
-_BUCKET = "in_bucket"
-
 _MARKER = re.compile(r"/commits/(?P<name>(?P<number>\d+)-[0-9a-f]{12}-(?P<label>\w+))\.(?P<kind>\w+)")
 
+_MOST_LISTED_VALUES = 100
+
 
 @dataclass(frozen=True)
 class Table:
@@ -43,17 +40,17 @@ class Table:
     that it writes. Where a key may have many rows, or be left with none, ``listed_in`` names a
     table of the same commit that holds each replaced key once.
 
-    With ``bucket_by``, a column of the key, rows lie in folders by its hash, so that a change to a few
-    keys reads and folds only their buckets. ``partition_by`` gives each value of a column a folder.
+    ``partition_by`` gives each value of a column a folder. ``sorted_by`` lets a filter skip as much,
+    through Parquet's statistics, where the values are too many for that.
     """
 
     name: str
     key: tuple[str, ...] = ()
     listed_in: "Table | None" = None
     format: str = "parquet"
-    rows_per_file: int | None = None
-    bucket_by: str | None = None
+    options: tuple[tuple[str, object], ...] = ()
     partition_by: str | None = None
+    sorted_by: tuple[str, ...] = ()
 
 
 @dataclass(frozen=True, order=True)
@@ -67,20 +64,24 @@ class Commit:
 class Store:
     """A folder of tables that change together.
 
-    Keyed tables, or their changed buckets, are rewritten in one piece whenever they lie in ``max_parts``
-    commits, so reading them stays quick however long a stream runs.
+    Keyed tables are written anew whenever they lie in ``max_parts`` commits, so reading them stays
+    quick however long a stream runs.
     """
 
     def __init__(self, spark: SparkSession, path: str | PathLike, max_parts: int = 32):
         self.spark = spark
         self.path = fspath(path).rstrip("/")
         self._max_parts = max_parts
-        self._schemas: dict[tuple[str, str], StructType] = {}
-        self._layouts: dict[str, dict] = {}
+        self._schemas: dict[str, StructType] = {}
 
     def commits(self) -> list[Commit]:
         """The commits that make up the store, oldest first. Other numbered folders may be cleared away."""
-        listing = self._listing(f"{self.path}/commits")
+        files, markers = locate(self.spark, f"{self.path}/commits")
+        if not files.exists(markers):
+            return []
+        # All paths come as one string; a call to the JVM for each would slow a long-lived stream.
+        apache, listed = self.spark._jvm.org.apache, files.listStatus(markers)
+        listing = apache.commons.lang3.ArrayUtils.toString(apache.hadoop.fs.FileUtil.stat2Paths(listed))
         found = [
             Commit(int(marker["number"]), f"{self.path}/{marker['name']}", marker["label"], marker["kind"])
             for marker in _MARKER.finditer(listing)
@@ -99,105 +100,50 @@ class Store:
         commits = self._commit(tables, label, _PART)
         keyed = [table for table in tables if table.key]
         if keyed and len(_from_last(_FOLDED, commits)) >= self._max_parts:
-            changed = {table: self._changed_buckets(table, commits) for table in keyed if table.bucket_by}
-            folded = {table: self.read(table, commits, changed.get(table)) for table in keyed}
-            self._commit(folded, "folded", _FOLDED)
-            self._layouts.clear()
-
-    def read(
-        self, table: Table, commits: list[Commit] | None = None, buckets: Collection[int] | None = None
-    ) -> DataFrame:
-        """The current rows of ``table``, or of some ``buckets``. The same ``commits`` give tables as of one moment."""
+            self._commit({table: self.read(table, commits) for table in keyed}, "folded", _FOLDED)
+
+    def read(self, table: Table, commits: list[Commit] | None = None) -> DataFrame:
+        """The current rows of ``table``. The same ``commits`` give several tables as of one moment."""
         commits = commits or self.commits()
         if not commits:
             raise FileNotFoundError(f"Nothing has been committed to {self.path}.")
-        if table.partition_by:
-            return self._stack(table, [commit for commit in commits if commit.kind != _FOLDED]).drop("_commit")
         if not table.key:
-            return self._load(table, [commit for commit in commits if commit.kind != _FOLDED])
+            parts = [commit for commit in commits if commit.kind != _FOLDED]
+            if table.partition_by:
+                return self._stack(table, parts).drop("_commit")
+            return self._load(table, parts, self._schema(table, parts[-1]))
         commits = _from_last(_FOLDED, commits)
-        rows = self._stack(table, commits, buckets)
+        rows = self._stack(table, commits)
         if len(commits) > 1:
             key = F.struct(*table.key)
-            later = self._stack(table.listed_in or table, commits[1:], buckets)
-            later = later.select(key, "_commit").toDF("_key", "_later")
+            later = self._stack(table.listed_in or table, commits[1:]).select(key, "_commit").toDF("_key", "_later")
             rows = rows.join(later, (key == F.col("_key")) & (F.col("_commit") < F.col("_later")), "left_anti")
         return rows.drop("_commit")
 
-    def read_buckets_of(self, table: Table, keys: DataFrame) -> DataFrame:
-        """The current rows of just those buckets that the ``bucket_by`` column of ``keys`` falls into."""
-        commits = self.commits()
-        buckets = keys.select(_bucket(table, self._layout(table, commits[-1])["n_buckets"])).distinct().collect()
-        return self.read(table, commits, {bucket for (bucket,) in buckets})
-
     def newest_folder(self, table: Table) -> str:
-        """Where the last commit put ``table``. After :meth:`replace` any Parquet reader can take it from there."""
+        """Where the last commit put ``table``. After :meth:`replace` any reader can take it from there."""
         return f"{self.commits()[-1].folder}/{table.name}"
 
-    def _load(self, table: Table, commits: list[Commit], schema: StructType | None = None) -> DataFrame:
-        folders = [folder for commit in commits for folder in self._folders(table, commit)]
-        schema = schema or self._schemas.get((commits[-1].folder, table.name))
-        return self.spark.read.load(folders, table.format, schema)
+    def _schema(self, table: Table, commit: Commit) -> StructType:
+        folder = f"{commit.folder}/{table.name}"
+        source = (f"{folder}.columns", "parquet") if table.partition_by else (folder, table.format)
+        return self._schemas.get(folder) or self.spark.read.load(literally(source[0]), source[1]).schema
 
-    def _stack(self, table: Table, commits: list[Commit], buckets: Collection[int] | None = None) -> DataFrame:
+    def _load(self, table: Table, commits: list[Commit], schema: StructType) -> DataFrame:
+        return self.spark.read.load([literally(f"{it.folder}/{table.name}") for it in commits], table.format, schema)
+
+    def _stack(self, table: Table, commits: list[Commit]) -> DataFrame:
         """The rows of all ``commits``, each with the number of the ``_commit`` that wrote it."""
-        if table.bucket_by or table.partition_by:
-            schema = StructType.fromJson(self._layout(table, commits[-1])["schema"])
-        else:
-            schema = self._load(table, commits[-1:]).schema
-        parts = [
-            self.spark.read.load(folders, table.format, schema).select(*schema.names, F.lit(commit.number))
-            for commit in commits
-            if (folders := self._folders(table, commit, buckets))
-        ]
-        if not parts:
-            return self.spark.createDataFrame([], schema).limit(0).withColumn("_commit", F.lit(0))
+        schema = self._schema(table, commits[-1])
+        parts = (self._load(table, [commit], schema).select(*schema.names, F.lit(commit.number)) for commit in commits)
         return reduce(DataFrame.union, parts).toDF(*schema.names, "_commit")
 
-    def _folders(self, table: Table, commit: Commit, buckets: Collection[int] | None = None) -> list[str]:
-        if not table.bucket_by:
-            return [literally(f"{commit.folder}/{table.name}")]
-        wanted = (entry for entry in self._layout(table, commit)["buckets"] if buckets is None or entry[0] in buckets)
-        return [literally(f"{self.path}/{name}/{table.name}/{_BUCKET}={bucket}") for bucket, name in wanted]
-
-    def _changed_buckets(self, table: Table, commits: list[Commit]) -> set[int]:
-        parts = _from_last(_FOLDED, commits)[1:]
-        return {bucket for commit in parts for bucket, _ in self._layout(table.listed_in or table, commit)["buckets"]}
-
-    def _layout(self, table: Table, commit: Commit) -> dict:
-        """What files cannot say where there are none: the schema, and which commit's folder holds which bucket."""
-        path = f"{commit.folder}/{table.name}/_layout.json"
-        if path not in self._layouts:
-            files, located = locate(self.spark, path)
-            with closing(files.open(located)) as stream:
-                self._layouts[path] = json.loads(stream.readAllBytes())
-        return self._layouts[path]
-
-    def _listing(self, folder: str) -> str:
-        """The paths in a folder as one string; a call to the JVM for each would slow a long-lived stream."""
-        files, located = locate(self.spark, folder)
-        if not files.exists(located):
-            return ""
-        apache = self.spark._jvm.org.apache
-        return apache.commons.lang3.ArrayUtils.toString(apache.hadoop.fs.FileUtil.stat2Paths(files.listStatus(located)))
-
-    def _write(self, table: Table, rows: DataFrame, name: str, kind: str, earlier: list[Commit]) -> None:
-        folder, layout = f"{self.path}/{name}/{table.name}", {"schema": rows.schema.jsonValue()}
-        if table.bucket_by:
-            inherited = earlier and kind != _WHOLE and self._layout(table, earlier[-1])["n_buckets"]
-            layout["n_buckets"] = inherited or limits.store_buckets(self.spark)
-            rows = rows.withColumn(_BUCKET, _bucket(table, layout["n_buckets"])).hint("rebalance", _BUCKET)
-        writer = rows.write.option("ignoreNullFields", False).option("maxRecordsPerFile", table.rows_per_file or 0)
-        writer.save(folder, table.format, partitionBy=_BUCKET if table.bucket_by else table.partition_by)
-        if table.bucket_by:
-            layout["buckets"] = [(int(it), name) for it in re.findall(rf"/{_BUCKET}=(\d+)[,}}]", self._listing(folder))]
-            if kind == _FOLDED:
-                base, changed = _from_last(_FOLDED, earlier)[0], self._changed_buckets(table, earlier)
-                layout["buckets"] += [it for it in self._layout(table, base)["buckets"] if it[0] not in changed]
-        if table.bucket_by or table.partition_by:
-            files, located = locate(self.spark, f"{folder}/_layout.json")
-            with closing(files.create(located, False)) as stream:
-                stream.write(json.dumps(layout).encode())
+    def _write(self, commit_folder: str, table: Table, rows: DataFrame) -> None:
+        folder, ordered = f"{commit_folder}/{table.name}", rows.orderBy(*table.sorted_by) if table.sorted_by else rows
+        ordered.write.save(folder, table.format, partitionBy=table.partition_by, **dict(table.options))
+        if table.partition_by:
+            # Without rows such a table has no file to say what its columns are.
+            rows.limit(0).write.parquet(f"{folder}.columns")
 
     def _commit(self, tables: Mapping[Table, DataFrame], label: str, kind: str) -> list[Commit]:
         """Write and commit ``tables``. Returns the earlier commits and this one."""
@@ -206,13 +152,14 @@ class Store:
         earlier = self.commits()
         number = earlier[-1].number + 1 if earlier else 1
         name = f"{number:06d}-{uuid.uuid4().hex[:12]}-{label}"
-        side_by_side(self.spark, *(partial(self._write, *entry, name, kind, earlier) for entry in tables.items()))
+        folder = f"{self.path}/{name}"
+        side_by_side(self.spark, *(partial(self._write, folder, *entry) for entry in tables.items()))
         if self.commits() != earlier:
             raise RuntimeError(f"Another job wrote to {self.path} meanwhile; nothing was committed.")
         files, marker = locate(self.spark, f"{self.path}/commits/{name}.{kind}")
         files.create(marker, False).close()
-        self._schemas = {(f"{self.path}/{name}", table.name): rows.schema for table, rows in tables.items()}
-        return [*earlier, Commit(number, f"{self.path}/{name}", label, kind)]
+        self._schemas = {f"{folder}/{table.name}": rows.schema for table, rows in tables.items()}
+        return [*earlier, Commit(number, folder, label, kind)]
 
 
 def output_store(spark: SparkSession, output_dir: str | PathLike | None, purpose: str) -> Store:
@@ -220,9 +167,17 @@ def output_store(spark: SparkSession, output_dir: str | PathLike | None, purpose
     return Store(spark, output_dir or new_folder(spark, purpose))
 
 
-def _bucket(table: Table, n_buckets: int) -> Column:
-    """Keys are hashed as text, so that an int finds the bucket of the equal bigint."""
-    return F.pmod(F.xxhash64(F.col(table.bucket_by).cast("string")), F.lit(n_buckets))
+def narrowed_to(stored: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
+    """``stored`` under a filter that reaches its scan and keeps at least the rows with a ``wanted`` value of ``column``.
+
+    The filter lists the values if they are few, and otherwise gives their range. Null is never wanted.
+    """
+    value, kind = F.col(column), wanted.schema[column].dataType
+    listed = wanted.select(value.cast("string")).distinct().take(_MOST_LISTED_VALUES + 1)
+    if len(listed) <= _MOST_LISTED_VALUES:
+        return stored.where(value.isin([F.lit(text).cast(kind) for (text,) in listed]))
+    ends = wanted.agg(F.min(value).cast("string"), F.max(value).cast("string")).first()
+    return stored.where(value.between(*(F.lit(text).cast(kind) for text in ends)))
 
 
 def _from_last(kind: str, commits: list[Commit]) -> list[Commit]:

@@ -1,6 +1,7 @@
 """Results kept current while records, corrections and CSV lines arrive.
 
-Safety data can be months late and still counts, so there are no watermarks: no row is ever too late.
+Safety data can be months late and still counts, so no row is ever too late. Only ``bursts`` has a
+watermark, and it keeps late rows in a table of their own.
 Each function takes streaming DataFrames and a store, and returns a ``StoredStream`` for the caller to
 start. Starting it again on the same store resumes where it stopped.
 """

@@ -1,12 +1,15 @@
 """Folders of Parquet files as streams, with a declared schema."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from cohortwatch.plans.corrections.refreshing import batches_by_arrival
 from cohortwatch.sources.store import Store, Table
 from cohortwatch.sources.tables import FEED_FIELDS, read_table, table_path
+from cohortwatch.sources.workspace import literally
 
 BATCH_BYTES = 64 * 2**30
 
@@ -36,7 +39,7 @@ def replay(data_dir: str, table: str, store: Store, columns: Sequence[str] | Non
     landing = Store(spark, f"{store.path}/feeds/{table}")
     if landing.is_empty() and _files_and_bytes(spark, folder)[0] < REPLAY_BATCHES:
         rows = read_table(spark, data_dir, table)
-        pieces = Table(table, rows_per_file=math.ceil(rows.count() / REPLAY_BATCHES))
+        pieces = Table(table, options=(("maxRecordsPerFile", math.ceil(rows.count() / REPLAY_BATCHES)),))
         landing.replace({pieces: rows.select(*(columns or FEED_FIELDS[table]))})
     if not landing.is_empty():
         folder = landing.newest_folder(Table(table))
@@ -45,5 +48,26 @@ def replay(data_dir: str, table: str, store: Store, columns: Sequence[str] | Non
     return read_feed(spark, folder, table, columns, min(share, BATCH_BYTES))
 
 
+def replay_by_arrival(data_dir: str, table: str, store: Store) -> Iterator[DataFrame]:
+    """A table at rest as a stream in order of ``received_at``, which is given again whenever it has more to read.
+
+    Spark orders files by their time stamps alone, so the caller must catch up before the next part is delivered.
+    A resumed replay goes on after the last delivered part.
+    """
+    spark, changes = store.spark, read_table(store.spark, data_dir, table)
+    landing, delivered = Store(spark, f"{store.path}/feeds/{table}"), Table(table)
+    feed = read_feed(spark, f"{literally(landing.path)}/*/{table}", table, batch_bytes=2**62)
+    if not landing.is_empty():
+        yield feed
+        if reached := landing.read(delivered).agg(F.max("received_at").cast("string")).first()[0]:
+            changes = changes.where(F.col("received_at") > F.lit(reached).cast("timestamp_ntz"))
+        if changes.isEmpty():
+            return
+    n_batches = max(REPLAY_BATCHES, math.ceil(_files_and_bytes(spark, table_path(data_dir, table))[1] / BATCH_BYTES))
+    for batch in batches_by_arrival(changes, n_batches):
+        landing.add({delivered: batch}, "delivery")
+        yield feed
+
+
 def _files_and_bytes(spark: SparkSession, folder: str) -> tuple[int, int]:
     return spark.read.load(folder, "binaryFile").selectExpr("count(*)", "coalesce(sum(length), 0)").first()

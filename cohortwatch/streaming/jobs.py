@@ -2,11 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortwatch.plans.corrections.merging import VERSIONS
 from cohortwatch.sources.store import output_store
 from cohortwatch.sources.tables import read_table
-from cohortwatch.streaming import counts, loading, monitoring
-from cohortwatch.streaming.feeds import replay
+from cohortwatch.streaming import bursts, counts, loading, monitoring
+from cohortwatch.streaming.feeds import replay, replay_by_arrival
 
 _SUBJECT_IN_COHORT = ("subject_id", "group_number", "group_label", "treatment_assignment")
 _ENTRY = ("row_id", "study_id", "entered_at")
@@ -72,4 +71,12 @@ def stream_change_upsert(spark: SparkSession, data_dir: str, output_dir: str | N
     """Keep the latest state of every corrected record, from a feed that is late, out of order and repeated."""
     store = output_store(spark, output_dir, "live-versions")
     loading.keep_latest_versions(replay(data_dir, "ae_changes", store), store).catch_up()
-    return store.read(VERSIONS)
+    return store.read(loading.VERSIONS)
+
+
+def stream_correction_bursts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Group each study's corrections into bursts of editing as they arrive, and set late ones aside."""
+    store = output_store(spark, output_dir, "bursts")
+    for changes in replay_by_arrival(data_dir, "ae_changes", store):
+        bursts.track_bursts(changes, store).catch_up()
+    return bursts.all_bursts(store)

@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortwatch.functions.expressions import named, sums
-from cohortwatch.plans.corrections.merging import VERSIONS, latest_changes
+from cohortwatch.plans.corrections.merging import latest_changes
 from cohortwatch.plans.transfers import parsing
 from cohortwatch.sources.store import Store, Table
 from cohortwatch.sources.workspace import checkpoint
 from cohortwatch.streaming.sinks import StoredStream
 
 LOAD_LOG = Table("load_log")
+VERSIONS = Table("records", key=("row_id",))
 
 
 def load_lines(lines: DataFrame, files: DataFrame, store: Store) -> StoredStream:

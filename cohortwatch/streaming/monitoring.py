@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortwatch.functions.cohorts import PLACEBO_KEY
-from cohortwatch.functions.flags import is_fatal, is_related, is_serious
+from cohortwatch.functions.flags import is_dose_limiting, is_fatal, is_serious
 from cohortwatch.operators.skew import lookup
 from cohortwatch.plans.populations import in_cohorts
 from cohortwatch.sources.store import Store, Table
@@ -14,9 +14,9 @@ from cohortwatch.streaming.sinks import StoredStream, first_sightings, with_stor
 ALERTS = Table("alerts")
 
 SIGNALS = Table("signals", key=("study_id", "cohort"))
-WATCHED = Table("watched_cohorts", key=SIGNALS.key, bucket_by="study_id")
+WATCHED = Table("watched_cohorts", key=SIGNALS.key)
 
-FOLLOW_UPS = Table("follow_ups", key=("row_id", "share"), bucket_by="row_id")
+FOLLOW_UPS = Table("follow_ups", key=("row_id", "share"))
 
 
 def raise_alerts(records: DataFrame, studies: DataFrame, store: Store) -> StoredStream:
@@ -39,7 +39,7 @@ def watch_stopping_rule(records: DataFrame, store: Store, n_subjects: int = 2) -
     those and the count in one row for each cohort, so a batch reads no more as records pile up.
     """
     cohort, subject = list(SIGNALS.key), [*SIGNALS.key, "subject_id"]
-    qualifies = is_related() & (is_serious() | (F.col("severity_label") == "Severe")) & F.isnotnull("subject_id")
+    qualifies = is_dose_limiting() & F.isnotnull("subject_id")
     affected = in_cohorts(records).where(qualifies & (F.col("cohort") != PLACEBO_KEY))
     affected = affected.select(*subject, F.struct("entered_at", "row_id", "subject_id").alias("entry"))
 

@@ -30,14 +30,15 @@ class StoredStream:
     rows: DataFrame
     store: Store
     update: Update
+    mode: str = "update"
 
     def start(self, **trigger) -> StreamingQuery:
         """Start or resume, with the arguments of ``DataStreamWriter.trigger``, such as ``processingTime``."""
-        writer = self.rows.writeStream.outputMode("update").foreachBatch(self._commit)
+        writer = self.rows.writeStream.outputMode(self.mode).foreachBatch(self._commit)
         if trigger:
             writer = writer.trigger(**trigger)
         with _state_defaults(self.rows.sparkSession):
-            return writer.start(checkpointLocation=f"{self.store.path}/progress")
+            return writer.start(checkpointLocation=_progress_folder(self.store))
 
     def catch_up(self) -> None:
         """Process everything that has arrived so far, batch by batch, and stop."""
@@ -52,6 +53,17 @@ class StoredStream:
             self.store.add(self.update(batch), label)
 
 
+def read_state(store: Store, operator: str) -> DataFrame:
+    """The ``key`` and ``value`` of what the named operator of a store's stream remembers after its last batch."""
+    folder, reader = _progress_folder(store), store.spark.read
+    found = reader.load(folder, "state-metadata").where(F.col("operatorName") == operator).first()
+    return reader.load(folder, "statestore", operatorId=found.operatorId)
+
+
+def _progress_folder(store: Store) -> str:
+    return f"{store.path}/progress"
+
+
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """Fill in the state settings that the session leaves open. A stream keeps those it is started with.
@@ -64,6 +76,7 @@ def _state_defaults(spark: SparkSession) -> Iterator[None]:
     defaults = {
         "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+        "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
         "spark.sql.shuffle.partitions": str(max(spark.sparkContext.defaultParallelism, least)),
     }
     unset = [name for name in defaults if spark.conf.get(name, None) is None]
@@ -110,8 +123,8 @@ def merged_with_stored(rows: DataFrame, store: Store, table: Table, combine: Seq
 
 
 def with_stored(rows: DataFrame, store: Store, table: Table) -> DataFrame:
-    """``rows``, and the stored rows of ``table`` that share their key. Only the buckets concerned are read."""
+    """``rows``, and the stored rows of ``table`` that share their key."""
     if store.is_empty():
         return rows
-    stored = store.read_buckets_of(table, rows) if table.bucket_by else store.read(table)
+    stored = store.read(table)
     return stored.join(broadcast_if_small(rows.select(*table.key)), list(table.key), "left_semi").unionByName(rows)

@@ -111,7 +111,7 @@ class AwkwardTrials:
     def tables(self) -> dict[str, list[dict]]:
         records = self._records()
         return {
-            "subjects": self.subjects,
+            "subjects": self.subjects + self._open_label_subjects(),
             "ae_records": records,
             "ae_changes": self._changes(records),
             "studies": self._studies(),
@@ -151,6 +151,11 @@ class AwkwardTrials:
             "prior_subject_id": priors.get(number),
         }
 
+    def _open_label_subjects(self) -> list[dict]:
+        """The subjects of study 8, which has no placebo, are much like those of the other studies."""
+        like = {"study_id": 8, "treatment_assignment": "Active", "prior_subject_id": None}
+        return [subject | like | {"subject_id": f"T{at:02d}"} for at, subject in enumerate(self.subjects[:20])]
+
     def _content(self) -> dict:
         """A study and the sixteen report columns."""
         subject = self.subjects[7] if self.random.random() < 0.3 else self.pick(*self.subjects)
@@ -205,10 +210,11 @@ class AwkwardTrials:
         return self.random.sample(changes, len(changes))
 
     def _studies(self) -> list[dict]:
-        compounds = {1: "A", 2: "A", 3: "A", 4: "B", 7: "C"}
+        compounds = {1: "A", 2: "A", 3: "A", 4: "B", 7: "C", 8: "A"}
         return [
             {"study_id": study, "study_code": "code", "compound": compound}
             | ({} if study == 3 else {"cutoff_date": day(30)})
+            | ({} if study in (2, 4) else {"opened_on": day(10 * study - 1080)})
             for study, compound in compounds.items()
         ]
 

@@ -1,7 +1,5 @@
 """Merging and refreshing give one result, however the changes are batched."""
 
-from pathlib import Path
-
 from cohortwatch.catalog import defining_sql
 from cohortwatch.plans.corrections import merging, refreshing
 from cohortwatch.sources.tables import read_tables
@@ -40,15 +38,23 @@ def test_a_moved_record_recounts_its_two_studies_and_no_other(spark, store):
     assert rows_of(store.read(refreshing.STUDIES, [refresh])) == [(1,), (2,)]
 
 
-def test_a_batch_for_one_study_reads_only_its_buckets(spark, store, configure, monkeypatch):
-    configure({"spark.cohortwatch.storeBuckets": "16"})
-    rashes = [{"study_id": at // 2, "subject_id": str(at), "pt": "Rash"} for at in range(80)]
+def test_a_batch_for_one_study_reads_little_of_the_others(spark, store, configure, rows_read):
+    configure({"spark.sql.shuffle.partitions": "16", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    rashes = [{"study_id": at // 2, "subject_id": str(at), "pt": "Rash"} for at in range(8000)]
     refreshing.store_counts(records_frame(spark, rashes), store)
-    read, frames = store.read, []
-    monkeypatch.setattr(store, "read", lambda *arguments: frames.append(read(*arguments)) or frames[-1])
     deletion = {"change_id": 1, "change_kind": "delete", "row_id": 1, "study_id": 0}
+    rows_read()
 
     refreshing.refresh_counts(frame(spark, "ae_changes", [deletion]), store)
 
-    assert [Path(file).parents[1].name for each in frames for file in each.inputFiles()] == ["places", "records"]
-    assert sorted(row.study_id for row in read(refreshing.COUNTS).collect()) == list(range(1, 40))
+    # One of the sixteen files of places, and one of those of records.
+    assert 0 < sum(rows_read()) < 3 * len(rashes) / 16
+    assert sorted(row.study_id for row in store.read(refreshing.COUNTS).collect()) == list(range(1, 4000))
+
+
+def test_a_merge_reads_no_stored_row(spark, store, rows_read):
+    merging.store_records(records_frame(spark, [{"pt": "Rash"}] * 3), store)
+    assert merging.current_records(store).count() == 3
+    rows_read()
+    merging.merge_changes(frame(spark, "ae_changes", [{"change_id": 1, "change_kind": "delete", "row_id": 2}]), store)
+    assert sum(rows_read()) == 0 and rows_of(merging.current_records(store).select("row_id")) == [(1,), (3,)]

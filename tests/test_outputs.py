@@ -9,6 +9,7 @@ import pytest
 from cohortwatch.catalog import JOBS, defining_sql
 from cohortwatch.cli import main
 from cohortwatch.plans.subjects.assembly import UNENROLLED
+from cohortwatch.plans.subjects.cases import PROFILES
 from cohortwatch.plans.terms import recoding
 from cohortwatch.sources.tables import read_tables
 from tests.comparing import assert_matches_sql, rows_of
@@ -34,10 +35,14 @@ def test_every_event_is_assembled_or_quarantined(spark, awkward_dir, awkward_tab
     assert Counter(row.row_id for row in assembled.collect() + quarantined) == Counter(events)
 
 
+def stored_profiles(store) -> list[dict]:
+    files = Path(store.newest_folder(PROFILES)).glob("part-*")
+    return [json.loads(line) for file in files for line in file.read_bytes().splitlines()]
+
+
 def test_profiles_are_one_json_record_for_each_subject(spark, awkward_dir, awkward_tables, store):
     JOBS["subject_profiles"](spark, awkward_dir, store.path)
-    files = Path(store.path).rglob("part-*.json")
-    written = [json.loads(line) for file in files for line in file.read_bytes().splitlines()]
+    written = stored_profiles(store)
     enrolled = [subject["subject_id"] for subject in awkward_tables["subjects"]]
     assert sorted(profile["subject_id"] for profile in written) == enrolled
     assert all(len(profile["timeline"]) == profile["n_events"] and "age" in profile for profile in written)
@@ -53,12 +58,9 @@ def test_a_subject_with_a_third_of_all_events_is_one_record_too(spark, tmp_path,
     profiles = JOBS["subject_profiles"](spark, data_dir, store.path)
 
     assert_matches_sql(profiles, defining_sql("subject_profiles"), data_dir)
-    long = [json.loads(file.read_bytes()) for file in Path(store.path).rglob("part-*.txt")]
-    files = Path(store.path).rglob("part-*.json")
-    short = [json.loads(line) for file in files for line in file.read_bytes().splitlines()]
     as_json = profiles.selectExpr("to_json(struct(*), map('ignoreNullFields', 'false'))").collect()
-    assert len(long) == 2
-    assert sorted(long + short, key=repr) == sorted((json.loads(row[0]) for row in as_json), key=repr)
+    assert sorted(stored_profiles(store), key=repr) == sorted((json.loads(row[0]) for row in as_json), key=repr)
+    assert rows_of(spark.read.json(store.newest_folder(PROFILES), profiles.schema)) == rows_of(profiles)
 
 
 def test_the_command_line_lists_and_runs_jobs(spark, awkward_dir, tmp_path, capsys):

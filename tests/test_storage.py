@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cohortwatch.sources import workspace
-from cohortwatch.sources.store import Store, Table
+from cohortwatch.sources.store import Store, Table, narrowed_to
 from tests.comparing import rows_of
 
 LOG = Table("log")
@@ -40,20 +40,14 @@ def test_commits_append_or_replace_by_key_whenever_they_are_folded(spark, tmp_pa
     assert rows_of(reopened.read(MEMBERS)) == [("a", 2), ("a", 3), ("c", 1)]
 
 
-def test_folding_leaves_untouched_buckets_where_they_are(spark, tmp_path, pairs, configure):
-    groups = Table("groups", key=("key",), bucket_by="key")
-    members = Table("members", key=("key",), listed_in=groups, bucket_by="key")
-    store, expected = Store(spark, tmp_path, max_parts=2), {key: 0 for key in (*"abcdefghijklmnop", None)}
-    store.add({groups: pairs(*expected.items()), members: pairs(*expected.items())})
-    before = set(store.read(members).inputFiles())
-    configure({"spark.cohortwatch.storeBuckets": "3"})
-    store.add({groups: pairs(("a", 1)), members: pairs(("a", 1))})
-    emptied = rows_of(store.read_buckets_of(members, pairs((None, 0))))
-    store.add({groups: pairs(*emptied), members: pairs()})
-
-    after = Store(spark, tmp_path).read(members)
-    assert set(rows_of(after)) == (expected | {"a": 1}).items() - emptied
-    assert store.commits()[-1].label == "folded" and len(before - set(after.inputFiles())) == 2 < len(before)
+@pytest.mark.parametrize("wanted", [[], [7, 7990], range(1000, 1300)])
+def test_a_filter_on_a_sorted_table_skips_most_of_it(spark, store, configure, rows_read, wanted):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    table = Table("numbers", sorted_by=("id",))
+    store.replace({table: spark.range(8000).repartition(5)})
+    narrowed = narrowed_to(store.read(table), spark.createDataFrame([(it,) for it in wanted], "id bigint"), "id")
+    rows_read()
+    assert {row.id for row in narrowed.collect()} == set(wanted) and sum(rows_read()) < 3000
 
 
 def test_a_partitioned_table_without_rows_keeps_its_columns(spark, store, pairs):

@@ -16,7 +16,8 @@ from cohortwatch.streaming.sinks import StoredStream
 from tests.comparing import assert_matches_sql, rows_of
 from tests.inventing import FIELDS, MIDNIGHT, arrow_table, frame
 
-STREAMS = [name for name in JOBS if name.startswith("stream_")]
+# Bursts take further batches as their watermark moves, and have tests of their own.
+STREAMS = [name for name in JOBS if name.startswith("stream_") and name != "stream_correction_bursts"]
 
 
 @pytest.fixture(scope="module")
