@@ -1,8 +1,11 @@
 """Regular expressions over bytes as minimal deterministic automata in transition arrays."""
 
+import re
+from collections import deque
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from re import _compiler, _parser
+from functools import cache
+from typing import NamedTuple
 
 import numpy as np
 
@@ -13,6 +16,11 @@ START = 0
 _LANE_BYTES = 1024
 _MOST_STATES = 100_000
 
+# The pieces of a pattern: a set, an escape, the opening of a group, a counted repeat, or one byte.
+_PIECE = re.compile(rb"(?s)\[\^?\]?(?:\\.|[^\]\\])*\]|\\x..|\\.|\((?:\?(?:[is]*:)?)?|\{(?:\d+|\d*,\d*)\}|.")
+_INEXPRESSIBLE = re.compile(rb"[$^*+?]|\(\?|\\[0-9AbBZ]")
+_REPEATS = {b"*": (0, None), b"+": (1, None), b"?": (0, 1)}
+
 
 @dataclass(frozen=True)
 class Automaton:
@@ -75,21 +83,28 @@ def compile_patterns(patterns: Sequence[bytes], backwards: bool = False, anywher
     With ``backwards`` it expects the bytes in reverse order.
     """
     graph = _Graph(len(patterns), backwards)
-    parsed = [_parser.parse(pattern) for pattern in patterns]
-    start = graph.closure([graph.add(items, items.state.flags, final) for final, items in enumerate(parsed)])
+    parsed = (_choices(deque(_PIECE.findall(re.compile(pattern).pattern)), b"") for pattern in patterns)
+    start = graph.closure([graph.add(choices, final) for final, choices in enumerate(parsed)])
     reads = np.array([np.ones(256, bool), *(allowed for allowed, _ in graph.reads.values())])
     _, examples, classes = np.unique(reads.T, axis=0, return_index=True, return_inverse=True)
 
     # Subset construction: a state stands for all the places in the patterns that the input may have reached.
     subsets, numbers, moves = [start], {start: START}, []
+    accepted = {place: np.flatnonzero(allowed[examples]).tolist() for place, (allowed, _) in graph.reads.items()}
+
+    @cache
+    def state_at(*targets: int) -> int:
+        reached = graph.closure(targets) | start if anywhere else graph.closure(targets)
+        if numbers.setdefault(reached, len(subsets)) == len(subsets):
+            subsets.append(reached)
+        return numbers[reached]
+
     for subset in subsets:
-        steps = [graph.reads[place] for place in subset if place in graph.reads]
-        for byte in examples:
-            reached = graph.closure([target for allowed, target in steps if allowed[byte]])
-            reached = reached | start if anywhere else reached
-            if numbers.setdefault(reached, len(subsets)) == len(subsets):
-                subsets.append(reached)
-            moves.append(numbers[reached])
+        by_class = [[] for _ in examples]
+        for place in sorted(subset & accepted.keys()):
+            for symbol in accepted[place]:
+                by_class[symbol].append(graph.reads[place][1])
+        moves += (state_at(*targets) for targets in by_class)
         if len(subsets) > _MOST_STATES:
             raise ValueError(f"The patterns need over {_MOST_STATES} states; use fewer counted repeats.")
     accepts = np.array([[final in subset for final in range(len(patterns))] for subset in subsets], bool)
@@ -101,8 +116,9 @@ def _minimise(moves: np.ndarray, accepts: np.ndarray) -> tuple[np.ndarray, np.nd
     """Moore's refinement: states stay merged until what they accept, or where they lead, tells them apart."""
     groups, n_groups = np.zeros(len(moves), np.int32), 0
     while True:
-        behaviour = np.column_stack([accepts, groups, groups[moves]])
-        _, first, groups = np.unique(behaviour, axis=0, return_index=True, return_inverse=True)
+        behaviour = np.column_stack([accepts, groups, groups[moves]]).astype(np.int32)
+        whole_rows = behaviour.view(f"V{behaviour[0].nbytes}").ravel()
+        _, first, groups = np.unique(whole_rows, return_index=True, return_inverse=True)
         if len(first) == n_groups:
             break
         n_groups = len(first)
@@ -111,50 +127,83 @@ def _minimise(moves: np.ndarray, accepts: np.ndarray) -> tuple[np.ndarray, np.nd
     return renumbered[moves[kept]], accepts[kept]
 
 
+class _Item(NamedTuple):
+    """A flag for each byte that may be read, or a group's choices, repeated ``least`` to ``most`` times."""
+
+    content: "np.ndarray | list[list[_Item]]"
+    least: int
+    most: int | None
+
+
+def _choices(pieces: deque[bytes], flags: bytes) -> list[list[_Item]]:
+    """Take the alternatives up to the end of a group from the pieces of a well-formed pattern."""
+    choices = [[]]
+    while pieces and (piece := pieces.popleft()) != b")":
+        if _INEXPRESSIBLE.fullmatch(piece):
+            raise ValueError(f"A deterministic automaton cannot express {piece.decode()} here.")
+        if piece == b"|":
+            choices.append([])
+        elif piece.startswith(b"("):
+            choices[-1].append(_Item(_choices(pieces, flags + piece[2:-1]), *_repeats(pieces)))
+        else:
+            single = re.compile(b"(?%s:%s)" % (flags, piece))
+            allowed = np.array([bool(single.match(bytes([byte]))) for byte in range(256)])
+            choices[-1].append(_Item(allowed, *_repeats(pieces)))
+    return choices
+
+
+def _repeats(pieces: deque[bytes]) -> tuple[int, int | None]:
+    if pieces and pieces[0] in _REPEATS:
+        return _REPEATS[pieces.popleft()]
+    if pieces and pieces[0].startswith(b"{") and pieces[0].endswith(b"}"):
+        bounds = pieces.popleft()[1:-1].split(b",")
+        return int(bounds[0] or 0), int(bounds[-1]) if bounds[-1] else None
+    return 1, 1
+
+
 class _Graph:
     """Thompson's nondeterministic automaton. Place ``i`` is the end of pattern ``i``."""
 
     def __init__(self, n_patterns: int, backwards: bool):
         self.jumps: list[list[int]] = [[] for _ in range(n_patterns)]
         self.reads: dict[int, tuple[np.ndarray, int]] = {}
-        self._backwards = backwards
-
-    def closure(self, places: list[int]) -> frozenset[int]:
-        reached = set(places)
-        while places:
-            further = set(self.jumps[places.pop()]) - reached
-            reached |= further
-            places.extend(further)
-        return frozenset(reached)
-
-    def add(self, items: _parser.SubPattern, flags: int, then: int) -> int:
-        """A place from which reading a match of ``items`` leads to ``then``."""
+        self._backwards, self._closures = backwards, {}
+
+    def closure(self, places: Sequence[int]) -> frozenset[int]:
+        """The places that read or accept, among all that jumps lead to from ``places``."""
+        return frozenset().union(*map(self._beyond, places))
+
+    def _beyond(self, place: int) -> frozenset[int]:
+        if place not in self._closures:
+            reached, waiting = {place}, [place]
+            while waiting:
+                further = set(self.jumps[waiting.pop()]) - reached
+                reached |= further
+                waiting.extend(further)
+            self._closures[place] = frozenset(it for it in reached if not self.jumps[it])
+        return self._closures[place]
+
+    def add(self, content: np.ndarray | list[list[_Item]], then: int) -> int:
+        """A place from which reading one match of ``content`` leads to ``then``."""
+        if isinstance(content, np.ndarray):
+            self.reads[len(self.jumps)] = content, then
+            return self._place()
+        return self._place(*(self._sequence(items, then) for items in content))
+
+    def _sequence(self, items: list[_Item], then: int) -> int:
         for item in items if self._backwards else reversed(items):
-            match item[0].name, item[1]:
-                case ("LITERAL" | "NOT_LITERAL" | "ANY" | "IN", _):
-                    single = _compiler.compile(_parser.SubPattern(_parser.State(), [item]), flags)
-                    allowed = np.array([bool(single.match(bytes([byte]))) for byte in range(256)])
-                    self.reads[len(self.jumps)] = allowed, then
-                    then = self._place()
-                case ("SUBPATTERN", (_, flags_on, flags_off, inner)):
-                    then = self.add(inner, (flags | flags_on) & ~flags_off, then)
-                case ("BRANCH", (_, choices)):
-                    then = self._place(*(self.add(choice, flags, then) for choice in choices))
-                case ("MAX_REPEAT", (least, most, inner)):
-                    then = self._repeat(inner, least, most, flags, then)
-                case (name, _):
-                    raise ValueError(f"A deterministic automaton cannot express {name}.")
+            then = self._repeat(item, then)
         return then
 
-    def _repeat(self, items: _parser.SubPattern, least: int, most: int, flags: int, then: int) -> int:
+    def _repeat(self, item: _Item, then: int) -> int:
         entry = self._place(then)
-        if most == _parser.MAXREPEAT:
-            self.jumps[entry].append(self.add(items, flags, entry))
+        if item.most is None:
+            self.jumps[entry].append(self.add(item.content, entry))
         else:
-            for _ in range(most - least):
-                entry = self._place(then, self.add(items, flags, entry))
-        for _ in range(least):
-            entry = self.add(items, flags, entry)
+            for _ in range(item.most - item.least):
+                entry = self._place(then, self.add(item.content, entry))
+        for _ in range(item.least):
+            entry = self.add(item.content, entry)
         return entry
 
     def _place(self, *jumps: int) -> int:

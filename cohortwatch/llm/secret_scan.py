@@ -39,9 +39,15 @@ BASE_RULES = (
     Rule("hex", rb"[0-9a-f]{16,}"),
 )
 
+# A private key is all between its two armour lines, however it is indented, quoted or escaped. Where the second
+# is missing, it is the header lines and the lines of base 64 that follow the first.
+_ARMOUR = rb"-----%s [A-Z0-9 ]*PRIVATE KEY( BLOCK)?-----"
+_WHOLE_KEY = rb"(-{0,4}[^-])*" + _ARMOUR % b"END"
+_KEY_LINES = rb"""([ \t"',+]*([\r\n]|\\+[rn])[ \t"'>#*]*([A-Za-z-]+: [^\r\n\\]*|[A-Za-z0-9+/=]*))*"""
+
 # Published formats of keys and tokens.
 FORMAT_RULES = (
-    Rule("private_key", rb"-----BEGIN [A-Z ]*PRIVATE KEY-----[A-Za-z0-9+/=\r\n]*(-----END [A-Z ]*PRIVATE KEY-----)?"),
+    Rule("private_key", _ARMOUR % b"BEGIN" + b"(%s|[A-Za-z0-9+/=]*%s)" % (_WHOLE_KEY, _KEY_LINES)),
     Rule("web_token", rb"eyJ[\w-]+\.eyJ[\w-]+\.[\w-]+", 32),
     Rule("bearer", rb"[\w.~+/=-]+", 16, rb"(?i:authorization: *bearer) +"),
     Rule("url_login", rb"[^\s:/@]+:[^\s/@]+@", 4, rb"://"),

@@ -57,7 +57,10 @@ def test_equivalent_patterns_give_the_same_minimal_automaton():
     assert sizes == {5}
 
 
-@pytest.mark.parametrize(("secret", "complaint"), [(rb"(a)\1", "GROUPREF"), (b"^a", "AT"), (b"a*", "empty text")])
+@pytest.mark.parametrize(
+    ("secret", "complaint"),
+    [(rb"(a)\1", r"express \\1"), (b"^a", r"express \^"), (b"a(?=b)", "express"), (b"a+?", "express"), (b"a*", "empty")],
+)
 def test_rules_that_no_automaton_can_scan_for_are_refused(spark, secret, complaint):
     with pytest.raises(ValueError, match=complaint):
         find_secrets(documents(spark, []), [Rule("odd", secret)])
@@ -91,6 +94,20 @@ def test_masking_covers_overlaps_and_leaves_nothing_to_find(spark):
     assert find_secrets(masked).where("size(secrets) > 0").isEmpty()
 
 
+def test_no_line_of_a_private_key_is_left_however_it_is_written(spark):
+    body = ["bWFkZSB1cA" * 6, "Zm9yIHRlc3Rz/+", "QQ=="]
+    headers = ["Proc-Type: 4,ENCRYPTED", "DEK-Info: AES-128-CBC,00FF", ""]
+    texts = {}
+    for lines, kind in ((body, "PRIVATE KEY"), (headers + body, "RSA PRIVATE KEY"), (body, "PGP PRIVATE KEY BLOCK")):
+        for gap in ("\n", "\r\n", "\n    ", "\\n", "\\\\r\\\\n", '\\n" +\n  "', "\n> ", " "):
+            opened = gap.join([f"key: -----BEGIN {kind}-----", *lines])
+            texts[f"{opened}{gap}-----END {kind}-----, and so on"] = "key: [REDACTED], and so on"
+            if gap != " ":
+                texts[f"{opened} (cut off)"] = "key: [REDACTED] (cut off)"
+    masked = collected(redact_secrets(documents(spark, enumerate(texts))))
+    assert {row["doc_id"]: row["text"] for row in masked} == dict(enumerate(texts.values()))
+
+
 def test_no_documents(spark):
     assert collected(find_secrets(redact_secrets(documents(spark, [])))) == []
 
