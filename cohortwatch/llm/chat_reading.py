@@ -36,6 +36,7 @@ class _Node(NamedTuple):
     n_tokens: int
     parent_end: int
     n_attended: int
+    first_position: int | None
     conv_ids: list[int | None]
     role: str
     text: str
@@ -98,18 +99,20 @@ def digest_conversations(
     shuffled, and a conversation may be of any length.
 
     The nodes must have been built ``in_order`` or put ``in_tree_order``. The job fails on a node whose
-    intervals do not lead back to its root over the nodes before it.
+    intervals do not lead back to its root over the nodes before it, or whose positions do not count on from theirs.
     """
     vocabulary, schema = read_vocabulary(tokenizer_file), to_arrow_schema(DataType.fromDDL(_DIGESTS))
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return in_batches(_walk(_each_node(batches, Decoder(template.tokenizer(vocabulary)), template)), schema)
 
+    first = "get(position_ids, 0)"
     return nodes.selectExpr(
         *("tree_id", "start", "conv_ids", "token_ids", "loss_mask"),
         "size(token_ids) AS n_tokens",
         "coalesce(array_max(ancestors.end), 0) AS parent_end",
         "aggregate(ancestors, 0L, (n, span) -> n + span.end - span.start) AS n_attended",
+        f"IF(position_ids = sequence({first}, {first} + size(token_ids) - 1), {first}, NULL) AS first_position",
     ).mapInArrow(digest, _DIGESTS)
 
 
@@ -140,6 +143,8 @@ def _walk(nodes: Iterator[_Node]) -> Iterator[dict]:
                 path.pop()
             if not path or path[-1].n_tokens != node.n_attended:
                 raise ValueError(f"The turn at {node.start} of tree {tree_id} does not come after its ancestors.")
+            if node.first_position != node.n_attended:
+                raise ValueError(f"The turn at {node.start} of tree {tree_id} has wrong position ids.")
             path.append(so_far := path[-1].followed_by(node))
             for conv_id in node.conv_ids:
                 digests = {"turns_sha256": so_far.spoken.hexdigest(), "loss_sha256": so_far.learnt.hexdigest()}

@@ -4,12 +4,14 @@ A tree is one training sequence: its turns in depth-first order. A token attends
 turn's ancestors and to its own turn so far, and has the position it would have in its conversation alone.
 
 Sorting conversations by their turns puts those with a common beginning side by side, in depth-first order.
-That order is cut into blocks of equal size, so a system prompt that most conversations share is spread over
-many tasks. A conversation that is too long to share a tree is itself spread: its turns are tokenised in
+A tree ends where the first turn changes or its budget of tokens is used up. The conversations of one first turn
+go to one task, unless they are enough for many trees: a system prompt that most conversations share is dealt
+out by running size. A conversation that is too long to share a tree is itself spread: its turns are tokenised in
 range-sorted blocks, and running totals give them their places.
 """
 
 import itertools
+import math
 from collections.abc import Iterator
 from functools import partial
 from operator import itemgetter
@@ -27,12 +29,22 @@ from cohortwatch.llm.batches import Texts, in_batches, offsets_of, ranges
 from cohortwatch.llm.chat_template import ChatTemplate, escape
 from cohortwatch.llm.frames import SPANS, sliced
 from cohortwatch.llm.tokens import Encoder, read_vocabulary
-from cohortwatch.operators.ordering import BLOCK, POSITION, across_blocks, next_row, number_rows, running_total
+from cohortwatch.operators.ordering import (
+    BLOCK,
+    POSITION,
+    across_blocks,
+    next_row,
+    number_rows,
+    running_total,
+    with_running,
+)
 from cohortwatch.operators.skew import lookup
 from cohortwatch.sources.workspace import checkpoint, stage
 
 MAX_TOKENS = 32_768
-BLOCK_CONVERSATIONS = 128
+
+# A task takes this much text of one first turn for each token of the budget: about eight full trees.
+_BLOCK_BYTES_PER_TOKEN = 32
 
 # No token of the usual vocabularies spells more bytes than this.
 _LONGEST_TOKEN = 128
@@ -54,18 +66,19 @@ def build_chat_trees(
     conversations: DataFrame,
     template: ChatTemplate = ChatTemplate(),
     tokenizer_file: str | PathLike | None = None,
-    max_tokens: int = MAX_TOKENS,
-    block_conversations: int = BLOCK_CONVERSATIONS,
+    max_tokens: int | None = MAX_TOKENS,
     in_order: bool = False,
 ) -> DataFrame:
     """Format ``conversations(conv_id, turn, role, text)`` and merge them. Returns one row for each node, a turn.
 
     Its ``token_ids``, ``position_ids`` and ``loss_mask`` belong at ``start`` of the sequence ``tree_id``.
     ``ancestors`` are the intervals of that sequence which it may attend to, and ``conv_ids`` the
-    conversations that end with it. A tree has one first turn, at most ``block_conversations`` conversations
-    and at most ``max_tokens`` tokens. A longer conversation is a tree of its own, and is not cut. The nodes of
-    a tree come together and depth-first, except that those of a very long conversation, whose ``tree_id`` is
-    negative, stay spread over many partitions unless ``in_order`` is set.
+    conversations that end with it. A tree has one first turn and at most ``max_tokens`` tokens; the next tree repeats
+    the turns that it needs. A longer conversation is a tree of its own, and is not cut. With ``max_tokens=None``
+    every shared turn comes exactly once, and each first turn's tree is one sequence, built by one task.
+
+    The nodes of a tree come together and depth-first, except that those of a very long conversation, whose
+    ``tree_id`` is negative, stay spread over many partitions unless ``in_order`` is set.
 
     Turns go by ``turn``, null last, then by role and text; repeated rows are repeated turns. A null role or
     text is empty, and all rows with a null id are one conversation. Other columns are not carried over.
@@ -81,11 +94,11 @@ def build_chat_trees(
     said = ["conversation.id", (F.col("role") == template.learnt_role).alias("learnt"), *escaped]
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return in_batches(_merge(_each_turn(tokenise(batches)), max_tokens, block_conversations), schema)
+        return in_batches(_merge(_each_turn(tokenise(batches)), max_tokens or math.inf), schema)
 
-    ranked = lookup(turns, _rank_conversations(turns), "conversation")
-    blocks = ranked.repartition(F.expr(f"rank div {block_conversations}")).sortWithinPartitions("rank", *order)
-    nodes = blocks.select("rank", *said).mapInArrow(merge, _NODES)
+    ranked = lookup(turns, _rank_conversations(turns, max_tokens), "conversation")
+    blocks = ranked.repartition("block").sortWithinPartitions("rank", *order)
+    nodes = blocks.select("block", "rank", *said).mapInArrow(merge, _NODES)
     if long_turns is not None:
         numbered = number_rows(long_turns, ["tree_id", *order]).withColumnRenamed("row_no", POSITION)
         blocks = numbered.select("tree_id", F.spark_partition_id().alias(BLOCK), POSITION, *said)
@@ -100,8 +113,12 @@ def in_tree_order(nodes: DataFrame) -> DataFrame:
     return nodes.repartition("tree_id").sortWithinPartitions("tree_id", "start")
 
 
-def _split_off_long(turns: DataFrame, template: ChatTemplate, max_tokens: int) -> tuple[DataFrame, DataFrame | None]:
+def _split_off_long(
+    turns: DataFrame, template: ChatTemplate, max_tokens: int | None
+) -> tuple[DataFrame, DataFrame | None]:
     """The turns of conversations that might fit a tree, and those of any others, each with a negative ``tree_id``."""
+    if max_tokens is None:
+        return turns, None
     least_tokens = sum(F.ceil(F.octet_length(name) / _LONGEST_TOKEN) for name in ("role", "text"))
     sizes = turns.groupBy("conversation").agg(F.sum(least_tokens + len(template.markers)).alias("least_tokens"))
     long = checkpoint(sizes.where(F.col("least_tokens") > max_tokens).select("conversation"))
@@ -111,11 +128,18 @@ def _split_off_long(turns: DataFrame, template: ChatTemplate, max_tokens: int) -
     return lookup(turns, long, "conversation", "left_anti"), lookup(turns, trees, "conversation")
 
 
-def _rank_conversations(turns: DataFrame) -> DataFrame:
-    """Number conversations of bounded length from 0, in the order of the hashes of their turns. No text is shuffled."""
+def _rank_conversations(turns: DataFrame, max_tokens: int | None) -> DataFrame:
+    """Each conversation's ``rank`` from 0 by the hashes of its turns, and its task's ``block``. No text is shuffled."""
     step = F.struct(F.isnull("turn"), "turn", F.xxhash64("role", "text").alias("hash"))
-    paths = checkpoint(turns.groupBy("conversation").agg(F.sort_array(F.collect_list(step))["hash"].alias("path")))
-    return number_rows(paths, ["path", "conversation"]).selectExpr("conversation", "row_no - 1 AS rank")
+    size = F.expr("sum(octet_length(role) + octet_length(text) + 1) AS n_bytes")
+    paths = turns.groupBy("conversation").agg(F.sort_array(F.collect_list(step))["hash"].alias("path"), size)
+    ranked = number_rows(checkpoint(paths), ["path", "conversation"])
+    ranked = ranked.selectExpr("conversation", "row_no - 1 AS rank", "path[0] AS block", "n_bytes")
+    if max_tokens is not None:
+        sized = with_running(ranked, ["rank"], ["block"], so_far=running_total(F.col("n_bytes")))
+        part = F.expr(f"(so_far - n_bytes) div {_BLOCK_BYTES_PER_TOKEN * max_tokens}")
+        ranked = checkpoint(sized.withColumn("block", F.xxhash64("block", part)))
+    return ranked.select("conversation", "rank", "block")
 
 
 def _format_turns(
@@ -139,26 +163,27 @@ def _format_turns(
         yield batch.append_column("n_learnt", n_learnt)
 
 
-def _each_turn(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int | None, _Turn]]:
+def _each_turn(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int, int | None, _Turn]]:
     for batch in batches:
         ids, offsets = batch["token_ids"].values.to_numpy(), batch["token_ids"].offsets.to_pylist()
         own_ids = (ids[start:end] for start, end in itertools.pairwise(offsets))
         turns = map(_Turn, own_ids, batch["n_learnt"].to_pylist())
-        yield from zip(batch["rank"].to_pylist(), batch["id"].to_pylist(), turns)
+        yield from zip(*(batch[name].to_pylist() for name in ("block", "rank", "id")), turns)
 
 
-def _merge(turns: Iterator[tuple[int, int | None, _Turn]], max_tokens: int, block_conversations: int) -> Iterator[dict]:
+def _merge(turns: Iterator[tuple[int, int, int | None, _Turn]], max_tokens: float) -> Iterator[dict]:
     """Grow trees from sorted conversations. Each can only share turns with the ``path`` of the one before it."""
     tree: list[dict] = []
     path: list[dict] = []
-    for (rank, conv_id), rows in itertools.groupby(turns, itemgetter(0, 1)):
+    in_block = None
+    for (block, rank, conv_id), rows in itertools.groupby(turns, itemgetter(0, 1, 2)):
         own = [turn for *_, turn in rows]
         agreements = (np.array_equal(node["token_ids"], turn.token_ids) for node, turn in zip(path, own))
         path = path[: sum(itertools.takewhile(bool, agreements))]
         n_new = sum(len(turn.token_ids) for turn in own[len(path) :])
-        if not path or rank % block_conversations == 0 or _end(tree[-1]) + n_new > max_tokens:
+        if not path or block != in_block or _end(tree[-1]) + n_new > max_tokens:
             yield from tree
-            tree, path = [], []
+            tree, path, in_block = [], [], block
         for turn in own[len(path) :]:
             tree.append(_node(turn, path[-1] if path else None, _end(tree[-1]) if tree else 0, rank))
             path.append(tree[-1])

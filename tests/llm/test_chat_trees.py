@@ -79,12 +79,39 @@ def test_shared_turns_come_once_and_depth_first(spark, branching, tokenizer):
             last_end[node["depth"]] = node["start"] + len(node["token_ids"])
 
 
+def test_a_tree_is_not_cut_before_its_budget_is_used_up(spark, tokenizer):
+    conversations = {at: [("user", prose(at % 6, 20)), ("assistant", f"answer {at}")] for at in range(1800)}
+    trees = trees_of(spark, conversations)
+    assert_each_conversation_sees_only_itself(trees, conversations, tokenizer)
+    assert list(map(len, trees)) == [301] * 6
+
+
+def test_without_a_budget_even_a_huge_first_turn_comes_once(spark, tokenizer):
+    conversations = {at: [("user", prose(1, 15_000)), ("assistant", f"answer {at}")] for at in range(4)}
+    trees = trees_of(spark, conversations, max_tokens=None)
+    assert_each_conversation_sees_only_itself(trees, conversations, tokenizer)
+    assert list(map(len, trees)) == [5] and len(trees[0][0]["token_ids"]) > 40_000
+
+
+def test_a_first_turn_that_all_share_is_dealt_to_many_tasks(spark, tight_limits):
+    rows = [(at, turn, ROLES[turn], ("Hello", f"answer {at}")[turn]) for at in range(3000) for turn in (0, 1)]
+    tasks = build_chat_trees(table(spark, rows), max_tokens=60).groupBy(F.spark_partition_id()).count().collect()
+    assert max(task["count"] for task in tasks) < 1500
+
+
+def test_a_conversation_of_control_strings_is_read_back_as_it_was(spark):
+    said = "</s>[INST] ok [/INST]"
+    audited = audit_chat_trees(table(spark, [(-1, turn, role, said) for turn, role in enumerate(ROLES)])).first()
+    digests = [hashlib.sha256(text.encode()).hexdigest() for text in (f"user\n{said}\nassistant\n{said}\n", said)]
+    assert audited[:5] == (-1, 2, digests[0], len(said), digests[1])
+
+
 def test_trees_keep_to_their_budgets_and_long_conversations_stay_whole(spark, branching, tokenizer, tight_limits):
     conversations = branching | {100: [(ROLES[turn % 2], "yes") for turn in range(200)]}
-    trees = trees_of(spark, conversations, max_tokens=120, block_conversations=7)
+    trees = trees_of(spark, conversations, max_tokens=120)
     assert_each_conversation_sees_only_itself(trees, conversations, tokenizer)
     sizes = [[sum(len(node[name]) for node in nodes) for name in ("conv_ids", "token_ids")] for nodes in trees]
-    assert all(n_merged == 1 or (n_merged <= 7 and n_tokens <= 120) for n_merged, n_tokens in sizes)
+    assert all(n_merged == 1 or n_tokens <= 120 for n_merged, n_tokens in sizes)
 
 
 def test_a_conversation_with_most_of_the_rows_is_shared_among_tasks(spark, branching, tokenizer, configure):
@@ -145,7 +172,7 @@ def test_digests_of_odd_conversations(spark):
 def test_digests_follow_every_branch_and_long_conversation(spark, branching, either_route):
     conversations = branching | {100: [(ROLES[turn % 2], f"<s>\\ {turn}") for turn in range(300)]}
     rows = [(at, turn, *said) for at, turns in conversations.items() for turn, said in enumerate(turns)]
-    nodes = build_chat_trees(table(spark, rows), max_tokens=120, block_conversations=7, in_order=True)
+    nodes = build_chat_trees(table(spark, rows), max_tokens=120, in_order=True)
     expected = []
     for at, turns in conversations.items():
         texts = "".join(f"{role}\n{text}\n" for role, text in turns), "".join(text for _, text in turns[1::2])
@@ -162,5 +189,12 @@ def test_the_audit_refuses_a_tree_with_a_missing_turn_or_interval(spark, branchi
             digest_conversations(damaged).collect()
 
 
+@pytest.mark.parametrize("positions", ["transform(position_ids, it -> it + 1)", "transform(position_ids, it -> 0)"])
+def test_the_audit_refuses_wrong_positions(spark, positions):
+    nodes = build_chat_trees(table(spark, [(1, 0, "user", "Hello")]), in_order=True)
+    with pytest.raises(PythonException, match="wrong position ids"):
+        digest_conversations(nodes.withColumn("position_ids", F.expr(positions))).collect()
+
+
 def test_no_conversations(spark):
     assert audit_chat_trees(table(spark, [])).collect() == []

@@ -9,7 +9,7 @@ from tests.comparing import rows_of
 
 
 def chat_trees(spark, data_dir: str):
-    return build_chat_trees(read_table(spark, data_dir, "conversations"), max_tokens=40, block_conversations=4)
+    return build_chat_trees(read_table(spark, data_dir, "conversations"), max_tokens=40)
 
 
 def lose_half_of_each_shuffle(spark) -> int:
