@@ -1,9 +1,9 @@
 """Near-duplicate documents by SimHash fingerprints, searched in BK-trees.
 
 Copies share a fingerprint, so only distinct fingerprints are searched. Two that differ in few bits agree
-on some whole blocks of bits, so they are sharded into cells by such blocks, and a query visits only the
-trees of its own cells. A cell of ordinary size is one tree, searched where it was built. A crowded one is
-cut into several shard trees, which are broadcast to the cell's other members. No link is missed.
+on some whole blocks of bits. Just enough bits of such blocks are used to shard the fingerprints into cells of
+about one tree each, so that a query need not visit every tree of the corpus; within a cell the tree does the
+pruning. A crowded cell is cut into several shard trees, which are broadcast to its other members. No link is missed.
 """
 
 import itertools
@@ -30,8 +30,7 @@ _BITS = 64
 _SEED = 42
 _SHINGLES_AT_ONCE = 65_536
 
-# Fingerprints are cut into more blocks, which takes more tables, until a cell is expected to be this small.
-_CELL_TARGET = 256
+# Fingerprints are cut into more blocks, which takes more tables, until a cell is expected to fit a tree.
 _MOST_BLOCKS_IN_A_KEY = 3
 
 
@@ -124,7 +123,7 @@ def near_links(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE, tree_n
     if not 0 <= max_distance < _BITS:
         raise ValueError(f"The distance must lie between 0 and {_BITS - 1}.")
     fingerprint = F.col("fingerprint")
-    masks = cell_masks(fingerprints.count(), max_distance)
+    masks = cell_masks(fingerprints.count(), max_distance, tree_nodes)
     cells = F.array(*(F.xxhash64(F.lit(table), fingerprint.bitwiseAND(mask)) for table, mask in enumerate(masks)))
     members = fingerprints.select(fingerprint, F.explode(cells).alias("cell"))
     sizes = members.groupBy("cell").agg(F.ceil(F.count("*") / tree_nodes).alias("n_shards"))
@@ -146,15 +145,16 @@ def near_links(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE, tree_n
     return searches.mapInArrow(lambda batches: _search_trees(batches, max_distance), "a bigint, b bigint")
 
 
-def cell_masks(n_fingerprints: int, max_distance: int) -> list[int]:
-    """Signed bit masks such that fingerprints within ``max_distance`` are equal under at least one."""
+def cell_masks(n_fingerprints: int, max_distance: int, tree_nodes: int = TREE_NODES) -> list[int]:
+    """Signed masks such that fingerprints within ``max_distance`` are equal under one, and ``tree_nodes`` under each."""
+    n_bits = (n_fingerprints // tree_nodes).bit_length()
     for in_key in range(1, _MOST_BLOCKS_IN_A_KEY + 1):
         n_blocks = max_distance + in_key
-        if n_fingerprints <= _CELL_TARGET * 2 ** (_BITS // n_blocks * in_key):
+        if n_bits <= _BITS // n_blocks * in_key:
             break
-    edges = [_BITS * number // n_blocks for number in range(n_blocks + 1)]
-    blocks = [2**high - 2**low for low, high in itertools.pairwise(edges)]
-    return np.array([sum(key) for key in itertools.combinations(blocks, in_key)], np.uint64).view(np.int64).tolist()
+    blocks = [range(_BITS * number // n_blocks, _BITS * (number + 1) // n_blocks) for number in range(n_blocks)]
+    keys = (itertools.islice(itertools.chain(*key), n_bits) for key in itertools.combinations(blocks, in_key))
+    return np.array(sorted({sum(2**bit for bit in key) for key in keys}), np.uint64).view(np.int64).tolist()
 
 
 def _grow_trees(members: pa.Array) -> pa.Array:

@@ -41,13 +41,21 @@ def test_a_search_finds_exactly_the_nodes_within_the_radius():
     assert sorted(found) == list(zip(*np.nonzero(near)))
 
 
-@pytest.mark.parametrize(("n_fingerprints", "n_tables"), [(0, 4), (10**9, 10), (10**11, 20)])
+@pytest.mark.parametrize(("n_fingerprints", "n_tables"), [(0, 1), (10**5, 4), (10**9, 10), (10**11, 20)])
 def test_near_fingerprints_share_a_cell_at_every_size(n_fingerprints, n_tables):
     masks, chance = cell_masks(n_fingerprints, 3), random.Random(2)
     differences = [sum(1 << bit for bit in chance.sample(range(64), 3)) for _ in range(3000)]
     assert len(masks) == n_tables and all(any(mask & bits == 0 for mask in masks) for bits in differences)
 
 
+@pytest.mark.parametrize("n_fingerprints", [900, 10_000, 300_000])
+def test_cells_are_about_as_large_as_a_tree(n_fingerprints):
+    values = np.random.default_rng(4).integers(-(2**63), 2**63, n_fingerprints)
+    for mask in cell_masks(n_fingerprints, 3, tree_nodes=1024):
+        sizes = np.unique(values & mask, return_counts=True)[1]
+        assert 400 < sizes.min() and sizes.max() <= 1024
+
+
 def test_fingerprints_of_short_tied_and_odd_texts(spark):
     rows = [(1, "One"), (2, "one TWO"), (3, "a b\x0bc d É"), (4, "a b c d"), (5, "a a a a a b"), *odd_rows()]
     found = collected(with_fingerprints(documents(spark, rows).selectExpr("*", "'old' AS fingerprint")))
