@@ -65,10 +65,13 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_paragraphs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove from each document the paragraphs that nearly repeat earlier ones, and pasted passages."""
+    n_removed = F.zeroifnull(F.octet_length("text") - F.octet_length("kept_text")).cast("long")
     return remove_repeated_paragraphs(_texts(spark, data_dir)).select(
         "doc_id",
         F.col("kept_text").alias("text"),
-        F.zeroifnull(F.octet_length("text") - F.octet_length("kept_text")).cast("long").alias("n_removed"),
+        n_removed.alias("n_removed"),
+        "n_paragraph_bytes",
+        (n_removed - F.col("n_paragraph_bytes")).alias("n_passage_bytes"),
         _count("removed").alias("n_spans"),
         "n_removed_paragraphs",
         "repeats_of",

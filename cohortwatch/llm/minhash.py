@@ -34,6 +34,10 @@ def tune_bands(threshold: float, recall: float, max_hashes: int) -> Banding:
     raise ValueError(f"{max_hashes} hashes cannot give a recall of {recall} at a similarity of {threshold}.")
 
 
+def anchor_words(passage_words: int) -> int:
+    return (passage_words + _ANCHOR_GRAM + 1) // 2
+
+
 class Words(NamedTuple):
     """The words of a batch: each one's text, extent in it, hash, and the extent of its line with the line feed."""
 
@@ -65,27 +69,18 @@ class Words(NamedTuple):
 
     def anchors(self, passage_words: int) -> tuple[np.ndarray, np.ndarray]:
         """Likewise for overlapping runs that their own words select, such that any ``passage_words`` words hold one."""
-        size = (passage_words + _ANCHOR_GRAM + 1) // 2
+        size = anchor_words(passage_words)
         first = np.flatnonzero(closed_syncmers(self.shingles(_ANCHOR_GRAM), size - _ANCHOR_GRAM))
         first = first[self.rows[first] == self.rows[first + size - 1]]
         return first, np.full(len(first), size)
 
-    def extensions(
-        self, passage_words: int, rows: np.ndarray, starts: np.ndarray, leftward: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """Likewise for the anchors at ``starts`` of ``rows``, each lengthened on one side by one word, two, and so on.
-
-        They stop at the edge of the text, or just short of holding the next anchor, which stands for longer runs.
-        """
-        anchors, sizes = self.anchors(passage_words)
-        at = np.searchsorted(self.rows[anchors] << 32 | self.starts[anchors], rows << 32 | starts)
-        first, sizes = anchors[at], sizes[at]
-        before, after = np.append(-1, anchors)[at], np.append(anchors, len(self.rows))[at + 1]
-        lowest = np.maximum(before + 1, np.searchsorted(self.rows, rows))
-        highest = np.minimum(after - 1, np.searchsorted(self.rows, rows, "right") - sizes)
-        reach = np.where(leftward, first - lowest, highest - first)
-        added = ranges(1, reach)
-        return np.repeat(first, reach) - added * np.repeat(leftward, reach), np.repeat(sizes, reach) + added
+    def windows_around(self, passage_words: int, rows: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Likewise for every run of ``passage_words`` that holds one of the anchors at these ``places`` of ``rows``."""
+        openings, closings = (np.searchsorted(self.rows, rows, side) for side in ("left", "right"))
+        lowest = openings + np.maximum(places - (passage_words - anchor_words(passage_words)), 0)
+        highest = np.minimum(openings + places, closings - passage_words)
+        first = np.unique(ranges(lowest, np.maximum(highest - lowest + 1, 0)))
+        return first, np.full(len(first), passage_words)
 
     def shingles(self, size: int) -> np.ndarray:
         """A hash of the ``size`` words from each word on."""

@@ -12,7 +12,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
@@ -28,13 +28,17 @@ from cohortwatch.llm.frames import (
     unused_name,
     with_fields,
 )
-from cohortwatch.llm.minhash import Banding, Words, jaccard_matrix, tune_bands
+from cohortwatch.llm.minhash import Banding, Words, anchor_words, jaccard_matrix, tune_bands
 from cohortwatch.operators.graphs import connected_components
 from cohortwatch.operators.skew import lookup, split_large_groups, with_group_totals
 from cohortwatch.sources.workspace import checkpoint
 
 _DOCUMENT, _DIGEST = ["id", "variant"], ["high", "low"]
-_UNITS = "id bigint, variant int, start int, end int, high bigint, low int, is_paragraph boolean, bands array<bigint>"
+# A unit runs from byte ``start`` to ``end`` of its document, where ``place`` words come before it.
+_UNITS = (
+    "id bigint, variant int, place int, start int, end int, high bigint, low int, is_paragraph boolean, "
+    "bands array<bigint>"
+)
 
 _SIGNING_BYTES = 512 * 1024
 
@@ -52,9 +56,8 @@ class Matching:
     pair at the threshold with probability ``recall``, and more similar pairs more surely.
 
     A passage pasted into the middle of other text makes no paragraph similar. An exact check therefore
-    follows, which is sure to notice ``passage_words`` words that an earlier document has too. It finds them
-    by anchors of about half that length and removes the whole shared run around each, so a shorter run goes
-    too if it holds an anchor. ``None`` turns it off.
+    follows: a word goes if it lies in a run of ``passage_words`` words that one earlier document has too, and
+    no shorter run does. ``None`` turns that off.
     """
 
     threshold: float = 0.8
@@ -80,9 +83,9 @@ class Matching:
 def remove_repeated_paragraphs(documents: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """Keep only the earliest paragraph, by ``doc_id`` and then place, of each component of linked paragraphs.
 
-    Adds ``kept_text``, ``removed`` (maximal runs of bytes, end exclusive), ``n_removed_paragraphs`` and
-    ``repeats_of``, the ids of the documents where the removed paragraphs, and the anchors of removed passages,
-    come first. A paragraph goes with its line feed.
+    Adds ``kept_text``, ``removed`` (maximal runs of bytes, end exclusive), ``n_removed_paragraphs`` with their
+    ``n_paragraph_bytes``, and ``repeats_of``, the ids of the documents where the removed paragraphs and passages
+    come first. A paragraph goes with its line feed; all other removed bytes are those of passages.
 
     A null text stays null. Paragraphs at the same place of rows that share an id are equally early, so
     repeated rows get the same result. Rows with a null id come last, under a stand-in id above 2**62.
@@ -94,10 +97,13 @@ def remove_repeated_paragraphs(documents: DataFrame, matching: Matching = Matchi
     units = stage_and_release(corpus.mapInArrow(partial(_sign, matching, matching.banding), _UNITS))
 
     removals = _later_paragraphs(units.where("is_paragraph"), corpus, matching)
-    removals = removals.unionByName(_later_passages(units.where("NOT is_paragraph"), corpus, matching))
+    if matching.passage_words:
+        removals = removals.unionByName(_later_passages(units.where("NOT is_paragraph"), corpus, matching))
+    paragraphs = F.collect_set(F.when(F.col("is_paragraph"), F.struct("start", "end")))
     summary = F.struct(
         F.collect_set(F.struct("start", "end")).alias("spans"),
-        F.size(F.collect_set(F.when(F.col("is_paragraph"), F.col("start")))).cast("long").alias("n_paragraphs"),
+        F.size(paragraphs).cast("long").alias("n_paragraphs"),
+        F.aggregate(paragraphs, F.expr("0L"), lambda total, span: total + span.end - span.start).alias("n_bytes"),
         F.sort_array(F.collect_set("source")).alias("sources"),
     )
     by_document = stage_and_release(removals.groupBy(F.struct(*_DOCUMENT).alias(key)).agg(summary.alias(cuts)))
@@ -109,6 +115,7 @@ def remove_repeated_paragraphs(documents: DataFrame, matching: Matching = Matchi
         F.when(F.col("text").isNotNull(), F.col(key)["kept"].cast("string")).alias("kept_text"),
         F.col(key)["removed"].alias("removed"),
         F.zeroifnull(F.col(cuts)["n_paragraphs"]).alias("n_removed_paragraphs"),
+        F.zeroifnull(F.col(cuts)["n_bytes"]).alias("n_paragraph_bytes"),
         F.coalesce(F.col(cuts)["sources"], F.array()).alias("repeats_of"),
     )
     return with_fields(marked, outcome).drop(key, cuts)
@@ -135,6 +142,7 @@ def _units(
     keys = pa.array(keys if is_paragraph else [], pa.int64())
     columns = {
         **{name: batch[name].take(rows) for name in _DOCUMENT},
+        "place": (first - np.searchsorted(words.rows, rows)).astype(np.int32),
         "start": starts[first].astype(np.int32),
         "end": ends[first + sizes - 1].astype(np.int32),
         "high": digests[::2].copy(),
@@ -162,52 +170,58 @@ def _later_paragraphs(paragraphs: DataFrame, corpus: DataFrame, matching: Matchi
 
 
 def _later_passages(anchors: DataFrame, corpus: DataFrame, matching: Matching) -> DataFrame:
-    """Spans that cover every run of words which holds an anchor and which an earlier document has too.
+    """Spans that cover exactly the runs of ``passage_words`` that an earlier document has too.
 
-    Overlapping anchors cover all of a run but its ends. The outermost ones are therefore extended wherever they
-    occur, since the first document to have an anchor need not be the one that shares the most around it.
+    Such a run holds an anchor. So it lies within a stretch of anchors that follow each other in one earlier document,
+    or else holds a stretch's first or last anchor. Only the runs around those anchors are compared one by one.
     """
     shared = stage_and_release(_shared_anchors(anchors))
-    later = shared.where("id > source")
-    seeds = lookup(shared, stage_and_release(_outermost(later)), _DIGEST).groupBy(*_DOCUMENT)
-    seeds = stage_and_release(seeds.agg(F.collect_set(F.struct("start", "leftward")).alias("seeds")))
-    extended = lookup(corpus, seeds, _DOCUMENT).mapInArrow(partial(_extend, matching), _UNITS)
-    extended = stage_and_release(extended.drop("bands"))
-    owners = stage_and_release(extended.groupBy(*_DIGEST).agg(*named(_owners())).where("source < last"))
-    # A passage is credited to the first owners of its anchors, not to whoever else has a word next to it.
-    ends = lookup(extended, owners, _DIGEST).where("id > source").drop("source", "last")
-    return later.unionByName(ends, allowMissingColumns=True).drop(*_DIGEST)
-
-
-def _owners() -> dict[str, Column]:
-    return {"source": F.min("id"), "last": F.max("id")}
+    stretches = stage_and_release(_stretches(shared.where("id > first.id")))
+    outermost = stage_and_release(stretches.selectExpr("inline(array(opening, closing))").distinct())
+    seeds = lookup(shared, outermost, _DIGEST).groupBy(*_DOCUMENT).agg(F.collect_set("place").alias("seeds"))
+    runs = lookup(corpus, stage_and_release(seeds), _DOCUMENT).mapInArrow(partial(_runs_around, matching), _UNITS)
+    runs = stage_and_release(runs.select(*_DOCUMENT, "start", "end", *_DIGEST))
+    owners = runs.groupBy(*_DIGEST).agg(F.min("id").alias("source"), F.max("id").alias("last"))
+    later = lookup(runs, stage_and_release(owners.where("source < last").drop("last")), _DIGEST).where("id > source")
+    long = stretches.where(F.col("reach") + anchor_words(matching.passage_words) >= matching.passage_words)
+    spans = (found.select(*_DOCUMENT, "start", "end", "source") for found in (long, later))
+    return DataFrame.union(*spans).withColumn("is_paragraph", F.lit(False))
 
 
 def _shared_anchors(anchors: DataFrame) -> DataFrame:
-    """Anchors meet their equals in one shuffle, except the very frequent ones, whose owners are looked up."""
-    ordinary, frequent = split_large_groups(anchors.drop("bands"), _DIGEST)
-    owned = ordinary.withColumns({name: it.over(Window.partitionBy(*_DIGEST)) for name, it in _owners().items()})
+    """Anchors meet their ``first`` occurrence in one shuffle, except the very frequent ones, which look it up."""
+    owners = {"first": F.min(F.struct(*_DOCUMENT, "place")), "last": F.max("id")}
+    ordinary, frequent = split_large_groups(anchors.drop("bands", "is_paragraph"), _DIGEST)
+    owned = ordinary.withColumns({name: it.over(Window.partitionBy(*_DIGEST)) for name, it in owners.items()})
     if frequent is not None:
-        owned = owned.unionByName(with_group_totals(frequent, _DIGEST, **_owners()))
-    return owned.where("source < last").drop("last")
-
-
-def _outermost(anchors: DataFrame) -> DataFrame:
-    """The digests that begin (``leftward``) or end a chain of overlapping anchors in some document."""
-    in_order = Window.partitionBy(*_DOCUMENT).orderBy("start")
-    begins = F.lag("end", default=0).over(in_order) <= F.col("start")
-    ends = F.coalesce(F.lead("start").over(in_order), "end") >= F.col("end")
-    sides = anchors.withColumn("sides", F.array(F.when(begins, True), F.when(ends, False)))
-    return sides.select(*_DIGEST, F.explode("sides").alias("leftward")).where("leftward IS NOT NULL").distinct()
+        owned = owned.unionByName(with_group_totals(frequent, _DIGEST, **owners))
+    return owned.where("first.id < last").drop("last")
+
+
+def _stretches(anchors: DataFrame) -> DataFrame:
+    """Each longest chain of overlapping anchors whose first occurrences lie just so in one document."""
+    in_order = Window.partitionBy(*_DOCUMENT).orderBy("place")
+    origin = F.expr("struct(first.id, first.variant, first.place - place)")
+    continues = (F.lag("end").over(in_order) > F.col("start")) & (F.lag(origin).over(in_order) == origin)
+    marked = anchors.withColumn("opens", ~continues.eqNullSafe(True))
+    totals = {
+        "start": F.min("start"),
+        "end": F.max("end"),
+        "source": F.min("first.id"),
+        "reach": F.max("place") - F.min("place"),
+        "opening": F.min_by(F.struct(*_DIGEST), "place"),
+        "closing": F.max_by(F.struct(*_DIGEST), "place"),
+    }
+    numbered = marked.withColumn("stretch", F.count_if("opens").over(in_order))
+    return numbered.groupBy(*_DOCUMENT, "stretch").agg(*named(totals))
 
 
-def _extend(matching: Matching, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The extensions of each document's ``seeds``, with digests like those of anchors."""
+def _runs_around(matching: Matching, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The runs of a passage's length that hold one of each document's ``seeds``, with digests like those of anchors."""
     for batch, texts in sliced(batches, _SIGNING_BYTES):
         words, seeds = Words.of(texts), batch["seeds"]
-        starts, leftward = (field.to_numpy(zero_copy_only=False) for field in seeds.flatten().flatten())
-        rows = seeds.value_parent_indices().to_numpy()
-        yield _units(batch, words, *words.extensions(matching.passage_words, rows, starts, leftward), None)
+        rows, places = seeds.value_parent_indices().to_numpy(), seeds.flatten().to_numpy()
+        yield _units(batch, words, *words.windows_around(matching.passage_words, rows, places), None)
 
 
 def _similar_links(distinct: DataFrame, corpus: DataFrame, matching: Matching) -> DataFrame:

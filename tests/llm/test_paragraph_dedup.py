@@ -91,6 +91,7 @@ def test_short_lines_that_hold_a_shingle_stay_only_where_they_come_first(spark):
     found = collected(remove_repeated_paragraphs(documents(spark, rows)))
     expected = {at: (prose(at, 12), 5) for at in range(1, 40)} | {0: (rows[0][1], 0), 40: ("", 1), 41: (rows[41][1], 0)}
     assert {row["doc_id"]: (row["kept_text"], row["n_removed_paragraphs"]) for row in found} == expected
+    assert all(len(row["kept_text"].encode()) + row["n_paragraph_bytes"] == len(row["text"].encode()) for row in found)
 
 
 def test_the_job_cuts_a_pasted_passage_and_leaves_other_text(spark, tmp_path):
@@ -100,16 +101,16 @@ def test_the_job_cuts_a_pasted_passage_and_leaves_other_text(spark, tmp_path):
     assert all(found[at].text == text and found[at].n_removed == 0 for at, text in [*rows[:20], (40, None)])
     for at in range(20, 40):
         assert found[at].repeats_of == [at - 20] and found[at].text == f"{prose(at, 100)}  {prose(at + 50, 100)}"
-        assert found[at].n_removed == len(prose(100 + at % 20, 50).encode())
+        assert found[at].n_removed == found[at].n_passage_bytes == len(prose(100 + at % 20, 50).encode())
 
 
-def test_shared_runs_go_whole_whichever_earlier_document_has_them(spark, either_route):
+def test_exactly_the_runs_of_fifty_words_go_whichever_earlier_document_has_them(spark, either_route):
     def runs(words: list[str], size: int) -> list[tuple]:
         return [tuple(words[at : at + size]) for at in range(len(words) - size + 1)]
 
     # Excerpts grow longer, so the first owner of an anchor seldom has all of a later excerpt.
     chance, book, rows = random.Random(1), [f"word{at}" for at in range(900)], []
-    for at in range(90):
+    for at in range(150):
         before, after = ([f"{side}{at}"] * chance.randrange(2) for side in ("before", "after"))
         words = [*before, *chance.choice(runs(book, 27 + at // 2)), *after]
         rows.append((at, "\n".join(words)))
@@ -117,18 +118,17 @@ def test_shared_runs_go_whole_whichever_earlier_document_has_them(spark, either_
 
     assert len(found) == len(rows) + 1
     for row in found:
-        words, covered = row["text"].split(), {}
-        for size in (27, 50):
-            earlier = {run for _, text in rows[: row["doc_id"]] for run in runs(text.split(), size)}
-            covered[size] = {word for run in runs(words, size) if run in earlier for word in run}
-        assert covered[50] <= set(words) - set(row["kept_text"].split()) <= covered[27]
+        words = row["text"].split()
+        earlier = {run for _, text in rows[: row["doc_id"]] for run in runs(text.split(), 50)}
+        covered = {word for run in runs(words, 50) if run in earlier for word in run}
+        assert row["kept_text"].split() == [word for word in words if word not in covered]
 
 
 def test_a_passage_in_every_document_stays_only_in_the_first(spark, tight_limits):
     rows = [(at, f"{prose(at, 70)} {prose(100, 55)} {prose(at + 200, 70)}") for at in range(60)]
     found = collected(remove_repeated_paragraphs(documents(spark, rows)))
-    assert {row["doc_id"]: row["repeats_of"] for row in found} == {at: [0] if at else [] for at in range(60)}
     # Documents 6 and 59 happen to have the same word next to the passage, so their shared run is one word longer.
+    assert {row["doc_id"]: row["repeats_of"] for row in found} == dict.fromkeys(range(60), [0]) | {0: [], 59: [0, 6]}
     n_kept = dict.fromkeys(range(60), 140) | {0: 195, 59: 139}
     assert {row["doc_id"]: len(row["kept_text"].split()) for row in found} == n_kept
 
