@@ -21,6 +21,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = parser.parse_args(argv)
     if args.command is _run and args.store and "output_dir" not in inspect.signature(JOBS[args.job]).parameters:
         parser.error(f"{args.job} stores nothing of its own; use --result to keep what it returns")
+    if args.command is _run and (unknown := dict(args.set).keys() - _options_of(args.job).keys()):
+        parser.error(f"{args.job} has no option {', '.join(sorted(unknown))}")
     try:
         args.command(args)
     except (CohortFaultError, MissingColumnsError) as error:
@@ -30,7 +32,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="cohortwatch", description=__doc__)
+    parser = argparse.ArgumentParser(prog="cohortwatch", description=__doc__, fromfile_prefix_chars="@")
     parser.add_argument("--master", help="Spark master; by default that of spark-submit, or this machine")
     parser.add_argument("--rows", type=int, default=20, help="rows of each table to print (default: 20)")
     commands = parser.add_subparsers(required=True)
@@ -42,6 +44,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("data_dir")
     run.add_argument("--store", help="folder for the tables that the job stores; reuse it to resume or replace")
     run.add_argument("--result", help="new folder to write the returned rows to as Parquet, instead of printing them")
+    run.add_argument("--set", nargs=2, action="append", default=[], metavar=("OPTION", "VALUE"), help="a job's option")
     run.set_defaults(command=_run)
 
     report = commands.add_parser("report", help="publish the four report tables for one flat input")
@@ -69,8 +72,15 @@ def _list_jobs(args: argparse.Namespace) -> None:
         print(f"{name:{width}}  {inspect.getdoc(job).splitlines()[0]}")
 
 
+def _options_of(job: str) -> dict[str, type]:
+    """A job's keyword-only parameters, which are whole numbers or text."""
+    parameters = inspect.signature(JOBS[job]).parameters.values()
+    return {it.name: int if it.annotation is int else str for it in parameters if it.kind is it.KEYWORD_ONLY}
+
+
 def _run(args: argparse.Namespace) -> None:
-    options = {"output_dir": args.store} if args.store else {}
+    options = {name: _options_of(args.job)[name](value) for name, value in args.set}
+    options |= {"output_dir": args.store} if args.store else {}
     result = JOBS[args.job](_session(args), args.data_dir, **options)
     if args.result:
         result.write.parquet(args.result)

@@ -72,6 +72,14 @@ def test_the_command_line_lists_and_runs_jobs(spark, awkward_dir, tmp_path, caps
         main(["run", "flag_counts", awkward_dir, "--store", str(tmp_path)])
 
 
+def test_the_command_line_takes_a_jobs_options_from_a_file(spark, awkward_dir, tmp_path):
+    (tmp_path / "options").write_text("--set\nmin_subjects\n9\n")
+    assert main(["run", "common_term_events", awkward_dir, f"@{tmp_path}/options", "--result", f"{tmp_path}/out"]) == 0
+    assert spark.read.parquet(f"{tmp_path}/out").selectExpr("min(n_subjects)").first()[0] >= 9
+    with pytest.raises(SystemExit):
+        main(["run", "common_term_events", awkward_dir, "--set", "seed", "1"])
+
+
 def test_the_command_line_publishes_a_report_or_says_why_not(spark, tmp_path, capsys):
     (tmp_path / "good.csv").write_text(TRIAL)
     (tmp_path / "bad.csv").write_text(TRIAL.replace("SAE", "Serious"))
