@@ -23,7 +23,7 @@ _NEVER = 2**63 - 1
 
 
 def overlap_join(left: DataFrame, right: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Each overlapping pair with equal ``by``: the rows as structs ``a`` and ``b``, and the interval that they share."""
+    """Each overlapping pair with equal ``by``: the rows as structs ``a`` and ``b``, and their shared interval."""
     swapped = _starts_within(right, left, by).where("a.first < b.first").selectExpr(*by, "b AS a", "a AS b")
     return _with_shared_interval(_starts_within(left, right, by).union(swapped))
 
@@ -47,7 +47,7 @@ def _starts_within(spans: DataFrame, starts: DataFrame, by: Sequence[str]) -> Da
     spans, starts = _as_struct(spans, by, "a"), _as_struct(starts, by, "b")
     end = f"coalesce(bigint(a.last), {_NEVER})"
     n_steps = f"ceil(log2(double({end}) - a.first + 1) / {_STEP_BITS})"
-    spans = spans.withColumn("_bits", F.expr(f"int(least(greatest({_STEP_BITS} * {n_steps}, {_LEAST_BITS}), {_MOST_BITS}))"))
+    spans = spans.selectExpr("*", f"int(least(greatest({_STEP_BITS} * {n_steps}, {_LEAST_BITS}), {_MOST_BITS})) _bits")
     spans = spans.selectExpr("*", f"explode(sequence(bigint(a.first) >> _bits, {end} >> _bits)) AS _bin")
     in_use = spans.agg(F.collect_set("_bits")).first()[0] or [_LEAST_BITS]
     starts = starts.withColumn("_bits", F.explode(F.lit(in_use))).withColumn("_bin", F.expr("bigint(b.first) >> _bits"))

@@ -49,8 +49,8 @@ def nearest_join(
 def _levels(points: DataFrame, axes: Sequence[str], fan_out: int) -> list[DataFrame]:
     """The boxes of each level from the root down, with their ``children``. A box shows its least label's point."""
     largest = points.groupBy("_keys").count().agg(F.zeroifnull(F.max("count"))).first()[0]
-    numbered = number_rows(points, ["_point"], ["_keys"], largest_group=largest)
-    boxes = numbered.selectExpr("_keys", "row_no - 1 AS box", "_point AS low", "_point AS high", "label", "_point shown")
+    boxes = number_rows(points, ["_point"], ["_keys"], largest_group=largest).withColumn("box", F.col("row_no") - 1)
+    boxes = boxes.withColumns(dict.fromkeys(["low", "high", "shown"], F.col("_point")))
     levels = []
     while not levels or fan_out ** len(levels) < largest:
         boxes = boxes.groupBy("_keys", F.expr(f"box div {fan_out} AS parent")).agg(

@@ -19,8 +19,9 @@ def record_versions(records: DataFrame, changes: DataFrame) -> DataFrame:
     ``changed_columns`` lists the report columns that differ from the version before; it is null
     where there is nothing to compare, on a first version, a delete and the version after a delete.
     """
-    versions = versions_with_content(records, changes)
-    return versions.select("row_id", "version_no", "change_id", "valid_from", "valid_to", "is_deleted", "changed_columns")
+    return versions_with_content(records, changes).select(
+        "row_id", "version_no", "change_id", "valid_from", "valid_to", "is_deleted", "changed_columns"
+    )
 
 
 def versions_with_content(records: DataFrame, changes: DataFrame, **derived: Column) -> DataFrame:

@@ -64,7 +64,8 @@ def _exposure(subjects: DataFrame, calendars: DataFrame, last_years: DataFrame)
     in_time = Window.partitionBy("compound").orderBy("year_no")
     so_far = (F.zeroifnull(F.sum(name).over(in_time)).alias(name) for name in ("active_dosed", "placebo_dosed"))
     start = _anniversary(F.col("year_no") - 1).alias("year_start")
-    return checkpoint(years.join(starters, ["compound", "year_no"], "left").select("compound", "year_no", start, *so_far))
+    years = years.join(starters, ["compound", "year_no"], "left")
+    return checkpoint(years.select("compound", "year_no", start, *so_far))
 
 
 def _anniversary(n_years: Column) -> Column:

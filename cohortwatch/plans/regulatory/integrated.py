@@ -24,7 +24,7 @@ _MEASURES = ("n_events", "n_subjects", "n_trials", "n_outside")
 
 
 def pool_records(own: DataFrame, transferred: DataFrame, dictionary: DataFrame) -> DataFrame:
-    """All records with their ``source``, ``trial``, ``record_id``, cohort ``label``, and both current and original term.
+    """All records with their ``source``, ``trial``, ``record_id``, cohort ``label``, current and original term.
 
     The report columns are text, since a transfer's ids and dates need not be numbers and dates.
     """
@@ -51,9 +51,8 @@ def term_table(pool: DataFrame) -> DataFrame:
         F.expr(f"count_if(source = '{TRANSFER}') AS n_outside"),
         F.expr("min(subject_id) AS subject_id"),
     )
-    who = F.struct(*_SUBJECT)
-    counts = by_trial.groupBy("pt", "cohort").agg(*sums(_MEASURES), F.min(who).alias("someone"))
-    counts = checkpoint(counts)
+    someone = F.min(F.struct(*_SUBJECT)).alias("someone")
+    counts = checkpoint(by_trial.groupBy("pt", "cohort").agg(*sums(_MEASURES), someone))
     several = F.expr("max(n_subjects) > 1 OR min(someone) <> max(someone) AS is_common")
     common = counts.join(counts.groupBy("pt").agg(several).where("is_common"), "pt", "left_semi")
     sizes = labelled.select("cohort", *_SUBJECT).distinct().groupBy("cohort").agg(F.count("*").alias("denom"))

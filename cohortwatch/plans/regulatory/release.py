@@ -26,7 +26,7 @@ _ANSWERS = ("outcome", "severity_label", "causality_coded", "aesi", "sae", "disc
 
 @dataclass(frozen=True)
 class Release:
-    """The released ``rows``, still beside their ``CONFIDENTIAL`` ids, and the ``key`` from subject to ``release_no``."""
+    """The released ``rows`` beside their ``CONFIDENTIAL`` ids, and the ``key`` from subject to ``release_no``."""
 
     rows: DataFrame
     key: DataFrame

@@ -4,11 +4,14 @@ WITH given AS (
         if(age > 80, 80, floor(age / 10) * 10)::INT AS age_band
     FROM subjects
 ), banded AS (
-    SELECT * REPLACE (if(count(*) OVER (PARTITION BY age_band, sex, study_id) < 5, NULL, age_band) AS age_band) FROM given
+    SELECT * REPLACE (if(count(*) OVER (PARTITION BY age_band, sex, study_id) < 5, NULL, age_band) AS age_band)
+    FROM given
 ), sexed AS (
-    SELECT * REPLACE (if(count(*) OVER (PARTITION BY age_band, sex, study_id) < 5, NULL, sex) AS sex) FROM banded
+    SELECT * REPLACE (if(count(*) OVER (PARTITION BY age_band, sex, study_id) < 5, NULL, sex) AS sex)
+    FROM banded
 ), hidden AS (
-    SELECT * REPLACE (if(count(*) OVER (PARTITION BY age_band, sex, study_id) < 5, NULL, study_id) AS study_id) FROM sexed
+    SELECT * REPLACE (if(count(*) OVER (PARTITION BY age_band, sex, study_id) < 5, NULL, study_id) AS study_id)
+    FROM sexed
 )
 SELECT subject_id, row_id, hidden.study_id, sex, age_band, hidden.group_label, hidden.treatment_assignment, pt,
     (start_date - first_dose_date)::INT AS days_to_start, (end_date - first_dose_date)::INT AS days_to_end,

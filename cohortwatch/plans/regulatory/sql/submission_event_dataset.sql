@@ -2,7 +2,8 @@ WITH derived AS (
     SELECT row_id, ae_records.study_id, subject_id, pt, coalesce(organ_class, 'Unclassified') AS organ_class,
         start_date::VARCHAR
             || if(regexp_full_match(start_time, '([01]\d|2[0-3])(:[0-5]\d){2}'), 'T' || start_time, '') AS started,
-        end_date::VARCHAR || if(regexp_full_match(end_time, '([01]\d|2[0-3])(:[0-5]\d){2}'), 'T' || end_time, '') AS ended,
+        end_date::VARCHAR
+            || if(regexp_full_match(end_time, '([01]\d|2[0-3])(:[0-5]\d){2}'), 'T' || end_time, '') AS ended,
         (start_date - first_dose_date + (start_date >= first_dose_date)::INT)::INT AS start_day,
         (end_date - first_dose_date + (end_date >= first_dose_date)::INT)::INT AS end_day,
         first_dose_date IS NOT NULL AND coalesce(start_date >= first_dose_date, true)

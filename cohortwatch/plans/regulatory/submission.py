@@ -28,8 +28,8 @@ _FIRSTS = {
 def analysis_events(records: DataFrame, subjects: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Each event of an enrolled subject, with its organ class, ISO date-times, study days and marks.
 
-    A date gets its time only if that is a whole and valid HH:mm:ss. ``seq_no`` numbers a subject's events by ``started``,
-    undated ones last, then by ``row_id``.
+    A date gets its time only if that is a whole and valid HH:mm:ss. ``seq_no`` numbers a subject's events by
+    ``started``, undated ones last, then by ``row_id``.
     """
     derived = {
         "organ_class": F.coalesce("organ_class", F.lit(UNCLASSIFIED)),
@@ -59,7 +59,8 @@ def _with_first_numbers(found: DataFrame) -> DataFrame:
     """
     order, first = [F.asc_nulls_last("started"), "row_id"], F.min(F.when(F.col("is_emergent"), F.col("seq_no")))
     ordinary, large = split_large_groups(found, ["subject_id"])
-    ordinary = number_rows(ordinary, order, ["subject_id"], "seq_no", largest_group=0)
+    in_order = Window.partitionBy("subject_id").orderBy(*order)
+    ordinary = ordinary.withColumn("seq_no", F.row_number().over(in_order).cast("long"))
     ordinary = ordinary.withColumns({name: first.over(Window.partitionBy(*by)) for name, by in _FIRSTS.items()})
     if large is None:
         return ordinary

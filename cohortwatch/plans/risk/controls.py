@@ -41,7 +41,8 @@ def match_controls(subjects: DataFrame, studies: DataFrame) -> dict[Table, DataF
     roster = stage(roster.select("study_id", "subject_id", "is_controlled", *_REQUIRED, lack))
 
     treated, placebo = roster.where("NOT is_controlled"), roster.where("is_controlled AND lack IS NULL")
-    paired = nearest_join(treated.where("lack IS NULL"), placebo, ["compound", "sex"], ["age", "weight_kg"], "subject_id")
+    counted = treated.where("lack IS NULL")
+    paired = nearest_join(counted, placebo, by=["compound", "sex"], on=["age", "weight_kg"], label="subject_id")
     paired = stage(paired.selectExpr("study_id", "subject_id", "nearest.label AS control_id", "nearest.distance"))
     excluded = treated.where("lack IS NOT NULL").selectExpr("study_id", "subject_id", "lack AS reason")
     alone = paired.where("control_id IS NULL").select("study_id", "subject_id", F.lit(_NO_CANDIDATE))
@@ -54,7 +55,8 @@ def compare_terms(pairs: DataFrame, records: DataFrame) -> DataFrame:
     counts = sums(["n_treated", "n_control"])
     # A control meets its terms once for each study that it serves, however many pairs it is in.
     uses = checkpoint(roles.groupBy("study_id", F.col("who").alias("subject_id")).agg(*counts))
-    involved = lookup(records.select("row_id", "subject_id", "pt"), uses.select("subject_id"), "subject_id", "left_semi")
+    found = records.select("row_id", "subject_id", "pt")
+    involved = lookup(found, uses.select("subject_id").distinct(), "subject_id", "left_semi")
     terms = lookup(subject_terms(involved), uses, "subject_id", costly=True).groupBy("study_id", "pt").agg(*counts)
     sizes = checkpoint(uses.groupBy("study_id").agg(F.sum("n_treated").alias("n_pairs")))
     return lookup(terms, sizes, "study_id", costly=True).select("study_id", "pt", "n_pairs", "n_treated", "n_control")

@@ -27,7 +27,9 @@ def first_serious_events(subjects: DataFrame, records: DataFrame) -> DataFrame:
     return ended.withColumns({"day": day, "failed": F.isnotnull("failed_on")})
 
 
-def hazard_ratios(subjects: DataFrame, studies: DataFrame, records: DataFrame, min_failed: int = MIN_FAILED) -> DataFrame:
+def hazard_ratios(
+    subjects: DataFrame, studies: DataFrame, records: DataFrame, min_failed: int = MIN_FAILED
+) -> DataFrame:
     """One proportional-hazards model for each compound with ``min_failed`` failures, stratified by study.
 
     Subjects count if their age, their sex and a finite dose of 0 or more are known. The factors are ``log_dose``,
@@ -39,4 +41,5 @@ def hazard_ratios(subjects: DataFrame, studies: DataFrame, records: DataFrame, m
     ended = first_serious_events(with_compound(known, studies), records)
     observed = ended.select("compound", "study_id", "day", "failed", *named(factors))
     fitted = fit_hazards(observed, "compound", "study_id", list(factors), min_failed)
-    return fitted.selectExpr("compound", "factor", "n_subjects", "n_failed", "exp(coefficient) hazard_ratio", "std_error")
+    ratio = F.exp("coefficient").alias("hazard_ratio")
+    return fitted.select("compound", "factor", "n_subjects", "n_failed", ratio, "std_error")

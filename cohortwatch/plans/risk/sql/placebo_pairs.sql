@@ -3,7 +3,8 @@ WITH counted AS (
     SELECT subject_id, study_id, compound, upper(trim(sex, ' ')) AS sex, age::DOUBLE AS age, weight_kg,
         lower(treatment_assignment) = 'placebo' AS is_placebo
     FROM subjects JOIN studies USING (study_id)
-    WHERE first_dose_date IS NOT NULL AND age IS NOT NULL AND isfinite(weight_kg) AND upper(trim(sex, ' ')) IN ('F', 'M')
+    WHERE first_dose_date IS NOT NULL AND age IS NOT NULL AND isfinite(weight_kg)
+        AND upper(trim(sex, ' ')) IN ('F', 'M')
 )
 SELECT treated.study_id, treated.subject_id, control.subject_id AS control_id,
     abs(treated.age - control.age) + abs(treated.weight_kg - control.weight_kg) AS distance

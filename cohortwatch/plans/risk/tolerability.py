@@ -39,4 +39,5 @@ def select_doses(doses: DataFrame, max_rate: Fraction = Fraction(1, 4), min_eval
     toxic, evaluable = F.col("pooled.successes"), F.col("pooled.trials")
     tolerated = (toxic * max_rate.denominator <= evaluable * max_rate.numerator) & (fitted.n_evaluable >= min_evaluable)
     judged = with_group_totals(fitted, ["study_id"], highest=F.max(F.when(tolerated, F.col("dose_mg"))))
-    return judged.selectExpr(*doses.columns, "pooled.successes / pooled.trials fitted_rate", "dose_mg <=> highest is_selected")
+    is_selected = F.col("dose_mg").eqNullSafe(F.col("highest")).alias("is_selected")
+    return judged.select(*doses.columns, (toxic / evaluable).alias("fitted_rate"), is_selected)

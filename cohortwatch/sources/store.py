@@ -168,7 +168,7 @@ def output_store(spark: SparkSession, output_dir: str | PathLike | None, purpose
 
 
 def narrowed_to(stored: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
-    """``stored`` under a filter that reaches its scan and keeps at least the rows with a ``wanted`` value of ``column``.
+    """``stored`` under a filter that reaches its scan, and keeps all rows with a ``wanted`` value of ``column``.
 
     The filter lists the values if they are few, and otherwise gives their range. Null is never wanted.
     """

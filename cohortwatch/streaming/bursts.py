@@ -35,7 +35,8 @@ def track_bursts(
     timely = timely.withWatermark("at", f"{timely_hours:d} hours").dropDuplicates(["change_id", "at"])
     sessions = timely.groupBy("study_id", F.session_window("at", f"{quiet_hours:d} hours"))
     measures = F.min("changed_at"), F.max("changed_at"), F.count("*"), F.sum(F.col("is_deleted").cast("long"))
-    bursts = sessions.agg(*map(Column.alias, measures, _MEASURES)).select(F.struct("study_id", *_MEASURES).alias("burst"))
+    bursts = sessions.agg(*(measure.alias(name) for name, measure in zip(_MEASURES, measures)))
+    bursts = bursts.select(F.struct("study_id", *_MEASURES).alias("burst"))
     others = changes.where(~is_timely).select(F.struct("*").alias("change"))
 
     def update(batch: DataFrame) -> dict[Table, DataFrame]:

@@ -48,7 +48,11 @@ def _kind(data_type: pa.DataType):
 def _sorted_rows(table: pa.Table) -> list[tuple]:
     exact = [at for at, field in enumerate(table.schema) if not pa.types.is_floating(field.type)]
     rows = zip(*(column.to_pylist() for column in table.columns))
-    return sorted(rows, key=lambda row: repr([row[at] for at in exact]))
+    return sorted(rows, key=lambda row: repr([row[at] for at in exact] + _rounded_floats(row)))
+
+
+def _rounded_floats(row: tuple) -> list[str]:
+    return [f"{value:.6g}" for value in row if isinstance(value, float)]
 
 
 def _same(found, wanted) -> bool:

@@ -56,7 +56,7 @@ def test_bursts_close_and_are_forgotten_while_late_changes_are_set_aside(spark,
     assert rows_of(store.read(bursts.SET_ASIDE).select("change_id")) == [(4,), (7,)]
 
 
-def test_stops_on_either_side_of_a_commit_lose_and_double_nothing(spark, awkward_dir, awkward_tables, store, monkeypatch):
+def test_stops_around_a_commit_lose_and_double_nothing(spark, awkward_dir, awkward_tables, store, monkeypatch):
     add, stops = Store.add, [("batch1", "after"), ("batch2", "before")]
 
     def stop_if_due(moment: tuple[str, str]) -> None:

@@ -61,7 +61,7 @@ def test_fitted_rates_and_choices_equal_pooling_adjacent_violators(spark, either
     rows, expected = [], []
     for study, doses in enumerate(studies):
         rates = pooled_violators(doses)
-        chosen = max((at for at, rate in enumerate(rates) if rate <= Fraction(1, 4) and doses[at][0] >= 3), default=None)
+        chosen = max((at for at, rate in enumerate(rates) if 4 * rate <= 1 and doses[at][0] >= 3), default=None)
         rows += [(study, at + 0.5, *dose) for at, dose in enumerate(doses)]
         expected += [(study, at + 0.5, *dose, float(rates[at]), at == chosen) for at, dose in enumerate(doses)]
     table = spark.createDataFrame(rows, "study_id bigint, dose_mg double, n_evaluable bigint, n_toxic bigint")

@@ -47,7 +47,7 @@ def plain_index(data_dir: str, records: list[dict]) -> list[tuple]:
         as_key = str if any(it["placebo"] for it in rows) else int
         order = ("randomisation_id", "start_date", "row_id")
         listed = sorted(
-            ("0" if it["placebo"] else as_key(it["group_number"]), *((it[by] is None, it[by]) for by in order), it["pt"])
+            (as_key(0 if it["placebo"] else it["group_number"]), *((it[by] is None, it[by]) for by in order), it["pt"])
             for it in rows
             if it["pt"] is not None
         )
@@ -84,9 +84,8 @@ def test_the_text_has_every_row_where_the_index_says(spark, tmp_path, awkward_ta
     records = awkward_tables["ae_records"]
     extra = {"study_id": 20, "treatment_assignment": None, "group_label": "a long label " * 4, "outcome": "Recovered"}
     terms = ["runs on " * 130, "a term that takes two lines", "x" * 48]
-    records = records + [
-        records[0] | extra | {"row_id": -99 - at, "group_number": (10, 2)[at % 2], "pt": terms[at % 3]} for at in range(9)
-    ]
+    added = ({"row_id": -99 - at, "group_number": (10, 2)[at % 2], "pt": terms[at % 3]} for at in range(9))
+    records = records + [records[0] | extra | own for own in added]
     data_dir = write_tables(tmp_path, {"ae_records": records})
 
     index = rows_of(JOBS["paged_study_documents"](spark, data_dir, store.path))

@@ -67,7 +67,8 @@ def test_overlap_join_reports_each_pair_once(spark, intervals, either_route):
 
 def test_a_table_overlaps_itself_without_pairing_a_row_twice(spark, intervals, tight_limits):
     table = spark.createDataFrame(intervals, "id int, key string, first bigint, last bigint")
-    found = overlapping_pairs(table, ["key"], "id").selectExpr("least(a.id, b.id)", "greatest(a.id, b.id)", "first", "last")
+    found = overlapping_pairs(table, ["key"], "id")
+    found = found.selectExpr("least(a.id, b.id)", "greatest(a.id, b.id)", "first", "last")
     assert rows_of(found) == overlaps(itertools.combinations(intervals, 2))
 
 
@@ -92,6 +93,6 @@ def test_nearest_join_with_ties_and_far_outliers(spark, either_route, fan_out):
         usable = [other for other in candidates if None not in (*other, y) and other[1] == key]
         expected.append((label, min(((abs(x - it[2]) + abs(y - it[3]), it[0]) for it in usable), default=None)))
 
-    frames = (spark.createDataFrame(rows, "label string, key string, x int, y double") for rows in (queries, candidates))
+    frames = (spark.createDataFrame(it, "label string, key string, x int, y double") for it in (queries, candidates))
     found = nearest_join(*frames, ["key"], ["x", "y"], "label", fan_out).collect()
     assert sorted((it.label, it.nearest and tuple(it.nearest)) for it in found) == sorted(expected)

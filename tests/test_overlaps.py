@@ -3,6 +3,8 @@
 import itertools
 import math
 
+from pyspark.sql import functions as F
+
 from cohortwatch.catalog import JOBS, defining_sql
 from cohortwatch.plans.estimates import overlaps
 from tests.comparing import assert_matches_sql
@@ -17,8 +19,9 @@ def test_lists_that_fit_their_sketches_are_counted_exactly(spark, awkward_dir, e
 
 def test_large_lists_keep_the_stated_error_in_sketches_of_bounded_size(spark, store):
     n_subjects, steps = 300_000, [*range(1, 19), 50, 1000, 100_000]
-    records = spark.range(n_subjects).selectExpr("id AS row_id", "string(id) AS subject_id", f"explode(array{*steps,}) step")
-    records = records.where("row_id % step = 0").selectExpr("*", "string(step) AS pt")
+    records = spark.range(n_subjects).selectExpr("id AS row_id", "string(id) AS subject_id")
+    records = records.withColumn("step", F.explode(F.lit(steps))).where("row_id % step = 0")
+    records = records.selectExpr("*", "string(step) AS pt")
     baskets = frame(spark, "term_baskets", [{"basket_id": step, "terms": [str(step)]} for step in steps])
     for part in ("row_id < 200000", "row_id > 100000"):
         store.add({overlaps.BASKET_SKETCHES: overlaps.basket_sketches(records.where(part), baskets)})

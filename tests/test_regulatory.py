@@ -38,7 +38,8 @@ def test_a_release_hides_small_groups_and_holds_neither_ids_nor_the_seed(spark,
     assert all(size >= 5 for *combination, size in groups if combination != [None] * 3)
 
     numbers = [number for _, number in sorted(key.collect())]
-    assert sorted(numbers) == list(range(1, len(numbers) + 1)) and abs(np.corrcoef(numbers, sorted(numbers))[0, 1]) < 0.06
+    assert sorted(numbers) == list(range(1, len(numbers) + 1))
+    assert abs(np.corrcoef(numbers, sorted(numbers))[0, 1]) < 0.06
     assert not any(SEED.encode() in file.read_bytes() for file in Path(store.path).parent.rglob("*") if file.is_file())
     for file in Path(store.path).rglob("part-*.parquet"):
         in_file = pq.read_table(file)["release_no"].to_pylist()
@@ -121,14 +122,15 @@ def test_a_case_is_reported_followed_up_withdrawn_and_reported_again(spark, tmp_
     stored = store.read(expedited.CASE_REPORTS)
     assert set(REPORT_COLUMNS) < set(stored.columns) and rows_of(stored.select("study_id", "pt")) == [(1, "Fall")] * 5
     assert rows_of(stored.select("report_no", "version_no", "report_kind", "changed_columns", "due_date")) == [
-        *[(1, 1, "initial", None, day(15)), (2, 3, "follow_up", "outcome", day(25)), (3, 4, "withdrawal", None, day(25))],
-        *[(4, 5, "initial", None, day(17)), (5, 6, "withdrawal", None, day(25))],
+        *[(1, 1, "initial", None, day(15)), (2, 3, "follow_up", "outcome", day(25))],
+        *[(3, 4, "withdrawal", None, day(25)), (4, 5, "initial", None, day(17)), (5, 6, "withdrawal", None, day(25))],
     ]
 
 
 def test_the_portfolio_is_pooled_recoded_and_published_as_a_whole(spark, tmp_path, store, monkeypatch):
     usual = {"subject_id": "a", "group_number": 1, "group_label": "low"}
-    own = [{"pt": "Old"}, {"pt": "New"}, {"pt": "New", "subject_id": "gone"}, {"subject_id": None, "group_label": "All"}]
+    own = [{"pt": "Old"}, {"pt": "New"}, {"pt": "New", "subject_id": "gone"}]
+    own += [{"subject_id": None, "group_label": "All"}]
     own += [{"pt": "Rare"}, {"pt": "Rare", "treatment_assignment": "placebo"}, {"pt": "Rare", "group_label": None}]
     sent = [{"pt": "Superseded"}, {"pt": "Old"}, {"pt": "Refused", "group_number": None}]
     transfer = {"trial_code": "1", "received_at": MIDNIGHT, "header_text": csv_line(REPORT_COLUMNS)}
