@@ -146,7 +146,7 @@ def near_links(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE, tree_n
 
 
 def cell_masks(n_fingerprints: int, max_distance: int, tree_nodes: int = TREE_NODES) -> list[int]:
-    """Signed masks such that fingerprints within ``max_distance`` are equal under one, and ``tree_nodes`` under each."""
+    """Signed bit masks that give cells of about ``tree_nodes``. Fingerprints within ``max_distance`` share one."""
     n_bits = (n_fingerprints // tree_nodes).bit_length()
     for in_key in range(1, _MOST_BLOCKS_IN_A_KEY + 1):
         n_blocks = max_distance + in_key

@@ -21,6 +21,7 @@ WITH pieces AS (
     SELECT *, array_to_string(words, ' ') AS phrase FROM cuts ANTI JOIN nested USING (lang, words)
     QUALIFY row_number() OVER (PARTITION BY lang, words ORDER BY score, k) = 1
 )
-SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank, phrase, a, l, r, n, score
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+    phrase, a, l, r, n, score
 FROM weakest JOIN (SELECT lang, sum(len(piece))::BIGINT AS n FROM pieces GROUP BY lang) USING (lang)
 QUALIFY rank <= 2000

@@ -102,9 +102,10 @@ def test_small_blocks_merged_in_several_levels_give_the_same_counts(spark, rows)
 
 def test_scores_are_exact_beyond_64_bits(spark):
     a, left, right = 10**15 + 1, 10**15 + 1, 10**15 + 2
+    words = [(1, "en", "a", left), (2, "en", "b", right)]
     counts = NgramCounts(
         spark.createDataFrame([("en", 10**16)], "lang string, n bigint"),
-        spark.createDataFrame([(1, "en", "a", left), (2, "en", "b", right)], "id long, lang string, word string, n long"),
+        spark.createDataFrame(words, "id bigint, lang string, word string, n bigint"),
         spark.createDataFrame([([1, 2], a)], "ids array<bigint>, n bigint"),
     )
     assert rows_of(rank_phrases(counts)) == [("en", 1, "a b", a, left, right, 10**16, 999_999)]

@@ -59,9 +59,9 @@ def plain_verdicts(hosts: dict[str, list[str]]) -> dict[str, tuple[float, set]]:
     mean = np.average(rates, weights=sizes)
     by_chance, spread = mean * (1 - mean) * (len(hosts) - 1), sizes @ (rates - mean) ** 2
     correlation = (spread - by_chance) / (mean * (1 - mean) * (sizes @ (1 - sizes / sizes.sum())) - by_chance)
-    verdicts = {}
+    strength, verdicts = 1 / correlation - 1, {}
     for host, size, rate in zip(hosts, sizes, rates):
-        alpha, beta = (size * own + (1 / correlation - 1) * usual for own, usual in ((rate, mean), (1 - rate, 1 - mean)))
+        alpha, beta = size * rate + strength * mean, size * (1 - rate) + strength * (1 - mean)
         shrunk, variance = alpha / (alpha + beta), alpha * beta / (alpha + beta) ** 2 / (alpha + beta + 1)
         is_blocked = shrunk > 0.5 and shrunk - mean > 2 * variance**0.5
         verdicts[host] = shrunk, set() if is_blocked else {GOOD} if shrunk > 0.1 else {GOOD, SYMBOLS}

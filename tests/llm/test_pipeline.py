@@ -62,5 +62,13 @@ def test_each_stage_takes_odd_rows_itself(spark, small_dir, stage_no, n_rows):
     assert stage_no == 4 or result.dtypes == frame.dtypes
 
 
+def test_no_line_of_an_indented_private_key_reaches_the_packer(spark):
+    # The key is made up.
+    text = "key: |\n  -----BEGIN PRIVATE KEY-----\n  bWFkZSB1cA==\n  -----END PRIVATE KEY-----\nnext: 1"
+    assert corpus_pipeline.mask_secrets(spark, documents(spark, [(1, text)]), "").first().text == (
+        "key: |\n  [REDACTED]\nnext: 1"
+    )
+
+
 def test_no_documents(run):
     assert [result.count() for result in run([])] == [0] * 5

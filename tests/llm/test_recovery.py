@@ -4,6 +4,7 @@ import pytest
 
 from cohortwatch.llm import jobs
 from cohortwatch.llm.chat_trees import build_chat_trees
+from cohortwatch.llm.token_counts import with_token_counts
 from cohortwatch.sources.tables import read_table
 from tests.comparing import rows_of
 
@@ -12,6 +13,10 @@ def chat_trees(spark, data_dir: str):
     return build_chat_trees(read_table(spark, data_dir, "conversations"), max_tokens=40)
 
 
+def spliced_counts(spark, data_dir: str):
+    return with_token_counts(read_table(spark, data_dir, "documents"), chunk_bytes=1000).drop("text")
+
+
 def lose_half_of_each_shuffle(spark) -> int:
     """Make Spark forget the output of every second map task, and return how many those were."""
     environment = spark.sparkContext._jsc.sc().env()
@@ -27,7 +32,9 @@ def lose_half_of_each_shuffle(spark) -> int:
     return n_lost
 
 
-@pytest.mark.parametrize("job", [chat_trees, jobs.packed_pieces, jobs.repeated_strings, jobs.archived_pages])
+@pytest.mark.parametrize(
+    "job", [chat_trees, spliced_counts, jobs.packed_pieces, jobs.repeated_strings, jobs.archived_pages]
+)
 def test_repeated_tasks_agree_with_those_whose_output_survived(spark, small_dir, configure, rows_read, job):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
     result = job(spark, small_dir)

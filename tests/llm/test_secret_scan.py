@@ -59,7 +59,7 @@ def test_equivalent_patterns_give_the_same_minimal_automaton():
 
 @pytest.mark.parametrize(
     ("secret", "complaint"),
-    [(rb"(a)\1", r"express \\1"), (b"^a", r"express \^"), (b"a(?=b)", "express"), (b"a+?", "express"), (b"a*", "empty")],
+    [(rb"(a)\1", r"express \\1"), (b"^a", r"express \^"), (b"a(?=b)", "cannot"), (b"a+?", "cannot"), (b"a*", "empty")],
 )
 def test_rules_that_no_automaton_can_scan_for_are_refused(spark, secret, complaint):
     with pytest.raises(ValueError, match=complaint):

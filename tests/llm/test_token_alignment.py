@@ -66,7 +66,8 @@ def plain_scores(texts: list[str | None]) -> tuple[list[tuple], Counter]:
         written = ";".join("|".join(",".join(str(token[0]) for token in side) for side in group) for group in groups)
         sizes = (sum(len(group[side]) for group in groups) for side in (0, 1))
         weights = sum(counts[pair] == most[pair[0]] for pair in own), sum(counts[pair] for pair in own)
-        scores.append((*sizes, len(groups), len(own), *weights, written and hashlib.sha256(written.encode()).hexdigest()))
+        digest = written and hashlib.sha256(written.encode()).hexdigest()
+        scores.append((*sizes, len(groups), len(own), *weights, digest))
     return scores, counts
 
 
