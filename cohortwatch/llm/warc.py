@@ -1,10 +1,10 @@
 """Writing pages as sharded WARC files that are the same, byte for byte, on every run; and reading them.
 
     <folder>/<prefix>-<shard>-<serial>.warc.gz    one gzip member for each record
-    <folder>/manifest/*.json                      one line for each file
+    <folder>/manifest/                            a store with one line of JSON for each file
 
 A task writes under a temporary name and renames the finished file. A repeated or speculative task makes
-the same bytes, so it does not matter whose rename comes last. The manifest is renamed into place after all
+the same bytes, so it does not matter whose rename comes last. A marker file commits the manifest after all
 files, and readers trust nothing else. Executors reach the folder through ``pyarrow.fs``.
 """
 
@@ -31,9 +31,11 @@ from cohortwatch.llm import warc_records
 from cohortwatch.llm.frames import SLICE_BYTES, id_or_stand_in, text_bytes
 from cohortwatch.llm.warc_records import Capture, DamagedArchiveError
 from cohortwatch.operators.skew import lookup
+from cohortwatch.sources.store import Store, Table
 from cohortwatch.sources.workspace import literally, locate, stage
 
 _MANIFEST = "file string, n_records bigint, n_bytes bigint, sha256 string, first_page_id bigint, last_page_id bigint"
+_FILES = Table("files", format="json")
 _RECORDS = (
     "page_id bigint, url string, record_type string, record_id string, refers_to bigint, refers_to_record_id string, "
     "payload_bytes bigint, payload_digest string, payload binary, file string"
@@ -76,10 +78,10 @@ def write_archive(pages: DataFrame, folder: str | PathLike, layout: Layout = Lay
     manifest. A folder that already has a manifest is refused, but an interrupted run may be repeated.
     """
     spark, folder = pages.sparkSession, fspath(folder)
-    files, manifest = locate(spark, f"{folder}/manifest")
-    if files.exists(manifest):
+    manifest, (files, located) = _manifest_store(spark, folder), locate(spark, folder)
+    if not manifest.is_empty():
         raise FileExistsError(f"{folder} already holds an archive.")
-    files.mkdirs(manifest.getParent())
+    files.mkdirs(located)
 
     payload = text_bytes("html")
     url = F.coalesce(F.nullif(F.col("url").cast("string"), F.lit("")), F.lit("about:blank"))
@@ -105,16 +107,16 @@ def write_archive(pages: DataFrame, folder: str | PathLike, layout: Layout = Lay
         for shard, own in itertools.groupby(records, lambda row: int(row["shard"])):
             yield pa.RecordBatch.from_pylist(list(_write_shard(_members(own, layout), uri, shard, layout)), schema)
 
-    pending = f"{folder}/manifest.{uuid.uuid4().hex}.open"
-    ordered.mapInArrow(write, _MANIFEST).write.json(pending)
-    if files.exists(manifest) or not files.rename(locate(spark, pending)[1], manifest):
-        raise FileExistsError(f"Another job committed an archive to {folder} meanwhile.")
+    manifest.replace({_FILES: ordered.mapInArrow(write, _MANIFEST)})
     return read_manifest(spark, folder)
 
 
 def read_manifest(spark: SparkSession, folder: str | PathLike) -> DataFrame:
     """The name, number of pages, size, SHA-256 and range of ids of each file of a committed archive."""
-    return spark.read.schema(_MANIFEST).json(literally(f"{fspath(folder)}/manifest"), mode="FAILFAST")
+    manifest = _manifest_store(spark, folder)
+    if manifest.is_empty():
+        raise FileNotFoundError(f"No archive has been committed to {fspath(folder)}.")
+    return spark.read.schema(_MANIFEST).json(literally(manifest.newest_folder(_FILES)), mode="FAILFAST")
 
 
 def read_archive(spark: SparkSession, folder: str | PathLike) -> DataFrame:
@@ -139,9 +141,18 @@ def read_archive(spark: SparkSession, folder: str | PathLike) -> DataFrame:
     return manifest.repartition(max(1, manifest.count())).mapInArrow(read, _RECORDS)
 
 
+def arrow_uri(hadoop_uri: str) -> str:
+    """The same place as ``pyarrow.fs`` names it."""
+    return re.sub(r"^s3[an]:", "s3:", hadoop_uri)
+
+
+def _manifest_store(spark: SparkSession, folder: str | PathLike) -> Store:
+    return Store(spark, f"{fspath(folder)}/manifest")
+
+
 def _uri_of(spark: SparkSession, folder: str) -> str:
     files, path = locate(spark, folder)
-    return files.makeQualified(path).toUri().toASCIIString()
+    return arrow_uri(files.makeQualified(path).toUri().toASCIIString())
 
 
 def _revisit_notes(index: DataFrame, layout: Layout) -> DataFrame:

@@ -7,11 +7,11 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import AnalysisException, PythonException
+from pyspark.errors import PythonException
 from pyspark.sql import DataFrameWriter
 
 from cohortwatch.llm import jobs
-from cohortwatch.llm.warc import Layout, read_archive, write_archive
+from cohortwatch.llm.warc import Layout, arrow_uri, read_archive, write_archive
 from tests.comparing import rows_of
 from tests.llm.samples import prose, with_bystanders
 
@@ -80,16 +80,16 @@ def test_small_payloads_may_be_stored_every_time(spark, tmp_path):
 
 
 def test_only_a_finished_run_is_visible_and_it_is_never_replaced(spark, tmp_path, monkeypatch):
-    write_json = DataFrameWriter.json
+    save = DataFrameWriter.save
 
-    def stop_before_the_commit(writer, path):
-        write_json(writer, path)
+    def stop_before_the_commit(*arguments, **options):
+        save(*arguments, **options)
         raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(DataFrameWriter, "json", stop_before_the_commit)
+        patch.setattr(DataFrameWriter, "save", stop_before_the_commit)
         write_archive(pages(spark, PAGES), tmp_path)
-    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+    with pytest.raises(FileNotFoundError, match="No archive"):
         read_archive(spark, tmp_path)
     write_archive(pages(spark, PAGES), tmp_path)
     assert read_archive(spark, tmp_path).count() == len(PAGES)
@@ -115,3 +115,7 @@ def test_the_job_on_sample_data(spark, small_dir):
         first.setdefault(page["html"], page["page_id"])
         expected.append((page["page_id"], *described(page["html"]), *outcome))
     assert rows_of(jobs.archived_pages(spark, small_dir)) == sorted(expected, key=repr)
+
+
+def test_hadoops_names_for_an_object_store_are_translated():
+    assert list(map(arrow_uri, ["s3a://bucket/s3a:", "hdfs://host/a"])) == ["s3://bucket/s3a:", "hdfs://host/a"]
