@@ -37,7 +37,7 @@ def merge_sketches(sketches: DataFrame) -> DataFrame:
 def basket_overlaps(sketches: DataFrame) -> DataFrame:
     """For every two watch lists, the estimated subjects in both and in just one. A true count of 0 is estimated as 0.
 
-    Sketches travel in tiles and are only paired within a task, so a pair of them is never shuffled.
+    Sketches travel in tiles and are only paired within a task, so far fewer are shuffled than there are pairs.
     """
     numbered = number_rows(sketches, ["basket_id"]).groupBy(F.expr(f"(row_no - 1) div {_TILE_SKETCHES} AS tile"))
     tiles = checkpoint(numbered.agg(F.collect_list(F.struct("basket_id", "subjects")).alias("lower")))

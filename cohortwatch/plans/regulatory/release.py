@@ -36,8 +36,9 @@ class Release:
         if f"{private.path}/".startswith(f"{public.path}/"):
             raise ValueError("The key must not be stored within the release.")
         private.replace({KEY: self.key})
-        released = self.rows.drop(*CONFIDENTIAL)
-        public.replace({RELEASE: released.orderBy(*released.columns)})
+        # The id only lets the sort part rows that are equal in everything released.
+        ordered = self.rows.orderBy(*self.rows.drop(*CONFIDENTIAL).columns, "row_id")
+        public.replace({RELEASE: ordered.drop(*CONFIDENTIAL)})
 
 
 def deidentify(subjects: DataFrame, records: DataFrame, seed: str, min_subjects: int = MIN_GROUP_SUBJECTS) -> Release:

@@ -25,7 +25,8 @@ def step(fit: dict, totals: dict) -> dict:
     floor = np.minimum(moments, n_failed) if is_first else np.array(fit["floor"])
     scale = np.sqrt(np.maximum(moments + floor, np.finfo(float).tiny))
     information = np.reshape(totals["information"], (len(beta), -1)) / scale / scale[:, None]
-    is_flat = np.linalg.eigvalsh(information)[0] < _FLAT
+    curvature = np.linalg.eigvalsh(information)[0]
+    is_flat = curvature < _FLAT
     noise = _ROUNDING * (abs(totals["likelihood"]) + n_failed + np.sqrt(n_failed) * np.abs(beta) @ scale)
     gain = 0.0 if is_first else totals["likelihood"] - fit["best"]
 
@@ -35,7 +36,8 @@ def step(fit: dict, totals: dict) -> dict:
         return fit | {"state": NO_MAXIMUM}
     covariance = np.linalg.inv(information) / scale / scale[:, None]
     onward = covariance @ totals["gradient"]
-    arrived = np.abs(onward) @ scale < _TOLERANCE * np.sqrt(n_failed)
+    # The flatter the maximum, the further rounding alone moves a step.
+    arrived = np.abs(onward) @ scale < max(_TOLERANCE, _ROUNDING / 100 / curvature) * np.sqrt(n_failed)
     return {
         "beta": beta + onward,
         "step": onward,

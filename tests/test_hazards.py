@@ -106,6 +106,12 @@ def test_steps_reach_a_maximum_that_is_hard_to_find(name):
     assert_is_the_maximum(HARD[name], fit["beta"], fit["errors"])
 
 
+def test_steps_come_to_rest_where_two_factors_are_almost_the_same():
+    nearly = changed(trial(3, 150), age=lambda it: 3 + 0.7 * it["dose"] + 2e-5 * it["age"])
+    fit, usual = fit_in_place(nearly), fit_in_place(trial(3, 150))
+    assert fit["state"] == cox_steps.CONVERGED and 2e-5 * fit["beta"][1] == pytest.approx(usual["beta"][1], rel=1e-4)
+
+
 def test_many_models_at_once_beside_a_dominant_one(spark, tight_limits):
     models = {"dominant": trial(8, 3000, n_strata=1), "small": trial(9, 120), "too few": trial(10, 20)}
     fitted = fit_with_spark(spark, models | {"flat": WITHOUT_MAXIMUM["only women"]}, min_failed=30)
