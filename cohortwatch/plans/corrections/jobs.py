@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortwatch.plans.corrections import history, merging, refreshing
+from cohortwatch.plans.corrections import arrivals, history, merging, refreshing
 from cohortwatch.sources.store import output_store
 from cohortwatch.sources.tables import read_tables
 
@@ -23,7 +23,7 @@ def ae_report_refresh(
     records, changes = read_tables(spark, data_dir, "ae_records", "ae_changes")
     store = output_store(spark, output_dir, "study-counts")
     refreshing.store_counts(records, store)
-    for batch in refreshing.batches_by_arrival(changes, n_batches):
+    for batch in arrivals.batches_by_arrival(changes, n_batches):
         refreshing.refresh_counts(batch, store)
     return store.read(refreshing.COUNTS)
 

@@ -1,8 +1,5 @@
 """Each study's counts for tables 2 and 3, kept current by recounting only the studies that changed."""
 
-from collections.abc import Iterator
-from itertools import pairwise
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -63,15 +60,6 @@ def refresh_counts(changes: DataFrame, store: Store) -> None:
     store.add({PLACES: effective.select(*_PLACE), RECORDS: changed, STUDIES: touched, COUNTS: counts}, "refresh")
 
 
-def batches_by_arrival(changes: DataFrame, n_batches: int) -> Iterator[DataFrame]:
-    """Cut a backlog into batches of about equal size, in order of ``received_at``."""
-    received, shares = F.col("received_at"), [batch / n_batches for batch in range(1, n_batches + 1)]
-    cuts = changes.agg(F.percentile_approx(received, shares, 100).cast("array<string>")).first()[0] or []
-    reached = [received <= F.lit(cut).cast("timestamp_ntz") for cut in cuts[:-1]]
-    for before, through in pairwise([F.lit(False), *reached, F.lit(True)]):
-        yield changes.where(~before & through)
-
-
 def _effective_changes(changes: DataFrame, store: Store) -> DataFrame:
     """The deciding changes that are newer than the stored versions, with their records' ``old_study_id``."""
     latest = checkpoint(latest_changes(changes))

@@ -6,7 +6,8 @@ from collections.abc import Iterator, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortwatch.plans.corrections.refreshing import batches_by_arrival
+from cohortwatch.functions.expressions import constant
+from cohortwatch.plans.corrections.arrivals import arrival_cuts, batches_between
 from cohortwatch.sources.store import Store, Table
 from cohortwatch.sources.tables import FEED_FIELDS, read_table, table_path
 from cohortwatch.sources.workspace import literally
@@ -16,6 +17,9 @@ BATCH_BYTES = 64 * 2**30
 # A table smaller than a few batches is still replayed in about this many.
 REPLAY_BATCHES = 3
 
+_NO_LIMIT = 2**62
+_CUTS = Table("cuts")
+
 
 def read_feed(
     spark: SparkSession, folder: str, table: str, columns: Sequence[str] | None = None, batch_bytes: int = BATCH_BYTES
@@ -52,20 +56,20 @@ def replay_by_arrival(data_dir: str, table: str, store: Store) -> Iterator[DataF
     """A table at rest as a stream in order of ``received_at``, which is given again whenever it has more to read.
 
     Spark orders files by their time stamps alone, so the caller must catch up before the next part is delivered.
-    A resumed replay goes on after the last delivered part.
+    The parts are fixed first. What a stop has left of one is thus only ever read together with the whole of it.
     """
     spark, changes = store.spark, read_table(store.spark, data_dir, table)
-    landing, delivered = Store(spark, f"{store.path}/feeds/{table}"), Table(table)
-    feed = read_feed(spark, f"{literally(landing.path)}/*/{table}", table, batch_bytes=2**62)
-    if not landing.is_empty():
+    plan, landing = (Store(spark, f"{store.path}/feeds/{table}{suffix}") for suffix in ("-cuts", ""))
+    if plan.is_empty():
+        n_bytes = _files_and_bytes(spark, table_path(data_dir, table))[1]
+        cuts = arrival_cuts(changes, max(REPLAY_BATCHES, math.ceil(n_bytes / BATCH_BYTES)))
+        plan.replace({_CUTS: spark.range(1, numPartitions=1).select(constant(cuts, "array<string>").alias("cuts"))})
+    feed = read_feed(spark, f"{literally(landing.path)}/*/{table}", table, batch_bytes=_NO_LIMIT)
+    remaining = batches_between(changes, plan.read(_CUTS).first().cuts)[len(landing.commits()) :]
+    for batch in remaining:
+        landing.add({Table(table): batch}, "delivery")
         yield feed
-        if reached := landing.read(delivered).agg(F.max("received_at").cast("string")).first()[0]:
-            changes = changes.where(F.col("received_at") > F.lit(reached).cast("timestamp_ntz"))
-        if changes.isEmpty():
-            return
-    n_batches = max(REPLAY_BATCHES, math.ceil(_files_and_bytes(spark, table_path(data_dir, table))[1] / BATCH_BYTES))
-    for batch in batches_by_arrival(changes, n_batches):
-        landing.add({delivered: batch}, "delivery")
+    if not remaining:
         yield feed
 
 

@@ -1,5 +1,6 @@
 """Bursts of corrections: when they close, what is remembered, and stops. All changes are made up."""
 
+import itertools
 from datetime import timedelta
 
 import pyarrow.parquet as pq
@@ -12,7 +13,7 @@ from cohortwatch.streaming import bursts
 from cohortwatch.streaming.feeds import read_feed
 from cohortwatch.streaming.sinks import read_state
 from tests.comparing import assert_matches_sql, rows_of
-from tests.inventing import MIDNIGHT, arrow_table
+from tests.inventing import MIDNIGHT, arrow_table, write_tables
 
 INSTANT = 1 / 3_600_000_000
 
@@ -56,6 +57,22 @@ def test_bursts_close_and_are_forgotten_while_late_changes_are_set_aside(spark,
     assert rows_of(store.read(bursts.SET_ASIDE).select("change_id")) == [(4,), (7,)]
 
 
+def test_a_stop_in_the_middle_of_a_delivery_loses_nothing(spark, tmp_path, store, monkeypatch):
+    data_dir = write_tables(tmp_path, {"ae_changes": [change(at, 1000 * at) for at in range(27)]})
+    write, deliveries = Store._write, itertools.count()
+
+    def write_only_the_newest(self, folder, table, rows):
+        if table.name == "ae_changes" and next(deliveries) == 1:
+            write(self, folder, table, rows.orderBy("received_at", ascending=False).limit(1))
+            raise InterruptedError("made-up stop")
+        write(self, folder, table, rows)
+
+    monkeypatch.setattr(Store, "_write", write_only_the_newest)
+    with pytest.raises(InterruptedError):
+        JOBS["stream_correction_bursts"](spark, data_dir, store.path)
+    assert JOBS["stream_correction_bursts"](spark, data_dir, store.path).where("n_changes = 1").count() == 27
+
+
 def test_stops_around_a_commit_lose_and_double_nothing(spark, awkward_dir, awkward_tables, store, monkeypatch):
     add, stops = Store.add, [("batch1", "after"), ("batch2", "before")]
 

@@ -1,7 +1,7 @@
 """Merging and refreshing give one result, however the changes are batched."""
 
 from cohortwatch.catalog import defining_sql
-from cohortwatch.plans.corrections import merging, refreshing
+from cohortwatch.plans.corrections import arrivals, merging, refreshing
 from cohortwatch.sources.tables import read_tables
 from tests.comparing import assert_matches_sql, rows_of
 from tests.inventing import frame, records_frame
@@ -17,7 +17,7 @@ def test_merging_newest_first_and_twice_changes_nothing(spark, awkward_dir, stor
 
 def test_refreshing_in_reverse_equals_a_rebuild(spark, awkward_dir, store):
     records, changes = read_tables(spark, awkward_dir, "ae_records", "ae_changes")
-    batches = list(refreshing.batches_by_arrival(changes, 3))
+    batches = arrivals.batches_by_arrival(changes, 3)
     sizes = [batch.count() for batch in batches]
     assert min(sizes) > 0 and sum(sizes) == changes.count()
     refreshing.store_counts(records, store)
