@@ -9,15 +9,19 @@ bounded size that report one link for each paragraph. So no similar pair that sh
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import DataType
 from xxhash import xxh3_128_digest
 
 from cohortwatch.functions.expressions import named
-from cohortwatch.llm.batches import Texts, cut_out, lists_by_row, offsets_of, ranges, unite
+from cohortwatch.llm.batches import Texts, cut_out, offsets_of, ranges, unite
+from cohortwatch.llm.collisions import colliding_hashes
 from cohortwatch.llm.frames import (
     CUT,
     id_or_stand_in,
@@ -39,6 +43,8 @@ _UNITS = (
     "id bigint, variant int, place int, start int, end int, high bigint, low int, is_paragraph boolean, "
     "bands array<bigint>"
 )
+# The second reading gives runs of words, and the texts of numbered paragraphs.
+_EXCERPTS = "id bigint, variant int, start int, end int, high bigint, low int, number bigint, text binary"
 
 _SIGNING_BYTES = 512 * 1024
 
@@ -80,6 +86,14 @@ class Matching:
         return tune_bands(self.threshold, self.recall, self.max_hashes)
 
 
+class _Candidates(NamedTuple):
+    """The numbered ``distinct`` paragraphs, the ``members`` of bands of over two, and all ``pairs`` with a pivot."""
+
+    distinct: DataFrame
+    members: DataFrame
+    pairs: DataFrame
+
+
 def remove_repeated_paragraphs(documents: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """Keep only the earliest paragraph, by ``doc_id`` and then place, of each component of linked paragraphs.
 
@@ -96,9 +110,12 @@ def remove_repeated_paragraphs(documents: DataFrame, matching: Matching = Matchi
     corpus = documents.select(identity.alias("key"), text_bytes().alias("text")).select("key.*", "text")
     units = stage_and_release(corpus.mapInArrow(partial(_sign, matching, matching.banding), _UNITS))
 
-    removals = _later_paragraphs(units.where("is_paragraph"), corpus, matching)
+    candidates = _candidates(units.where("is_paragraph"), matching)
+    stretches, seeds = _stretches_and_seeds(units.where("NOT is_paragraph"))
+    texts, runs = _read_again(corpus, candidates, seeds, matching)
+    removals = _later_paragraphs(units.where("is_paragraph"), candidates, texts, matching)
     if matching.passage_words:
-        removals = removals.unionByName(_later_passages(units.where("NOT is_paragraph"), corpus, matching))
+        removals = removals.unionByName(_later_passages(stretches, runs, matching))
     paragraphs = F.collect_set(F.when(F.col("is_paragraph"), F.struct("start", "end")))
     summary = F.struct(
         F.collect_set(F.struct("start", "end")).alias("spans"),
@@ -153,15 +170,68 @@ def _units(
     return pa.record_batch(columns)
 
 
-def _later_paragraphs(paragraphs: DataFrame, corpus: DataFrame, matching: Matching) -> DataFrame:
+def _candidates(paragraphs: DataFrame, matching: Matching) -> _Candidates:
     totals = {"earliest": F.min(F.struct("id", "start", "variant", "end")), "copies": F.count("*")}
-    distinct = paragraphs.groupBy(*_DIGEST).agg(*(it.alias(name) for name, it in totals.items()), F.first("bands"))
     # Numbers are fixed by being stored. More copies give a smaller one, so a band's least member is a good pivot.
     number = F.monotonically_increasing_id() - F.shiftleft(F.least("copies", F.lit(127)), 56)
-    distinct = stage_and_release(distinct.toDF(*_DIGEST, *totals, "bands").withColumn("number", number))
+    distinct = stage_and_release(paragraphs.groupBy(*_DIGEST).agg(*named(totals)).withColumn("number", number))
+
+    n_bands = paragraphs.count() * matching.banding.bands
+    banded = colliding_hashes(paragraphs.selectExpr("high AS owner", "bands AS hashes"), n_bands).toDF("high", "band")
+    banded = stage_and_release(banded.join(distinct, "high").select("number", "band"))
+    extent = [F.min("number").alias("pivot"), F.max("number").alias("last"), F.count("*").alias("size")]
+    bands = stage_and_release(banded.groupBy("band").agg(*extent))
+    members = stage_and_release(lookup(banded, bands.where("size > 2").select("band", "pivot"), "band"))
+    pairs = members.where("number > pivot").select("pivot", "number").union(bands.select("pivot", "last"))
+    return _Candidates(distinct, members, checkpoint(pairs.distinct()))
+
+
+def _stretches_and_seeds(anchors: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The :func:`_stretches` that repeat earlier documents, and every occurrence of an anchor that ends one."""
+    shared = stage_and_release(_shared_anchors(anchors))
+    stretches = stage_and_release(_stretches(shared.where("id > first.id")))
+    outermost = stage_and_release(stretches.selectExpr("inline(array(opening, closing))").distinct())
+    return stretches, lookup(shared.select(*_DOCUMENT, "place", *_DIGEST), outermost, _DIGEST).drop(*_DIGEST)
+
+
+def _read_again(
+    corpus: DataFrame, candidates: _Candidates, seeds: DataFrame, matching: Matching
+) -> tuple[DataFrame, DataFrame]:
+    """In one pass, the ``(number, text)`` of the colliding paragraphs and the runs of words around the ``seeds``."""
+    schema = to_arrow_schema(DataType.fromDDL(_EXCERPTS))
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, texts in sliced(batches, _SIGNING_BYTES):
+            for found in _excerpts(batch, texts, matching):
+                columns = [found[name] if name in found.schema.names else pa.nulls(len(found)) for name in schema.names]
+                yield pa.record_batch(columns, schema.names).cast(schema)
+
+    colliding = candidates.pairs.select(F.explode(F.array("pivot", "number")).alias("number")).distinct()
+    wanted = candidates.distinct.join(colliding, "number", "left_semi").select("number", "earliest.*")
+    wanted = wanted.select(*_DOCUMENT, F.struct("number", "start", "end").alias("paragraph"))
+    requests = wanted.unionByName(seeds, allowMissingColumns=True).groupBy(*_DOCUMENT)
+    requests = requests.agg(F.collect_list("paragraph").alias("paragraphs"), F.collect_set("place").alias("seeds"))
+    excerpts = stage_and_release(corpus.join(stage_and_release(requests), _DOCUMENT).mapInArrow(read, _EXCERPTS))
+    texts = excerpts.where("number IS NOT NULL").select("number", "text").dropDuplicates(["number"])
+    return stage_and_release(texts), excerpts.where("number IS NULL").drop("number", "text")
+
+
+def _excerpts(batch: pa.RecordBatch, texts: Texts, matching: Matching) -> Iterator[pa.RecordBatch]:
+    rows = batch["paragraphs"].value_parent_indices().to_numpy()
+    numbers, starts, ends = (field.to_numpy() for field in batch["paragraphs"].flatten().flatten())
+    content = Texts(texts.data[ranges(texts.offsets[rows] + starts, ends - starts)], offsets_of(ends - starts))
+    yield pa.record_batch({"number": numbers, "text": content.to_arrow()})
+    rows, places = batch["seeds"].value_parent_indices().to_numpy(), batch["seeds"].flatten().to_numpy()
+    if len(places):
+        words = Words.of(texts)
+        yield _units(batch, words, *words.windows_around(matching.passage_words, rows, places), None)
+
 
-    components = connected_components(_similar_links(distinct, corpus, matching)).toDF("number", "component")
-    members = distinct.drop("bands").join(components, "number", "left").where("component IS NOT NULL OR copies > 1")
+def _later_paragraphs(
+    paragraphs: DataFrame, candidates: _Candidates, texts: DataFrame, matching: Matching
+) -> DataFrame:
+    components = connected_components(_similar_links(candidates, texts, matching)).toDF("number", "component")
+    members = candidates.distinct.join(components, "number", "left").where("component IS NOT NULL OR copies > 1")
     members = stage_and_release(members.withColumn("component", F.coalesce("component", "number")))
     keepers = checkpoint(members.groupBy("component").agg(F.min("earliest").alias("keeper")))
     classes = stage_and_release(lookup(members, keepers, "component").select(*_DIGEST, "keeper"))
@@ -169,18 +239,12 @@ def _later_paragraphs(paragraphs: DataFrame, corpus: DataFrame, matching: Matchi
     return later.select(*_DOCUMENT, "start", "end", "is_paragraph", F.col("keeper.id").alias("source"))
 
 
-def _later_passages(anchors: DataFrame, corpus: DataFrame, matching: Matching) -> DataFrame:
+def _later_passages(stretches: DataFrame, runs: DataFrame, matching: Matching) -> DataFrame:
     """Spans that cover exactly the runs of ``passage_words`` that an earlier document has too.
 
     Such a run holds an anchor. So it lies within a stretch of anchors that follow each other in one earlier document,
-    or else holds a stretch's first or last anchor. Only the runs around those anchors are compared one by one.
+    or else holds a stretch's first or last anchor. Only the ``runs`` around those anchors are compared one by one.
     """
-    shared = stage_and_release(_shared_anchors(anchors))
-    stretches = stage_and_release(_stretches(shared.where("id > first.id")))
-    outermost = stage_and_release(stretches.selectExpr("inline(array(opening, closing))").distinct())
-    seeds = lookup(shared, outermost, _DIGEST).groupBy(*_DOCUMENT).agg(F.collect_set("place").alias("seeds"))
-    runs = lookup(corpus, stage_and_release(seeds), _DOCUMENT).mapInArrow(partial(_runs_around, matching), _UNITS)
-    runs = stage_and_release(runs.select(*_DOCUMENT, "start", "end", *_DIGEST))
     owners = runs.groupBy(*_DIGEST).agg(F.min("id").alias("source"), F.max("id").alias("last"))
     later = lookup(runs, stage_and_release(owners.where("source < last").drop("last")), _DIGEST).where("id > source")
     long = stretches.where(F.col("reach") + anchor_words(matching.passage_words) >= matching.passage_words)
@@ -216,25 +280,9 @@ def _stretches(anchors: DataFrame) -> DataFrame:
     return numbered.groupBy(*_DOCUMENT, "stretch").agg(*named(totals))
 
 
-def _runs_around(matching: Matching, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The runs of a passage's length that hold one of each document's ``seeds``, with digests like those of anchors."""
-    for batch, texts in sliced(batches, _SIGNING_BYTES):
-        words, seeds = Words.of(texts), batch["seeds"]
-        rows, places = seeds.value_parent_indices().to_numpy(), seeds.flatten().to_numpy()
-        yield _units(batch, words, *words.windows_around(matching.passage_words, rows, places), None)
-
-
-def _similar_links(distinct: DataFrame, corpus: DataFrame, matching: Matching) -> DataFrame:
+def _similar_links(candidates: _Candidates, texts: DataFrame, matching: Matching) -> DataFrame:
     """Verified links ``(a, b)`` that connect every two similar paragraphs which share a band."""
-    banded = distinct.select("number", F.explode("bands").alias("band"))
-    totals = [F.min("number").alias("pivot"), F.max("number").alias("last"), F.count("*").alias("size")]
-    bands = stage_and_release(banded.groupBy("band").agg(*totals).where("size > 1"))
-    members = stage_and_release(lookup(banded, bands.where("size > 2").select("band", "pivot"), "band"))
-    pairs = members.where("number > pivot").select("pivot", "number").union(bands.select("pivot", "last"))
-    pairs = checkpoint(pairs.distinct())
-
-    colliding = pairs.select(F.explode(F.array("pivot", "number")).alias("number")).distinct()
-    texts = _paragraph_texts(distinct.join(colliding, "number", "left_semi"), corpus)
+    _, members, pairs = candidates
     alone = texts.select("number", F.array(F.struct("number", "text")).alias("block"))
     tiles = lookup(pairs.join(alone.toDF("number", "right"), "number"), alone.toDF("pivot", "left"), "pivot")
     verify = partial(_verify, matching)
@@ -245,22 +293,6 @@ def _similar_links(distinct: DataFrame, corpus: DataFrame, matching: Matching) -
     return direct.union(_remaining_tiles(members, texts).mapInArrow(verify, "a bigint, b bigint"))
 
 
-def _paragraph_texts(paragraphs: DataFrame, corpus: DataFrame) -> DataFrame:
-    """The ``(number, text)`` of distinct paragraphs, cut from the documents where they come first."""
-
-    def cut(texts: Texts, wanted: pa.Array) -> pa.Array:
-        rows = wanted.value_parent_indices().to_numpy()
-        _, starts, ends = (field.to_numpy() for field in wanted.flatten().flatten())
-        content = Texts(texts.data[ranges(texts.offsets[rows] + starts, ends - starts)], offsets_of(ends - starts))
-        return lists_by_row(rows, len(texts), content.to_arrow())
-
-    places = paragraphs.select("number", "earliest.*").groupBy(*_DOCUMENT)
-    places = checkpoint(places.agg(F.collect_list(F.struct("number", "start", "end")).alias("wanted")))
-    found = lookup(corpus, places, _DOCUMENT).withColumn("text", text_function(cut, "array<binary>")("text", "wanted"))
-    found = found.select(F.inline(F.arrays_zip("wanted.number", "text"))).toDF("number", "text")
-    return stage_and_release(found.dropDuplicates(["number"]))
-
-
 def _remaining_tiles(members: DataFrame, texts: DataFrame) -> DataFrame:
     """Pairs of blocks ``(left, right)`` that set each unsettled member of a band against all its other members."""
     members = members.join(texts.select("number", F.octet_length("text").alias("n_bytes")), "number")

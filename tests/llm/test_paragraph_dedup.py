@@ -2,6 +2,7 @@
 
 import itertools
 import random
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -9,8 +10,10 @@ import pytest
 
 from cohortwatch.llm import jobs, paragraph_dedup
 from cohortwatch.llm.batches import Texts
+from cohortwatch.llm.collisions import colliding_hashes
 from cohortwatch.llm.minhash import Words, jaccard_matrix, tune_bands
 from cohortwatch.llm.paragraph_dedup import Matching, remove_repeated_paragraphs
+from tests.comparing import rows_of
 from tests.llm.samples import collected, components, documents, edited, odd_rows, prose
 
 
@@ -55,6 +58,15 @@ def test_pairs_just_above_the_threshold_share_a_band():
     assert not (keys[:999] == keys[1:1000]).any()
 
 
+def test_exactly_the_hashes_with_several_owners_are_kept(spark):
+    chance = random.Random(2)
+    rows = [(at - 9, [-7] * (at % 2) + chance.sample(range(4000), at % 5)) for at in range(1000)]
+    times = Counter(value for _, hashes in rows for value in hashes)
+    table = spark.createDataFrame(rows + rows[:300] + rows[4:5] * 500, "owner bigint, hashes array<bigint>")
+    expected = [(at, value) for at, hashes in rows for value in hashes if times[value] > 1]
+    assert rows_of(colliding_hashes(table, len(times))) == sorted(expected, key=repr)
+
+
 def test_the_similarity_of_a_tile_is_exact():
     texts = [edited(prose(1, size), seed, 2) for size in (30, 6000) for seed in range(4)]
     expected = [[similarity(shingles(one), shingles(other)) for other in texts] for one in texts]
