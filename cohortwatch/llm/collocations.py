@@ -45,11 +45,12 @@ def rank_phrases(counts: NgramCounts, top: int | None = None, nested_percent: in
     go by falling score, then by falling ``a``, then by the bytes of the phrase, so no ties remain.
     """
     scored = stage_and_release(_weakest_cuts(_with_parts(counts, nested_percent)))
-    ranked = number_rows(scored, [F.desc("score"), F.desc("a"), "phrase"], ["lang"], "rank")
-    if top is not None:
-        ranked = checkpoint(ranked.where(F.col("rank") <= top))
-    sized = lookup(ranked, counts.totals, "lang", costly=top is None)
-    return sized.select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
+    # One sort over all languages, since a single one may have most of the phrases.
+    ordered = number_rows(scored, ["lang", F.desc("score"), F.desc("a"), "phrase"])
+    languages = checkpoint(ordered.groupBy("lang").agg(F.min("row_no").alias("first")).join(counts.totals, "lang"))
+    ranked = lookup(ordered, languages, "lang").withColumn("rank", F.expr("row_no - first + 1"))
+    ranked = ranked.select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
+    return ranked if top is None else ranked.where(F.col("rank") <= top)
 
 
 def _with_parts(counts: NgramCounts, nested_percent: int) -> DataFrame:
