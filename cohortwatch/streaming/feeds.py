@@ -4,7 +4,6 @@ import math
 from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cohortwatch.functions.expressions import constant
 from cohortwatch.plans.corrections.arrivals import arrival_cuts, batches_between
