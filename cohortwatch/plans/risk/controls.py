@@ -1,10 +1,10 @@
 """A comparison group for studies without placebo, borrowed from the other studies of their compound."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortwatch.functions.cohorts import is_placebo
-from cohortwatch.functions.expressions import finite, sums
+from cohortwatch.functions.expressions import finite, named, sums
 from cohortwatch.functions.subjects import known_sex
 from cohortwatch.operators.neighbours import nearest_join
 from cohortwatch.operators.skew import lookup
@@ -60,3 +60,32 @@ def compare_terms(pairs: DataFrame, records: DataFrame) -> DataFrame:
     terms = lookup(subject_terms(involved), uses, "subject_id", costly=True).groupBy("study_id", "pt").agg(*counts)
     sizes = checkpoint(uses.groupBy("study_id").agg(F.sum("n_treated").alias("n_pairs")))
     return lookup(terms, sizes, "study_id", costly=True).select("study_id", "pt", "n_pairs", "n_treated", "n_control")
+
+
+def balance(pairs: DataFrame, unmatched: DataFrame, subjects: DataFrame) -> DataFrame:
+    """For each study without placebo, how well its borrowed controls can stand in for a placebo arm.
+
+    ``effective_controls`` is Kish's sample size: the number of distinct controls that would give as precise a mean as
+    these do with their reuse. ``age_difference`` and ``weight_difference`` are those of the means, treated less
+    control, in pooled standard deviations; null if neither side varies. A study without pairs has only its counts.
+    """
+
+    def standardised(name: str) -> Column:
+        treated, control = (F.col(side)[name].cast("double") for side in ("treated", "control"))
+        return F.try_divide(F.avg(treated - control), F.sqrt((F.var_pop(treated) + F.var_pop(control)) / 2))
+
+    facts = subjects.select("subject_id", F.struct("age", "weight_kg"))
+    both = lookup(pairs, facts.toDF("control_id", "control"), "control_id")
+    both = both.join(facts.toDF("subject_id", "treated"), "subject_id")
+    counts = {"n_pairs": F.count("control_id"), "n_unmatched": F.count_if(F.isnull("control_id"))}
+    closeness = {
+        "mean_distance": F.avg("distance"),
+        "max_distance": F.max("distance"),
+        "age_difference": standardised("age"),
+        "weight_difference": standardised("weight_kg"),
+    }
+    everyone = both.unionByName(unmatched.select("study_id"), allowMissingColumns=True)
+    studies = everyone.groupBy("study_id").agg(*named(counts | closeness))
+    reuse = {"n_controls": F.count("*"), "effective_controls": F.sum("count") ** 2 / F.sum(F.col("count") ** 2)}
+    used = pairs.groupBy("study_id", "control_id").count().groupBy("study_id").agg(*named(reuse))
+    return studies.join(used, "study_id", "left").fillna(0, list(reuse)).select("study_id", *counts, *reuse, *closeness)

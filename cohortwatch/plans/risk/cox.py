@@ -5,16 +5,18 @@ shuffle. Running totals over those days give the risk sets, and their sums are a
 ever holds a model's or a stratum's subjects, only a stratum's days. See Cox (1972) and Breslow (1974).
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from itertools import combinations_with_replacement, product
 
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from cohortwatch.errors import ConvergenceError
 from cohortwatch.functions.expressions import named
+from cohortwatch.operators.asof import asof_join
 from cohortwatch.operators.skew import lookup
 from cohortwatch.plans.risk import cox_steps
 from cohortwatch.sources.workspace import checkpoint
@@ -23,6 +25,7 @@ from cohortwatch.sources.workspace import checkpoint
 cloudpickle.register_pickle_by_value(cox_steps)
 
 _FIT = "beta array<double>, step array<double>, floor array<double>, errors array<double>, best double, state string"
+_DRIFTS = pa.list_(pa.struct(dict.fromkeys(["drift", "chi_square", "p_value"], pa.float64())))
 
 # Weights are kept relative to the nearest power of exp(_BAND), so that no outlier makes a sum overflow or vanish.
 _BAND = 200
@@ -38,10 +41,7 @@ def fit_hazards(
     observed information. The last two are null if no single finite maximum exists. Raises ``ConvergenceError`` if
     ``max_steps`` do not settle that.
     """
-    axes = range(len(covariates))
-    values = [F.col(name).cast("double").alias(f"x{at}") for at, name in enumerate(covariates)]
-    alike = subjects.groupBy(F.col(model).alias("model"), F.col(stratum).alias("stratum"), "day", *values)
-    alike = checkpoint(alike.agg(F.count("*").alias("n"), F.count_if("failed").alias("d")))
+    axes, alike = range(len(covariates)), _alike(subjects, model, stratum, covariates)
 
     zeros = f"array_repeat(0D, {len(axes)})"
     start = F.expr(f"struct({zeros}, {zeros}, NULL, NULL, NULL, '{cox_steps.SEARCHING}')").cast(f"struct<{_FIT}>")
@@ -69,6 +69,61 @@ def fit_hazards(
     return factors.select(F.col("model").alias(model), "factor", "n_subjects", "n_failed", *named(estimates))
 
 
+def check_proportionality(
+    subjects: DataFrame, fitted: DataFrame, model: str, stratum: str, covariates: Sequence[str]
+) -> DataFrame:
+    """Test for each ``factor`` of each model that :func:`fit_hazards` has ``fitted`` whether its effect stays the same.
+
+    This is the score test of Grambsch and Therneau (1994) against a coefficient that is linear in ln(1 + day).
+    ``drift`` estimates that slope, and is positive if the factor's hazard ratio grows with time. It is null, like
+    ``chi_square`` and ``p_value``, if the failures cannot show a trend, as when all fall on one day. Models without
+    coefficients give no rows.
+    """
+    axes, alike = range(len(covariates)), _alike(subjects, model, stratum, covariates)
+    days = _day_sums(lookup(alike, _coefficients(fitted, model, covariates), "model"), axes)
+    timed = _risk_sets(days, axes).selectExpr("*", "log1p(greatest(day, 0)) AS log_day")
+    score = _sums(f"log_day * ({residual})" for residual in _residuals(axes))
+    information = _sums(f"pow(log_day, {power}) * {it}" for power in range(3) for it in _covariances(axes))
+    totals = timed.groupBy("model").agg(F.expr(f"struct({score} AS score, {information} AS information) AS totals"))
+
+    @F.arrow_udf(from_arrow_type(_DRIFTS))
+    def drifts(totals: pa.Array) -> pa.Array:
+        return pa.array(list(map(cox_steps.drifts, totals.to_pylist())), _DRIFTS)
+
+    tested = totals.select(F.col("model").alias(model), F.posexplode(drifts("totals")).alias("_at", "_test"))
+    return tested.select(model, F.get(F.lit(list(covariates)), "_at").alias("factor"), "_test.*")
+
+
+def with_expected_failures(
+    subjects: DataFrame, fitted: DataFrame, model: str, stratum: str, covariates: Sequence[str]
+) -> DataFrame:
+    """The subjects of the models that have ``fitted`` coefficients, each with the failures ``expected`` of them.
+
+    That is Breslow's cumulative hazard of their stratum through their ``day``, times their own hazard ratio. Within
+    a stratum it adds up to the number who failed, and it is 0 for a subject who left before the first failure.
+    """
+    axes, coefficients = range(len(covariates)), _coefficients(fitted, model, covariates)
+    days = _day_sums(lookup(_alike(subjects, model, stratum, covariates), coefficients, "model"), axes)
+    baselines = checkpoint(_baselines(_risk_sets(days, axes)).toDF(model, stratum, "day", "level", "hazard"))
+    eta = sum(F.col("_beta")[at] * F.col(name).cast("double") for at, name in enumerate(covariates))
+    scored = lookup(subjects, coefficients.toDF(model, "_beta"), model).select(*subjects.columns, eta.alias("_eta"))
+    reached = asof_join(checkpoint(scored), baselines, [model, stratum], "day", "_baseline")
+    expected = F.expr(f"zeroifnull(_baseline.hazard * exp(_eta - {_BAND} * _baseline.level))")
+    return reached.withColumn("expected", expected).drop("_eta", "_baseline")
+
+
+def _alike(subjects: DataFrame, model: str, stratum: str, covariates: Sequence[str]) -> DataFrame:
+    """One row for the ``n`` subjects who differ at most in whether they fail, as ``d`` of them do."""
+    values = [F.col(name).cast("double").alias(f"x{at}") for at, name in enumerate(covariates)]
+    alike = subjects.groupBy(F.col(model).alias("model"), F.col(stratum).alias("stratum"), "day", *values)
+    return checkpoint(alike.agg(F.count("*").alias("n"), F.count_if("failed").alias("d")))
+
+
+def _coefficients(fitted: DataFrame, model: str, covariates: Sequence[str]) -> DataFrame:
+    beta = F.array(*(F.max(F.when(F.col("factor") == name, F.col("coefficient"))) for name in covariates))
+    return checkpoint(fitted.where("coefficient IS NOT NULL").groupBy(model).agg(beta).toDF("model", "beta"))
+
+
 def _moments(axes: range) -> dict[str, str]:
     """The name of each weighted sum over a risk set, and what it weighs."""
     products = {f"s_{i}_{j}": f"x{i} * x{j}" for i, j in combinations_with_replacement(axes, 2)}
@@ -98,16 +153,36 @@ def _risk_sets(days: DataFrame, axes: range) -> DataFrame:
     return summed.where("d > 0 AND level = top")
 
 
-def _totals(risk_sets: DataFrame, axes: range) -> DataFrame:
-    def listed(sums) -> str:
-        return f"array({', '.join(f'sum({it})' for it in sums)})"
+def _baselines(risk_sets: DataFrame) -> DataFrame:
+    """Each stratum's cumulative ``hazard`` on the days with failures, relative to that day's ``level``.
+
+    Levels only fall as subjects leave, so a day's rise is entered at its own level and the one below.
+    """
+    rises = risk_sets.selectExpr("model", "stratum", "day", "top", "d / s rise", "explode(array(top, top - 1)) level")
+    so_far = Window.partitionBy("model", "stratum", "level").orderBy("day")
+    summed = rises.withColumn("hazard", F.sum(F.expr(f"rise * exp({_BAND} * (level - top))")).over(so_far))
+    return summed.where("level = top").select("model", "stratum", "day", "level", "hazard")
+
 
-    covariances = (f"d * (s_{min(i, j)}_{max(i, j)} / s - s_{i} / s * (s_{j} / s))" for i, j in product(axes, axes))
+def _totals(risk_sets: DataFrame, axes: range) -> DataFrame:
     totals = [
         "sum(d) AS n_failed",
         f"sum(d_eta - d * ({_BAND} * level + ln(s))) AS likelihood",
-        f"{listed(f'd_{i} - d * s_{i} / s' for i in axes)} AS gradient",
-        f"{listed(f'd * s_{i}_{i} / s' for i in axes)} AS moments",
-        f"{listed(covariances)} AS information",
+        f"{_sums(_residuals(axes))} AS gradient",
+        f"{_sums(f'd * s_{i}_{i} / s' for i in axes)} AS moments",
+        f"{_sums(_covariances(axes))} AS information",
     ]
     return risk_sets.groupBy("model").agg(F.struct(*map(F.expr, totals)).alias("totals"))
+
+
+def _residuals(axes: range) -> list[str]:
+    """How far the covariates of a day's failures lie from the weighted mean of their risk set."""
+    return [f"d_{i} - d * s_{i} / s" for i in axes]
+
+
+def _covariances(axes: range) -> list[str]:
+    return [f"d * (s_{min(i, j)}_{max(i, j)} / s - s_{i} / s * (s_{j} / s))" for i, j in product(axes, axes)]
+
+
+def _sums(terms: Iterable[str]) -> str:
+    return f"array({', '.join(f'sum({it})' for it in terms)})"

@@ -1,4 +1,6 @@
-"""One step of Newton's method for a proportional-hazards model, from its totals. This runs inside Spark tasks."""
+"""Newton steps and score tests for a proportional-hazards model, from its totals. This runs inside Spark tasks."""
+
+import math
 
 import numpy as np
 
@@ -10,6 +12,9 @@ _TOLERANCE = 1e-8
 # Information below this share of the covariates' second moments cannot be told from rounding.
 _FLAT = 1e-11
 
+# Nor can a trend in time, if constant effects leave less than this share of its information.
+_NO_TREND = 1e-9
+
 _ROUNDING = 1e-12
 _NEGLIGIBLE_GAIN = 1e-4
 
@@ -46,3 +51,22 @@ def step(fit: dict, totals: dict) -> dict:
         "best": totals["likelihood"],
         "state": CONVERGED if arrived else SEARCHING,
     }
+
+
+def drifts(totals: dict) -> list[dict | None]:
+    """For each covariate, the score test of its product with time, allowing for the coefficients having been fitted.
+
+    The ``information`` holds three matrices, in which the risk sets are weighted by 1, by time and by its square.
+    """
+    size = len(totals["score"])
+    constant, mixed, timed = np.reshape(totals["information"], (3, size, size))
+    variances = np.diag(timed - mixed @ np.linalg.solve(constant, mixed))
+    return [
+        _score_test(score, variance) if variance > _NO_TREND * abs(whole) else None
+        for score, variance, whole in zip(totals["score"], variances, np.diag(timed))
+    ]
+
+
+def _score_test(score: float, variance: float) -> dict:
+    chi_square = score**2 / variance
+    return {"drift": score / variance, "chi_square": chi_square, "p_value": math.erfc(math.sqrt(chi_square / 2))}

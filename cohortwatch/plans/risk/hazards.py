@@ -8,10 +8,16 @@ from cohortwatch.functions.flags import is_serious
 from cohortwatch.functions.subjects import known_sex
 from cohortwatch.operators.skew import lookup
 from cohortwatch.plans.populations import followed_up, with_compound
-from cohortwatch.plans.risk.cox import fit_hazards
+from cohortwatch.plans.risk.cox import check_proportionality, fit_hazards, with_expected_failures
+from cohortwatch.sources.workspace import checkpoint
 
 MIN_FAILED = 30
 
+# A site whose subjects fare as the model says deviates further than this at most about once in a hundred times.
+SITE_DEVIATION = 2.58
+
+_DESIGN = {"model": "compound", "stratum": "study_id", "covariates": ("log_dose", "age_decades", "female")}
+
 
 def first_serious_events(subjects: DataFrame, records: DataFrame) -> DataFrame:
     """The followed-up subjects, with the ``day`` after first dose on which they ``failed`` or were last seen.
@@ -36,10 +42,49 @@ def hazard_ratios(
     which is ln(1 + mg), ``age_decades`` and ``female``. ``std_error`` is that of the logarithm of the ``hazard_ratio``;
     both are null if the compound's likelihood has no single finite maximum.
     """
+    fitted = fit_hazards(_observed(subjects, studies, records), **_DESIGN, min_failed=min_failed)
+    ratio = F.exp("coefficient").alias("hazard_ratio")
+    return fitted.select("compound", "factor", "n_subjects", "n_failed", ratio, "std_error")
+
+
+def hazard_drifts(
+    subjects: DataFrame, studies: DataFrame, records: DataFrame, min_failed: int = MIN_FAILED
+) -> DataFrame:
+    """Whether each of the :func:`hazard_ratios` that exist holds throughout follow-up.
+
+    A small ``p_value`` says that the ratio is only an average. For the dose, a positive ``drift`` points to harm
+    that builds up, and a negative one to early reactions.
+    """
+    observed = checkpoint(_observed(subjects, studies, records))
+    return check_proportionality(observed, fit_hazards(observed, **_DESIGN, min_failed=min_failed), **_DESIGN)
+
+
+def site_excesses(
+    subjects: DataFrame,
+    studies: DataFrame,
+    records: DataFrame,
+    min_failed: int = MIN_FAILED,
+    max_deviation: float = SITE_DEVIATION,
+) -> DataFrame:
+    """Each site's subjects with a serious event, against the number ``expected`` under its compound's model.
+
+    That allows for the study, and for the dose, age, sex and follow-up of the site's own subjects. ``deviation`` is
+    the signed root of the Poisson deviance, and beyond ``max_deviation`` the ``signal`` is ``low``, as where events go
+    unreported, or ``high``. The ``ratio`` is null if nothing was expected. Compounds without ratios give no rows.
+    """
+    observed = checkpoint(_observed(subjects, studies, records, "site_id"))
+    expected = with_expected_failures(observed, fit_hazards(observed, **_DESIGN, min_failed=min_failed), **_DESIGN)
+    totals = {"n_subjects": F.count("*"), "n_failed": F.count_if("failed"), "expected": F.sum("expected")}
+    sites = expected.groupBy("compound", "study_id", "site_id").agg(*named(totals))
+    ratio, excess = F.try_divide("n_failed", "expected"), F.col("n_failed") - F.col("expected")
+    deviance = 2 * (F.zeroifnull(F.col("n_failed") * F.log(ratio)) - excess)
+    deviation = F.sign(excess) * F.sqrt(F.greatest(deviance, F.lit(0.0)))
+    signal = F.when(deviation < -max_deviation, "low").when(deviation > max_deviation, "high")
+    return sites.withColumns({"ratio": ratio, "deviation": deviation, "signal": signal})
+
+
+def _observed(subjects: DataFrame, studies: DataFrame, records: DataFrame, *more: str) -> DataFrame:
     factors = {"log_dose": F.log1p("dose_mg"), "age_decades": F.col("age") / 10, "female": known_sex() == "F"}
     known = subjects.where((finite("dose_mg") >= 0) & F.isnotnull("age") & known_sex().isNotNull())
     ended = first_serious_events(with_compound(known, studies), records)
-    observed = ended.select("compound", "study_id", "day", "failed", *named(factors))
-    fitted = fit_hazards(observed, "compound", "study_id", list(factors), min_failed)
-    ratio = F.exp("coefficient").alias("hazard_ratio")
-    return fitted.select("compound", "factor", "n_subjects", "n_failed", ratio, "std_error")
+    return ended.select("compound", "study_id", *more, "day", "failed", *named(factors))

@@ -37,6 +37,16 @@ def serious_event_hazards(spark: SparkSession, data_dir: str) -> DataFrame:
     return hazards.hazard_ratios(*read_tables(spark, data_dir, "subjects", "studies", "ae_records"))
 
 
+def serious_hazard_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test whether the effects of dose, age and sex on serious events grow or fade as treatment goes on."""
+    return hazards.hazard_drifts(*read_tables(spark, data_dir, "subjects", "studies", "ae_records"))
+
+
+def serious_events_by_site(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find sites with fewer or more serious events than the dose, age, sex and follow-up of their subjects explain."""
+    return hazards.site_excesses(*read_tables(spark, data_dir, "subjects", "studies", "ae_records"))
+
+
 def borrowed_placebo_controls(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Pair the subjects of studies without placebo with similar placebo subjects of others, and compare their terms."""
     store = output_store(spark, output_dir, "borrowed-controls")
@@ -44,6 +54,13 @@ def borrowed_placebo_controls(spark: SparkSession, data_dir: str, output_dir: st
     return controls.compare_terms(store.read(controls.PAIRS), read_table(spark, data_dir, "ae_records"))
 
 
+def borrowed_control_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show for each study without placebo how close its borrowed controls are, and how often they are reused."""
+    subjects, studies = read_tables(spark, data_dir, "subjects", "studies")
+    matched = controls.match_controls(subjects, studies)
+    return controls.balance(matched[controls.PAIRS], matched[controls.UNMATCHED], subjects)
+
+
 def tolerated_dose_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Choose each study's highest tolerated dose, assuming that toxicity never falls as the dose rises."""
     doses = tolerability.toxicity_by_dose(*read_tables(spark, data_dir, "subjects", "ae_records"))

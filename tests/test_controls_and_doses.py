@@ -3,11 +3,13 @@
 import random
 from fractions import Fraction
 
+import pytest
+
 from cohortwatch.catalog import JOBS, defining_sql
 from cohortwatch.plans.risk import controls
 from cohortwatch.plans.risk.tolerability import select_doses
 from tests.comparing import assert_matches_sql, rows_of
-from tests.inventing import day, write_tables
+from tests.inventing import day, frame, write_tables
 
 
 def test_every_subject_of_an_uncontrolled_study_is_paired_or_listed_with_a_reason(spark, tmp_path, store):
@@ -37,6 +39,18 @@ def test_every_subject_of_an_uncontrolled_study_is_paired_or_listed_with_a_reaso
     ]
 
 
+def test_balance_shows_reused_controls_and_studies_without_pairs(spark):
+    ages = {"a": 30, "b": 30, "c": 50, "d": 50, "often": 20, "once": 20}
+    roster = [{"subject_id": name, "age": age, "weight_kg": 70.0} for name, age in ages.items()]
+    pairs = [(1, "a", "often", 10.0), (1, "b", "often", 10.0), (1, "c", "often", 30.0), (1, "d", "once", 30.0)]
+    pairs = spark.createDataFrame(pairs, ["study_id", "subject_id", "control_id", "distance"])
+    unmatched = spark.createDataFrame([(1,), (2,), (2,)], ["study_id"])
+    assert rows_of(controls.balance(pairs, unmatched, frame(spark, "subjects", roster))) == [
+        (1, 4, 1, 2, 1.6, 20.0, 30.0, pytest.approx(20 / 50**0.5), None),
+        (2, 0, 2, 0, 0.0, None, None, None, None),
+    ]
+
+
 def test_stored_pairs_are_the_best_of_all_pairs(spark, sample_dir, store):
     compared = JOBS["borrowed_placebo_controls"](spark, sample_dir, store.path)
     assert_matches_sql(store.read(controls.PAIRS), defining_sql("placebo_pairs"), sample_dir, at_least=10)
