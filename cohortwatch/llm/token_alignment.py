@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from cohortwatch.llm.batches import Texts, offsets_of, slices_within, structs
 from cohortwatch.llm.frames import SLICE_BYTES, text_bytes
 from cohortwatch.llm.pieces import PieceEncoder, load_processor, piece_spellings, read_model
-from cohortwatch.llm.tokens import Encoder, load_tokenizer, read_vocabulary, token_spellings
+from cohortwatch.llm.tokens import Encoder, WordEncoder, cut_for_all, load_tokenizer, read_vocabulary, token_spellings
 
 _SIDE = "struct<ids: array<int>, ends: array<int>, groups: array<int>>"
 ALIGNMENT = f"a {_SIDE}, b {_SIDE}"
@@ -50,7 +50,8 @@ def align_tokens(
     ends at a byte offset of space and text, and groups are numbered from 0 in each text.
 
     A null or empty text has no tokens, and neither has one that either side does not spell back exactly, such
-    as a text with U+2581. Texts are taken whole, each row is handled alone, and nothing is shuffled.
+    as a text with U+2581. Each row is handled alone, and nothing is shuffled. A very long text is aligned in parts
+    that end between words, where both sides end a token anyway, so it takes little more memory than its result.
     """
     vocabulary, model = read_vocabulary(a_file), read_model(b_file)
 
@@ -60,9 +61,10 @@ def align_tokens(
         coders = {Encoder(tokenizer): token_spellings(tokenizer), PieceEncoder(processor): piece_spellings(processor)}
         for whole in map(Texts.of, columns):
             for texts in (_after_a_space(whole[rows]) for rows in slices_within(whole.lengths, SLICE_BYTES)):
-                sides = [_Tokens(*encoder.encode(texts), spellings) for encoder, spellings in coders.items()]
-                for rows in slices_within(texts.lengths, _ALIGNED_BYTES):
-                    yield _aligned(texts[rows], *(side.of_rows(rows) for side in sides))
+                if len(texts) == 1 and len(texts.data) > SLICE_BYTES:
+                    yield _aligned_in_parts(texts.data, coders)
+                else:
+                    yield from _alignments(texts, coders)
 
     return documents.withColumn("alignment", F.arrow_udf(align, ALIGNMENT)(text_bytes()))
 
@@ -101,6 +103,33 @@ def _after_a_space(texts: Texts) -> Texts:
     return Texts(np.insert(texts.data, texts.offsets[:-1][has_bytes], ord(" ")), offsets_of(texts.lengths + has_bytes))
 
 
+def _alignments(texts: Texts, coders: dict[WordEncoder, pa.Array]) -> Iterator[pa.Array]:
+    sides = [_Tokens(*encoder.encode(texts), spellings) for encoder, spellings in coders.items()]
+    for rows in slices_within(texts.lengths, _ALIGNED_BYTES):
+        yield _aligned(texts[rows], *(side.of_rows(rows) for side in sides))
+
+
+def _aligned_in_parts(text: np.ndarray, coders: dict[WordEncoder, pa.Array]) -> pa.Array:
+    """The alignment of one text, as that of its parts with their bytes and groups counted on."""
+    parts, n_groups = cut_for_all(text, coders, _ALIGNED_BYTES), 0
+    gathered = {side: {name: bytearray() for name in ("ids", "ends", "groups")} for side in "ab"}
+    batches = (some for rows in slices_within(parts.lengths, SLICE_BYTES) for some in _alignments(parts[rows], coders))
+    for origin, aligned in zip(parts.offsets, (batch.take([at]) for batch in batches for at in range(len(batch)))):
+        own, before = aligned[0], {"ids": 0, "ends": origin, "groups": n_groups}
+        if not len(own["a"]["ids"]):
+            return aligned
+        for side, fields in gathered.items():
+            for name, held in fields.items():
+                held.extend((own[side][name].values.to_numpy() + np.int32(before[name])).tobytes())
+        n_groups += own["a"]["groups"][-1].as_py() + 1
+    return structs(**{side: structs(**dict(zip(own, map(_one_list, own.values())))) for side, own in gathered.items()})
+
+
+def _one_list(packed: bytearray) -> pa.Array:
+    values = np.frombuffer(packed, np.int32)
+    return pa.ListArray.from_arrays([0, len(values)], values)
+
+
 def _aligned(texts: Texts, *sides: _Tokens) -> pa.Array:
     spelt = [Texts.of(side.spellings.take(side.ids)) for side in sides]
     joined = (Texts(own.data, own.offsets[side.offsets]).to_arrow() for own, side in zip(spelt, sides))

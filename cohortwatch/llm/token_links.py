@@ -57,6 +57,19 @@ class _Side(NamedTuple):
         before = [np.repeat(offsets_of(totals)[:-1], sizes) for totals in (n_bytes, n_groups)]
         return cls(ids.astype(np.int64), ends + before[0], groups + before[1], offsets, n_groups)
 
+    @classmethod
+    def parts_of(cls, side: pa.StructArray, openings: np.ndarray) -> Iterator["_Side"]:
+        """One row as if it were several, each from a group in ``openings`` up to the next."""
+        ids, ends, groups = (field.flatten().to_numpy() for field in side.flatten())
+        for start, end in pairwise([*np.searchsorted(groups, openings), len(ids)]):
+            fields = {
+                "ids": ids[start:end],
+                "ends": ends[start:end] - (ends[start - 1] if start else 0),
+                "groups": groups[start:end] - groups[start],
+            }
+            lists = (pa.ListArray.from_arrays([0, len(values)], values) for values in fields.values())
+            yield cls.of(structs(**dict(zip(fields, lists))))
+
 
 class TokenLinks:
     """The links in the ``alignment`` that ``align_tokens`` gave some rows. Drop ``text`` first if it is not needed.
@@ -68,7 +81,8 @@ class TokenLinks:
         def summarise(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
             for column in columns:
                 sizes = column.flatten()[0].flatten()[0].value_lengths().fill_null(0).to_numpy()
-                yield from (_summary(column[rows]) for rows in slices_within(sizes + 1, _TOKENS_AT_ONCE))
+                for rows in slices_within(sizes + 1, _TOKENS_AT_ONCE):
+                    yield (_summary_in_parts if sizes[rows.start] > _TOKENS_AT_ONCE else _summary)(column[rows])
 
         rows = aligned.drop(*SCORES).select("*", F.arrow_udf(summarise, _SUMMARY)("alignment")).drop("alignment")
         self._own = {f"own_{at}": name for at, name in enumerate(rows.columns[:-1])}
@@ -106,32 +120,59 @@ class TokenLinks:
 
 def _summary(alignments: pa.StructArray) -> pa.Array:
     a, b = map(_Side.of, alignments.flatten())
-    in_a, in_b = linked_tokens(a.ends, b.ends)
-    n_links, rows = np.diff(np.searchsorted(in_a, a.offsets)), np.arange(len(alignments) + 1) << _PAIR_BITS
-    links = np.sort(np.repeat(rows[:-1], n_links) | a.ids[in_a] << _ID_BITS | b.ids[in_b])
-    firsts = np.flatnonzero(changes(links))
-    pairs, times = links[firsts], np.diff(firsts, append=len(links))
-    offsets = np.searchsorted(pairs, rows)
+    digests = [hashlib.sha256(text[1:]).hexdigest() if text else "" for text in _written_groups(a, b)]
+    return _packed_summary(_sizes(a, b), digests, *_linked_pairs(a, b))
+
+
+def _summary_in_parts(alignment: pa.StructArray) -> pa.Array:
+    """The :func:`_summary` of one very long row, from a bounded run of its groups at a time."""
+    sizes, digest = np.zeros((3, 1), np.int64), hashlib.sha256()
+    pairs = times = np.empty(0, np.int64)
+    groups = alignment[0]["a"]["groups"].values.to_numpy()
+    openings = np.unique(groups[::_TOKENS_AT_ONCE])
+    for at, (a, b) in enumerate(zip(*(_Side.parts_of(side, openings) for side in alignment.flatten()))):
+        (written,) = _written_groups(a, b)
+        digest.update(written if at else written[1:])
+        sizes += _sizes(a, b)
+        own_pairs, own_times, _ = _linked_pairs(a, b)
+        pairs, places = np.unique(np.concatenate([pairs, own_pairs]), return_inverse=True)
+        times = np.bincount(places, np.concatenate([times, own_times])).astype(np.int64)
+    return _packed_summary(sizes, [digest.hexdigest()], pairs, times, np.array([0, len(pairs)]))
+
+
+def _packed_summary(
+    sizes: np.ndarray, digests: list[str], pairs: np.ndarray, times: np.ndarray, offsets: np.ndarray
+) -> pa.Array:
     return structs(
-        n_a=np.diff(a.offsets),
-        n_b=np.diff(b.offsets),
-        n_groups=a.n_groups,
-        n_links=n_links,
-        groups_sha256=pa.array(_group_digests(a, b), pa.string()),
-        pairs=Texts((pairs % 2**_PAIR_BITS).astype("<i8").view(np.uint8), 8 * offsets).to_arrow(),
+        **dict(zip(("n_a", "n_b", "n_groups"), sizes)),
+        n_links=np.diff(offsets_of(times)[offsets]),
+        groups_sha256=pa.array(digests, pa.string()),
+        pairs=Texts(pairs.astype("<i8").view(np.uint8), 8 * offsets).to_arrow(),
         times=Texts(times.astype("<u4").view(np.uint8), 4 * offsets).to_arrow(),
     )
 
 
-def _group_digests(a: _Side, b: _Side) -> list[str]:
-    """Each token gets a cell of eight bytes: the mark before it, its digits, and zeros that are then left out."""
+def _sizes(a: _Side, b: _Side) -> np.ndarray:
+    return np.array([np.diff(a.offsets), np.diff(b.offsets), a.n_groups], np.int64)
+
+
+def _linked_pairs(a: _Side, b: _Side) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each row's distinct pairs of linked ids in order, how often it links them, and the offsets of the rows."""
+    in_a, in_b = linked_tokens(a.ends, b.ends)
+    n_links, rows = np.diff(np.searchsorted(in_a, a.offsets)), np.arange(len(a.offsets)) << _PAIR_BITS
+    links = np.sort(np.repeat(rows[:-1], n_links) | a.ids[in_a] << _ID_BITS | b.ids[in_b])
+    firsts = np.flatnonzero(changes(links))
+    return links[firsts] % 2**_PAIR_BITS, np.diff(firsts, append=len(links)), np.searchsorted(links[firsts], rows)
+
+
+def _written_groups(a: _Side, b: _Side) -> Iterator[bytes]:
+    """Each row as ``;a1,a2|b1;a3|b2``. A token gets eight bytes: its mark, its digits, and zeros that are left out."""
     cells, n_groups = np.empty(len(a.ids) + len(b.ids), "<u8"), a.n_groups.sum()
     a_before, b_before = (offsets_of(np.bincount(side.groups, minlength=n_groups)) for side in (a, b))
     for side, others_before, opening in ((a, b_before[:-1], ";"), (b, a_before[1:], "|")):
         marks = np.where(changes(side.groups), np.uint64(ord(opening)), np.uint64(ord(",")))
         cells[np.arange(len(side.ids)) + others_before[side.groups]] = _digits(side.ids) << np.uint64(8) | marks
-    written = (cells[start:end].tobytes().translate(None, b"\0") for start, end in pairwise(a.offsets + b.offsets))
-    return [hashlib.sha256(text[1:]).hexdigest() if text else "" for text in written]
+    return (cells[start:end].tobytes().translate(None, b"\0") for start, end in pairwise(a.offsets + b.offsets))
 
 
 def _digits(ids: np.ndarray) -> np.ndarray:

@@ -4,6 +4,7 @@ import os
 import re
 from abc import ABC, abstractmethod
 from collections.abc import Iterable
+from functools import reduce
 from itertools import pairwise
 from pathlib import Path
 
@@ -117,6 +118,16 @@ class Decoder:
         return Texts(spelt.data, spelt.offsets[offsets]).to_arrow().cast(pa.string())
 
 
+def cut_for_all(text: np.ndarray, encoders: Iterable[WordEncoder], part_bytes: int) -> Texts:
+    """The bytes of one text in parts of about ``part_bytes``, cut only where no token of any encoder can span."""
+    cuts, encoders = [0], list(encoders)
+    for start in range(part_bytes, len(text), part_bytes):
+        data = text[start : start + part_bytes]
+        window = Texts(data, np.array([0, len(data)]))
+        cuts.extend(start + reduce(np.intersect1d, (encoder._cuts(window)[1:-1] for encoder in encoders))[:1])
+    return Texts(text, np.array([*cuts, len(text)]))
+
+
 def token_spellings(tokenizer: Tokenizer) -> pa.Array:
     """The bytes of each id. A token with a character that stands for no byte is spelt as it is written."""
     vocabulary, alphabet = tokenizer.get_vocab(), set(map(chr, _STAND_INS))

@@ -13,7 +13,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from cohortwatch import limits
-from cohortwatch.llm import jobs
+from cohortwatch.llm import jobs, token_alignment, token_links
 from cohortwatch.llm.pieces import load_processor, read_model
 from cohortwatch.llm.token_alignment import align_tokens, label_groups, linked_tokens
 from cohortwatch.llm.token_links import SCORES, TokenLinks
@@ -110,6 +110,18 @@ def test_scores_are_the_same_however_many_pairs_are_broadcast(spark, rows, confi
     assert {(row.a_id, row.b_id): row.n_documents for row in links.counts.collect()} == counts
 
 
+def test_texts_that_are_aligned_and_scored_in_parts_come_out_as_if_whole(spark, rows, monkeypatch):
+    monkeypatch.setattr(token_alignment, "SLICE_BYTES", 12)
+    monkeypatch.setattr(token_alignment, "_ALIGNED_BYTES", 7)
+    monkeypatch.setattr(token_links, "_TOKENS_AT_ONCE", 3)
+    # The last text spells back in all parts but one.
+    texts = [*(text for _, text in rows[:410] if len(text) < 6000), None, f"{prose(3, 20)} a▁b {prose(4, 20)}"]
+    aligned = stage(align_tokens(documents(spark, enumerate(texts))))
+    assert all(row["alignment"] == plain_alignment(row["text"]) for row in collected(aligned))
+    scores = TokenLinks(aligned.select("doc_id", "alignment")).scores()
+    assert sorted(rows_of(scores)) == [(at, *own) for at, own in enumerate(plain_scores(texts)[0])]
+
+
 def test_stored_alignments_can_be_scored_and_a_null_one_has_no_tokens(spark):
     stored = stage(align_tokens(documents(spark, [(1, "Some words"), (2, "Others")])).select("doc_id", "alignment"))
     scores = TokenLinks(stored.selectExpr("doc_id", "IF(doc_id = 1, alignment, NULL) AS alignment")).scores()
