@@ -7,8 +7,10 @@ quotient filters, which are shuffled by their keys' leading bits and merged. A l
 levels, so that no filter gets tiny and no merge outgrows a block.
 """
 
+import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -35,11 +37,12 @@ _KEYS_PER_MERGE = 2_000_000
 # The bytes that end a piece of text, which no phrase crosses, and those that only part its words.
 _PIECE_ENDS = b".,;:!?\n\v\f\r"
 _BLANKS = b" \t"
+_WORD_END = re.compile(b"[%s]" % re.escape(_PIECE_ENDS + _BLANKS))
 
 _LETTER, _BLANK, _PIECE_END = range(3)
 _CLASSES = bytes(_PIECE_END if byte in _PIECE_ENDS else _BLANK if byte in _BLANKS else _LETTER for byte in range(256))
 
-# A block has one row for each word of its list, and one with all its ``codes``.
+# A block has one row for each word of its list, and one with all its ``codes``, of which ``n`` are carried over.
 _BLOCKS = pa.schema(
     {"block": pa.int64(), "code": pa.int32(), "lang": pa.string(), "word": pa.binary(), "n": pa.int64()}
     | {"codes": pa.binary()}
@@ -71,13 +74,14 @@ def count_ngrams(
 
     A to Z count as a to z. A ``text`` is cut into pieces at ``.,;:!?`` and line ends, and those into words at spaces
     and tabs; phrases lie within a piece, and overlapping occurrences all count. A null text is empty, a null
-    language is ``und``, and repeated rows each count. No other column is read.
+    language is ``und``, and repeated rows each count. No other column is read. A text longer than ``block_bytes``
+    makes several blocks, which are counted by different tasks; only a single word is never cut.
     """
     if max_words < 2 or min_count < 1:
         raise ValueError("A phrase has at least two words, and occurs at least once.")
     lang = F.coalesce(F.col("lang").cast("string"), F.lit(UNKNOWN_LANGUAGE))
     texts = documents.select(lang.alias("lang"), text_bytes().alias("text"))
-    blocks = stage(texts.mapInArrow(lambda batches: _code_blocks(batches, block_bytes), from_arrow_schema(_BLOCKS)))
+    blocks = stage(texts.mapInArrow(partial(_code_blocks, block_bytes, max_words), from_arrow_schema(_BLOCKS)))
 
     listed = blocks.where("word IS NOT NULL")
     all_words = stage_and_release(listed.groupBy("lang", "word").agg(F.sum("n").alias("n")))
@@ -90,7 +94,7 @@ def count_ngrams(
     shard_bits = (partitions_for(documents.sparkSession, n_occurrences, _KEYS_PER_MERGE) - 1).bit_length()
     counter = _Counter(max_words, min_count, id_bits=max(n_ids.bit_length(), 1))
     levels = [*range(fan_out_bits, shard_bits, fan_out_bits), shard_bits]
-    rows = counter.count(blocks.where("word IS NULL").select("block", "codes"), ids, levels[0])
+    rows = counter.count(blocks.where("word IS NULL").select("block", "n", "codes"), ids, levels[0])
     for prefix_bits, next_bits in zip(levels, [*levels[1:], None]):
         # Until the keys are cut finely enough, the filters of one prefix are merged in that many separate sets.
         source = F.pmod(F.xxhash64("source"), F.lit(2 ** (shard_bits - prefix_bits)))
@@ -98,19 +102,40 @@ def count_ngrams(
     return NgramCounts(totals, words.selectExpr("id", "lang", "string(word) AS word", "n"), rows)
 
 
-def _code_blocks(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
+def _code_blocks(block_bytes: int, max_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A block's ``codes`` hold, for each word, twice its code, and one more if it continues a piece."""
     first_block = TaskContext.get().partitionId() << 32
-    for block, (batch, texts) in enumerate(sliced(batches, block_bytes), first_block):
+    parts = ((batch, *it) for batch, own in sliced(batches, block_bytes) for it in _parts(own, block_bytes, max_words))
+    for block, (batch, texts, n_carried) in enumerate(parts, first_block):
         words, n_words, continues = _split(texts)
         words, langs = words.dictionary_encode(), batch["lang"].dictionary_encode()
         word_langs, n_langs = np.repeat(langs.indices.to_numpy(), n_words), len(langs.dictionary)
         coded = pa.array(words.indices.to_numpy().astype(np.int64) * n_langs + word_langs).dictionary_encode()
         codes, (word, lang) = coded.indices.to_numpy(), np.divmod(coded.dictionary.to_numpy(), n_langs)
-        listed = [np.arange(len(word)), langs.dictionary.take(lang), words.dictionary.take(word), np.bincount(codes)]
+        counts = np.bincount(codes[n_carried:], minlength=len(word))
+        listed = [np.arange(len(word)), langs.dictionary.take(lang), words.dictionary.take(word), counts]
         yield pa.record_batch([np.full(len(word), block), *listed, pa.nulls(len(word))], _BLOCKS.names).cast(_BLOCKS)
         packed = (2 * codes + continues).astype("<u4").tobytes()
-        yield pa.RecordBatch.from_pylist([{"block": block, "codes": packed}], _BLOCKS)
+        yield pa.RecordBatch.from_pylist([{"block": block, "n": n_carried, "codes": packed}], _BLOCKS)
+
+
+def _parts(texts: Texts, block_bytes: int, max_words: int) -> Iterator[tuple[Texts, int]]:
+    """``texts`` as they are if they fit a block. Otherwise they are one text, which is cut between words.
+
+    A part opens with the words from which a phrase could reach into it, and comes with their number. What lies
+    wholly within those carried words has been counted with the part before.
+    """
+    if len(texts.data) <= block_bytes:
+        yield texts, 0
+        return
+    carried, start = [], 0
+    while start < len(texts.data):
+        word_end = _WORD_END.search(texts.data, start + block_bytes)
+        stop = word_end.start() if word_end else len(texts.data)
+        part = b" ".join([*carried, texts.data[start:stop].tobytes()])
+        yield Texts(np.frombuffer(part, np.uint8), np.array([0, len(part)])), len(carried)
+        open_piece = part[max(map(part.rfind, _PIECE_ENDS)) + 1 :]
+        carried, start = open_piece.rsplit(None, max_words - 1)[1 - max_words :], stop
 
 
 def _split(texts: Texts) -> tuple[pa.Array, np.ndarray, np.ndarray]:
@@ -142,10 +167,11 @@ class _Counter:
             id_of_code[known["code"].to_numpy()] = known["id"].to_numpy()
             words, rows = id_of_code[packed >> 1], []
             follows = np.append((packed & 1).astype(bool) & (words > 0), False)
-            starts = np.flatnonzero(words)
+            starts, n_carried = np.flatnonzero(words), block["n"][0].as_py()
             for n_words in range(2, self.max_words + 1):
                 starts, space = starts[follows[starts + n_words - 1]], KeySpace(n_words, self.id_bits)
-                counted = space.count(words[starts + word] for word in range(n_words))
+                new = starts[np.searchsorted(starts, n_carried - n_words + 1) :]
+                counted = space.count(words[new + word] for word in range(n_words))
                 rows += _filter_rows(space.filters(counted, prefix_bits), n_words, block["block"][0].as_py())
             return pa.Table.from_pylist(rows, _FILTERS)
 

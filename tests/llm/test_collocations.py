@@ -3,13 +3,15 @@
 import random
 import re
 from collections import Counter
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from cohortwatch.llm import jobs
+from cohortwatch.llm import jobs, ngram_counts
 from cohortwatch.llm.collocations import mine_collocations, rank_phrases
 from cohortwatch.llm.ngram_counts import NgramCounts, count_ngrams
 from cohortwatch.llm.quotient_filters import Counts, KeySpace
@@ -100,6 +102,21 @@ def test_small_blocks_merged_in_several_levels_give_the_same_counts(spark, rows)
     assert rows_of(rank_phrases(counts, 40, 30)) == brute_force(rows, 40, max_words=4, min_count=3, nested_percent=30)
 
 
+@pytest.mark.parametrize(("block_bytes", "max_words"), [(3, 4), (25, 2)])
+def test_a_phrase_across_the_cuts_of_a_long_text_counts_once(spark, rows, block_bytes, max_words):
+    rows = [*rows[:12], ("en", "la " * 40), ("en", f"far{' ' * 90}apart {'w' * 90} on.{' ' * 30}new"), (None, None)]
+    counts = count_ngrams(corpus(spark, rows), max_words, min_count=1, block_bytes=block_bytes)
+    assert rows_of(rank_phrases(counts, None, 101)) == brute_force(rows, None, max_words, 1, nested_percent=101)
+
+
+def test_a_long_text_without_punctuation_makes_blocks_of_bounded_size(monkeypatch):
+    monkeypatch.setattr(ngram_counts.TaskContext, "get", lambda: SimpleNamespace(partitionId=lambda: 0))
+    batch = pa.record_batch({"lang": ["en"], "text": [b"on and " * 100_000]})
+    blocks = pa.Table.from_batches(ngram_counts._code_blocks(7000, 3, iter([batch])))
+    n_codes = [len(packed) // 4 for packed in blocks["codes"].drop_null().to_pylist()]
+    assert len(n_codes) == 100 and max(n_codes) <= 2003
+
+
 def test_scores_are_exact_beyond_64_bits(spark):
     a, left, right = 10**15 + 1, 10**15 + 1, 10**15 + 2
     words = [(1, "en", "a", left), (2, "en", "b", right)]
