@@ -1,7 +1,7 @@
-"""Hiding who a row is about: keyed renumbering, and suppression of small groups."""
+"""Hiding who a row is about: keyed renumbering, suppression of small groups, and the risk that remains."""
 
 import hashlib
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -45,3 +45,19 @@ def suppress_small_groups(rows: DataFrame, columns: Sequence[str], min_rows: int
         sized = with_group_totals(cells, columns, _size=F.sum("_rows"))
         cells = checkpoint(sized.withColumn(column, F.when(F.col("_size") >= min_rows, F.col(column))).drop("_size"))
     return lookup(keyed.drop(*columns), cells, "_given").select(*rows.columns)
+
+
+def smallest_crowds(rows: DataFrame, person: Sequence[str], outsiders: Mapping[str, Sequence[str]]) -> DataFrame:
+    """For each ``person`` and outsider, the fewest persons to whom one of that person's rows narrows the search.
+
+    An outsider ``knows`` the values of some columns in one row. The ``crowd`` counts the distinct persons who have a
+    row with those values, null equalling null, so 1 singles the person out. All outsiders share one pass.
+    """
+    columns = list(dict.fromkeys(name for known in outsiders.values() for name in known))
+    clues = (
+        F.struct(F.lit(outsider).alias("knows"), *(F.when(F.lit(it in known), F.col(it)).alias(it) for it in columns))
+        for outsider, known in outsiders.items()
+    )
+    held = checkpoint(rows.select(F.struct(*person).alias("_person"), F.inline(F.array(*clues))).distinct())
+    sized = with_group_totals(held, ["knows", *columns], _size=F.count("*"))
+    return sized.groupBy("_person", "knows").agg(F.min("_size").alias("crowd")).select("_person.*", "knows", "crowd")

@@ -67,3 +67,9 @@ def deidentified_data_release(
     public = output_store(spark, output_dir, "release")
     released.publish(public, Store(spark, key_dir or f"{public.path}-key"))
     return released.rows
+
+
+def release_disclosure_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Before a release, count each study's subjects whom a known cohort or term would still give away."""
+    subjects, records = read_tables(spark, data_dir, "subjects", "ae_records")
+    return release.disclosure_risks(release.deidentify(subjects, records, release.seed_from_roster(subjects)).rows)

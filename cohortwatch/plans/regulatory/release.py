@@ -1,12 +1,14 @@
-"""Subject-level data for outside researchers, from which no subject can be picked out."""
+"""Subject-level data for outside researchers, in which age, sex and study pick out no subject."""
 
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortwatch.functions.expressions import named
 from cohortwatch.functions.subjects import known_sex
-from cohortwatch.operators.anonymity import renumber, suppress_small_groups
+from cohortwatch.operators.anonymity import renumber, smallest_crowds, suppress_small_groups
 from cohortwatch.plans.subjects.assembly import with_events
 from cohortwatch.sources.store import Store, Table
 from cohortwatch.sources.workspace import stage
@@ -23,6 +25,14 @@ CONFIDENTIAL = ("subject_id", "row_id")
 _TELLING = ("age_band", "sex", "study_id")
 _ANSWERS = ("outcome", "severity_label", "causality_coded", "aesi", "sae", "discontinuation")
 
+# What someone who looks for a subject may know, such as a neighbour, the site's staff or the family's doctor.
+OUTSIDERS = {
+    "demographics": _TELLING,
+    "cohort": (*_TELLING, "group_label", "treatment_assignment"),
+    "term": (*_TELLING, "pt"),
+    "cohort and term": (*_TELLING, "group_label", "treatment_assignment", "pt"),
+}
+
 
 @dataclass(frozen=True)
 class Release:
@@ -63,6 +73,27 @@ def deidentify(subjects: DataFrame, records: DataFrame, seed: str, min_subjects:
     return Release(stage(rows), numbered.select("subject_id", "release_no"))
 
 
+def disclosure_risks(
+    released: DataFrame, outsiders: Mapping[str, Sequence[str]] = OUTSIDERS, min_subjects: int = MIN_GROUP_SUBJECTS
+) -> DataFrame:
+    """For each study of a ``RELEASE`` and each outsider, how far what that outsider ``knows`` gives subjects away.
+
+    The outsider is taken to know a subject's most telling row; a null term is the knowledge that there was no event.
+    ``n_exposed`` subjects then hide among fewer than ``min_subjects``, and ``n_unique`` of them stand alone.
+    ``mean_risk`` is the chance that a guess among those who fit is right. Withheld studies are one, with a null id.
+    """
+    crowd = F.col("crowd")
+    risks = {
+        "n_subjects": F.count("*"),
+        "n_exposed": F.count_if(crowd < min_subjects),
+        "n_unique": F.count_if(crowd == 1),
+        "least_crowd": F.min(crowd),
+        "mean_risk": F.avg(1 / crowd),
+    }
+    crowds = smallest_crowds(released, ["study_id", "release_no"], outsiders)
+    return crowds.groupBy("study_id", "knows").agg(*named(risks))
+
+
 def seed_from_roster(subjects: DataFrame) -> str:
     """A seed that can be worked out again, but only by someone who holds the whole confidential roster."""
     digest = F.sha2(F.to_json(F.struct(*sorted(subjects.columns))), 256)

@@ -8,7 +8,7 @@ from cohortwatch.functions.expressions import finite, named, sums
 from cohortwatch.functions.subjects import known_sex
 from cohortwatch.operators.neighbours import nearest_join
 from cohortwatch.operators.skew import lookup
-from cohortwatch.plans.populations import subject_terms
+from cohortwatch.plans.populations import subject_terms, with_compound
 from cohortwatch.sources.store import Table
 from cohortwatch.sources.workspace import checkpoint, stage
 
@@ -62,6 +62,35 @@ def compare_terms(pairs: DataFrame, records: DataFrame) -> DataFrame:
     return lookup(terms, sizes, "study_id", costly=True).select("study_id", "pt", "n_pairs", "n_treated", "n_control")
 
 
+def risk_differences(pairs: DataFrame, studies: DataFrame, records: DataFrame) -> DataFrame:
+    """For each compound and term, how much more often its paired subjects had the term than their controls did.
+
+    Pairs that share a control are not independent, even across studies. The ``std_error`` therefore comes from the
+    scatter of the ``n_sets`` matched sets, each a control with all the subjects it serves, and is null if there is
+    just one. Sets in which nobody had the term enter through their sizes alone, so no set meets every term.
+    """
+    pairs = checkpoint(with_compound(pairs, studies).select("compound", "control_id", "subject_id"))
+    sets = checkpoint(pairs.groupBy("compound", "control_id").agg(F.count("*").alias("size")))
+    controls = sets.selectExpr("control_id", "control_id AS subject_id", "0L AS n_treated", "size AS n_control")
+    members = controls.union(pairs.selectExpr("control_id", "subject_id", "1L", "0L"))
+    involved = lookup(records.select("row_id", "subject_id", "pt"), members.select("subject_id"), "subject_id")
+    counts = sums(["n_treated", "n_control"])
+    affected = lookup(subject_terms(involved), members, "subject_id", costly=True)
+    affected = lookup(affected.groupBy("control_id", "pt").agg(*counts), sets, "control_id", costly=True)
+
+    excess, size = (F.col("n_treated") - F.col("n_control")).cast("double"), F.col("size").cast("double")
+    moments = {"excess_squares": F.sum(excess * excess), "products": F.sum(excess * size)}
+    totals = {"n_pairs": F.sum("size"), "n_sets": F.count("*"), "size_squares": F.sum(size * size)}
+    terms = affected.groupBy("compound", "pt").agg(*counts, *named(moments))
+    terms = lookup(terms, checkpoint(sets.groupBy("compound").agg(*named(totals))), "compound", costly=True)
+    # The sum of (n * a set's excess - its size * the whole excess) ** 2, whose whole numbers cancel exactly.
+    n, n_sets = F.col("n_pairs").cast("double"), F.col("n_sets")
+    scatter = n * n * F.col("excess_squares") - 2 * n * excess * F.col("products") + excess**2 * F.col("size_squares")
+    std_error = F.sqrt(F.greatest(scatter, F.lit(0.0)) * F.try_divide(n_sets, n_sets - 1)) / (n * n)
+    estimates = {"risk_difference": excess / n, "std_error": std_error}
+    return terms.select("compound", "pt", "n_pairs", "n_sets", "n_treated", "n_control", *named(estimates))
+
+
 def balance(pairs: DataFrame, unmatched: DataFrame, subjects: DataFrame) -> DataFrame:
     """For each study without placebo, how well its borrowed controls can stand in for a placebo arm.
 

@@ -10,13 +10,14 @@ from itertools import combinations_with_replacement, product
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from cohortwatch.errors import ConvergenceError
 from cohortwatch.functions.expressions import named
 from cohortwatch.operators.asof import asof_join
+from cohortwatch.operators.concordance import concordance
 from cohortwatch.operators.skew import lookup
 from cohortwatch.plans.risk import cox_steps
 from cohortwatch.sources.workspace import checkpoint
@@ -30,6 +31,9 @@ _DRIFTS = pa.list_(pa.struct(dict.fromkeys(["drift", "chi_square", "p_value"], p
 # Weights are kept relative to the nearest power of exp(_BAND), so that no outlier makes a sum overflow or vanish.
 _BAND = 200
 
+# The fold that is left out of the fit to all strata.
+_NO_FOLD = -1
+
 
 def fit_hazards(
     subjects: DataFrame, model: str, stratum: str, covariates: Sequence[str], min_failed: int = 1, max_steps: int = 200
@@ -105,13 +109,47 @@ def with_expected_failures(
     axes, coefficients = range(len(covariates)), _coefficients(fitted, model, covariates)
     days = _day_sums(lookup(_alike(subjects, model, stratum, covariates), coefficients, "model"), axes)
     baselines = checkpoint(_baselines(_risk_sets(days, axes)).toDF(model, stratum, "day", "level", "hazard"))
-    eta = sum(F.col("_beta")[at] * F.col(name).cast("double") for at, name in enumerate(covariates))
+    eta = _log_hazard_ratio(covariates)
     scored = lookup(subjects, coefficients.toDF(model, "_beta"), model).select(*subjects.columns, eta.alias("_eta"))
     reached = asof_join(checkpoint(scored), baselines, [model, stratum], "day", "_baseline")
     expected = F.expr(f"zeroifnull(_baseline.hazard * exp(_eta - {_BAND} * _baseline.level))")
     return reached.withColumn("expected", expected).drop("_eta", "_baseline")
 
 
+def cross_validate(
+    subjects: DataFrame, model: str, stratum: str, covariates: Sequence[str], n_folds: int = 5, min_failed: int = 1
+) -> DataFrame:
+    """How well each model tells which of two subjects of a stratum fails first, in strata that it has seen or not.
+
+    Strata are dealt into ``n_folds`` by a hash. A model is fitted to all of them, which gives ``n_pairs`` and their
+    ``concordance``, and once without each fold, whose subjects then give ``n_held_out_pairs`` and the
+    ``held_out_concordance``. All those fits share their passes. A fold is not scored if the others have no single
+    finite maximum; if no pair is left, the last figure is null. Models with fewer than ``min_failed`` failures,
+    without coefficients or without a comparable pair give no row.
+    """
+    if n_folds < 2:
+        raise ValueError("Cross-validation needs at least two folds.")
+    enough = subjects.groupBy(model).agg(F.count_if("failed").alias("_n")).where(F.col("_n") >= min_failed)
+    dealt = lookup(subjects, checkpoint(enough.select(model)), model, "left_semi")
+    dealt = dealt.select(model, stratum, "day", "failed", *covariates)
+    dealt = checkpoint(dealt.withColumn("_fold", F.pmod(F.hash(stratum), F.lit(n_folds))))
+
+    def for_fits(without: Column) -> DataFrame:
+        return dealt.withColumn("_without", F.explode(without)).withColumn("_fit", F.struct(model, "_without"))
+
+    training = for_fits(F.array_remove(F.sequence(F.lit(_NO_FOLD), F.lit(n_folds - 1)), F.col("_fold")))
+    coefficients = _coefficients(fit_hazards(training, "_fit", stratum, covariates), "_fit", covariates)
+    scored = lookup(for_fits(F.array(F.lit(_NO_FOLD), "_fold")), coefficients.toDF("_fit", "_beta"), "_fit")
+    scored = scored.withColumns({"_eta": _log_hazard_ratio(covariates), "_seen": F.col("_without") == _NO_FOLD})
+    measured = checkpoint(concordance(scored, [model, "_seen"], "_eta", "day", "failed", within=[stratum]))
+    held_out = measured.where("NOT _seen").drop("_seen").toDF(model, "n_held_out_pairs", "held_out_concordance")
+    return measured.where("_seen").drop("_seen").join(held_out, model, "left").fillna(0, ["n_held_out_pairs"])
+
+
+def _log_hazard_ratio(covariates: Sequence[str]) -> Column:
+    return sum(F.col("_beta")[at] * F.col(name).cast("double") for at, name in enumerate(covariates))
+
+
 def _alike(subjects: DataFrame, model: str, stratum: str, covariates: Sequence[str]) -> DataFrame:
     """One row for the ``n`` subjects who differ at most in whether they fail, as ``d`` of them do."""
     values = [F.col(name).cast("double").alias(f"x{at}") for at, name in enumerate(covariates)]

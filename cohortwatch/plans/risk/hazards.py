@@ -8,7 +8,7 @@ from cohortwatch.functions.flags import is_serious
 from cohortwatch.functions.subjects import known_sex
 from cohortwatch.operators.skew import lookup
 from cohortwatch.plans.populations import followed_up, with_compound
-from cohortwatch.plans.risk.cox import check_proportionality, fit_hazards, with_expected_failures
+from cohortwatch.plans.risk.cox import check_proportionality, cross_validate, fit_hazards, with_expected_failures
 from cohortwatch.sources.workspace import checkpoint
 
 MIN_FAILED = 30
@@ -59,6 +59,18 @@ def hazard_drifts(
     return check_proportionality(observed, fit_hazards(observed, **_DESIGN, min_failed=min_failed), **_DESIGN)
 
 
+def hazard_concordances(
+    subjects: DataFrame, studies: DataFrame, records: DataFrame, min_failed: int = MIN_FAILED, n_folds: int = 5
+) -> DataFrame:
+    """How well the :func:`hazard_ratios` of each compound rank the subjects of a study by their risk.
+
+    0.5 is chance and 1 is perfect. The ``held_out_concordance`` is what to expect in the compound's next study; a
+    ``concordance`` well above it shows that the ratios owe much to noise.
+    """
+    observed = checkpoint(_observed(subjects, studies, records, "subject_id"))
+    return cross_validate(observed, **_DESIGN, n_folds=n_folds, min_failed=min_failed)
+
+
 def site_excesses(
     subjects: DataFrame,
     studies: DataFrame,

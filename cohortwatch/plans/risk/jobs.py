@@ -42,6 +42,12 @@ def serious_hazard_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return hazards.hazard_drifts(*read_tables(spark, data_dir, "subjects", "studies", "ae_records"))
 
 
+def serious_hazard_concordance(spark: SparkSession, data_dir: str, *, n_folds: int = 5) -> DataFrame:
+    """Measure how well each compound's hazard model ranks subjects by risk, also in studies that it has not seen."""
+    tables = read_tables(spark, data_dir, "subjects", "studies", "ae_records")
+    return hazards.hazard_concordances(*tables, n_folds=n_folds)
+
+
 def serious_events_by_site(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find sites with fewer or more serious events than the dose, age, sex and follow-up of their subjects explain."""
     return hazards.site_excesses(*read_tables(spark, data_dir, "subjects", "studies", "ae_records"))
@@ -61,6 +67,12 @@ def borrowed_control_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     return controls.balance(matched[controls.PAIRS], matched[controls.UNMATCHED], subjects)
 
 
+def borrowed_control_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate each term's excess risk over borrowed controls by compound, with errors that allow for their reuse."""
+    subjects, studies, records = read_tables(spark, data_dir, "subjects", "studies", "ae_records")
+    return controls.risk_differences(controls.match_controls(subjects, studies)[controls.PAIRS], studies, records)
+
+
 def tolerated_dose_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Choose each study's highest tolerated dose, assuming that toxicity never falls as the dose rises."""
     doses = tolerability.toxicity_by_dose(*read_tables(spark, data_dir, "subjects", "ae_records"))

@@ -1,6 +1,7 @@
 """Borrowed controls, and the choice of a tolerated dose. All subjects are made up."""
 
 import random
+import statistics
 from fractions import Fraction
 
 import pytest
@@ -80,3 +81,24 @@ def test_fitted_rates_and_choices_equal_pooling_adjacent_violators(spark, either
         expected += [(study, at + 0.5, *dose, float(rates[at]), at == chosen) for at, dose in enumerate(doses)]
     table = spark.createDataFrame(rows, "study_id bigint, dose_mg double, n_evaluable bigint, n_toxic bigint")
     assert rows_of(select_doses(table)) == sorted(expected, key=repr)
+
+
+def test_reusing_a_control_does_not_make_a_difference_more_certain(spark, either_route):
+    # Each compound has four matched sets with the same outcomes, of one pair each or of ten.
+    outcomes, pairs, affected = [(1, 0), (1, 0), (0, 1), (0, 0)], [(3, "only", "its control")], ["only"]
+    for study, size in ((1, 1), (2, 10)):
+        for at, (treated, control) in enumerate(outcomes):
+            served = [f"{study} subject {at} {copy}" for copy in range(size)]
+            pairs += [(study, who, f"{study} control {at}") for who in served]
+            affected += served * treated + [f"{study} control {at}"] * control
+    compounds = {1: "distinct", 2: "reused", 3: "single"}
+    studies = frame(spark, "studies", ({"study_id": study, "compound": name} for study, name in compounds.items()))
+    records = frame(spark, "ae_records", ({"subject_id": who, "pt": "Rash"} for who in affected * 2))
+    pairs = spark.createDataFrame(pairs, "study_id bigint, subject_id string, control_id string")
+
+    paired_error = pytest.approx(statistics.stdev(treated - control for treated, control in outcomes) / 2)
+    assert rows_of(controls.risk_differences(pairs, studies, records)) == [
+        ("distinct", "Rash", 4, 4, 2, 1, 0.25, paired_error),
+        ("reused", "Rash", 40, 4, 20, 10, 0.25, paired_error),
+        ("single", "Rash", 1, 1, 1, 0, 1.0, None),
+    ]
