@@ -12,7 +12,8 @@ One job writes to a store at a time. Which files a filter can skip is left to Sp
 
 import re
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial, reduce
 from os import PathLike, fspath
@@ -73,20 +74,20 @@ class Store:
         self.path = fspath(path).rstrip("/")
         self._max_parts = max_parts
         self._schemas: dict[str, StructType] = {}
+        self._known: list[Commit] | None = None
 
     def commits(self) -> list[Commit]:
         """The commits that make up the store, oldest first. Other numbered folders may be cleared away."""
-        files, markers = locate(self.spark, f"{self.path}/commits")
-        if not files.exists(markers):
-            return []
-        # All paths come as one string; a call to the JVM for each would slow a long-lived stream.
-        apache, listed = self.spark._jvm.org.apache, files.listStatus(markers)
-        listing = apache.commons.lang3.ArrayUtils.toString(apache.hadoop.fs.FileUtil.stat2Paths(listed))
-        found = [
-            Commit(int(marker["number"]), f"{self.path}/{marker['name']}", marker["label"], marker["kind"])
-            for marker in _MARKER.finditer(listing)
-        ]
-        return _from_last(_WHOLE, sorted(found))
+        return self._list_commits() if (known := self._known) is None else list(known)
+
+    @contextmanager
+    def updating(self) -> Iterator[None]:
+        """Read and then write from one listing of the commits. The write is refused if another job got in between."""
+        self._known = self._list_commits()
+        try:
+            yield
+        finally:
+            self._known = None
 
     def is_empty(self) -> bool:
         return not self.commits()
@@ -124,6 +125,19 @@ class Store:
         """Where the last commit put ``table``. After :meth:`replace` any reader can take it from there."""
         return f"{self.commits()[-1].folder}/{table.name}"
 
+    def _list_commits(self) -> list[Commit]:
+        files, markers = locate(self.spark, f"{self.path}/commits")
+        if not files.exists(markers):
+            return []
+        # All paths come as one string; a call to the JVM for each would slow a long-lived stream.
+        apache, listed = self.spark._jvm.org.apache, files.listStatus(markers)
+        listing = apache.commons.lang3.ArrayUtils.toString(apache.hadoop.fs.FileUtil.stat2Paths(listed))
+        found = [
+            Commit(int(marker["number"]), f"{self.path}/{marker['name']}", marker["label"], marker["kind"])
+            for marker in _MARKER.finditer(listing)
+        ]
+        return _from_last(_WHOLE, sorted(found))
+
     def _schema(self, table: Table, commit: Commit) -> StructType:
         folder = f"{commit.folder}/{table.name}"
         source = (f"{folder}.columns", "parquet") if table.partition_by else (folder, table.format)
@@ -154,12 +168,15 @@ class Store:
         name = f"{number:06d}-{uuid.uuid4().hex[:12]}-{label}"
         folder = f"{self.path}/{name}"
         side_by_side(self.spark, *(partial(self._write, folder, *entry) for entry in tables.items()))
-        if self.commits() != earlier:
+        if self._list_commits() != earlier:
             raise RuntimeError(f"Another job wrote to {self.path} meanwhile; nothing was committed.")
         files, marker = locate(self.spark, f"{self.path}/commits/{name}.{kind}")
         files.create(marker, False).close()
         self._schemas = {f"{folder}/{table.name}": rows.schema for table, rows in tables.items()}
-        return [*earlier, Commit(number, folder, label, kind)]
+        commits = [*earlier, Commit(number, folder, label, kind)]
+        if self._known is not None:
+            self._known = _from_last(_WHOLE, commits)
+        return commits
 
 
 def output_store(spark: SparkSession, output_dir: str | PathLike | None, purpose: str) -> Store:

@@ -46,11 +46,12 @@ class StoredStream:
 
     def _commit(self, batch: DataFrame, batch_id: int) -> None:
         label = f"batch{batch_id}"
-        if any(done.label == label for done in self.store.commits()):
-            # The stream's own state only advances if the batch is read.
-            batch.write.format("noop").mode("append").save()
-        else:
-            self.store.add(self.update(batch), label)
+        with self.store.updating():
+            if any(done.label == label for done in self.store.commits()):
+                # The stream's own state only advances if the batch is read.
+                batch.write.format("noop").mode("append").save()
+            else:
+                self.store.add(self.update(batch), label)
 
 
 def read_state(store: Store, operator: str) -> DataFrame:

@@ -97,3 +97,23 @@ def test_a_cluster_without_a_shared_folder_is_an_error():
     session = SimpleNamespace(sparkContext=context, conf=SimpleNamespace(get=lambda name, default: default))
     with pytest.raises(RuntimeError, match=workspace.CHECKPOINT_SETTING):
         workspace.shared_folder(session)
+
+
+def test_an_update_lists_the_commits_once_to_read_and_once_to_write(store, pairs, monkeypatch):
+    store.add({GROUPS: pairs(("a", 1))})
+    listings, list_commits = [], store._list_commits
+    monkeypatch.setattr(store, "_list_commits", lambda: listings.append(1) or list_commits())
+    with store.updating():
+        assert not store.is_empty()
+        store.add({GROUPS: store.read(GROUPS).withColumn("value", F.col("value") + 1)})
+        assert rows_of(store.read(GROUPS)) == [("a", 2)]
+    assert len(listings) == 2
+
+
+def test_an_update_from_rows_that_another_job_has_replaced_is_refused(spark, store, pairs):
+    store.add({GROUPS: pairs(("a", 1))})
+    with pytest.raises(RuntimeError, match="Another job"), store.updating():
+        raised = store.read(GROUPS).withColumn("value", F.col("value") + 1)
+        Store(spark, store.path).add({GROUPS: pairs(("a", 10))})
+        store.add({GROUPS: raised})
+    assert rows_of(store.read(GROUPS)) == [("a", 10)]
