@@ -91,7 +91,7 @@ def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the credentials in each document, and count those of the base rules."""
+    """List the credentials in each document as whole matches, and count those of the base rules."""
     kinds = [rule.kind for rule in secret_scan.BASE_RULES]
 
     def of_kinds(*wanted: str) -> Column:
@@ -100,7 +100,7 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     def listed(secrets: Column | str) -> Column:
         return F.array_join(F.transform(secrets, lambda it: F.concat_ws(":", it.kind, it.start, it.end)), ",")
 
-    return secret_scan.find_secrets(_texts(spark, data_dir)).select(
+    return secret_scan.find_secrets(_texts(spark, data_dir), with_context=True).select(
         "doc_id",
         *(_count(of_kinds(kind)).alias(f"n_{kind}") for kind in kinds),
         F.sha2(listed(of_kinds(*kinds)), 256).alias("base_sha256"),

@@ -61,13 +61,13 @@ RULES = BASE_RULES + FORMAT_RULES
 MASK = "[REDACTED]"
 
 
-def find_secrets(documents: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
-    """Add ``secrets``: the ``(kind, start, end)`` of each secret in ``text``, without its context.
+def find_secrets(documents: DataFrame, rules: Sequence[Rule] = RULES, with_context: bool = False) -> DataFrame:
+    """Add ``secrets``: the ``(kind, start, end)`` of each secret in ``text``, or ``with_context`` of its whole match.
 
     Places are code points, the end exclusive. The list is ordered by start, and ties by the order of
     ``rules``; different rules may overlap. A null or empty text has none. Each row is scanned alone.
     """
-    scanner = _Scanner(rules)
+    scanner = _Scanner(rules, with_context)
     returns = "secrets array<struct<kind: string, start: bigint, end: bigint>>"
     return with_fields(documents, text_function(scanner.describe, returns)(text_bytes()))
 
@@ -80,7 +80,8 @@ def redact_secrets(documents: DataFrame, rules: Sequence[Rule] = RULES, mask: st
 
 
 class _Scanner:
-    def __init__(self, rules: Sequence[Rule]):
+    def __init__(self, rules: Sequence[Rule], with_context: bool = False):
+        self._with_context = with_context
         self._rules = [(rule, Anchored(rule.context), Anchored(rule.secret)) for rule in rules]
         patterns = [b"(?:%s)(?:%s)" % (rule.context, rule.secret) for rule in rules]
         self._combined = compile_patterns(patterns, backwards=True, anywhere=True)
@@ -127,5 +128,5 @@ class _Scanner:
                 if (end := max(secret.ends(data, start, limit), default=None)) is not None:
                     break
             if len(data[start:end].decode(errors="replace")) >= rule.min_length:
-                yield start, end
+                yield (int(starts[at]) if self._with_context else start), end
             at = np.searchsorted(starts, end)

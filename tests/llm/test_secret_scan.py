@@ -31,9 +31,9 @@ patterns = st.recursive(
 )
 
 
-def brute_force(text: str | None) -> list[dict]:
+def brute_force(text: str | None, group: int = 1) -> list[dict]:
     found = [
-        {"kind": kind, "start": match.start(1), "end": match.end(1)}
+        {"kind": kind, "start": match.start(group), "end": match.end(group)}
         for kind, pattern, least in PLAIN_RULES
         for match in re.finditer(pattern, text or "")
         if len(match[1]) >= least
@@ -115,7 +115,17 @@ def test_no_documents(spark):
 def test_the_job_on_sample_data(spark, small_dir, sample_texts):
     expected = []
     for doc_id, text in sample_texts:
-        spans = ",".join("{kind}:{start}:{end}".format(**secret) for secret in brute_force(text))
+        spans = ",".join("{kind}:{start}:{end}".format(**secret) for secret in brute_force(text, group=0))
         counts = (spans.count(kind) for kind, *_ in PLAIN_RULES)
         expected.append((doc_id, *counts, hashlib.sha256(spans.encode()).hexdigest(), spans))
     assert rows_of(jobs.secret_findings(spark, small_dir)) == sorted(expected, key=repr)
+
+
+def test_the_job_reports_an_assignment_from_its_name_and_judges_it_by_its_value(spark, tmp_path):
+    texts = [(1, 'é Token = "0123456789abcdef"'), (2, "password = elevenchars")]
+    documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    spans = "assign:2:27,hex:11:27"
+    assert rows_of(jobs.secret_findings(spark, str(tmp_path))) == [
+        (1, 1, 0, 1, hashlib.sha256(spans.encode()).hexdigest(), spans),
+        (2, 0, 0, 0, hashlib.sha256(b"").hexdigest(), ""),
+    ]
