@@ -7,6 +7,8 @@ turn until one is left, and the true starting lines are then handed back down.
 
 from collections.abc import Callable, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +18,9 @@ from cohortwatch.sources.workspace import checkpoint
 # Given the lines used so far and one row or tile, the lines used after it.
 _Advance = Callable[[Column, Column], Column]
 
+# Given the ``items`` of a tile, how far it moves on from each number of lines used on the page.
+_Moves = Callable[[Column], Column]
+
 
 def paginate(rows: DataFrame, by: Sequence[str], page_lines: int) -> DataFrame:
     """Add the ``first_line`` of each row, counted from 0 through the pages of its ``by`` group.
@@ -28,13 +33,40 @@ def paginate(rows: DataFrame, by: Sequence[str], page_lines: int) -> DataFrame:
         left = F.pmod(-used, F.lit(page_lines))
         return F.when(row["lines_needed"] > left, used + left).otherwise(used) + row["n_lines"]
 
+    @F.arrow_udf("array<bigint>")
+    def after_rows(n_lines: pa.Array, lines_needed: pa.Array) -> pa.Array:
+        """``after_row`` through whole tiles, for all tiles and starting lines at once."""
+        sizes = n_lines.value_lengths().to_numpy()
+        filled = np.arange(sizes.max(initial=0)) < sizes[:, None]
+        steps = np.zeros((2, *filled.shape), np.int64)
+        steps[:, filled] = n_lines.flatten().to_numpy(), lines_needed.flatten().fill_null(0).to_numpy()
+        used = np.tile(np.arange(page_lines), (len(sizes), 1))
+        for at, going in enumerate(filled.T):
+            (lines, needed), own = steps[:, going, at, None], used[going]
+            left = -own % page_lines
+            used[going] = own + left * (needed > left) + lines
+        moved = (used - np.arange(page_lines)).ravel()
+        return pa.ListArray.from_arrays(np.arange(len(sizes) + 1, dtype=np.int32) * page_lines, moved)
+
+    def moves(tile: Column) -> Column:
+        return after_rows(tile["n_lines"], tile["lines_needed"])
+
     items = rows.select(F.struct(*by).alias("group"), F.expr("row_no - 1 AS number"), F.struct("*").alias("item"))
-    placed = _with_ends(items, after_row, rows.agg(F.zeroifnull(F.max("row_no"))).first()[0], page_lines)
+    placed = _with_ends(items, after_row, moves, rows.agg(F.zeroifnull(F.max("row_no"))).first()[0], page_lines)
     return placed.selectExpr("item.*", "end - item.n_lines AS first_line")
 
 
-def _with_ends(items: DataFrame, advance: _Advance, most_items: int, page_lines: int) -> DataFrame:
+def _with_ends(items: DataFrame, advance: _Advance, moves: _Moves, most_items: int, page_lines: int) -> DataFrame:
     """Add the lines used at the ``start`` and ``end`` of each of ``items(group, number, item)``."""
+
+    def after_tile(used: Column, tile: Column) -> Column:
+        return used + tile[used % page_lines]
+
+    def after_tiles(tiles: Column) -> Column:
+        # A group's first tile can only begin on an empty page.
+        entries = F.expr(f"sequence(0L, IF(tile = 0, 0, {page_lines - 1}))")
+        return F.transform(entries, lambda used: F.aggregate(tiles, used, after_tile) - used)
+
     fan_in = limits.TILE_MEMBERS.of(items.sparkSession)
     tiles = items.groupBy("group", F.expr(f"number div {fan_in} AS tile"))
     tiles = tiles.agg(F.sort_array(F.collect_list(F.struct("number", "item")))["item"].alias("items"))
@@ -42,12 +74,8 @@ def _with_ends(items: DataFrame, advance: _Advance, most_items: int, page_lines:
         tiles = tiles.withColumn("entry", F.expr("0L"))
     else:
         tiles = checkpoint(tiles)
-        # A group's first tile can only begin on an empty page.
-        entries = F.expr(f"sequence(0L, IF(tile = 0, 0, {page_lines - 1}))")
-        moves = F.transform(entries, lambda used: F.aggregate("items", used, advance) - used)
-        summaries = tiles.select("group", F.col("tile").alias("number"), moves.alias("item"))
-        n_tiles = -(-most_items // fan_in)
-        starts = _with_ends(summaries, lambda used, tile: used + tile[used % page_lines], n_tiles, page_lines)
+        summaries = tiles.select("group", F.col("tile").alias("number"), moves(F.col("items")).alias("item"))
+        starts = _with_ends(summaries, after_tile, after_tiles, -(-most_items // fan_in), page_lines)
         tiles = tiles.join(starts.selectExpr("group", "number AS tile", "start AS entry"), ["group", "tile"])
 
     def extended(so_far: Column, item: Column) -> Column:

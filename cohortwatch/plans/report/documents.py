@@ -5,9 +5,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cohortwatch import limits
+from cohortwatch.functions.expressions import named
 from cohortwatch.operators.ordering import number_rows
 from cohortwatch.operators.pagination import paginate
-from cohortwatch.operators.skew import lookup, with_group_totals
+from cohortwatch.operators.skew import lookup, split_large_groups, with_group_totals
 from cohortwatch.plans.populations import events, in_cohorts
 from cohortwatch.plans.report import listing
 from cohortwatch.plans.report.summaries import Summaries
@@ -16,13 +18,18 @@ from cohortwatch.sources.store import Table
 from cohortwatch.sources.workspace import checkpoint, stage
 
 # A study's document is the files of its folder in the order of their names. Only a long one has several.
-DOCUMENTS = Table("documents", format="text", partition_by="study_id")
+DOCUMENTS = Table("documents", format="text", partition_by="study_id", is_documents=True)
 
 PAGE_LINES = 40
 TERM_WIDTH = 24
 
 _TITLES = ("Safety overview", "Subjects by term", "Events by term", "Listing of events")
 _TABLE = ["study_id", "table_no"]
+_ROW = [*_TABLE, "row_no", "before", "term_lines", "after", "n_lines", "lines_needed"]
+_GAP = "  "
+
+# The place of the term among the listing's fields. In the other tables it comes first.
+_LISTED_TERM = list(listing.HEADINGS).index("pt")
 
 # Control characters would break the layout, so each is printed as its symbol from the block Control Pictures.
 _CONTROLS = "".join(map(chr, range(0x20)))
@@ -32,12 +39,15 @@ _CONTROL_PICTURES = "".join(map(chr, range(0x2400, 0x2420)))
 def wrapped(text: Column, width: int = TERM_WIDTH) -> Column:
     """Lines of at most ``width`` code points that together are ``text``. Each ends at its last space if it has one."""
     lines = F.regexp_extract_all(text, F.lit(f"(?s)(?=.{{{width + 1}}})(?:.{{0,{width - 1}}} |.{{{width}}})|.+"), 0)
-    return F.when(text == "", F.array(text)).otherwise(lines)
+    return F.when(F.length(text) <= width, F.array(text)).otherwise(lines)
 
 
 @dataclass(frozen=True)
 class Documents:
-    """The table ``rows``, each at its ``first_line``, and the ``tables`` with their headings, widths and pages."""
+    """The table ``rows``, each at its ``first_line``, and the ``tables`` with their headings, widths and pages.
+
+    A row's fields ``before`` and ``after`` its term are aligned early, since two texts move faster than many.
+    """
 
     rows: DataFrame
     tables: DataFrame
@@ -49,12 +59,11 @@ class Documents:
 
         Each table starts a page. No row, and no subject's block of the listing, is split unless it is longer than one.
         """
-        summaries = Summaries(records, by=["study_id"])
-        printed, listed = side_by_side(summaries.spark, summaries.rows, lambda: _listing_rows(records, term_width))
-        printed = stage(printed.unionByName(summaries.heading_rows(listing.heading_fields())))
-        rows = _with_term_lines(printed.where("row_no > 0"), term_width).withColumn("lines_needed", F.col("n_lines"))
-        rows = stage(paginate(rows.unionByName(listed.select(*rows.columns)), _TABLE, page_lines))
-        return cls(rows, _tables(rows, printed.where("row_no = 0"), page_lines), page_lines)
+        (counted, summaries), (listed, listings) = side_by_side(
+            records.sparkSession, lambda: _summaries(records, term_width), lambda: _listings(records, term_width)
+        )
+        rows = stage(paginate(counted.union(listed), _TABLE, page_lines))
+        return cls(rows, _with_pages(summaries.unionByName(listings), rows, page_lines), page_lines)
 
     def index(self) -> DataFrame:
         """The page and line, both from 1, on which each row starts, and its document's ``n_pages``."""
@@ -67,13 +76,13 @@ class Documents:
 
     def text(self) -> DataFrame:
         """The lines of all ``DOCUMENTS`` in order. Every page but the first begins with a form feed."""
-        rows = lookup(self.rows, self.tables.select(*_TABLE, "pages_before", "widths"), _TABLE)
-        rows = rows.selectExpr("*", "posexplode(term_lines) AS (at, term_line)")
-        shown = F.transform(
-            "fields", lambda field, i: F.when(i == _term_field(), F.col("term_line")).when(F.col("at") == 0, field)
-        )
+        term = F.when(F.col("table_no") == listing.TABLE_NO, _LISTED_TERM).otherwise(0)
+        places = self.tables.select(*_TABLE, "pages_before", F.get("widths", term).alias("width"))
+        rows = lookup(self.rows, places, _TABLE).selectExpr("*", "posexplode(term_lines) AS (at, term_line)")
+        before, after = (F.expr(f"IF(at = 0, {side}, space(length({side})))") for side in ("before", "after"))
+        shown = F.concat(before, _padded(F.col("term_line"), F.col("width")), after)
         page = F.expr(f"pages_before + (first_line + at) div {self.page_lines} + 1")
-        body = rows.select("study_id", page, F.expr("first_line + at"), _aligned(shown))
+        body = rows.select("study_id", page, F.expr("first_line + at"), shown)
 
         pages = self.tables.selectExpr("*", "explode(sequence(pages_before + 1, pages_before + own_pages)) AS page_no")
         title = F.format_string(
@@ -81,53 +90,95 @@ class Documents:
             F.when(F.col("page_no") > 1, "\f").otherwise(""),
             *("study_id", "table_no", F.element_at(F.lit(list(_TITLES)), F.col("table_no")), "page_no", "n_pages"),
         )
-        rule = _aligned(F.transform("widths", lambda width: F.repeat(F.lit("-"), width)))
-        heads = pages.select("study_id", "page_no", F.posexplode(F.array(title, _aligned(F.col("headings")), rule)))
+        heads = pages.select("study_id", "page_no", F.posexplode(F.array(title, "heading", "rule")))
         lines = heads.selectExpr("study_id", "page_no", "pos - 3L AS line", "col AS value").union(body)
-        return stage(lines).orderBy("study_id", "page_no", "line").select("study_id", "value")
-
-
-def _term_field() -> Column:
-    """The place of the wrapped term among a row's fields."""
-    return F.when(F.col("table_no") == listing.TABLE_NO, list(listing.HEADINGS).index("pt")).otherwise(0)
-
+        # The title keeps its form feed.
+        value = F.when(F.col("line") == -3, F.col("value")).otherwise(_printable(F.col("value")))
+        return lines.orderBy("study_id", "page_no", "line").select("study_id", value.alias("value"))
+
+
+def _summaries(records: DataFrame, term_width: int) -> tuple[DataFrame, DataFrame]:
+    """The rows of each study's tables 1 to 3, and the ``headings`` and ``widths`` of those tables."""
+    printed = Summaries(records, by=["study_id"]).rows()
+    printed = stage(printed.withColumn("term_lines", wrapped(F.get("fields", 0), term_width)))
+    cells = printed.select(*_TABLE, "row_no", _longest(F.col("term_lines")).alias("longest"), F.posexplode("fields"))
+    width = F.zeroifnull(F.expr("max(IF(pos = 0 AND row_no > 0, longest, length(col)))"))
+    columns = cells.groupBy(*_TABLE, "pos").agg(width.alias("width")).groupBy(*_TABLE)
+    columns = checkpoint(columns.agg(F.sort_array(F.collect_list(F.struct("pos", "width")))["width"].alias("widths")))
+
+    after = F.concat(F.lit(_GAP), _aligned(*(F.slice(name, 2, F.size(name)) for name in ("fields", "widths"))))
+    rows = lookup(printed.where("row_no > 0"), columns, _TABLE).withColumns({"before": F.lit(""), "after": after})
+    rows = rows.withColumns(dict.fromkeys(["n_lines", "lines_needed"], F.size("term_lines")))
+    return rows.select(*_ROW), columns.join(printed.where("row_no = 0").selectExpr(*_TABLE, "fields headings"), _TABLE)
+
+
+def _listings(records: DataFrame, term_width: int) -> tuple[DataFrame, DataFrame]:
+    """The rows of each study's listing, and its ``headings`` and ``widths``."""
+    pooled, headings = in_cohorts(records), list(listing.HEADINGS.values())
+    fields = [F.col("label" if name == "group_label" else name).cast("string") for name in listing.HEADINGS]
+    term_lines = wrapped(fields[_LISTED_TERM], term_width)
+    lengths = [_longest(term_lines) if at == _LISTED_TERM else F.length(field) for at, field in enumerate(fields)]
+    longest = (F.max(F.when(F.isnotnull("pt"), length)) for length in lengths)
+    widths = F.array(*(F.greatest(length, F.lit(len(heading))) for length, heading in zip(longest, headings)))
+    studies = pooled.groupBy("study_id").agg(F.bool_or("pooled").alias("keys_are_text"), widths.alias("widths"))
+    studies = checkpoint(studies)
+
+    order = ["group_number", "cohort", "randomisation_id", "start_date", "row_id"]
+    shown = {f"field_{at}": field for at, field in enumerate(fields)}
+    rows = events(pooled).select("study_id", *order, term_lines.alias("term_lines"), *named(shown))
+    padded = [_padded(F.col(name), F.col("widths")[at]) for at, name in enumerate(shown)]
+    derived = {
+        "group_number": F.when(~F.col("keys_are_text"), F.col("group_number")),
+        "before": F.concat_ws(_GAP, *padded[:_LISTED_TERM], F.lit("")),
+        "after": F.concat_ws(_GAP, F.lit(""), *padded[_LISTED_TERM + 1 :]),
+        "n_lines": F.size("term_lines"),
+    }
+    rows = _in_blocks(lookup(rows, studies, "study_id").withColumns(derived).drop("widths", *shown), order)
+    table = {"table_no": F.lit(listing.TABLE_NO), "headings": F.lit(headings)}
+    return rows, studies.select("study_id", "widths", *named(table))
+
+
+def _in_blocks(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Number each study's events by ``keys``, whose first three make a block. Its first row needs room for all of it.
+
+    An ordinary study needs one sort for that. One with too many events for a task is never gathered.
+    """
+    order = [F.asc_nulls_last(name) for name in keys]
+    totals = {"opening": F.min("row_no"), "block_lines": F.sum("n_lines")}
+    block = Window.partitionBy("study_id").orderBy(*order[:3]).rangeBetween(Window.currentRow, Window.currentRow)
+    ordinary, large = split_large_groups(rows, ["study_id"])
+    rows = number_rows(ordinary, order, ["study_id"], largest_group=limits.GROUP_ROWS.of(rows.sparkSession))
+    rows = rows.withColumns({name: total.over(block) for name, total in totals.items()})
+    if large is not None:
+        large = number_rows(stage(large), order, ["study_id"])
+        rows = rows.unionByName(with_group_totals(large, ["study_id", *keys[:3]], **totals))
+    needed = F.expr("IF(row_no = opening, block_lines, n_lines)")
+    return stage(rows.withColumns({"table_no": F.lit(listing.TABLE_NO), "lines_needed": needed}).select(*_ROW))
+
+
+def _with_pages(tables: DataFrame, rows: DataFrame, page_lines: int) -> DataFrame:
+    """The ``tables`` that have rows, with their pages, and the ``heading`` and ``rule`` at the top of each."""
+    sizes = rows.groupBy(*_TABLE).agg(F.expr(f"max(first_line + n_lines - 1) div {page_lines} + 1 AS own_pages"))
+    study = Window.partitionBy("study_id")
+    before = F.sum("own_pages").over(study.orderBy("table_no")) - F.col("own_pages")
+    sizes = sizes.withColumns({"pages_before": before, "n_pages": F.sum("own_pages").over(study)})
+    dashes = F.transform("widths", lambda width: F.repeat(F.lit("-"), width))
+    top = {"heading": _aligned(F.col("headings"), F.col("widths")), "rule": F.array_join(dashes, _GAP)}
+    return checkpoint(sizes.join(tables, _TABLE).withColumns(top).drop("headings"))
 
-def _with_term_lines(rows: DataFrame, width: int) -> DataFrame:
-    lined = rows.withColumn("term_lines", wrapped(F.get("fields", _term_field()), width))
-    return lined.withColumn("n_lines", F.size("term_lines"))
 
+def _longest(lines: Column) -> Column:
+    return F.array_max(F.transform(lines, lambda line: F.length(line)))
 
-def _listing_rows(records: DataFrame, term_width: int) -> DataFrame:
-    """Each study's listing, where the first row of a subject's block needs room for all of it."""
-    pooled = in_cohorts(records)
-    with_placebo = checkpoint(pooled.where("pooled").selectExpr("study_id", "true AS keys_are_text").distinct())
-    shown = F.array(*(F.col("label" if name == "group_label" else name).cast("string") for name in listing.HEADINGS))
-    order = ["cohort", "randomisation_id", "start_date", "row_id"]
-    rows = events(pooled).select("study_id", "group_number", *order, shown.alias("fields"))
-    rows = lookup(rows, with_placebo, "study_id", "left").withColumn("table_no", F.lit(listing.TABLE_NO))
-    rows = rows.withColumn("group_number", F.when(F.isnull("keys_are_text"), F.col("group_number")))
-    rows = number_rows(rows, [F.asc_nulls_last(name) for name in ("group_number", *order)], ["study_id"])
-    block = ["study_id", "cohort", "randomisation_id"]
-    rows = stage(_with_term_lines(rows, term_width))
-    rows = with_group_totals(rows, block, opening=F.min("row_no"), block_lines=F.sum("n_lines"))
-    return rows.withColumn("lines_needed", F.expr("IF(row_no = opening, block_lines, n_lines)"))
 
+def _padded(field: Column, width: Column) -> Column:
+    return F.rpad(F.coalesce(field, F.lit("")), width, " ")
 
-def _tables(rows: DataFrame, headings: DataFrame, page_lines: int) -> DataFrame:
-    longest_line = F.array_max(F.transform("term_lines", lambda line: F.length(line)))
-    widths = F.transform("fields", lambda field, i: F.when(i == _term_field(), longest_line).otherwise(F.length(field)))
-    cells = rows.select(*_TABLE, F.posexplode(widths))
-    cells = cells.union(headings.select(*_TABLE, F.posexplode(F.transform("fields", lambda field: F.length(field)))))
-    columns = cells.groupBy(*_TABLE, "pos").agg(F.zeroifnull(F.max("col")).alias("width")).groupBy(*_TABLE)
-    columns = columns.agg(F.sort_array(F.collect_list(F.struct("pos", "width")))["width"].alias("widths"))
 
-    sizes = rows.groupBy(*_TABLE).agg(F.expr(f"max(first_line + n_lines - 1) div {page_lines} + 1 AS own_pages"))
-    study = Window.partitionBy("study_id")
-    before = F.sum("own_pages").over(study.orderBy("table_no")) - F.col("own_pages")
-    sizes = sizes.withColumns({"pages_before": before, "n_pages": F.sum("own_pages").over(study)})
-    return checkpoint(sizes.join(columns, _TABLE).join(headings.selectExpr(*_TABLE, "fields AS headings"), _TABLE))
+def _aligned(fields: Column, widths: Column) -> Column:
+    return F.array_join(F.zip_with(fields, widths, _padded), _GAP)
 
 
-def _aligned(fields: Column) -> Column:
-    padded = F.zip_with(fields, "widths", lambda field, width: F.rpad(F.coalesce(field, F.lit("")), width, " "))
-    return F.translate(F.array_join(padded, "  "), _CONTROLS, _CONTROL_PICTURES)
+def _printable(line: Column) -> Column:
+    """Translating is slow, so it is kept for the few lines that need it."""
+    return F.when(line.rlike(r"\A[^\x00-\x1F]*+\z"), line).otherwise(F.translate(line, _CONTROLS, _CONTROL_PICTURES))

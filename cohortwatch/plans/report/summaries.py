@@ -219,7 +219,10 @@ def _item(table: Summary, name: Column, count: str, is_total: bool = False) -> C
 
 
 def _cell(counted: Column) -> Column:
-    return count_percent_cell(counted["n"], _denominator(counted["n_subjects"], counted["n_events"]))
+    """Zeros are common, so their text is worked out once rather than for each cell."""
+    n, denom = counted["n"], _denominator(counted["n_subjects"], counted["n_events"])
+    zero = count_percent_cell(F.lit(0), F.lit(1))
+    return F.when((n == 0) & (denom > 0), zero).otherwise(count_percent_cell(n, denom))
 
 
 def _denominator(n_subjects: Column, n_events: Column) -> Column:

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cohortwatch.session import side_by_side
+from cohortwatch.sources.text_folders import write_text_folders
 from cohortwatch.sources.workspace import literally, locate, new_folder
 
 # A commit is the whole store, or a part on top of earlier commits, or the keyed tables' parts folded together.
@@ -42,7 +43,8 @@ class Table:
     table of the same commit that holds each replaced key once.
 
     ``partition_by`` gives each value of a column a folder. ``sorted_by`` lets a filter skip as much,
-    through Parquet's statistics, where the values are too many for that.
+    through Parquet's statistics, where the values are too many for that. A table that ``is_documents`` is
+    lines of text that come sorted by ``partition_by``, which makes very many folders affordable.
     """
 
     name: str
@@ -52,6 +54,7 @@ class Table:
     options: tuple[tuple[str, object], ...] = ()
     partition_by: str | None = None
     sorted_by: tuple[str, ...] = ()
+    is_documents: bool = False
 
 
 @dataclass(frozen=True, order=True)
@@ -154,7 +157,10 @@ class Store:
 
     def _write(self, commit_folder: str, table: Table, rows: DataFrame) -> None:
         folder, ordered = f"{commit_folder}/{table.name}", rows.orderBy(*table.sorted_by) if table.sorted_by else rows
-        ordered.write.save(folder, table.format, partitionBy=table.partition_by, **dict(table.options))
+        if table.is_documents:
+            write_text_folders(ordered, folder, table.partition_by)
+        else:
+            ordered.write.save(folder, table.format, partitionBy=table.partition_by, **dict(table.options))
         if table.partition_by:
             # Without rows such a table has no file to say what its columns are.
             rows.limit(0).write.parquet(f"{folder}.columns")

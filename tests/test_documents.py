@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from cohortwatch.catalog import JOBS, defining_sql
 from cohortwatch.operators.pagination import paginate
 from cohortwatch.plans.report.documents import DOCUMENTS, wrapped
+from cohortwatch.sources.text_folders import write_text_folders
 from tests.comparing import duck, rows_of
 from tests.inventing import write_tables
 
@@ -105,3 +106,22 @@ def test_the_text_has_every_row_where_the_index_says(spark, tmp_path, awkward_ta
         column = headings.index("PT") if table_no == 4 else 0
         assert all(shown[column:].startswith(line.replace("\n", "␊")) for shown, line in zip(printed, lines))
         assert (study, table_no) != (20, 4) or (extra["group_label"] in printed[0] and "Recovered" in printed[0])
+
+
+def test_a_document_costs_no_files_beside_its_text(spark, awkward_dir, store):
+    JOBS["paged_study_documents"](spark, awkward_dir, store.path)
+    files = list(Path(store.newest_folder(DOCUMENTS)).glob("study_id=*/*"))
+    assert files and [file.name for file in files if not file.name.startswith("part-")] == []
+
+
+def test_text_folders_hold_what_sparks_writer_would_put_there(spark, tmp_path, configure):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
+    lines = spark.range(0, 100, 1, 3).selectExpr("id", "nullif(id div 30, 0) key", "'é' || nullif(id % 9, 0) value")
+    lines = lines.sortWithinPartitions("key", "id").drop("id")
+    lines.write.partitionBy("key").text(str(tmp_path / "plain"))
+    write_text_folders(lines, f"file:{tmp_path}/100% direct", "key")
+
+    def texts(root: Path) -> dict[str, bytes]:
+        return {it.name: b"".join(map(Path.read_bytes, sorted(it.glob("part-*")))) for it in root.glob("key=*")}
+
+    assert len(texts(tmp_path / "plain")) == 4 and texts(tmp_path / "100% direct") == texts(tmp_path / "plain")
