@@ -21,7 +21,7 @@ class Limit:
 # A group with more rows than this is spread over several tasks.
 GROUP_ROWS = Limit("spark.cohortwatch.maxGroupRows", 100_000)
 
-# The shrinking tables of an iteration get one partition for so many rows.
+# Gathered groups, and the shrinking tables of an iteration, get one partition for so many rows.
 TASK_ROWS = Limit("spark.cohortwatch.rowsPerTask", 200_000)
 
 # A table is broadcast only if its measured, uncompressed size is at most this.

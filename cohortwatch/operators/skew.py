@@ -74,6 +74,15 @@ def split_large_groups(frame: DataFrame, by: Sequence[str]) -> tuple[DataFrame,
     return frame.join(large, in_large, "left_anti"), frame.join(large, in_large, "left_semi")
 
 
+def deal_out(frame: DataFrame, by: Sequence[str], n_rows: int) -> DataFrame:
+    """Partition ``by`` some columns for work on ``n_rows``, so that more rows make more tasks and not larger ones.
+
+    Spark would size the partitions by their compressed bytes, which says little of what a task builds from them.
+    """
+    spark = frame.sparkSession
+    return frame.repartition(max(spark.sparkContext.defaultParallelism, n_rows // limits.TASK_ROWS.of(spark) + 1), *by)
+
+
 def lookup(
     facts: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner", costly: bool = False
 ) -> DataFrame:

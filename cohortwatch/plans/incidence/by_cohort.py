@@ -11,7 +11,7 @@ from cohortwatch.functions.expressions import folded, names_that_hold
 from cohortwatch.functions.subjects import DAYS_AFTER_LAST_DOSE, is_emergent
 from cohortwatch.operators.crosstab import CohortColumns, Crosstab, with_all_margin
 from cohortwatch.operators.ordering import number_rows
-from cohortwatch.operators.skew import lookup, with_group_totals
+from cohortwatch.operators.skew import deal_out, lookup, with_group_totals
 from cohortwatch.plans.populations import dosed, events, in_cohorts
 from cohortwatch.plans.report.counts import MIN_SUBJECTS
 from cohortwatch.plans.terms.baskets import basket_terms
@@ -79,8 +79,9 @@ def by_basket(records: DataFrame, baskets: DataFrame) -> DataFrame:
     found = pooled.select("row_id", "subject_id", "cohort", "pt")
     watched = lookup(found, members.select("pt"), "pt", "left_semi")
     # A term may be in many baskets. With each subject's terms in one partition beforehand, counting
-    # distinct subjects needs no shuffle of the multiplied rows.
-    held = watched.groupBy("subject_id", "cohort", "pt").count().repartition("subject_id", "cohort")
+    # distinct subjects needs no shuffle of the multiplied rows. It is those that a task must hold.
+    n_multiplied = records.groupBy("pt").count().join(members, "pt").agg(F.zeroifnull(F.sum("count"))).first()[0]
+    held = deal_out(watched.groupBy("subject_id", "cohort", "pt").count(), ["subject_id", "cohort"], n_multiplied)
     table = _tabulate(lookup(held, members, "pt", costly=True), pooled, ["basket_id"], n_events="sum(count)")
     return table.including(baskets.select("basket_id")).cells().select("basket_id", *_CELL)
 
