@@ -3,12 +3,12 @@
 import hashlib
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortwatch.operators.ordering import number_rows
-from cohortwatch.operators.skew import lookup, with_group_totals
-from cohortwatch.sources.workspace import checkpoint
+from cohortwatch.operators.skew import gather_groups, lookup, with_group_totals
+from cohortwatch.sources.workspace import checkpoint, stage
 
 # The block size of SHA-256, and the inner and outer pads of HMAC (RFC 2104).
 _BLOCK_BYTES, _INNER_PAD, _OUTER_PAD = 64, 0x36, 0x5C
@@ -52,12 +52,24 @@ def smallest_crowds(rows: DataFrame, person: Sequence[str], outsiders: Mapping[s
 
     An outsider ``knows`` the values of some columns in one row. The ``crowd`` counts the distinct persons who have a
     row with those values, null equalling null, so 1 singles the person out. All outsiders share one pass.
+
+    A crowd lies within a group of rows that agree in what all outsiders know. Such a group is moved just once, before
+    its rows are repeated for each outsider, unless it is too large for a task. ``rows`` are read several times.
     """
     columns = list(dict.fromkeys(name for known in outsiders.values() for name in known))
-    clues = (
-        F.struct(F.lit(outsider).alias("knows"), *(F.when(F.lit(it in known), F.col(it)).alias(it) for it in columns))
+    shared = [name for name in columns if all(name in known for known in outsiders.values())]
+    others = [name for name in columns if name not in shared]
+    clue = [*shared, "knows", *others]
+    clues = [
+        F.struct(F.lit(outsider).alias("knows"), *(F.when(F.lit(it in known), F.col(it)).alias(it) for it in others))
         for outsider, known in outsiders.items()
-    )
-    held = checkpoint(rows.select(F.struct(*person).alias("_person"), F.inline(F.array(*clues))).distinct())
-    sized = with_group_totals(held, ["knows", *columns], _size=F.count("*"))
+    ]
+
+    def held(own: DataFrame) -> DataFrame:
+        return own.select(F.struct(*person).alias("_person"), *shared, F.inline(F.array(*clues))).distinct()
+
+    ordinary, large = gather_groups(rows, shared, rows.count() * len(clues)) if shared else (rows.limit(0), rows)
+    sized = held(ordinary).withColumn("_size", F.count("*").over(Window.partitionBy(*clue)))
+    if large is not None:
+        sized = sized.unionByName(with_group_totals(stage(held(large)), clue, _size=F.count("*")))
     return sized.groupBy("_person", "knows").agg(F.min("_size").alias("crowd")).select("_person.*", "knows", "crowd")

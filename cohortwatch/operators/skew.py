@@ -83,6 +83,15 @@ def deal_out(frame: DataFrame, by: Sequence[str], n_rows: int) -> DataFrame:
     return frame.repartition(max(spark.sparkContext.defaultParallelism, n_rows // limits.TASK_ROWS.of(spark) + 1), *by)
 
 
+def gather_groups(frame: DataFrame, by: Sequence[str], n_rows: int) -> tuple[DataFrame, DataFrame | None]:
+    """:func:`split_large_groups`, and :func:`deal_out` the ordinary ones.
+
+    Aggregates and windows over those need no further shuffle, as long as their keys include ``by``.
+    """
+    ordinary, large = split_large_groups(frame, by)
+    return deal_out(ordinary, by, n_rows), large
+
+
 def lookup(
     facts: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner", costly: bool = False
 ) -> DataFrame:

@@ -9,6 +9,7 @@ from cohortwatch.operators.anonymity import smallest_crowds
 from cohortwatch.plans.regulatory import release
 from tests.comparing import rows_of
 from tests.inventing import write_tables
+from tests.test_jobs import plan_of
 
 
 def test_crowds_against_looking_up_every_row(spark, either_route):
@@ -42,3 +43,21 @@ def test_a_rare_term_or_cohort_gives_a_subject_of_a_stored_release_away(spark, t
         (1, "demographics", 7, 0, 0, 7, pytest.approx(1 / 7)),
         (1, "term", 7, 1, 1, 1, pytest.approx((1 + 6 / 7) / 7)),
     ]
+
+
+def test_rows_are_not_shuffled_once_for_each_outsider(spark):
+    rows = spark.range(120).selectExpr("id div 2 AS who", "id div 40 AS town", "id % 4 AS job")
+    found = smallest_crowds(rows, ["who"], {"town": ["town"], "both": ["town", "job"]})
+
+    after_repeating, repeating, _ = plan_of(found).partition("Generate")
+    assert repeating and after_repeating.count("Exchange") == 1
+    assert rows_of(found.drop("who")) == [("both", 10)] * 60 + [("town", 20)] * 60
+
+
+def test_crowds_span_small_large_and_null_groups(spark, either_route):
+    rows = [(who, "city", who % 2) for who in range(30)] + [(0, None, 5), (0, None, 5), (1, None, 5), (2, None, None)]
+    table = spark.createDataFrame(rows, "who int, town string, job int")
+    found = smallest_crowds(table, ["who"], {"town": ["town"], "both": ["town", "job"]})
+    expected = [(who, "town", 3 if who < 3 else 30) for who in range(30)]
+    expected += [(who, "both", {0: 2, 1: 2, 2: 1}.get(who, 15)) for who in range(30)]
+    assert rows_of(found) == sorted(expected, key=repr)
