@@ -7,13 +7,17 @@ totals over a node's scores then count its pairs. See Harrell et al. (1982) for
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortwatch.functions.expressions import named
 from cohortwatch.operators.ordering import running_total, with_running
+from cohortwatch.operators.skew import gather_groups
 from cohortwatch.sources.workspace import checkpoint
 
+_NODE = ("group", "stratum", "bit", "above")
+_SIDES = ("early", "late")
+
 
 def concordance(
     rows: DataFrame, by: Sequence[str], score: str, time: str, failed: str, within: Sequence[str] = ()
@@ -30,16 +34,25 @@ def concordance(
     alike = checkpoint(rows.select(*named(parts)).where("score IS NOT NULL AND place IS NOT NULL"))
     first, last = alike.agg(F.zeroifnull(F.min("place")), F.zeroifnull(F.max("place"))).first()
 
-    entries = alike.withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(max((last - first).bit_length() - 1, 0)))))
-    entries = entries.withColumn("path", F.expr(f"shiftright(place - ({first}), bit)"))
-    is_late = F.col("path") % 2 == 1
-    entries = entries.where(is_late | (F.col("place") % 2 == 0)).withColumn("above", F.shiftright("path", 1))
-    node = ["group", "stratum", "bit", "above"]
-    sides = entries.groupBy(*node, "score").agg(F.count_if(~is_late).alias("early"), F.count_if(is_late).alias("late"))
-    up_to = {f"{side}_so_far": running_total(F.col(side)) for side in ("early", "late")}
-    ranked = with_running(checkpoint(sides), ["score"], node, **up_to)
+    # An ordinary stratum is moved once, before its rows multiply. Only the nodes of large ones are shuffled.
+    n_bits = max((last - first).bit_length(), 1)
+    ordinary, large = gather_groups(alike, ["group", "stratum"], alike.count() * n_bits)
+    node = Window.partitionBy(*_NODE).orderBy("score")
+    ranked = _sides(ordinary, first, n_bits).withColumns({f"{side}_so_far": F.sum(side).over(node) for side in _SIDES})
+    if large is not None:
+        up_to = {f"{side}_so_far": running_total(F.col(side)) for side in _SIDES}
+        ranked = ranked.unionByName(with_running(checkpoint(_sides(large, first, n_bits)), ["score"], _NODE, **up_to))
 
     n_pairs = F.expr("sum(double(early) * late_so_far + double(late) * (early_so_far - early))")
     in_order = F.expr("sum(early * (late_so_far - late / 2))")
     totals = ranked.groupBy("group").agg(n_pairs.alias("n_pairs"), F.try_divide(in_order, n_pairs).alias("concordance"))
     return totals.where("n_pairs > 0").select("group.*", "n_pairs", "concordance")
+
+
+def _sides(alike: DataFrame, first: int, n_bits: int) -> DataFrame:
+    """For each node and score, the failures in the node's ``early`` half and all rows in its ``late`` half."""
+    entries = alike.withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(n_bits - 1))))
+    entries = entries.withColumn("path", F.expr(f"shiftright(place - ({first}), bit)"))
+    is_late = F.col("path") % 2 == 1
+    entries = entries.where(is_late | (F.col("place") % 2 == 0)).withColumn("above", F.shiftright("path", 1))
+    return entries.groupBy(*_NODE, "score").agg(F.count_if(~is_late).alias("early"), F.count_if(is_late).alias("late"))

@@ -2,7 +2,7 @@
 
 Each pass weighs every subject under the current coefficients and adds the weights up by stratum and day before any
 shuffle. Running totals over those days give the risk sets, and their sums are all that a Newton step needs. No task
-ever holds a model's or a stratum's subjects, only a stratum's days. See Cox (1972) and Breslow (1974).
+ever holds a model's or a large stratum's subjects, only that stratum's days. See Cox (1972) and Breslow (1974).
 """
 
 from collections.abc import Iterable, Sequence
@@ -18,7 +18,7 @@ from cohortwatch.errors import ConvergenceError
 from cohortwatch.functions.expressions import named
 from cohortwatch.operators.asof import asof_join
 from cohortwatch.operators.concordance import concordance
-from cohortwatch.operators.skew import lookup
+from cohortwatch.operators.skew import gather_groups, lookup
 from cohortwatch.plans.risk import cox_steps
 from cohortwatch.sources.workspace import checkpoint
 
@@ -151,10 +151,24 @@ def _log_hazard_ratio(covariates: Sequence[str]) -> Column:
 
 
 def _alike(subjects: DataFrame, model: str, stratum: str, covariates: Sequence[str]) -> DataFrame:
-    """One row for the ``n`` subjects who differ at most in whether they fail, as ``d`` of them do."""
-    values = [F.col(name).cast("double").alias(f"x{at}") for at, name in enumerate(covariates)]
-    alike = subjects.groupBy(F.col(model).alias("model"), F.col(stratum).alias("stratum"), "day", *values)
-    return checkpoint(alike.agg(F.count("*").alias("n"), F.count_if("failed").alias("d")))
+    """One row for the ``n`` subjects who differ at most in whether they fail, as ``d`` of them do.
+
+    Whoever leaves between two days with failures is in the same risk sets as if they had left on the first, and is
+    entered under it. With its rows in one partition, a stratum then costs each pass one shuffled row for each such
+    day. A large stratum is left as it is, since its days are few beside its subjects.
+    """
+    values = {f"x{at}": F.col(name).cast("double") for at, name in enumerate(covariates)}
+    rows = subjects.select("day", "failed", *named({"model": F.col(model), "stratum": F.col(stratum), **values}))
+
+    def counted(own: DataFrame) -> DataFrame:
+        alike = own.groupBy("model", "stratum", "day", *values)
+        return alike.agg(F.count("*").alias("n"), F.count_if("failed").alias("d"))
+
+    ordinary, large = gather_groups(rows, ["stratum", "model"], rows.count())
+    so_far = Window.partitionBy("stratum", "model").orderBy("day")
+    last_failure = F.max(F.when(F.col("failed"), F.col("day"))).over(so_far)
+    alike = counted(ordinary.withColumn("day", F.coalesce(last_failure, F.min("day").over(so_far))))
+    return checkpoint(alike if large is None else alike.union(counted(large)))
 
 
 def _coefficients(fitted: DataFrame, model: str, covariates: Sequence[str]) -> DataFrame:

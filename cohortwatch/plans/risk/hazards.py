@@ -42,7 +42,7 @@ def hazard_ratios(
     which is ln(1 + mg), ``age_decades`` and ``female``. ``std_error`` is that of the logarithm of the ``hazard_ratio``;
     both are null if the compound's likelihood has no single finite maximum.
     """
-    fitted = fit_hazards(_observed(subjects, studies, records), **_DESIGN, min_failed=min_failed)
+    fitted = fit_hazards(checkpoint(_observed(subjects, studies, records)), **_DESIGN, min_failed=min_failed)
     ratio = F.exp("coefficient").alias("hazard_ratio")
     return fitted.select("compound", "factor", "n_subjects", "n_failed", ratio, "std_error")
 

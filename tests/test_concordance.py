@@ -10,10 +10,11 @@ import pytest
 
 from cohortwatch.catalog import JOBS
 from cohortwatch.operators.concordance import concordance
-from cohortwatch.plans.risk.cox import cross_validate
+from cohortwatch.plans.risk.cox import _alike, cross_validate
 from tests.comparing import rows_of
 from tests.inventing import day, write_tables
 from tests.test_hazards import FACTORS, WITHOUT_MAXIMUM, plain_totals, trial
+from tests.test_jobs import plan_of
 
 SCORED = "site string, stratum int, time int, failed boolean, score double"
 
@@ -99,3 +100,18 @@ def test_a_planted_harm_carries_over_to_other_studies_and_noise_does_not(spark,
     found = JOBS["serious_hazard_concordance"](spark, data_dir).select("compound", "held_out_concordance")
 
     assert rows_of(found) == [("harmful", pytest.approx(0.73, abs=0.04)), ("harmless", pytest.approx(0.5, abs=0.05))]
+
+
+def test_a_pass_of_the_fit_sees_only_the_days_with_failures(spark):
+    subjects = spark.range(100).selectExpr("0 drug", "0 site", "id day", "id IN (10, 60) failed", "1.0 dose")
+    found = _alike(subjects, "drug", "site", ["dose"]).select("day", "n", "d")
+    assert rows_of(found) == [(0, 10, 0), (10, 50, 1), (60, 40, 1)]
+
+
+def test_an_ordinary_stratum_is_not_shuffled_once_for_each_bit(spark):
+    rows = spark.range(200).selectExpr("0 site", "id % 2 stratum", "id time", "true failed", "-id score")
+    found = concordance(rows, ["site"], "score", "time", "failed", within=["stratum"])
+
+    after_repeating, repeating, _ = plan_of(found).partition("Generate")
+    assert repeating and after_repeating.count("Exchange") == 1
+    assert rows_of(found) == [(0, 9900, 1)]
