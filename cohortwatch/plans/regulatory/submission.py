@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from cohortwatch.functions.expressions import named
 from cohortwatch.functions.subjects import is_emergent, study_day
 from cohortwatch.operators.ordering import number_rows
-from cohortwatch.operators.skew import lookup, split_large_groups, with_group_totals
+from cohortwatch.operators.skew import gather_groups, lookup, with_group_totals
 from cohortwatch.plans.incidence.by_cohort import UNCLASSIFIED
 from cohortwatch.plans.populations import events
 from cohortwatch.sources.store import Table
@@ -58,7 +58,7 @@ def _with_first_numbers(found: DataFrame) -> DataFrame:
     Ordinary subjects need one shuffle for all of that. One with too many events for a task is never gathered.
     """
     order, first = [F.asc_nulls_last("started"), "row_id"], F.min(F.when(F.col("is_emergent"), F.col("seq_no")))
-    ordinary, large = split_large_groups(found, ["subject_id"])
+    ordinary, large = gather_groups(found, ["subject_id"], found.count())
     in_order = Window.partitionBy("subject_id").orderBy(*order)
     ordinary = ordinary.withColumn("seq_no", F.row_number().over(in_order).cast("long"))
     ordinary = ordinary.withColumns({name: first.over(Window.partitionBy(*by)) for name, by in _FIRSTS.items()})

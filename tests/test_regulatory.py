@@ -10,13 +10,14 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from cohortwatch import limits
 from cohortwatch.catalog import JOBS, defining_sql
 from cohortwatch.operators.anonymity import renumber, suppress_small_groups
 from cohortwatch.plans.regulatory import annual, expedited, integrated, release, submission
 from cohortwatch.plans.subjects.assembly import UNENROLLED
 from cohortwatch.plans.transfers.validation import REFUSALS
 from cohortwatch.sources.store import Store
-from cohortwatch.sources.tables import REPORT_COLUMNS, read_table
+from cohortwatch.sources.tables import REPORT_COLUMNS, read_table, read_tables
 from tests.comparing import assert_matches_sql, rows_of
 from tests.inventing import MIDNIGHT, csv_line, day, write_tables
 
@@ -186,3 +187,10 @@ def test_one_study_of_a_submission_is_read_without_the_others(spark, sample_dir,
     n_events, last_study = stored.selectExpr("count(*)", "max(study_id)").first()
     rows_read()
     assert stored.where(F.col("study_id") == last_study).collect() and sum(rows_read()) < n_events / 4
+
+
+def test_more_submitted_events_make_more_tasks_and_not_larger_ones(spark, sample_dir, configure):
+    configure({limits.TASK_ROWS.setting: "500"})
+    found = submission.analysis_events(*read_tables(spark, sample_dir, "ae_records", "subjects", "term_dictionary"))
+    sizes = found.rdd.mapPartitions(lambda rows: [sum(1 for _ in rows)]).collect()
+    assert sum(sizes) > 10_000 and max(sizes) < 1000
