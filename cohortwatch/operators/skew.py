@@ -40,6 +40,12 @@ def fits_broadcast(frame: DataFrame) -> bool:
     return measured_bytes(frame) <= limits.BROADCAST_BYTES.of(frame.sparkSession)
 
 
+def looks_small(frame: DataFrame) -> bool:
+    """Whether Spark's own estimate, for which no row is read, is within the size of a broadcast table."""
+    estimate = frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(estimate)) <= limits.BROADCAST_BYTES.of(frame.sparkSession)
+
+
 def broadcast_if_small(frame: DataFrame) -> DataFrame:
     return F.broadcast(frame) if fits_broadcast(frame) else frame
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cohortwatch.functions.cohorts import count_subjects
 from cohortwatch.functions.expressions import sums
 from cohortwatch.functions.flags import DEFAULT_FLAGS, Flag
-from cohortwatch.operators.skew import lookup
+from cohortwatch.operators.skew import gather_groups, looks_small, lookup
 from cohortwatch.plans.populations import events
 from cohortwatch.sources.workspace import checkpoint
 
@@ -44,24 +44,28 @@ def flag_counts(records: DataFrame, by: Sequence[str] = (), flags: Sequence[Flag
 
 
 def report_tallies(records: DataFrame, by: Sequence[str], flags: Sequence[Flag], with_terms: bool) -> DataFrame:
-    """All that tables 1 to 3 count, from one scan of the records. Each row is of one ``kind``:
+    """All that tables 1 to 3 count, from one shuffle of the records. Each row is of one ``kind``:
 
     * ``label``: the ``n_records`` of a cohort and label, nulls included.
     * ``cohort``: a cohort's :func:`flag_counts`.
     * ``term``: the ``n_subjects``, ``n_events`` and ``least_subject`` of a term in a cohort, if ``with_terms``.
     """
     cohort, term = [*by, "cohort"], ["pt"] if with_terms else []
-    sets = [[*cohort, "label"], [*cohort, "subject_id"], *([*cohort, "subject_id", name] for name in term)]
-    kind = F.when(F.grouping("label") == 0, "label")
-    if with_terms:
-        kind = kind.when(F.grouping("pt") == 0, "term")
+    kinds = F.lit(["label", "cohort", "term"] if with_terms else ["label", "cohort"])
+    keys = {"label": F.expr("IF(_kind = 'label', label, NULL)"), "pt": F.expr("IF(_kind = 'term', pt, NULL)")}
     answers = [flag.holds().alias(flag.name) for flag in flags]
-    subjects = records.groupingSets(sets, *cohort, "label", "subject_id", *term).agg(
-        kind.otherwise("cohort").alias("kind"),
-        F.count("*").alias("n_records"),
-        F.count("pt").alias("n_events"),
-        *answers,
-    )
+
+    def by_subject(rows: DataFrame) -> DataFrame:
+        own_keys = (keys[name].alias(name) for name in ("label", *term))
+        grouped = rows.withColumn("_kind", F.explode(kinds)).groupBy(*cohort, "subject_id", "_kind", *own_keys)
+        counted = grouped.agg(F.count("*").alias("n_records"), F.count("pt").alias("n_events"), *answers)
+        return counted.withColumnRenamed("_kind", "kind")
+
+    # Few records share a subject and term, so a task holds a tally for nearly each one that it is given.
+    ordinary, large = records, None
+    if not looks_small(records):
+        ordinary, large = gather_groups(records, ["subject_id"], records.count())
+    subjects = by_subject(ordinary) if large is None else by_subject(ordinary).union(by_subject(large))
     totals = [F.count("*").alias("n_subjects"), *sums(["n_records", "n_events"])]
     totals += [F.count_if(flag.name).alias(flag.name) for flag in flags]
     if with_terms:

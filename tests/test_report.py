@@ -7,8 +7,11 @@ import logging
 import pytest
 from pyspark.sql import functions as F
 
-from cohortwatch import LENIENT_FLAGS, CohortFaultError, Flag, MissingColumnsError, create_report, read_report
+from cohortwatch import LENIENT_FLAGS, CohortFaultError, Flag, MissingColumnsError, create_report, limits, read_report
+from cohortwatch.functions.flags import DEFAULT_FLAGS
+from cohortwatch.plans.populations import pool_placebo
 from cohortwatch.plans.report import by_study, flag_views, jobs
+from cohortwatch.plans.report.counts import report_tallies
 from cohortwatch.plans.report.summaries import SUBJECT_INCIDENCE, Summaries
 from cohortwatch.plans.subjects.jobs import flat_input_assembly
 from cohortwatch.plans.transfers.parsing import QUARANTINE
@@ -16,6 +19,7 @@ from cohortwatch.sources.store import Store, Table
 from cohortwatch.sources.tables import REPORT_FIELDS, read_table
 from tests.comparing import rows_of
 from tests.inventing import write_tables
+from tests.plans import fixed_partitions
 from tests.small_trial import EXPECTED, TRIAL, printed
 
 TYPES = {"row_id": "bigint", **REPORT_FIELDS}
@@ -276,3 +280,14 @@ def test_a_stopped_run_by_study_is_completed_without_doubles(spark, awkward_dir,
     assert len(store.commits()) == 2
     assert rows_of(store.read(by_study.RESULTS)) == whole
     assert rows_of(by_study.read_study(store, 3)) == [row for row in whole if row[0] == 3]
+
+
+def test_many_records_are_tallied_in_bounded_tasks_with_the_same_counts(spark, awkward_dir, configure):
+    records = pool_placebo(spark.read.parquet(f"{awkward_dir}/ae_records.parquet"))
+    expected = rows_of(report_tallies(records, [], DEFAULT_FLAGS, with_terms=True))
+    configure({limits.BROADCAST_BYTES.setting: "0", limits.TASK_ROWS.setting: "20", limits.GROUP_ROWS.setting: "10"})
+
+    tallies = report_tallies(records, [], DEFAULT_FLAGS, with_terms=True)
+
+    assert fixed_partitions(tallies, "subject_id") >= records.count() / 20
+    assert rows_of(tallies) == expected
